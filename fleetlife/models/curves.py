@@ -30,7 +30,7 @@ RATE_RANGE = (0.1, 20.0)
 _SLICES = 16_384
 
 _GRID_RATES = 32
-_REFINEMENTS = 24
+_REFINEMENTS = 44
 _GOLDEN = (np.sqrt(5) - 1) / 2
 
 

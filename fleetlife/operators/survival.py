@@ -131,7 +131,7 @@ def _fit_weibull(cells: pa.Table) -> Columns:
         for _ in range(_BISECTIONS):
             shape = np.sqrt(low * high)
             hazards = weights * np.exp(-shape * gaps)
-            if hazards @ gaps > mean_failed_gap * hazards.sum():
+            if 1 / shape + hazards @ gaps / hazards.sum() > mean_failed_gap:
                 low = shape
             else:
                 high = shape

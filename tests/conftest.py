@@ -43,3 +43,12 @@ def as_if_huge(spark):
     """Limits so low that small tables take the paths meant for huge ones."""
     with settings(spark, {sizing.CHUNK_ROWS: 40, sizing.BROADCAST_BYTES: 0}):
         yield
+
+
+@pytest.fixture(params=["fleet_data", "odd_rows_as_if_huge"])
+def data_dir(request, data_root) -> Path:
+    """Each test that takes this runs on ordinary data and on the awkward fleet."""
+    if request.param == "fleet_data":
+        return data_root / "sf0.01"
+    request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue("awkward_dir")

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,12 @@ def by_key(rows: DataFrame, key: str | Sequence[str], *columns: str) -> dict:
     return result
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def expected_by_sql(name: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as db:
         for table in SCHEMAS:

@@ -14,16 +14,7 @@ QUERIES = all_queries()
 TOLERANCES = {"stage_zscores": 1e-6}
 
 
-def check(spark, name, data_dir):
+@pytest.mark.parametrize("name", sql.statement_names())
+def test_query_matches_its_statement(spark, data_dir, name):
     actual = QUERIES[name](spark, str(data_dir))
     assert_same_rows(actual, expected_by_sql(name, data_dir), TOLERANCES.get(name, 1e-9))
-
-
-@pytest.mark.parametrize("name", sql.statement_names())
-def test_on_fleet_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", sql.statement_names())
-def test_on_odd_rows_with_split_groups_and_salted_joins(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
