@@ -43,7 +43,10 @@ class Commit:
 
     def schema(self, table: str) -> T.StructType:
         """The schema with which a table was written."""
-        return T.StructType.fromJson(self.manifest["schemas"][table])
+        schemas = self.manifest["schemas"]
+        if table not in schemas:
+            raise FileNotFoundError(f"{self.path} has no {table}, only {', '.join(sorted(schemas))}")
+        return T.StructType.fromJson(schemas[table])
 
     def read(self, table: str) -> DataFrame:
         """One table of this commit."""
