@@ -16,11 +16,21 @@ def finite(x: str) -> str:
     return f"if(abs({x}) < double('inf'), {x}, NULL)"
 
 
+def all_finite(columns: Sequence[str]) -> str:
+    """Whether every one of the columns holds a finite value."""
+    return " AND ".join(f"{finite(x)} IS NOT NULL" for x in columns)
+
+
 def nan_to_null(x: str) -> str:
     """``x``, or null if it is NaN. Infinities stay, and so does an integer's type."""
     return f"if(isnan({x}), NULL, {x})"
 
 
+def clip(x: str, lowest: float, highest: float) -> str:
+    """``x`` moved into a range. Null becomes ``highest``, so rule it out first."""
+    return f"greatest({number(lowest)}, least({number(highest)}, {x}))"
+
+
 def nearest_integer(x: str) -> str:
     """``x`` as the nearest 64-bit integer, halves upward; null if there is none."""
     return f"if(abs({x}) < power(2, 63), floor({x}) + int({x} - floor({x}) >= 0.5D), NULL)"
@@ -47,6 +57,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def vector_of(items: Iterable[str]) -> str:
+    """An array of the given expressions as doubles."""
+    return array(f"double({item})" for item in items)
+
+
 def name_at(index: str, names: Sequence[str]) -> str:
     """The entry of ``names`` at a zero-based index; null for a null index."""
     return f"get({array(map(text, names))}, {index})"

@@ -43,7 +43,8 @@ def label_test_files(
             labels=labels.accepted_labels(label_lines),
             label_quarantine=labels.rejected_labels(label_lines),
         )
-        readings = output.read("readings").where(IN_HISTORY).selectExpr(f"{dataset} AS dataset", "*")
+        in_history = output.read("readings").where(IN_HISTORY)
+        readings = in_history.selectExpr(f"{dataset} AS dataset", "*")
         report = output.write("match_report", _match_report(readings, output.read("labels")))
         labelled = attach(readings, report.select(*UNIT, "failure_cycle"), UNIT)
         rul = f"{remaining_life('failure_cycle')} AS rul"

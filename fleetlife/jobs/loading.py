@@ -35,7 +35,7 @@ def telemetry_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 def write_parsed(
     commit: Commit, lines: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """Write ``readings``, ``quarantine`` and ``line_counts``; return the first for the operators."""
+    """Write ``readings``, ``quarantine`` and ``line_counts``; return the readings to analyse."""
     commit.write_all(
         readings=layout.accepted(lines),
         quarantine=layout.rejected(lines),
@@ -50,7 +50,7 @@ def validate_telemetry(
     output_dir: str,
     layout: TelemetryFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
-    """Write ``quarantine`` and ``line_counts`` for the sender, load nothing, and return the first."""
+    """Write ``quarantine`` and ``line_counts`` without loading anything; return the quarantine."""
     lines = telemetry_lines(spark, source)
     findings = OutputFolder(spark, output_dir).save(
         quarantine=layout.rejected(lines), line_counts=layout.line_counts(lines)

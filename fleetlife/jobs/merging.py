@@ -19,9 +19,16 @@ from fleetlife.sources.keyed import KeyedTables, latest_per_key
 
 VERSION = ("sent_at", "message_id")
 
+_OUTCOME = """
+    CASE
+        WHEN message_id IS NULL THEN 'kept'
+        WHEN was_loaded THEN 'updated'
+        ELSE 'inserted'
+    END"""
+
 
 def newer_versions(messages: DataFrame, tables: KeyedTables, table: str) -> DataFrame:
-    """Each cycle's newest message, where it beats the ``stored`` row, which is added as a struct."""
+    """Each cycle's newest message where it beats the stored row, with that row as ``stored``."""
     incoming = latest_per_key(messages, UNIT_CYCLE, VERSION)
     touched = Lookup(messages.select(*UNIT_CYCLE).distinct(), UNIT_CYCLE)
     stored = tables.read(table, touched).selectExpr(*UNIT_CYCLE, "struct(*) AS stored")
@@ -69,9 +76,8 @@ class CurrentReadings:
 
     def read_outcomes(self) -> DataFrame:
         """The current readings with their ``outcome``: kept as loaded, updated or inserted."""
-        outcome = "CASE WHEN message_id IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END"
         return self.tables.read("readings").selectExpr(
-            *UNIT_CYCLE, *self.measurements, "message_id", f"{outcome} AS outcome"
+            *UNIT_CYCLE, *self.measurements, "message_id", f"{_OUTCOME} AS outcome"
         )
 
     def read_quarantine(self) -> DataFrame:

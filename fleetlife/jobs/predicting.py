@@ -53,7 +53,8 @@ def life_stage_job(
     """Each test reading's ``predicted_stage`` beside its ``true_stage``."""
     model = _saved_copy(prognosis.fit_life_stage(train, stages), output_dir)
     truth = f"{stages.label(stages.order())} AS true_stage"
-    predictions = _with_truth(prognosis.predict_life_stage(model, test, stages), test, labels, truth)
+    predicted = prognosis.predict_life_stage(model, test, stages)
+    predictions = _with_truth(predicted, test, labels, truth)
     return _publish(predictions, evaluation.stage_confusion, output_dir)
 
 
@@ -62,7 +63,9 @@ def _saved_copy(model: ConditionModel, output_dir: str) -> ConditionModel:
     return ConditionModel.load(model.heads.table.sparkSession, f"{output_dir}/model")
 
 
-def _with_truth(predictions: DataFrame, test: DataFrame, labels: DataFrame, truth: str) -> DataFrame:
+def _with_truth(
+    predictions: DataFrame, test: DataFrame, labels: DataFrame, truth: str
+) -> DataFrame:
     labelled = attach(predictions, labelled_lifetimes(test, labels), UNIT)
     return labelled.selectExpr(*predictions.columns, truth)
 

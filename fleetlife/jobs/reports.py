@@ -54,7 +54,9 @@ def data_audit(spark: SparkSession, source: DataFrame | str, report_dir: str) ->
         return report.write("summary", _audit_summary(report))
 
 
-def degradation_analysis(spark: SparkSession, source: DataFrame | str, report_dir: str) -> DataFrame:
+def degradation_analysis(
+    spark: SparkSession, source: DataFrame | str, report_dir: str
+) -> DataFrame:
     """Study train files: remaining life, correlations, redundant sensors and outliers."""
     with OutputFolder(spark, report_dir).new_commit() as report:
         readings = lifecycle.with_lifetime(write_parsed(report, _train_lines(spark, source)))
@@ -129,10 +131,11 @@ def _detail_trace(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def _audit_summary(report: Commit) -> DataFrame:
     statistics = ("mean", "std", "min", "p25", "p50", "p75", "max")
+    constant = "struct(position, feature) AS constant"
     findings = [
         report.read("column_info").select("file_name", "n_null"),
         report.read("duplicate_rows").select("file_name", "first_line_no"),
-        report.read("constant_columns").selectExpr("file_name", "struct(position, feature) AS constant"),
+        report.read("constant_columns").selectExpr("file_name", constant),
         report.read("cycle_count_summary"),
     ]
     everything = report.read("line_counts")
@@ -161,7 +164,8 @@ def _degradation_summary(report: Commit) -> DataFrame:
         .groupBy("file_name", *named(feature="feature_a"))
         .agg(
             *named(
-                r_cycle="max(if(feature_b = 'cycle', r, NULL))", n_redundant=f"count_if({is_redundant})"
+                r_cycle="max(if(feature_b = 'cycle', r, NULL))",
+                n_redundant=f"count_if({is_redundant})",
             )
         )
     )

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import array, finite, named, number
+from fleetlife.functions.values import all_finite, array, named, number
 from fleetlife.models.scaling import RegimeScaler
 from fleetlife.operators.trends import life_ends
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.features import to_arrays
 from fleetlife.plans.kmeans import kmeans
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.schema import IDENTITY, SETTINGS, UNIT
@@ -34,54 +35,61 @@ def discover_regimes(
     Regimes are numbered from 1 by ascending mean settings. Readings that lack a setting are
     left out, and there are fewer regimes if there are fewer distinct points.
     """
-    complete = readings.where(" AND ".join(f"{finite(x)} IS NOT NULL" for x in settings))
+    complete = readings.where(all_finite(settings))
     distinct = materialize(complete.groupBy(*settings).agg(*named(weight="count(1)"))).rows
     vector = _standardised(distinct, settings)
 
     def as_points(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{vector} AS vector", f"{settings[0]} IS NOT NULL AS pooled")
 
-    clustering = kmeans(as_points(distinct), ["pooled"], k, len(settings), sample_size=1000)
+    clustering = kmeans(as_points(distinct), ["pooled"], k, sample_size=1000)
     means = {x: moments.weighted_mean(x, "weight") for x in settings}
     regime = f"row_number() OVER (PARTITION BY pooled ORDER BY {', '.join(settings)}) AS regime"
     regimes = Lookup(
-        clustering.assign(as_points(distinct))
+        clustering.assign(as_points(distinct), ["pooled", "weight", *settings])
         .groupBy("pooled", "cluster")
         .agg(*named(n_rows="sum(weight)", **means, sse="sum(weight * squared_distance)"))
         .selectExpr("cluster", regime, "n_rows", f"struct({', '.join(settings)}) AS means", "sse"),
         ["cluster"],
     )
+    assigned = clustering.assign(as_points(complete), IDENTITY)
     return OperatingRegimes(
         summary=regimes.table.select("regime", "n_rows", "means.*", "sse"),
-        assignments=regimes.join(clustering.assign(as_points(complete))).select(*IDENTITY, "regime"),
+        assignments=regimes.join(assigned).select(*IDENTITY, "regime"),
     )
 
 
 def fault_signatures(
     readings: DataFrame, scaler: RegimeScaler, cycles: int = INITIAL_CYCLES
 ) -> DataFrame:
-    """Per unit, a ``vector`` of how far each sensor's z-score moved from its first cycles to its last."""
-    ends = scaler.transform(life_ends(readings, cycles))
-    drifts = array(
-        f"avg(if(is_final, {z}, NULL)) - avg(if(is_final, NULL, {z}))" for z in scaler.sensors
+    """Per unit, a ``vector`` of how far each z-score moved from its first cycles to its last."""
+    drifts = (
+        scaler.z_values(life_ends(readings, cycles), [*UNIT, "is_final"])
+        .groupBy(*UNIT, "position")
+        .agg(*named(vector="avg(if(is_final, z, NULL)) - avg(if(is_final, NULL, z))"))
     )
-    return ends.groupBy(*UNIT).agg(*named(vector=drifts)).where("vector[0] IS NOT NULL")
+    return to_arrays(drifts.where("vector IS NOT NULL"), UNIT, "vector")
 
 
 def fault_modes(
-    readings: DataFrame, scaler: RegimeScaler | None = None, k: int = 2, cycles: int = INITIAL_CYCLES
+    readings: DataFrame,
+    scaler: RegimeScaler | None = None,
+    k: int = 2,
+    cycles: int = INITIAL_CYCLES,
 ) -> DataFrame:
     """Each failed unit's ``cluster`` by fault signature, and its ``distance`` from the centre.
 
     A dataset's clusters are numbered from 0 in the order of their smallest unit id.
     """
     scaler = scaler or RegimeScaler.fit(readings)
-    units = materialize(fault_signatures(readings, scaler, cycles).selectExpr("*", "1 AS weight")).rows
-    assigned = kmeans(units, ["dataset"], k, len(scaler.sensors), sample_size=10_000).assign(units)
+    signatures = fault_signatures(readings, scaler, cycles)
+    units = materialize(signatures.selectExpr("*", "1 AS weight")).rows
+    assigned = kmeans(units, ["dataset"], k, sample_size=10_000).assign(units, UNIT)
+    by_first_unit = "row_number() OVER (PARTITION BY dataset ORDER BY first_unit) - 1"
     numbers = (
         assigned.groupBy("dataset", "cluster")
         .agg(*named(first_unit="min(unit_id)"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY dataset ORDER BY first_unit) - 1 AS number")
+        .selectExpr("*", f"{by_first_unit} AS number")
     )
     return attach(assigned, numbers, ["dataset", "cluster"]).selectExpr(
         *UNIT, "number AS cluster", "sqrt(squared_distance) AS distance"
@@ -101,5 +109,6 @@ def _standardised(distinct: DataFrame, settings: Sequence[str]) -> str:
     }
     row = distinct.agg(*named(**stats)).first()
     return array(
-        f"({x} - {number(mean)}) / {number(std)}" if std else "0D" for x, (mean, std) in zip(settings, row)
+        f"({x} - {number(mean)}) / {number(std)}" if std else "0D"
+        for x, (mean, std) in zip(settings, row)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
 from fleetlife.functions.stages import life_progress
-from fleetlife.functions.values import finite, named
+from fleetlife.functions.values import all_finite, named
 from fleetlife.operators.lifecycle import with_lifetime
 from fleetlife.operators.regimes import regime_columns, with_regime
 from fleetlife.plans.batches import Columns, map_batches
@@ -29,9 +29,8 @@ RATE_RANGE = (0.1, 20.0)
 # and within a slice of a longer one even the steepest curve is straight to 1 part in 10 ** 7.
 _SLICES = 16_384
 
-_GRID_RATES = 32
-_REFINEMENTS = 44
-_GOLDEN = (np.sqrt(5) - 1) / 2
+_GRID_RATES = 24
+_REFINEMENTS = 12
 
 
 def fit_wear_curves(
@@ -41,11 +40,11 @@ def fit_wear_curves(
     min_cycles: int = MIN_CYCLES,
     rate_range: tuple[float, float] = RATE_RANGE,
 ) -> DataFrame:
-    """``n``, ``a``, ``b``, ``k`` and ``rmse`` for units with values at ``min_cycles`` cycles or more."""
+    """The curve, its ``n`` rows and its ``rmse``, for units measured at ``min_cycles`` or more."""
     regime = ["dataset", *regime_columns(settings)]
 
     def usable(rows: DataFrame) -> DataFrame:
-        measured = rows.where(f"unit_id IS NOT NULL AND cycle >= 1 AND {finite(sensor)} IS NOT NULL")
+        measured = rows.where(f"unit_id IS NOT NULL AND cycle >= 1 AND {all_finite([sensor])}")
         return with_regime(measured, settings).dropna(subset=regime)
 
     levels = usable(readings).groupBy(*regime).agg(*named(level=moments.mean(sensor)))
@@ -70,52 +69,69 @@ def fit_wear_curves(
 
 
 class _Histories:
-    """The slices of a batch of units as flat arrays, so all the units are fitted at once."""
+    """The histories of a batch of units as flat arrays of weighted points, all fitted at once."""
 
     def __init__(self, slices: pa.ListArray) -> None:
         flat = slices.flatten()
-        self.n, self.p, self.y, self.spp, self.syy, self.spy = (
-            flat.field(name).to_numpy().astype(float) for name in moments.COMOMENT_COLUMNS
-        )
-        self.lengths = slices.value_lengths().to_numpy()
-        self.n_rows = self.total(self.n)
-        self.mean_y = self.total(self.n * self.y) / self.n_rows
-        self.dy = self.y - self.spread(self.mean_y)
-
-    def total(self, per_slice: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_slice, self.lengths.cumsum() - self.lengths)
-
-    def spread(self, per_unit: np.ndarray) -> np.ndarray:
-        return np.repeat(per_unit, self.lengths)
+        n, p, y, spp, syy, spy = (flat.field(name).to_numpy() for name in moments.COMOMENT_COLUMNS)
+        unit = np.repeat(np.arange(len(slices)), slices.value_lengths())
+
+        # A slice of several cycles becomes two points on its own regression line. What that line
+        # leaves unexplained is the same for every curve.
+        slope = np.divide(spy, spp, out=np.zeros_like(spp), where=spp > 0)
+        self.unexplained = np.bincount(unit, np.maximum(syy - slope * spy, 0.0))
+        n_points = 1 + (spp > 0)
+        source = np.repeat(np.arange(len(n)), n_points)
+        offset = np.sqrt(spp / n)[source] * (-1.0) ** np.arange(len(source))
+        self.weights, self.p = (n / n_points)[source], p[source] + offset
+
+        self.lengths = np.bincount(unit[source])
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.n_rows = np.bincount(unit, n)
+        self.mean_y, self.dy = self.centre(y[source] + slope[source] * offset)
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The weighted sum per unit."""
+        return np.add.reduceat(self.weights * values, self.starts)
+
+    def centre(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean per unit, and each point's deviation from it."""
+        mean = self.total(values) / self.n_rows
+        return mean, values - np.repeat(mean, self.lengths)
 
     def fit(self, k: np.ndarray) -> Columns:
-        """The best ``a`` and ``b`` for each unit's given rate."""
-        rate = self.spread(k)
-        curve = np.exp(rate * self.p)
-        slope = rate * curve
-        mean_curve = self.total(self.n * curve) / self.n_rows
-        deviation = curve - self.spread(mean_curve)
-        covariance = self.total(self.n * deviation * self.dy + slope * self.spy)
-        variance = self.total(self.n * deviation**2 + slope**2 * self.spp)
-        b = np.divide(covariance, variance, out=np.zeros_like(k), where=variance > 0)
-
-        between = self.n * (self.dy - self.spread(b) * deviation) ** 2
-        fitted_slope = self.spread(b) * slope
-        within = self.syy - 2 * fitted_slope * self.spy + fitted_slope**2 * self.spp
-        rmse = np.sqrt(np.maximum(self.total(between + within), 0.0) / self.n_rows)
-        return {"a": self.mean_y - b * mean_curve, "b": b, "k": k, "rmse": rmse}
+        """The best curve for each unit's given rate, and the ``gradient`` of its error in ``k``."""
+        curve = np.exp(np.repeat(k, self.lengths) * self.p)
+        mean_curve, deviation = self.centre(curve)
+        variance = self.total(deviation**2)
+        b = self.total(deviation * self.dy) / np.where(variance > 0, variance, np.inf)
+        residual = self.dy - np.repeat(b, self.lengths) * deviation
+        return {
+            "a": self.mean_y - b * mean_curve,
+            "b": b,
+            "k": k,
+            "rmse": np.sqrt((self.total(residual**2) + self.unexplained) / self.n_rows),
+            "gradient": -b * self.total(residual * self.p * curve),
+        }
 
     def best_fits(self, slowest: float, fastest: float) -> Columns:
-        """Scan a grid of rates, then narrow the best one's surroundings by golden sections."""
+        """Scan a grid of rates, then find the zero of the gradient beside the best one."""
+        units = np.arange(len(self.lengths))
         grid = np.geomspace(slowest, fastest, _GRID_RATES)
-        best = np.argmin([self.fit(np.full(len(self.lengths), k))["rmse"] for k in grid], axis=0)
-        near, far = grid[np.maximum(best - 1, 0)], grid[np.minimum(best + 1, len(grid) - 1)]
-        k = far + _GOLDEN * (near - far)
-        error = self.fit(k)["rmse"]
+        scans = [self.fit(np.full(len(units), rate)) for rate in grid]
+        errors = np.array([scan["rmse"] for scan in scans])
+        gradients = np.array([scan["gradient"] for scan in scans])
+        best = errors.argmin(axis=0)
+        downhill = np.clip(best - np.sign(gradients[best, units]).astype(int), 0, len(grid) - 1)
+
+        # The Illinois variant of false position. Without a change of sign the rate stays put.
+        k, gradient = grid[best], gradients[best, units]
+        other_k, other_gradient = grid[downhill], gradients[downhill, units]
         for _ in range(_REFINEMENTS):
-            probe = near + _GOLDEN * (far - near)
-            probe_error = self.fit(probe)["rmse"]
-            better = probe_error < error
-            near, far = np.where(better, k, probe), np.where(better, far, near)
-            k, error = np.where(better, probe, k), np.minimum(probe_error, error)
-        return self.fit(k)
+            span = np.where(gradient * other_gradient < 0, gradient - other_gradient, np.inf)
+            fit = self.fit(k + (other_k - k) * gradient / span)
+            crossed = fit["gradient"] * gradient < 0
+            other_k = np.where(crossed, k, other_k)
+            other_gradient = np.where(crossed, gradient, other_gradient / 2)
+            k, gradient = fit["k"], fit["gradient"]
+        return self.fit(np.where(fit["rmse"] < errors[best, units], k, grid[best]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from fleetlife.models.linear import LinearModel
 from fleetlife.models.scaling import RegimeScaler, ScaledModel
 from fleetlife.operators.units import INITIAL_CYCLES
-from fleetlife.plans.batches import Columns, apply_models, solve_groups, vector_of
+from fleetlife.plans.batches import Columns, Model, solve_groups
 from fleetlife.plans.features import feature_name
 from fleetlife.plans.lookups import Lookup
 from fleetlife.plans.matrices import gram_entries, gram_matrix, mean_and_covariance, principal_axes
@@ -39,7 +40,7 @@ def principal_components(
         }
 
     loadings = solve_groups(
-        gram_entries(scaler.transform(readings), ["dataset"], scaler.sensors),
+        gram_entries(scaler.z_vectors(readings), ["dataset"]),
         ["dataset"],
         solve,
         "component int, position int, loading double, explained_share double",
@@ -52,8 +53,8 @@ def principal_components(
 def fit_health_index(readings: DataFrame, scaler: RegimeScaler | None = None) -> LinearModel:
     """The first principal component of the sensors, signed so that it falls with age."""
     scaler = scaler or RegimeScaler.fit(readings)
-    columns = [*scaler.sensors, "int(cycle IS NOT NULL)", "coalesce(cycle, 0)"]
-    entries = gram_entries(scaler.transform(readings), ["dataset"], columns)
+    with_cycle = scaler.z_vectors(readings, "cycle IS NOT NULL", "coalesce(cycle, 0)")
+    entries = gram_entries(with_cycle, ["dataset"])
     weights = solve_groups(
         entries, ["dataset"], _falling_component, "intercept double, weights array<double>"
     )
@@ -80,21 +81,15 @@ class HealthyBaseline(ScaledModel):
             root = np.linalg.cholesky(covariance + shrinkage * np.eye(len(mean)))
             return {"mean": [mean], "whitening": [np.linalg.inv(root).ravel()]}
 
-        healthy = scaler.transform(readings.where(f"cycle <= {cycles}"))
-        entries = gram_entries(healthy, ["dataset"], scaler.sensors)
+        healthy = scaler.z_vectors(readings.where(f"cycle <= {cycles}"))
+        entries = gram_entries(healthy, ["dataset"])
         schema = "mean array<double>, whitening array<double>"
         return cls(scaler, Lookup(solve_groups(entries, ["dataset"], solve, schema), ["dataset"]))
 
-    def score(self, readings: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
+    def score(self, readings: DataFrame, keep: Sequence[str] = IDENTITY) -> DataFrame:
         """Each reading's squared Mahalanobis distance from the baseline; null without one."""
-        return apply_models(
-            self.scaler.transform(readings),
-            self.parameters,
-            keep,
-            vector_of(self.scaler.sensors),
-            _mahalanobis,
-            "score double",
-        )
+        z = self.scaler.z_vectors(readings)
+        return z.apply(self.parameters, keep, _mahalanobis, "score double")
 
 
 def _falling_component(entries: pa.Table) -> Columns:
@@ -107,6 +102,6 @@ def _falling_component(entries: pa.Table) -> Columns:
     return {"intercept": [0.0], "weights": [-axis if rises else axis]}
 
 
-def _mahalanobis(baseline: dict, vectors: np.ndarray) -> Columns:
+def _mahalanobis(baseline: Model, vectors: np.ndarray) -> Columns:
     whitening = np.reshape(baseline["whitening"], (vectors.shape[1], -1))
     return {"score": np.square((vectors - baseline["mean"]) @ whitening.T).sum(axis=1)}

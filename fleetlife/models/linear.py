@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from fleetlife.functions.values import name_at
 from fleetlife.models.scaling import RegimeScaler, ScaledModel
 from fleetlife.operators.lifecycle import with_labelled_rul, with_rul
-from fleetlife.plans.batches import Columns, solve_groups
+from fleetlife.plans.batches import Columns, Model, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup
 from fleetlife.plans.matrices import gram_entries, gram_matrix, mean_and_covariance
+from fleetlife.schema import IDENTITY
 
 PENALTY = 0.01
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -33,17 +34,20 @@ _FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, rmse doub
 class LinearModel(ScaledModel):
     """Per dataset, an ``intercept`` and the ``weights`` of the sensors' z-scores."""
 
-    def predict(self, readings: DataFrame, name: str) -> DataFrame:
-        """The standardised readings with the model's value as ``name``; null without a fit."""
-        scaled = self.scaler.transform(readings)
-        terms = [f"weights[{i}] * {sensor}" for i, sensor in enumerate(self.scaler.sensors)]
-        value = " + ".join(["intercept", *terms])
-        return self.parameters.join(scaled).selectExpr(*scaled.columns, f"{value} AS {name}")
+    def predict(self, readings: DataFrame, name: str, keep: Sequence[str] = IDENTITY) -> DataFrame:
+        """``keep`` and the model's value as ``name``, which is null in a dataset without a fit."""
+
+        def evaluate(fit: Model, z: np.ndarray) -> Columns:
+            # Unlike a matrix product, this adds up each row alike whatever else is in the batch.
+            return {name: fit["intercept"] + (z * fit["weights"]).sum(axis=1)}
+
+        z = self.scaler.z_vectors(readings)
+        return z.apply(self.parameters, keep, evaluate, f"{name} double")
 
     def coefficients(self) -> DataFrame:
         """One ``coefficient`` per dataset and ``term``, beside the fit's other figures."""
         table = self.parameters.table
-        figures = [name for name in table.columns if name not in ("dataset", "intercept", "weights")]
+        figures = table.drop("dataset", "intercept", "weights").columns
         terms = "posexplode(array_prepend(weights, intercept)) AS (position, coefficient)"
         term = name_at("position", ["intercept", *self.scaler.sensors])
         return table.selectExpr("*", terms).selectExpr(
@@ -63,8 +67,8 @@ def fit_ridge(
     rows: DataFrame, scaler: RegimeScaler, target: str, penalty: float = PENALTY, weight: str = "1"
 ) -> LinearModel:
     """Minimise mean squared error plus ``penalty`` times the summed squared weights."""
-    scaled = scaler.transform(rows.where(f"{target} IS NOT NULL"))
-    entries = gram_entries(scaled, ["dataset"], [*scaler.sensors, target], weight)
+    examples = scaler.z_vectors(rows.where(f"{target} IS NOT NULL"), target, weight)
+    entries = gram_entries(examples, ["dataset"], weighted=True)
 
     def solve(group: pa.Table) -> Columns:
         gram = gram_matrix(group)
@@ -97,9 +101,9 @@ def cross_validate_rul_model(
     """
     scaler = scaler or RegimeScaler.fit(train)
     pooled = with_rul(train).unionByName(with_labelled_rul(test, labels)).where("rul IS NOT NULL")
-    scaled = scaler.transform(pooled).selectExpr("*", f"pmod(unit_id, {folds}) AS fold")
+    examples = scaler.z_vectors(pooled.selectExpr("*", f"pmod(unit_id, {folds}) AS fold"), "rul")
     fits = solve_groups(
-        gram_entries(scaled, ["dataset", "fold"], [*scaler.sensors, "rul"]),
+        gram_entries(examples, ["dataset", "fold"]),
         ["dataset"],
         lambda entries: _cross_validate(entries, sorted(penalties, reverse=True)),
         f"{_FIT_SCHEMA}, penalty double, is_best boolean",

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages, remaining_life
-from fleetlife.functions.values import array, named
+from fleetlife.functions.values import array, clip, named
 from fleetlife.models.linear import LinearModel, solve_ridge
-from fleetlife.models.wear import fit_wear_model, training_rows, wear_scores
-from fleetlife.operators.signals import histories
+from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
 from fleetlife.plans.batches import Columns, as_matrix, solve_groups
+from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import HISTORY_ORDER, IDENTITY, UNIT
 from fleetlife.sources.commits import OutputFolder
@@ -89,7 +90,7 @@ def fit_remaining_life(train: DataFrame, max_rul: int = MAX_RUL) -> ConditionMod
 def predict_remaining_life(model: ConditionModel, readings: DataFrame) -> DataFrame:
     """Each unit's ``last_cycle`` and the ``predicted_rul`` after it."""
     last = latest_per_key(model.outputs(readings, 1), UNIT, HISTORY_ORDER)
-    return last.selectExpr(*UNIT, "cycle AS last_cycle", "greatest(outputs[0], 0D) AS predicted_rul")
+    return last.select(*UNIT, *named(last_cycle="cycle", predicted_rul="greatest(outputs[0], 0D)"))
 
 
 def fit_failure_warning(train: DataFrame, horizon: int = WARNING_HORIZON) -> ConditionModel:
@@ -110,7 +111,8 @@ def fit_life_stage(train: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> Con
 
     def fit(design: np.ndarray, stage: np.ndarray, weights: np.ndarray) -> np.ndarray:
         stage = stage.astype(int)
-        return _softmax_regression(design, stage, weights / np.bincount(stage, weights)[stage], n_stages)
+        balanced = weights / np.bincount(stage, weights)[stage]
+        return _softmax_regression(design, stage, balanced, n_stages)
 
     return _fit(train, stages.order(), fit, is_class=True)
 
@@ -125,7 +127,7 @@ def predict_life_stage(
 
 
 def _with_condition(wear: DataFrame) -> DataFrame:
-    chunks = histories(wear, before=_LONG_TERM_ROWS - 1)
+    chunks = split_groups(materialize(wear), UNIT, HISTORY_ORDER, before=_LONG_TERM_ROWS - 1)
 
     def trailing_mean(n_rows: int) -> str:
         return f"avg(wear) {chunks.over(f'ROWS BETWEEN {n_rows - 1} PRECEDING AND CURRENT ROW')}"
@@ -134,18 +136,18 @@ def _with_condition(wear: DataFrame) -> DataFrame:
         recent=trailing_mean(_RECENT_ROWS), long_term=trailing_mean(_LONG_TERM_ROWS)
     )
     condition = named(
-        level="greatest(-0.5D, least(1.5D, coalesce(recent, long_term, 0D)))",
-        rise="greatest(-1D, least(1D, 2 * coalesce(recent - long_term, 0D)))",
+        level=clip("coalesce(recent, long_term, 0D)", -0.5, 1.5),
+        rise=clip("2 * coalesce(recent - long_term, 0D)", -1, 1),
         age=f"2 - 2 / (1 + greatest(cycle, 0) / {_TYPICAL_AGE})",
     )
     return means.result().select(*wear.columns, *condition)
 
 
 def _fit(train: DataFrame, target: str, fit: Fit, is_class: bool) -> ConditionModel:
-    rows = training_rows(train)
-    wear = fit_wear_model(train, rows)
+    units = training_units(train)
+    wear = fit_wear_model(train, units)
     examples = (
-        _with_condition(wear_scores(rows, wear, ["lifetime", "weight"]))
+        units.join(_with_condition(wear_scores(train, wear)))
         .selectExpr("*", f"{target} AS target")
         .where("target IS NOT NULL")
     )
@@ -159,8 +161,8 @@ def _fit(train: DataFrame, target: str, fit: Fit, is_class: bool) -> ConditionMo
     )
 
     def solve(group: pa.Table) -> Columns:
-        weights = fit(as_matrix(group["design"]), group["target"].to_numpy(), group["weight"].to_numpy())
-        return {"term_weights": [weights.ravel()]}
+        targets, weights = group["target"].to_numpy(), group["weight"].to_numpy()
+        return {"term_weights": [fit(as_matrix(group["design"]), targets, weights).ravel()]}
 
     heads = solve_groups(cells, ["dataset"], solve, "term_weights array<double>")
     return ConditionModel(wear, Lookup(heads, ["dataset"]))
@@ -187,10 +189,8 @@ def _softmax_regression(
     loss, p = evaluate(coefficients)
     for _ in range(_NEWTON_STEPS):
         gradient = ((p - truth).T * shares) @ design + _PENALTY * coefficients
-        blocks = [
-            [(design.T * shares * p[:, a] * ((a == b) - p[:, b])) @ design for b in range(n_classes)]
-            for a in range(n_classes)
-        ]
+        curvature = shares * p.T[:, None] * (np.eye(n_classes)[:, :, None] - p.T)
+        blocks = [[(design.T * per_cell) @ design for per_cell in row] for row in curvature]
         hessian = np.block(blocks) + _PENALTY * np.eye(coefficients.size)
         step = np.linalg.solve(hessian, gradient.ravel()).reshape(coefficients.shape)
         if (step * gradient).sum() < 1e-12:

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import finite, number
+from fleetlife.functions.values import clip, vector_of
 from fleetlife.operators.regimes import regime_columns, with_regime
-from fleetlife.plans.features import per_feature, to_arrays
+from fleetlife.plans.batches import Model, Vectors
+from fleetlife.plans.features import per_feature, to_arrays, to_long
 from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import SENSORS, SETTINGS
 from fleetlife.sources.commits import Commit, OutputFolder
@@ -47,21 +49,30 @@ class RegimeScaler:
             means=f"coalesce({moments.mean('x')}, 0D)",
             inverse_stds=f"coalesce(try_divide(1, sqrt({moments.population_variance('x')})), 0D)",
         )
-        regimes = to_arrays(stats, keys, "means", "inverse_stds")
+        regimes = to_arrays(stats.dropna(subset=keys), keys, "means", "inverse_stds")
         return cls(Lookup(regimes, keys), tuple(sensors), tuple(settings), limit)
 
-    def transform(self, readings: DataFrame) -> DataFrame:
-        """The readings with z-scores in their sensor columns, and ``known_regime``."""
-        others = [name for name in readings.columns if name not in self.sensors]
-        scores = [f"{self._z(i, sensor)} AS {sensor}" for i, sensor in enumerate(self.sensors)]
-        joined = self.regimes.join(with_regime(readings, self.settings))
-        return joined.selectExpr(*others, *scores, "means IS NOT NULL AS known_regime")
+    def z_vectors(self, readings: DataFrame, *extra: str) -> Vectors:
+        """Each reading's z-scores, followed by the values of some ``extra`` SQL expressions."""
+        n_sensors, limit = len(self.sensors), self.limit or np.inf
+
+        def standardise(regime: Model | None, values: np.ndarray) -> np.ndarray:
+            x = values[:, :n_sensors]
+            means, factors = (regime["means"], regime["inverse_stds"]) if regime else (0.0, 0.0)
+            z = np.clip(np.where(np.isfinite(x), x - means, 0.0) * factors, -limit, limit)
+            return np.hstack([z, values[:, n_sensors:]])
 
-    def _z(self, position: int, sensor: str) -> str:
-        z = f"coalesce(({finite(sensor)} - means[{position}]) * inverse_stds[{position}], 0D)"
-        if self.limit is None:
-            return z
-        return f"greatest({number(-self.limit)}, least({number(self.limit)}, {z}))"
+        raw = Vectors.of(with_regime(readings, self.settings), vector_of([*self.sensors, *extra]))
+        return raw.converted(self.regimes, standardise)
+
+    def z_values(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, ``position`` and ``z`` for every reading and sensor."""
+        joined = self.regimes.join(with_regime(readings, self.settings))
+        z = "coalesce((x - means[position]) * inverse_stds[position], 0D)"
+        if self.limit is not None:
+            z = clip(z, -self.limit, self.limit)
+        values = to_long(joined, self.sensors, [*keep, "means", "inverse_stds"])
+        return values.selectExpr(*keep, "position", f"{z} AS z")
 
 
 @dataclass(frozen=True)
@@ -89,7 +100,9 @@ class ScaledModel:
             "settings": scaler.settings,
             "limit": scaler.limit,
         }
-        commit.write_all(regimes=scaler.regimes.table, parameters=self.parameters.table, **other_tables)
+        commit.write_all(
+            regimes=scaler.regimes.table, parameters=self.parameters.table, **other_tables
+        )
 
     @classmethod
     def read_from(cls, commit: Commit) -> Self:

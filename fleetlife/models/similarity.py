@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from fleetlife.functions.values import array, named, number
 from fleetlife.models.scaling import RegimeScaler
-from fleetlife.models.wear import fit_wear_model, training_rows, wear_scores
+from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
 from fleetlife.operators.units import INITIAL_CYCLES, unit_ages
 from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.features import to_arrays
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.neighbours import nearest_neighbours
 from fleetlife.schema import UNIT
@@ -46,13 +47,12 @@ def similar_units(
     scaler = scaler or RegimeScaler.fit(train)
 
     def profiles(readings: DataFrame) -> DataFrame:
-        initial = scaler.transform(readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}"))
-        means = array(f"avg({z})" for z in scaler.sensors)
-        return initial.groupBy("dataset", *named(id="unit_id")).agg(*named(vector=means))
+        initial = readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}")
+        values = scaler.z_values(initial, UNIT)
+        means = values.groupBy(*UNIT, "position").agg(*named(vector="avg(z)"))
+        return to_arrays(means, UNIT, "vector").withColumnRenamed("unit_id", "id")
 
-    neighbours = nearest_neighbours(
-        profiles(test), profiles(train), ["dataset"], k, len(scaler.sensors), reach
-    )
+    neighbours = nearest_neighbours(profiles(test), profiles(train), ["dataset"], k, reach)
     return _with_neighbour_lifetime(neighbours, train).selectExpr(
         "dataset", "id AS unit_id", "rank", "neighbour_id", "lifetime", "distance"
     )
@@ -67,7 +67,7 @@ def trajectory_matches(train: DataFrame, test: DataFrame, k: int = 10) -> DataFr
     ``predicted_rul`` is the mean of those, weighted by closeness. A unit whose dataset has no
     train units keeps one row of nulls.
     """
-    wear = fit_wear_model(train, training_rows(train))
+    wear = fit_wear_model(train, training_units(train))
     library = materialize(_wear_histories(wear_scores(train, wear))).rows
     present = _wear_histories(wear_scores(test, wear)).where("is_latest")
 
@@ -80,11 +80,12 @@ def trajectory_matches(train: DataFrame, test: DataFrame, k: int = 10) -> DataFr
         )
     ).rows
 
-    matches = nearest_neighbours(queries, library, ["dataset", "band"], k, _SEGMENTS)
+    nearest = nearest_neighbours(queries, library, ["dataset", "band"], k)
+    matches = _with_neighbour_lifetime(nearest, train)
     match_rul = "if(lifetime < last_cycle, 0, lifetime - last_cycle)"
     weight = f"1 / (distance + {number(_DISTANCE_FLOOR)})"
     per_unit = "OVER (PARTITION BY dataset, id)"
-    return queries.join(_with_neighbour_lifetime(matches, train), ["dataset", "id"], "left").selectExpr(
+    return queries.join(matches, ["dataset", "id"], "left").selectExpr(
         "dataset",
         "id AS unit_id",
         "last_cycle",

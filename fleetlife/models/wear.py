@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.stages import life_progress
-from fleetlife.functions.values import IN_HISTORY
+from fleetlife.functions.values import IN_HISTORY, all_finite, clip
 from fleetlife.models.linear import LinearModel, fit_ridge
 from fleetlife.models.scaling import RegimeScaler
 from fleetlife.operators.units import unit_lifetimes
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import IDENTITY, SENSORS, SETTINGS, UNIT
 
 # A unit with more readings than this weighs no more, so one endurance rig cannot steer a model.
@@ -23,27 +23,28 @@ _WEAR_EXPONENT = 3
 _Z_LIMIT = 4.0
 
 
-def training_rows(train: DataFrame) -> DataFrame:
-    """Run-to-failure readings with their unit's ``lifetime`` and a ``weight`` for learning."""
-    units = unit_lifetimes(train).selectExpr(
-        *UNIT, "lifetime", f"{_FULL_WEIGHT_ROWS} / greatest(n_cycles, {_FULL_WEIGHT_ROWS}) AS weight"
-    )
-    return attach(train.where(IN_HISTORY), units, UNIT)
+def training_units(train: DataFrame) -> Lookup:
+    """Each failed unit's ``lifetime``, and the ``weight`` of each of its readings in learning."""
+    weight = f"{_FULL_WEIGHT_ROWS} / greatest(n_cycles, {_FULL_WEIGHT_ROWS}) AS weight"
+    return Lookup(unit_lifetimes(train).selectExpr(*UNIT, "lifetime", weight), UNIT)
 
 
 def fit_wear_model(
     train: DataFrame,
-    rows: DataFrame,
+    units: Lookup,
     sensors: Sequence[str] = SENSORS,
     settings: Sequence[str] = SETTINGS,
 ) -> LinearModel:
-    """A score of about 0 for a new unit and 1 at failure. ``rows`` are the :func:`training_rows`."""
+    """A score of about 0 for a new unit and 1 at failure, given the :func:`training_units`."""
     scaler = RegimeScaler.fit(train, sensors, settings, _Z_LIMIT)
-    target = f"power(greatest(0D, least(1D, {life_progress()})), {_WEAR_EXPONENT})"
-    return fit_ridge(rows.selectExpr("*", f"{target} AS worn"), scaler, "worn", weight="weight")
+    worn = f"power({clip(life_progress(), 0, 1)}, {_WEAR_EXPONENT}) AS worn"
+    rows = units.join(train.where(IN_HISTORY).select(*IDENTITY, *settings, *sensors))
+    return fit_ridge(rows.selectExpr("*", worn), scaler, "worn", weight="weight")
 
 
-def wear_scores(readings: DataFrame, model: LinearModel, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``wear`` of each reading in a history; null where its regime or dataset is unknown."""
-    scored = model.predict(readings.where(IN_HISTORY), "wear")
-    return scored.selectExpr(*IDENTITY, *keep, "if(known_regime, wear, NULL) AS wear")
+def wear_scores(readings: DataFrame, model: LinearModel) -> DataFrame:
+    """The ``wear`` of each reading in a history; null without its settings or a model."""
+    has_settings = f"{all_finite(model.scaler.settings)} AS has_settings"
+    rows = readings.where(IN_HISTORY).selectExpr("*", has_settings)
+    scored = model.predict(rows, "wear", [*IDENTITY, "has_settings"])
+    return scored.selectExpr(*IDENTITY, "if(has_settings, wear, NULL) AS wear")

@@ -17,7 +17,7 @@ from fleetlife.functions import moments
 from fleetlife.functions.moments import PEARSON
 from fleetlife.functions.values import named, number, uniform_hash
 from fleetlife.operators.correlation import unit_rul_comoments
-from fleetlife.plans.batches import Columns, summarize_batches
+from fleetlife.plans.batches import Columns, Vectors
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import feature_name, to_arrays
 from fleetlife.plans.lookups import Lookup
@@ -59,9 +59,8 @@ def rul_correlation_interval(
     power_sums = (
         overall.join(units)
         .selectExpr("*", "mean_x - centre_x AS dx", "mean_y - centre_y AS dy")
-        .selectExpr(
-            *UNIT, "position", *[f"coalesce({sql}, 0D) AS {name}" for name, sql in _POWER_SUMS.items()]
-        )
+        .select(*UNIT, "position", *named(**_POWER_SUMS))
+        .fillna(0.0, list(_POWER_SUMS))
     )
     tail = (1 - confidence) / 2
     intervals = (
@@ -84,11 +83,9 @@ def rul_correlation_interval(
 
 def _replicate_correlations(power_sums: DataFrame, replicates: int, seed: int) -> DataFrame:
     """``r`` per dataset, sensor and replicate."""
-    ticket = uniform_hash(*UNIT, str(seed))
-    partial = summarize_batches(
-        to_arrays(power_sums, UNIT, *_POWER_SUMS),
+    vector = f"concat(array({uniform_hash(*UNIT, str(seed))}), {', '.join(_POWER_SUMS)})"
+    partial = Vectors.of(to_arrays(power_sums, UNIT, *_POWER_SUMS), vector).summarize(
         ["dataset"],
-        f"concat(array({ticket}), {', '.join(_POWER_SUMS)})",
         lambda units: _resample(units[:, 0], units[:, 1:], replicates),
         ", ".join(["replicate int", "position int", *[f"{name} double" for name in _POWER_SUMS]]),
     )

@@ -67,7 +67,9 @@ def smoothed_trace(
 ) -> DataFrame:
     """A sensor's ``value``, its centred ``rolling_mean`` and the ``residual`` between them."""
     smoothed = rolling_mean(_of_units(readings, units), sensor, window)
-    return smoothed.selectExpr(*IDENTITY, "value", "rolling_mean", "value - rolling_mean AS residual")
+    return smoothed.selectExpr(
+        *IDENTITY, "value", "rolling_mean", "value - rolling_mean AS residual"
+    )
 
 
 def sensor_rul_profile(readings: DataFrame, sensors: Sequence[str] = SCATTER_SENSORS) -> DataFrame:

@@ -35,10 +35,11 @@ _FEATURE = ("dataset", "position")
 def correlation_matrix(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """``n`` and ``r`` for every ordered pair of fields. A constant gives null even with itself."""
     triangle = list(combinations_with_replacement(range(len(fields)), 2))
-    both_ways = "array_distinct(array(array(position_a, position_b), array(position_b, position_a)))"
+    both_ways = "array(array(position_a, position_b), array(position_b, position_a))"
+    pair = f"explode(array_distinct({both_ways})) AS pair"
     return (
         pair_comoments(readings, ["dataset"], fields, triangle)
-        .selectExpr("dataset", "n", f"{PEARSON} AS r", f"explode({both_ways}) AS pair")
+        .selectExpr("dataset", "n", f"{PEARSON} AS r", pair)
         .selectExpr(
             "dataset",
             feature_name(fields, "pair[0]", "feature_a"),
@@ -80,7 +81,8 @@ def correlation_pairs(
 ) -> DataFrame:
     """Each sensor pair with a defined ``r`` once, ranked by signed ``r`` and flagged if high."""
     comoments = sensor_pair_comoments(readings, sensors)
-    return _ranked_pairs(comoments.selectExpr("dataset", *PAIR, f"{PEARSON} AS r"), sensors, threshold)
+    pairs = comoments.selectExpr("dataset", *PAIR, f"{PEARSON} AS r")
+    return _ranked_pairs(pairs, sensors, threshold)
 
 
 def submatrix(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -93,7 +95,9 @@ def pairs_of_matrix(
 ) -> DataFrame:
     """:func:`correlation_pairs` from a stored :func:`correlation_matrix`, without another scan."""
     names = array(map(text, sensors))
-    positions = [f"int(array_position({names}, feature_{side})) - 1 AS position_{side}" for side in "ab"]
+    positions = [
+        f"int(array_position({names}, feature_{side})) - 1 AS position_{side}" for side in "ab"
+    ]
     pairs = submatrix(matrix, sensors).selectExpr("dataset", *positions, "r")
     return _ranked_pairs(pairs.where("position_a < position_b"), sensors, threshold)
 
@@ -182,7 +186,7 @@ def rul_rank_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS)
     by_rul = (
         attach(values, sensor_ranks, [*_FEATURE, "x"])
         .groupBy(*_FEATURE, "rul")
-        .agg(*named(n="count(x)", ranks="sum(sensor_rank)", squares="sum(sensor_rank * sensor_rank)"))
+        .agg(*named(n="count(x)", ranks="sum(sensor_rank)", squares="sum(power(sensor_rank, 2))"))
         .withColumnRenamed("rul", "x")
     )
     sums = named(

@@ -16,6 +16,7 @@ from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.features import feature_name, to_long
 from fleetlife.plans.lookups import Lookup
 from fleetlife.plans.quantiles import count_values
+from fleetlife.plans.sizing import parallelism
 from fleetlife.schema import MEASUREMENTS, SETTINGS
 
 LIFETIME_BINS = 15
@@ -148,8 +149,10 @@ def sum_kernels(
     first_near = f"greatest(floor((x - {reach} * width - a) / (b - a) * {last}), 0)"
     last_near = f"least(ceil((x + {reach} * width - a) / (b - a) * {last}), {last})"
     distance = f"try_divide({at_point} - x, width)"
+    # Few kernels make much work, so Spark must not merge their partitions by size.
     sums = (
-        kernels.selectExpr("*", f"explode(sequence(int({first_near}), int({last_near}))) AS point")
+        kernels.repartition(parallelism(kernels.sparkSession), *curves.keys, "x")
+        .selectExpr("*", f"explode(sequence(int({first_near}), int({last_near}))) AS point")
         .selectExpr(*curves.keys, "point", "try_divide(n, width) AS height", f"{distance} AS z")
         .groupBy(*curves.keys, "point")
         .agg(*named(total="sum(height * exp(-0.5D * z * z))"))
@@ -204,20 +207,15 @@ def train_test_shift(
     Only datasets that have rows in both tables appear.
     """
     keys = ["dataset", "position"]
-
-    def counted(rows: DataFrame, side: str) -> DataFrame:
-        values = to_long(rows, features, ["dataset"]).groupBy(*keys, "x")
-        return values.agg(*named(**{side: "count(1)"}))
-
+    both = train.selectExpr("dataset", *features, "true AS is_train").unionByName(
+        test.selectExpr("dataset", *features, "false AS is_train")
+    )
     counts = (
-        counted(train, "train")
-        .unionByName(counted(test, "test"), allowMissingColumns=True)
+        to_long(both, features, ["dataset", "is_train"])
         .groupBy(*keys, "x")
-        .agg(*named(train="sum(train)", test="sum(test)"))
+        .agg(*named(train_rows="count_if(is_train)", test_rows="count_if(NOT is_train)"))
         .selectExpr(
-            "*",
-            "if(x IS NULL, 0, coalesce(train, 0)) AS n_train",
-            "if(x IS NULL, 0, coalesce(test, 0)) AS n_test",
+            "*", "if(x IS NULL, 0, train_rows) AS n_train", "if(x IS NULL, 0, test_rows) AS n_test"
         )
     )
 
@@ -233,7 +231,7 @@ def train_test_shift(
         train_mean=mean("n_train"),
         test_mean=mean("n_test"),
         ks=f"max(abs({share_up_to_x('n_train')} - {share_up_to_x('n_test')}))",
-        in_both="count(train) > 0 AND count(test) > 0",
+        in_both="sum(train_rows) > 0 AND sum(test_rows) > 0",
     )
     placed = split_groups(materialize(counts), keys, ["x"]).with_running_sums("n_train", "n_test")
     return placed.result().groupBy(*keys).agg(*summary).where("in_both").selectExpr(

@@ -79,7 +79,7 @@ def fence_lookup(
 def outlying_values(
     rows: DataFrame, fences: Lookup, keep: Sequence[str], sensors: Sequence[str] = SENSORS
 ) -> DataFrame:
-    """One row per value ``x`` outside its fences, with the ``side`` and the ``fence`` it crossed."""
+    """One row per value ``x`` outside its fences, with its ``side`` and the ``fence`` crossed."""
     lower, upper = "lower_bound[position]", "upper_bound[position]"
     return (
         to_long(fences.join(rows), sensors, [*keep, "lower_bound", "upper_bound"])
@@ -186,8 +186,9 @@ def outlier_episodes(
         *named(n_outliers="count(1)", peak_excess="max(abs(x - fence))", one="1")
     )
     # Consecutive cycles keep a fixed distance from their own count.
-    numbered = split_groups(materialize(cycles), signal, ["cycle"]).with_running_sums("one").result()
-    episodes = numbered.groupBy(*signal, *named(episode="cycle - one_before")).agg(
+    numbered = split_groups(materialize(cycles), signal, ["cycle"]).with_running_sums("one")
+    by_episode = numbered.result().groupBy(*signal, *named(episode="cycle - one_before"))
+    episodes = by_episode.agg(
         *named(
             first_cycle="min(cycle)",
             last_cycle="max(cycle)",

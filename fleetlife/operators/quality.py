@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.values import IN_HISTORY, array, cleaned, named, nan_to_null, text
+from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.features import feature_name
 from fleetlife.plans.lookups import attach
-from fleetlife.schema import FIELDS, HISTORY_ORDER, IDENTITY, MEASUREMENTS, UNIT
+from fleetlife.schema import FIELDS, HISTORY_ORDER, IDENTITY, MEASUREMENTS, UNIT, UNIT_CYCLE
 
 
 def table_shape(
@@ -64,11 +65,12 @@ def distinct_counts(readings: DataFrame, fields: Sequence[str] = FIELDS) -> Data
             .distinct()
             .groupBy("dataset", "position")
             .agg(*named(n_distinct=f"count({nan_to_null('x')})"))
-            .selectExpr("dataset", feature_name(names), "n_distinct", "n_distinct = 1 AS is_constant")
+            .selectExpr("dataset", feature_name(names), "n_distinct")
         )
 
     kinds = dict.fromkeys(types[name] for name in fields)
-    return reduce(DataFrame.unionByName, map(count_fields_of, kinds))
+    counts = reduce(DataFrame.unionByName, map(count_fields_of, kinds))
+    return counts.selectExpr("*", "n_distinct = 1 AS is_constant")
 
 
 def constant_columns(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -84,18 +86,19 @@ def constant_columns(readings: DataFrame, fields: Sequence[str] = FIELDS) -> Dat
     )
 
 
-def duplicate_rows(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def duplicate_rows(readings: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Every copy of a reading but the first, with that one's ``first_row_id``.
 
-    Copies agree in dataset and all fields, where NaN equals null and -0.0 equals 0.0. A
-    shuffle of hashes finds the few suspects, and only those are compared value by value.
+    Copies agree in dataset, unit, cycle and all measurements, where NaN equals null and -0.0
+    equals 0.0. A narrow shuffle finds the repeated cycles, and only their rows are compared.
     """
-    rows = cleaned(readings.select("row_id", "dataset", *fields), fields, nan_to_null)
-    hashed = rows.selectExpr("*", f"xxhash64(dataset, {', '.join(fields)}) AS _hash")
-    shared_hashes = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    suspects = attach(hashed, shared_hashes, ["_hash"], "left_semi").selectExpr(
-        *rows.columns, f"struct(dataset, {', '.join(fields)}) AS _content"
-    )
+    # Unlike the key itself, its hash also matches where the unit or cycle is null.
+    cycle_hash = f"xxhash64({', '.join(UNIT_CYCLE)}) AS _cycle"
+    rows = readings.selectExpr(*IDENTITY, *measurements, cycle_hash)
+    repeated = rows.groupBy("_cycle").count().where("count > 1").select("_cycle")
+    stored = materialize(attach(rows, repeated, ["_cycle"], "left_semi").drop("_cycle")).rows
+    content = f"struct({', '.join([*UNIT_CYCLE, *measurements])}) AS _content"
+    suspects = cleaned(stored, measurements, nan_to_null).selectExpr("*", content)
     originals = suspects.groupBy("_content").agg(*named(first_row_id="min(row_id)"))
     copies = attach(suspects, originals, ["_content"]).where("row_id > first_row_id")
     return copies.drop("_content")
@@ -119,17 +122,14 @@ def cycle_sequence_audit(
         step=f"try_subtract(cycle, lag(cycle) {by_cycle.over()})",
         differs=f"content != lag(content) {by_cycle.over()}",
     ).result()
-    repeats = (
-        steps.groupBy(*UNIT, *named(repeated_cycle="if(step = 0, cycle, NULL)"))
-        .agg(
-            *named(
-                n_rows="count(1)",
-                first_cycle="min(cycle)",
-                last_cycle="max(cycle)",
-                n_missing="try_sum(greatest(step - 1, 0))",
-                longest_gap="max(greatest(step - 1, 0))",
-                conflicts="bool_or(step = 0 AND differs)",
-            )
+    repeats = steps.groupBy(*UNIT, *named(repeated_cycle="if(step = 0, cycle, NULL)")).agg(
+        *named(
+            n_rows="count(1)",
+            first_cycle="min(cycle)",
+            last_cycle="max(cycle)",
+            n_missing="try_sum(greatest(step - 1, 0))",
+            longest_gap="max(greatest(step - 1, 0))",
+            conflicts="bool_or(step = 0 AND differs)",
         )
     )
 

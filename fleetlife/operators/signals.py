@@ -151,8 +151,10 @@ def _varying_sensors(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Per dataset, a bit mask ``varying`` of the sensors with a value between their extremes."""
     extremes = per_feature(rows, ["dataset"], sensors, lowest="min(x)", highest="max(x)")
     bounded = attach(rows, to_arrays(extremes, ["dataset"], "lowest", "highest"), ["dataset"])
-    between = [f"{x} > lowest[{i}] AND {x} < highest[{i}]" for i, x in enumerate(sensors)]
-    return bounded.groupBy("dataset").agg(*named(varying=f"bit_or({_bit_mask(between)})"))
+    between = "bool_or(x > lowest[position] AND x < highest[position])"
+    flags = per_feature(bounded, ["dataset"], sensors, varies=between)
+    mask = "bit_or(shiftleft(bigint(varies), position))"
+    return flags.groupBy("dataset").agg(*named(varying=mask))
 
 
 def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
@@ -163,12 +165,14 @@ def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFra
     """
     span = min_rows - 1
     chunks = histories(rows.selectExpr(*IDENTITY, *sensors, "1 AS one"), span, span)
-    repeats = _bit_mask([f"{finite(x)} = lag({x}) {chunks.over()}" for x in sensors])
-    marked = chunks.with_columns(repeats=repeats)
+    # The difference between infinities or NaNs is NaN, so they repeat nothing.
+    bits = [f"if({difference(chunks, x)} = 0, {1 << bit}L, 0L)" for bit, x in enumerate(sensors)]
+    marked = chunks.with_columns(repeats=" | ".join(bits))
     ahead = chunks.over(f"ROWS BETWEEN 1 FOLLOWING AND {span} FOLLOWING")
     behind = chunks.over(f"ROWS BETWEEN {span - 1} PRECEDING AND CURRENT ROW")
+    last_ahead = f"lead(repeats, {span}) {chunks.over()}"
     ends = marked.with_columns(
-        starts=f"if(count(1) {ahead} = {span}, ~repeats & bit_and(repeats) {ahead}, 0)",
+        starts=f"coalesce(~repeats & bit_and(repeats) {ahead} & {last_ahead}, 0)",
         stops=f"bit_and(repeats) {behind} & ~lead(repeats, 1, 0) {chunks.over()}",
     )
     placed = ends.with_running_sums("one").result()
@@ -178,7 +182,11 @@ def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFra
         .selectExpr("*", f"posexplode({array(sensors)}) AS (position, value)")
         .where("bit_get((starts | stops) & varying, position) = 1")
         .selectExpr(
-            *IDENTITY, "position", "value", "one_before", "bit_get(starts, position) = 1 AS is_start"
+            *IDENTITY,
+            "position",
+            "value",
+            "one_before",
+            "bit_get(starts, position) = 1 AS is_start",
         )
     )
 
@@ -198,7 +206,3 @@ def _pair_run_ends(ends: DataFrame, sensors: Sequence[str]) -> DataFrame:
         "n_rows",
         "value",
     )
-
-
-def _bit_mask(conditions: Sequence[str]) -> str:
-    return " + ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))

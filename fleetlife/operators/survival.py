@@ -80,10 +80,10 @@ def weibull_fit(failed: DataFrame, running: DataFrame) -> DataFrame:
 def age_only_estimates(failed: DataFrame, running: DataFrame) -> DataFrame:
     """Each running unit's ``predicted_rul``: how much longer failed units lived past its age."""
     ages = split_groups(_age_counts(failed, running), ["dataset"], ["age"])
-    totals = ages.with_columns(lived="double(age) * n_failed").with_running_sums("n_failed", "lived")
-    mean_lifetime = (
-        "try_divide(lived_total - lived_before - lived, n_failed_total - n_failed_before - n_failed)"
-    )
+    with_lived = ages.with_columns(lived="double(age) * n_failed")
+    totals = with_lived.with_running_sums("n_failed", "lived")
+    older = [f"{name}_total - {name}_before - {name}" for name in ("lived", "n_failed")]
+    mean_lifetime = f"try_divide({', '.join(older)})"
     by_age = totals.result().selectExpr(
         "dataset", "age", f"coalesce({mean_lifetime} - age, 0D) AS predicted_rul"
     )

@@ -80,7 +80,7 @@ def sensor_scorecard(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> D
     units = (
         _unit_movements(readings, sensors)
         .where("syy > 0")
-        .selectExpr("dataset", "position", "abs(net_rises) / (n - 1) AS one_way", f"{trend} AS trend")
+        .select("dataset", "position", *named(one_way="abs(net_rises) / (n - 1)", trend=trend))
     )
     scores = named(
         n_units="count(trend)",
@@ -93,7 +93,12 @@ def sensor_scorecard(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> D
         .groupBy("dataset", "position")
         .agg(*scores)
         .selectExpr(
-            "dataset", feature_name(sensors), "n_units", "monotonicity", "trend_strength", "agreement"
+            "dataset",
+            feature_name(sensors),
+            "n_units",
+            "monotonicity",
+            "trend_strength",
+            "agreement",
         )
     )
 
@@ -118,8 +123,8 @@ def _unit_movements(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     )
     if not chunks.is_split:
         return per_chunk
-    earlier_chunks = f"OVER (PARTITION BY dataset, unit_id, position ORDER BY _chunk {EARLIER_ROWS})"
-    step_in = f"sign(first_value - last(last_value, true) {earlier_chunks})"
+    earlier_chunks = f"PARTITION BY dataset, unit_id, position ORDER BY _chunk {EARLIER_ROWS}"
+    step_in = f"sign(first_value - last(last_value, true) OVER ({earlier_chunks}))"
     net_rises = "sum(coalesce(net_rises, 0) + coalesce(step_in, 0))"
     return (
         per_chunk.selectExpr("*", f"{step_in} AS step_in")

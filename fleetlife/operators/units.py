@@ -41,7 +41,8 @@ def cycle_counts(readings: DataFrame) -> DataFrame:
 
 def cycle_count_summary(readings: DataFrame) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of a dataset's cycle counts."""
-    counts = count_values(cycle_counts(readings).selectExpr("dataset", "n_cycles AS x"), ["dataset"])
+    per_unit = cycle_counts(readings).selectExpr("dataset", "n_cycles AS x")
+    counts = count_values(per_unit, ["dataset"])
     x = "double(x)"
     summary = named(
         n="sum(n)",

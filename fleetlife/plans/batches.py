@@ -1,29 +1,101 @@
-"""Matrix arithmetic on Arrow batches, for work that grows with the square of the columns.
+"""NumPy on Arrow batches, for matrix work that SQL expressions do slowly or not at all.
 
-Rows are never shuffled to get here. Each task works on the batches that it already holds,
-so a group of any size is spread over as many tasks as read it.
+Apart from :func:`solve_groups`, nothing here shuffles. Each task works on the batches that it
+already holds, so a group of any size is spread over as many tasks as read it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import fleetlife
-from fleetlife.functions.values import array
 from fleetlife.plans.lookups import Lookup
 
 # Task functions travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(fleetlife)
 
-# Equally long output columns by name. A two-dimensional array becomes a column of arrays.
-Columns = Mapping[str, np.ndarray]
+# Equally long output columns by name. A matrix becomes a column of arrays, and NaN becomes null.
+Columns = Mapping[str, ArrayLike]
+
+# One row of a lookup table, by column name.
+Model = Mapping[str, object]
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """A numeric vector for every row of a table, which tasks ``read`` as one matrix per batch."""
+
+    rows: DataFrame
+    inputs: tuple[str, ...]
+    read: Callable[[pa.RecordBatch], np.ndarray]
+
+    @classmethod
+    def of(cls, rows: DataFrame, vector: str) -> Vectors:
+        """The vectors given by an SQL expression for an array of doubles."""
+        with_vector = rows.selectExpr("*", f"{vector} AS _vector")
+        return cls(with_vector, ("_vector",), lambda batch: as_matrix(batch["_vector"]))
+
+    def converted(
+        self, models: Lookup, convert: Callable[[Model | None, np.ndarray], np.ndarray]
+    ) -> Vectors:
+        """Vectors of the same length, made by ``convert`` from each row's model, if it has one."""
+        rows, needed, model_of = _share(models, self.rows)
+        keys, read_original = models.keys, self.read
+
+        def read(batch: pa.RecordBatch) -> np.ndarray:
+            matrix = read_original(batch).copy()
+            for members in _groups(batch, keys):
+                matrix[members] = convert(model_of(batch, members[0]), matrix[members])
+            return matrix
+
+        return Vectors(rows, (*self.inputs, *needed), read)
+
+    def summarize(
+        self, keys: Sequence[str], summarize: Callable[[np.ndarray], Columns], schema: str
+    ) -> DataFrame:
+        """Summarise each key's vectors within each batch; the caller combines the summaries."""
+        read = self.read
+
+        def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
+            matrix = read(batch)
+            for members in _groups(batch, keys):
+                yield members[0], summarize(matrix[members])
+
+        return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
+
+    def apply(
+        self,
+        models: Lookup,
+        keep: Sequence[str],
+        apply: Callable[[Model, np.ndarray], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """The columns ``keep`` and those of ``apply(model, vectors)``, or nulls without a model.
+
+        ``apply`` returns one row per vector, or says in a column ``source`` from which vector
+        each of its rows comes.
+        """
+        rows, needed, model_of = _share(models, self.rows)
+        keys, read = models.keys, self.read
+
+        def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
+            matrix = read(batch)
+            for members in _groups(batch, keys):
+                model = model_of(batch, members[0])
+                columns = {} if model is None else apply(model, matrix[members])
+                yield members[columns.get("source", slice(None))], columns
+
+        narrow = rows.select(*dict.fromkeys([*keep, *self.inputs, *needed]))
+        return _map(narrow, keep, results, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,28 +105,32 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def vector_of(expressions: Sequence[str]) -> str:
-    """An array of doubles made of the given expressions."""
-    return array(f"double({sql})" for sql in expressions)
+def map_batches(
+    rows: DataFrame, keep: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """The columns ``keep``, and those that ``compute`` returns for the rows of each batch."""
+    return _map(rows, keep, lambda batch: [(np.arange(len(batch)), compute(batch))], schema)
 
 
-def summarize_batches(
-    rows: DataFrame,
-    keys: Sequence[str],
-    vector: str,
-    summarize: Callable[[np.ndarray], Columns],
-    schema: str,
+def expand_rows(
+    rows: DataFrame, keep: Sequence[str], expand: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Summarise the vectors of each key within each batch; the caller combines the summaries."""
-    narrow = rows.selectExpr(*keys, f"{vector} AS _vector")
-    output = _output_schema(narrow, keys, schema)
-    arrow_schema = to_arrow_schema(output)
+    """Turn each row into many. Only for rows that pack hundreds of values into arrays."""
+
+    def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
+        return ((index, expand(batch.slice(index, 1))) for index in range(len(batch)))
+
+    return _map(rows, keep, results, schema)
+
+
+def drop_copies_in_batches(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` in each batch, as a first step before a full deduplication."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, keys):
-            yield _summary_batch(group, summarize(as_matrix(group["_vector"])), arrow_schema)
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return narrow.mapInArrow(run, output)
+    return rows.mapInArrow(run, rows.schema)
 
 
 def solve_groups(
@@ -65,83 +141,62 @@ def solve_groups(
     arrow_schema = to_arrow_schema(output)
 
     def run(group):
-        return pa.Table.from_batches([_summary_batch(group, solve(group), arrow_schema)])
+        first = pa.record_batch({key: pa.repeat(group[key][0], 1) for key in keys})
+        return pa.Table.from_batches([_output_batch(first, 0, solve(group), arrow_schema)])
 
     return rows.groupBy(*keys).applyInArrow(run, output)
 
 
-def map_batches(
-    rows: DataFrame, keep: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
-    """Add to the columns ``keep`` those that ``compute`` returns for the rows of each batch."""
-    output = _output_schema(rows, keep, schema)
-    arrow_schema = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _extend(batch.select(list(keep)), compute(batch), arrow_schema)
-
-    return rows.mapInArrow(run, output)
-
-
-def map_rows(
-    rows: DataFrame, keep: Sequence[str], expand: Callable[[pa.RecordBatch], Columns], schema: str
+def _map(
+    rows: DataFrame,
+    keep: Sequence[str],
+    results: Callable[[pa.RecordBatch], Iterable[tuple[ArrayLike, Columns]]],
+    schema: str,
 ) -> DataFrame:
-    """Call ``expand`` on each row. Only for rows that pack hundreds of values into arrays."""
+    """``results`` yields new columns, each time with the input rows that they belong to."""
     output = _output_schema(rows, keep, schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(len(batch)):
-                row = batch.slice(index, 1)
-                yield _summary_batch(row, expand(row), arrow_schema)
+        for batch in filter(len, batches):
+            for sources, columns in results(batch):
+                yield _output_batch(batch.select(list(keep)), sources, columns, arrow_schema)
 
     return rows.mapInArrow(run, output)
 
 
-def apply_models(
-    rows: DataFrame,
-    models: Lookup,
-    keep: Sequence[str],
-    vector: str,
-    apply: Callable[[dict, np.ndarray], Columns],
-    schema: str,
-) -> DataFrame:
-    """Call ``apply(model, vectors)`` on each batch's rows that share a row of ``models``.
+def _share(
+    models: Lookup, rows: DataFrame
+) -> tuple[DataFrame, list[str], Callable[[pa.RecordBatch, int], Model | None]]:
+    """Let tasks find a row's model: the rows, the columns needed, and the function that does it.
 
-    ``apply`` returns one output row per vector, or says in a column ``source`` from which
-    vector each output row comes. Rows without a model get nulls. Models too many to
-    broadcast travel with the rows through a salted join.
+    Models too many to broadcast travel with the rows, through a salted join.
     """
     keys = models.keys
-    parameters = [name for name in models.table.columns if name not in keys]
-    narrow = rows.selectExpr(*dict.fromkeys([*keep, *keys]), f"{vector} AS _vector")
-    output = _output_schema(narrow, keep, schema)
-    arrow_schema = to_arrow_schema(output)
-    shared = None
     if models.is_small:
-        by_key = {tuple(row[key] for key in keys): row.asDict() for row in models.table.collect()}
+        matchable = models.table.dropna(subset=keys).collect()
+        by_key = {tuple(row[key] for key in keys): row.asDict() for row in matchable}
         shared = rows.sparkSession.sparkContext.broadcast(by_key)
-    else:
-        narrow = models.join(narrow)
 
-    def model_of(group: pa.RecordBatch) -> dict | None:
-        if shared is not None:
-            return shared.value.get(tuple(group[key][0].as_py() for key in keys))
-        model = {name: group[name][0].as_py() for name in parameters}
+        def from_broadcast(batch: pa.RecordBatch, index: int) -> Model | None:
+            return shared.value.get(tuple(batch[key][index].as_py() for key in keys))
+
+        return rows, keys, from_broadcast
+
+    parameters = [name for name in models.table.columns if name not in keys]
+
+    def from_row(batch: pa.RecordBatch, index: int) -> Model | None:
+        model = {name: batch[name][index].as_py() for name in parameters}
         return None if all(value is None for value in model.values()) else model
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, keys):
-            model = model_of(group)
-            columns = {} if model is None else apply(model, as_matrix(group["_vector"]))
-            kept = group.select(list(keep))
-            if "source" in columns:
-                kept = kept.take(columns["source"])
-            yield _extend(kept, columns, arrow_schema)
+    return models.join(rows), [*keys, *parameters], from_row
 
-    return narrow.mapInArrow(run, output)
+
+def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
+    """The positions of the batch's rows, one key at a time."""
+    index = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
+    grouped = index.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
+    return [members.values.to_numpy() for members in grouped["_row_list"]]
 
 
 def _output_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
@@ -149,34 +204,17 @@ def _output_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.Struct
     return T.StructType([*fields, *T.DataType.fromDDL(added)])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of each batch, one key at a time."""
-    for batch in batches:
-        index = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
-        members = index.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
-        for positions in members["_row_list"]:
-            yield batch if len(members) == 1 else batch.take(positions.values)
-
-
-def _summary_batch(
-    group: pa.RecordBatch | pa.Table, columns: Columns, schema: pa.Schema
+def _output_batch(
+    kept: pa.RecordBatch, sources: ArrayLike, columns: Columns, schema: pa.Schema
 ) -> pa.RecordBatch:
-    """``columns`` behind as many copies of the group's key."""
-    length = len(next(iter(columns.values())))
-    keys = {name: pa.repeat(group[name][0], length) for name in schema.names if name not in columns}
-    return _extend(pa.record_batch(keys), columns, schema)
-
-
-def _extend(batch: pa.RecordBatch, columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """``batch`` followed by the remaining columns of ``schema``. NaN becomes null."""
-    arrays = list(batch.columns)
+    """``columns`` behind their source rows of ``kept``. A single source serves all of them."""
+    length = len(next(iter(columns.values()), sources))
+    arrays = kept.take(np.broadcast_to(sources, length).copy()).columns
     for field in list(schema)[len(arrays) :]:
-        if field.name not in columns:
-            arrays.append(pa.nulls(len(batch), field.type))
-            continue
-        values = np.asarray(columns[field.name])
-        if values.ndim == 2:
-            offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        if not columns:
+            arrays.append(pa.nulls(length, field.type))
+        elif (values := np.asarray(columns[field.name])).ndim == 2:
+            offsets = np.arange(length + 1, dtype=np.int32) * values.shape[1]
             arrays.append(pa.ListArray.from_arrays(offsets, values.ravel()).cast(field.type))
         else:
             arrays.append(pa.array(values, field.type, from_pandas=True))

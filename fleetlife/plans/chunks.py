@@ -60,7 +60,7 @@ class Chunks:
         return replace(self, rows=self.rows.select("*", *named(**expressions)))
 
     def with_running_sums(self, *columns: str) -> Chunks:
-        """Add ``<column>_before``, the sum over the group's earlier rows, and ``<column>_total``."""
+        """Add ``<column>_before``, the sum of the group's earlier rows, and ``<column>_total``."""
         outputs = {}
         for column in columns:
             outputs[f"{column}_before"] = (column, EARLIER_ROWS)
@@ -84,13 +84,16 @@ class Chunks:
         """Every input row once, with the columns added so far."""
         return self.rows.where("_own").drop("_chunk", "_own")
 
-    def _with_partial_aggregates(self, function: str, outputs: dict[str, tuple[str, str]]) -> Chunks:
+    def _with_partial_aggregates(
+        self, function: str, outputs: dict[str, tuple[str, str]]
+    ) -> Chunks:
         """Aggregate each (column, frame) within the chunk and across the group's chunks."""
         per_chunk, within, across = {}, {}, {}
         for name, (column, frame) in outputs.items():
             per_chunk[column] = f"{function}(if(_own, {column}, NULL))"
             within[f"_within_{name}"] = f"{per_chunk[column]} {self.over(frame)}"
-            across[f"_across_{name}"] = f"{function}({column}) {_over(self.keys, ['_chunk'], frame)}"
+            over_chunks = _over(self.keys, ["_chunk"], frame)
+            across[f"_across_{name}"] = f"{function}({column}) {over_chunks}"
         if not self.is_split:
             return self.with_columns(**within, **dict.fromkeys(across, "NULL"))
 

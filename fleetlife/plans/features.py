@@ -12,17 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetlife.functions.values import array, finite, name_at, named
+from fleetlife.functions.values import finite, name_at, named, vector_of
 
 
 def to_long(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep``, ``position`` and ``x`` for every row and feature; ``x`` is null unless finite."""
-    values = array(f"double({name})" for name in features)
-    exploded = rows.selectExpr(*keep, f"posexplode({values}) AS (position, x)")
+    exploded = rows.selectExpr(*keep, f"posexplode({vector_of(features)}) AS (position, x)")
     return exploded.selectExpr(*keep, "position", f"{finite('x')} AS x")
 
 
-def feature_name(features: Sequence[str], position: str = "position", alias: str = "feature") -> str:
+def feature_name(
+    features: Sequence[str], position: str = "position", alias: str = "feature"
+) -> str:
     """The select item that turns a position back into its feature's name."""
     return f"{name_at(position, features)} AS {alias}"
 

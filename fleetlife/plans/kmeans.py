@@ -10,16 +10,17 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import array, named, number, uniform_hash
-from fleetlife.plans.batches import Columns, as_matrix, solve_groups
+from fleetlife.functions.values import named, number, uniform_hash
+from fleetlife.plans.batches import Columns, Model, Vectors, as_matrix, solve_groups
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.lookups import Lookup, attach
+from fleetlife.plans.lookups import Lookup
 
 MAX_ITERATIONS = 300
 
@@ -33,113 +34,110 @@ _MIN_RESTARTS, _MAX_RESTARTS = 12, 100
 
 @dataclass(frozen=True)
 class Clustering:
-    """Per group, ``k`` centres laid end to end. Centres that a group does not need are infinite."""
+    """Per group, the centres laid end to end. Those that a group does not need are infinite."""
 
     centres: Lookup
-    k: int
-    dimensions: int
-
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add the nearest ``cluster`` of each ``vector`` and the ``squared_distance`` to it."""
-        return self._nearest(points).select(*points.columns, "cluster", "squared_distance")
-
-    def _nearest(self, points: DataFrame) -> DataFrame:
-        distances = array(
-            " + ".join(
-                f"power(vector[{i}] - centres[{cluster * self.dimensions + i}], 2)"
-                for i in range(self.dimensions)
-            )
-            for cluster in range(self.k)
-        )
-        return (
-            self.centres.join(points)
-            .selectExpr("*", f"{distances} AS distances")
-            .selectExpr(
-                "*",
-                "int(array_position(distances, array_min(distances))) - 1 AS cluster",
-                "array_min(distances) AS squared_distance",
-            )
-        )
 
-    def _improve(self, points: DataFrame) -> Clustering:
-        """One Lloyd iteration. An empty cluster keeps its centre."""
-        keys, size = self.centres.keys, self.dimensions
-        means = (
-            self._nearest(points)
-            .selectExpr(*keys, "weight", "cluster", "posexplode(vector) AS (axis, x)")
-            .groupBy(*keys, *named(position=f"cluster * {size} + axis"))
-            .agg(*named(new=moments.weighted_mean("x", "weight")))
+    def assign(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, the nearest ``cluster`` of each ``vector`` and its ``squared_distance``."""
+        schema = "cluster int, squared_distance double"
+        return Vectors.of(points, "vector").apply(self.centres, keep, _nearest_centre, schema)
+
+    def improve(self, points: DataFrame) -> Clustering:
+        """One Lloyd iteration, noting each group's ``shift``. An empty cluster keeps its centre."""
+        keys = self.centres.keys
+        coordinates = (
+            self.assign(points, [*keys, "vector", "weight"])
+            .selectExpr("*", "cluster * size(vector) AS first", "posexplode(vector) AS (axis, x)")
+            .selectExpr(*keys, "first + axis AS position", "x", "weight")
         )
         previous = self.centres.table.selectExpr(*keys, "posexplode(centres) AS (position, old)")
         entries = "sort_array(collect_list(struct(position, coalesce(new, old) AS x)))"
         centres = (
-            previous.join(means, [*keys, "position"], "left")
+            coordinates.unionByName(previous, allowMissingColumns=True)
+            .groupBy(*keys, "position")
+            .agg(*named(new=moments.weighted_mean("x", "weight"), old="max(old)"))
             .groupBy(*keys)
             .agg(*named(centres=f"{entries}.x", shift="max(abs(new - old))"))
         )
-        return Clustering(Lookup(centres, keys), self.k, size)
+        return Clustering(Lookup(centres, keys))
 
 
-def kmeans(
-    points: DataFrame, keys: Sequence[str], k: int, dimensions: int, sample_size: int = 4000
-) -> Clustering:
+def kmeans(points: DataFrame, keys: Sequence[str], k: int, sample_size: int = 4000) -> Clustering:
     """Cluster each group's ``vector`` column, counting each row ``weight`` times."""
     distinct = materialize(points.groupBy(*keys, "vector").agg(*named(weight="sum(weight)"))).rows
-    sample = _coreset(distinct, keys, dimensions, sample_size)
-    seeds = solve_groups(sample, keys, lambda group: _best_of_restarts(group, k), "centres array<double>")
-    clustering = Clustering(Lookup(seeds, keys), k, dimensions)
+    seeds = solve_groups(
+        _coreset(distinct, keys, sample_size),
+        keys,
+        lambda sample: _best_of_restarts(sample, k),
+        "centres array<double>",
+    )
+    clustering = Clustering(Lookup(seeds, keys))
     for _ in range(MAX_ITERATIONS):
-        clustering = clustering._improve(distinct)
+        clustering = clustering.improve(distinct)
         if clustering.centres.table.where(f"shift > {number(_SETTLED)}").isEmpty():
             return clustering
     warnings.warn(f"k-means was still moving after {MAX_ITERATIONS} iterations", stacklevel=2)
     return clustering
 
 
-def _coreset(points: DataFrame, keys: Sequence[str], dimensions: int, size: int) -> DataFrame:
+def _coreset(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """At most about ``3 * size`` reweighted points per group, favouring heavy and remote ones."""
-    axes = range(dimensions)
-    squared_length = " + ".join(f"vector[{i}] * vector[{i}]" for i in axes)
-    totals = points.groupBy(*keys).agg(
-        *named(
-            n_points="count(1)",
-            total="sum(weight)",
-            mean=array(f"sum(weight * vector[{i}]) / sum(weight)" for i in axes),
-            mean_square=f"sum(weight * ({squared_length})) / sum(weight)",
-        )
+    per_axis = named(
+        n_points="count(1)",
+        total="sum(weight)",
+        mean=moments.weighted_mean("x", "weight"),
+        scatter=moments.weighted_scatter("x", "x", "weight"),
+    )
+    per_group = named(
+        n_points="max(n_points)",
+        total="max(total)",
+        mean="sort_array(collect_list(struct(position, mean))).mean",
+        scatter="sum(abs(scatter))",
     )
-    variance = " - ".join(["mean_square", *[f"mean[{i}] * mean[{i}]" for i in axes]])
-    remoteness = " + ".join(f"power(vector[{i}] - mean[{i}], 2)" for i in axes)
-    importance = f"1 / n_points + weight / total * (1 + ({remoteness}) / variance)"
-    spreads = totals.selectExpr("*", f"greatest({variance}, 1e-12D * mean_square, 1e-300D) AS variance")
+    coordinates = points.selectExpr(*keys, "weight", "posexplode(vector) AS (position, x)")
+    spreads = coordinates.groupBy(*keys, "position").agg(*per_axis).groupBy(*keys).agg(*per_group)
+
+    def chances(spread: Model, values: np.ndarray) -> Columns:
+        vectors, weights = values[:, :-1], values[:, -1]
+        remoteness = np.square(vectors - spread["mean"]).sum(axis=1) / (spread["scatter"] or 1.0)
+        importance = 1 / spread["n_points"] + weights * (1 / spread["total"] + remoteness)
+        return {"chance": np.minimum(size * importance, 1.0)}
+
     return (
-        attach(points, spreads, keys)
-        .selectExpr(*keys, "vector", "weight", f"least(1D, {size} * ({importance})) AS chance")
+        Vectors.of(points, "array_append(vector, double(weight))")
+        .apply(Lookup(spreads, keys), points.columns, chances, "chance double")
         .where(f"{uniform_hash('vector')} < chance")
         .selectExpr(*keys, "vector", "weight / chance AS weight")
     )
 
 
+def _nearest_centre(clustering: Model, vectors: np.ndarray) -> Columns:
+    centres = np.reshape(clustering["centres"], (-1, vectors.shape[1]))
+    distances = np.array([np.square(vectors - centre).sum(axis=1) for centre in centres])
+    return {"cluster": distances.argmin(axis=0), "squared_distance": distances.min(axis=0)}
+
+
 def _best_of_restarts(sample: pa.Table, k: int) -> Columns:
     points, weights = as_matrix(sample["vector"]), sample["weight"].to_numpy()
     order = np.lexsort(points.T)
     points, weights = points[order], weights[order]
-    centres = np.full((k, points.shape[1]), np.inf)
     if len(points) <= k:
-        centres[: len(points)] = points
-    else:
-        rng = np.random.default_rng(0)
-        restarts = np.clip(_RESTART_BUDGET // len(points), _MIN_RESTARTS, _MAX_RESTARTS)
-        # A random partition reaches optima of tiny samples that no choice of seed points does.
-        starts = (
-            rng.permutation(len(points)) % k if restart % 4 == 3 else _spread_out(points, weights, k, rng)
-            for restart in range(restarts)
-        )
-        centres = min((_lloyd(points, weights, start, k) for start in starts), key=lambda run: run[0])[1]
+        unused = np.full((k - len(points), points.shape[1]), np.inf)
+        return {"centres": [np.vstack([points, unused]).ravel()]}
+
+    rng = np.random.default_rng(0)
+    restarts = np.clip(_RESTART_BUDGET // len(points), _MIN_RESTARTS, _MAX_RESTARTS)
+    starts = [_spread_out(points, weights, k, rng) for _ in range(restarts)]
+    # A random partition reaches optima of tiny samples that no choice of seed points does.
+    starts += [rng.permutation(len(points)) % k for _ in range(restarts // 4)]
+    _, centres = min((_lloyd(points, weights, start, k) for start in starts), key=itemgetter(0))
     return {"centres": [centres.ravel()]}
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
     """Cluster labels around k-means++ seeds."""
     distances = np.empty((0, len(points)))
     chances = weights
@@ -150,7 +148,9 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.
     return distances.argmin(axis=0)
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> tuple[float, np.ndarray]:
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
+) -> tuple[float, np.ndarray]:
     """The cost and centres at which Lloyd's iterations stop; infinite cost if a cluster empties."""
     for _ in range(MAX_ITERATIONS):
         membership = (labels == np.arange(k)[:, None]) * weights

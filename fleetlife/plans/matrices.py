@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.moments import pooled_comoments
-from fleetlife.functions.values import named
-from fleetlife.plans.batches import Columns, summarize_batches, vector_of
+from fleetlife.functions.values import named, vector_of
+from fleetlife.plans.batches import Columns, Vectors
 
 PAIR = ("position_a", "position_b")
 
@@ -28,9 +28,8 @@ def pair_comoments(
 ) -> DataFrame:
     """Co-moments per group for pairs of feature positions, over the rows holding both values."""
     a, b = np.array(pairs, dtype=np.int32).reshape(-1, 2).T
-    partial = summarize_batches(
-        rows, keys, vector_of(features), lambda values: _comoments(values, a, b), _PAIR_SCHEMA
-    )
+    vectors = Vectors.of(rows, vector_of(features))
+    partial = vectors.summarize(keys, lambda values: _comoments(values, a, b), _PAIR_SCHEMA)
     return pool_pairs(partial, keys)
 
 
@@ -39,22 +38,20 @@ def pool_pairs(comoments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return comoments.groupBy(*keys, *PAIR).agg(*named(**pooled_comoments()))
 
 
-def gram_entries(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str = "1"
-) -> DataFrame:
-    """The weighted sum of ``v v'`` per group, where ``v`` is a 1 followed by ``columns``.
+def gram_entries(vectors: Vectors, keys: Sequence[str], weighted: bool = False) -> DataFrame:
+    """The sum of ``v v'`` per group, where ``v`` is a vector with a 1 put before it.
 
-    The result has one row per ``position`` in the upper triangle, with its ``total``. The
-    columns must hold no nulls. :func:`gram_matrix` reassembles a group.
+    If ``weighted``, each vector's last entry is taken off and used as its weight. The result has
+    one row per ``position`` in the upper triangle, which :func:`gram_matrix` reassembles.
     """
 
     def summarize(values: np.ndarray) -> Columns:
-        design = np.column_stack([np.ones(len(values)), values[:, 1:]])
-        triangle = ((design * values[:, :1]).T @ design)[np.triu_indices(design.shape[1])]
+        design = np.column_stack([np.ones(len(values)), values])
+        design, weights = (design[:, :-1], design[:, -1]) if weighted else (design, 1.0)
+        triangle = (design.T * weights @ design)[np.triu_indices(design.shape[1])]
         return {"position": np.arange(len(triangle)), "total": triangle}
 
-    vector = vector_of([weight, *columns])
-    partial = summarize_batches(rows, keys, vector, summarize, "position int, total double")
+    partial = vectors.summarize(keys, summarize, "position int, total double")
     return partial.groupBy(*keys, "position").agg(*named(total="sum(total)"))
 
 
@@ -104,7 +101,8 @@ def _comoments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> Columns:
         ]
     )
 
-    imprecise = (moments[2:4] < _CANCELLATION * np.array([squares[a, b], squares[b, a]])).any(axis=0)
+    uncentred = np.array([squares[a, b], squares[b, a]])
+    imprecise = (moments[2:4] < _CANCELLATION * uncentred).any(axis=0)
     for pair in np.flatnonzero(imprecise):
         both = present[:, a[pair]] & present[:, b[pair]]
         mean_x, x = _centre(values[both, a[pair]])

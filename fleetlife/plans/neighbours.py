@@ -9,7 +9,7 @@ search, and smaller values skip the far corners, which seldom hold a neighbour.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.values import named
-from fleetlife.plans.batches import Columns, apply_models, map_rows, solve_groups
+from fleetlife.plans.batches import Columns, Model, Vectors, expand_rows, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.plans.matrices import gram_entries, gram_matrix, mean_and_covariance, principal_axes
@@ -27,13 +27,14 @@ CELL_POINTS = 512
 # Crowded cells are compared in blocks of about this many points a side, in separate tasks.
 _BLOCK_POINTS = 2048
 
+_GRID_SCHEMA = "mean array<double>, axes array<double>, stds array<double>, slices array<int>"
+
 
 def nearest_neighbours(
     queries: DataFrame,
     library: DataFrame,
     keys: Sequence[str],
     k: int,
-    dimensions: int,
     reach: float = 1.0,
     cell_points: int = CELL_POINTS,
 ) -> DataFrame:
@@ -47,12 +48,12 @@ def nearest_neighbours(
     library = _first(library.select(*keys, "id", "vector"), [*keys, "vector"], "id", k).drop("rank")
     library = materialize(library).rows
 
-    moments = gram_entries(library, keys, [f"vector[{i}]" for i in range(dimensions)])
-    grid_schema = "mean array<double>, axes array<double>, stds array<double>, slices array<int>"
-    grids = Lookup(solve_groups(moments, keys, lambda m: _fit_grid(m, cell_points), grid_schema), keys)
+    moments = gram_entries(Vectors.of(library, "vector"), keys)
+    fitted = solve_groups(moments, keys, lambda group: _fit_grid(group, cell_points), _GRID_SCHEMA)
+    grids = Lookup(fitted, keys)
 
-    def in_cells(points: DataFrame, vector: str, locate) -> DataFrame:
-        located = apply_models(points, grids, [*keys, "id", "vector"], vector, locate, "cell bigint")
+    def in_cells(points: DataFrame, vector: str, locate: Callable[..., Columns]) -> DataFrame:
+        located = Vectors.of(points, vector).apply(grids, library.columns, locate, "cell bigint")
         return _blocks(materialize(located).rows, [*keys, "cell"])
 
     library_blocks = in_cells(library, "vector", _home_cells)
@@ -95,12 +96,13 @@ def _search(queries: DataFrame, library: DataFrame, keys: Sequence[str], k: int)
     candidates = library.withColumnsRenamed({"ids": "library_ids", "vectors": "library_vectors"})
     pairs = queries.join(candidates.hint("merge"), [*keys, "cell"]).hint("rebalance")
     schema = "id bigint, neighbour_id bigint, distance double"
-    return map_rows(pairs, keys, lambda pair: _compare_blocks(pair, k), schema)
+    return expand_rows(pairs, keys, lambda pair: _compare_blocks(pair, k), schema)
 
 
 def _compare_blocks(pair: pa.RecordBatch, k: int) -> Columns:
     ids, vectors, library_ids, library = (
-        pair[name][0].values.to_numpy() for name in ("ids", "vectors", "library_ids", "library_vectors")
+        pair[name][0].values.to_numpy()
+        for name in ("ids", "vectors", "library_ids", "library_vectors")
     )
     by_id = np.argsort(library_ids)
     library_ids, library = library_ids[by_id], library.reshape(len(by_id), -1)[by_id]
@@ -119,7 +121,7 @@ def _compare_blocks(pair: pa.RecordBatch, k: int) -> Columns:
 
 
 def _fit_grid(entries: pa.Table, cell_points: int) -> Columns:
-    """Keep halving the slices of the axis where they are widest until the cells are small enough."""
+    """Keep halving the widest slices until the cells are small enough."""
     gram = gram_matrix(entries)
     mean, covariance = mean_and_covariance(gram)
     variances, axes = principal_axes(covariance)
@@ -129,7 +131,7 @@ def _fit_grid(entries: pa.Table, cell_points: int) -> Columns:
     return {"mean": [mean], "axes": [axes.ravel()], "stds": [stds], "slices": [slices]}
 
 
-def _sliced_axes(grid: dict, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sliced_axes(grid: Model, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each axis that is cut, the vectors' coordinates and the cuts, at normal quantiles."""
     axes = np.reshape(grid["axes"], (vectors.shape[1], -1))
     for axis, std, slices in zip(axes, grid["stds"], grid["slices"]):
@@ -138,14 +140,14 @@ def _sliced_axes(grid: dict, vectors: np.ndarray) -> Iterator[tuple[np.ndarray,
             yield ((vectors - grid["mean"]) * axis).sum(axis=1), std * np.array(cuts)
 
 
-def _home_cells(grid: dict, vectors: np.ndarray) -> Columns:
+def _home_cells(grid: Model, vectors: np.ndarray) -> Columns:
     cell = np.zeros(len(vectors), dtype=np.int64)
     for coordinates, cuts in _sliced_axes(grid, vectors):
         cell = cell * (len(cuts) + 1) + np.searchsorted(cuts, coordinates)
     return {"cell": cell}
 
 
-def _other_cells(grid: dict, vectors_with_radius: np.ndarray) -> Columns:
+def _other_cells(grid: Model, vectors_with_radius: np.ndarray) -> Columns:
     """The cells besides its own that come within each vector's radius, found axis by axis."""
     vectors, radius = vectors_with_radius[:, :-1], vectors_with_radius[:, -1]
     source, cell, budget = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), radius**2
@@ -157,6 +159,7 @@ def _other_cells(grid: dict, vectors_with_radius: np.ndarray) -> Columns:
         index = first[parent] + np.arange(len(parent)) - (n_slices.cumsum() - n_slices)[parent]
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         gap = x[parent] - np.clip(x[parent], edges[index], edges[index + 1])
-        source, cell, budget = source[parent], cell[parent] * (len(cuts) + 1) + index, budget[parent] - gap**2
+        source, budget = source[parent], budget[parent] - gap**2
+        cell = cell[parent] * (len(cuts) + 1) + index
     away = cell != _home_cells(grid, vectors)["cell"][source]
     return {"source": source[away], "cell": cell[away]}

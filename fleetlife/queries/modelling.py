@@ -8,7 +8,6 @@ from fleetlife.jobs import predicting
 from fleetlife.models import clusters, curves, health, linear, similarity
 from fleetlife.operators import survival
 from fleetlife.plans.checkpoints import scratch_folder
-from fleetlife.schema import IDENTITY
 from fleetlife.sources.commits import OutputFolder
 from fleetlife.sources.tables import rul_labels, test_readings, train_readings
 
@@ -56,7 +55,7 @@ def health_index(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train_readings(spark, data_dir)
     model = health.fit_health_index(train)
     model.save(scratch_folder(spark, "health-index"))
-    return model.predict(train, "health").select(*IDENTITY, "health")
+    return model.predict(train, "health")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ files AS (
     GROUP BY ALL
 )
 SELECT file_name, n_rows, n_rejected, CAST(coalesce(n_null, 0) AS BIGINT) AS n_null,
-       n_rows - coalesce(n_distinct, 0) AS n_duplicates, coalesce(constants, '') AS constant_columns,
+       n_rows - coalesce(n_distinct, 0) AS n_duplicates,
+       coalesce(constants, '') AS constant_columns,
        coalesce(n_units, 0) AS n_units, COLUMNS('^cycles_')
 FROM files LEFT JOIN contents USING (file_name) LEFT JOIN by_field USING (file_name)
 LEFT JOIN cycles USING (file_name)

@@ -5,7 +5,8 @@ SELECT file_name, feature, stddev_samp(diff) AS noise_std,
        (late_life - early_life) / nullif(abs(early_life), 0) AS relative_change
 FROM (
     SELECT *, cycle / nullif(lifetime, 0) AS progress,
-           x - lag(x) OVER (PARTITION BY file_name, unit_id, feature ORDER BY cycle, line_no) AS diff
+           x - lag(x) OVER (PARTITION BY file_name, unit_id, feature ORDER BY cycle, line_no)
+               AS diff
     FROM {line_values}
     WHERE starts_with(file_name, 'train_') AND feature LIKE 'sensor%'
       AND unit_id IS NOT NULL AND cycle IS NOT NULL

@@ -3,7 +3,8 @@ WITH stored AS (
     WHERE rul IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY dataset, unit_id, cycle)
 ), incoming AS (
-    SELECT dataset, unit_id, cycle, COLUMNS('^(setting|sensor)_'), message_id FROM {current_messages}
+    SELECT dataset, unit_id, cycle, COLUMNS('^(setting|sensor)_'), message_id
+    FROM {current_messages}
 )
 SELECT *, 'updated' AS outcome FROM incoming SEMI JOIN stored USING (dataset, unit_id, cycle)
 UNION ALL SELECT *, 'inserted' FROM incoming ANTI JOIN stored USING (dataset, unit_id, cycle)

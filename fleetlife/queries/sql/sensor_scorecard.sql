@@ -1,6 +1,7 @@
 WITH v AS {sensor_values},
 steps AS (
-    SELECT *, x - lag(x) OVER (PARTITION BY dataset, unit_id, feature ORDER BY cycle, row_id) AS step
+    SELECT *, x - lag(x) OVER (PARTITION BY dataset, unit_id, feature ORDER BY cycle, row_id)
+                  AS step
     FROM v WHERE rul IS NOT NULL AND x IS NOT NULL
 ), units AS (
     SELECT dataset, unit_id, feature, abs(sum(sign(step))) / count(step) AS one_way,

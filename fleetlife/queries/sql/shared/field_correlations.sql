@@ -1,6 +1,7 @@
 -- Every ordered pair of fields, over the train rows that hold both.
 WITH v AS (
-    SELECT * REPLACE (CASE WHEN isfinite(x) THEN x END AS x) FROM {field_values} WHERE split = 'train'
+    SELECT * REPLACE (CASE WHEN isfinite(x) THEN x END AS x)
+    FROM {field_values} WHERE split = 'train'
 )
 SELECT a.dataset, a.feature AS feature_a, b.feature AS feature_b,
        a.position AS position_a, b.position AS position_b,

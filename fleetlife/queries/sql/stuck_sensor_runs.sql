@@ -4,8 +4,8 @@ WITH marked AS (
     FROM {sensor_values} WHERE rul IS NOT NULL
     WINDOW history AS (PARTITION BY dataset, unit_id, feature ORDER BY cycle, row_id)
 ), runs AS (
-    SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY dataset, unit_id, feature ORDER BY place)
-                  AS run
+    SELECT *, count(*) FILTER (starts_run)
+                  OVER (PARTITION BY dataset, unit_id, feature ORDER BY place) AS run
     FROM marked
     SEMI JOIN (SELECT dataset, feature FROM marked GROUP BY ALL HAVING count(DISTINCT x) > 2)
         USING (dataset, feature)

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods above this size, which plans over many sensors can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -45,7 +45,9 @@ class Commit:
         """The schema with which a table was written."""
         schemas = self.manifest["schemas"]
         if table not in schemas:
-            raise FileNotFoundError(f"{self.path} has no {table}, only {', '.join(sorted(schemas))}")
+            raise FileNotFoundError(
+                f"{self.path} has no {table}, only {', '.join(sorted(schemas))}"
+            )
         return T.StructType.fromJson(schemas[table])
 
     def read(self, table: str) -> DataFrame:

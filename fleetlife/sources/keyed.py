@@ -100,7 +100,9 @@ class KeyedTables:
         merged = {table: self._combine(table, commits, None) for table in self.keys}
         self._commit(merged, self._live_numbers()[:start], None)
 
-    def _commit(self, tables: dict[str, DataFrame], builds_on: list[int], batch_id: int | None) -> None:
+    def _commit(
+        self, tables: dict[str, DataFrame], builds_on: list[int], batch_id: int | None
+    ) -> None:
         if tables.keys() != self.keys.keys():
             raise ValueError(f"expected rows for {sorted(self.keys)}, got {sorted(tables)}")
         with self.folder.new_commit(builds_on=builds_on, batch_id=batch_id) as commit:

@@ -8,6 +8,7 @@ Blank lines are skipped, and a line with extra fields or any other token is reje
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,13 @@ MISSING_TOKENS = ("NA", "NaN")
 _INTEGER = r"^[+-]?[0-9]++\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-# Numbers too short to overflow, which are valid without being converted.
-_SHORT_INTEGER = r"-?[0-9]{1,18}+"
-_SHORT_DECIMAL = r"-?[0-9]{1,18}+(?:\.[0-9]++)?+"
+# A decimal without an exponent needs this many digits to overflow a double.
+_OVERFLOW_DIGITS = 309
 
-_TOKENS = r"regexp_extract_all(line, '\\S+', 0)"
-_IS_BLANK = r"NOT line RLIKE '\\S'"
+# Splitting on one character is three times as fast as on a pattern, so other spaces go first.
+_OTHER_SPACES = "\t\n\v\f\r"
+_SPACED = reduce(lambda line, c: f"replace({line}, chr({ord(c)}), ' ')", _OTHER_SPACES, "line")
+_TOKENS = f"array_remove(split({_SPACED}, ' '), '')"
 _MISSING = f"({', '.join(map(text, MISSING_TOKENS))})"
 
 
@@ -48,12 +50,18 @@ class TelemetryFormat:
         """``file_name``, ``line_no`` and the typed fields of every valid line."""
         valid = lines.where(f"{self._outcome()} = 'accepted'")
         fields = [
-            f"CAST(if(get(tokens, {i}) IN {_MISSING}, NULL, get(tokens, {i})) "
-            f"AS {'bigint' if name in COUNTERS else 'double'}) AS {name}"
+            f"bigint(nullif(get(tokens, {i}), 'NaN')) AS {name}"
+            if name in COUNTERS
+            else f"nanvl(get(numbers, {i}), NULL) AS {name}"
             for i, name in enumerate(self.fields)
         ]
-        tokenized = valid.selectExpr("file_name", "line_no", f"{_TOKENS} AS tokens")
-        return tokenized.selectExpr("file_name", "line_no", *fields)
+        # One cast of the whole array keeps the generated code small enough for the JIT compiler.
+        return (
+            valid.selectExpr("file_name", "line_no", "replace(line, 'NA', 'NaN') AS line")
+            .selectExpr("*", f"{_TOKENS} AS tokens")
+            .selectExpr("*", "CAST(tokens AS array<double>) AS numbers")
+            .selectExpr("file_name", "line_no", *fields)
+        )
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """Every faulty line with its ``reason``, and the ``feature`` and ``token`` at fault."""
@@ -88,19 +96,24 @@ class TelemetryFormat:
         bad_integers = " ".join(f"WHEN {i + 1} THEN 'bad_integer'" for i in range(len(COUNTERS)))
         return f"""
             CASE
-                WHEN line RLIKE {text(self._ordinary_line())} THEN 'accepted'
-                WHEN {_IS_BLANK} THEN 'blank'
+                WHEN {self._is_ordinary()} THEN 'accepted'
+                WHEN trim({_SPACED}) = '' THEN 'blank'
                 WHEN size({_TOKENS}) > {len(self.fields)} THEN 'too_many_fields'
                 ELSE CASE {self._first_invalid()}
                     WHEN 0 THEN 'accepted' {bad_integers} ELSE 'bad_number'
                 END
             END"""
 
-    def _ordinary_line(self) -> str:
-        integer = "|".join([_SHORT_INTEGER, *MISSING_TOKENS])
-        decimal = "|".join([_SHORT_DECIMAL, *MISSING_TOKENS])
-        counters = r"\s++".join(f"(?:{integer})" for _ in COUNTERS)
-        return rf"^\s*+{counters}(?:\s++(?:{decimal})){{0,{len(self.measurements)}}}+\s*+\z"
+    def _is_ordinary(self) -> str:
+        """Whether a line has only plain numbers that are too short to overflow."""
+        counters = r"\s+".join([r"\d{1,18}"] * len(COUNTERS))
+        decimal = "|".join([r"-?\d+\.?\d*", *MISSING_TOKENS])
+        shape = text(rf"^\s*{counters}(?:\s+(?:{decimal})){{0,{len(self.measurements)}}}+\s*\z")
+        too_long = text(rf"\d{{{_OVERFLOW_DIGITS}}}")
+        return (
+            f"line RLIKE {shape} "
+            f"AND (octet_length(line) < {_OVERFLOW_DIGITS} OR NOT line RLIKE {too_long})"
+        )
 
     @staticmethod
     def _first_invalid() -> str:

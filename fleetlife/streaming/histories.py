@@ -63,10 +63,12 @@ class UnitStatus(StreamJob):
         return self.tables.read("status")
 
     def _touched_cycles(self, batch: DataFrame) -> DataFrame:
-        """The range of message ids so far per cycle in the batch; ``was_revised`` is null if new."""
+        """Each arriving cycle's range of message ids so far; ``was_revised`` is null if new."""
         arrived = batch.groupBy(*UNIT_CYCLE).agg(
             *named(
-                first_id="min(message_id)", last_id="max(message_id)", last_received_at="max(received_at)"
+                first_id="min(message_id)",
+                last_id="max(message_id)",
+                last_received_at="max(received_at)",
             )
         )
         if not self.tables.exists:
@@ -83,7 +85,7 @@ class UnitStatus(StreamJob):
 
 
 class RollingTrace(StreamJob):
-    """Keeps a sensor's current ``value`` per cycle, its ``diff`` and its centred ``rolling_mean``."""
+    """Keeps a sensor's current ``value``, ``diff`` and centred ``rolling_mean`` per cycle."""
 
     def __init__(
         self,
@@ -109,14 +111,17 @@ class RollingTrace(StreamJob):
         else:
             rows = latest_per_key(batch, UNIT_CYCLE, VERSION).selectExpr("*", "true AS changed")
 
-        chunks = split_groups(materialize(rows), UNIT, ["cycle"], before=self.before, after=self.after)
+        chunks = split_groups(
+            materialize(rows), UNIT, ["cycle"], before=self.before, after=self.after
+        )
         inputs = chunks.over(f"ROWS BETWEEN {self.before} PRECEDING AND {self.after} FOLLOWING")
         revised = chunks.with_columns(
             diff=signals.difference(chunks, "value"),
             rolling_mean=signals.full_window_mean(chunks, "value", *self.frame),
             affected=f"max(changed) {inputs}",
         )
-        self.tables.upsert(batch_id, trace=revised.result().where("affected").drop("changed", "affected"))
+        changes = revised.result().where("affected").drop("changed", "affected")
+        self.tables.upsert(batch_id, trace=changes)
 
     def read(self) -> DataFrame:
         return self.tables.read("trace").drop(*VERSION)
@@ -128,12 +133,15 @@ class RollingTrace(StreamJob):
         and on to the rest of their windows. That many non-empty stretches hold at least as
         many rows, however wide the gaps between them.
         """
-        stored = self.tables.read("trace").selectExpr(*changed.columns, _STRETCH, "false AS changed")
+        trace = self.tables.read("trace")
+        stored = trace.selectExpr(*changed.columns, _STRETCH, "false AS changed")
         arrived = changed.selectExpr("*", _STRETCH, "true AS changed")
         stretch = [*UNIT, "stretch"]
         of_touched_units = attach(stored, changed.select(*UNIT).distinct(), UNIT, "left_semi")
         stretches = (
-            of_touched_units.unionByName(arrived).groupBy(*stretch).agg(*named(changed="max(changed)"))
+            of_touched_units.unionByName(arrived)
+            .groupBy(*stretch)
+            .agg(*named(changed="max(changed)"))
         )
         reach = self.before + self.after
         chunks = split_groups(materialize(stretches), UNIT, ["stretch"], before=reach, after=reach)

@@ -19,7 +19,9 @@ class TelemetryIngest(StreamJob):
     The stream is a table of lines, or text files from :func:`fleetlife.sources.text.stream_text`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TelemetryFormat = DEFAULT_FORMAT) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: TelemetryFormat = DEFAULT_FORMAT
+    ) -> None:
         super().__init__(OutputFolder(spark, path))
         self.layout = layout
 

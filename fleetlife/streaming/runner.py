@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlife.plans.batches import drop_copies_in_batches
 from fleetlife.sources.commits import OutputFolder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -71,5 +72,8 @@ class StreamJob(ABC):
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    """Each ``message_id`` once, however late a replay comes. The state holds only the ids."""
-    return messages.dropDuplicates(["message_id"])
+    """Each ``message_id`` once, however late a replay comes. The state holds only the ids.
+
+    Streaming deduplication sends all copies of an id to one task, so each task thins them first.
+    """
+    return drop_copies_in_batches(messages, "message_id").dropDuplicates(["message_id"])

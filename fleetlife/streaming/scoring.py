@@ -18,7 +18,7 @@ _MESSAGE = ("message_id", *UNIT_CYCLE)
 
 
 class OutlierAlerts(StreamJob):
-    """Appends an alert for each value outside fixed ``fences``, which come from ``fence_lookup``."""
+    """Appends an alert for each value outside the fixed ``fences`` of a ``fence_lookup``."""
 
     def __init__(
         self, spark: SparkSession, path: str, fences: Lookup, sensors: Sequence[str] = SENSORS
@@ -53,7 +53,7 @@ class RulScores(StreamJob):
         return unique_messages(stream.select(*_MESSAGE, *scaler.settings, *scaler.sensors))
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        scores = self.model.predict(batch, "rul").selectExpr(
+        scores = self.model.predict(batch, "rul", _MESSAGE).selectExpr(
             *_MESSAGE, "if(rul < 0, 0D, rul) AS predicted_rul"
         )
         with self.folder.new_commit(batch_id=batch_id) as commit:

@@ -34,7 +34,8 @@ class UnitSensorStats(StreamJob):
         self.sensors = sensors
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where("unit_id IS NOT NULL").select("message_id", *UNIT, "cycle", *self.sensors)
+        of_units = stream.where("unit_id IS NOT NULL")
+        messages = of_units.select("message_id", *UNIT, "cycle", *self.sensors)
         stats = {
             "n": "count(x)",
             "mean": moments.mean("x"),
@@ -52,7 +53,7 @@ class UnitSensorStats(StreamJob):
 
 
 class SensorCorrelation(StreamJob):
-    """Keeps ``n`` and ``r`` per sensor pair by pooling each batch's co-moments with the stored ones."""
+    """Keeps ``n`` and ``r`` per sensor pair by pooling new co-moments with the stored ones."""
 
     def __init__(self, spark: SparkSession, path: str, sensors: Sequence[str] = SENSORS) -> None:
         super().__init__(OutputFolder(spark, path))
@@ -66,12 +67,16 @@ class SensorCorrelation(StreamJob):
         if self.folder.commits:
             stored = self.folder.read("correlations").select(*comoments.columns)
             comoments = pool_pairs(stored.unionByName(comoments), ["dataset"])
-        correlations = comoments.selectExpr("*", *pair_names(self.sensors), f"{moments.PEARSON} AS r")
+        correlations = comoments.selectExpr(
+            "*", *pair_names(self.sensors), f"{moments.PEARSON} AS r"
+        )
         with self.folder.new_commit(batch_id=batch_id) as commit:
             commit.write("correlations", correlations)
 
     def read(self) -> DataFrame:
-        return self.folder.read("correlations").select("dataset", "feature_a", "feature_b", "n", "r")
+        return self.folder.read("correlations").select(
+            "dataset", "feature_a", "feature_b", "n", "r"
+        )
 
 
 class DailyQuality(StreamJob):
@@ -104,8 +109,9 @@ class DailyQuality(StreamJob):
             known_units = self.tables.read("reporting_units", days)
             new_units = new_units.join(known_units, list(_UNIT_DAY), "left_anti")
             parts = parts.unionByName(self.tables.read("days", days), allowMissingColumns=True)
+        unit_counts = new_units.selectExpr(*_DAY, "1L AS n_units")
         totals = (
-            parts.unionByName(new_units.selectExpr(*_DAY, "1L AS n_units"), allowMissingColumns=True)
+            parts.unionByName(unit_counts, allowMissingColumns=True)
             .groupBy(*_DAY)
             .agg(*sums, *named(n_units="coalesce(sum(n_units), 0)"))
             .select(*_DAY, "n_messages", "n_units", "n_late", "n_null_keys", "n_null_values")

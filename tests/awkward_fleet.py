@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fleetlife.schema import FIELDS, SENSORS
+from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -32,16 +32,17 @@ CORRUPT_LINES = (
     "1 2.0 3",
     "1 9223372036854775808 3",
     "1 3 1e999",
+    "1 3 " + "9" * 309,
     "1 3 inf",
     "1 3 nan",
     "1 3 1,5",
     "1 3 1.5f",
     "1 3 0x1p3",
     "1 3 .",
-    "1 3 −1.5",
-    "1 3 1.5",
-    "1 3 1.5 ",
-    "1 ٣ 1.5",
+    "1 3 \u22121.5",
+    "1\u00a03 1.5",
+    "1 3 1.5\u2028",
+    "1 \u0663 1.5",
     "1 3" + " 0.5" * 25,
     "x " * 27,
 )
@@ -73,7 +74,9 @@ def write_table(folder: Path, name: str, rows: list[tuple], n_files: int = 1) ->
     (folder / f"{name}.parquet").mkdir(parents=True)
     for part in range(n_files):
         records = [dict(zip(schema.names, row)) for row in rows[part::n_files]]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet"
+        )
 
 
 def _history(rng, dataset, unit, cycles, n_regimes=1, lifetime=None) -> list[tuple]:
@@ -85,7 +88,8 @@ def _history(rng, dataset, unit, cycles, n_regimes=1, lifetime=None) -> list[tup
         settings = np.array(_REGIMES[regime]) + [round(rng.uniform(0, 0.01), 3), 0, 0]
         wear = ((cycle or 0) / lifetime) ** 2
         noise = rng.normal(size=len(numbers)) * (numbers % 4 + 0.2) / 8
-        sensors = np.round(130 * numbers + 9 * regime + (numbers % 5 - 2) * wear + noise, 2).tolist()
+        levels = 130 * numbers + 9 * regime + (numbers % 5 - 2) * wear
+        sensors = np.round(levels + noise, 2).tolist()
         sensors[0] = 518.67
         sensors[4] = rng.choice([0.0, -0.0])
         sensors[5] = 21.6 if rng.random() < 0.05 else 21.61
@@ -149,7 +153,7 @@ def _messages(rng) -> list[tuple]:
 
 
 def _as_line(row: tuple) -> str:
-    return " ".join("NA" if value is None else str(value) for value in row[1 : 1 + len(FIELDS)])
+    return " ".join(map(str, row[1:])).replace("None", "NA").replace("nan", "NaN")
 
 
 def _numbered(files: dict[str, list[str]]) -> list[tuple]:
@@ -160,13 +164,13 @@ def _telemetry_lines(train: list[tuple], test: list[tuple]) -> list[tuple]:
     files = {"train_refused.txt": list(CORRUPT_LINES), "notes.txt": ["1 1 1"], "test_.txt": ["1 1"]}
     for split, rows in (("train", train), ("test", test)):
         for row in rows:
-            files.setdefault(f"{split}_{row[0]}.txt", []).append(_as_line(row).replace("nan", "NaN"))
+            files.setdefault(f"{split}_{row[0]}.txt", []).append(_as_line(row))
         files[f"{split}_mixed.txt"] += [*CORRUPT_LINES, *UNUSUAL_LINES]
     return _numbered(files)
 
 
 def _label_lines() -> list[tuple]:
-    invalid = ["", "NA", "-3", "+3", "2.5", "1 2", "7 ", "1" * 19]
+    invalid = ["", "NA", "-3", "+3", "2.5", "1 2", "7\u00a0", "1" * 19]
     return _numbered(
         {
             "RUL_mixed.txt": ["12 ", "NA ", "\t007\r", *invalid, "9" * 18],

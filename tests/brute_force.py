@@ -68,6 +68,8 @@ def best_kmeans_cost(points: np.ndarray, k: int, restarts: int = 60) -> float:
                 centres[i] = points[distances(centres[:i], points).min(axis=0).argmax()]
         for _ in range(15):
             labels = distances(centres, points).argmin(axis=0)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array(
+                [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            )
         best = min(best, np.square(distances(centres, points).min(axis=0)).sum())
     return best

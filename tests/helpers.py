@@ -29,7 +29,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def panel(spark: SparkSession, rows: Sequence[tuple], features: Sequence[str] = ("a",)) -> DataFrame:
+def panel(
+    spark: SparkSession, rows: Sequence[tuple], features: Sequence[str] = ("a",)
+) -> DataFrame:
     """Readings of the dataset ``d`` from ``(unit_id, cycle, *features)``, numbered in order."""
     schema = "row_id bigint, dataset string, unit_id bigint, cycle bigint"
     schema += "".join(f", {name} double" for name in features)

@@ -11,8 +11,8 @@ from numpy.testing import assert_allclose
 
 from fleetlife.jobs.cardinality import DistinctValueSketches
 from fleetlife.operators import sketches
-from fleetlife.schema import FIELDS
 from fleetlife.queries import ageing, audit, relations, spread
+from fleetlife.schema import FIELDS
 from tests.brute_force import SENSORS, load
 from tests.helpers import assert_same_rows, by_key, panel, settings
 
@@ -42,7 +42,9 @@ def test_quantile_estimates(spark, data_dir):
 
 def test_quantile_estimates_of_far_more_values_than_a_sketch_holds(spark):
     n = 3_000_000
-    readings = spark.range(n, numPartitions=40).selectExpr("'d' AS dataset", f"id * 7919 % {n} AS a")
+    readings = spark.range(n, numPartitions=40).selectExpr(
+        "'d' AS dataset", f"id * 7919 % {n} AS a"
+    )
     for row in sketches.approx_sensor_quantiles(readings, ["a"]).collect():
         assert row.value / n == pytest.approx(row.prob, abs=0.001)
 
@@ -61,7 +63,9 @@ def test_outlier_counts_are_exact_for_the_estimated_quartiles(spark, data_dir):
 
 
 def test_distinct_estimates(spark, data_dir):
-    splits = {name: pd.read_parquet(data_dir / f"{name}_readings.parquet") for name in ("train", "test")}
+    splits = {
+        name: pd.read_parquet(data_dir / f"{name}_readings.parquet") for name in ("train", "test")
+    }
     splits["both"] = pd.concat(splits.values())
     exact = {
         (split, dataset, field): group[field].nunique()
@@ -78,7 +82,9 @@ def test_distinct_estimates(spark, data_dir):
 
 def test_later_deliveries_add_to_stored_sketches(spark, tmp_path):
     for values in ([1, 2, 3], [3, 4], [3, 4]):
-        delivery = panel(spark, [(1, 1, value) for value in values]).selectExpr("*", "'train' AS split")
+        delivery = panel(spark, [(1, 1, value) for value in values]).selectExpr(
+            "*", "'train' AS split"
+        )
         DistinctValueSketches(spark, str(tmp_path)).add(delivery, ["a"])
     estimates = DistinctValueSketches(spark, str(tmp_path)).estimates()
     assert by_key(estimates, "split", "n_distinct") == {"train": 4, "both": 4}

@@ -45,16 +45,22 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     lines = [f"{i}\r{'x' * (i % 50)}" if i % 9 else "" for i in range(5000)]
     folder = write_files(tmp_path / "in", {"a b+c%.txt": "\n".join(lines), "skipped.csv": "1"})
     (tmp_path / "in/packed.txt.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0}
+    ):
         numbered = by_key(read_lines(spark, folder, "*.txt*"), ["file_name", "line_no"], "line")
     expected = {("a b+c%.txt", i + 1): line for i, line in enumerate(lines)}
     assert numbered == expected | {("packed.txt.gz", 1): "first", ("packed.txt.gz", 2): "second"}
 
 
-def test_a_text_folder_loads_like_its_table_of_lines(spark, text_dir, label_dir, awkward_dir, tmp_path):
+def test_a_text_folder_loads_like_its_table_of_lines(
+    spark, text_dir, label_dir, awkward_dir, tmp_path
+):
     tables = TelemetryTables(spark, tmp_path / "telemetry")
     assert_same_rows(tables.load(text_dir), expected_by_sql("read_telemetry", awkward_dir))
-    assert_same_rows(tables.read("quarantine"), expected_by_sql("telemetry_quarantine", awkward_dir))
+    assert_same_rows(
+        tables.read("quarantine"), expected_by_sql("telemetry_quarantine", awkward_dir)
+    )
     n_lines = read_table(spark, str(awkward_dir), "telemetry_lines").count()
     assert tables.read("line_counts").toPandas()["n_lines"].sum() == n_lines
 
@@ -64,7 +70,13 @@ def test_a_text_folder_loads_like_its_table_of_lines(spark, text_dir, label_dir,
 
 
 def test_loading_a_file_again_replaces_its_rows_and_its_rejects(spark, tmp_path):
-    first = {"a.txt": "1 1\nbad\n1 2\n", "b.txt": "2 1\n", "c.txt": "3 1\n", "RUL_x.txt": "5\n6\n", "RUL_y.txt": "7"}
+    first = {
+        "a.txt": "1 1\nbad\n1 2\n",
+        "b.txt": "2 1\n",
+        "c.txt": "3 1\n",
+        "RUL_x.txt": "5\n6\n",
+        "RUL_y.txt": "7",
+    }
     second = {"a.txt": "1 9\n", "c.txt": "worse\n", "RUL_x.txt": "NA\n"}
     for number, files in enumerate([first, second]):
         folder = write_files(tmp_path / f"delivery{number}", files)
@@ -103,7 +115,9 @@ def test_degradation_report(spark, text_dir, awkward_dir, tmp_path):
 
     report = OutputFolder(spark, tmp_path).latest()
     readings = files_as_readings(report.read("readings"))
-    assert_same_rows(report.read("sensor_correlation"), by_file(correlation.sensor_correlation(readings)))
+    assert_same_rows(
+        report.read("sensor_correlation"), by_file(correlation.sensor_correlation(readings))
+    )
     pairs = by_file(correlation.high_absolute_pairs(readings))
     assert_same_rows(report.read("high_absolute_pairs").select(*pairs.columns), pairs)
     top = by_key(outliers.top_outlier_sensor(readings), "dataset", "feature")
@@ -121,20 +135,28 @@ def test_life_stage_report(spark, text_dir, awkward_dir, tmp_path):
     readings = files_as_readings(report.read("readings"))
     assert_same_rows(report.read("stage_zscores"), by_file(lifecycle.stage_zscores(readings)), 1e-6)
     assert_same_rows(report.read("sensor_noise"), by_file(signals.sensor_noise(readings)))
-    assert {"sensor_21_diff", "rul", "life_progress", "life_stage"} < set(report.read("labelled_readings").columns)
+    labelled = report.read("labelled_readings")
+    assert {"sensor_21_diff", "rul", "life_progress", "life_stage"} < set(labelled.columns)
 
 
-def test_test_files_get_their_true_remaining_life(spark, text_dir, label_dir, awkward_dir, tmp_path):
+def test_test_files_get_their_true_remaining_life(
+    spark, text_dir, label_dir, awkward_dir, tmp_path
+):
     report = label_test_files(spark, text_dir, label_dir, tmp_path)
     assert_same_rows(report, expected_by_sql("label_test_files_job", awkward_dir))
     labelled = OutputFolder(spark, tmp_path).read("labelled_readings")
-    failures = labelled.groupBy("dataset", "unit_id", (labelled.cycle + labelled.rul).alias("failure_cycle")).count()
-    expected = report.where("n_rows > 0").selectExpr("dataset", "unit_id", "failure_cycle", "n_rows AS count")
+    failures = labelled.groupBy(
+        "dataset", "unit_id", (labelled.cycle + labelled.rul).alias("failure_cycle")
+    ).count()
+    expected = report.where("n_rows > 0").selectExpr(
+        "dataset", "unit_id", "failure_cycle", "n_rows AS count"
+    )
     assert_same_rows(failures, expected)
 
 
 def test_merging_in_pieces_and_repeatedly_stores_the_same_readings(spark, awkward_dir, tmp_path):
-    loaded, feed = train_readings(spark, str(awkward_dir)), read_table(spark, str(awkward_dir), "reading_feed")
+    loaded = train_readings(spark, str(awkward_dir))
+    feed = read_table(spark, str(awkward_dir), "reading_feed")
     for piece in ("message_id % 3 = 1", "message_id % 3 = 0", "message_id % 3 > 0", "true"):
         current = CurrentReadings(spark, tmp_path)
         current.initialize(loaded)
@@ -143,8 +165,8 @@ def test_merging_in_pieces_and_repeatedly_stores_the_same_readings(spark, awkwar
     assert_same_rows(current.read_outcomes(), expected_by_sql("merge_reading_feed", awkward_dir))
     assert current.tables.folder.read("readings").isEmpty(), "a replay writes no readings"
     keyless = "unit_id IS NULL OR cycle IS NULL"
-    n_keyless = loaded.where(keyless).count() + feed.where(keyless).select("message_id").distinct().count()
-    assert current.read_quarantine().count() == n_keyless
+    n_messages = feed.where(keyless).select("message_id").distinct().count()
+    assert current.read_quarantine().count() == loaded.where(keyless).count() + n_messages
 
 
 def test_refreshing_labels_rewrites_only_units_that_lived_longer(spark, tmp_path):

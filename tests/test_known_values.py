@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
@@ -47,7 +46,8 @@ def fleet(spark):
 
 
 def test_nulls_distinct_values_and_constants(fleet):
-    assert by_key(quality.null_counts(fleet, FEATURES).where("n_null > 0"), "feature", "n_null") == {"gap": 1}
+    nulls = quality.null_counts(fleet, FEATURES).where("n_null > 0")
+    assert by_key(nulls, "feature", "n_null") == {"gap": 1}
     distinct = by_key(quality.distinct_counts(fleet, FEATURES), "feature", "n_distinct")
     assert distinct == {"up": 16, "down": 16, "flat": 1, "spike": 4, "gap": 12}
     assert by_key(quality.constant_columns(fleet, FEATURES), "feature", "value") == {"flat": 518.67}
@@ -55,25 +55,33 @@ def test_nulls_distinct_values_and_constants(fleet):
 
 def test_integers_too_large_for_a_double_stay_distinct(spark):
     readings = panel(spark, [(2**60, 1, 0), (2**60 + 1, 1, 0)])
-    fields = ["unit_id", "a"]
-    assert by_key(quality.distinct_counts(readings, fields), "feature", "n_distinct") == {"unit_id": 2, "a": 1}
-    assert quality.duplicate_rows(readings, fields).isEmpty()
+    distinct = quality.distinct_counts(readings, ["unit_id", "a"])
+    assert by_key(distinct, "feature", "n_distinct") == {"unit_id": 2, "a": 1}
+    assert quality.duplicate_rows(readings, ["a"]).isEmpty()
 
 
 def test_copies_treat_nan_as_null_and_both_zeros_alike_but_keep_nulls_in_place(spark):
-    rows = [(None, 1, 0.0, None), (None, 1, -0.0, float("nan")), (None, 1, None, 0.0), (None, 1, 0.0, None)]
-    copies = quality.duplicate_rows(panel(spark, rows, "ab"), ["unit_id", "cycle", "a", "b"])
+    rows = [
+        (None, 1, 0.0, None),
+        (None, 1, -0.0, float("nan")),
+        (None, 1, None, 0.0),
+        (None, 1, 0.0, None),
+    ]
+    copies = quality.duplicate_rows(panel(spark, rows, "ab"), ["a", "b"])
     assert by_key(copies, "row_id", "first_row_id", "b") == {1: (0, None), 3: (0, None)}
 
 
 def test_cycle_count_summary(fleet):
-    assert tuple(units.cycle_count_summary(fleet).first())[1:] == near((3, 6, 5.567764, 1, 3, 5, 8.5, 12))
+    assert tuple(units.cycle_count_summary(fleet).first())[1:] == near(
+        (3, 6, 5.567764, 1, 3, 5, 8.5, 12)
+    )
 
 
 def test_unit_statistics(fleet):
     stats = by_key(units.unit_sensor_stats(fleet, ["up"]), "unit_id", "mean", "std")
     assert stats == {1: near((16.5, 3.605551)), 2: near((23, 1.581139)), 3: (31, None)}
-    assert by_key(units.initial_condition(fleet, ["up"]), "unit_id", "mean") == {1: 15.5, 2: 23, 3: 31}
+    initial = units.initial_condition(fleet, ["up"])
+    assert by_key(initial, "unit_id", "mean") == {1: 15.5, 2: 23, 3: 31}
 
 
 def test_noise(fleet):
@@ -89,8 +97,9 @@ def test_noise(fleet):
 
 @pytest.mark.parametrize(("window", "center"), [(10, True), (3, True), (4, False), (1, True)])
 def test_rolling_mean_equals_pandas(fleet, window, center):
-    rows = signals.rolling_mean(fleet, "gap", window, center).toPandas().sort_values(["unit_id", "cycle"])
-    assert_allclose(rows["rolling_mean"], rows.groupby("unit_id")["gap"].rolling(window, center=center).mean())
+    rows = signals.rolling_mean(fleet, "gap", window, center).orderBy("unit_id", "cycle").toPandas()
+    expected = rows.groupby("unit_id")["gap"].rolling(window, center=center).mean()
+    assert_allclose(rows["rolling_mean"], expected)
 
 
 def test_missing_cycles_still_count_as_time(spark):
@@ -113,7 +122,8 @@ def test_life_stages(fleet):
 
 def test_other_life_stages(fleet):
     halves = LifeStages((0, 0.5, 1), ("unit's youth", "old"))
-    assert by_key(lifecycle.stage_counts(fleet, halves), "life_stage", "n") == {"unit's youth": 8, "old": 10}
+    counts = lifecycle.stage_counts(fleet, halves)
+    assert by_key(counts, "life_stage", "n") == {"unit's youth": 8, "old": 10}
     with pytest.raises(ValueError, match="increase"):
         LifeStages((0, 1, 1), ("a", "b"))
 
@@ -142,14 +152,17 @@ def test_a_constant_sensor_gives_exact_zeros_over_many_rows_and_tasks(spark):
 
 
 def test_fences_and_outliers(fleet):
-    assert tuple(outliers.iqr_fences(fleet, ["spike"]).first())[2:] == (0.25, 2, 1.75, -2.375, 4.625)
+    fences = outliers.iqr_fences(fleet, ["spike"]).first()
+    assert tuple(fences) == ("d", "spike", 0.25, 2, 1.75, -2.375, 4.625)
     assert tuple(outliers.top_outlier_sensor(fleet, FEATURES).first()) == ("d", "spike", 1)
     assert outliers.outlier_counts(fleet, ["spike"], k=100).first().n_outliers == 0
 
 
 def test_correlations_with_age_and_remaining_life(fleet):
     with_cycle = by_key(correlation.cycle_correlation(fleet, FEATURES), "feature", "r")
-    assert with_cycle == near({"up": 0.062730, "down": -0.062730, "spike": 0.121026, "gap": 0.969020, "flat": None})
+    assert with_cycle == near(
+        {"up": 0.062730, "down": -0.062730, "spike": 0.121026, "gap": 0.969020, "flat": None}
+    )
     with_rul = by_key(correlation.rul_correlation(fleet, FEATURES), "rank", "r")
     assert with_rul == near({1: -0.918854, 2: -0.412301, 3: 0.055119, 4: 0.918854, 5: None})
 
@@ -174,25 +187,34 @@ def test_histogram_equals_numpy_even_on_the_edges(spark, values, bins):
     readings = panel(spark, [(1, 1, value) for value in values])
     result = distributions.setting_histograms(readings, ["a"], bins).orderBy("bin").toPandas()
     counts, edges = np.histogram(values, bins)
-    assert (list(result["n"]), list(result["lo"]), list(result["hi"])) == (list(counts), list(edges[:-1]), list(edges[1:]))
+    assert list(result["n"]) == list(counts)
+    assert list(result["lo"]) == list(edges[:-1]) and list(result["hi"]) == list(edges[1:])
 
 
 def test_density(fleet):
-    curve = by_key(distributions.life_density_curves(fleet).where("feature = 'rul'"), "point", "density")
+    curve = by_key(
+        distributions.life_density_curves(fleet).where("feature = 'rul'"), "point", "density"
+    )
     assert (curve[0], curve[100], curve[199]) == near((0.077139, 0.072342, 0.033359))
 
 
 def test_charts_of_chosen_units(fleet):
-    traces = charts.sensor_traces(fleet, {3: ["up", "flat"], 2: ["gap"], 9: ["up"]}).where("cycle = 1")
-    assert by_key(traces, ["unit_id", "feature"], "value") == {(3, "up"): 31, (3, "flat"): 518.67, (2, "gap"): 1}
-    assert by_key(charts.sensor_vs_rul(fleet, ["up"], [2]), "rul", "value") == {4: 21, 3: 22, 2: 23, 1: 24, 0: 25}
+    traces = charts.sensor_traces(fleet, {3: ["up", "flat"], 2: ["gap"], 9: ["up"]})
+    first_values = by_key(traces.where("cycle = 1"), ["unit_id", "feature"], "value")
+    assert first_values == {(3, "up"): 31, (3, "flat"): 518.67, (2, "gap"): 1}
+    aligned = charts.sensor_vs_rul(fleet, ["up"], [2])
+    assert by_key(aligned, "rul", "value") == {4: 21, 3: 22, 2: 23, 1: 24, 0: 25}
     smoothed = charts.smoothed_trace(fleet, "up", [1]).dropna()
     assert by_key(smoothed, "cycle", "rolling_mean") == {6: 15.5, 7: 16.5, 8: 17.5}
 
 
 def test_halves_go_up_and_huge_values_have_no_integer(spark):
-    cases = {0.5: 1, -0.5: 0, -1.5: -1, 2.5: 3, 0.49999999999999994: 0, 1e19: None, float("inf"): None}
-    rounded = panel(spark, [(1, 1, x) for x in cases]).selectExpr("a", f"{nearest_integer('a')} AS whole")
+    cases = {
+        0.5: 1, -0.5: 0, -1.5: -1, 2.5: 3, 0.49999999999999994: 0, 1e19: None, float("inf"): None
+    }
+    rounded = panel(spark, [(1, 1, x) for x in cases]).selectExpr(
+        "a", f"{nearest_integer('a')} AS whole"
+    )
     assert by_key(rounded, "a", "whole") == cases
 
 
@@ -200,5 +222,8 @@ def test_any_panel_table_can_be_analysed(spark):
     pumps = spark.createDataFrame(
         [(10, 7, "4", 1, 3), (11, 7, "4", 2, 5)], "id int, site int, pump string, week int, bar int"
     )
-    readings = as_readings(pumps, ["bar"], row_id="id", dataset="site", unit_id="pump", cycle="week")
-    assert by_key(signals.sensor_diffs(readings, ["bar"]), "row_id", "bar_diff") == {10: None, 11: 2}
+    readings = as_readings(
+        pumps, ["bar"], row_id="id", dataset="site", unit_id="pump", cycle="week"
+    )
+    diffs = signals.sensor_diffs(readings, ["bar"])
+    assert by_key(diffs, "row_id", "bar_diff") == {10: None, 11: 2}

@@ -19,7 +19,8 @@ from tests.helpers import assert_same_rows, panel
 
 
 def run(query, spark, data_dir, *index) -> pd.DataFrame:
-    return query(spark, str(data_dir)).toPandas().set_index(list(index), verify_integrity=True).sort_index()
+    result = query(spark, str(data_dir)).toPandas()
+    return result.set_index(list(index), verify_integrity=True).sort_index()
 
 
 def test_linear_model(spark, data_dir):
@@ -30,7 +31,9 @@ def test_linear_model(spark, data_dir):
         fit = brute_force.ridge(rows, 0.01)
         actual = result.loc[dataset].loc[["intercept", *SENSORS]]
         assert_allclose(actual["coefficient"], fit, atol=1e-6)
-        assert_allclose(actual["rmse"], rms(brute_force.predict(rows, fit) - rows["rul"]), atol=1e-6)
+        assert_allclose(
+            actual["rmse"], rms(brute_force.predict(rows, fit) - rows["rul"]), atol=1e-6
+        )
         assert (actual["n_rows"] == len(rows)).all()
         assert (actual["coefficient"][SENSORS][(rows[SENSORS] == 0).all()] == 0).all()
 
@@ -40,14 +43,20 @@ def test_cross_validation(spark, data_dir):
     splits = [load_standardised(data_dir, table) for table in ("train_readings", "test_readings")]
     expected = {}
     for dataset, rows in pd.concat(splits).dropna(subset="rul").groupby("dataset"):
-        folds = [(rows["unit_id"] % 5 == fold).to_numpy() for fold in (rows["unit_id"] % 5).unique()]
+        folds = [
+            (rows["unit_id"] % 5 == fold).to_numpy() for fold in (rows["unit_id"] % 5).unique()
+        ]
         for penalty in (0.001, 0.01, 0.1, 1) if len(folds) > 1 else ():
             fits = [brute_force.ridge(rows[~fold], penalty) for fold in folds]
-            errors = [brute_force.predict(rows[f], fit) - rows[f]["rul"] for f, fit in zip(folds, fits)]
+            errors = [
+                brute_force.predict(rows[f], fit) - rows[f]["rul"] for f, fit in zip(folds, fits)
+            ]
             expected[dataset, penalty] = (len(rows), rms(np.concatenate(errors)))
     assert list(result.index) == list(expected)
     assert_allclose(result[["n_rows", "rmse"]], list(expected.values()), rtol=1e-8)
-    assert result["is_best"].equals(result["rmse"] == result.groupby("dataset")["rmse"].transform("min"))
+    assert result["is_best"].equals(
+        result["rmse"] == result.groupby("dataset")["rmse"].transform("min")
+    )
 
 
 def test_streamed_scores_use_the_batch_fit(spark, data_dir):
@@ -56,13 +65,16 @@ def test_streamed_scores_use_the_batch_fit(spark, data_dir):
     messages = load_standardised(data_dir, "reading_feed").drop_duplicates("message_id")
     assert len(result) == len(messages)
     for dataset, rows in messages.groupby("dataset"):
-        history = train[train["dataset"] == dataset]
-        expected = brute_force.predict(rows, brute_force.ridge(history, 0.01)) if len(history) else np.nan
+        history, expected = train[train["dataset"] == dataset], np.nan
+        if len(history):
+            expected = brute_force.predict(rows, brute_force.ridge(history, 0.01))
         assert_allclose(result[rows["message_id"]], np.maximum(expected, 0), rtol=1e-8, atol=1e-6)
 
 
 def test_principal_components(spark, data_dir):
-    result = run(modelling.sensor_principal_components, spark, data_dir, "dataset", "component", "feature")
+    result = run(
+        modelling.sensor_principal_components, spark, data_dir, "dataset", "component", "feature"
+    )
     n_components = 0
     for dataset, rows in load_standardised(data_dir, "train_readings").groupby("dataset"):
         covariance = np.cov(rows[SENSORS].T, ddof=0)
@@ -107,7 +119,9 @@ def test_a_saved_baseline_scores_like_the_fitted_one(spark, awkward_dir, tmp_pat
     readings = tables.train_readings(spark, str(awkward_dir))
     fitted = HealthyBaseline.fit(readings)
     fitted.save(str(tmp_path))
-    assert_same_rows(HealthyBaseline.load(spark, str(tmp_path)).score(readings), fitted.score(readings))
+    assert_same_rows(
+        HealthyBaseline.load(spark, str(tmp_path)).score(readings), fitted.score(readings)
+    )
 
 
 def assert_maximum_likelihood(fit, failed: np.ndarray, censored: np.ndarray) -> None:
@@ -130,7 +144,9 @@ def test_weibull_fit(spark, data_dir):
     ]
     assert set(result.index) == set(pd.concat(ages)["dataset"])
     for fit in result.itertuples():
-        assert_maximum_likelihood(fit, *[a["cycle"][a["dataset"] == fit.Index].to_numpy() for a in ages])
+        assert_maximum_likelihood(
+            fit, *[a["cycle"][a["dataset"] == fit.Index].to_numpy() for a in ages]
+        )
 
 
 @pytest.mark.parametrize(
@@ -138,7 +154,9 @@ def test_weibull_fit(spark, data_dir):
     [
         pytest.param(np.array([1_000_000, 1_000_001]), id="almost equal"),
         pytest.param(np.array([1, 10**15]), id="far apart"),
-        pytest.param(np.ceil(1e7 * np.random.default_rng(0).weibull(1.5, 20_000)), id="merged ages"),
+        pytest.param(
+            np.ceil(1e7 * np.random.default_rng(0).weibull(1.5, 20_000)), id="merged ages"
+        ),
     ],
 )
 def test_weibull_fit_of_extreme_lifetimes(spark, failed):
@@ -160,7 +178,9 @@ def test_wear_curves(spark, data_dir):
     rows = load(data_dir, "train_readings").dropna(subset=["unit_id", "sensor_11", *SETTINGS])
     rows = rows.query("cycle >= 1").eval("p = cycle / lifetime")
     rows["y"] = rows["sensor_11"] - rows.groupby(REGIME)["sensor_11"].transform("mean")
-    units = {unit: history for unit, history in rows.groupby(UNIT) if history["cycle"].nunique() >= 20}
+    units = {
+        unit: history for unit, history in rows.groupby(UNIT) if history["cycle"].nunique() >= 20
+    }
     assert list(result.index) == list(units)
     for fit, history in zip(result.itertuples(), units.values()):
         p, y = history["p"].to_numpy(), history["y"].to_numpy()
@@ -172,7 +192,11 @@ def test_wear_curves(spark, data_dir):
 def test_wear_curve_of_a_history_longer_than_its_slices(spark):
     life = 100_000
     history = spark.range(1, life + 1).selectExpr(
-        "id AS row_id", "'d' AS dataset", "1L AS unit_id", "id AS cycle", "0D AS load",
+        "id AS row_id",
+        "'d' AS dataset",
+        "1L AS unit_id",
+        "id AS cycle",
+        "0D AS load",
         f"40 + 0.002D * exp(7 * id / {life}) AS wear",
     )
     fit = fit_wear_curves(history, "wear", ["load"]).first()
@@ -225,10 +249,12 @@ def test_fault_modes(spark, data_dir):
 
 def test_similar_units(spark, data_dir):
     result = run(modelling.similar_units, spark, data_dir, *UNIT, "rank")
-    train, test = (
-        load_standardised(data_dir, table).query("cycle <= 10").groupby(UNIT)[[*SENSORS, "lifetime"]].mean()
-        for table in ("train_readings", "test_readings")
-    )
+
+    def profiles(table: str) -> pd.DataFrame:
+        initial = load_standardised(data_dir, table).query("cycle <= 10")
+        return initial.groupby(UNIT)[[*SENSORS, "lifetime"]].mean()
+
+    train, test = profiles("train_readings"), profiles("test_readings")
     n_expected = 0
     for (dataset, unit), profile in test.iterrows():
         if dataset in train.index:

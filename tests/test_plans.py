@@ -28,7 +28,11 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, physical_plan, settings
 
 few_examples = hypothesis_settings(
-    max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 
 # The time stamp of the group that holds a third of all rows.
@@ -95,13 +99,17 @@ def test_a_measured_small_table_is_broadcast(spark):
 
 
 def test_materialize_measures_strings_and_arrays(spark):
-    stored = materialize(spark.range(10).selectExpr("repeat('x', 1000) AS s", "sequence(1, 500) AS a"))
+    stored = materialize(
+        spark.range(10).selectExpr("repeat('x', 1000) AS s", "sequence(1, 500) AS a")
+    )
     assert stored.n_rows == 10 and 50_000 <= stored.n_bytes <= 51_000
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     checkpoint_root(spark)
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/"}, sparkContext=spark.sparkContext)
+    session = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs://shared/"}, sparkContext=spark.sparkContext
+    )
     assert scratch_folder(session, "report").startswith("hdfs://shared/report-")
 
 
@@ -111,7 +119,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-VALUES = st.sampled_from([None, 0.0, -0.0, 2715.2, 2715.21]) | st.integers(-999, 999).map(lambda i: i / 8)
+EIGHTHS = st.integers(-999, 999).map(lambda i: i / 8)
+VALUES = st.sampled_from([None, 0.0, -0.0, 2715.2, 2715.21]) | EIGHTHS
 
 
 @few_examples
@@ -139,21 +148,27 @@ def test_pairwise_correlations_equal_pandas(spark, table):
 
 def test_correlation_survives_a_huge_value_that_its_pair_does_not_hold(spark):
     table = [(1e15, None), *[(1e6 + x / 100, x % 7 + x / 10) for x in range(50)]]
-    rows = spark.createDataFrame(table, "a double, b double").selectExpr("0 AS key", "*").coalesce(1)
-    r = pair_comoments(rows, ["key"], ["a", "b"], [(0, 1)]).selectExpr(PEARSON).first()[0]
+    rows = spark.createDataFrame(table, "a double, b double").selectExpr("0 AS key", "*")
+    comoments = pair_comoments(rows.coalesce(1), ["key"], ["a", "b"], [(0, 1)])
+    r = comoments.selectExpr(PEARSON).first()[0]
     assert r == pytest.approx(np.corrcoef(np.array(table[1:]).T)[0, 1], abs=1e-12)
 
 
 def as_points(spark, vectors: np.ndarray):
-    table = pd.DataFrame({"key": 0, "id": range(len(vectors)), "vector": vectors.tolist(), "weight": 1})
-    return spark.createDataFrame(table, "key bigint, id bigint, vector array<double>, weight bigint")
+    table = pd.DataFrame(
+        {"key": 0, "id": range(len(vectors)), "vector": vectors.tolist(), "weight": 1}
+    )
+    return spark.createDataFrame(
+        table, "key bigint, id bigint, vector array<double>, weight bigint"
+    )
 
 
 def test_kmeans_on_more_points_than_its_sample_finds_a_rare_remote_cluster(spark):
     rng = np.random.default_rng(0)
     vectors = np.vstack([rng.normal(size=(3000, 2)) * [3, 1], rng.normal(size=(3, 2)) + 500])
     points = as_points(spark, vectors)
-    assigned = kmeans(points, ["key"], 3, 2, sample_size=200).assign(points).toPandas().sort_values("id")
+    clustering = kmeans(points, ["key"], 3, sample_size=200)
+    assigned = clustering.assign(points, ["id"]).orderBy("id").toPandas()
     labels = assigned["cluster"].to_numpy()
     means = pd.DataFrame(vectors).groupby(labels).mean().to_numpy()
     assert list(labels) == list(brute_force.distances(means, vectors).argmin(axis=0))
@@ -163,18 +178,24 @@ def test_kmeans_on_more_points_than_its_sample_finds_a_rare_remote_cluster(spark
 def test_neighbour_search_with_full_reach_is_exact(spark):
     rng = np.random.default_rng(0)
     # Two uneven clumps, many copies of one point, and queries far outside them all.
-    library = np.vstack([rng.normal(size=(3000, 3)) / 100, rng.normal(size=(500, 3)) + 4, np.ones((900, 3))])
+    library = np.vstack(
+        [rng.normal(size=(3000, 3)) / 100, rng.normal(size=(500, 3)) + 4, np.ones((900, 3))]
+    )
     queries = np.vstack([library[::40], rng.normal(size=(60, 3)) * 20])
-    found = nearest_neighbours(as_points(spark, queries), as_points(spark, library), ["key"], 4, 3, cell_points=16)
+    found = nearest_neighbours(
+        as_points(spark, queries), as_points(spark, library), ["key"], 4, cell_points=16
+    )
     expected = np.argsort(brute_force.distances(queries, library), axis=1, kind="stable")[:, :4]
-    assert list(found.toPandas().sort_values(["id", "rank"])["neighbour_id"]) == list(expected.ravel())
+    assert list(found.orderBy("id", "rank").toPandas()["neighbour_id"]) == list(expected.ravel())
 
 
 def test_neighbour_search_with_short_reach_stays_close(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(60_400, 14)) + rng.normal(size=(60_400, 1))
     queries, library = vectors[:400], vectors[400:]
-    found = nearest_neighbours(as_points(spark, queries), as_points(spark, library), ["key"], 5, 14, PROFILE_REACH)
+    found = nearest_neighbours(
+        as_points(spark, queries), as_points(spark, library), ["key"], 5, PROFILE_REACH
+    )
     fifth = found.where("rank = 5").toPandas().sort_values("id")["distance"]
     true_fifth = np.sort(brute_force.distances(queries, library), axis=1)[:, 4]
     assert (fifth <= 1.15 * true_fifth).mean() >= 0.99

@@ -56,7 +56,8 @@ def test_failure_warnings_are_sharp_and_calibrated(spark, splits, fleet_dir, tmp
 
 def test_every_life_stage_is_recognised(spark, splits, fleet_dir, tmp_path):
     rows = predicting.life_stage_job(*splits, str(tmp_path)).toPandas().dropna()
-    assert list(rows["true_stage"]) == list(histories(fleet_dir)["life_stage"].dropna()[rows["row_id"]])
+    stages = histories(fleet_dir)["life_stage"].dropna()
+    assert list(rows["true_stage"]) == list(stages[rows["row_id"]])
     recall = (rows["predicted_stage"] == rows["true_stage"]).groupby(rows["true_stage"]).mean()
     assert len(recall) == 3 and recall.mean() >= 0.88
     assert stored_quality(spark, tmp_path)["n"].sum() == len(rows)

@@ -37,14 +37,17 @@ def test_upserts_and_compaction_keep_the_newest_row_of_each_key(spark, tmp_path)
     expected = {}
     for step in range(14):
         keys = range(5000) if step == 0 else range(4990 + step, 4995 + 2 * step)
-        changes = spark.range(keys.start, keys.stop, 1, 1).selectExpr("id", f"hash(id, {step}) AS v")
+        changes = spark.range(keys.start, keys.stop, 1, 1).selectExpr(
+            "id", f"hash(id, {step}) AS v"
+        )
         KeyedTables(spark, tmp_path, t=["id"]).upsert(t=changes)
         expected |= by_key(changes, "id", "v")
 
     tables = KeyedTables(spark, tmp_path, t=["id"])
     assert by_key(tables.read("t"), "id", "v") == expected
     builds_on = tables.folder.latest().manifest["builds_on"]
-    assert builds_on[0] == 0 and len(builds_on) < 9, "small commits merge; the bulk is not rewritten"
+    assert len(builds_on) < 9, "small commits are merged"
+    assert builds_on[0] == 0, "the bulk is not rewritten"
 
     tables.compact()
     assert by_key(spark.read.parquet(f"{tables.folder.latest().path}/t"), "id", "v") == expected

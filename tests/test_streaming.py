@@ -79,8 +79,12 @@ def test_an_empty_delivery_gives_an_empty_table(spark, awkward_dir, tmp_path, jo
 def test_a_correction_rewrites_only_its_neighbours(spark, tmp_path):
     def messages(cycles, message_id, value):
         return cycles.selectExpr(
-            "'d' AS dataset", "1L AS unit_id", "id * 1000 AS cycle",
-            "CAST(NULL AS timestamp_ntz) AS sent_at", f"{message_id} AS message_id", f"{value} AS value",
+            "'d' AS dataset",
+            "1L AS unit_id",
+            "id * 1000 AS cycle",
+            "CAST(NULL AS timestamp_ntz) AS sent_at",
+            f"{message_id} AS message_id",
+            f"{value} AS value",
         )
 
     job = RollingTrace(spark, str(tmp_path))
