@@ -67,6 +67,11 @@ def name_at(index: str, names: Sequence[str]) -> str:
     return f"get({array(map(text, names))}, {index})"
 
 
+def index_of(name: str, names: Sequence[str]) -> str:
+    """The zero-based index of a string in ``names``; -1 if it is not among them."""
+    return f"int(array_position({array(map(text, names))}, {name})) - 1"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, from ``name="SQL expression"`` arguments."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]

@@ -35,7 +35,7 @@ def label_test_files(
     """
     dataset = dataset_in_file_name("test")
     test_lines = as_lines(spark, telemetry, "test_*.txt").where(f"{dataset} IS NOT NULL")
-    label_lines = as_lines(spark, label_files, "RUL_*.txt")
+    label_lines = as_lines(spark, label_files, labels.FILE_PATTERN)
     with OutputFolder(spark, output_dir).new_commit() as output:
         output.write_all(
             readings=DEFAULT_FORMAT.accepted(test_lines),

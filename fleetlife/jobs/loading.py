@@ -105,7 +105,7 @@ class LabelTables:
 
     def load(self, source: DataFrame | str) -> DataFrame:
         """Load a table of lines or a folder of text files, and return all stored labels."""
-        lines = as_lines(self.folder.spark, source, "RUL_*.txt")
+        lines = as_lines(self.folder.spark, source, labels.FILE_PATTERN)
         self.folder.save(
             labels=labels.accepted_labels(lines),
             quarantine=labels.rejected_labels(lines),

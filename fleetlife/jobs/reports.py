@@ -7,6 +7,7 @@ Every file is analysed on its own. A report holds the tables behind its charts,
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,11 +79,12 @@ def degradation_analysis(
         top_sensor = files_as_readings(report.read("outliers")).where("rank = 1")
         report.write_all(
             sensor_correlation=by_file(correlation.submatrix(matrix, SENSORS)),
+            cycle_correlation=by_file(correlation.cycle_column_of_matrix(matrix)),
             high_positive_pairs=by_file(pairs.where("high_positive")),
             high_absolute_pairs=by_file(pairs.where("high_absolute")),
             top_outlier_sensor=by_file(top_sensor.select("dataset", "feature", "n_outliers")),
             top_outlier_trace=lambda: by_file(_detail_trace(readings, top_sensor)),
-            summary=lambda: _degradation_summary(report),
+            summary=_degradation_summary(report),
         )
         return report.read("summary")
 
@@ -102,12 +104,18 @@ def life_stage_analysis(spark: SparkSession, source: DataFrame | str, report_dir
             smoothed_trace=charts.smoothed_trace,
             sensor_noise=signals.noise_of_diffs,
             stage_counts=lifecycle.stage_counts,
-            stage_means=lifecycle.stage_means_wide,
-            stage_zscores=lifecycle.stage_zscores,
+            stage_means=lifecycle.stage_means,
             unit_sensor_stats=units.unit_sensor_stats,
             initial_condition=units.initial_condition,
+            sensor_traces=partial(charts.sensor_traces, traces=charts.DETAIL_TRACES),
+            sensor_vs_rul=partial(charts.sensor_vs_rul, units=charts.SCATTER_UNITS),
         )
-        return report.write("summary", _life_stage_summary(report))
+        means = files_as_readings(report.read("stage_means"))
+        report.write_all(
+            stage_zscores=by_file(lifecycle.zscores_of_means(means)),
+            summary=_life_stage_summary(report.read("sensor_noise"), means),
+        )
+        return report.read("summary")
 
 
 def _train_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -186,8 +194,10 @@ def _degradation_summary(report: Commit) -> DataFrame:
     )
 
 
-def _life_stage_summary(report: Commit) -> DataFrame:
+def _life_stage_summary(noise: DataFrame, means: DataFrame) -> DataFrame:
     change = lifecycle.relative_difference("early_life", "late_life")
-    noise = report.read("sensor_noise").select(*_FILE_FEATURE, "noise_std")
-    both = noise.join(report.read("stage_means"), _FILE_FEATURE)
-    return both.selectExpr("*", f"{change} AS relative_change")
+    return (
+        noise.select(*_FILE_FEATURE, "noise_std")
+        .join(by_file(lifecycle.widen_means(means)), _FILE_FEATURE, "left")
+        .selectExpr("*", f"{change} AS relative_change")
+    )

@@ -23,10 +23,12 @@ DETAIL_UNIT = 1
 DETAIL_SENSORS = ("sensor_1", "sensor_4", "sensor_5", "sensor_8", "sensor_9", "sensor_15")
 
 COMPARED_TRACES = dict.fromkeys(COMPARED_UNITS, SENSORS)
-STANDARD_TRACES = {**COMPARED_TRACES, DETAIL_UNIT: DETAIL_SENSORS}
+DETAIL_TRACES = {DETAIL_UNIT: DETAIL_SENSORS}
+STANDARD_TRACES = COMPARED_TRACES | DETAIL_TRACES
 
-# The sensors charted against remaining life.
+# The sensors charted against remaining life, and the units told apart on such a chart.
 SCATTER_SENSORS = ("sensor_9", "sensor_21")
+SCATTER_UNITS = (1, 20, 50, 60, 70, 88, 90)
 
 
 def sensor_traces(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from fleetlife.functions import moments
 from fleetlife.functions.moments import PEARSON
 from fleetlife.functions.ranking import rank_in_dataset
-from fleetlife.functions.values import array, named, number, text
+from fleetlife.functions.values import index_of, named, number
 from fleetlife.operators.lifecycle import with_rul
 from fleetlife.plans.batches import Columns, solve_groups
 from fleetlife.plans.checkpoints import materialize
@@ -94,10 +94,7 @@ def pairs_of_matrix(
     matrix: DataFrame, sensors: Sequence[str] = SENSORS, threshold: float = REDUNDANT
 ) -> DataFrame:
     """:func:`correlation_pairs` from a stored :func:`correlation_matrix`, without another scan."""
-    names = array(map(text, sensors))
-    positions = [
-        f"int(array_position({names}, feature_{side})) - 1 AS position_{side}" for side in "ab"
-    ]
+    positions = [f"{index_of(f'feature_{side}', sensors)} AS position_{side}" for side in "ab"]
     pairs = submatrix(matrix, sensors).selectExpr("dataset", *positions, "r")
     return _ranked_pairs(pairs.where("position_a < position_b"), sensors, threshold)
 
@@ -147,6 +144,13 @@ def cycle_correlation(readings: DataFrame, fields: Sequence[str] = FIELDS) -> Da
     return _ranked(comoments.withColumnRenamed("position_a", "position"), fields)
 
 
+def cycle_column_of_matrix(matrix: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """:func:`cycle_correlation` from a stored :func:`correlation_matrix`, without another scan."""
+    rank = rank_in_dataset("r", ties=index_of("feature_a", fields))
+    with_cycle = matrix.where("feature_b = 'cycle'")
+    return with_cycle.selectExpr("dataset", "feature_a AS feature", "r", f"{rank} AS rank")
+
+
 def unit_rul_comoments(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Co-moments of each sensor (``x``) with remaining life (``y``), per unit.
 

@@ -108,29 +108,35 @@ def stage_means_wide(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, stages: LifeStages = DEFAULT_STAGES
 ) -> DataFrame:
     """The stage means with one row per sensor and one column per stage, such as ``early_life``."""
+    return widen_means(_means_by_stage(readings, sensors, stages), stages)
+
+
+def widen_means(means: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> DataFrame:
+    """:func:`stage_means_wide` from stored :func:`stage_means`, without another scan."""
     names = [re.sub(r"\W+", "_", label.lower()) for label in stages.labels]
-    wide = _pivot_stages(_means_by_stage(readings, sensors, stages), dict(enumerate(names)))
-    return wide.drop("position")
+    columns = {name: _mean_in_stage(order) for order, name in enumerate(names)}
+    return means.groupBy("dataset", "feature").agg(*named(**columns))
 
 
 def stage_zscores(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, stages: LifeStages = DEFAULT_STAGES
 ) -> DataFrame:
     """The stage means of each sensor as ``z``-scores among themselves; 0 for a flat sensor."""
+    return zscores_of_means(stage_means(readings, sensors, stages))
+
+
+def zscores_of_means(means: DataFrame) -> DataFrame:
+    """:func:`stage_zscores` from stored :func:`stage_means`, without another scan."""
     across_stages = "OVER (PARTITION BY dataset, feature)"
+    scale = named(level=f"avg(mean) {across_stages}", spread=f"stddev_pop(mean) {across_stages}")
     z = f"""
         CASE
             WHEN mean IS NULL THEN NULL
             WHEN spread <= {number(_FLAT)} * abs(level) THEN 0D
             ELSE (mean - level) / spread
         END"""
-    return (
-        stage_means(readings, sensors, stages)
-        .select(
-            "*",
-            *named(level=f"avg(mean) {across_stages}", spread=f"stddev_pop(mean) {across_stages}"),
-        )
-        .selectExpr("dataset", "life_stage", "stage_order", "feature", f"{z} AS z")
+    return means.select("*", *scale).selectExpr(
+        "dataset", "life_stage", "stage_order", "feature", f"{z} AS z"
     )
 
 
@@ -138,9 +144,11 @@ def relative_change(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, stages: LifeStages = DEFAULT_STAGES
 ) -> DataFrame:
     """Each sensor's signed drift from the first stage to the last, ranked by magnitude."""
-    ends = {0: "early_mean", len(stages.labels) - 1: "late_mean"}
+    ends = named(early_mean=_mean_in_stage(0), late_mean=_mean_in_stage(len(stages.labels) - 1))
     return (
-        _pivot_stages(_means_by_stage(readings, sensors, stages), ends)
+        _means_by_stage(readings, sensors, stages)
+        .groupBy("dataset", "position", "feature")
+        .agg(*ends)
         .selectExpr("*", f"{relative_difference('early_mean', 'late_mean')} AS relative_change")
         .selectExpr("*", f"{rank_in_dataset('abs(relative_change)', descending=True)} AS rank")
         .drop("position")
@@ -162,6 +170,5 @@ def _means_by_stage(readings: DataFrame, sensors: Sequence[str], stages: LifeSta
     return per_feature(with_life_stage(readings, stages), STAGE, sensors, mean=moments.mean("x"))
 
 
-def _pivot_stages(means: DataFrame, names: dict[int, str]) -> DataFrame:
-    columns = {name: f"max(if(stage_order = {order}, mean, NULL))" for order, name in names.items()}
-    return means.groupBy("dataset", "position", "feature").agg(*named(**columns))
+def _mean_in_stage(order: int) -> str:
+    return f"max(if(stage_order = {order}, mean, NULL))"

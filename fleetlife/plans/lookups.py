@@ -31,15 +31,21 @@ class Lookup:
         self.n_rows = stored.n_rows
         self.is_small = stored.n_bytes <= sizing.broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: JoinType = "left") -> DataFrame:
-        """``rows`` joined with this table. Null keys match nothing."""
+    def join(
+        self, rows: DataFrame, how: JoinType = "left", identity: Sequence[str] | None = None
+    ) -> DataFrame:
+        """``rows`` joined with this table. Null keys match nothing.
+
+        ``identity`` names columns that tell the rows apart: by default ``row_id``, or else all.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
+        if identity is None:
+            identity = ["row_id"] if "row_id" in rows.columns else rows.columns
+        return self._salted_join(rows, how, identity)
 
-    def _salted_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: JoinType, identity: Sequence[str]) -> DataFrame:
         # Salts come from the row's content, so a retried task routes its rows as before.
-        identity = ["row_id"] if "row_id" in rows.columns else rows.columns
         row_hash = f"hash({', '.join(identity)})"
         unmatchable = " OR ".join(f"{key} IS NULL" for key in self.keys)
         salt = f"if({unmatchable}, {row_hash}, pmod({row_hash}, coalesce(_n_salts, 1)))"

@@ -50,33 +50,30 @@ class KeyedTables:
 
     def upsert(self, batch_id: int | None = None, **changes: DataFrame) -> None:
         """Insert or replace rows, given at most once per key, in all of the tables."""
-        self._compact_small_commits()
-        self._commit(changes, self._live_numbers(), batch_id)
+        if self.exists:
+            self._compact_small_commits()
+        self._commit(changes, self._live_numbers() if self.exists else [], batch_id)
 
     def compact(self) -> None:
         """Rewrite the tables as one commit, which other tools can read as plain Parquet."""
         self._compact_from(0)
 
     def _live_numbers(self) -> list[int]:
-        if not self.exists:
-            return []
         return [*self.folder.latest().manifest["builds_on"], len(self.folder.commits) - 1]
 
     def _live_commits(self) -> list[Commit]:
-        self.folder.latest()
         return [self.folder.commits[number] for number in self._live_numbers()]
 
     def _combine(self, table: str, commits: Sequence[Commit], matching: Lookup | None) -> DataFrame:
         parts = [commit.read(table) for commit in commits]
-        columns = parts[0].columns
+        keys, columns = self.keys[table], parts[0].columns
         if matching is not None:
-            parts = [matching.join(part, "left_semi") for part in parts]
+            parts = [matching.join(part, "left_semi", keys) for part in parts]
         oldest, *newer = parts
         if not newer:
             return oldest.select(*columns)
 
         # Only the changes are deduplicated; the bulk of the table passes through an anti join.
-        keys = self.keys[table]
         changes = newer[0]
         if len(newer) > 1:
             numbered = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(newer)]

@@ -6,14 +6,21 @@ names are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import text
-from fleetlife.sources.text import dataset_in_file_name
+from fleetlife.sources.text import dataset_in_file_name, read_lines
+
+FILE_PATTERN = "RUL_*.txt"
 
 _LABEL = text(r"^\s*+([0-9]{1,18})\s*+\z")
 
 
+def read_rul_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The valid labels in a label file, or in all the label files of a folder."""
+    return accepted_labels(read_lines(spark, path, FILE_PATTERN))
+
+
 def accepted_labels(lines: DataFrame) -> DataFrame:
     """``dataset``, ``unit_id`` and ``rul`` for each line that is one unsigned whole number."""
     valid = _parse(lines).where("rul IS NOT NULL")

@@ -8,12 +8,12 @@ Blank lines are skipped, and a line with extra fields or any other token is reje
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import name_at, named, text
-from fleetlife.schema import COUNTERS, MEASUREMENTS
+from fleetlife.schema import COUNTERS, MEASUREMENTS, as_readings
+from fleetlife.sources.text import read_lines
 
 MISSING_TOKENS = ("NA", "NaN")
 
@@ -24,10 +24,12 @@ _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # A decimal without an exponent needs this many digits to overflow a double.
 _OVERFLOW_DIGITS = 309
 
-# Splitting on one character is three times as fast as on a pattern, so other spaces go first.
-_OTHER_SPACES = "\t\n\v\f\r"
-_SPACED = reduce(lambda line, c: f"replace({line}, chr({ord(c)}), ' ')", _OTHER_SPACES, "line")
-_TOKENS = f"array_remove(split({_SPACED}, ' '), '')"
+# Most lines have only plain spaces, and splitting on one character is much faster than a pattern.
+_TOKENS = r"""
+    if(line RLIKE '[\\t-\\r]',
+       regexp_extract_all(line, '\\S+', 0),
+       array_remove(split(line, ' '), ''))"""
+_IS_BLANK = r"NOT line RLIKE '\\S'"
 _MISSING = f"({', '.join(map(text, MISSING_TOKENS))})"
 
 
@@ -97,7 +99,7 @@ class TelemetryFormat:
         return f"""
             CASE
                 WHEN {self._is_ordinary()} THEN 'accepted'
-                WHEN trim({_SPACED}) = '' THEN 'blank'
+                WHEN {_IS_BLANK} THEN 'blank'
                 WHEN size({_TOKENS}) > {len(self.fields)} THEN 'too_many_fields'
                 ELSE CASE {self._first_invalid()}
                     WHEN 0 THEN 'accepted' {bad_integers} ELSE 'bad_number'
@@ -129,3 +131,23 @@ class TelemetryFormat:
 
 
 DEFAULT_FORMAT = TelemetryFormat()
+
+
+def read_telemetry(
+    spark: SparkSession,
+    path: str,
+    pattern: str = "*.txt",
+    *,
+    strict: bool = True,
+    layout: TelemetryFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """A text file, or a folder's matching files, as readings with each file as a dataset.
+
+    Nothing is quarantined here, so a bad line raises :class:`BadLineError` unless ``strict`` is
+    turned off. :mod:`fleetlife.jobs.loading` stores readings and rejected lines side by side.
+    """
+    lines = read_lines(spark, path, pattern)
+    if strict:
+        layout.require_valid(lines)
+    rows = layout.accepted(lines)
+    return as_readings(rows, layout.measurements, row_id="line_no", dataset="file_name")
