@@ -9,18 +9,11 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import SCHEMAS
-
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
+from tests.helpers import arrow_table
 
 _REGIMES = ((0.0, 0.0, 100.0), (20.0, 0.7, 100.0), (-0.5, 0.5, 60.0))
 
@@ -69,14 +62,10 @@ def write_awkward_fleet(folder: Path) -> Path:
 
 
 def write_table(folder: Path, name: str, rows: list[tuple], n_files: int = 1) -> None:
-    columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    (folder / f"{name}.parquet").mkdir(parents=True)
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True)
     for part in range(n_files):
-        records = [dict(zip(schema.names, row)) for row in rows[part::n_files]]
-        pq.write_table(
-            pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet"
-        )
+        pq.write_table(arrow_table(rows[part::n_files], SCHEMAS[name]), table / f"{part}.parquet")
 
 
 def _history(rng, dataset, unit, cycles, n_regimes=1, lifetime=None) -> list[tuple]:

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from fleetlife.plans import sizing
+from fleetlife.queries.catalog import all_queries
 from fleetlife.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
-from tests.helpers import settings
+
+ORDINARY, AWKWARD = "fleet_data", "odd_rows_as_if_huge"
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # Not UTC, so that a result that depends on the time zone fails.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -28,6 +32,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A session with limits so low that small tables take the paths meant for huge ones."""
+    session = spark.newSession()
+    session.conf.set(sizing.CHUNK_ROWS, 40)
+    session.conf.set(sizing.BROADCAST_BYTES, 0)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -38,17 +51,36 @@ def awkward_dir(tmp_path_factory) -> Path:
     return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Limits so low that small tables take the paths meant for huge ones."""
-    with settings(spark, {sizing.CHUNK_ROWS: 40, sizing.BROADCAST_BYTES: 0}):
-        yield
+@pytest.fixture(scope="session")
+def scenarios(spark, as_if_huge, data_root, awkward_dir):
+    return {ORDINARY: (spark, data_root / "sf0.01"), AWKWARD: (as_if_huge, awkward_dir)}
 
 
-@pytest.fixture(params=["fleet_data", "odd_rows_as_if_huge"])
-def data_dir(request, data_root) -> Path:
+@pytest.fixture(params=[ORDINARY, AWKWARD])
+def data_dir(request, scenarios) -> Path:
     """Each test that takes this runs on ordinary data and on the awkward fleet."""
-    if request.param == "fleet_data":
-        return data_root / "sf0.01"
-    request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue("awkward_dir")
+    return scenarios[request.param][1]
+
+
+@pytest.fixture(scope="module")
+def pending_results(request, scenarios):
+    """Runs the queries of a module's selected tests side by side; one alone leaves cores idle."""
+
+    def run(test):
+        session, folder = scenarios[test.callspec.params["data_dir"]]
+        (name,) = test.get_closest_marker("query").args
+        return all_queries()[name](session, str(folder)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            test.nodeid: pool.submit(run, test)
+            for test in request.session.items
+            if test.module is request.module and test.get_closest_marker("query")
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, data_dir, pending_results):
+    """What the query named by the test's ``query`` marker returns for ``data_dir``."""
+    return pending_results[request.node.nodeid].result()

@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlife.queries import sql
 from fleetlife.sources.tables import SCHEMAS
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<double>": pa.list_(pa.float64()),
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -29,17 +37,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
+    columns = dict(column.split() for column in schema.split(", "))
+    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that Spark can scan without starting Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
 def panel(
     spark: SparkSession, rows: Sequence[tuple], features: Sequence[str] = ("a",)
 ) -> DataFrame:
     """Readings of the dataset ``d`` from ``(unit_id, cycle, *features)``, numbered in order."""
     schema = "row_id bigint, dataset string, unit_id bigint, cycle bigint"
     schema += "".join(f", {name} double" for name in features)
-    data = [
-        (row_id, "d", unit, cycle, *[None if x is None else float(x) for x in values])
-        for row_id, (unit, cycle, *values) in enumerate(rows)
-    ]
-    return spark.createDataFrame(data, schema)
+    return frame(spark, [(row_id, "d", *row) for row_id, row in enumerate(rows)], schema)
 
 
 def by_key(rows: DataFrame, key: str | Sequence[str], *columns: str) -> dict:

@@ -11,15 +11,15 @@ from numpy.testing import assert_allclose
 
 from fleetlife.jobs.cardinality import DistinctValueSketches
 from fleetlife.operators import sketches
-from fleetlife.queries import ageing, audit, relations, spread
+from fleetlife.queries import ageing, relations
 from fleetlife.schema import FIELDS
 from tests.brute_force import SENSORS, load
-from tests.helpers import assert_same_rows, by_key, panel, settings
+from tests.helpers import assert_same_rows, by_key, expected_by_sql, panel, settings
 
 
-def assert_near_in_rank(value: float | None, prob: float, values: pd.Series) -> None:
+def assert_near_in_rank(value: float, prob: float, values: pd.Series) -> None:
     if values.empty:
-        assert value is None
+        assert math.isnan(value)
         return
     assert (values == value).any()
     assert (values < value).sum() <= (prob + 0.001) * len(values) + 1
@@ -31,9 +31,10 @@ def sensor_values(data_dir) -> dict[tuple[str, str], pd.Series]:
     return {(name, sensor): rows[sensor].dropna() for name, rows in datasets for sensor in SENSORS}
 
 
-def test_quantile_estimates(spark, data_dir):
+@pytest.mark.query("approx_sensor_quantiles")
+def test_quantile_estimates(result, data_dir):
     exact = sensor_values(data_dir)
-    rows = spread.approx_sensor_quantiles(spark, str(data_dir)).collect()
+    rows = list(result.to_pandas().itertuples())
     assert len(rows) == 5 * len(exact)
     for row in rows:
         assert row.n == len(exact[row.dataset, row.feature])
@@ -49,20 +50,22 @@ def test_quantile_estimates_of_far_more_values_than_a_sketch_holds(spark):
         assert row.value / n == pytest.approx(row.prob, abs=0.001)
 
 
-def test_outlier_counts_are_exact_for_the_estimated_quartiles(spark, data_dir):
+@pytest.mark.query("approx_outlier_counts")
+def test_outlier_counts_are_exact_for_the_estimated_quartiles(result, data_dir):
     exact = sensor_values(data_dir)
-    rows = spread.approx_outlier_counts(spark, str(data_dir)).collect()
+    rows = list(result.to_pandas().itertuples())
     assert len(rows) == len(exact)
     for row in rows:
         values = exact[row.dataset, row.feature]
         assert_near_in_rank(row.q1, 0.25, values)
         assert_near_in_rank(row.q3, 0.75, values)
-        margin = 1.5 * (row.q3 - row.q1) + 1e-9 if row.n else None
-        outside = (~values.between(row.q1 - margin, row.q3 + margin)).sum() if row.n else 0
+        margin = 1.5 * (row.q3 - row.q1) + 1e-9
+        outside = (~values.between(row.q1 - margin, row.q3 + margin)).sum()
         assert (row.n, row.n_outliers) == (len(values), outside)
 
 
-def test_distinct_estimates(spark, data_dir):
+@pytest.mark.query("approx_distinct_counts")
+def test_distinct_estimates(result, data_dir):
     splits = {
         name: pd.read_parquet(data_dir / f"{name}_readings.parquet") for name in ("train", "test")
     }
@@ -73,8 +76,8 @@ def test_distinct_estimates(spark, data_dir):
         for dataset, group in rows.groupby("dataset")
         for field in FIELDS
     }
-    result = audit.approx_distinct_counts(spark, str(data_dir))
-    estimates = by_key(result, ["split", "dataset", "feature"], "n_distinct")
+    estimates = {row[:3]: row.n_distinct for row in result.to_pandas().itertuples(index=False)}
+    assert len(result) == len(exact)
     assert estimates.keys() == exact.keys()
     for key, count in exact.items():
         assert abs(estimates[key] - count) <= (math.ceil(0.05 * count) if count > 1 else 0)
@@ -90,8 +93,9 @@ def test_later_deliveries_add_to_stored_sketches(spark, tmp_path):
     assert by_key(estimates, "split", "n_distinct") == {"train": 4, "both": 4}
 
 
-def test_density_estimates(spark, data_dir):
-    result = spread.approx_stage_densities(spark, str(data_dir)).toPandas().sort_values("point")
+@pytest.mark.query("approx_stage_densities")
+def test_density_estimates(result, data_dir):
+    result = result.to_pandas().sort_values("point")
     curves = dict(list(result.groupby(["dataset", "life_stage", "feature"])))
     for stage, rows in load(data_dir, "train_readings").groupby(["dataset", "life_stage"]):
         for sensor in rows[SENSORS].columns[rows[SENSORS].nunique() > 1]:
@@ -106,12 +110,11 @@ def test_density_estimates(spark, data_dir):
     assert not curves
 
 
-def test_scatter_sample_is_fair_and_repeatable(spark, data_dir):
-    first = ageing.sensor_vs_rul_sample(spark, str(data_dir)).toArrow()
-    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        assert_same_rows(ageing.sensor_vs_rul_sample(spark, str(data_dir)), first)
-
-    samples = dict(list(first.to_pandas().sort_values("row_id").groupby(["dataset", "life_stage"])))
+@pytest.mark.query("sensor_vs_rul_sample")
+def test_scatter_sample_is_fair(result, data_dir):
+    samples = dict(
+        list(result.to_pandas().sort_values("row_id").groupby(["dataset", "life_stage"]))
+    )
     columns = ["unit_id", "cycle", "rul", "sensor_9", "sensor_21"]
     for stage, rows in load(data_dir, "train_readings").groupby(["dataset", "life_stage"]):
         sample = samples.pop(stage)
@@ -135,9 +138,9 @@ def bootstrap(rows: pd.DataFrame, sensor: str, replicates: int = 4000) -> np.nda
     return (n * sxy - sx * sy) / np.sqrt((n * sxx - sx**2) * (n * syy - sy**2))
 
 
-def test_correlation_intervals(spark, data_dir):
-    result = relations.rul_correlation_interval(spark, str(data_dir)).toArrow()
-    exact = relations.rul_correlation(spark, str(data_dir)).where("r IS NOT NULL").drop("rank")
+@pytest.mark.query("rul_correlation_interval")
+def test_correlation_intervals(result, data_dir):
+    exact = expected_by_sql("rul_correlation", data_dir).drop_columns("rank").drop_null()
     assert_same_rows(result.select(["dataset", "feature", "r"]), exact)
 
     datasets = dict(list(load(data_dir, "train_readings").dropna(subset="rul").groupby("dataset")))
@@ -150,7 +153,9 @@ def test_correlation_intervals(spark, data_dir):
     assert sum(close) >= 0.95 * len(close)
 
 
-def test_correlation_intervals_repeat_under_any_partitioning(spark, awkward_dir):
-    first = relations.rul_correlation_interval(spark, str(awkward_dir)).toArrow()
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        assert_same_rows(relations.rul_correlation_interval(spark, str(awkward_dir)), first)
+@pytest.mark.parametrize("query", [ageing.sensor_vs_rul_sample, relations.rul_correlation_interval])
+def test_random_draws_repeat_under_any_partitioning(spark, data_root, query):
+    first = query(spark, str(data_root / "sf0.01")).toArrow()
+    layout = {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 60}
+    with settings(spark, layout):
+        assert_same_rows(query(spark, str(data_root / "sf0.01")), first)

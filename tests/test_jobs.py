@@ -13,8 +13,9 @@ from fleetlife.jobs.loading import LabelTables, TelemetryTables, by_file, files_
 from fleetlife.jobs.merging import CurrentReadings
 from fleetlife.operators import correlation, lifecycle, outliers, signals
 from fleetlife.sources.commits import OutputFolder
+from fleetlife.sources.labels import read_rul_labels
 from fleetlife.sources.tables import read_table, train_readings
-from fleetlife.sources.telemetry import BadLineError, TelemetryFormat
+from fleetlife.sources.telemetry import BadLineError, TelemetryFormat, read_telemetry
 from fleetlife.sources.text import read_lines
 from tests.helpers import assert_same_rows, by_key, expected_by_sql, panel, settings
 
@@ -97,6 +98,15 @@ def test_a_strict_load_names_the_first_bad_line_and_stores_nothing(spark, tmp_pa
     assert not OutputFolder(spark, tmp_path / "out").commits
 
 
+def test_single_files_can_be_read_without_storing_them(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.txt": "7 1 0.5\nbad\n", "RUL_x.txt": "30 \n\n17 \n"})
+    with pytest.raises(BadLineError):
+        read_telemetry(spark, f"{folder}/a.txt")
+    readings = read_telemetry(spark, f"{folder}/a.txt", strict=False)
+    assert [row[:6] for row in readings.collect()] == [(1, "a.txt", 7, 1, 0.5, None)]
+    assert by_key(read_rul_labels(spark, folder), "unit_id", "rul") == {1: 30, 3: 17}
+
+
 def test_audit_report_after_a_stopped_run(spark, text_dir, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(reports.units, "cycle_count_summary", lambda readings: 1 / 0)
@@ -115,11 +125,9 @@ def test_degradation_report(spark, text_dir, awkward_dir, tmp_path):
 
     report = OutputFolder(spark, tmp_path).latest()
     readings = files_as_readings(report.read("readings"))
-    assert_same_rows(
-        report.read("sensor_correlation"), by_file(correlation.sensor_correlation(readings))
-    )
-    pairs = by_file(correlation.high_absolute_pairs(readings))
-    assert_same_rows(report.read("high_absolute_pairs").select(*pairs.columns), pairs)
+    for table in ("sensor_correlation", "cycle_correlation", "high_absolute_pairs"):
+        expected = by_file(getattr(correlation, table)(readings))
+        assert_same_rows(report.read(table).select(*expected.columns), expected)
     top = by_key(outliers.top_outlier_sensor(readings), "dataset", "feature")
     traced = report.read("top_outlier_trace").select("file_name", "unit_id", "feature").distinct()
     assert by_key(traced, "file_name", "unit_id", "feature") == {

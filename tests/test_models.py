@@ -11,20 +11,19 @@ from fleetlife.models.clusters import discover_regimes
 from fleetlife.models.curves import fit_wear_curves
 from fleetlife.models.health import HealthyBaseline
 from fleetlife.operators.survival import weibull_fit
-from fleetlife.queries import modelling, streams
 from fleetlife.sources import tables
 from tests import brute_force
 from tests.brute_force import REGIME, SENSORS, SETTINGS, UNIT, load, load_standardised, rms
 from tests.helpers import assert_same_rows, panel
 
 
-def run(query, spark, data_dir, *index) -> pd.DataFrame:
-    result = query(spark, str(data_dir)).toPandas()
-    return result.set_index(list(index), verify_integrity=True).sort_index()
+def indexed(result, *key: str) -> pd.DataFrame:
+    return result.to_pandas().set_index(list(key), verify_integrity=True).sort_index()
 
 
-def test_linear_model(spark, data_dir):
-    result = run(modelling.rul_linear_model, spark, data_dir, "dataset", "term")
+@pytest.mark.query("rul_linear_model")
+def test_linear_model(result, data_dir):
+    result = indexed(result, "dataset", "term")
     datasets = load_standardised(data_dir, "train_readings").dropna(subset="rul").groupby("dataset")
     assert len(result) == 22 * datasets.ngroups
     for dataset, rows in datasets:
@@ -38,8 +37,9 @@ def test_linear_model(spark, data_dir):
         assert (actual["coefficient"][SENSORS][(rows[SENSORS] == 0).all()] == 0).all()
 
 
-def test_cross_validation(spark, data_dir):
-    result = run(modelling.rul_cross_validation, spark, data_dir, "dataset", "penalty")
+@pytest.mark.query("rul_cross_validation")
+def test_cross_validation(result, data_dir):
+    result = indexed(result, "dataset", "penalty")
     splits = [load_standardised(data_dir, table) for table in ("train_readings", "test_readings")]
     expected = {}
     for dataset, rows in pd.concat(splits).dropna(subset="rul").groupby("dataset"):
@@ -59,8 +59,9 @@ def test_cross_validation(spark, data_dir):
     )
 
 
-def test_streamed_scores_use_the_batch_fit(spark, data_dir):
-    result = run(streams.stream_rul_scores, spark, data_dir, "message_id")["predicted_rul"]
+@pytest.mark.query("stream_rul_scores")
+def test_streamed_scores_use_the_batch_fit(result, data_dir):
+    result = indexed(result, "message_id")["predicted_rul"]
     train = load_standardised(data_dir, "train_readings").dropna(subset="rul")
     messages = load_standardised(data_dir, "reading_feed").drop_duplicates("message_id")
     assert len(result) == len(messages)
@@ -71,10 +72,9 @@ def test_streamed_scores_use_the_batch_fit(spark, data_dir):
         assert_allclose(result[rows["message_id"]], np.maximum(expected, 0), rtol=1e-8, atol=1e-6)
 
 
-def test_principal_components(spark, data_dir):
-    result = run(
-        modelling.sensor_principal_components, spark, data_dir, "dataset", "component", "feature"
-    )
+@pytest.mark.query("sensor_principal_components")
+def test_principal_components(result, data_dir):
+    result = indexed(result, "dataset", "component", "feature")
     n_components = 0
     for dataset, rows in load_standardised(data_dir, "train_readings").groupby("dataset"):
         covariance = np.cov(rows[SENSORS].T, ddof=0)
@@ -90,8 +90,9 @@ def test_principal_components(spark, data_dir):
     assert len(result) == len(SENSORS) * n_components
 
 
-def test_health_index(spark, data_dir):
-    result = run(modelling.health_index, spark, data_dir, "row_id")["health"]
+@pytest.mark.query("health_index")
+def test_health_index(result, data_dir):
+    result = indexed(result, "row_id")["health"]
     train = load_standardised(data_dir, "train_readings")
     assert len(result) == len(train)
     for _, rows in train.groupby("dataset"):
@@ -101,8 +102,9 @@ def test_health_index(spark, data_dir):
         assert np.nansum(health * (rows["cycle"] - rows["cycle"].mean())) <= 1e-9
 
 
-def test_anomaly_scores(spark, data_dir):
-    result = run(modelling.anomaly_scores, spark, data_dir, "row_id")["score"]
+@pytest.mark.query("anomaly_scores")
+def test_anomaly_scores(result, data_dir):
+    result = indexed(result, "row_id")["score"]
     healthy = load_standardised(data_dir, "train_readings").query("cycle <= 10")
     test = load_standardised(data_dir, "test_readings")
     assert len(result) == len(test)
@@ -136,8 +138,9 @@ def assert_maximum_likelihood(fit, failed: np.ndarray, censored: np.ndarray) ->
     assert np.exp(-((fit.b10_life / fit.scale) ** fit.shape)) == pytest.approx(0.9)
 
 
-def test_weibull_fit(spark, data_dir):
-    result = run(modelling.lifetime_weibull_fit, spark, data_dir, "dataset")
+@pytest.mark.query("lifetime_weibull_fit")
+def test_weibull_fit(result, data_dir):
+    result = indexed(result, "dataset")
     ages = [
         load(data_dir, table).groupby(UNIT, as_index=False)["cycle"].max().query("cycle >= 1")
         for table in ("train_readings", "test_readings")
@@ -173,8 +176,9 @@ def smallest_curve_error(p: np.ndarray, y: np.ndarray) -> float:
     return min(map(error, np.geomspace(0.1, 20, 300)))
 
 
-def test_wear_curves(spark, data_dir):
-    result = run(modelling.degradation_curve_fit, spark, data_dir, *UNIT)
+@pytest.mark.query("degradation_curve_fit")
+def test_wear_curves(result, data_dir):
+    result = indexed(result, *UNIT)
     rows = load(data_dir, "train_readings").dropna(subset=["unit_id", "sensor_11", *SETTINGS])
     rows = rows.query("cycle >= 1").eval("p = cycle / lifetime")
     rows["y"] = rows["sensor_11"] - rows.groupby(REGIME)["sensor_11"].transform("mean")
@@ -204,8 +208,9 @@ def test_wear_curve_of_a_history_longer_than_its_slices(spark):
     assert fit.rmse < 1e-7
 
 
-def test_operating_regimes(spark, data_dir):
-    result = run(modelling.operating_regimes, spark, data_dir, "regime")
+@pytest.mark.query("operating_regimes")
+def test_operating_regimes(result, data_dir):
+    result = indexed(result, "regime")
     settings = load(data_dir, "train_readings")[SETTINGS].dropna()
     points, centres = (
         ((table[SETTINGS] - settings.mean()) / settings.std(ddof=0)).to_numpy()
@@ -231,8 +236,9 @@ def test_fewer_distinct_settings_than_regimes(spark, values):
     assert assigned == [distinct.index(value) + 1 for value in values]
 
 
-def test_fault_modes(spark, data_dir):
-    result = run(modelling.fault_mode_clusters, spark, data_dir, *UNIT)
+@pytest.mark.query("fault_mode_clusters")
+def test_fault_modes(result, data_dir):
+    result = indexed(result, *UNIT)
     rows = load_standardised(data_dir, "train_readings").query("lifetime >= 20")
     ends = [rows.query(end).groupby(UNIT)[SENSORS].mean() for end in ("cycle <= 10", "rul < 10")]
     signatures = (ends[1] - ends[0]).dropna()
@@ -247,8 +253,9 @@ def test_fault_modes(spark, data_dir):
         assert cost <= 1.05 * brute_force.best_kmeans_cost(points, 2)
 
 
-def test_similar_units(spark, data_dir):
-    result = run(modelling.similar_units, spark, data_dir, *UNIT, "rank")
+@pytest.mark.query("similar_units")
+def test_similar_units(result, data_dir):
+    result = indexed(result, *UNIT, "rank")
 
     def profiles(table: str) -> pd.DataFrame:
         initial = load_standardised(data_dir, table).query("cycle <= 10")

@@ -25,7 +25,7 @@ from fleetlife.plans.matrices import PAIR, pair_comoments
 from fleetlife.plans.neighbours import nearest_neighbours
 from fleetlife.plans.quantiles import count_values, exact_quantiles
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, physical_plan, settings
+from tests.helpers import assert_same_rows, by_key, frame, physical_plan, settings
 
 few_examples = hypothesis_settings(
     max_examples=12,
@@ -127,7 +127,7 @@ VALUES = st.sampled_from([None, 0.0, -0.0, 2715.2, 2715.21]) | EIGHTHS
 @given(st.lists(st.lists(VALUES, min_size=1, max_size=40), min_size=1, max_size=8), st.floats(0, 1))
 def test_exact_quantiles_equal_numpy(spark, groups, prob):
     rows = [(key, x) for key, values in enumerate(groups) for x in values]
-    counts = count_values(spark.createDataFrame(rows, "key int, x double"), ["key"])
+    counts = count_values(frame(spark, rows, "key bigint, x double"), ["key"])
     with settings(spark, {sizing.CHUNK_ROWS: 4}):
         actual = by_key(exact_quantiles(counts, ["key"], {"q": prob}), "key", "q")
     expected = [pd.Series(values, dtype=float).quantile(prob) for values in groups]
@@ -138,7 +138,7 @@ def test_exact_quantiles_equal_numpy(spark, groups, prob):
 @given(st.lists(st.lists(VALUES, min_size=5, max_size=5), min_size=1, max_size=30))
 def test_pairwise_correlations_equal_pandas(spark, table):
     names = list("abcde")
-    rows = spark.createDataFrame(table, ", ".join(f"{name} double" for name in names))
+    rows = frame(spark, table, ", ".join(f"{name} double" for name in names))
     pairs = list(product(range(5), repeat=2))
     comoments = pair_comoments(rows.selectExpr("0 AS key", "*").coalesce(2), ["key"], names, pairs)
     actual = by_key(comoments.selectExpr(*PAIR, f"{PEARSON} AS r"), PAIR, "r")
@@ -148,19 +148,15 @@ def test_pairwise_correlations_equal_pandas(spark, table):
 
 def test_correlation_survives_a_huge_value_that_its_pair_does_not_hold(spark):
     table = [(1e15, None), *[(1e6 + x / 100, x % 7 + x / 10) for x in range(50)]]
-    rows = spark.createDataFrame(table, "a double, b double").selectExpr("0 AS key", "*")
+    rows = frame(spark, table, "a double, b double").selectExpr("0 AS key", "*")
     comoments = pair_comoments(rows.coalesce(1), ["key"], ["a", "b"], [(0, 1)])
     r = comoments.selectExpr(PEARSON).first()[0]
     assert r == pytest.approx(np.corrcoef(np.array(table[1:]).T)[0, 1], abs=1e-12)
 
 
 def as_points(spark, vectors: np.ndarray):
-    table = pd.DataFrame(
-        {"key": 0, "id": range(len(vectors)), "vector": vectors.tolist(), "weight": 1}
-    )
-    return spark.createDataFrame(
-        table, "key bigint, id bigint, vector array<double>, weight bigint"
-    )
+    rows = [(0, index, vector, 1) for index, vector in enumerate(vectors.tolist())]
+    return frame(spark, rows, "key bigint, id bigint, vector array<double>, weight bigint")
 
 
 def test_kmeans_on_more_points_than_its_sample_finds_a_rare_remote_cluster(spark):

@@ -29,6 +29,10 @@ def histories(data_dir):
     return load(data_dir, "test_readings").dropna(subset=["unit_id", "cycle"]).set_index("row_id")
 
 
+def ages(data_dir):
+    return histories(data_dir).groupby(UNIT)["cycle"].max().to_dict()
+
+
 def stored_quality(spark, folder):
     return OutputFolder(spark, f"{folder}/results").read("quality").toPandas()
 
@@ -86,20 +90,29 @@ def test_predictions_ignore_later_cycles_and_unit_numbers(splits):
     assert_same_rows(from_the_past.drop("unit_id"), from_everything.drop("unit_id"))
 
 
-def test_odd_units_all_get_a_remaining_life(spark, awkward_dir, as_if_huge):
-    ages = histories(awkward_dir).groupby(UNIT)["cycle"].max().to_dict()
-    units = modelling.rul_prediction(spark, str(awkward_dir)).toPandas().set_index(UNIT)
-    assert units["last_cycle"].to_dict() == ages and len(units) == len(ages)
+@pytest.mark.query("rul_prediction")
+def test_every_unit_gets_a_remaining_life(result, data_dir):
+    units = result.to_pandas().set_index(UNIT, verify_integrity=True)
+    assert units["last_cycle"].to_dict() == ages(data_dir)
     assert units["predicted_rul"].between(0, prognosis.MAX_RUL).all()
 
-    matches = modelling.trajectory_match_rul(spark, str(awkward_dir)).toPandas()
-    assert matches.groupby(UNIT)["last_cycle"].max().to_dict() == ages
-    assert set(matches["dataset"][~(matches["predicted_rul"] >= 0)]) == {"unseen"}
+
+@pytest.mark.query("trajectory_match_rul")
+def test_every_unit_of_a_known_dataset_gets_matches(result, data_dir):
+    matches = result.to_pandas()
+    assert matches.groupby(UNIT)["last_cycle"].max().to_dict() == ages(data_dir)
+    assert (matches["predicted_rul"] >= 0).equals(matches["dataset"] != "unseen")
+
+
+@pytest.mark.query("failure_warning")
+def test_every_reading_gets_a_warning(result, data_dir):
+    warnings = result.to_pandas()
+    assert sorted(warnings["row_id"]) == sorted(histories(data_dir).index)
+    assert warnings["probability"].between(0, 1).all()
 
 
-def test_odd_readings_all_get_a_warning_and_a_stage(spark, awkward_dir):
-    row_ids = sorted(histories(awkward_dir).index)
-    warnings = modelling.failure_warning(spark, str(awkward_dir)).toPandas()
-    assert sorted(warnings["row_id"]) == row_ids and warnings["probability"].between(0, 1).all()
-    stages = modelling.life_stage_prediction(spark, str(awkward_dir)).toPandas()
-    assert sorted(stages["row_id"]) == row_ids and stages["predicted_stage"].notna().all()
+@pytest.mark.query("life_stage_prediction")
+def test_every_reading_gets_a_stage(result, data_dir):
+    stages = result.to_pandas()
+    assert sorted(stages["row_id"]) == sorted(histories(data_dir).index)
+    assert stages["predicted_stage"].notna().all()

@@ -5,16 +5,14 @@ from __future__ import annotations
 import pytest
 
 from fleetlife.queries import sql
-from fleetlife.queries.catalog import all_queries
 from tests.helpers import assert_same_rows, expected_by_sql
 
-QUERIES = all_queries()
+QUERIES = [pytest.param(name, marks=pytest.mark.query(name)) for name in sql.statement_names()]
 
 # A z-score divides the summation error of three means by their spread, which can be tiny.
 TOLERANCES = {"stage_zscores": 1e-6}
 
 
-@pytest.mark.parametrize("name", sql.statement_names())
-def test_query_matches_its_statement(spark, data_dir, name):
-    actual = QUERIES[name](spark, str(data_dir))
-    assert_same_rows(actual, expected_by_sql(name, data_dir), TOLERANCES.get(name, 1e-9))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(result, data_dir, name):
+    assert_same_rows(result, expected_by_sql(name, data_dir), TOLERANCES.get(name, 1e-9))
