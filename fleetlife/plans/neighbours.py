@@ -1,22 +1,25 @@
 """Nearest neighbours within groups, without comparing all pairs.
 
 Each group's library is laid out on a grid along its principal axes, with a few hundred points
-per cell however large the group is. A query searches its own cell first. That bounds the
-distance of its k-th neighbour, and it then searches every other cell that comes within
-``reach`` times that bound. There is no limit on the number of cells: ``reach=1`` is an exact
-search, and smaller values skip the far corners, which seldom hold a neighbour.
+per cell however large the group is. A cell that turns out crowded gets a finer grid of its own.
+A query searches its own cell first. That bounds the distance of its k-th neighbour, and it then
+searches every other cell that comes within ``reach`` times that bound. There is no limit on the
+number of cells: ``reach=1`` is an exact search, and smaller values skip the far corners, which
+seldom hold a neighbour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetlife.functions.values import named
+from fleetlife.functions.values import named, number
 from fleetlife.plans.batches import Columns, Model, Vectors, expand_rows, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup, attach
@@ -24,7 +27,11 @@ from fleetlife.plans.matrices import gram_entries, gram_matrix, mean_and_covaria
 
 CELL_POINTS = 512
 
-# Crowded cells are compared in blocks of about this many points a side, in separate tasks.
+# A cell with this many times the intended points is crowded. Grids nest at most this deep.
+_CROWDED = 4
+_MAX_DEPTH = 8
+
+# Whatever is still crowded is compared in blocks of about this many points, in separate tasks.
 _BLOCK_POINTS = 2048
 
 _GRID_SCHEMA = "mean array<double>, axes array<double>, stds array<double>, slices array<int>"
@@ -43,33 +50,54 @@ def nearest_neighbours(
     Both tables have ``keys``, an integer ``id`` and a ``vector``. The result has ``keys``, the
     query's ``id``, ``neighbour_id``, ``distance`` and ``rank``; ties go to the smaller id.
     """
-    queries = materialize(queries.select(*keys, "id", "vector")).rows
+    cell, point = [*keys, "cell"], [*keys, "id", "vector", "0L AS cell"]
     # Of many equal points only the first k can be anyone's neighbours.
-    library = _first(library.select(*keys, "id", "vector"), [*keys, "vector"], "id", k).drop("rank")
-    library = materialize(library).rows
-
-    moments = gram_entries(Vectors.of(library, "vector"), keys)
-    fitted = solve_groups(moments, keys, lambda group: _fit_grid(group, cell_points), _GRID_SCHEMA)
-    grids = Lookup(fitted, keys)
-
-    def in_cells(points: DataFrame, vector: str, locate: Callable[..., Columns]) -> DataFrame:
-        located = Vectors.of(points, vector).apply(grids, library.columns, locate, "cell bigint")
-        return _blocks(materialize(located).rows, [*keys, "cell"])
+    distinct = _first(library.selectExpr(*point), [*keys, "vector"], "id", k).drop("rank")
+    grids, library = _build_index(distinct, cell, cell_points)
+    library_blocks = _blocks(library, cell)
 
-    library_blocks = in_cells(library, "vector", _home_cells)
-    at_home = _search(in_cells(queries, "vector", _home_cells), library_blocks, keys, k)
-    if grids.table.where("array_max(slices) > 1").isEmpty():
-        return _closest(at_home, keys, k)
+    queries = _descend(queries.selectExpr(*point), grids, "vector", _home_cells)
+    at_home = _closest(_search(_blocks(queries, cell), library_blocks, keys, k), keys, k)
+    if not grids:
+        return at_home
 
-    at_home = materialize(_closest(at_home, keys, k)).rows
+    at_home = materialize(at_home).rows
     bounds = at_home.where(f"rank = {k}").select(*keys, "id", "distance")
-    radius = f"coalesce(distance * {reach}, double('inf'))"
-    bounded = queries.join(bounds, [*keys, "id"], "left")
-    probes = in_cells(bounded, f"array_append(vector, {radius})", _other_cells)
-    elsewhere = _search(probes, library_blocks, keys, k)
+    radius = f"coalesce(distance * {number(reach)}, double('inf')) AS radius"
+    at_root = queries.join(bounds, [*keys, "id"], "left").selectExpr(*point, radius, "cell AS home")
+    probes = _descend(at_root, grids, "array_append(vector, radius)", _cells_within_radius)
+    elsewhere = _search(_blocks(probes.where("cell != home"), cell), library_blocks, keys, k)
     return _closest(at_home.drop("rank").unionByName(elsewhere), keys, k)
 
 
+def _build_index(
+    library: DataFrame, cell: Sequence[str], cell_points: int
+) -> tuple[list[Lookup], DataFrame]:
+    """The grids of each depth, and the library with every point in its finest cell."""
+    grids, library = [], materialize(library).rows
+    while len(grids) < _MAX_DEPTH:
+        limit = cell_points * (_CROWDED if grids else 1)
+        crowded = Lookup(library.groupBy(*cell).count().where(f"count > {limit}"), cell)
+        if crowded.n_rows == 0:
+            break
+        moments = gram_entries(Vectors.of(crowded.join(library, "left_semi"), "vector"), cell)
+        fitted = solve_groups(moments, cell, partial(_fit_grid, cell_points), _GRID_SCHEMA)
+        grids.append(Lookup(fitted, cell))
+        library = _descend(library, grids[-1:], "vector", _home_cells)
+    return grids, library
+
+
+def _descend(
+    points: DataFrame, grids: Sequence[Lookup], vector: str, locate: Callable[..., Columns]
+) -> DataFrame:
+    """Move points from each cell that has a grid into the ``part`` or parts that they fall in."""
+    for grid in grids:
+        parts = Vectors.of(points, vector).apply(grid, points.columns, locate, "part bigint")
+        finer = F.expr("if(part IS NULL, cell, xxhash64(cell, part))")
+        points = parts.withColumn("cell", finer).drop("part")
+    return materialize(points).rows
+
+
 def _first(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows per key. Spark applies such a limit in every task before it shuffles."""
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
@@ -120,7 +148,7 @@ def _compare_blocks(pair: pa.RecordBatch, k: int) -> Columns:
     }
 
 
-def _fit_grid(entries: pa.Table, cell_points: int) -> Columns:
+def _fit_grid(cell_points: int, entries: pa.Table) -> Columns:
     """Keep halving the widest slices until the cells are small enough."""
     gram = gram_matrix(entries)
     mean, covariance = mean_and_covariance(gram)
@@ -144,11 +172,11 @@ def _home_cells(grid: Model, vectors: np.ndarray) -> Columns:
     cell = np.zeros(len(vectors), dtype=np.int64)
     for coordinates, cuts in _sliced_axes(grid, vectors):
         cell = cell * (len(cuts) + 1) + np.searchsorted(cuts, coordinates)
-    return {"cell": cell}
+    return {"part": cell}
 
 
-def _other_cells(grid: Model, vectors_with_radius: np.ndarray) -> Columns:
-    """The cells besides its own that come within each vector's radius, found axis by axis."""
+def _cells_within_radius(grid: Model, vectors_with_radius: np.ndarray) -> Columns:
+    """The cells that come within each vector's radius, found axis by axis."""
     vectors, radius = vectors_with_radius[:, :-1], vectors_with_radius[:, -1]
     source, cell, budget = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), radius**2
     for coordinates, cuts in _sliced_axes(grid, vectors):
@@ -161,5 +189,4 @@ def _other_cells(grid: Model, vectors_with_radius: np.ndarray) -> Columns:
         gap = x[parent] - np.clip(x[parent], edges[index], edges[index + 1])
         source, budget = source[parent], budget[parent] - gap**2
         cell = cell[parent] * (len(cuts) + 1) + index
-    away = cell != _home_cells(grid, vectors)["cell"][source]
-    return {"source": source[away], "cell": cell[away]}
+    return {"source": source, "part": cell}

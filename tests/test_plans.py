@@ -22,7 +22,7 @@ from fleetlife.plans.chunks import EARLIER_ROWS, split_groups
 from fleetlife.plans.kmeans import kmeans
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.matrices import PAIR, pair_comoments
-from fleetlife.plans.neighbours import nearest_neighbours
+from fleetlife.plans.neighbours import _build_index, nearest_neighbours
 from fleetlife.plans.quantiles import count_values, exact_quantiles
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, frame, physical_plan, settings
@@ -185,6 +185,15 @@ def test_neighbour_search_with_full_reach_is_exact(spark):
     assert list(found.orderBy("id", "rank").toPandas()["neighbour_id"]) == list(expected.ravel())
 
 
+def test_a_tight_clump_is_not_searched_as_one_cell(spark):
+    rng = np.random.default_rng(0)
+    vectors = np.vstack([rng.normal(size=(4000, 3)), 0.7 + rng.normal(size=(2000, 3)) / 1e4])
+    library = as_points(spark, vectors).selectExpr("*", "0L AS cell")
+    grids, placed = _build_index(library, ["key", "cell"], 32)
+    assert len(grids) > 1
+    assert placed.groupBy("cell").count().agg(F.max("count")).first()[0] <= 4 * 32
+
+
 def test_neighbour_search_with_short_reach_stays_close(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(60_400, 14)) + rng.normal(size=(60_400, 1))
