@@ -33,12 +33,13 @@ class Commit:
     def __init__(self, spark: SparkSession, path: str, manifest: dict | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         if manifest is not None:
             self.manifest = manifest
 
     @cached_property
     def manifest(self) -> dict:
-        """``schemas`` by table name, beside the writer's notes."""
+        """Its ``number``, the last streamed ``batch_id``, the ``schemas`` and any notes."""
         return json.loads(_Files(self.spark).read(f"{self.path}/{_MANIFEST}"))
 
     def schema(self, table: str) -> T.StructType:
@@ -90,10 +91,13 @@ class OutputFolder:
         self.commits = [Commit(spark, f"{self.path}/{name}") for name in sorted(complete)]
 
     @contextmanager
-    def new_commit(self, **notes: object) -> Iterator[Commit]:
+    def new_commit(self, batch_id: int | None = None, **notes: object) -> Iterator[Commit]:
         """A commit to write into, which becomes visible if the block ends without an error."""
-        name = f"commit={len(self.commits):012d}_{uuid.uuid4().hex[:8]}"
-        commit = Commit(self.spark, f"{self.path}/{name}", {"schemas": {}, **notes})
+        number = self._last("number") + 1
+        batch_id = self._last("batch_id") if batch_id is None else batch_id
+        manifest = {"number": number, "batch_id": batch_id, "schemas": {}, **notes}
+        name = f"commit={number:012d}_{uuid.uuid4().hex[:8]}"
+        commit = Commit(self.spark, f"{self.path}/{name}", manifest)
         yield commit
         _Files(self.spark).publish(f"{commit.path}/{_MANIFEST}", json.dumps(commit.manifest))
         self.commits.append(commit)
@@ -122,8 +126,10 @@ class OutputFolder:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream already committed this micro-batch, or a later one."""
-        ids = (commit.manifest.get("batch_id") for commit in reversed(self.commits))
-        return next((last >= batch_id for last in ids if last is not None), False)
+        return self._last("batch_id") >= batch_id
+
+    def _last(self, counter: str) -> int:
+        return self.latest().manifest[counter] if self.commits else -1
 
 
 class _Files:

@@ -52,17 +52,24 @@ class KeyedTables:
         """Insert or replace rows, given at most once per key, in all of the tables."""
         if self.exists:
             self._compact_small_commits()
-        self._commit(changes, self._live_numbers() if self.exists else [], batch_id)
+        self._commit(changes, self._live_commits() if self.exists else [], batch_id)
 
     def compact(self) -> None:
         """Rewrite the tables as one commit, which other tools can read as plain Parquet."""
         self._compact_from(0)
 
-    def _live_numbers(self) -> list[int]:
-        return [*self.folder.latest().manifest["builds_on"], len(self.folder.commits) - 1]
+    def superseded(self) -> list[str]:
+        """The paths of commits that compaction has replaced, which are safe to expire."""
+        live = self._live_commits()
+        return [commit.path for commit in self.folder.commits if commit not in live]
 
     def _live_commits(self) -> list[Commit]:
-        return [self.folder.commits[number] for number in self._live_numbers()]
+        latest = self.folder.latest()
+        names = {*latest.manifest["builds_on"], latest.name}
+        live = [commit for commit in self.folder.commits if commit.name in names]
+        if len(live) < len(names):
+            raise FileNotFoundError(f"{latest.path} builds on commits that are gone")
+        return live
 
     def _combine(self, table: str, commits: Sequence[Commit], matching: Lookup | None) -> DataFrame:
         parts = [commit.read(table) for commit in commits]
@@ -84,23 +91,25 @@ class KeyedTables:
 
     def _compact_small_commits(self) -> None:
         """Merge from the oldest commit that the later ones outweigh, so rewrites stay rare."""
-        if len(self._live_numbers()) < _MAX_UNCOMPACTED:
+        live = self._live_commits()
+        if len(live) < _MAX_UNCOMPACTED:
             return
-        sizes = [commit.n_bytes() for commit in self._live_commits()]
+        sizes = [commit.n_bytes() for commit in live]
         for start, size in enumerate(sizes[:-1]):
             if size <= sum(sizes[start + 1 :]):
                 self._compact_from(start)
                 return
 
     def _compact_from(self, start: int) -> None:
-        commits = self._live_commits()[start:]
-        merged = {table: self._combine(table, commits, None) for table in self.keys}
-        self._commit(merged, self._live_numbers()[:start], None)
+        live = self._live_commits()
+        merged = {table: self._combine(table, live[start:], None) for table in self.keys}
+        self._commit(merged, live[:start], None)
 
     def _commit(
-        self, tables: dict[str, DataFrame], builds_on: list[int], batch_id: int | None
+        self, tables: dict[str, DataFrame], builds_on: Sequence[Commit], batch_id: int | None
     ) -> None:
         if tables.keys() != self.keys.keys():
             raise ValueError(f"expected rows for {sorted(self.keys)}, got {sorted(tables)}")
-        with self.folder.new_commit(builds_on=builds_on, batch_id=batch_id) as commit:
+        names = [commit.name for commit in builds_on]
+        with self.folder.new_commit(batch_id, builds_on=names) as commit:
             commit.write_all(**tables)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from fleetlife.sources.commits import OutputFolder
@@ -28,6 +31,30 @@ def test_a_failed_run_leaves_the_previous_output_in_place(spark, tmp_path):
     assert before.items() <= files_in(tmp_path).items()
 
 
+def copy_without(folder, expired, target):
+    names = [Path(path).name for path in expired]
+    return shutil.copytree(folder, target, ignore=shutil.ignore_patterns(*names))
+
+
+def test_a_folder_keeps_working_after_old_commits_expire(spark, tmp_path):
+    tables = KeyedTables(spark, tmp_path / "all", t=["id"])
+    for batch_id in range(3):
+        tables.upsert(batch_id, t=spark.range(batch_id, 4).selectExpr("id", f"{batch_id} AS v"))
+    incomplete = copy_without(
+        tmp_path / "all", [tables.folder.commits[0].path], tmp_path / "broken"
+    )
+    with pytest.raises(FileNotFoundError, match="commits that are gone"):
+        KeyedTables(spark, incomplete, t=["id"]).read("t")
+
+    tables.compact()
+    kept = copy_without(tmp_path / "all", tables.superseded(), tmp_path / "kept")
+    KeyedTables(spark, kept, t=["id"]).upsert(t=spark.range(3, 4).selectExpr("id", "9 AS v"))
+    tables = KeyedTables(spark, kept, t=["id"])
+    assert by_key(tables.read("t"), "id", "v") == {0: 0, 1: 1, 2: 2, 3: 9}
+    assert len(tables.folder.commits) == 2
+    assert tables.folder.has_batch(2) and not tables.folder.has_batch(3)
+
+
 def test_reading_a_folder_without_commits_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been committed"):
         KeyedTables(spark, tmp_path / "absent", t=["id"]).read("t")
@@ -47,7 +74,7 @@ def test_upserts_and_compaction_keep_the_newest_row_of_each_key(spark, tmp_path)
     assert by_key(tables.read("t"), "id", "v") == expected
     builds_on = tables.folder.latest().manifest["builds_on"]
     assert len(builds_on) < 9, "small commits are merged"
-    assert builds_on[0] == 0, "the bulk is not rewritten"
+    assert builds_on[0] == tables.folder.commits[0].name, "the bulk is not rewritten"
 
     tables.compact()
     assert by_key(spark.read.parquet(f"{tables.folder.latest().path}/t"), "id", "v") == expected
