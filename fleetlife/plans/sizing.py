@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.fleetlife.broadcastBytes"
 CHUNK_ROWS = "spark.fleetlife.chunkRows"
@@ -12,7 +13,7 @@ CHUNK_ROWS = "spark.fleetlife.chunkRows"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The large groups of one table are cut at no more than this many places.
-MAX_CUTS = 32_768
+MAX_CUTS = 131_072
 
 # A table this small sorts in one task sooner than its large groups could be found.
 SMALL_TABLE_ROWS = 250_000
@@ -31,6 +32,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread_if_few(rows: DataFrame, *by: str) -> DataFrame:
+    """Repartition a scan that would leave cores idle, before costly work on each of its rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *map(F.expr, by))
+
+
 def chunk_rows(spark: SparkSession, n_rows: int) -> int:
     """How many rows of one group belong together, in a table of ``n_rows``.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import name_at, named, text
+from fleetlife.plans.sizing import spread_if_few
 from fleetlife.schema import COUNTERS, MEASUREMENTS, as_readings
 from fleetlife.sources.text import read_lines
 
@@ -50,7 +51,9 @@ class TelemetryFormat:
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """``file_name``, ``line_no`` and the typed fields of every valid line."""
-        valid = lines.where(f"{self._outcome()} = 'accepted'")
+        # Neighbouring lines stay together, so that per-unit aggregates still shrink in each task.
+        spread = spread_if_few(lines, "file_name", "line_no DIV 512")
+        valid = spread.where(f"{self._outcome()} = 'accepted'")
         fields = [
             f"bigint(nullif(get(tokens, {i}), 'NaN')) AS {name}"
             if name in COUNTERS

@@ -111,7 +111,8 @@ def _train_rows(rng) -> list[tuple]:
     rows += _history(rng, "Mixed", 1, [1])
     rows += _history(rng, "keyless", None, [1, 2, None])
     rows += [("empty", 1, cycle, *[None] * 24) for cycle in range(1, 25)]
-    return rows + rows[::17] + [rows[3]] * 60
+    other_zero = tuple(-x if isinstance(x, float) and x == 0 else x for x in rows[3])
+    return rows + rows[::17] + [rows[3]] * 60 + [other_zero]
 
 
 def _test_rows(rng) -> list[tuple]:

@@ -76,6 +76,12 @@ def test_an_empty_delivery_gives_an_empty_table(spark, awkward_dir, tmp_path, jo
     assert job(spark, str(tmp_path / "output")).catch_up(stream).isEmpty()
 
 
+def test_without_any_history_nothing_raises_an_alert(spark, awkward_dir, tmp_path):
+    fences = fence_lookup(train_readings(spark, str(awkward_dir)).where("row_id < 0"))
+    stream = stream_table(spark, str(awkward_dir), "reading_feed")
+    assert OutlierAlerts(spark, str(tmp_path), fences).catch_up(stream).isEmpty()
+
+
 def test_a_correction_rewrites_only_its_neighbours(spark, tmp_path):
     def messages(cycles, message_id, value):
         return cycles.selectExpr(
