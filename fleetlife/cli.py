@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import predicting, reports
@@ -66,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = options.run(build_session(f"fleetlife {options.command}"), options)
-    except (BadLineError, FileNotFoundError) as error:
+    except (AnalysisException, BadLineError, FileNotFoundError) as error:
         sys.exit(f"fleetlife: {error}")
     result.show(options.rows, truncate=40)
 

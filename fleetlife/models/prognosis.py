@@ -22,9 +22,9 @@ from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages, remaining_lif
 from fleetlife.functions.values import array, clip, named
 from fleetlife.models.linear import LinearModel, solve_ridge
 from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
+from fleetlife.operators.signals import histories
 from fleetlife.plans.batches import Columns, as_matrix, solve_groups
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import HISTORY_ORDER, IDENTITY, UNIT
 from fleetlife.sources.commits import OutputFolder
@@ -78,7 +78,7 @@ class ConditionModel:
             return f"coalesce({' + '.join(products)}, 0D)"
 
         outputs = array(output(index * len(terms)) for index in range(n_outputs))
-        conditions = _with_condition(wear_scores(readings, self.wear))
+        conditions = _conditions(readings, self.wear)
         return self.heads.join(conditions).selectExpr(*IDENTITY, f"{outputs} AS outputs")
 
 
@@ -126,8 +126,10 @@ def predict_life_stage(
     return outputs.selectExpr(*IDENTITY, f"{stage} AS predicted_stage")
 
 
-def _with_condition(wear: DataFrame) -> DataFrame:
-    chunks = split_groups(materialize(wear), UNIT, HISTORY_ORDER, before=_LONG_TERM_ROWS - 1)
+def _conditions(readings: DataFrame, wear: LinearModel) -> DataFrame:
+    chunks = histories(readings, before=_LONG_TERM_ROWS - 1).mapped(
+        IDENTITY, lambda rows, keep: wear_scores(rows, wear, keep)
+    )
 
     def trailing_mean(n_rows: int) -> str:
         return f"avg(wear) {chunks.over(f'ROWS BETWEEN {n_rows - 1} PRECEDING AND CURRENT ROW')}"
@@ -140,14 +142,14 @@ def _with_condition(wear: DataFrame) -> DataFrame:
         rise=clip("2 * coalesce(recent - long_term, 0D)", -1, 1),
         age=f"2 - 2 / (1 + greatest(cycle, 0) / {_TYPICAL_AGE})",
     )
-    return means.result().select(*wear.columns, *condition)
+    return means.result().select(*IDENTITY, *condition)
 
 
 def _fit(train: DataFrame, target: str, fit: Fit, is_class: bool) -> ConditionModel:
     units = training_units(train)
     wear = fit_wear_model(train, units)
     examples = (
-        units.join(_with_condition(wear_scores(train, wear)))
+        units.join(materialize(_conditions(train, wear)).rows)
         .selectExpr("*", f"{target} AS target")
         .where("target IS NOT NULL")
     )

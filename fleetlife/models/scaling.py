@@ -52,15 +52,18 @@ class RegimeScaler:
         regimes = to_arrays(stats.dropna(subset=keys), keys, "means", "inverse_stds")
         return cls(Lookup(regimes, keys), tuple(sensors), tuple(settings), limit)
 
-    def z_vectors(self, readings: DataFrame, *extra: str) -> Vectors:
-        """Each reading's z-scores, followed by the values of some ``extra`` SQL expressions."""
+    def z_vectors(self, readings: DataFrame, *extra: str, missing: float = 0.0) -> Vectors:
+        """Each reading's z-scores, followed by the values of some ``extra`` SQL expressions.
+
+        ``missing`` stands in where there is no value or no known regime.
+        """
         n_sensors, limit = len(self.sensors), self.limit or np.inf
 
         def standardise(regime: Model | None, values: np.ndarray) -> np.ndarray:
             x = values[:, :n_sensors]
-            means, factors = (regime["means"], regime["inverse_stds"]) if regime else (0.0, 0.0)
-            z = np.clip(np.where(np.isfinite(x), x - means, 0.0) * factors, -limit, limit)
-            return np.hstack([z, values[:, n_sensors:]])
+            means, factors = (regime["means"], regime["inverse_stds"]) if regime else (np.nan, 0.0)
+            z = np.clip(np.where(np.isfinite(x), x - means, np.nan) * factors, -limit, limit)
+            return np.hstack([np.where(np.isnan(z), missing, z), values[:, n_sensors:]])
 
         raw = Vectors.of(with_regime(readings, self.settings), vector_of([*self.sensors, *extra]))
         return raw.converted(self.regimes, standardise)
@@ -68,7 +71,7 @@ class RegimeScaler:
     def z_values(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``position`` and ``z`` for every reading and sensor."""
         joined = self.regimes.join(with_regime(readings, self.settings))
-        z = "coalesce((x - means[position]) * inverse_stds[position], 0D)"
+        z = "coalesce((x - get(means, position)) * get(inverse_stds, position), 0D)"
         if self.limit is not None:
             z = clip(z, -self.limit, self.limit)
         values = to_long(joined, self.sensors, [*keep, "means", "inverse_stds"])

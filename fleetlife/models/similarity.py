@@ -52,7 +52,8 @@ def similar_units(
         means = values.groupBy(*UNIT, "position").agg(*named(vector="avg(z)"))
         return to_arrays(means, UNIT, "vector").withColumnRenamed("unit_id", "id")
 
-    neighbours = nearest_neighbours(profiles(test), profiles(train), ["dataset"], k, reach)
+    library = materialize(profiles(train)).rows
+    neighbours = nearest_neighbours(profiles(test), library, ["dataset"], k, reach)
     return _with_neighbour_lifetime(neighbours, train).selectExpr(
         "dataset", "id AS unit_id", "rank", "neighbour_id", "lifetime", "distance"
     )

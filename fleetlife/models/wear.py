@@ -42,9 +42,11 @@ def fit_wear_model(
     return fit_ridge(rows.selectExpr("*", worn), scaler, "worn", weight="weight")
 
 
-def wear_scores(readings: DataFrame, model: LinearModel) -> DataFrame:
+def wear_scores(
+    readings: DataFrame, model: LinearModel, keep: Sequence[str] = IDENTITY
+) -> DataFrame:
     """The ``wear`` of each reading in a history; null without its settings or a model."""
     has_settings = f"{all_finite(model.scaler.settings)} AS has_settings"
     rows = readings.where(IN_HISTORY).selectExpr("*", has_settings)
-    scored = model.predict(rows, "wear", [*IDENTITY, "has_settings"])
-    return scored.selectExpr(*IDENTITY, "if(has_settings, wear, NULL) AS wear")
+    scored = model.predict(rows, "wear", [*keep, "has_settings"])
+    return scored.selectExpr(*keep, "if(has_settings, wear, NULL) AS wear")

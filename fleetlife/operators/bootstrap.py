@@ -69,7 +69,7 @@ def rul_correlation_interval(
         .agg(*named(ends=f"percentile(r, array({number(tail)}, {number(1 - tail)}))"))
     )
     return (
-        overall.join(intervals)
+        overall.join(intervals, identity=_FEATURE)
         .where("r IS NOT NULL")
         .selectExpr(
             "dataset",

@@ -125,7 +125,7 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = CURVE_POI
     std = f"sqrt(try_divide({moments.weighted_scatter('x', 'x')}, sum(n) - 1))"
     spreads = counts.groupBy(*by).agg(*named(n_values="sum(n)", a="min(x)", b="max(x)", std=std))
     curves = curve_lookup(spreads, by)
-    kernels = curves.join(counts, "inner").selectExpr("*", "bandwidth AS width")
+    kernels = curves.join(counts, "inner").selectExpr("*", "x AS kernel", "bandwidth AS width")
     return sum_kernels(kernels, curves, points)
 
 
@@ -140,7 +140,8 @@ def sum_kernels(
 ) -> DataFrame:
     """Add up Gaussians of weight ``n``, centre ``x`` and ``width`` on each curve's points.
 
-    A kernel visits only the points within its reach, and bandwidths narrow as data grows.
+    The column ``kernel`` tells a curve's kernels apart. Each visits only the points within its
+    reach, and bandwidths narrow as data grows.
     """
     if points < 2:
         raise ValueError("a curve needs at least two points")
@@ -151,7 +152,7 @@ def sum_kernels(
     distance = f"try_divide({at_point} - x, width)"
     # Few kernels make much work, so Spark must not merge their partitions by size.
     sums = (
-        kernels.repartition(parallelism(kernels.sparkSession), *curves.keys, "x")
+        kernels.repartition(parallelism(kernels.sparkSession), *curves.keys, "kernel")
         .selectExpr("*", f"explode(sequence(int({first_near}), int({last_near}))) AS point")
         .selectExpr(*curves.keys, "point", "try_divide(n, width) AS height", f"{distance} AS z")
         .groupBy(*curves.keys, "point")

@@ -14,13 +14,14 @@ from fleetlife.functions.ranking import rank_in_dataset
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages
 from fleetlife.functions.values import array, named, number
 from fleetlife.operators.lifecycle import STAGE, with_life_stage
+from fleetlife.operators.regimes import regime_columns, with_regime
 from fleetlife.operators.units import unit_ages
 from fleetlife.plans.checkpoints import Materialized, materialize
 from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.features import feature_name, per_feature, to_arrays, to_long
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.plans.quantiles import count_values, exact_quantiles
-from fleetlife.schema import SENSORS, UNIT, UNIT_CYCLE
+from fleetlife.schema import SENSORS, SETTINGS, UNIT, UNIT_CYCLE
 
 IQR_MULTIPLE = 1.5
 
@@ -80,7 +81,7 @@ def outlying_values(
     rows: DataFrame, fences: Lookup, keep: Sequence[str], sensors: Sequence[str] = SENSORS
 ) -> DataFrame:
     """One row per value ``x`` outside its fences, with its ``side`` and the ``fence`` crossed."""
-    lower, upper = "lower_bound[position]", "upper_bound[position]"
+    lower, upper = "get(lower_bound, position)", "get(upper_bound, position)"
     return (
         to_long(fences.join(rows), sensors, [*keep, "lower_bound", "upper_bound"])
         .where(f"{is_below(lower)} OR {is_above(upper)}")
@@ -97,28 +98,13 @@ def outlying_values(
 def outlier_summary(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, k: float = IQR_MULTIPLE
 ) -> DataFrame:
-    """Quartiles, ``n_outliers``, ``pct`` and ``rank`` per dataset and sensor, from one scan.
+    """Quartiles, ``n_outliers``, ``pct`` and ``rank`` per dataset and sensor.
 
     ``pct`` is a share of all the dataset's rows, those lacking the sensor included.
     """
-    counts = _value_counts(readings, sensors)
-    outside = f"{is_below('lower_bound')} OR {is_above('upper_bound')}"
-    totals = named(
-        q1="max(q1)", q3="max(q3)", n_outliers=f"sum(if({outside}, n, 0))", n_rows="sum(n_rows)"
-    )
-    return (
-        attach(counts.rows, _fences(counts, k), _FEATURE)
-        .groupBy(*_FEATURE)
-        .agg(*totals)
-        .selectExpr(
-            "dataset",
-            feature_name(sensors),
-            "q1",
-            "q3",
-            "n_outliers",
-            "100D * n_outliers / n_rows AS pct",
-            f"{rank_in_dataset('n_outliers', descending=True)} AS rank",
-        )
+    rank = rank_in_dataset("n_outliers", descending=True)
+    return _count_outliers(readings, ["dataset"], sensors, k).selectExpr(
+        "dataset", "feature", "q1", "q3", "n_outliers", "pct", f"{rank} AS rank"
     )
 
 
@@ -144,6 +130,22 @@ def top_outlier_sensor(
     return top.select("dataset", "feature", "n_outliers")
 
 
+def regime_outlier_counts(
+    readings: DataFrame,
+    sensors: Sequence[str] = SENSORS,
+    k: float = IQR_MULTIPLE,
+    settings: Sequence[str] = SETTINGS,
+) -> DataFrame:
+    """Quartiles and outliers within each operating regime.
+
+    Fences over a mix of regimes are so wide that they catch next to nothing.
+    """
+    regime = ["dataset", *regime_columns(settings)]
+    rows = with_regime(readings, settings).dropna(subset=regime)
+    counts = _count_outliers(rows, regime, sensors, k)
+    return counts.select(*regime, "feature", "n_rows", "q1", "q3", "n_outliers", "pct")
+
+
 def outliers_by_stage(
     readings: DataFrame,
     sensors: Sequence[str] = SENSORS,
@@ -157,8 +159,8 @@ def outliers_by_stage(
         STAGE,
         sensors,
         n_rows="count(1)",
-        n_low=f"count_if({is_below('lower_bound[position]')})",
-        n_high=f"count_if({is_above('upper_bound[position]')})",
+        n_low=f"count_if({is_below('get(lower_bound, position)')})",
+        n_high=f"count_if({is_above('get(upper_bound, position)')})",
     )
     return counts.selectExpr(
         "dataset",
@@ -183,11 +185,11 @@ def outlier_episodes(
     outliers = outlying_values(in_history, fence_lookup(readings, sensors, k), UNIT_CYCLE, sensors)
     signal = [*UNIT, "position"]
     cycles = outliers.groupBy(*signal, "cycle").agg(
-        *named(n_outliers="count(1)", peak_excess="max(abs(x - fence))", one="1")
+        *named(n_outliers="count(1)", peak_excess="max(abs(x - fence))")
     )
     # Consecutive cycles keep a fixed distance from their own count.
-    numbered = split_groups(materialize(cycles), signal, ["cycle"]).with_running_sums("one")
-    by_episode = numbered.result().groupBy(*signal, *named(episode="cycle - one_before"))
+    numbered = split_groups(materialize(cycles), signal, ["cycle"]).with_row_index()
+    by_episode = numbered.result().groupBy(*signal, *named(episode="cycle - row_index"))
     episodes = by_episode.agg(
         *named(
             first_cycle="min(cycle)",
@@ -207,9 +209,28 @@ def outlier_episodes(
     )
 
 
-def _value_counts(readings: DataFrame, sensors: Sequence[str]) -> Materialized:
-    return count_values(to_long(readings, sensors, ["dataset"]), _FEATURE)
+def _value_counts(
+    readings: DataFrame, sensors: Sequence[str], by: Sequence[str] = ("dataset",)
+) -> Materialized:
+    return count_values(to_long(readings, sensors, by), [*by, "position"])
+
 
+def _fences(counts: Materialized, k: float, keys: Sequence[str] = _FEATURE) -> DataFrame:
+    return with_bounds(exact_quantiles(counts, keys, {"q1": 0.25, "q3": 0.75}), k)
 
-def _fences(counts: Materialized, k: float) -> DataFrame:
-    return with_bounds(exact_quantiles(counts, _FEATURE, {"q1": 0.25, "q3": 0.75}), k)
+
+def _count_outliers(
+    readings: DataFrame, by: Sequence[str], sensors: Sequence[str], k: float
+) -> DataFrame:
+    """The value counts that give the quartiles also give the outliers, so one scan is enough."""
+    keys, counts = [*by, "position"], _value_counts(readings, sensors, by)
+    outside = f"{is_below('lower_bound')} OR {is_above('upper_bound')}"
+    totals = named(
+        q1="max(q1)", q3="max(q3)", n_outliers=f"sum(if({outside}, n, 0))", n_rows="sum(n_rows)"
+    )
+    return (
+        attach(counts.rows, _fences(counts, k, keys), keys)
+        .groupBy(*keys)
+        .agg(*totals)
+        .selectExpr("*", feature_name(sensors), "100D * n_outliers / n_rows AS pct")
+    )

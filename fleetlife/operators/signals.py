@@ -17,8 +17,8 @@ from fleetlife.functions.values import IN_HISTORY, array, finite, named, number
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import Chunks, split_groups
-from fleetlife.plans.features import feature_name, per_feature, to_arrays
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.features import feature_name, per_feature
+from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.schema import HISTORY_ORDER, IDENTITY, SENSORS, UNIT
 
 SMOOTHED_SENSOR = "sensor_15"
@@ -118,8 +118,9 @@ def degradation_onset(
         f"AND abs(smoothed - initial_mean) > {number(noise_multiple)} * noise"
     )
     onset = f"min(if({has_left}, cycle, NULL))"
+    baselines = Lookup(noise, ["dataset"]).join(levels, identity=UNIT)
     return (
-        attach(trace, attach(levels, noise, ["dataset"]), UNIT)
+        attach(trace, baselines, UNIT)
         .groupBy(*UNIT)
         .agg(
             *named(
@@ -147,24 +148,24 @@ def stuck_sensor_runs(
     return reduce(DataFrame.unionByName, runs)
 
 
-def _varying_sensors(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Per dataset, a bit mask ``varying`` of the sensors with a value between their extremes."""
-    extremes = per_feature(rows, ["dataset"], sensors, lowest="min(x)", highest="max(x)")
-    bounded = attach(rows, to_arrays(extremes, ["dataset"], "lowest", "highest"), ["dataset"])
-    between = "bool_or(x > lowest[position] AND x < highest[position])"
-    flags = per_feature(bounded, ["dataset"], sensors, varies=between)
-    mask = "bit_or(shiftleft(bigint(varies), position))"
-    return flags.groupBy("dataset").agg(*named(varying=mask))
+def varying_sensors(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Lookup:
+    """Per dataset, an array ``varies`` of whether each sensor takes more than two values.
+
+    The smallest theta sketch is enough, as it counts exactly up to 16.
+    """
+    flags = array(f"theta_sketch_estimate(theta_sketch_agg({finite(x)}, 4)) > 2" for x in sensors)
+    by_dataset = readings.where(IN_HISTORY).groupBy("dataset").agg(*named(varies=flags))
+    return Lookup(by_dataset, ["dataset"])
 
 
 def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
-    """The first and last row of every long run, with the row's place ``one_before`` in its unit.
+    """The first and last row of every long run, with its ``row_index`` in the unit.
 
     One bit per sensor says whether a row repeats the row before, so a handful of window
     functions on that mask find the runs of all sensors at once.
     """
     span = min_rows - 1
-    chunks = histories(rows.selectExpr(*IDENTITY, *sensors, "1 AS one"), span, span)
+    chunks = histories(rows.select(*IDENTITY, *sensors), span, span)
     # The difference between infinities or NaNs is NaN, so they repeat nothing.
     bits = [f"if({difference(chunks, x)} = 0, {1 << bit}L, 0L)" for bit, x in enumerate(sensors)]
     marked = chunks.with_columns(repeats=" | ".join(bits))
@@ -175,27 +176,27 @@ def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFra
         starts=f"coalesce(~repeats & bit_and(repeats) {ahead} & {last_ahead}, 0)",
         stops=f"bit_and(repeats) {behind} & ~lead(repeats, 1, 0) {chunks.over()}",
     )
-    placed = ends.with_running_sums("one").result()
+    placed = ends.with_row_index().result()
     return (
-        attach(placed, _varying_sensors(rows, sensors), ["dataset"])
-        .where("(starts | stops) & varying != 0")
+        varying_sensors(rows, sensors)
+        .join(placed.where("starts | stops != 0"))
         .selectExpr("*", f"posexplode({array(sensors)}) AS (position, value)")
-        .where("bit_get((starts | stops) & varying, position) = 1")
+        .where("bit_get(starts | stops, position) = 1 AND get(varies, position)")
         .selectExpr(
             *IDENTITY,
             "position",
             "value",
-            "one_before",
+            "row_index",
             "bit_get(starts, position) = 1 AS is_start",
         )
     )
 
 
 def _pair_run_ends(ends: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    chunks = split_groups(materialize(ends), [*UNIT, "position"], ["one_before"], after=1)
+    chunks = split_groups(materialize(ends), [*UNIT, "position"], ["row_index"], after=1)
     paired = chunks.with_columns(
         last_cycle=f"lead(cycle) {chunks.over()}",
-        n_rows=f"lead(one_before) {chunks.over()} - one_before + 1",
+        n_rows=f"lead(row_index) {chunks.over()} - row_index + 1",
     ).result()
     return paired.where("is_start").selectExpr(
         *UNIT,

@@ -50,15 +50,15 @@ def approx_outlier_counts(
     )
     bounds = outliers.with_bounds(quartiles, k)
     fences = to_arrays(bounds, ["dataset"], "q1", "q3", "lower_bound", "upper_bound")
-    below = outliers.is_below("lower_bound[position]")
-    above = outliers.is_above("upper_bound[position]")
+    below = outliers.is_below("get(lower_bound, position)")
+    above = outliers.is_above("get(upper_bound, position)")
     counts = per_feature(
         attach(readings, fences, ["dataset"]),
         ["dataset"],
         sensors,
         n="count(x)",
-        q1="first(q1[position])",
-        q3="first(q3[position])",
+        q1="first(get(q1, position))",
+        q3="first(get(q3, position))",
         n_outliers=f"count_if({below} OR {above})",
     )
     return counts.select("dataset", "feature", "n", "q1", "q3", "n_outliers")
@@ -108,13 +108,13 @@ def approx_stage_densities(
     )
     cells = (
         to_long(attach(staged, scales, STAGE), sensors, [*STAGE, "scale"])
-        .selectExpr(*curve, "x", "floor(x * scale[position]) AS cell")
-        .where("cell IS NOT NULL")
-        .groupBy(*curve, "cell")
+        .selectExpr(*curve, "x", "floor(x * get(scale, position)) AS kernel")
+        .where("kernel IS NOT NULL")
+        .groupBy(*curve, "kernel")
         .agg(*named(n="count(1)", x="avg(x)", variance="var_pop(x)"))
     )
     width = "sqrt(bandwidth * bandwidth + variance) AS width"
-    kernels = curves.join(cells).selectExpr("*", width)
+    kernels = curves.join(cells, identity=[*curve, "kernel"]).selectExpr("*", width)
     return sum_kernels(kernels, curves, points, _CELL_KERNEL_REACH).selectExpr(
         "dataset", f"{stages.label()} AS life_stage", feature_name(sensors), "point", "x", "density"
     )

@@ -6,19 +6,26 @@ machines, even under the same number, and are only known to outlive it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import named
+from fleetlife.functions.values import array, named, number
 from fleetlife.operators.units import unit_ages
 from fleetlife.plans.batches import Columns, solve_groups
 from fleetlife.plans.checkpoints import Materialized, materialize
 from fleetlife.plans.chunks import split_groups
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.schema import UNIT
 
+FORECAST_HORIZONS = (10, 30, 60)
+
+# A failure in service costs as much as this many planned replacements.
+FAILURE_COST = 5.0
+
 # Ages are merged only if their log-distances from the oldest agree to 1 part in this many. That
 # bounds a dataset at 50,000 cells and moves the Weibull fit by less than 1e-10.
 _AGE_RESOLUTION = 1024
@@ -48,6 +55,62 @@ def survival_curve(failed: DataFrame, running: DataFrame) -> DataFrame:
     )
 
 
+def failure_forecast(
+    failed: DataFrame, running: DataFrame, horizons: Sequence[int] = FORECAST_HORIZONS
+) -> DataFrame:
+    """The ``expected_failures`` among a dataset's ``n_running`` units within each ``horizon``.
+
+    A unit fails with the chance by which the survival curve drops from its age to the horizon.
+    ``std`` is the spread of the count if units fail independently.
+    """
+    curve = materialize(survival_curve(failed, running)).rows
+    ahead = (
+        curve.where("n_censored > 0")
+        .selectExpr("*", f"explode({array(map(str, sorted(set(horizons))))}) AS horizon")
+        .selectExpr("dataset", "cycle + horizon AS cycle", "horizon", "n_censored", "survival")
+    )
+    # The curve only falls, so its value at any later age is the extreme of the steps up to there.
+    steps = curve.selectExpr("dataset", "cycle", "-survival AS fallen")
+    timeline = steps.unionByName(ahead, allowMissingColumns=True)
+    placed = split_groups(timeline, ["dataset"], ["cycle", "horizon"]).with_running_max("fallen")
+    forecast = named(
+        n_running="sum(n_censored)",
+        expected_failures="sum(n_censored * chance)",
+        std="sqrt(sum(n_censored * chance * (1 - chance)))",
+    )
+    return (
+        placed.result()
+        .where("horizon IS NOT NULL")
+        .selectExpr("*", "1 + fallen_before / survival AS chance")
+        .groupBy("dataset", "horizon")
+        .agg(*forecast)
+    )
+
+
+def replacement_costs(
+    failed: DataFrame, running: DataFrame, failure_cost: float = FAILURE_COST
+) -> DataFrame:
+    """What it costs in the long run to replace every unit that outlives an age (``cycle``).
+
+    A planned replacement costs 1 and a failure ``failure_cost``. ``mean_life`` is how long a
+    unit then serves on average, and ``is_best`` marks the lowest ``cost_per_cycle``.
+    """
+    curve = survival_curve(failed.where("cycle >= 1"), running.where("cycle >= 1"))
+    ages = split_groups(materialize(curve), ["dataset"], ["cycle"], before=1)
+    since_last_step = f"cycle - lag(cycle, 1, 0) {ages.over()}"
+    areas = ages.with_columns(area=f"({since_last_step}) * lag(survival, 1, 1D) {ages.over()}")
+    cost_per_life = f"survival + (1 - survival) * {number(failure_cost)}"
+    figures = named(
+        failure_share="1 - survival",
+        mean_life="area_before + area",
+        cost_per_cycle=f"({cost_per_life}) / (area_before + area)",
+    )
+    policies = areas.with_running_sums("area").result().select("dataset", "cycle", *figures)
+    best = policies.groupBy("dataset").agg(*named(best="min(struct(cost_per_cycle, cycle)).cycle"))
+    marked = Lookup(best, ["dataset"]).join(policies, identity=["dataset", "cycle"])
+    return marked.selectExpr(*policies.columns, "cycle = best AS is_best")
+
+
 def weibull_fit(failed: DataFrame, running: DataFrame) -> DataFrame:
     """The maximum-likelihood Weibull ``shape`` and ``scale`` of each dataset's lifetimes.
 

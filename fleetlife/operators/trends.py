@@ -116,8 +116,8 @@ def _unit_movements(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
         values,
         [*UNIT, "_chunk"],
         sensors,
-        net_rises="sum(sign(x - previous[position]))",
-        first_value="max(if(previous[position] IS NULL, x, NULL))",
+        net_rises="sum(sign(x - get(previous, position)))",
+        first_value="max(if(get(previous, position) IS NULL, x, NULL))",
         last_value="max_by(x, if(x IS NULL, NULL, place))",
         **moments.comoments("x", _CYCLE_OF_VALUE),
     )

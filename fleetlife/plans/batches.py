@@ -59,6 +59,11 @@ class Vectors:
 
         return Vectors(rows, (*self.inputs, *needed), read)
 
+    def as_column(self, name: str, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and each vector as an array."""
+        narrow, read = self.rows.select(*dict.fromkeys([*keep, *self.inputs])), self.read
+        return map_batches(narrow, keep, lambda batch: {name: read(batch)}, f"{name} array<double>")
+
     def summarize(
         self, keys: Sequence[str], summarize: Callable[[np.ndarray], Columns], schema: str
     ) -> DataFrame:

@@ -15,7 +15,7 @@ The sample only decides where the cuts fall. Results are the same for any choice
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -59,6 +59,15 @@ class Chunks:
         """Add columns from SQL expressions, which may use :meth:`over`."""
         return replace(self, rows=self.rows.select("*", *named(**expressions)))
 
+    def mapped(
+        self, keep: Sequence[str], convert: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ) -> Chunks:
+        """Convert rows one by one, passing on the columns that ``convert`` is told to keep.
+
+        Costly steps belong here, as splitting would run them once for each time it reads.
+        """
+        return replace(self, rows=convert(self.rows, [*keep, "_chunk", "_own"]))
+
     def with_running_sums(self, *columns: str) -> Chunks:
         """Add ``<column>_before``, the sum of the group's earlier rows, and ``<column>_total``."""
         outputs = {}
@@ -74,6 +83,12 @@ class Chunks:
         }
         return chunks._complete(completed)
 
+    def with_row_index(self) -> Chunks:
+        """Add ``row_index``, the number of the group's earlier rows."""
+        counted = self.with_columns(_row="1").with_running_sums("_row").rows
+        rows = counted.withColumnRenamed("_row_before", "row_index").drop("_row", "_row_total")
+        return replace(self, rows=rows)
+
     def with_running_max(self, column: str) -> Chunks:
         """Add ``<column>_before``, the largest value in the group's earlier rows."""
         name = f"{column}_before"

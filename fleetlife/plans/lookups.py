@@ -37,6 +37,7 @@ class Lookup:
         """``rows`` joined with this table. Null keys match nothing.
 
         ``identity`` names columns that tell the rows apart: by default ``row_id``, or else all.
+        It must leave out floating-point sums, whose last digits can change when a task is retried.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)

@@ -24,6 +24,7 @@ from fleetlife.plans.batches import Columns, Model, Vectors, expand_rows, solve_
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.plans.matrices import gram_entries, gram_matrix, mean_and_covariance, principal_axes
+from fleetlife.plans.sizing import parallelism
 
 CELL_POINTS = 512
 
@@ -48,7 +49,8 @@ def nearest_neighbours(
     """For each query, the ``k`` nearest library points of its group by Euclidean ``distance``.
 
     Both tables have ``keys``, an integer ``id`` and a ``vector``. The result has ``keys``, the
-    query's ``id``, ``neighbour_id``, ``distance`` and ``rank``; ties go to the smaller id.
+    query's ``id``, ``neighbour_id``, ``distance`` and ``rank``; ties go to the smaller id. The
+    library is shuffled by its vectors, so pass a stored one, in which they cannot change.
     """
     cell, point = [*keys, "cell"], [*keys, "id", "vector", "0L AS cell"]
     # Of many equal points only the first k can be anyone's neighbours.
@@ -115,16 +117,19 @@ def _blocks(points: DataFrame, cell: Sequence[str]) -> DataFrame:
         attach(points, sizes.where("n_blocks > 1"), cell)
         .groupBy(*cell, *named(block="pmod(xxhash64(id), coalesce(n_blocks, 1))"))
         .agg(*named(points="collect_list(struct(id, vector))"))
-        .selectExpr(*cell, "points.id AS ids", "flatten(points.vector) AS vectors")
+        .selectExpr(*cell, "block", "points.id AS ids", "flatten(points.vector) AS vectors")
     )
 
 
 def _search(queries: DataFrame, library: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Each query's best ``k`` candidates from every library block of the cells that it visits."""
-    candidates = library.withColumnsRenamed({"ids": "library_ids", "vectors": "library_vectors"})
-    pairs = queries.join(candidates.hint("merge"), [*keys, "cell"]).hint("rebalance")
+    renamed = {name: f"library_{name}" for name in ("block", "ids", "vectors")}
+    pairs = queries.join(library.withColumnsRenamed(renamed).hint("merge"), [*keys, "cell"])
+    spread = pairs.repartition(
+        parallelism(pairs.sparkSession), *keys, "cell", "block", "library_block"
+    )
     schema = "id bigint, neighbour_id bigint, distance double"
-    return expand_rows(pairs, keys, lambda pair: _compare_blocks(pair, k), schema)
+    return expand_rows(spread, keys, lambda pair: _compare_blocks(pair, k), schema)
 
 
 def _compare_blocks(pair: pa.RecordBatch, k: int) -> Columns:

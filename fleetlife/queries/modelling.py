@@ -22,6 +22,16 @@ def lifetime_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.weibull_fit(*_train_and_test(spark, data_dir))
 
 
+def failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast how many running units fail within 10, 30 and 60 cycles, for planning spares."""
+    return survival.failure_forecast(*_train_and_test(spark, data_dir))
+
+
+def replacement_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost out replacing units at each age, and mark each fleet's cheapest age."""
+    return survival.replacement_costs(*_train_and_test(spark, data_dir))
+
+
 def rul_baseline_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score an estimate of remaining life from age alone, as the bar for any model."""
     estimates = survival.age_only_estimates(*_train_and_test(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlife.models import spikes
 from fleetlife.operators import distributions, outliers, sketches
 from fleetlife.sources.tables import test_readings, train_readings
 
@@ -43,6 +44,16 @@ def top_outlier_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.top_outlier_sensor(train_readings(spark, data_dir))
 
 
+def regime_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every sensor's outliers against the fences of each operating regime."""
+    return outliers.regime_outlier_counts(train_readings(spark, data_dir))
+
+
+def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find single readings that jump far from both neighbours, whatever the wear or regime."""
+    return spikes.sensor_spikes(train_readings(spark, data_dir))
+
+
 def outliers_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which life stage, and on which side, each sensor's outliers fall."""
     return outliers.outliers_by_stage(train_readings(spark, data_dir))

@@ -1,9 +1,7 @@
-SELECT dataset, TRY_CAST(floor(setting_1 + 0.5) AS BIGINT) AS regime_1,
-       TRY_CAST(floor(setting_2 + 0.5) AS BIGINT) AS regime_2,
-       TRY_CAST(floor(setting_3 + 0.5) AS BIGINT) AS regime_3,
-       feature, count(x) AS n, favg(x) AS mean, stddev_samp(x) AS std,
+SELECT dataset, regime_1, regime_2, regime_3, feature,
+       count(x) AS n, favg(x) AS mean, stddev_samp(x) AS std,
        CASE WHEN min(x) < max(x) AND count(DISTINCT rul) FILTER (x IS NOT NULL) > 1
             THEN corr(x, rul) END AS r_rul
-FROM {sensor_values}
-WHERE rul IS NOT NULL AND regime_1 IS NOT NULL AND regime_2 IS NOT NULL AND regime_3 IS NOT NULL
+FROM {regime_values}
+WHERE rul IS NOT NULL AND has_regime
 GROUP BY ALL

@@ -81,7 +81,7 @@ class TelemetryFormat:
             "size(tokens) AS n_fields",
             "reason",
             f"{name_at('culprit', self.fields)} AS feature",
-            "tokens[culprit] AS token",
+            "get(tokens, culprit) AS token",
         )
 
     def line_counts(self, lines: DataFrame) -> DataFrame:

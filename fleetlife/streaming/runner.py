@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlife.plans.batches import drop_copies_in_batches
+from fleetlife.session import default_settings, is_local
 from fleetlife.sources.commits import OutputFolder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream whose tables and progress live in one folder.
@@ -48,15 +53,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process)
         )
-        # State without a watermark only grows, so keep it on disk unless the session has chosen.
-        conf = stream.sparkSession.conf
-        if conf.get(_STATE_STORE, None) is not None:
-            return writer.start()
-        conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        # State without a watermark only grows, so it belongs on disk. Every partition opens a
+        # store of its own, and Spark's 200 would swamp a single machine.
+        spark, defaults = stream.sparkSession, {_STATE_STORE: _ROCKSDB}
+        if is_local(spark):
+            defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        with _STARTING, default_settings(spark, defaults):
             return writer.start()
-        finally:
-            conf.unset(_STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

@@ -80,7 +80,7 @@ def _history(rng, dataset, unit, cycles, n_regimes=1, lifetime=None) -> list[tup
         levels = 130 * numbers + 9 * regime + (numbers % 5 - 2) * wear
         sensors = np.round(levels + noise, 2).tolist()
         sensors[0] = 518.67
-        sensors[4] = rng.choice([0.0, -0.0])
+        sensors[4] = rng.choice([0.0, -0.0, 1.0], p=[0.48, 0.48, 0.04])
         sensors[5] = 21.6 if rng.random() < 0.05 else 21.61
         sensors[15] = None if dataset == "rig" else 0.03
         # sensor_18 varies only on the rows that lack sensor_19.

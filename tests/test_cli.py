@@ -66,6 +66,11 @@ def test_a_report_can_be_shown_later(run, text_dir):
         run("show", text_dir / "_out", "misspelt")
 
 
+def test_a_missing_folder_exits_with_its_path(run, tmp_path):
+    with pytest.raises(SystemExit, match="nowhere"):
+        run("load", tmp_path / "nowhere", tmp_path / "out")
+
+
 def test_a_strict_load_exits_with_the_bad_line(run, text_dir):
     with pytest.raises(SystemExit, match="test_a.txt line 2"):
         run("load", text_dir, text_dir / "_out", "--strict")

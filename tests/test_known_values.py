@@ -102,6 +102,13 @@ def test_rolling_mean_equals_pandas(fleet, window, center):
     assert_allclose(rows["rolling_mean"], expected)
 
 
+def test_stuck_runs_need_a_sensor_with_more_than_two_values(spark):
+    three_values = [1, 2, 0.0, -0.0, 0.0, None, 0.0, 0.0, 2, 2, 2]
+    rows = [(1, cycle, x, min(x, 1) if x else x) for cycle, x in enumerate(three_values, start=1)]
+    runs = signals.stuck_sensor_runs(panel(spark, rows, "ab"), ["a", "b"], min_rows=3)
+    assert by_key(runs, ["feature", "first_cycle"], "last_cycle") == {("a", 3): 5, ("a", 9): 11}
+
+
 def test_missing_cycles_still_count_as_time(spark):
     readings = panel(spark, [(1, 5, 0), (1, 1, 0), (1, 2, 0)])
     assert by_key(lifecycle.with_rul(readings), "cycle", "rul") == {1: 4, 2: 3, 5: 0}
