@@ -18,14 +18,23 @@ COMOMENT_COLUMNS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
 # Pearson's r from co-moments; null unless both sides vary.
 PEARSON = "if(sxx > 0 AND syy > 0, greatest(-1D, least(1D, sxy / sqrt(sxx) / sqrt(syy))), NULL)"
 
+# Veltkamp's factor for splitting off the leading 24 of a double's 53 bits.
+_SPLITTER = f"{2**29 + 1}D"
+
 
 def _unless_constant(x: str, aggregate: str) -> str:
     return f"if(min({x}) = max({x}), 0D, {aggregate})"
 
 
 def mean(x: str) -> str:
-    """The mean; null without values."""
-    return f"if(min({x}) = max({x}), min({x}), avg({x}))"
+    """The mean; null without values.
+
+    A plain sum drifts over a million copies of one value, enough to move a pooled correlation.
+    The leading bits of the values add up exactly, and the remainders are too small to drift.
+    """
+    leading = f"({x} * {_SPLITTER} - ({x} * {_SPLITTER} - {x}))"
+    total = f"sum({leading}) + sum({x} - {leading})"
+    return f"if(min({x}) = max({x}), min({x}), try_divide({total}, count({x})))"
 
 
 def sample_std(x: str) -> str:

@@ -60,24 +60,25 @@ def degradation_analysis(
 ) -> DataFrame:
     """Study train files: remaining life, correlations, redundant sensors and outliers."""
     with OutputFolder(spark, report_dir).new_commit() as report:
-        readings = lifecycle.with_lifetime(write_parsed(report, _train_lines(spark, source)))
+        readings = write_parsed(report, _train_lines(spark, source))
         _write_analyses(
             report,
             readings,
+            labelled_readings=lambda rows: lifecycle.with_rul(lifecycle.with_lifetime(rows)),
             outliers=outliers.outlier_summary,
             correlation_matrix=correlation.correlation_matrix,
             rul_correlation=correlation.rul_correlation,
-            density_curves=distributions.life_density_curves,
-            lifetime_histogram=distributions.lifetime_histogram,
-            rul_histogram=distributions.rul_histogram,
-            labelled_readings=lifecycle.with_rul,
             unit_sensor_means=units.unit_sensor_means,
             unit_lifetimes=units.unit_lifetimes,
+            lifetime_histogram=distributions.lifetime_histogram,
         )
+        labelled = files_as_readings(report.read("labelled_readings"))
         matrix = files_as_readings(report.read("correlation_matrix"))
         pairs = correlation.pairs_of_matrix(matrix)
         top_sensor = files_as_readings(report.read("outliers")).where("rank = 1")
         report.write_all(
+            density_curves=lambda: by_file(distributions.life_density_curves(labelled)),
+            rul_histogram=lambda: by_file(distributions.rul_histogram(labelled)),
             sensor_correlation=by_file(correlation.submatrix(matrix, SENSORS)),
             cycle_correlation=by_file(correlation.cycle_column_of_matrix(matrix)),
             high_positive_pairs=by_file(pairs.where("high_positive")),

@@ -12,6 +12,7 @@ from fleetlife.models.scaling import RegimeScaler
 from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
 from fleetlife.operators.units import INITIAL_CYCLES, unit_ages
 from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.chunks import gather_if_scattered
 from fleetlife.plans.features import to_arrays
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.neighbours import nearest_neighbours
@@ -48,7 +49,7 @@ def similar_units(
 
     def profiles(readings: DataFrame) -> DataFrame:
         initial = readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}")
-        values = scaler.z_values(initial, UNIT)
+        values = scaler.z_values(gather_if_scattered(initial, UNIT), UNIT)
         means = values.groupBy(*UNIT, "position").agg(*named(vector="avg(z)"))
         return to_arrays(means, UNIT, "vector").withColumnRenamed("unit_id", "id")
 

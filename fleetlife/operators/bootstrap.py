@@ -13,10 +13,9 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fleetlife.functions import moments
 from fleetlife.functions.moments import PEARSON
 from fleetlife.functions.values import named, number, uniform_hash
-from fleetlife.operators.correlation import unit_rul_comoments
+from fleetlife.operators.correlation import pool_units, unit_rul_comoments
 from fleetlife.plans.batches import Columns, Vectors
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import feature_name, to_arrays
@@ -51,7 +50,7 @@ def rul_correlation_interval(
 ) -> DataFrame:
     """Each sensor's defined ``r`` with remaining life, between ``r_low`` and ``r_high``."""
     units = materialize(unit_rul_comoments(readings, sensors)).rows
-    pooled = units.groupBy(*_FEATURE).agg(*named(**moments.pooled_comoments()))
+    pooled = pool_units(units)
     overall = Lookup(
         pooled.selectExpr(*_FEATURE, "mean_x AS centre_x", "mean_y AS centre_y", f"{PEARSON} AS r"),
         _FEATURE,

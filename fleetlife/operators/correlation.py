@@ -12,6 +12,7 @@ from itertools import combinations, combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlife.functions import moments
 from fleetlife.functions.moments import PEARSON
@@ -20,7 +21,8 @@ from fleetlife.functions.values import index_of, named, number
 from fleetlife.operators.lifecycle import with_rul
 from fleetlife.plans.batches import Columns, solve_groups
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.features import feature_name, per_feature, to_long
+from fleetlife.plans.chunks import gather_if_scattered
+from fleetlife.plans.features import comoments_per_feature, feature_name, to_long
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.matrices import PAIR, pair_comoments
 from fleetlife.plans.quantiles import count_values, with_places
@@ -158,20 +160,34 @@ def unit_rul_comoments(readings: DataFrame, sensors: Sequence[str] = SENSORS) ->
     cycle therefore give those against remaining life, in one scan and without a join. Rows
     outside any history yield empty co-moments.
     """
-    x = "if(unit_id IS NULL OR cycle IS NULL, NULL, x)"
-    cycle = "if(unit_id IS NULL OR x IS NULL, NULL, double(cycle))"
-    against_cycle = per_feature(
-        readings, UNIT, sensors, lifetime="max(cycle)", **moments.comoments(x, cycle)
-    )
+    cycle = "if(unit_id IS NULL, NULL, cycle)"
+    against_cycle = comoments_per_feature(gather_if_scattered(readings, UNIT), UNIT, sensors, cycle)
     return against_cycle.selectExpr(
-        *UNIT, "position", "n", "mean_x", "lifetime - mean_y AS mean_y", "sxx", "syy", "-sxy AS sxy"
+        *UNIT,
+        "position",
+        "n",
+        "mean_x",
+        "largest_y - mean_y AS mean_y",
+        "sxx",
+        "syy",
+        "-sxy AS sxy",
     )
 
 
+def pool_units(comoments: DataFrame) -> DataFrame:
+    """Pool the units' co-moments per dataset and sensor.
+
+    Units of like size go first, or one huge unit would swallow the last digits of all the rest.
+    """
+    pooled = named(**moments.pooled_comoments())
+    by_size = comoments.groupBy(*_FEATURE, F.expr("floor(log(16, n))")).agg(*pooled)
+    # The few rows left per dataset can share one shuffle with the ranking that usually follows.
+    return by_size.repartition("dataset").groupBy(*_FEATURE).agg(*pooled)
+
+
 def rul_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Each sensor's ``r`` with remaining life, pooled over units and ranked in ascending order."""
-    units = unit_rul_comoments(readings, sensors)
-    return _ranked(units.groupBy(*_FEATURE).agg(*named(**moments.pooled_comoments())), sensors)
+    return _ranked(pool_units(unit_rul_comoments(readings, sensors)), sensors)
 
 
 def rul_rank_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:

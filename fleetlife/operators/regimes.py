@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from fleetlife.functions import moments
 from fleetlife.functions.values import IN_HISTORY, nearest_integer
 from fleetlife.operators.lifecycle import with_rul
-from fleetlife.plans.features import per_feature
+from fleetlife.plans.features import comoments_per_feature
 from fleetlife.schema import SENSORS, SETTINGS
 
 
@@ -34,9 +34,8 @@ def regime_sensor_stats(
     """``n``, ``mean``, ``std`` and the correlation ``r_rul`` with remaining life, per regime."""
     keys = ["dataset", *regime_columns(settings)]
     rows = with_regime(with_rul(readings.where(IN_HISTORY)), settings)
-    comoments = moments.comoments("x", "if(x IS NULL, NULL, double(rul))")
     return (
-        per_feature(rows, keys, sensors, **comoments)
+        comoments_per_feature(rows, keys, sensors, "rul")
         .dropna(subset=keys)
         .selectExpr(
             *keys,

@@ -12,21 +12,19 @@ from fleetlife.functions.values import IN_HISTORY, array, cleaned, named, number
 from fleetlife.operators.lifecycle import relative_difference, with_lifetime
 from fleetlife.operators.signals import histories
 from fleetlife.operators.units import INITIAL_CYCLES
-from fleetlife.plans.chunks import EARLIER_ROWS
-from fleetlife.plans.features import every_feature, feature_name, per_feature
+from fleetlife.plans.chunks import EARLIER_ROWS, gather_if_scattered
+from fleetlife.plans.features import comoments_per_feature, every_feature, feature_name, per_feature
 from fleetlife.schema import IDENTITY, SENSORS, UNIT
 
 # A correlation smaller than this in magnitude is floating-point error, and has no direction.
 _NO_TREND = 1e-9
 
-_CYCLE_OF_VALUE = "if(x IS NULL, NULL, double(cycle))"
-
 
 def unit_sensor_trends(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """The least-squares line of each unit's sensors against the cycle, and its ``r``."""
-    comoments = moments.comoments("x", _CYCLE_OF_VALUE)
+    rows = gather_if_scattered(readings.where(IN_HISTORY), UNIT)
     slope = "try_divide(sxy, syy)"
-    return per_feature(readings.where(IN_HISTORY), UNIT, sensors, **comoments).selectExpr(
+    return comoments_per_feature(rows, UNIT, sensors, "cycle").selectExpr(
         *UNIT,
         "feature",
         "n",
@@ -119,7 +117,7 @@ def _unit_movements(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
         net_rises="sum(sign(x - get(previous, position)))",
         first_value="max(if(get(previous, position) IS NULL, x, NULL))",
         last_value="max_by(x, if(x IS NULL, NULL, place))",
-        **moments.comoments("x", _CYCLE_OF_VALUE),
+        **moments.comoments("x", "if(x IS NULL, NULL, double(cycle))"),
     )
     if not chunks.is_split:
         return per_chunk

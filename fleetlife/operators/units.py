@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
 from fleetlife.functions.values import named, number
+from fleetlife.plans.chunks import gather_if_scattered
 from fleetlife.plans.features import every_feature, feature_name, per_feature
 from fleetlife.plans.quantiles import count_values, quantile, with_places
 from fleetlife.schema import SENSORS, UNIT
@@ -60,7 +61,7 @@ def cycle_count_summary(readings: DataFrame) -> DataFrame:
 def unit_sensor_stats(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """``n``, ``mean`` and sample ``std`` per unit and sensor."""
     stats = per_feature(
-        readings.where("unit_id IS NOT NULL"),
+        gather_if_scattered(readings.where("unit_id IS NOT NULL"), UNIT),
         UNIT,
         sensors,
         n="count(x)",
@@ -87,12 +88,10 @@ def initial_condition_vs_lifetime(
 ) -> DataFrame:
     """How each sensor's initial level correlates with lifetime, every unit counting once."""
     lifetimes = readings.groupBy(*UNIT).agg(*named(lifetime="double(max(cycle))"))
-    levels = per_feature(
-        readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}"),
-        UNIT,
-        sensors,
-        x=moments.mean("x"),
+    initial = gather_if_scattered(
+        readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}"), UNIT
     )
+    levels = per_feature(initial, UNIT, sensors, x=moments.mean("x"))
     pairs = levels.where("x IS NOT NULL").join(lifetimes, list(UNIT))
     return (
         pairs.unionByName(every_feature(readings, sensors), allowMissingColumns=True)
@@ -111,7 +110,7 @@ def unit_variability(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> D
     """Split each sensor's population variance into ``within_var`` and ``between_var`` units."""
     x = "if(unit_id IS NULL, NULL, x)"
     units = per_feature(
-        readings,
+        gather_if_scattered(readings, UNIT),
         UNIT,
         sensors,
         n=f"count({x})",

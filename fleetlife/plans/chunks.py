@@ -36,6 +36,10 @@ _SAMPLES_PER_BORROWED_ROW = 8
 # A row finds its chunk coarse to fine, comparing itself with this many ranges at each level.
 _RANGES_PER_LEVEL = 32
 
+# A table's first rows show how many rows of a group tend to lie together.
+_LAYOUT_PROBE_ROWS = 2048
+_ROWS_WORTH_AGGREGATING = 6
+
 
 @dataclass(frozen=True)
 class Chunks:
@@ -172,6 +176,23 @@ def split_groups(
     return replace(whole, rows=routed.drop("_place"), is_split=True)
 
 
+def gather_if_scattered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group's rows together, unless the table already seems to store them so.
+
+    Aggregating per group and feature shrinks a task's rows only if it holds several of each
+    group. If it does not, as in a table written in time order, the partial results are many
+    times larger than the rows, and it is cheaper to shuffle those. Only speed depends on this.
+    """
+    first_keys = rows.select(*keys).take(_LAYOUT_PROBE_ROWS)
+    if len(set(first_keys)) <= _LAYOUT_PROBE_ROWS / _ROWS_WORTH_AGGREGATING:
+        return rows
+    # Rows without a key belong to no group that could be split, so they go anywhere.
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    chunks = split_groups(rows, keys, ["row_id"]).rows
+    gathered = chunks.repartition(*keys, F.expr(f"if({keyless}, row_id, _chunk)"))
+    return gathered.select(*rows.columns)
+
+
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
 

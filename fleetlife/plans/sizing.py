@@ -17,8 +17,8 @@ MAX_CUTS = 131_072
 
 # A table this small sorts in one task sooner than its large groups could be found.
 SMALL_TABLE_ROWS = 250_000
-MIN_CHUNK_ROWS = 50_000
-CHUNKS_PER_PARTITION = 4
+MIN_CHUNK_ROWS = 25_000
+CHUNKS_PER_PARTITION = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -158,6 +158,27 @@ def test_a_constant_sensor_gives_exact_zeros_over_many_rows_and_tasks(spark):
     assert correlation.rul_correlation(readings, ["a"]).first().r is None
 
 
+@pytest.mark.parametrize(
+    ("cycle", "value"),
+    [
+        pytest.param("25", "2716.63D", id="copies of one reading"),
+        pytest.param("id", "2716.6D + pmod(hash(id), 9) / 100", id="one long history"),
+    ],
+)
+def test_a_unit_of_a_million_rows_costs_no_precision(spark, cycle, value):
+    readings = spark.range(1_200_000, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "'d' AS dataset",
+        "if(id % 6 = 0, id % 1000, 0) AS unit_id",
+        f"if(id % 6 = 0, id DIV 6000, {cycle}) AS cycle",
+        f"if(id % 6 = 0, 2716.6D + (id DIV 200000 + pmod(hash(id), 9)) / 100, {value}) AS a",
+    )
+    rows = lifecycle.with_rul(readings).select("a", "rul").toArrow()
+    expected = np.corrcoef(rows["a"], rows["rul"])[0, 1]
+    r = correlation.rul_correlation(readings, ["a"]).first().r
+    assert r == pytest.approx(expected, abs=1e-10)
+
+
 def test_fences_and_outliers(fleet):
     fences = outliers.iqr_fences(fleet, ["spike"]).first()
     assert tuple(fences) == ("d", "spike", 0.25, 2, 1.75, -2.375, 4.625)

@@ -18,7 +18,7 @@ from fleetlife.functions.moments import PEARSON
 from fleetlife.models.similarity import PROFILE_REACH
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import checkpoint_root, materialize, scratch_folder
-from fleetlife.plans.chunks import EARLIER_ROWS, split_groups
+from fleetlife.plans.chunks import EARLIER_ROWS, gather_if_scattered, split_groups
 from fleetlife.plans.kmeans import kmeans
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.matrices import PAIR, pair_comoments
@@ -79,6 +79,19 @@ def test_only_large_groups_are_split_by_default(spark):
     assert sizes["count"].max() < 2 * sizing.MIN_CHUNK_ROWS
 
 
+def test_groups_are_gathered_only_where_they_are_scattered(spark):
+    rows = spark.range(900_000, numPartitions=8).withColumnRenamed("id", "row_id")
+    together = rows.selectExpr("*", "row_id DIV 100 AS key")
+    assert gather_if_scattered(together, ["key"]) is together
+
+    key = "CASE row_id % 3 WHEN 0 THEN -1 WHEN 1 THEN row_id % 5000 END AS key"
+    gathered = gather_if_scattered(rows.selectExpr("*", key), ["key"])
+    tasks = gathered.groupBy("key", F.spark_partition_id().alias("task")).count().toPandas()
+    assert tasks["count"].sum() == 900_000
+    assert tasks.query("key >= 0")["key"].is_unique
+    assert tasks["count"].max() < 150_000, "neither the hot key nor the null key stays whole"
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, how):
     rows = skewed(spark, "id").selectExpr("id AS row_id", "if(id % 3 = 1, NULL, key) AS key")
