@@ -22,9 +22,9 @@ from fleetlife.operators.lifecycle import with_rul
 from fleetlife.plans.batches import Columns, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import gather_if_scattered
-from fleetlife.plans.features import comoments_per_feature, feature_name, to_long
+from fleetlife.plans.features import feature_name, to_long
 from fleetlife.plans.lookups import attach
-from fleetlife.plans.matrices import PAIR, pair_comoments
+from fleetlife.plans.matrices import PAIR, comoments_per_feature, pair_comoments
 from fleetlife.plans.quantiles import count_values, with_places
 from fleetlife.schema import FIELDS, SENSORS, SETTINGS, UNIT
 

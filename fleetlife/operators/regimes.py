@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from fleetlife.functions import moments
 from fleetlife.functions.values import IN_HISTORY, nearest_integer
 from fleetlife.operators.lifecycle import with_rul
-from fleetlife.plans.features import comoments_per_feature
+from fleetlife.plans.matrices import comoments_per_feature
 from fleetlife.schema import SENSORS, SETTINGS
 
 

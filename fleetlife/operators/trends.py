@@ -13,7 +13,8 @@ from fleetlife.operators.lifecycle import relative_difference, with_lifetime
 from fleetlife.operators.signals import histories
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.chunks import EARLIER_ROWS, gather_if_scattered
-from fleetlife.plans.features import comoments_per_feature, every_feature, feature_name, per_feature
+from fleetlife.plans.features import every_feature, feature_name, per_feature
+from fleetlife.plans.matrices import comoments_per_feature
 from fleetlife.schema import IDENTITY, SENSORS, UNIT
 
 # A correlation smaller than this in magnitude is floating-point error, and has no direction.

@@ -77,6 +77,28 @@ class Vectors:
 
         return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
 
+    def summarize_many(
+        self,
+        keys: Sequence[str],
+        summarize: Callable[[np.ndarray, np.ndarray], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Like :meth:`summarize` in one call per batch, for keys with only a few rows each.
+
+        ``summarize(vectors, sizes)`` gets one key's vectors after another's, and returns equally
+        many rows for each key, in that order.
+        """
+        read = self.read
+
+        def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
+            groups = _group_lists(batch, keys)
+            order, sizes = groups.values.to_numpy(), groups.value_lengths().to_numpy()
+            columns = summarize(read(batch)[order], sizes)
+            rows_per_key = len(next(iter(columns.values()))) // len(sizes)
+            yield np.repeat(order[sizes.cumsum() - 1], rows_per_key), columns
+
+        return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
+
     def apply(
         self,
         models: Lookup,
@@ -197,11 +219,15 @@ def _share(
     return models.join(rows), [*keys, *parameters], from_row
 
 
-def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
-    """The positions of the batch's rows, one key at a time."""
+def _group_lists(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.ListArray:
+    """The positions of the batch's rows, as one list per key."""
     index = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
     grouped = index.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
-    return [members.values.to_numpy() for members in grouped["_row_list"]]
+    return grouped["_row_list"].combine_chunks()
+
+
+def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
+    return [members.values.to_numpy() for members in _group_lists(batch, keys)]
 
 
 def _output_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:

@@ -12,12 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetlife.functions import moments
 from fleetlife.functions.values import finite, name_at, named, vector_of
 
-_STRETCH = 32_768
-_MAX_STRETCHES = 1024
-
 
 def to_long(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep``, ``position`` and ``x`` for every row and feature; ``x`` is null unless finite."""
@@ -44,28 +40,6 @@ def per_feature(
     return grouped.selectExpr("*", feature_name(features))
 
 
-def comoments_per_feature(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], counter: str
-) -> DataFrame:
-    """Like :func:`per_feature`, for the co-moments of a feature (``x``) and a counter (``y``).
-
-    ``largest_y`` also covers the rows that lack the feature. A running covariance drifts over
-    millions of rows in counter order, so stretches of the counter are summarised apart.
-    """
-    stretch = f"pmod(counter DIV {_STRETCH}, {_MAX_STRETCHES}) AS stretch"
-    counted = rows.selectExpr(*keys, *features, f"{counter} AS counter").selectExpr("*", stretch)
-    pair = named(x="if(counter IS NULL, NULL, x)", y="if(x IS NULL, NULL, double(counter))")
-    return (
-        to_long(counted, features, [*keys, "counter", "stretch"])
-        .select(*keys, "position", "counter", "stretch", *pair)
-        .groupBy(*keys, "position", "stretch")
-        .agg(*named(largest_y="max(counter)", **moments.comoments("x", "y")))
-        .groupBy(*keys, "position")
-        .agg(*named(largest_y="max(largest_y)", **moments.pooled_comoments()))
-        .selectExpr("*", feature_name(features))
-    )
-
-
 def every_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each ``dataset`` with each ``position``, to keep a result row where no data qualifies."""
     datasets = rows.select("dataset").distinct()

@@ -1,4 +1,4 @@
-"""Second-moment matrices of many columns in one scan."""
+"""Second moments of many columns in one scan."""
 
 from __future__ import annotations
 
@@ -8,16 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetlife.functions.moments import pooled_comoments
+from fleetlife.functions.moments import COMOMENT_COLUMNS, pooled_comoments
 from fleetlife.functions.values import named, vector_of
 from fleetlife.plans.batches import Columns, Vectors
+from fleetlife.plans.features import feature_name
 
 PAIR = ("position_a", "position_b")
 
-_PAIR_SCHEMA = (
-    "position_a int, position_b int, n bigint, "
-    "mean_x double, mean_y double, sxx double, syy double, sxy double"
-)
+_COMOMENT_SCHEMA = "n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
+_PAIR_SCHEMA = f"position_a int, position_b int, {_COMOMENT_SCHEMA}"
 
 # A centred sum of squares below this share of the uncentred one has lost too many digits.
 _CANCELLATION = 1e-3
@@ -38,6 +37,23 @@ def pool_pairs(comoments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return comoments.groupBy(*keys, *PAIR).agg(*named(**pooled_comoments()))
 
 
+def comoments_per_feature(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], y: str
+) -> DataFrame:
+    """Per group, ``position`` and ``feature``, the co-moments of that feature with ``y``.
+
+    ``largest_y`` also covers the rows that lack the feature.
+    """
+    schema = f"position int, largest_y double, {_COMOMENT_SCHEMA}"
+    return (
+        Vectors.of(rows, vector_of([*features, y]))
+        .summarize_many(keys, _comoments_with_last, schema)
+        .groupBy(*keys, "position")
+        .agg(*named(largest_y="max(largest_y)", **pooled_comoments()))
+        .selectExpr("*", feature_name(features))
+    )
+
+
 def gram_entries(vectors: Vectors, keys: Sequence[str], weighted: bool = False) -> DataFrame:
     """The sum of ``v v'`` per group, where ``v`` is a vector with a 1 put before it.
 
@@ -109,8 +125,34 @@ def _comoments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> Columns:
         mean_y, y = _centre(values[both, b[pair]])
         moments[:, pair] = mean_x, mean_y, x @ x, y @ y, x @ y
 
-    names = ("mean_x", "mean_y", "sxx", "syy", "sxy")
-    return {"position_a": a, "position_b": b, "n": n.astype(np.int64), **dict(zip(names, moments))}
+    columns = dict(zip(COMOMENT_COLUMNS, (n.astype(np.int64), *moments)))
+    return {"position_a": a, "position_b": b, **columns}
+
+
+def _comoments_with_last(values: np.ndarray, sizes: np.ndarray) -> Columns:
+    """Co-moments of every other column with the last one, for each run of ``sizes`` rows."""
+    columns, starts = np.ascontiguousarray(values.T), sizes.cumsum() - sizes
+    present = np.isfinite(columns[:-1]) & np.isfinite(columns[-1])
+
+    def total(terms: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(terms, starts, axis=1)
+
+    def centred(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Measuring from one of the run's own values keeps constants at exactly zero.
+        origin = np.fmax.reduceat(np.where(present, x, np.nan), starts, axis=1)
+        shifted = np.where(present, x - np.repeat(origin, sizes, axis=1), 0.0)
+        offset = total(shifted) / np.maximum(n, 1)
+        return origin + offset, (shifted - np.repeat(offset, sizes, axis=1)) * present
+
+    n = total(present)
+    (mean_x, x), (mean_y, y) = centred(columns[:-1]), centred(columns[-1])
+    moments = (n, mean_x, mean_y, total(x * x), total(y * y), total(x * y))
+    by_feature = {
+        "position": np.indices(n.shape)[0],
+        "largest_y": np.broadcast_to(np.fmax.reduceat(columns[-1], starts), n.shape),
+        **dict(zip(COMOMENT_COLUMNS, moments)),
+    }
+    return {name: table.T.ravel() for name, table in by_feature.items()}
 
 
 def _centre(values: np.ndarray) -> tuple[float, np.ndarray]:
