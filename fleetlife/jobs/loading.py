@@ -1,7 +1,8 @@
 """Load delivered text into typed tables, setting bad lines aside.
 
 A load commits only the files that it was given. Reading takes each file from the newest load
-that had it, so loading a file again replaces its rows, rejected lines included.
+that had it, so loading a file again replaces its rows, rejected lines included. A file
+without any line is not seen, and replaces nothing.
 """
 
 from __future__ import annotations

@@ -110,19 +110,38 @@ def cycle_sequence_audit(
     """Per unit, whether its history is complete, unique and in order.
 
     ``n_missing`` and ``longest_gap`` count absent cycle numbers. ``n_repeated`` counts cycles
-    with several rows and ``n_conflicting`` those whose rows differ, judged by a 64-bit hash of
+    with several rows and ``n_conflicting`` those whose rows differ, going by a 64-bit hash of
     the measurements. ``n_late`` counts rows loaded after a row with a higher cycle.
     """
+    rows = readings.where(IN_HISTORY)
+    by_arrival = split_groups(rows.select(*IDENTITY), UNIT, ["row_id"]).with_running_max("cycle")
+    late = by_arrival.result().groupBy(*UNIT).agg(*named(n_late="count_if(cycle < cycle_before)"))
+    findings = _gaps_and_repeats(rows, measurements).unionByName(late, allowMissingColumns=True)
+    return findings.groupBy(*UNIT).agg(
+        *named(
+            n_rows="sum(n_rows)",
+            first_cycle="min(first_cycle)",
+            last_cycle="max(last_cycle)",
+            n_missing="sum(n_missing)",
+            longest_gap="max(longest_gap)",
+            n_repeated="count(repeated_cycle)",
+            n_conflicting="count_if(conflicts)",
+            n_late="sum(n_late)",
+        )
+    )
+
+
+def _gaps_and_repeats(rows: DataFrame, measurements: Sequence[str]) -> DataFrame:
+    """Per unit, one row for the first readings of all cycles and one per ``repeated_cycle``."""
     # The hash skips nulls, so NaN stands in for them to keep each value in its place.
     values = ", ".join(f"coalesce({name}, double('nan'))" for name in measurements)
-    rows = readings.where(IN_HISTORY).selectExpr(*IDENTITY, f"xxhash64({values}) AS content")
-
-    by_cycle = split_groups(rows, UNIT, HISTORY_ORDER, before=1)
+    hashed = rows.selectExpr(*IDENTITY, f"xxhash64({values}) AS content")
+    by_cycle = split_groups(hashed, UNIT, HISTORY_ORDER, before=1)
     steps = by_cycle.with_columns(
         step=f"try_subtract(cycle, lag(cycle) {by_cycle.over()})",
         differs=f"content != lag(content) {by_cycle.over()}",
     ).result()
-    repeats = steps.groupBy(*UNIT, *named(repeated_cycle="if(step = 0, cycle, NULL)")).agg(
+    return steps.groupBy(*UNIT, *named(repeated_cycle="if(step = 0, cycle, NULL)")).agg(
         *named(
             n_rows="count(1)",
             first_cycle="min(cycle)",
@@ -132,23 +151,3 @@ def cycle_sequence_audit(
             conflicts="bool_or(step = 0 AND differs)",
         )
     )
-
-    by_arrival = split_groups(rows.drop("content"), UNIT, ["row_id"]).with_running_max("cycle")
-    late = by_arrival.result().groupBy(*UNIT).agg(*named(n_late="count_if(cycle < cycle_before)"))
-
-    return (
-        repeats.unionByName(late, allowMissingColumns=True)
-        .groupBy(*UNIT)
-        .agg(
-            *named(
-                n_rows="sum(n_rows)",
-                first_cycle="min(first_cycle)",
-                last_cycle="max(last_cycle)",
-                n_missing="sum(n_missing)",
-                longest_gap="max(longest_gap)",
-                n_repeated="count(repeated_cycle)",
-                n_conflicting="count_if(conflicts)",
-                n_late="sum(n_late)",
-            )
-        )
-    )

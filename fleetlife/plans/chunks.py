@@ -140,8 +140,8 @@ def split_groups(
 ) -> Chunks:
     """Cut large groups so that every row still sees ``before`` and ``after`` neighbours.
 
-    ``keys`` must not be null, and ``order`` should be unique within a group. The table is
-    read more than once, so materialize it first unless it is a plain scan.
+    ``order`` must be unique within a group, and groups with a null key are never cut. The table
+    is read more than once, so materialize it first unless it is a plain scan.
     """
     if isinstance(table, Materialized):
         rows, n_rows = table.rows, table.n_rows

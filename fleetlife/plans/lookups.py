@@ -62,7 +62,7 @@ class Lookup:
         return joined.drop("_salt")
 
     def _frequent_keys(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """At most ``MAX_CUTS`` keys that fill more than a chunk, judged from a sample."""
+        """At most ``MAX_CUTS`` keys that fill more than a chunk, estimated from a sample."""
         per_salt = sizing.chunk_rows(rows.sparkSession, rows.count())
         samples_per_salt = min(_SAMPLES_PER_SALT, per_salt)
         frequent = (

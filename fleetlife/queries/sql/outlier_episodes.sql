@@ -4,6 +4,6 @@ SELECT dataset, unit_id, feature, min(cycle) AS first_cycle, max(cycle) AS last_
 FROM (
     SELECT *, cycle - dense_rank() OVER (PARTITION BY dataset, unit_id, feature ORDER BY cycle)
                   AS episode
-    FROM {judged_values} WHERE rul IS NOT NULL AND (is_low OR is_high)
+    FROM {fenced_values} WHERE rul IS NOT NULL AND (is_low OR is_high)
 )
 GROUP BY dataset, unit_id, feature, episode

@@ -1,4 +1,4 @@
-"""Judge every arriving message, once, against what was learned from failed units."""
+"""Check every arriving message, once, against what was learned from failed units."""
 
 from __future__ import annotations
 

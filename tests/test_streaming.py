@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +47,13 @@ def failing(job, after_commit: bool):
     return job
 
 
+def wait_for_commits(job, query, n_commits: int) -> None:
+    deadline = time.monotonic() + 120
+    while len(job.folder.commits) < n_commits:
+        assert time.monotonic() < deadline, "the stream did not pick up the delivery"
+        query.processAllAvailable()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_deliveries_with_failures_in_between(spark, awkward_dir, tmp_path, name):
     table = "telemetry_lines" if JOBS[name] is TelemetryIngest else "reading_feed"
@@ -101,6 +109,20 @@ def test_a_correction_rewrites_only_its_neighbours(spark, tmp_path):
     assert job.read().count() == 200
 
 
+def test_a_running_stream_commits_each_delivery(spark, awkward_dir, tmp_path):
+    inbox = tmp_path / "reading_feed.parquet"
+    inbox.mkdir()
+    job = UnitStatus(spark, str(tmp_path / "output"))
+    query = job.start(stream_table(spark, str(tmp_path), "reading_feed"), "200 milliseconds")
+    try:
+        for part in sorted((awkward_dir / "reading_feed.parquet").iterdir()):
+            (inbox / part.name).hardlink_to(part)
+            wait_for_commits(job, query, len(list(inbox.iterdir())))
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), expected_by_sql("stream_unit_status", awkward_dir))
+
+
 def test_text_files_are_picked_up_as_they_appear(spark, tmp_path: Path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
