@@ -4,8 +4,8 @@ A reading's *condition* is three numbers that depend only on the unit's past: it
 wear, how much that exceeds the longer-term mean, and the unit's age. Each prediction is a
 generalised linear model on the quadratic terms of the condition.
 
-Training reads the histories once. Spark counts them into a bounded grid of conditions per
-dataset, and the iterations of the fit run on those weighted cells.
+The fits never iterate over the readings. Spark counts those into a bounded grid of conditions per
+dataset, and the iterations run on the weighted cells.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ def _fit(train: DataFrame, target: str, fit: Fit, is_class: bool) -> ConditionMo
         .selectExpr("*", f"{target} AS target")
         .where("target IS NOT NULL")
     )
-    cell = {f"{part}_cell": f"floor({part} * {_CELLS_PER_UNIT_RANGE})" for part in _CONDITION}
+    cell = {f"{part}_cell": f"rint({part} * {_CELLS_PER_UNIT_RANGE})" for part in _CONDITION}
     averaged = _CONDITION if is_class else (*_CONDITION, "target")
     means = {name: f"sum(weight * {name}) / sum(weight)" for name in averaged}
     cells = (
