@@ -77,6 +77,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def cleaned(
     rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str] = finite
 ) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -17,11 +19,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Materialized:
-    """A computed table and its measured size."""
+    """A computed table, its measured size and any further aggregates that were asked for."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    totals: Mapping[str, Any]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,22 +48,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> Materialized:
-    """Compute ``rows`` once into a reliable checkpoint, measuring them on the way."""
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, for large tables of which readers need few columns."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, **totals: str) -> Materialized:
+    """Compute ``rows`` once into a reliable checkpoint, measuring them on the way.
+
+    ``totals`` are SQL aggregates over all rows, which come at no extra pass.
+    """
     checkpoint_root(rows.sparkSession)
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = Observation()
-    metrics = named(n_rows="count(1)", n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    metrics = named(n_rows="count(1)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **totals)
     stored = rows.observe(size, *metrics).checkpoint()
-    return Materialized(stored, **size.get)
+    measured = size.get
+    return Materialized(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
 def _bytes(value: str, kind: T.DataType) -> str:
-    """The space that a value takes in a row. Arrays are taken to hold numbers."""
+    """The space that a value takes in a row."""
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, T.ArrayType):
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"24 + 8 * coalesce(array_size({value}), 0)"
+    if isinstance(kind, T.ArrayType):
+        add_item = f"(total, item) -> total + {_bytes('item', kind.elementType)}"
+        return f"24 + coalesce(aggregate({value}, 0L, {add_item}), 0)"
     if isinstance(kind, T.StructType):
         return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     return "8"

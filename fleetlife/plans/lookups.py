@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.values import named, uniform_hash
+from fleetlife.functions.values import named, spare_name, uniform_hash
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import materialize
 
@@ -20,16 +20,30 @@ _SAMPLES_PER_SALT = 16
 class Lookup:
     """A table with at most one row per key, computed once and joined onto larger tables.
 
-    It is broadcast if its measured size allows. Otherwise both sides are shuffled, and keys
-    that are frequent in the larger table are salted over several tasks.
+    It is broadcast if its measured size is within the session's limit and ``max_bytes``.
+    Otherwise both sides are shuffled, and keys that are frequent in the larger table are salted
+    over several tasks.
+
+    ``matches`` names a column that says how many rows of the larger table have each key, as an
+    aggregate of that table can. The column is not joined on. Without it, finding the frequent
+    keys takes two more passes over the larger table.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        stored = materialize(table)
-        self.table = stored.rows
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        matches: str | None = None,
+        max_bytes: float = float("inf"),
+    ) -> None:
+        totals = {"all": f"sum({matches})", "most": f"max({matches})"} if matches else {}
+        self._stored = materialize(table, **totals)
+        self._matches = matches
+        self.table = self._stored.rows.drop(matches) if matches else self._stored.rows
         self.keys = list(keys)
-        self.n_rows = stored.n_rows
-        self.is_small = stored.n_bytes <= sizing.broadcast_limit(table.sparkSession)
+        self.n_rows = self._stored.n_rows
+        limit = min(max_bytes, sizing.broadcast_limit(table.sparkSession))
+        self.is_small = self._stored.n_bytes <= limit
 
     def join(
         self, rows: DataFrame, how: JoinType = "left", identity: Sequence[str] | None = None
@@ -46,22 +60,34 @@ class Lookup:
         return self._salted_join(rows, how, identity)
 
     def _salted_join(self, rows: DataFrame, how: JoinType, identity: Sequence[str]) -> DataFrame:
+        salt, n_salts = spare_name(rows, "_salt"), spare_name(rows, "_n_salts")
+        frequent = self._counted_keys() if self._matches else self._sampled_keys(rows, identity)
+
+        def with_salt(side: DataFrame, choice: str) -> DataFrame:
+            if frequent is None:
+                side = side.withColumn(n_salts, F.lit(1))
+            else:
+                side = side.join(F.broadcast(frequent.toDF(*self.keys, n_salts)), self.keys, "left")
+            return side.withColumn(salt, F.expr(choice)).drop(n_salts)
+
         # Salts come from the row's content, so a retried task routes its rows as before.
         row_hash = f"hash({', '.join(identity)})"
         unmatchable = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        salt = f"if({unmatchable}, {row_hash}, pmod({row_hash}, coalesce(_n_salts, 1)))"
-
-        frequent = F.broadcast(self._frequent_keys(rows, identity))
-        left = rows.join(frequent, self.keys, "left").withColumn("_salt", F.expr(salt))
-        right = self.table.join(frequent, self.keys, "left").withColumn(
-            "_salt", F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-        )
-        joined = left.drop("_n_salts").join(
-            right.drop("_n_salts").hint("merge"), [*self.keys, "_salt"], how
-        )
-        return joined.drop("_salt")
-
-    def _frequent_keys(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        one_salt = f"if({unmatchable}, {row_hash}, pmod({row_hash}, coalesce({n_salts}, 1)))"
+        every_salt = f"explode(sequence(0, coalesce({n_salts}, 1) - 1))"
+        right = with_salt(self.table, every_salt).hint("merge")
+        return with_salt(rows, one_salt).join(right, [*self.keys, salt], how).drop(salt)
+
+    def _counted_keys(self) -> DataFrame | None:
+        """The keys that fill more than a chunk, of which there are under ``MAX_CUTS``."""
+        totals = self._stored.totals
+        per_salt = sizing.even_chunk_rows(self.table.sparkSession, totals["all"] or 0)
+        if (totals["most"] or 0) <= per_salt:
+            return None
+        frequent = self._stored.rows.where(f"{self._matches} > {per_salt}")
+        return frequent.selectExpr(*self.keys, f"int(ceil({self._matches} / {per_salt}))")
+
+    def _sampled_keys(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """At most ``MAX_CUTS`` keys that fill more than a chunk, estimated from a sample."""
         per_salt = sizing.chunk_rows(rows.sparkSession, rows.count())
         samples_per_salt = min(_SAMPLES_PER_SALT, per_salt)

@@ -18,6 +18,7 @@ MAX_CUTS = 131_072
 # A table this small sorts in one task sooner than its large groups could be found.
 SMALL_TABLE_ROWS = 250_000
 MIN_CHUNK_ROWS = 25_000
+MIN_EVEN_CHUNK_ROWS = 100
 CHUNKS_PER_PARTITION = 8
 
 
@@ -40,7 +41,7 @@ def spread_if_few(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *map(F.expr, by))
 
 
-def chunk_rows(spark: SparkSession, n_rows: int) -> int:
+def even_chunk_rows(spark: SparkSession, n_rows: int) -> int:
     """How many rows of one group belong together, in a table of ``n_rows``.
 
     Unless the session sets it, this is a fraction of an even shuffle partition, so that no
@@ -49,7 +50,13 @@ def chunk_rows(spark: SparkSession, n_rows: int) -> int:
     configured = spark.conf.get(CHUNK_ROWS, None)
     if configured is not None:
         return max(int(configured), math.ceil(n_rows / MAX_CUTS), 1)
-    if n_rows <= SMALL_TABLE_ROWS:
-        return SMALL_TABLE_ROWS
     n_chunks = min(CHUNKS_PER_PARTITION * parallelism(spark), MAX_CUTS)
-    return max(MIN_CHUNK_ROWS, math.ceil(n_rows / n_chunks))
+    return max(MIN_EVEN_CHUNK_ROWS, math.ceil(n_rows / n_chunks))
+
+
+def chunk_rows(spark: SparkSession, n_rows: int) -> int:
+    """Like :func:`even_chunk_rows`, but large enough to be worth a search for the large groups."""
+    even = even_chunk_rows(spark, n_rows)
+    if spark.conf.get(CHUNK_ROWS, None) is not None:
+        return even
+    return SMALL_TABLE_ROWS if n_rows <= SMALL_TABLE_ROWS else max(MIN_CHUNK_ROWS, even)
