@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from fleetlife.functions.values import named
-from fleetlife.session import is_local
+from fleetlife.session import default_settings, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -49,10 +51,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for large tables of which readers need few columns."""
+    """Compute ``rows`` once into Parquet, for large tables of which readers need few columns.
+
+    The shuffles behind them are of no further use, so Spark is asked to release their files at
+    once rather than whenever garbage is next collected.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
