@@ -12,9 +12,6 @@ from fleetlife.plans.lookups import JoinType, Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Tables keyed by document are narrow, and a hash table of narrow rows is many times their size.
-_BROADCAST_BYTES = 8 * 1024 * 1024
-
 
 def words(text: Column | str = "text") -> Column:
     """The words of a text; none for null."""
@@ -32,12 +29,14 @@ def uniform(*columns: Column) -> Column:
 
 
 def lookup(table: DataFrame, keys: Sequence[str], matches: Column | None = None) -> Lookup:
-    """A table with one row per key, which is broadcast if it proves small and else salted.
+    """A table with one row per key that grows with the corpus, for joins that salt hot keys.
 
+    It is broadcast only while its measured size is within Spark's own broadcast threshold.
     ``matches`` is the number of rows that a key will be joined to, if it can be more than a few.
     """
     counted = table.withColumn("_matches", F.lit(1) if matches is None else matches)
-    return Lookup(counted, keys, "_matches", _BROADCAST_BYTES)
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return Lookup(counted, keys, "_matches", max_bytes=threshold)
 
 
 def with_match(
@@ -72,14 +71,13 @@ def with_fields(docs: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The documents that ``labels`` marks with 0 or 1 in its column ``label``, with that mark.
 
-    Null ids and other marks are ignored. An id that has both marks counts as 1.
+    Null ids and other marks are ignored. An id that has both marks counts as 1. Labels tend to
+    be few beside the texts, so they are broadcast up to the library's limit on measured tables.
     """
     marks = (
         labels.select("doc_id", F.col(label).try_cast("int").alias(label))
         .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.max(label).alias(label))
+        .agg(F.max(label).alias(label), F.lit(1).alias("_matches"))
     )
-    match = spare_name(docs, "_label")
-    marked = with_match(docs, match, marks, {"doc_id": F.col("doc_id")}, "inner")
-    return with_fields(marked, match, [label])
+    return Lookup(marks, ["doc_id"], "_matches").join(docs.drop(label), "inner", ["doc_id"])
