@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import jaccard, language, mixing, packing, quality, sharding, substrings
+from fleetlife.llm.batches import as_bytes
 from fleetlife.llm.documents import labelled, words
 from fleetlife.llm.token_files import read_token_files, write_token_files
 from fleetlife.llm.tokenizer import Vocabulary
@@ -74,8 +76,9 @@ def ids_checksum(vocabulary: Vocabulary) -> Column:
     dtype = vocabulary.dtype
 
     def checksums(ids: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(row.as_buffer(), dtype).astype("<u4") for row in ids)
-        return pa.array(map(zlib.crc32, widened), pa.int64(), size=len(ids))
+        data, edges = as_bytes(ids)
+        widened, rows = data.view(dtype).astype("<u4"), pairwise((edges // dtype.itemsize).tolist())
+        return pa.array([zlib.crc32(widened[start:end]) for start, end in rows], pa.int64())
 
     return F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
 

@@ -4,29 +4,39 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fleetlife.llm.batches import as_binary, as_bytes, edges_of, slices
 
-# Large slices repeat more of their words.
-SLICE_BYTES = 1 << 22
+# Each slice is compared once with all known pieces, so slices are large. They are cut and
+# counted in parts that fit the processor's cache.
+SLICE_BYTES = 40 << 20
+_PART_BYTES = 2 << 20
 
-# A worker remembers this many short pieces, in about 80 MB.
-_CACHED_PIECES = 600_000
-_MAX_CACHED_BYTES = 32
+# A worker remembers pieces and their ids up to this size, which is about a million words.
+_CACHE_BYTES = 1 << 25
 
 # Unknown pieces go to the tokenizer in calls of about this size, which it handles fastest.
 _CALL_BYTES = 4096
 
-# Marks that never share a token with the letter before them.
-_MARKS = b".,;:!?\n"
+# Marks that never share a token with the letter before them. Special tokens use the other ones.
+_MARKS = b"\n!\"#$%&()*+,-.:;=?@"
+_IS_MARK = np.isin(range(256), list(_MARKS))
+
+# A word of Latin, Greek or Cyrillic letters that are in normal form and lower-case one to one.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
+
+# Byte-level BPE writes a printable byte as that code point, and the others in turn from U+0100.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_SYMBOLS = np.where(_IS_PRINTABLE, range(256), 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 # Settings of byte-level and of lower-casing word-level BPE under which no token crosses a cut.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -96,7 +106,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode`` several times faster.
 
     Texts are cut at places where the tokenizer would cut them anyway, and only pieces not seen
-    before are encoded. A tokenizer with other settings than the known ones gets whole texts.
+    before are encoded. A plain word needs no further splitting and goes straight to the
+    tokenizer's model. A tokenizer with other settings than the known ones gets whole texts.
     """
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
@@ -105,41 +116,66 @@ class Encoder:
         self._tokenizer.no_padding()
         self._can_cut = _can_cut(json.loads(definition))
         self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' edges among them."""
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        parts = [self._split(texts[rows]) for rows in slices(sizes, _PART_BYTES) or [slice(0)]]
+        distinct = [pieces.dictionary for pieces, _ in parts]
+        distinct_ids = self._look_up(distinct)
+        ids, lengths = [], []
+        for (pieces, firsts), offset in zip(parts, edges_of(list(map(len, distinct)))):
+            id_bytes, edges = as_bytes(distinct_ids[offset:].take(pieces.indices))
+            ids.append(id_bytes.view(self._dtype))
+            lengths.append(np.diff(edges[firsts]) // self._dtype.itemsize)
+        return np.concatenate(ids), edges_of(np.concatenate(lengths))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of the texts, and the texts' edges among them."""
         data, text_edges = as_bytes(texts)
         cuts = _cuts(data, text_edges) if self._can_cut else np.unique(text_edges)
-        pieces = as_binary(data, cuts).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, piece_edges = as_bytes(encoded.take(pieces.indices))
-        edges = piece_edges[np.searchsorted(cuts, text_edges)] // self._dtype.itemsize
-        return id_bytes.view(self._dtype), edges
-
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > _CACHED_PIECES:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            for piece in list(islice(self._known, _CACHED_PIECES // 2, None)):
-                del self._known[piece]
-        for index, ids in zip(missing, self._tokenize([pieces[index] for index in missing])):
-            encoded[index] = ids
-            if len(pieces[index]) <= _MAX_CACHED_BYTES:
-                self._known[pieces[index]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _tokenize(self, pieces: list[bytes]) -> chain[bytes]:
-        def call(some: list[bytes]) -> np.ndarray:
-            strings = [piece.decode() for piece in some]
-            result = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(result.word_ids, np.intp), minlength=len(some))
-            ids = np.array(result.ids, self._dtype)
-            return as_binary(ids, edges_of(lengths)).to_numpy(zero_copy_only=False)
-
-        calls = slices(np.fromiter(map(len, pieces), np.int64, len(pieces)), _CALL_BYTES)
-        return chain.from_iterable(call(pieces[rows]) for rows in calls)
+        return as_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_edges)
+
+    def _look_up(self, pieces: list[pa.Array]) -> pa.Array:
+        """The ids of each piece, as bytes."""
+        # Frequent words turn up early, so the older half is the one worth keeping.
+        while self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            older = slice(len(self._known) // 2)
+            self._known, self._known_ids = self._known[older], self._known_ids[older]
+
+        # Distinct values are numbered in the order in which they appear, so known ones keep theirs.
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, *pieces]).dictionary_encode()
+        new_ids = self._tokenize(numbered.dictionary[n_known:].cast(pa.large_string()))
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(pieces, PLAIN_WORD)) & self._can_cut
+        others = pieces.filter(~is_plain)
+        calls = slices(pc.binary_length(others).to_numpy(), _CALL_BYTES)
+        encoded = [self._tokenize_fully(others[rows]) for rows in calls]
+        encoded.append(self._tokenize_words(pieces.filter(is_plain)))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _tokenize_fully(self, pieces: pa.Array) -> pa.Array:
+        strings = pieces.to_pylist()
+        result = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(result.word_ids, np.intp), minlength=len(pieces))
+        return as_binary(np.array(result.ids, self._dtype), edges_of(lengths))
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        if self._tokenizer.normalizer is not None:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        data, edges = as_bytes(words)
+        symbols = _BYTE_SYMBOLS[data].tobytes().decode("utf-16-le")
+        tokenize, ids, id_edges = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(edges.tolist()):
+            ids += [token.id for token in tokenize(symbols[start:end])]
+            id_edges.append(len(ids))
+        return as_binary(np.array(ids, self._dtype), np.array(id_edges))
 
 
 def _can_cut(definition: dict) -> bool:
@@ -156,17 +192,21 @@ def _can_cut(definition: dict) -> bool:
 
 
 def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before the space that leads a word, and between letter and mark."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[text_edges] = True
+    """The places at which a token ends whatever lies beyond them.
 
+    They are between texts, before the space that leads a word, between a letter and a mark, and
+    after a line feed that stands alone between a sentence and the next.
+    """
+    before, after = data[:-1], data[1:]
     # These lead bytes start all white space beyond ASCII.
-    starts_word = np.arange(256) > 0x20
-    starts_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces[starts_word[data[spaces + 1]]]] = True
-
-    marks = np.flatnonzero(np.isin(data[1:], list(_MARKS), kind="sort")) + 1
-    before = data[marks - 1] | 0x20
-    is_cut[marks[(before >= ord("a")) & (before <= ord("z"))]] = True
+    starts_word = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    ends_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    # Of U+00C0 to U+00FF, only the signs for times and divide are no letters.
+    ends_letter[1:] |= (data[:-2] == 0xC3) & ((before[1:] | 0x20) != 0xB7)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_letter & _IS_MARK[after]
+    is_cut[: len(before)] |= (before == 0x20) & starts_word
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (before[1:] == ord("\n")) & starts_word[1:]
+    is_cut[text_edges] = True
     return np.flatnonzero(is_cut)
