@@ -16,6 +16,8 @@ from fleetlife.session import default_settings, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_MIN_TASK_BYTES = 4 * 1024 * 1024
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -66,7 +68,8 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize(rows: DataFrame, **totals: str) -> Materialized:
     """Compute ``rows`` once into a reliable checkpoint, measuring them on the way.
 
-    ``totals`` are SQL aggregates over all rows, which come at no extra pass.
+    ``totals`` are SQL aggregates over all rows, which come at no extra pass. A table that proves
+    small is read back by few tasks, however many wrote it.
     """
     checkpoint_root(rows.sparkSession)
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
@@ -74,7 +77,9 @@ def materialize(rows: DataFrame, **totals: str) -> Materialized:
     metrics = named(n_rows="count(1)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **totals)
     stored = rows.observe(size, *metrics).checkpoint()
     measured = size.get
-    return Materialized(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
+    n_rows, n_bytes = measured.pop("n_rows"), measured.pop("n_bytes")
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
+    return Materialized(stored.coalesce(n_tasks), n_rows, n_bytes, measured)
 
 
 def _bytes(value: str, kind: T.DataType) -> str:
