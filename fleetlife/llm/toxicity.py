@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from fleetlife.llm.batches import map_texts, text_slices
 from fleetlife.llm.char_ngrams import SLICE_BYTES, CharNgrams
-from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.checkpoints import materialize, store
 
-NGRAMS = CharNgrams(3, 6, bits=20)
+NGRAMS = CharNgrams(3, 6, bits=22)
 
 # An n-gram is telling if a G-test at the 0.1% level finds it uneven, by a factor of e at least.
 _MIN_G = 10.83
@@ -34,9 +34,9 @@ _MIN_LOG_RATIO = 1.0
 # Made-up sightings of every n-gram, shared by the classes in proportion to their size.
 _SMOOTHING = 2.0
 
-# Features shrink with the fourth root of a text's length, as long texts have more chance hits.
+# Features shrink with the square root of a text's length once it exceeds about this many
+# characters, as long texts have more chance hits.
 _TYPICAL_CHARS = 2000
-_SHORT_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -60,16 +60,13 @@ def fit_toxicity_model(
 
     One pass counts the texts of each class that have each n-gram. A second turns the examples
     into sparse vectors over the ``max_features`` most telling n-grams, on which Spark fits a
-    logistic regression with the L2 ``penalty``. Repeated examples count each time. If nothing
+    logistic regression with the L2 ``penalty``. Copies of an example count once. If nothing
     tells the classes apart, or one is missing, every text scores the share of toxic examples,
     which is 0 without any.
     """
     marked = examples.select(F.col(label).try_cast("int").alias("label"), "text")
-    marked = marked.where(F.col("label").isin(0, 1))
-    found = ngrams.count_by_label(marked, once_per_text=True).toArrow()
-    counts = np.zeros((2, ngrams.n_buckets))
-    counts[found["label"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
-    features = _Features.choose(ngrams, counts, max_features)
+    marked = store(marked.where(F.col("label").isin(0, 1)).distinct(), "examples")
+    features = _Features.choose(marked, ngrams, max_features)
 
     weights = np.zeros(ngrams.n_buckets, np.float32)
     if not len(features.buckets):
@@ -119,14 +116,18 @@ class _Features:
     totals: np.ndarray
 
     @classmethod
-    def choose(cls, ngrams: CharNgrams, counts: np.ndarray, limit: int) -> _Features:
-        totals = counts.sum(axis=1, keepdims=True)
-        buckets = np.empty(0, np.intp)
+    def choose(cls, examples: DataFrame, ngrams: CharNgrams, limit: int) -> _Features:
+        per_class = [F.sum(F.when(F.col("label") == label, F.col("n"))) for label in (0, 1)]
+        by_bucket = ngrams.count_by_label(examples, once_per_text=True).groupBy("bucket")
+        found = by_bucket.agg(*per_class).toDF("bucket", "clean", "toxic").fillna(0).toArrow()
+        buckets, *counts = (column.to_numpy() for column in found.sort_by("bucket").columns)
+        counts = np.array(counts)
+        totals, chosen = counts.sum(axis=1, keepdims=True), []
         if totals.all():
             ratios, g = _log_count_ratios(counts, totals)
             telling = np.flatnonzero(ratios)
-            buckets = np.sort(telling[np.argsort(-g[telling], kind="stable")[:limit]])
-        return cls(ngrams, buckets, counts[:, buckets], totals)
+            chosen = np.sort(telling[np.argsort(-g[telling], kind="stable")[:limit]])
+        return cls(ngrams, buckets[chosen], counts[:, chosen], totals)
 
     def ratios(self) -> np.ndarray:
         return _log_count_ratios(self.counts, self.totals)[0]
@@ -166,7 +167,7 @@ def _strengths(
     rows, buckets, counts = ngrams.count(texts)
     hits = np.flatnonzero(wanted[buckets])
     lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
-    scales = (_TYPICAL_CHARS / (lengths + _SHORT_CHARS)) ** 0.25
+    scales = np.sqrt(2 / (1 + lengths / _TYPICAL_CHARS))
     return rows[hits], buckets[hits], (1 + np.log(counts[hits])) * scales[rows[hits]]
 
 
