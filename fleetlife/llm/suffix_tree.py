@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetlife.llm.batches import edges_of
+from fleetlife.llm.batches import as_binary, as_bytes, edges_of, ranges
 from fleetlife.llm.suffixes import head_words
 
 # Words ``start:end`` of a document, and either where they occurred earlier or, if other groups
@@ -61,19 +61,12 @@ class Trie:
         return nodes
 
 
-def findings(
-    places: np.ndarray, words: pa.DictionaryArray, window: int
-) -> Iterator[pa.RecordBatch]:
+def findings(places: np.ndarray, all_words: pa.Array, window: int) -> Iterator[pa.RecordBatch]:
     """The repeats among a group's suffixes, and the windows that this group cannot judge alone."""
+    places, words = _deep_leaves(places, all_words, head_words(window))
     symbols = words.indices.to_numpy()
     at = edges_of(places["behind"] + places["ahead"])[:-1] + places["behind"]
-    in_order = _corpus_order(places)
-    places, at = places[in_order], at[in_order]
-
     tree = Trie.of(_read(symbols, at, 1, places["ahead"]))
-    heads = tree.nodes_at(head_words(window))
-    deep = np.flatnonzero((np.bincount(heads)[heads] > 1) | places["is_split"])
-    places, at = places[deep], at[deep]
     leftward = Trie.of(_read(symbols, at - 1, -1, places["behind"]))
 
     # For the window that starts ``shift`` words before a suffix: the earlier suffix that has it.
@@ -81,7 +74,7 @@ def findings(
     sources = np.full((len(places), n_shifts), -1, np.int32)
     for shift in range(n_shifts):
         leaves = np.flatnonzero((places["behind"] >= shift) & (places["ahead"] >= window - shift))
-        nodes = tree.nodes_at(window - shift)[deep] * (len(deep) + 1) + leftward.nodes_at(shift)
+        nodes = tree.nodes_at(window - shift) * (len(places) + 1) + leftward.nodes_at(shift)
         _, firsts, kinds = np.unique(nodes[leaves], return_index=True, return_inverse=True)
         earliest = leaves[firsts]
         sources[leaves, shift] = earliest[kinds]
@@ -91,6 +84,25 @@ def findings(
     yield _repeats(places, sources, window)
 
 
+def _deep_leaves(
+    places: np.ndarray, words: pa.Array, head: int
+) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The suffixes that may lie under a deep node, in corpus order, and their words as numbers.
+
+    Most suffixes have a head of their own. They branch off higher up and need no tree.
+    """
+    sizes = places["behind"] + places["ahead"]
+    firsts = edges_of(sizes)[:-1]
+    letters, word_edges = as_bytes(words)
+    head_edges = word_edges[(firsts + places["behind"])[:, None] + [0, head]].ravel()
+    heads = as_binary(letters, head_edges).take(np.arange(0, len(head_edges), 2))
+    kinds = heads.dictionary_encode().indices.to_numpy()
+
+    in_order = _corpus_order(places)
+    deep = in_order[((np.bincount(kinds)[kinds] > 1) | places["is_split"])[in_order]]
+    return places[deep], words.take(ranges(firsts[deep], sizes[deep])).dictionary_encode()
+
+
 def _corpus_order(places: np.ndarray) -> np.ndarray:
     """The suffixes from first to last, those of a document that is listed twice only once."""
     keys = [places[field] for field in ("anchor", "version", "doc_id")]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import text_slices
-from fleetlife.llm.words import Words, extend_hashes, prefix_hashes, window_hashes, windows
+from fleetlife.llm.words import Words, extend_hashes, prefix_hashes, windows
 from fleetlife.plans import sizing
 
 # Where a suffix starts, how many words of its excerpt lie before that and how many from there
@@ -77,7 +77,9 @@ class Suffixes:
         words, head = Words.of(texts), head_words(window)
         hashes = words.hashes()
         starts, owners = windows(words.edges, window)
-        heads = window_hashes(hashes, np.arange(len(hashes) - head + 1), head)
+        heads = np.zeros(max(len(hashes) - head + 1, 0), np.uint64)
+        for step in range(head):
+            heads = extend_hashes(heads, hashes[step : step + len(heads)])
         named = _leftmost_minima(heads, window - head + 1)[starts]
         opens = np.flatnonzero(np.diff(named, prepend=-1))
         closes = np.flatnonzero(np.diff(named, append=-1))
@@ -118,7 +120,7 @@ def partition_suffixes(docs: DataFrame, window: int, group_bytes: int) -> DataFr
     return parcels.repartitionById(sizing.parallelism(spark), "group")
 
 
-def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.DictionaryArray]:
+def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.Array]:
     """The places of a group's suffixes, and the words of their excerpts in the same order."""
     unpack = zstandard.ZstdDecompressor().decompress
     places, excerpts = bytearray(), bytearray()
@@ -128,7 +130,7 @@ def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.Dict
             excerpts += unpack(parcel["excerpts"])
     text = pa.array([excerpts], pa.large_binary())
     excerpts.clear()
-    return np.frombuffer(places, PLACE), Words.of(text).encoded()
+    return np.frombuffer(places, PLACE), Words.of(text).as_array()
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -42,14 +42,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.edges)
 
-    def encoded(self) -> pa.DictionaryArray:
-        """The words as indices into their distinct values."""
-        letters = self.data[~is_space(self.data)]
-        return as_binary(letters, edges_of(self.ends - self.starts)).dictionary_encode()
+    def as_array(self) -> pa.Array:
+        """The bytes of each word."""
+        return as_binary(self.data[~is_space(self.data)], edges_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        encoded = self.encoded()
+        encoded = self.as_array().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[encoded.indices.to_numpy()]
