@@ -15,7 +15,6 @@ from fleetlife.llm import queries
 from tests.llm import brute_force
 
 QUERIES = [
-    queries.toxicity_scores,
     queries.near_duplicate_classes,
     queries.token_file_index,
     queries.predicted_languages,
@@ -27,6 +26,10 @@ QUERIES = [
 ]
 
 
+def by_id(table):
+    return {row["doc_id"]: row for row in pq.read_table(table).sort_by("doc_id").to_pylist()}
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return data_root / "sf0.01"
@@ -34,13 +37,12 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def docs(folder):
-    rows = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
-    return {row["doc_id"]: row for row in rows}
+    return by_id(folder / "documents.parquet")
 
 
 @pytest.fixture(scope="module")
 def labels(folder):
-    return {row["doc_id"]: row for row in pq.read_table(folder / "labels.parquet").to_pylist()}
+    return by_id(folder / "labels.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +57,12 @@ def rows_of(spark, folder):
         yield lambda query: pending[query].result()
 
 
-def test_toxicity_is_found_in_held_out_documents(rows_of, docs, labels):
-    rows = rows_of(queries.toxicity_scores)
-    assert [row["doc_id"] for row in rows] == list(docs)
+def test_toxicity_is_found_in_held_out_documents(spark, data_root):
+    # The smaller folder holds out only six toxic documents, too few to measure anything.
+    folder = data_root / "sf0.1"
+    labels = by_id(folder / "labels.parquet")
+    rows = queries.toxicity_scores(spark, str(folder)).toArrow().sort_by("doc_id").to_pylist()
+    assert [row["doc_id"] for row in rows] == list(by_id(folder / "documents.parquet"))
     assert all(row["held_out"] == brute_force.is_held_out(row["doc_id"]) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
 
@@ -65,7 +70,7 @@ def test_toxicity_is_found_in_held_out_documents(rows_of, docs, labels):
     for row in rows:
         if row["held_out"] and row["doc_id"] in labels:
             verdicts[labels[row["doc_id"]]["toxic"]].append(row["predicted"])
-    assert np.mean(verdicts[1]) >= 0.7 and np.mean(verdicts[0]) <= 0.02
+    assert np.mean(verdicts[1]) >= 0.9 and np.mean(verdicts[0]) <= 0.01
 
 
 def test_token_files_hold_every_document_in_order(rows_of, docs):
