@@ -26,6 +26,7 @@ def text_slices(
     """The same rows in batches with about ``limit`` bytes of ``text``. No text is cut."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(_footprints(batch["text"]), limit))
+        release_memory()
 
 
 def map_texts(
@@ -35,11 +36,19 @@ def map_texts(
 
     def in_slices(texts: pa.Array, *columns: pa.Array) -> pa.Array:
         parts = slices(_footprints(texts), limit)
-        return pa.concat_arrays([function(*(c[rows] for c in (texts, *columns))) for rows in parts])
+        results = [function(*(column[rows] for column in (texts, *columns))) for rows in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, return_type)("text", *others)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and idle ones would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _footprints(texts: pa.Array) -> np.ndarray:
     # Even an empty text takes room in the results.
     return pc.binary_length(texts).fill_null(0).to_numpy() + 64

@@ -10,7 +10,6 @@ import os
 import zlib
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +76,8 @@ def ids_checksum(vocabulary: Vocabulary) -> Column:
 
     def checksums(ids: pa.Array) -> pa.Array:
         data, edges = as_bytes(ids)
-        widened, rows = data.view(dtype).astype("<u4"), pairwise((edges // dtype.itemsize).tolist())
-        return pa.array([zlib.crc32(widened[start:end]) for start, end in rows], pa.int64())
+        rows = (data[start:end].view(dtype) for start, end in pairwise(edges.tolist()))
+        return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
 
     return F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlife.functions.values import spare_name
 from fleetlife.llm import suffix_tree
-from fleetlife.llm.batches import as_binary, edges_of, map_texts, ranges
+from fleetlife.llm.batches import as_binary, edges_of, map_texts, ranges, release_memory
 from fleetlife.llm.documents import with_fields, with_match
 from fleetlife.llm.suffixes import open_parcels, partition_suffixes
 from fleetlife.llm.words import Words
@@ -78,6 +78,7 @@ def _repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
 
     def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from suffix_tree.findings(*open_parcels(parcels), window)
+        release_memory()
 
     groups = partition_suffixes(placed, window, group_bytes).groupBy("group")
     found = store(groups.applyInArrow(search, from_arrow_schema(suffix_tree.FINDING)), "repeats")

@@ -14,15 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fleetlife.llm.batches import as_binary, as_bytes, edges_of, slices
+from fleetlife.llm.batches import as_binary, as_bytes, edges_of, release_memory, slices
 
 # Each slice is compared once with all known pieces, so slices are large. They are cut and
 # counted in parts that fit the processor's cache.
-SLICE_BYTES = 40 << 20
-_PART_BYTES = 2 << 20
+SLICE_BYTES = 12 << 20
+_PART_BYTES = 1 << 20
 
-# A worker remembers pieces and their ids up to this size, which is about a million words.
-_CACHE_BYTES = 1 << 25
+# A worker remembers pieces and their ids up to this size, which is some 600,000 words.
+_CACHE_BYTES = 20 << 20
 
 # Unknown pieces go to the tokenizer in calls of about this size, which it handles fastest.
 _CALL_BYTES = 4096
@@ -99,6 +99,7 @@ class Vocabulary:
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"], self.dtype)
         ids, edges = state["encoder"].encode(texts)
+        release_memory()
         return np.insert(ids, edges[1:], self.end_id), edges + np.arange(len(edges))
 
 
