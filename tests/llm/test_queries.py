@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fleetlife.llm import queries
+from fleetlife.llm import queries, statements
 from tests.llm import brute_force
 
 QUERIES = [
@@ -173,3 +174,11 @@ def test_sources_come_near_their_targets(rows_of, docs):
         assert row["taken"] in (0, row["size"], 2 * row["size"])
         taken[doc["source"]] += row["taken"]
     assert all(abs(taken[source] - targets[source]) < longest[source] for source in sizes)
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicate_classes, queries.repeat_removals])
+def test_query_matches_its_statement(rows_of, folder, query):
+    with duckdb.connect() as db:
+        db.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+        expected = db.sql(getattr(statements, query.__name__.upper())).to_arrow_table()
+    assert rows_of(query) == expected.sort_by("doc_id").to_pylist()
