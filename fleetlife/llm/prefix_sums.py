@@ -30,15 +30,18 @@ def with_prefix_sum(
     if not levels:
         return rows.withColumn(name, _sum_before(value, group, order))
 
-    cell, base = spare_name(rows, "_cell"), spare_name(rows, "_base")
+    cell, base, entry = (spare_name(rows, stem) for stem in ("_cell", "_base", "_entry"))
     fields = [key.alias(f"key_{index}") for index, key in enumerate([group, *levels])]
-    placed = rows.withColumn(cell, F.struct(*fields))
-    totals = placed.groupBy(cell).agg(F.sum(value).alias("total"))
+    # Worked out before the shuffle, which then need not carry the columns that they come from.
+    summand = F.struct(value.alias("value"), F.struct(*order).alias("order"))
+    placed = rows.withColumns({cell: F.struct(*fields), entry: summand})
+
+    totals = placed.groupBy(cell).agg(F.sum(F.col(entry)["value"]).alias("total"))
     keys = [F.col(cell)[f"key_{index}"] for index in range(len(fields))]
     bases = with_prefix_sum(totals, "before", F.col("total"), keys[0], keys[1:-1], keys[-1:])
     based = placed.join(bases.select(cell, F.col("before").alias(base)), cell)
-    within_cell = _sum_before(value, F.col(cell), order)
-    return based.withColumn(name, F.col(base) + within_cell).drop(cell, base)
+    within_cell = _sum_before(F.col(entry)["value"], F.col(cell), [F.col(entry)["order"]])
+    return based.withColumn(name, F.col(base) + within_cell).drop(cell, base, entry)
 
 
 def hash_range(hashed: Column, n_ranges: int) -> Column:
