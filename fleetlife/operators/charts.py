@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fleetlife.functions import moments
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages
 from fleetlife.functions.values import IN_HISTORY, array, cleaned, named, uniform_hash
-from fleetlife.operators.lifecycle import STAGE, with_life_labels, with_rul
+from fleetlife.operators.lifecycle import STAGE, staged_for_rereading, with_rul
 from fleetlife.operators.signals import SMOOTHED_SENSOR, SMOOTHING_WINDOW, rolling_mean
 from fleetlife.plans.features import feature_name, to_long
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import IDENTITY, SENSORS
 
 # The units whose traces are compared side by side, and the one unit shown in detail.
@@ -54,10 +54,12 @@ def sensor_vs_rul(
     readings: DataFrame,
     sensors: Sequence[str] = SCATTER_SENSORS,
     units: Sequence[int] | None = None,
+    *,
+    stored_lifetime: bool = False,
 ) -> DataFrame:
     """Sensor values aligned on time to failure, for all units or the chosen ones."""
-    labelled = with_rul(_of_units(readings, units).where(IN_HISTORY))
-    values = to_long(labelled, sensors, [*IDENTITY, "rul"])
+    chosen = _of_units(readings, units).where(IN_HISTORY)
+    values = to_long(with_rul(chosen, stored_lifetime=stored_lifetime), sensors, [*IDENTITY, "rul"])
     return values.selectExpr(*IDENTITY, "rul", feature_name(sensors), "x AS value")
 
 
@@ -106,12 +108,14 @@ def sensor_vs_rul_sample(
     little more than ``size`` rows per stage, so that no stage is sorted whole; the chance that
     it leaves too few is below 1e-20.
     """
-    staged = with_life_labels(readings, stages).where("stage_order IS NOT NULL")
+    labels = ["rul", "life_stage", "stage_order"]
+    staged = staged_for_rereading(readings, [*IDENTITY, *labels, *sensors], stages)
     expected = size + math.ceil(12 * math.sqrt(size)) + 50
-    thresholds = staged.groupBy(*STAGE).agg(*named(threshold=f"{expected} / count(1)"))
+    thresholds = staged.groupBy(*STAGE).count().selectExpr("*", f"{expected} / count AS threshold")
     within_stage = f"PARTITION BY {', '.join(STAGE)}"
     drawn = (
-        attach(staged, thresholds, STAGE)
+        Lookup(thresholds, STAGE, matches="count")
+        .join(staged)
         .selectExpr("*", f"{uniform_hash('row_id', str(seed))} AS ticket")
         .where("ticket < threshold")
         .selectExpr("*", f"row_number() OVER ({within_stage} ORDER BY ticket, row_id) AS place")

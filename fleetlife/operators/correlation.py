@@ -21,10 +21,9 @@ from fleetlife.functions.values import index_of, named, number
 from fleetlife.operators.lifecycle import with_rul
 from fleetlife.plans.batches import Columns, solve_groups
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import gather_if_scattered
 from fleetlife.plans.features import feature_name, to_long
-from fleetlife.plans.lookups import attach
-from fleetlife.plans.matrices import PAIR, comoments_per_feature, pair_comoments
+from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.matrices import PAIR, pair_comoments, unit_comoments
 from fleetlife.plans.quantiles import count_values, with_places
 from fleetlife.schema import FIELDS, SENSORS, SETTINGS, UNIT
 
@@ -161,8 +160,7 @@ def unit_rul_comoments(readings: DataFrame, sensors: Sequence[str] = SENSORS) ->
     outside any history yield empty co-moments.
     """
     cycle = "if(unit_id IS NULL, NULL, cycle)"
-    against_cycle = comoments_per_feature(gather_if_scattered(readings, UNIT), UNIT, sensors, cycle)
-    return against_cycle.selectExpr(
+    return unit_comoments(readings, sensors, cycle).selectExpr(
         *UNIT,
         "position",
         "n",
@@ -193,20 +191,24 @@ def rul_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Da
 def rul_rank_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Spearman's ``rho`` of each sensor with remaining life, over the ``n`` rows holding both.
 
-    Equal values share their average rank, so ranks are worked out per distinct value and
-    no row is ever sorted. Ranks are centred on zero, which makes rho a ratio of plain sums.
+    Equal values share their average rank, so the readings are first counted by value and
+    remaining life, and both rankings come from those counts. Ranks are centred on zero, which
+    makes rho a ratio of plain sums.
     """
     centred_rank = "n_before + (n - n_total) / 2"
-    values = to_long(with_rul(readings), sensors, ["row_id", "dataset", "rul"]).selectExpr(
-        "row_id", *_FEATURE, "rul", "if(rul IS NULL, NULL, x) AS x"
+    values = to_long(with_rul(readings), sensors, ["dataset", "rul"]).selectExpr(
+        *_FEATURE, "rul", "if(rul IS NULL, NULL, x) AS x"
     )
-    sensor_ranks = with_places(count_values(values, _FEATURE), _FEATURE).selectExpr(
-        *_FEATURE, "x", f"{centred_rank} AS sensor_rank"
+    cells, value = count_values(values, [*_FEATURE, "rul"]).rows, [*_FEATURE, "x"]
+    by_value = cells.groupBy(*value).agg(*named(n="sum(n)", n_cells="count(1)"))
+    sensor_ranks = with_places(materialize(by_value), _FEATURE).selectExpr(
+        *value, "n_cells", f"{centred_rank} AS rank"
     )
     by_rul = (
-        attach(values, sensor_ranks, [*_FEATURE, "x"])
+        Lookup(sensor_ranks, value, matches="n_cells")
+        .join(cells, identity=["rul"])
         .groupBy(*_FEATURE, "rul")
-        .agg(*named(n="count(x)", ranks="sum(sensor_rank)", squares="sum(power(sensor_rank, 2))"))
+        .agg(*named(n="sum(n)", ranks="sum(n * rank)", squares="sum(n * rank * rank)"))
         .withColumnRenamed("rul", "x")
     )
     sums = named(

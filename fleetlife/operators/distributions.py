@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from fleetlife.functions import moments
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages
 from fleetlife.functions.values import finite, named
-from fleetlife.operators.lifecycle import with_life_stage, with_rul
-from fleetlife.operators.units import unit_ages
+from fleetlife.operators.lifecycle import with_life_stage, with_lifetime, with_rul
+from fleetlife.operators.units import lifetime_lookup, unit_lifetimes
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.features import feature_name, to_long
@@ -30,61 +30,91 @@ _KERNEL_REACH = 12
 _CURVE = ("dataset", "feature")
 
 
-def histogram(values: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Count each group's ``x`` in ``bins`` equal bins between its own extremes.
+class Distributions:
+    """The values ``x`` of each group, counted in one pass for both histograms and curves.
 
-    A bin includes ``lo``, and only the last includes ``hi``. A constant is widened by 0.5 on
-    both sides, and empty bins appear with ``n`` = 0.
+    ``values`` also says in a column ``bins`` how many bins each group's histogram has.
     """
-    if bins < 1:
-        raise ValueError("a histogram needs at least one bin")
-    present = values.where("x IS NOT NULL")
-    padding = "if(min(x) = max(x), 0.5D, 0D)"
-    ranges = Lookup(
-        present.groupBy(*by).agg(*named(a=f"min(x) - {padding}", b=f"max(x) + {padding}")), by
-    )
 
-    def edge(index: str) -> str:
-        return f"if({index} = {bins}, b, a + ({index}) * ((b - a) / {bins}))"
-
-    # Division can land a value that lies on an edge in the wrong bin, so the edges decide.
-    guess = f"int(least(floor(try_divide(x - a, b - a) * {bins}), {bins - 1}))"
-    corrected = f"""
-        CASE
-            WHEN x < {edge("guess")} THEN guess - 1
-            WHEN guess < {bins - 1} AND x >= {edge("guess + 1")} THEN guess + 1
-            ELSE guess
-        END"""
-    binned = (
-        ranges.join(present)
-        .selectExpr("*", f"{guess} AS guess")
-        .groupBy(*by, "a", "b", *named(bin=corrected))
-        .agg(*named(n="count(1)"))
-    )
-    empty = ranges.table.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS n")
-    return (
-        binned.unionByName(empty)
-        .groupBy(*by, "a", "b", "bin")
-        .agg(*named(n="sum(n)"))
-        .selectExpr(*by, "bin", f"{edge('bin')} AS lo", f"{edge('bin + 1')} AS hi", "n")
-    )
+    def __init__(self, values: DataFrame, by: Sequence[str] = _CURVE) -> None:
+        self.by, keys = list(by), [*by, "bins"]
+        counts = count_values(values.where("x IS NOT NULL"), keys).rows
+        std = f"sqrt(try_divide({moments.weighted_scatter('x', 'x')}, sum(n) - 1))"
+        spread = named(
+            n_distinct="count(1)",
+            n_values="sum(n)",
+            a="min(x)",
+            b="max(x)",
+            bandwidth=bandwidth(std, "sum(n)"),
+        )
+        self._groups = Lookup(counts.groupBy(*keys).agg(*spread), keys, matches="n_distinct")
+        self._counts = self._groups.join(counts, identity=["x"])
+
+    def histograms(self) -> DataFrame:
+        """Count each group in equal bins between its own extremes.
+
+        A bin includes ``lo``, and only the last includes ``hi``. A constant is widened by 0.5 on
+        both sides, and empty bins appear with ``n`` = 0.
+        """
+
+        def edge(index: str) -> str:
+            return f"if({index} = bins, b, a + ({index}) * ((b - a) / bins))"
+
+        # Division can land a value that lies on an edge in the wrong bin, so the edges decide.
+        guess = "int(least(floor(try_divide(x - a, b - a) * bins), bins - 1)) AS guess"
+        corrected = f"""
+            CASE
+                WHEN x < {edge("guess")} THEN guess - 1
+                WHEN guess < bins - 1 AND x >= {edge("guess + 1")} THEN guess + 1
+                ELSE guess
+            END AS bin"""
+        group = [*self.by, "bins", "a", "b"]
+        widened = [*self.by, "bins", "if(a = b, a - 0.5D, a) AS a", "if(a = b, b + 0.5D, b) AS b"]
+        guessed = self._counts.selectExpr(*widened, "x", "n").selectExpr("*", guess)
+        empty = self._groups.table.selectExpr(*widened, "explode(sequence(0, bins - 1))", "0L")
+        return (
+            guessed.selectExpr(*group, corrected, "n")
+            .union(empty)
+            .groupBy(*group, "bin")
+            .agg(*named(n="sum(n)"))
+            .selectExpr(*self.by, "bin", f"{edge('bin')} AS lo", f"{edge('bin + 1')} AS hi", "n")
+        )
+
+    def density_curves(self, points: int = CURVE_POINTS) -> DataFrame:
+        """The exact Gaussian kernel ``density`` of each group, at evenly spaced points.
+
+        ``scaled_count`` is the same curve as drawn over the histogram. A group with fewer than
+        two distinct values has none.
+        """
+        kernels = self._counts.where("a < b").selectExpr("*", "x AS kernel", "bandwidth AS width")
+        curves = sum_kernels(kernels, self._groups.table.where("a < b"), self._groups.keys, points)
+        scaled_count = "density * n_values * (b - a) / bins AS scaled_count"
+        return curves.selectExpr(*self.by, "point", "x", "density", scaled_count)
+
+
+def feature_values(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Each row's value of each ``feature``, as :class:`Distributions` takes them."""
+    values = to_long(rows, features, ["dataset"])
+    return values.selectExpr("dataset", feature_name(features), "x", _bins(bins))
 
 
 def lifetime_histogram(readings: DataFrame, bins: int = LIFETIME_BINS) -> DataFrame:
     """The histogram of each dataset's unit lifetimes."""
-    return histogram(lifetime_values(readings), ["dataset"], bins)
+    values = feature_values(unit_lifetimes(readings), ["lifetime"], bins)
+    return Distributions(values, ["dataset"]).histograms()
 
 
 def rul_histogram(readings: DataFrame, bins: int = BINS) -> DataFrame:
     """The histogram of remaining life over each dataset's readings."""
-    return histogram(rul_values(readings), ["dataset"], bins)
+    values = feature_values(with_rul(readings), ["rul"], bins)
+    return Distributions(values, ["dataset"]).histograms()
 
 
 def setting_histograms(
     readings: DataFrame, settings: Sequence[str] = SETTINGS, bins: int = BINS
 ) -> DataFrame:
     """One histogram per dataset and operating setting."""
-    return histogram(feature_values(readings, settings), _CURVE, bins)
+    return Distributions(feature_values(readings, settings, bins)).histograms()
 
 
 def stage_histograms(
@@ -92,56 +122,50 @@ def stage_histograms(
     sensor: str = STAGE_HISTOGRAM_SENSOR,
     bins: int = BINS,
     stages: LifeStages = DEFAULT_STAGES,
+    *,
+    stored_lifetime: bool = False,
 ) -> DataFrame:
     """One histogram of a sensor per dataset and life stage, each with its own edges."""
-    staged = with_life_stage(readings, stages).where("stage_order IS NOT NULL")
-    values = staged.selectExpr("row_id", "dataset", "life_stage", f"{finite(sensor)} AS x")
-    return histogram(values, ["dataset", "life_stage"], bins)
+    staged = with_life_stage(readings, stages, stored_lifetime=stored_lifetime)
+    values = staged.selectExpr("dataset", "life_stage", f"{finite(sensor)} AS x", _bins(bins))
+    by = ["dataset", "life_stage"]
+    return Distributions(values.where("life_stage IS NOT NULL"), by).histograms()
 
 
-def lifetime_values(readings: DataFrame) -> DataFrame:
-    """Each unit's lifetime as ``x``, under the feature name ``lifetime``."""
-    return unit_ages(readings).selectExpr("dataset", "'lifetime' AS feature", "double(age) AS x")
+def life_distributions(
+    labelled: DataFrame, lifetimes: DataFrame, features: Sequence[str] = ()
+) -> Distributions:
+    """The distributions of the units' ``lifetime``, the readings' ``rul`` and other features."""
+    per_unit = feature_values(lifetimes, ["lifetime"], LIFETIME_BINS)
+    return Distributions(per_unit.unionByName(feature_values(labelled, ["rul", *features])))
 
 
-def rul_values(readings: DataFrame) -> DataFrame:
-    """Each reading's remaining life as ``x``, under the feature name ``rul``."""
-    return with_rul(readings).selectExpr("dataset", "'rul' AS feature", "double(rul) AS x")
-
-
-def feature_values(readings: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each reading's value of each feature as ``x``."""
-    values = to_long(readings, features, ["dataset"])
-    return values.selectExpr("dataset", feature_name(features), "x")
-
-
-def kernel_density(values: DataFrame, by: Sequence[str], points: int = CURVE_POINTS) -> DataFrame:
-    """The exact Gaussian kernel ``density`` of each group's ``x``, at evenly spaced points.
-
-    The bandwidth follows Scott's rule. Rows also carry the group's count ``n_values`` and its
-    range from ``a`` to ``b``. A group with fewer than two distinct values has no curve.
-    """
-    counts = count_values(values.where("x IS NOT NULL"), by).rows
-    std = f"sqrt(try_divide({moments.weighted_scatter('x', 'x')}, sum(n) - 1))"
-    spreads = counts.groupBy(*by).agg(*named(n_values="sum(n)", a="min(x)", b="max(x)", std=std))
-    curves = curve_lookup(spreads, by)
-    kernels = curves.join(counts, "inner").selectExpr("*", "x AS kernel", "bandwidth AS width")
-    return sum_kernels(kernels, curves, points)
+def density_curve(
+    readings: DataFrame, settings: Sequence[str] = SETTINGS, points: int = CURVE_POINTS
+) -> DataFrame:
+    """The curves over the lifetime, remaining-life and setting histograms, in one job."""
+    lifetimes = lifetime_lookup(readings)
+    labelled = with_rul(with_lifetime(readings, lifetimes), stored_lifetime=True)
+    return life_distributions(labelled, lifetimes.table, settings).density_curves(points)
 
 
-def curve_lookup(spreads: DataFrame, by: Sequence[str]) -> Lookup:
-    """From ``n_values``, ``a``, ``b`` and ``std`` per group, the groups that have a curve."""
-    bandwidth = "std * power(n_values, -0.2D) AS bandwidth"
-    return Lookup(spreads.where("a < b").selectExpr(*by, "n_values", "a", "b", bandwidth), by)
+def bandwidth(std: str, n: str) -> str:
+    """SQL for the width of a density kernel, by Scott's rule."""
+    return f"{std} * power({n}, -0.2D)"
 
 
 def sum_kernels(
-    kernels: DataFrame, curves: Lookup, points: int, reach: int = _KERNEL_REACH
+    kernels: DataFrame,
+    curves: DataFrame,
+    keys: Sequence[str],
+    points: int,
+    reach: int = _KERNEL_REACH,
 ) -> DataFrame:
     """Add up Gaussians of weight ``n``, centre ``x`` and ``width`` on each curve's points.
 
-    The column ``kernel`` tells a curve's kernels apart. Each visits only the points within its
-    reach, and bandwidths narrow as data grows.
+    Both tables have each curve's ``n_values`` and its range from ``a`` to ``b``. The column
+    ``kernel`` tells a curve's kernels apart. Each visits only the points within its reach, and
+    bandwidths narrow as data grows.
     """
     if points < 2:
         raise ValueError("a curve needs at least two points")
@@ -152,15 +176,15 @@ def sum_kernels(
     distance = f"try_divide({at_point} - x, width)"
     # Few kernels make much work, so Spark must not merge their partitions by size.
     sums = (
-        kernels.repartition(parallelism(kernels.sparkSession), *curves.keys, "kernel")
+        kernels.repartition(parallelism(kernels.sparkSession), *keys, "kernel")
         .selectExpr("*", f"explode(sequence(int({first_near}), int({last_near}))) AS point")
-        .selectExpr(*curves.keys, "point", "try_divide(n, width) AS height", f"{distance} AS z")
-        .groupBy(*curves.keys, "point")
+        .selectExpr(*keys, "point", "try_divide(n, width) AS height", f"{distance} AS z")
+        .groupBy(*keys, "point")
         .agg(*named(total="sum(height * exp(-0.5D * z * z))"))
     )
-    grid = curves.table.selectExpr("*", f"explode(sequence(0, {last})) AS point")
-    return grid.join(sums, [*curves.keys, "point"], "left").selectExpr(
-        *curves.keys,
+    grid = curves.selectExpr("*", f"explode(sequence(0, {last})) AS point")
+    return grid.join(sums, [*keys, "point"], "left").selectExpr(
+        *keys,
         "point",
         f"{at_point} AS x",
         "coalesce(total, 0D) / (n_values * sqrt(2 * pi())) AS density",
@@ -170,36 +194,6 @@ def sum_kernels(
     )
 
 
-def histogram_curve(values: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
-    """The density per dataset and feature, and its ``scaled_count`` to draw over a histogram.
-
-    ``values`` says in a column ``bins`` how many bins each feature's histogram has.
-    """
-    curves = kernel_density(values, [*_CURVE, "bins"], points)
-    scaled_count = "density * n_values * (b - a) / bins AS scaled_count"
-    return curves.selectExpr(*_CURVE, "point", "x", "density", scaled_count)
-
-
-def life_density_curves(readings: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
-    """The curves over the lifetime and remaining-life histograms."""
-    return histogram_curve(_life_values(readings), points)
-
-
-def setting_density_curves(
-    readings: DataFrame, settings: Sequence[str] = SETTINGS, points: int = CURVE_POINTS
-) -> DataFrame:
-    """The curves over the setting histograms."""
-    return histogram_curve(_with_bins(feature_values(readings, settings), BINS), points)
-
-
-def density_curve(
-    readings: DataFrame, settings: Sequence[str] = SETTINGS, points: int = CURVE_POINTS
-) -> DataFrame:
-    """The curves over the lifetime, remaining-life and setting histograms, in one job."""
-    setting_values = _with_bins(feature_values(readings, settings), BINS)
-    return histogram_curve(_life_values(readings).unionByName(setting_values), points)
-
-
 def train_test_shift(
     train: DataFrame, test: DataFrame, features: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
@@ -240,10 +234,7 @@ def train_test_shift(
     )
 
 
-def _life_values(readings: DataFrame) -> DataFrame:
-    lifetimes = _with_bins(lifetime_values(readings), LIFETIME_BINS)
-    return lifetimes.unionByName(_with_bins(rul_values(readings), BINS))
-
-
-def _with_bins(values: DataFrame, bins: int) -> DataFrame:
-    return values.selectExpr("*", f"{bins} AS bins")
+def _bins(bins: int) -> str:
+    if bins < 1:
+        raise ValueError("a histogram needs at least one bin")
+    return f"{bins} AS bins"

@@ -3,6 +3,10 @@
 A unit's largest cycle is taken as its failure. That is wrong for units that are still
 running; label those with :func:`with_labelled_rul`. Filter on cycles only after labelling,
 or lifetimes shrink.
+
+Lifetimes are worked out from the readings, and replace any column ``lifetime`` that these have.
+Pass ``stored_lifetime=True`` to trust that column instead, which saves a pass and a join but is
+right only while no unit has gained readings since it was written.
 """
 
 from __future__ import annotations
@@ -17,9 +21,10 @@ from fleetlife.functions import moments
 from fleetlife.functions.ranking import rank_in_dataset
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages, life_progress, remaining_life
 from fleetlife.functions.values import array, named, number
-from fleetlife.operators.units import unit_ages, unit_lifetimes
+from fleetlife.operators.units import lifetime_lookup
+from fleetlife.plans.checkpoints import store
 from fleetlife.plans.features import per_feature
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import SENSORS, UNIT
 
 STAGE = ("dataset", "stage_order")
@@ -28,60 +33,81 @@ STAGE = ("dataset", "stage_order")
 _FLAT = 1e-9
 
 
-def with_lifetime(readings: DataFrame) -> DataFrame:
-    """Add ``lifetime``, the largest cycle of the reading's unit, unless it is there already.
+def with_lifetime(readings: DataFrame, lifetimes: Lookup | None = None) -> DataFrame:
+    """Add ``lifetime``: the largest cycle of the reading's unit, or its entry in ``lifetimes``.
 
-    An aggregate and a join do this without sorting any unit's rows in one task. Store the
-    result when several analyses follow, and they will all reuse the column.
+    An aggregate and a join do this without sorting any unit's rows in one task.
     """
-    if "lifetime" in readings.columns:
-        return readings
-    joined = attach(readings, unit_lifetimes(readings).drop("n_cycles"), UNIT)
-    return joined.select(*readings.columns, "lifetime")
+    joined = (lifetimes or lifetime_lookup(readings)).join(readings.drop("lifetime"))
+    return joined.select(*dict.fromkeys([*readings.columns, "lifetime"]))
 
 
-def with_rul(readings: DataFrame) -> DataFrame:
+def with_rul(readings: DataFrame, *, stored_lifetime: bool = False) -> DataFrame:
     """Add ``rul``, the cycles left until the unit's failure."""
-    return _with_labels(readings, rul=remaining_life())
+    return _with_labels(readings, stored_lifetime, rul=remaining_life())
 
 
-def with_life_progress(readings: DataFrame) -> DataFrame:
+def with_life_progress(readings: DataFrame, *, stored_lifetime: bool = False) -> DataFrame:
     """Add ``life_progress``, the cycle divided by the unit's lifetime."""
-    return _with_labels(readings, life_progress=life_progress())
+    return _with_labels(readings, stored_lifetime, life_progress=life_progress())
 
 
-def with_life_stage(readings: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> DataFrame:
+def with_life_stage(
+    readings: DataFrame, stages: LifeStages = DEFAULT_STAGES, *, stored_lifetime: bool = False
+) -> DataFrame:
     """Add ``life_progress``, ``life_stage`` and the stage's number ``stage_order``."""
     return _with_labels(
         readings,
+        stored_lifetime,
         life_progress=life_progress(),
         life_stage=stages.label(stages.order()),
         stage_order=stages.order(),
     )
 
 
-def with_life_labels(readings: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> DataFrame:
+def with_life_labels(
+    readings: DataFrame, stages: LifeStages = DEFAULT_STAGES, *, stored_lifetime: bool = False
+) -> DataFrame:
     """Add ``lifetime`` and every label that follows from it."""
-    return with_life_stage(with_rul(with_lifetime(readings)), stages)
+    known = readings if stored_lifetime else with_lifetime(readings)
+    return with_life_stage(with_rul(known, stored_lifetime=True), stages, stored_lifetime=True)
 
 
-def labelled_lifetimes(readings: DataFrame, labels: DataFrame) -> DataFrame:
+def staged_for_rereading(
+    readings: DataFrame, columns: Sequence[str], stages: LifeStages = DEFAULT_STAGES
+) -> DataFrame:
+    """Some columns of the labelled readings that have a stage, for work that needs two passes.
+
+    If labelling them takes a shuffle, they are stored, so that it happens once.
+    """
+    lifetimes = lifetime_lookup(readings)
+    labelled = with_life_labels(with_lifetime(readings, lifetimes), stages, stored_lifetime=True)
+    staged = labelled.where("stage_order IS NOT NULL").select(*columns)
+    return staged if lifetimes.is_small else store(staged, "staged")
+
+
+def labelled_lifetimes(readings: DataFrame, labels: DataFrame) -> Lookup:
     """The ``lifetime`` of each cut-off history: its largest cycle plus its label ``rul``."""
-    labelled = unit_ages(readings).join(labels, list(UNIT))
-    return labelled.selectExpr(*UNIT, "try_add(age, rul) AS lifetime")
+    units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT)
+    recorded = units.agg(*named(age="max(cycle)", n_rows="count(1)"))
+    labelled = recorded.join(labels, list(UNIT), "left")
+    lifetimes = labelled.selectExpr(*UNIT, "try_add(age, rul) AS lifetime", "n_rows")
+    return Lookup(lifetimes, UNIT, matches="n_rows")
 
 
 def with_labelled_rul(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the true ``rul`` to cut-off histories; null for units without a label."""
-    joined = attach(readings, labelled_lifetimes(readings, labels), UNIT)
+    joined = with_lifetime(readings, labelled_lifetimes(readings, labels))
     return joined.selectExpr(*readings.columns, f"{remaining_life()} AS rul")
 
 
-def stage_counts(readings: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> DataFrame:
+def stage_counts(
+    readings: DataFrame, stages: LifeStages = DEFAULT_STAGES, *, stored_lifetime: bool = False
+) -> DataFrame:
     """The ``n`` rows in every stage, empty stages included, ranked from the largest."""
     counts = array(f"count_if(stage_order = {order})" for order in range(len(stages.labels)))
     return (
-        with_life_stage(readings, stages)
+        with_life_stage(readings, stages, stored_lifetime=stored_lifetime)
         .groupBy("dataset")
         .agg(*named(counts=counts))
         .selectExpr("dataset", "posexplode(counts) AS (position, n)")
@@ -95,11 +121,15 @@ def stage_counts(readings: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> Da
 
 
 def stage_means(
-    readings: DataFrame, sensors: Sequence[str] = SENSORS, stages: LifeStages = DEFAULT_STAGES
+    readings: DataFrame,
+    sensors: Sequence[str] = SENSORS,
+    stages: LifeStages = DEFAULT_STAGES,
+    *,
+    stored_lifetime: bool = False,
 ) -> DataFrame:
     """Each sensor's ``mean`` over the rows of each stage, so long-lived units weigh more."""
-    means = _means_by_stage(readings, sensors, stages).where("stage_order IS NOT NULL")
-    return means.selectExpr(
+    means = _means_by_stage(readings, sensors, stages, stored_lifetime)
+    return means.where("stage_order IS NOT NULL").selectExpr(
         "dataset", f"{stages.label()} AS life_stage", "stage_order", "feature", "mean"
     )
 
@@ -160,14 +190,18 @@ def relative_difference(start: str, end: str) -> str:
     return f"try_divide({end} - {start}, abs({start}))"
 
 
-def _with_labels(readings: DataFrame, **labels: str) -> DataFrame:
-    labelled = with_lifetime(readings).withColumns({k: F.expr(sql) for k, sql in labels.items()})
+def _with_labels(readings: DataFrame, stored_lifetime: bool, **labels: str) -> DataFrame:
+    known = readings if stored_lifetime else with_lifetime(readings)
+    labelled = known.withColumns({name: F.expr(sql) for name, sql in labels.items()})
     return labelled if "lifetime" in readings.columns else labelled.drop("lifetime")
 
 
-def _means_by_stage(readings: DataFrame, sensors: Sequence[str], stages: LifeStages) -> DataFrame:
+def _means_by_stage(
+    readings: DataFrame, sensors: Sequence[str], stages: LifeStages, stored_lifetime: bool = False
+) -> DataFrame:
     """Means per stage and sensor. Rows without a stage form a group, so no dataset is lost."""
-    return per_feature(with_life_stage(readings, stages), STAGE, sensors, mean=moments.mean("x"))
+    staged = with_life_stage(readings, stages, stored_lifetime=stored_lifetime)
+    return per_feature(staged, STAGE, sensors, mean=moments.mean("x"))
 
 
 def _mean_in_stage(order: int) -> str:

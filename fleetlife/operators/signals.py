@@ -16,9 +16,9 @@ from fleetlife.functions.ranking import rank_in_dataset
 from fleetlife.functions.values import IN_HISTORY, array, finite, named, number
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import Chunks, split_groups
+from fleetlife.plans.chunks import EARLIER_ROWS, Chunks, split_groups
 from fleetlife.plans.features import feature_name, per_feature
-from fleetlife.plans.lookups import Lookup, attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import HISTORY_ORDER, IDENTITY, SENSORS, UNIT
 
 SMOOTHED_SENSOR = "sensor_15"
@@ -100,33 +100,30 @@ def degradation_onset(
     more than ``noise_multiple`` times the dataset's noise from ``initial_mean``.
     ``warning_cycles`` is how long the unit ran after that.
     """
-    before, after = window_reach(window)
-    values = readings.where(IN_HISTORY).selectExpr(*IDENTITY, f"{finite(sensor)} AS value")
-    chunks = histories(values, max(before, 1), after)
-    trace = chunks.with_columns(
-        diff=difference(chunks, "value"), smoothed=full_window_mean(chunks, "value", before, after)
-    ).result()
-
-    noise = trace.groupBy("dataset").agg(*named(noise=moments.sample_std("diff")))
-    initial_mean = moments.mean(f"if(cycle <= {cycles}, value, NULL)")
-    levels = values.groupBy(*UNIT).agg(
-        *named(initial_mean=initial_mean, varies="min(value) < max(value)")
+    pieces = materialize(_trace_summaries(readings, sensor, window, cycles)).rows
+    scatter = f"sum(diff_scatter) + {moments.weighted_scatter('mean_diff', 'mean_diff', 'n_diffs')}"
+    noise = pieces.groupBy("dataset").agg(
+        *named(noise=f"sqrt(try_divide({scatter}, sum(n_diffs) - 1))", n_pieces="count(1)")
     )
-    # Without the test for variation, the summation error of a constant would beat its zero noise.
-    has_left = (
-        f"varies AND cycle > {cycles} "
-        f"AND abs(smoothed - initial_mean) > {number(noise_multiple)} * noise"
+    levels = pieces.groupBy(*UNIT).agg(
+        *named(
+            initial_mean=moments.weighted_mean("level", "n_initial"),
+            varies="min(lowest) < max(highest)",
+        )
     )
-    onset = f"min(if({has_left}, cycle, NULL))"
-    baselines = Lookup(noise, ["dataset"]).join(levels, identity=UNIT)
+    # Without the test for variation, the summation error of a constant would beat its zero noise.
+    has_left = f"varies AND abs(r.smoothed - initial_mean) > {number(noise_multiple)} * noise"
+    onset = f"min(array_min(filter(records, r -> {has_left}).cycle))"
     return (
-        attach(trace, baselines, UNIT)
+        Lookup(noise, ["dataset"], matches="n_pieces")
+        .join(pieces, identity=UNIT)
+        .join(levels, list(UNIT))
         .groupBy(*UNIT)
         .agg(
             *named(
                 initial_mean="max(initial_mean)",
                 onset_cycle=onset,
-                warning_cycles=f"max(cycle) - {onset}",
+                warning_cycles=f"max(last_cycle) - {onset}",
             )
         )
     )
@@ -158,6 +155,36 @@ def varying_sensors(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Lo
     return Lookup(by_dataset, ["dataset"])
 
 
+def _trace_summaries(readings: DataFrame, sensor: str, window: int, cycles: int) -> DataFrame:
+    """All that :func:`degradation_onset` needs to know of each chunk of a history.
+
+    The first smoothed value to leave any band around the initial level is higher or lower than
+    all before it, so only those ``records`` are kept.
+    """
+    before, after = window_reach(window)
+    values = readings.where(IN_HISTORY).selectExpr(*IDENTITY, f"{finite(sensor)} AS value")
+    chunks = histories(values, max(before, 1), after)
+    smoothed = full_window_mean(chunks, "value", before, after)
+    earlier = chunks.over(EARLIER_ROWS)
+    trace = chunks.with_columns(
+        diff=difference(chunks, "value"),
+        smoothed=f"if(_own AND cycle > {cycles}, {smoothed}, NULL)",
+    ).with_columns(low=f"min(smoothed) {earlier}", high=f"max(smoothed) {earlier}")
+    is_record = "smoothed IS NOT NULL AND (low IS NULL OR smoothed < low OR smoothed > high)"
+    summary = named(
+        n_diffs="count(diff)",
+        mean_diff=moments.mean("diff"),
+        diff_scatter=f"count(diff) * {moments.population_variance('diff')}",
+        n_initial=f"count(if(cycle <= {cycles}, value, NULL))",
+        level=moments.mean(f"if(cycle <= {cycles}, value, NULL)"),
+        lowest="min(value)",
+        highest="max(value)",
+        last_cycle="max(cycle)",
+        records=f"collect_list(if({is_record}, struct(cycle, smoothed), NULL))",
+    )
+    return trace.rows.where("_own").groupBy(*UNIT, "_chunk").agg(*summary)
+
+
 def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
     """The first and last row of every long run, with its ``row_index`` in the unit.
 

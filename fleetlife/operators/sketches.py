@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages
 from fleetlife.functions.values import array, finite, named, nan_to_null, number
 from fleetlife.operators import outliers
-from fleetlife.operators.distributions import CURVE_POINTS, curve_lookup, sum_kernels
-from fleetlife.operators.lifecycle import STAGE, with_life_stage
+from fleetlife.operators.distributions import CURVE_POINTS, bandwidth, sum_kernels
+from fleetlife.operators.lifecycle import STAGE, staged_for_rereading
+from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import feature_name, per_feature, to_arrays, to_long
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import FIELDS, SENSORS
 
 TAIL_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -96,26 +97,24 @@ def approx_stage_densities(
     their mean and their variance added to the kernel's, which is exact to second order.
     """
     curve = [*STAGE, "position"]
-    staged = with_life_stage(readings, stages).where("stage_order IS NOT NULL")
-    spreads = per_feature(
-        staged, STAGE, sensors, n_values="count(x)", a="min(x)", b="max(x)", std="stddev_samp(x)"
-    )
-    curves = curve_lookup(spreads, curve)
+    staged = staged_for_rereading(readings, ["row_id", *STAGE, *sensors], stages)
+    spread = {"n_values": "count(x)", "a": "min(x)", "b": "max(x)"}
+    spread["bandwidth"] = bandwidth("stddev_samp(x)", "count(x)")
+    curves = Lookup(per_feature(staged, STAGE, sensors, **spread).where("a < b"), curve)
 
     scale = f"try_divide({_CELLS_PER_BANDWIDTH}, bandwidth)"
-    scales = curves.table.groupBy(*STAGE).agg(
-        *named(scale=array(f"max(if(position = {i}, {scale}, NULL))" for i in range(len(sensors))))
-    )
+    by_position = array(f"max(if(position = {i}, {scale}, NULL))" for i in range(len(sensors)))
+    scales = curves.table.groupBy(*STAGE).agg(*named(scale=by_position, n_rows="max(n_values)"))
     cells = (
-        to_long(attach(staged, scales, STAGE), sensors, [*STAGE, "scale"])
+        to_long(Lookup(scales, STAGE, matches="n_rows").join(staged), sensors, [*STAGE, "scale"])
         .selectExpr(*curve, "x", "floor(x * get(scale, position)) AS kernel")
         .where("kernel IS NOT NULL")
         .groupBy(*curve, "kernel")
         .agg(*named(n="count(1)", x="avg(x)", variance="var_pop(x)"))
     )
     width = "sqrt(bandwidth * bandwidth + variance) AS width"
-    kernels = curves.join(cells, identity=[*curve, "kernel"]).selectExpr("*", width)
-    return sum_kernels(kernels, curves, points, _CELL_KERNEL_REACH).selectExpr(
+    kernels = curves.join(materialize(cells).rows, identity=["kernel"]).selectExpr("*", width)
+    return sum_kernels(kernels, curves.table, curve, points, _CELL_KERNEL_REACH).selectExpr(
         "dataset", f"{stages.label()} AS life_stage", feature_name(sensors), "point", "x", "density"
     )
 

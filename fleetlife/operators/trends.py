@@ -12,9 +12,9 @@ from fleetlife.functions.values import IN_HISTORY, array, cleaned, named, number
 from fleetlife.operators.lifecycle import relative_difference, with_lifetime
 from fleetlife.operators.signals import histories
 from fleetlife.operators.units import INITIAL_CYCLES
-from fleetlife.plans.chunks import EARLIER_ROWS, gather_if_scattered
+from fleetlife.plans.chunks import EARLIER_ROWS
 from fleetlife.plans.features import every_feature, feature_name, per_feature
-from fleetlife.plans.matrices import comoments_per_feature
+from fleetlife.plans.matrices import unit_comoments
 from fleetlife.schema import IDENTITY, SENSORS, UNIT
 
 # A correlation smaller than this in magnitude is floating-point error, and has no direction.
@@ -23,9 +23,8 @@ _NO_TREND = 1e-9
 
 def unit_sensor_trends(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """The least-squares line of each unit's sensors against the cycle, and its ``r``."""
-    rows = gather_if_scattered(readings.where(IN_HISTORY), UNIT)
     slope = "try_divide(sxy, syy)"
-    return comoments_per_feature(rows, UNIT, sensors, "cycle").selectExpr(
+    return unit_comoments(readings.where(IN_HISTORY), sensors, "cycle").selectExpr(
         *UNIT,
         "feature",
         "n",

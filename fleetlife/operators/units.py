@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
 from fleetlife.functions.values import named, number
-from fleetlife.plans.chunks import gather_if_scattered
-from fleetlife.plans.features import every_feature, feature_name, per_feature
+from fleetlife.plans.features import every_feature, feature_name
+from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.matrices import unit_comoments
 from fleetlife.plans.quantiles import count_values, quantile, with_places
 from fleetlife.schema import SENSORS, UNIT
 
@@ -19,6 +20,8 @@ INITIAL_CYCLES = 10
 # Initial levels closer together than this differ only by summation error.
 _SAME_LEVEL = 1e-9
 
+_LIFETIME = {"n_cycles": "count(cycle)", "lifetime": "max(cycle)"}
+
 
 def unit_lifetimes(readings: DataFrame) -> DataFrame:
     """Per unit, ``n_cycles`` (rows with a cycle) and ``lifetime`` (the largest cycle).
@@ -26,7 +29,13 @@ def unit_lifetimes(readings: DataFrame) -> DataFrame:
     The two differ where cycles are missing or repeated.
     """
     units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT)
-    return units.agg(*named(n_cycles="count(cycle)", lifetime="max(cycle)"))
+    return units.agg(*named(**_LIFETIME))
+
+
+def lifetime_lookup(readings: DataFrame) -> Lookup:
+    """:func:`unit_lifetimes`, stored and ready to be joined back onto the same readings."""
+    units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT)
+    return Lookup(units.agg(*named(**_LIFETIME, n_rows="count(1)")), UNIT, matches="n_rows")
 
 
 def unit_ages(readings: DataFrame) -> DataFrame:
@@ -60,15 +69,9 @@ def cycle_count_summary(readings: DataFrame) -> DataFrame:
 
 def unit_sensor_stats(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """``n``, ``mean`` and sample ``std`` per unit and sensor."""
-    stats = per_feature(
-        gather_if_scattered(readings.where("unit_id IS NOT NULL"), UNIT),
-        UNIT,
-        sensors,
-        n="count(x)",
-        mean=moments.mean("x"),
-        std=moments.sample_std("x"),
-    )
-    return stats.select(*UNIT, "feature", "n", "mean", "std")
+    stats = unit_comoments(readings.where("unit_id IS NOT NULL"), sensors)
+    std = "if(n > 1, sqrt(sxx / (n - 1)), NULL) AS std"
+    return stats.selectExpr(*UNIT, "feature", "n", "mean_x AS mean", std)
 
 
 def unit_sensor_means(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
@@ -88,10 +91,8 @@ def initial_condition_vs_lifetime(
 ) -> DataFrame:
     """How each sensor's initial level correlates with lifetime, every unit counting once."""
     lifetimes = readings.groupBy(*UNIT).agg(*named(lifetime="double(max(cycle))"))
-    initial = gather_if_scattered(
-        readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}"), UNIT
-    )
-    levels = per_feature(initial, UNIT, sensors, x=moments.mean("x"))
+    initial = readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}")
+    levels = unit_comoments(initial, sensors).selectExpr(*UNIT, "position", "mean_x AS x")
     pairs = levels.where("x IS NOT NULL").join(lifetimes, list(UNIT))
     return (
         pairs.unionByName(every_feature(readings, sensors), allowMissingColumns=True)
@@ -108,20 +109,12 @@ def initial_condition_vs_lifetime(
 
 def unit_variability(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Split each sensor's population variance into ``within_var`` and ``between_var`` units."""
-    x = "if(unit_id IS NULL, NULL, x)"
-    units = per_feature(
-        gather_if_scattered(readings, UNIT),
-        UNIT,
-        sensors,
-        n=f"count({x})",
-        mean=moments.mean(x),
-        variance=moments.population_variance(x),
-    )
+    units = unit_comoments(readings, sensors, "if(unit_id IS NULL, NULL, 0)")
     parts = named(
         n="sum(n)",
-        n_units="count(mean)",
-        within_var="try_divide(sum(n * variance), sum(n))",
-        between_var=f"try_divide(abs({moments.weighted_scatter('mean', 'mean')}), sum(n))",
+        n_units="count(mean_x)",
+        within_var="try_divide(sum(sxx), sum(n))",
+        between_var=f"try_divide(abs({moments.weighted_scatter('mean_x', 'mean_x')}), sum(n))",
     )
     return (
         units.groupBy("dataset", "feature")

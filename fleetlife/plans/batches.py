@@ -85,17 +85,15 @@ class Vectors:
     ) -> DataFrame:
         """Like :meth:`summarize` in one call per batch, for keys with only a few rows each.
 
-        ``summarize(vectors, sizes)`` gets one key's vectors after another's, and returns equally
-        many rows for each key, in that order.
+        ``summarize(vectors, sizes)`` gets one key's vectors after another's, and returns one row
+        for each key, in that order.
         """
         read = self.read
 
         def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
             groups = _group_lists(batch, keys)
             order, sizes = groups.values.to_numpy(), groups.value_lengths().to_numpy()
-            columns = summarize(read(batch)[order], sizes)
-            rows_per_key = len(next(iter(columns.values()))) // len(sizes)
-            yield np.repeat(order[sizes.cumsum() - 1], rows_per_key), columns
+            yield order[sizes.cumsum() - 1], summarize(read(batch)[order], sizes)
 
         return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
 

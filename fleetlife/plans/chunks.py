@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.values import named, uniform_hash
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import Materialized, materialize
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.lookups import Lookup
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -36,9 +37,8 @@ _SAMPLES_PER_BORROWED_ROW = 8
 # A row finds its chunk coarse to fine, comparing itself with this many ranges at each level.
 _RANGES_PER_LEVEL = 32
 
-# A table's first rows show how many rows of a group tend to lie together.
-_LAYOUT_PROBE_ROWS = 2048
-_ROWS_WORTH_AGGREGATING = 6
+# For each side of a row: the function that looks there, and a chunk's value nearest to the row.
+_DIRECTIONS = (("before", "lag", "max"), ("after", "lead", "min"))
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,20 @@ class Chunks:
         chunks = self._with_partial_aggregates("max", {name: (column, EARLIER_ROWS)})
         return chunks._complete({name: f"greatest(_across_{name}, _within_{name})"})
 
+    def with_nearest(self, *columns: str) -> Chunks:
+        """Add ``<column>_before`` and ``<column>_after``, the nearest values that are not null.
+
+        They can lie any number of rows away. Each column must increase along the group.
+        """
+        per_chunk, within, across, completed = {}, {}, {}, {}
+        for column, (side, shift, extreme) in product(columns, _DIRECTIONS):
+            name = f"{column}_{side}"
+            per_chunk[name] = f"{extreme}(if(_own, {column}, NULL))"
+            within[f"_within_{name}"] = f"{shift}({column}) IGNORE NULLS {self.over()}"
+            across[f"_across_{name}"] = f"{shift}({name}) IGNORE NULLS {self._over_chunks()}"
+            completed[name] = f"coalesce(_within_{name}, _across_{name})"
+        return self.with_columns(**within)._with_summaries(per_chunk, across)._complete(completed)
+
     def result(self) -> DataFrame:
         """Every input row once, with the columns added so far."""
         return self.rows.where("_own").drop("_chunk", "_own")
@@ -111,19 +125,25 @@ class Chunks:
         for name, (column, frame) in outputs.items():
             per_chunk[column] = f"{function}(if(_own, {column}, NULL))"
             within[f"_within_{name}"] = f"{per_chunk[column]} {self.over(frame)}"
-            over_chunks = _over(self.keys, ["_chunk"], frame)
-            across[f"_across_{name}"] = f"{function}({column}) {over_chunks}"
-        if not self.is_split:
-            return self.with_columns(**within, **dict.fromkeys(across, "NULL"))
+            across[f"_across_{name}"] = f"{function}({column}) {self._over_chunks(frame)}"
+        return self.with_columns(**within)._with_summaries(per_chunk, across)
 
+    def _with_summaries(self, per_chunk: dict[str, str], across: dict[str, str]) -> Chunks:
+        """Add windows ``across`` the chunks of a split group, over aggregates ``per_chunk``."""
+        if not self.is_split:
+            return self.with_columns(**dict.fromkeys(across, "NULL"))
         chunk_keys = [*self.keys, "_chunk"]
         summaries = (
             self.rows.where("_chunk IS NOT NULL")
             .groupBy(*chunk_keys)
             .agg(*named(**per_chunk))
-            .select(*chunk_keys, *named(**across))
+            .select(*chunk_keys, *named(**across, _matches="1"))
         )
-        return replace(self, rows=attach(self.with_columns(**within).rows, summaries, chunk_keys))
+        # Chunks are small by construction, so none needs salt.
+        return replace(self, rows=Lookup(summaries, chunk_keys, "_matches").join(self.rows))
+
+    def _over_chunks(self, frame: str = "") -> str:
+        return _over(self.keys, ["_chunk"], frame)
 
     def _complete(self, outputs: dict[str, str]) -> Chunks:
         partial = [f"_{part}_{name}" for name in outputs for part in ("within", "across")]
@@ -176,23 +196,6 @@ def split_groups(
     return replace(whole, rows=routed.drop("_place"), is_split=True)
 
 
-def gather_if_scattered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each group's rows together, unless the table already seems to store them so.
-
-    Aggregating per group and feature shrinks a task's rows only if it holds several of each
-    group. If it does not, as in a table written in time order, the partial results are many
-    times larger than the rows, and it is cheaper to shuffle those. Only speed depends on this.
-    """
-    first_keys = rows.select(*keys).take(_LAYOUT_PROBE_ROWS)
-    if len(set(first_keys)) <= _LAYOUT_PROBE_ROWS / _ROWS_WORTH_AGGREGATING:
-        return rows
-    # Rows without a key belong to no group that could be split, so they go anywhere.
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    chunks = split_groups(rows, keys, ["row_id"]).rows
-    gathered = chunks.repartition(*keys, F.expr(f"if({keyless}, row_id, _chunk)"))
-    return gathered.select(*rows.columns)
-
-
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
 

@@ -12,6 +12,7 @@ from fleetlife.functions.moments import COMOMENT_COLUMNS, pooled_comoments
 from fleetlife.functions.values import named, vector_of
 from fleetlife.plans.batches import Columns, Vectors
 from fleetlife.plans.features import feature_name
+from fleetlife.schema import UNIT
 
 PAIR = ("position_a", "position_b")
 
@@ -42,29 +43,38 @@ def comoments_per_feature(
 ) -> DataFrame:
     """Per group, ``position`` and ``feature``, the co-moments of that feature with ``y``.
 
-    ``largest_y`` also covers the rows that lack the feature.
+    ``largest_y`` also covers the rows that lack the feature. This suits a few large groups, as
+    each task pools its own batches before the shuffle.
     """
-    schema = f"position int, largest_y double, {_COMOMENT_SCHEMA}"
-    return (
-        Vectors.of(rows, vector_of([*features, y]))
-        .summarize_many(keys, _comoments_with_last, schema)
-        .groupBy(*keys, "position")
-        .agg(*named(largest_y="max(largest_y)", **pooled_comoments()))
-        .selectExpr("*", feature_name(features))
-    )
+    summaries = _batch_comoments(Vectors.of(rows, vector_of([*features, y])), keys)
+    return _pool_by_position(summaries, keys, features)
+
+
+def unit_comoments(rows: DataFrame, features: Sequence[str], y: str = "0") -> DataFrame:
+    """Like :func:`comoments_per_feature` for each unit. A constant ``y`` gives plain moments."""
+    return unit_vector_comoments(Vectors.of(rows, vector_of([*features, y])), features)
+
+
+def unit_vector_comoments(vectors: Vectors, features: Sequence[str]) -> DataFrame:
+    """:func:`unit_comoments` of vectors that hold the features and then ``y``.
+
+    A batch sends one row of arrays for each of its units, which is split into features after the
+    shuffle. However the readings are laid out, the shuffle thus has fewer rows than the table,
+    and the longest history adds only one row per batch.
+    """
+    return _pool_by_position(_batch_comoments(vectors, UNIT).repartition(*UNIT), UNIT, features)
 
 
-def gram_entries(vectors: Vectors, keys: Sequence[str], weighted: bool = False) -> DataFrame:
+def gram_entries(vectors: Vectors, keys: Sequence[str]) -> DataFrame:
     """The sum of ``v v'`` per group, where ``v`` is a vector with a 1 put before it.
 
-    If ``weighted``, each vector's last entry is taken off and used as its weight. The result has
-    one row per ``position`` in the upper triangle, which :func:`gram_matrix` reassembles.
+    The result has one row per ``position`` in the upper triangle, which :func:`gram_matrix`
+    reassembles.
     """
 
     def summarize(values: np.ndarray) -> Columns:
         design = np.column_stack([np.ones(len(values)), values])
-        design, weights = (design[:, :-1], design[:, -1]) if weighted else (design, 1.0)
-        triangle = (design.T * weights @ design)[np.triu_indices(design.shape[1])]
+        triangle = (design.T @ design)[np.triu_indices(design.shape[1])]
         return {"position": np.arange(len(triangle)), "total": triangle}
 
     partial = vectors.summarize(keys, summarize, "position int, total double")
@@ -94,6 +104,23 @@ def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(variances[::-1], 0.0), axes * np.sign(largest)[:, None] + 0.0
 
 
+def _batch_comoments(vectors: Vectors, keys: Sequence[str]) -> DataFrame:
+    arrays = ", ".join(f"{name} array<double>" for name in COMOMENT_COLUMNS[1:])
+    schema = f"largest_y double, n array<bigint>, {arrays}"
+    return vectors.summarize_many(keys, _comoments_with_last, schema)
+
+
+def _pool_by_position(arrays: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    entries = [f"nanvl({name}[position], NULL) AS {name}" for name in COMOMENT_COLUMNS[1:]]
+    return (
+        arrays.selectExpr("*", "posexplode(n) AS (position, count)")
+        .selectExpr(*keys, "position", "largest_y", "count AS n", *entries)
+        .groupBy(*keys, "position")
+        .agg(*named(largest_y="max(largest_y)", **pooled_comoments()))
+        .selectExpr("*", feature_name(features))
+    )
+
+
 def _comoments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> Columns:
     """Co-moments of the column pairs ``(a, b)`` of one batch, from four matrix products."""
     present = np.isfinite(values)
@@ -147,12 +174,8 @@ def _comoments_with_last(values: np.ndarray, sizes: np.ndarray) -> Columns:
     n = total(present)
     (mean_x, x), (mean_y, y) = centred(columns[:-1]), centred(columns[-1])
     moments = (n, mean_x, mean_y, total(x * x), total(y * y), total(x * y))
-    by_feature = {
-        "position": np.indices(n.shape)[0],
-        "largest_y": np.broadcast_to(np.fmax.reduceat(columns[-1], starts), n.shape),
-        **dict(zip(COMOMENT_COLUMNS, moments)),
-    }
-    return {name: table.T.ravel() for name, table in by_feature.items()}
+    by_feature = {name: table.T for name, table in zip(COMOMENT_COLUMNS, moments)}
+    return {"largest_y": np.fmax.reduceat(columns[-1], starts), **by_feature}
 
 
 def _centre(values: np.ndarray) -> tuple[float, np.ndarray]:

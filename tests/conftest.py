@@ -23,6 +23,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Plans name their input folders in full.
+            "spark.sql.maxMetadataStringLength": "1000",
             # Not UTC, so that a result that depends on the time zone fails.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

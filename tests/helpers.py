@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from io import StringIO
 from pathlib import Path
 
@@ -37,6 +39,53 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    """What all tasks of some jobs did."""
+
+    rows_scanned: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def recorded_work(spark: SparkSession, table: Path, log_dir: Path) -> Iterator[Work]:
+    """From an event log of the block: the rows scanned from files under ``table``, and shuffled."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    log_dir.mkdir()
+    conf = context.conf().clone().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(log_dir.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield (work := Work())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+    def row_counters(node: dict) -> Iterator[int]:
+        if table.name in node["metadata"].get("Location", ""):
+            metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            yield metrics["number of output rows"]
+        for child in node["children"]:
+            yield from row_counters(child)
+
+    events = [json.loads(line) for line in (log_dir / "work").read_text().splitlines()]
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = {counter for plan in plans for counter in row_counters(plan)}
+    for task in (event for event in events if event.get("Task Metrics")):
+        updates = task["Task Info"]["Accumulables"]
+        work.rows_scanned += sum(int(u["Update"]) for u in updates if u["ID"] in counters)
+        work.rows_shuffled += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     columns = dict(column.split() for column in schema.split(", "))
     fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from fleetlife.operators import lifecycle
-from fleetlife.queries import ageing, audit, relations
-from fleetlife.sources.tables import train_readings
-from tests.helpers import physical_plan
+from fleetlife.plans import sizing
+from fleetlife.queries import ageing, audit, deliveries, relations, spread
+from fleetlife.schema import MEASUREMENTS
+from fleetlife.sources.tables import read_table, train_readings
+from tests.helpers import physical_plan, recorded_work, settings
 
 
 @pytest.fixture
@@ -51,8 +53,49 @@ def test_labelling_neither_sorts_nor_shuffles_the_readings(plan_of):
     assert count("Exchange", plan) == count("Sort", plan) == count("Window", plan) == 0
 
 
-def test_stored_lifetimes_are_reused(spark, data_root, tmp_path):
+def test_stored_lifetimes_are_reused_on_request(spark, data_root, tmp_path):
     readings = train_readings(spark, str(data_root / "sf0.001"))
     lifecycle.with_life_labels(readings).write.parquet(str(tmp_path / "labelled"))
     stored = spark.read.parquet(str(tmp_path / "labelled"))
-    assert "Join" not in physical_plan(lifecycle.stage_means(stored))
+    assert "Join" not in physical_plan(lifecycle.stage_means(stored, stored_lifetime=True))
+
+
+@pytest.mark.parametrize(
+    ("query", "n_passes"),
+    [
+        (ageing.with_rul, 2),
+        (spread.rul_histogram, 2),
+        (spread.stage_histograms, 2),
+        (spread.density_curve, 2),
+        (ageing.sensor_vs_rul_sample, 2),
+        (ageing.degradation_onset, 3),
+    ],
+)
+def test_many_units_cost_one_shuffle_of_the_readings(spark, tmp_path, query, n_passes):
+    n_rows, table = 200_000, tmp_path / "train_readings.parquet"
+    values = [f"double(pmod(hash(id, '{name}'), 20)) AS {name}" for name in MEASUREMENTS]
+    keys = ["id AS row_id", "'d' AS dataset", "id DIV 100 AS unit_id", "id % 100 + 1 AS cycle"]
+    spark.range(n_rows).selectExpr(*keys, *values).write.parquet(str(table))
+    as_if_huge = {sizing.BROADCAST_BYTES: 4000, sizing.CHUNK_ROWS: 5000}
+    with settings(spark, as_if_huge), recorded_work(spark, table, tmp_path / "log") as work:
+        query(spark, str(tmp_path)).write.format("noop").mode("append").save()
+    assert n_rows <= work.rows_scanned <= n_passes * n_rows
+    assert n_rows <= work.rows_shuffled <= 1.1 * n_rows
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "n_passes"),
+    [
+        (relations.rul_rank_correlation, "train_readings", 2),
+        (spread.approx_stage_densities, "train_readings", 2),
+        (deliveries.telemetry_quarantine, "telemetry_lines", 1),
+        (deliveries.data_audit_job, "telemetry_lines", 1),
+    ],
+)
+def test_passes_over_the_input(spark, data_root, tmp_path, query, table, n_passes):
+    folder = data_root / "sf0.001"
+    n_rows = read_table(spark, str(folder), table).count()
+    log = recorded_work(spark, folder / f"{table}.parquet", tmp_path / "log")
+    with settings(spark, {sizing.BROADCAST_BYTES: 500}), log as work:
+        query(spark, str(folder)).write.format("noop").mode("append").save()
+    assert work.rows_scanned == n_passes * n_rows
