@@ -15,8 +15,6 @@ from fleetlife.models import evaluation, prognosis
 from fleetlife.models.prognosis import WARNING_HORIZON, ConditionModel
 from fleetlife.operators.lifecycle import labelled_lifetimes
 from fleetlife.operators.survival import rul_errors, with_true_rul
-from fleetlife.plans.lookups import attach
-from fleetlife.schema import UNIT
 from fleetlife.sources.commits import OutputFolder
 
 
@@ -66,7 +64,7 @@ def _saved_copy(model: ConditionModel, output_dir: str) -> ConditionModel:
 def _with_truth(
     predictions: DataFrame, test: DataFrame, labels: DataFrame, truth: str
 ) -> DataFrame:
-    labelled = attach(predictions, labelled_lifetimes(test, labels), UNIT)
+    labelled = labelled_lifetimes(test, labels).join(predictions)
     return labelled.selectExpr(*predictions.columns, truth)
 
 

@@ -18,14 +18,15 @@ from fleetlife.functions.values import all_finite, named
 from fleetlife.operators.lifecycle import with_lifetime
 from fleetlife.operators.regimes import regime_columns, with_regime
 from fleetlife.plans.batches import Columns, map_batches
-from fleetlife.plans.lookups import attach
-from fleetlife.schema import SETTINGS, UNIT
+from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.lookups import Lookup
+from fleetlife.schema import IDENTITY, SETTINGS, UNIT
 
 CURVE_SENSOR = "sensor_11"
 MIN_CYCLES = 20
 RATE_RANGE = (0.1, 20.0)
 
-# A history is condensed to this many slices of its life at most. A shorter one loses nothing,
+# The search sees a history as this many slices of its life at most. A shorter one loses nothing,
 # and within a slice of a longer one even the steepest curve is straight to 1 part in 10 ** 7.
 _SLICES = 16_384
 
@@ -40,17 +41,20 @@ def fit_wear_curves(
     min_cycles: int = MIN_CYCLES,
     rate_range: tuple[float, float] = RATE_RANGE,
 ) -> DataFrame:
-    """The curve, its ``n`` rows and its ``rmse``, for units measured at ``min_cycles`` or more."""
+    """The curve, its ``n`` rows and its ``rmse``, for units measured at ``min_cycles`` or more.
+
+    The error is taken from the readings themselves, under the returned ``a``, ``b`` and ``k``.
+    """
     regime = ["dataset", *regime_columns(settings)]
 
     def usable(rows: DataFrame) -> DataFrame:
         measured = rows.where(f"unit_id IS NOT NULL AND cycle >= 1 AND {all_finite([sensor])}")
         return with_regime(measured, settings).dropna(subset=regime)
 
-    levels = usable(readings).groupBy(*regime).agg(*named(level=moments.mean(sensor)))
-    points = attach(usable(with_lifetime(readings)), levels, regime).selectExpr(
-        *UNIT, "cycle", f"{life_progress()} AS x", f"{sensor} - level AS y"
-    )
+    levels = usable(readings).groupBy(*regime).agg(*named(level=moments.mean(sensor), n="count(1)"))
+    levelled = Lookup(levels, regime, matches="n").join(usable(with_lifetime(readings)))
+    axes = f"{life_progress()} AS x", f"{sensor} - level AS y"
+    points = materialize(levelled.selectExpr(*IDENTITY, *axes)).rows
     slices = points.groupBy(*UNIT, *named(slice=f"ceil(x * {_SLICES})")).agg(
         *named(n_cycles="count(DISTINCT cycle)", **moments.comoments("x", "y"))
     )
@@ -60,12 +64,16 @@ def fit_wear_curves(
         .agg(*named(n="sum(n)", n_cycles="sum(n_cycles)", slices=summary))
         .where(f"n_cycles >= {min_cycles}")
     )
-    return map_batches(
+    curves = map_batches(
         units,
         [*UNIT, "n"],
         lambda batch: _Histories(batch["slices"]).best_fits(*rate_range),
-        "a double, b double, k double, rmse double",
+        "a double, b double, k double",
     )
+    errors = named(n="count(1)", rmse="sqrt(avg(power(y - a - b * exp(k * x), 2)))")
+    fitted = Lookup(curves, UNIT, matches="n").join(points, "inner")
+    measured = fitted.groupBy(*UNIT, "a", "b", "k").agg(*errors)
+    return measured.select(*UNIT, "n", "a", "b", "k", "rmse")
 
 
 class _Histories:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.values import named
-
-# Probabilities count as tied for the ROC curve within steps of this many to the unit.
-_ROC_STEPS = 100_000
+from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.chunks import split_groups
 
 
 def warning_quality(predictions: DataFrame) -> DataFrame:
@@ -15,10 +14,9 @@ def warning_quality(predictions: DataFrame) -> DataFrame:
 
     There is one row per dataset, and one with a null dataset for all of them together.
     """
-    steps = (
+    ties = (
         predictions.where("fails_soon IS NOT NULL")
-        .selectExpr("*", f"floor(probability * {_ROC_STEPS}) AS step")
-        .groupingSets([["dataset", "step"], ["step"]], "dataset", "step")
+        .groupingSets([["dataset", "probability"], ["probability"]], "dataset", "probability")
         .agg(
             *named(
                 failing="count_if(fails_soon)",
@@ -27,10 +25,12 @@ def warning_quality(predictions: DataFrame) -> DataFrame:
             )
         )
     )
-    healthy_below = "sum(healthy) OVER (PARTITION BY dataset ORDER BY step) - healthy / 2"
+    # Wrapped in a struct, the null dataset is a key like any other and can be split.
+    scoped = materialize(ties.selectExpr("*", "struct(dataset) AS scope"))
+    ranked = split_groups(scoped, ["scope"], ["probability"]).with_running_sums("healthy").result()
     n_rows = "sum(failing + healthy)"
     return (
-        steps.selectExpr("*", f"{healthy_below} AS healthy_below")
+        ranked.selectExpr("*", "healthy_before + healthy / 2 AS healthy_below")
         .groupBy("dataset")
         .agg(
             *named(

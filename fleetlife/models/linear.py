@@ -64,11 +64,11 @@ class CrossValidation:
 
 
 def fit_ridge(
-    rows: DataFrame, scaler: RegimeScaler, target: str, penalty: float = PENALTY, weight: str = "1"
+    rows: DataFrame, scaler: RegimeScaler, target: str, penalty: float = PENALTY
 ) -> LinearModel:
     """Minimise mean squared error plus ``penalty`` times the summed squared weights."""
-    examples = scaler.z_vectors(rows.where(f"{target} IS NOT NULL"), target, weight)
-    entries = gram_entries(examples, ["dataset"], weighted=True)
+    examples = scaler.z_vectors(rows.where(f"{target} IS NOT NULL"), target)
+    entries = gram_entries(examples, ["dataset"])
 
     def solve(group: pa.Table) -> Columns:
         gram = gram_matrix(group)
@@ -115,6 +115,33 @@ def cross_validate_rul_model(
     )
 
 
+def held_out_predictions(
+    labelled: DataFrame, scaler: RegimeScaler, penalty: float = PENALTY, folds: int = FOLDS
+) -> DataFrame:
+    """Each reading's ``rul`` and its ``predicted_rul`` from a fit to its dataset's other folds.
+
+    Folds go by unit id. The readings of a dataset with a single fold are left out.
+    """
+
+    def fit_without_each(entries: pa.Table) -> Columns:
+        present = entries["fold"].unique().to_numpy()
+        held_out = present if len(present) > 1 else present[:0]
+        grams = (gram_matrix(entries.filter(pc.field("fold") != fold)) for fold in held_out)
+        fits = np.reshape([solve_ridge(gram, penalty) for gram in grams], (-1, n_terms))
+        return {"fold": held_out, "intercept": fits[:, 0], "weights": fits[:, 1:]}
+
+    n_terms, fold = 1 + len(scaler.sensors), ["dataset", "fold"]
+    folded = labelled.where("rul IS NOT NULL").selectExpr("*", f"pmod(unit_id, {folds}) AS fold")
+    fits = solve_groups(
+        gram_entries(scaler.z_vectors(folded, "rul"), fold),
+        ["dataset"],
+        fit_without_each,
+        "fold bigint, intercept double, weights array<double>",
+    )
+    model = LinearModel(scaler, Lookup(fits, fold))
+    return model.predict(folded, "predicted_rul", [*IDENTITY, "fold", "rul"]).dropna()
+
+
 def solve_ridge(gram: np.ndarray, penalty: float) -> np.ndarray:
     """The unpenalised intercept and the weights, from a Gram matrix that ends with the target."""
     mean, covariance = mean_and_covariance(gram)

@@ -2,89 +2,118 @@
 
 A reading's *condition* is three numbers that depend only on the unit's past: its recent mean
 wear, how much that exceeds the longer-term mean, and the unit's age. Each prediction is a
-generalised linear model on the quadratic terms of the condition.
+generalised linear model on the quadratic terms of the condition, fitted to all readings.
 
-The fits never iterate over the readings. Spark counts those into a bounded grid of conditions per
-dataset, and the iterations run on the weighted cells.
+Every dataset has its own fit. One more is pooled over all of them, and stands in for datasets
+that had no failed units to learn from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages, remaining_life
-from fleetlife.functions.values import array, clip, named
+from fleetlife.functions.values import array, clip, named, vector_of
 from fleetlife.models.linear import LinearModel, solve_ridge
-from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
+from fleetlife.models.wear import POOLED, Z_LIMIT, fit_wear_model, wear_scores, with_pooled_copy
 from fleetlife.operators.signals import histories
-from fleetlife.plans.batches import Columns, as_matrix, solve_groups
+from fleetlife.operators.units import lifetime_lookup
+from fleetlife.plans import newton
+from fleetlife.plans.batches import Columns, Model, Vectors, as_matrix, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.matrices import gram_entries, gram_matrix
 from fleetlife.schema import HISTORY_ORDER, IDENTITY, UNIT
 from fleetlife.sources.commits import OutputFolder
 from fleetlife.sources.keyed import latest_per_key
 
 WARNING_HORIZON = 30
 
-# So far from failure the sensors tell nothing, and remaining life is learned as this value.
-MAX_RUL = 250
-
 _RECENT_ROWS = 10
 _LONG_TERM_ROWS = 30
 _TYPICAL_AGE = 100
 
-# Each part of the condition lies in a range of width 2 at most, cut into cells of 1/32.
 _CONDITION = ("level", "rise", "age")
-_CELLS_PER_UNIT_RANGE = 32
 _TERMS = (*_CONDITION, *map(" * ".join, combinations_with_replacement(_CONDITION, 2)))
 
+# A classifier starts from a fit to the means of a grid of conditions, which saves most of its
+# passes over the readings. The grid has this many cells on either side of zero.
+_CELLS_PER_SIDE = 24
+
 _PENALTY = 1e-6
-_NEWTON_STEPS = 50
 
-# Fits one row of weights per output, from design rows that start with a 1, targets and weights.
-Fit = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+@dataclass(frozen=True)
+class Limits:
+    """How far the features may go, so that a failed sensor cannot carry a prediction away.
+
+    ``z`` limits each sensor's z-score. ``level`` is the range of the recent mean wear, which is
+    about 0 when new and 1 at failure, and ``rise`` that of twice its excess over the longer-term
+    mean. The targets are never limited.
+    """
+
+    z: float | None = Z_LIMIT
+    level: tuple[float, float] = (-0.5, 1.5)
+    rise: tuple[float, float] = (-1.0, 1.0)
+
+
+DEFAULT_LIMITS = Limits()
 
 
 @dataclass(frozen=True)
 class ConditionModel:
-    """The wear model, and per dataset the ``term_weights`` of each output laid end to end."""
+    """The wear model, and per dataset the ``weights`` of each output's terms laid end to end."""
 
     wear: LinearModel
     heads: Lookup
+    limits: Limits
 
     def save(self, folder: str) -> None:
         """Commit the model to ``folder`` as plain Parquet tables."""
-        with OutputFolder(self.heads.table.sparkSession, folder).new_commit() as commit:
+        output = OutputFolder(self.heads.table.sparkSession, folder)
+        with output.new_commit(limits=asdict(self.limits)) as commit:
             self.wear.write_to(commit, heads=self.heads.table)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ConditionModel:
         """The model most recently saved to ``folder``."""
         commit = OutputFolder(spark, folder).latest()
-        return cls(LinearModel.read_from(commit), Lookup(commit.read("heads"), ["dataset"]))
+        heads = Lookup(commit.read("heads"), ["dataset"])
+        return cls(LinearModel.read_from(commit), heads, Limits(**commit.manifest["limits"]))
 
     def outputs(self, readings: DataFrame, n_outputs: int) -> DataFrame:
-        """Each reading's linear ``outputs``; all 0 in a dataset that the model has not seen."""
+        """Each reading's linear ``outputs``; all 0 if there was nothing at all to learn from."""
         terms = ("1", *_TERMS)
 
         def output(first: int) -> str:
-            products = (f"term_weights[{first + i}] * {term}" for i, term in enumerate(terms))
+            products = (f"weights[{first + i}] * {term}" for i, term in enumerate(terms))
             return f"coalesce({' + '.join(products)}, 0D)"
 
         outputs = array(output(index * len(terms)) for index in range(n_outputs))
-        conditions = _conditions(readings, self.wear)
-        return self.heads.join(conditions).selectExpr(*IDENTITY, f"{outputs} AS outputs")
+        fits = self._fit_of_each_dataset(readings)
+        conditions = _conditions(fits.join(readings).drop("weights"), self.wear, self.limits)
+        return fits.join(conditions).selectExpr(*IDENTITY, f"{outputs} AS outputs")
+
+    def _fit_of_each_dataset(self, readings: DataFrame) -> Lookup:
+        """The name of the ``fit`` that serves each dataset of the readings, and its weights."""
+        own = self.heads.table.selectExpr("dataset", "dataset AS fit")
+        named_fits = readings.groupBy("dataset").count().join(own, "dataset", "left")
+        weights = self.heads.table.withColumnRenamed("dataset", "fit")
+        fits = named_fits.fillna({"fit": POOLED}).join(weights, "fit", "left")
+        return Lookup(fits, ["dataset"], matches="count")
 
 
-def fit_remaining_life(train: DataFrame, max_rul: int = MAX_RUL) -> ConditionModel:
-    """Learn remaining life, up to ``max_rul``, from run-to-failure readings."""
-    return _fit(train, f"least({remaining_life()}, {max_rul})", _least_squares, is_class=False)
+def fit_remaining_life(train: DataFrame, limits: Limits = DEFAULT_LIMITS) -> ConditionModel:
+    """Learn remaining life, however long, from run-to-failure readings."""
+    return _fit(train, remaining_life(), _least_squares, limits)
 
 
 def predict_remaining_life(model: ConditionModel, readings: DataFrame) -> DataFrame:
@@ -93,10 +122,12 @@ def predict_remaining_life(model: ConditionModel, readings: DataFrame) -> DataFr
     return last.select(*UNIT, *named(last_cycle="cycle", predicted_rul="greatest(outputs[0], 0D)"))
 
 
-def fit_failure_warning(train: DataFrame, horizon: int = WARNING_HORIZON) -> ConditionModel:
+def fit_failure_warning(
+    train: DataFrame, horizon: int = WARNING_HORIZON, limits: Limits = DEFAULT_LIMITS
+) -> ConditionModel:
     """Learn whether at most ``horizon`` cycles remain."""
     target = f"int({remaining_life()} <= {horizon})"
-    return _fit(train, target, lambda *cells: _softmax_regression(*cells, 2), is_class=True)
+    return _fit(train, target, partial(_softmax_regression, n_classes=2, weight="1"), limits)
 
 
 def predict_failure(model: ConditionModel, readings: DataFrame) -> DataFrame:
@@ -105,16 +136,18 @@ def predict_failure(model: ConditionModel, readings: DataFrame) -> DataFrame:
     return model.outputs(readings, 2).selectExpr(*IDENTITY, probability)
 
 
-def fit_life_stage(train: DataFrame, stages: LifeStages = DEFAULT_STAGES) -> ConditionModel:
+def fit_life_stage(
+    train: DataFrame, stages: LifeStages = DEFAULT_STAGES, limits: Limits = DEFAULT_LIMITS
+) -> ConditionModel:
     """Learn the life stage, with every stage counting equally however short it is."""
-    n_stages = len(stages.labels)
 
-    def fit(design: np.ndarray, stage: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        stage = stage.astype(int)
-        balanced = weights / np.bincount(stage, weights)[stage]
-        return _softmax_regression(design, stage, balanced, n_stages)
+    def fit(examples: DataFrame) -> DataFrame:
+        stage = ["dataset", "target"]
+        shares = examples.groupBy(*stage).count().selectExpr("*", "1 / count AS share")
+        balanced = Lookup(shares, stage, matches="count").join(examples)
+        return _softmax_regression(balanced, len(stages.labels), "share")
 
-    return _fit(train, stages.order(), fit, is_class=True)
+    return _fit(train, stages.order(), fit, limits)
 
 
 def predict_life_stage(
@@ -126,10 +159,14 @@ def predict_life_stage(
     return outputs.selectExpr(*IDENTITY, f"{stage} AS predicted_stage")
 
 
-def _conditions(readings: DataFrame, wear: LinearModel) -> DataFrame:
-    chunks = histories(readings, before=_LONG_TERM_ROWS - 1).mapped(
-        IDENTITY, lambda rows, keep: wear_scores(rows, wear, keep)
-    )
+def _conditions(readings: DataFrame, wear: LinearModel, limits: Limits) -> DataFrame:
+    """Each reading's condition, under the wear model of the dataset in its column ``fit``."""
+
+    def score(rows: DataFrame, keep: list[str]) -> DataFrame:
+        as_fitted = rows.withColumns({"own": F.col("dataset"), "dataset": F.col("fit")})
+        return wear_scores(as_fitted, wear, [*keep, "own"]).withColumn("dataset", F.col("own"))
+
+    chunks = histories(readings, before=_LONG_TERM_ROWS - 1).mapped(IDENTITY, score)
 
     def trailing_mean(n_rows: int) -> str:
         return f"avg(wear) {chunks.over(f'ROWS BETWEEN {n_rows - 1} PRECEDING AND CURRENT ROW')}"
@@ -138,66 +175,69 @@ def _conditions(readings: DataFrame, wear: LinearModel) -> DataFrame:
         recent=trailing_mean(_RECENT_ROWS), long_term=trailing_mean(_LONG_TERM_ROWS)
     )
     condition = named(
-        level=clip("coalesce(recent, long_term, 0D)", -0.5, 1.5),
-        rise=clip("2 * coalesce(recent - long_term, 0D)", -1, 1),
+        level=clip("coalesce(recent, long_term, 0D)", *limits.level),
+        rise=clip("2 * coalesce(recent - long_term, 0D)", *limits.rise),
         age=f"2 - 2 / (1 + greatest(cycle, 0) / {_TYPICAL_AGE})",
     )
     return means.result().select(*IDENTITY, *condition)
 
 
-def _fit(train: DataFrame, target: str, fit: Fit, is_class: bool) -> ConditionModel:
-    units = training_units(train)
-    wear = fit_wear_model(train, units)
-    examples = (
-        units.join(materialize(_conditions(train, wear)).rows)
-        .selectExpr("*", f"{target} AS target")
-        .where("target IS NOT NULL")
+def _fit(
+    train: DataFrame, target: str, fit: Callable[[DataFrame], DataFrame], limits: Limits
+) -> ConditionModel:
+    lifetimes = lifetime_lookup(train)
+    wear = fit_wear_model(train, lifetimes, z_limit=limits.z, pooled=True)
+    conditions = _conditions(train.withColumn("fit", F.col("dataset")), wear, limits)
+    examples = lifetimes.join(conditions).selectExpr(
+        "row_id", "dataset", *_CONDITION, f"{target} AS target"
     )
-    cell = {f"{part}_cell": f"rint({part} * {_CELLS_PER_UNIT_RANGE})" for part in _CONDITION}
-    averaged = _CONDITION if is_class else (*_CONDITION, "target")
-    means = {name: f"sum(weight * {name}) / sum(weight)" for name in averaged}
-    cells = (
-        examples.groupBy("dataset", *named(**cell), *(["target"] if is_class else []))
-        .agg(*named(weight="sum(weight)", **means))
-        .selectExpr("dataset", f"{array(['1D', *_TERMS])} AS design", "target", "weight")
+    stored = materialize(examples.where("target IS NOT NULL")).rows
+    return ConditionModel(wear, Lookup(fit(with_pooled_copy(stored)), ["dataset"]), limits)
+
+
+def _least_squares(examples: DataFrame) -> DataFrame:
+    def solve(entries: pa.Table) -> Columns:
+        return {"weights": [solve_ridge(gram_matrix(entries), _PENALTY)]}
+
+    gram = gram_entries(Vectors.of(examples, vector_of([*_TERMS, "target"])), ["dataset"])
+    return solve_groups(gram, ["dataset"], solve, "weights array<double>")
+
+
+def _softmax_regression(examples: DataFrame, n_classes: int, weight: str) -> DataFrame:
+    """Lightly penalised multinomial logistic regression, with each row counting ``weight``."""
+    weighted = examples.selectExpr("*", f"{weight} AS weight")
+    vector = vector_of(["1", *_TERMS, "target", "weight"])
+
+    def fit_cells(group: pa.Table) -> Columns:
+        zeros = np.zeros(n_classes * (1 + len(_TERMS)))
+        on_cells = partial(_softmax_terms, as_matrix(group["vector"]))
+        return {"weights": [newton.minimize_in_task(zeros, on_cells, _PENALTY / 2)]}
+
+    def on_batch(fit: Model, rows: np.ndarray) -> Columns:
+        sums = _softmax_terms(rows, np.asarray(fit["weights"]))
+        return {**sums, "source": np.zeros_like(sums["position"])}
+
+    def on_all_rows(fits: Lookup) -> DataFrame:
+        return Vectors.of(weighted, vector).apply(fits, ["dataset"], on_batch, newton.TERMS_SCHEMA)
+
+    cell = {f"{part}_cell": f"rint(tanh({part}) * {_CELLS_PER_SIDE})" for part in _CONDITION}
+    means = named(weight="sum(weight)", **{part: f"avg({part})" for part in _CONDITION})
+    cells = weighted.groupBy("dataset", "target", *named(**cell)).agg(*means)
+    vectors = cells.selectExpr("dataset", f"{vector} AS vector")
+    starts = solve_groups(vectors, ["dataset"], fit_cells, "weights array<double>")
+    return newton.minimize(starts, ["dataset"], on_all_rows, _PENALTY / 2)
+
+
+def _softmax_terms(rows: np.ndarray, weights: np.ndarray) -> Columns:
+    """The cross-entropy of rows that end in their class and their weight, and its derivatives."""
+    design, classes, counts = rows[:, :-2], rows[:, -2].astype(int), rows[:, -1]
+    outputs = design @ weights.reshape(-1, design.shape[1]).T
+    log_p = outputs - np.logaddexp.reduce(outputs, axis=1, keepdims=True)
+    p, identity = np.exp(log_p), np.eye(outputs.shape[1])
+    curvature = counts * p.T[:, None] * (identity[:, :, None] - p.T)
+    return newton.terms(
+        n=counts.sum(),
+        loss=-counts @ (identity[classes] * log_p).sum(axis=1),
+        gradient=((p - identity[classes]).T * counts) @ design,
+        hessian=np.block([[(design.T * each) @ design for each in row] for row in curvature]),
     )
-
-    def solve(group: pa.Table) -> Columns:
-        targets, weights = group["target"].to_numpy(), group["weight"].to_numpy()
-        return {"term_weights": [fit(as_matrix(group["design"]), targets, weights).ravel()]}
-
-    heads = solve_groups(cells, ["dataset"], solve, "term_weights array<double>")
-    return ConditionModel(wear, Lookup(heads, ["dataset"]))
-
-
-def _least_squares(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    columns = np.column_stack([design, target])
-    return solve_ridge((columns * weights[:, None]).T @ columns, _PENALTY)
-
-
-def _softmax_regression(
-    design: np.ndarray, classes: np.ndarray, weights: np.ndarray, n_classes: int
-) -> np.ndarray:
-    """Lightly penalised multinomial logistic regression, by Newton steps halved until they help."""
-    shares, truth = weights / weights.sum(), np.eye(n_classes)[classes.astype(int)]
-
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        outputs = design @ coefficients.T
-        log_p = outputs - np.logaddexp.reduce(outputs, axis=1, keepdims=True)
-        loss = _PENALTY / 2 * np.square(coefficients).sum() - shares @ (truth * log_p).sum(axis=1)
-        return loss, np.exp(log_p)
-
-    coefficients = np.zeros((n_classes, design.shape[1]))
-    loss, p = evaluate(coefficients)
-    for _ in range(_NEWTON_STEPS):
-        gradient = ((p - truth).T * shares) @ design + _PENALTY * coefficients
-        curvature = shares * p.T[:, None] * (np.eye(n_classes)[:, :, None] - p.T)
-        blocks = [[(design.T * per_cell) @ design for per_cell in row] for row in curvature]
-        hessian = np.block(blocks) + _PENALTY * np.eye(coefficients.size)
-        step = np.linalg.solve(hessian, gradient.ravel()).reshape(coefficients.shape)
-        if (step * gradient).sum() < 1e-12:
-            break
-        while (trial := evaluate(coefficients - step))[0] > loss:
-            step /= 2
-        coefficients, (loss, p) = coefficients - step, trial
-    return coefficients

@@ -9,19 +9,15 @@ from pyspark.sql import DataFrame
 
 from fleetlife.functions.values import array, named, number
 from fleetlife.models.scaling import RegimeScaler
-from fleetlife.models.wear import fit_wear_model, training_units, wear_scores
-from fleetlife.operators.units import INITIAL_CYCLES, unit_ages
+from fleetlife.models.wear import fit_wear_model, wear_scores
+from fleetlife.operators.units import INITIAL_CYCLES, lifetime_lookup, unit_ages
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import gather_if_scattered
 from fleetlife.plans.features import to_arrays
 from fleetlife.plans.lookups import attach
-from fleetlife.plans.neighbours import nearest_neighbours
+from fleetlife.plans.matrices import unit_vector_comoments
+from fleetlife.plans.neighbours import approximate_neighbours, nearest_neighbours
 from fleetlife.schema import UNIT
 
-# In 21 noisy dimensions an exact search visits most cells. With this reach the fifth neighbour
-# found is within 15% of the true fifth's distance for more than 99% of units.
-PROFILE_REACH = 0.3
-
 # Ages are compared in bands that widen by 5% each, so a unit has 900 bands at the very most.
 _BAND_GROWTH = 1.05
 
@@ -38,23 +34,28 @@ def similar_units(
     scaler: RegimeScaler | None = None,
     k: int = 5,
     cycles: int = INITIAL_CYCLES,
-    reach: float = PROFILE_REACH,
+    max_stretch: float = 1.15,
+    min_share: float = 0.9,
 ) -> DataFrame:
     """For each test unit, the ``k`` train units of its dataset with the nearest initial profile.
 
-    A profile is the mean z-score of every sensor over the first ``cycles`` cycles. Pass
-    ``reach=1`` for an exact search.
+    A profile is the mean z-score of every sensor over the first ``cycles`` cycles. In so many
+    noisy dimensions an exact search visits most units, so a measured error is allowed: for at
+    least ``min_share`` of the test units, the farthest match is at most ``max_stretch`` times as
+    far as the true one. Pass ``min_share=1`` for an exact search.
     """
     scaler = scaler or RegimeScaler.fit(train)
 
     def profiles(readings: DataFrame) -> DataFrame:
         initial = readings.where(f"unit_id IS NOT NULL AND cycle <= {cycles}")
-        values = scaler.z_values(gather_if_scattered(initial, UNIT), UNIT)
-        means = values.groupBy(*UNIT, "position").agg(*named(vector="avg(z)"))
+        stats = unit_vector_comoments(scaler.z_vectors(initial, "0"), scaler.sensors)
+        means = stats.withColumnRenamed("mean_x", "vector")
         return to_arrays(means, UNIT, "vector").withColumnRenamed("unit_id", "id")
 
     library = materialize(profiles(train)).rows
-    neighbours = nearest_neighbours(profiles(test), library, ["dataset"], k, reach)
+    neighbours = approximate_neighbours(
+        profiles(test), library, ["dataset"], k, max_stretch, min_share
+    )
     return _with_neighbour_lifetime(neighbours, train).selectExpr(
         "dataset", "id AS unit_id", "rank", "neighbour_id", "lifetime", "distance"
     )
@@ -69,7 +70,7 @@ def trajectory_matches(train: DataFrame, test: DataFrame, k: int = 10) -> DataFr
     ``predicted_rul`` is the mean of those, weighted by closeness. A unit whose dataset has no
     train units keeps one row of nulls.
     """
-    wear = fit_wear_model(train, training_units(train))
+    wear = fit_wear_model(train, lifetime_lookup(train))
     library = materialize(_wear_histories(wear_scores(train, wear))).rows
     present = _wear_histories(wear_scores(test, wear)).where("is_latest")
 
@@ -102,7 +103,7 @@ def trajectory_matches(train: DataFrame, test: DataFrame, k: int = 10) -> DataFr
 
 def _with_neighbour_lifetime(neighbours: DataFrame, train: DataFrame) -> DataFrame:
     lifetimes = unit_ages(train).selectExpr("dataset", "unit_id AS neighbour_id", "age AS lifetime")
-    return attach(neighbours, lifetimes, ["dataset", "neighbour_id"])
+    return attach(materialize(neighbours).rows, lifetimes, ["dataset", "neighbour_id"])
 
 
 def _wear_histories(wear: DataFrame) -> DataFrame:

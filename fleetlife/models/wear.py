@@ -5,41 +5,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlife.functions.stages import life_progress
 from fleetlife.functions.values import IN_HISTORY, all_finite, clip
 from fleetlife.models.linear import LinearModel, fit_ridge
 from fleetlife.models.scaling import RegimeScaler
-from fleetlife.operators.units import unit_lifetimes
+from fleetlife.operators.lifecycle import with_lifetime
 from fleetlife.plans.lookups import Lookup
-from fleetlife.schema import IDENTITY, SENSORS, SETTINGS, UNIT
+from fleetlife.schema import IDENTITY, SENSORS, SETTINGS
 
-# A unit with more readings than this weighs no more, so one endurance rig cannot steer a model.
-_FULL_WEIGHT_ROWS = 250
+# The dataset under which a model keeps its fit to all fleets together.
+POOLED = "\N{N-ARY UNION} all datasets"
+
+# Z-scores are clipped to this, so that one spike does not pass for wear.
+Z_LIMIT = 4.0
 
 # Wear accelerates towards failure, roughly as this power of life progress.
 _WEAR_EXPONENT = 3
 
-_Z_LIMIT = 4.0
-
 
-def training_units(train: DataFrame) -> Lookup:
-    """Each failed unit's ``lifetime``, and the ``weight`` of each of its readings in learning."""
-    weight = f"{_FULL_WEIGHT_ROWS} / greatest(n_cycles, {_FULL_WEIGHT_ROWS}) AS weight"
-    return Lookup(unit_lifetimes(train).selectExpr(*UNIT, "lifetime", weight), UNIT)
+def with_pooled_copy(rows: DataFrame) -> DataFrame:
+    """Each row once in its own dataset and once in the ``POOLED`` one."""
+    return rows.withColumn("dataset", F.explode(F.array("dataset", F.lit(POOLED))))
 
 
 def fit_wear_model(
     train: DataFrame,
-    units: Lookup,
+    lifetimes: Lookup,
     sensors: Sequence[str] = SENSORS,
     settings: Sequence[str] = SETTINGS,
+    z_limit: float | None = Z_LIMIT,
+    pooled: bool = False,
 ) -> LinearModel:
-    """A score of about 0 for a new unit and 1 at failure, given the :func:`training_units`."""
-    scaler = RegimeScaler.fit(train, sensors, settings, _Z_LIMIT)
+    """A score of about 0 for a new unit and 1 at failure, with every reading counting alike.
+
+    With ``pooled``, the model also has a fit for the dataset ``POOLED``.
+    """
     worn = f"power({clip(life_progress(), 0, 1)}, {_WEAR_EXPONENT}) AS worn"
-    rows = units.join(train.where(IN_HISTORY).select(*IDENTITY, *settings, *sensors))
-    return fit_ridge(rows.selectExpr("*", worn), scaler, "worn", weight="weight")
+    in_history = train.where(IN_HISTORY).select(*IDENTITY, *settings, *sensors)
+    examples = with_lifetime(in_history, lifetimes).selectExpr("*", worn)
+    if pooled:
+        train, examples = with_pooled_copy(train), with_pooled_copy(examples)
+    return fit_ridge(examples, RegimeScaler.fit(train, sensors, settings, z_limit), "worn")
 
 
 def wear_scores(

@@ -26,13 +26,17 @@ FORECAST_HORIZONS = (10, 30, 60)
 # A failure in service costs as much as this many planned replacements.
 FAILURE_COST = 5.0
 
-# Ages are merged only if their log-distances from the oldest agree to 1 part in this many. That
-# bounds a dataset at 50,000 cells and moves the Weibull fit by less than 1e-10.
+# For a first guess at the Weibull shape, ages are merged if their log-distances from the oldest
+# agree to 1 part in this many. That bounds a dataset at 50,000 cells.
 _AGE_RESOLUTION = 1024
 
 _SHAPE_BRACKET = (1e-6, 1e24)
 _BISECTIONS = 64
 
+# From that guess, two or three Newton steps reach this relative precision.
+_SHAPE_TOLERANCE = 1e-10
+_MAX_NEWTON_STEPS = 50
+
 
 def survival_curve(failed: DataFrame, running: DataFrame) -> DataFrame:
     """The Kaplan-Meier ``survival`` at every age (``cycle``) at which some unit's record ends."""
@@ -118,26 +122,23 @@ def weibull_fit(failed: DataFrame, running: DataFrame) -> DataFrame:
     the fit is null with fewer than two distinct failure ages.
     """
     ages = _age_counts(failed, running).rows.where("age >= 1")
-    extents = ages.groupBy("dataset").agg(
-        *named(oldest="max(age)", can_fit="count_if(n_failed > 0) >= 2")
-    )
-    cells = (
-        attach(ages, extents, ["dataset"])
+    extent = named(oldest="max(age)", can_fit="count_if(n_failed > 0) >= 2", n_ages="count(1)")
+    gaps = (
+        Lookup(ages.groupBy("dataset").agg(*extent), ["dataset"], matches="n_ages")
+        .join(ages, identity=["age"])
         .selectExpr("*", "n_failed + n_censored AS n", "log1p((oldest - age) / age) AS gap")
-        .groupBy("dataset", "oldest", "can_fit", *named(cell=f"floor(ln(gap) * {_AGE_RESOLUTION})"))
-        .agg(
-            *named(
-                n="sum(n)",
-                n_failed="sum(n_failed)",
-                failed_gaps="sum(n_failed * gap)",
-                gap=moments.weighted_mean("gap"),
-                gap_std=f"sqrt(abs({moments.weighted_scatter('gap', 'gap')}) / sum(n))",
-            )
-        )
     )
-    schema = "n_failed bigint, n_censored bigint, shape double, scale double"
-    fits = solve_groups(cells, ["dataset"], _fit_weibull, schema)
-    return fits.selectExpr("*", "scale * power(-ln(0.9D), 1 / shape) AS b10_life")
+    cells = gaps.groupBy("dataset", "can_fit", *named(cell=f"floor(ln(gap) * {_AGE_RESOLUTION})"))
+    summary = named(n="sum(n)", n_failed="sum(n_failed)", gap=moments.weighted_mean("gap"))
+    shapes = solve_groups(cells.agg(*summary), ["dataset"], _guess_shape, "shape double")
+    for _ in range(_MAX_NEWTON_STEPS):
+        tried = _try_shapes(Lookup(shapes, ["dataset"]).join(gaps, identity=["age"]))
+        fits = materialize(tried, error="coalesce(max(abs(step / shape)), 0D)")
+        if fits.totals["error"] <= _SHAPE_TOLERANCE:
+            b10_life = "scale * power(-ln(0.9D), 1 / shape) AS b10_life"
+            return fits.rows.drop("step").selectExpr("*", b10_life)
+        shapes = fits.rows.selectExpr("dataset", "shape + step AS shape")
+    raise ArithmeticError("the Weibull fit did not converge")
 
 
 def age_only_estimates(failed: DataFrame, running: DataFrame) -> DataFrame:
@@ -181,27 +182,36 @@ def _age_counts(failed: DataFrame, running: DataFrame) -> Materialized:
     return materialize(units.groupBy("dataset", "age").agg(*counts))
 
 
-def _fit_weibull(cells: pa.Table) -> Columns:
+def _guess_shape(cells: pa.Table) -> Columns:
     """Solve the profile likelihood equation, with ages given as ``gap = ln(oldest / age)``."""
-    n, gap, gap_std = (cells[name].to_numpy() for name in ("n", "gap", "gap_std"))
-    n_failed = cells["n_failed"].to_numpy().sum()
-    shape = scale = np.nan
-    if cells["can_fit"][0].as_py():
-        # Two points per cell reproduce its mean and variance.
-        gaps, weights = np.concatenate([gap - gap_std, gap + gap_std]), np.tile(n / 2, 2)
-        mean_failed_gap = cells["failed_gaps"].to_numpy().sum() / n_failed
-        low, high = _SHAPE_BRACKET
-        for _ in range(_BISECTIONS):
-            shape = np.sqrt(low * high)
-            hazards = weights * np.exp(-shape * gaps)
-            if 1 / shape + hazards @ gaps / hazards.sum() > mean_failed_gap:
-                low = shape
-            else:
-                high = shape
-        scale = cells["oldest"][0].as_py() * (hazards.sum() / n_failed) ** (1 / shape)
-    return {
-        "n_failed": [n_failed],
-        "n_censored": [n.sum() - n_failed],
-        "shape": [shape],
-        "scale": [scale],
-    }
+    if not cells["can_fit"][0].as_py():
+        return {"shape": [np.nan]}
+    n, n_failed, gaps = (cells[name].to_numpy() for name in ("n", "n_failed", "gap"))
+    low, high = _SHAPE_BRACKET
+    for _ in range(_BISECTIONS):
+        shape = np.sqrt(low * high)
+        hazards = n * np.exp(-shape * gaps)
+        if 1 / shape + hazards @ gaps / hazards.sum() > n_failed @ gaps / n_failed.sum():
+            low = shape
+        else:
+            high = shape
+    return {"shape": [shape]}
+
+
+def _try_shapes(gaps: DataFrame) -> DataFrame:
+    """On the exact ages: the best ``scale`` for each ``shape``, and Newton's ``step`` from it."""
+
+    def mean(x: str) -> str:
+        return f"(sum(hazard * {x}) / sum(hazard))"
+
+    slope = f"1 / shape + {mean('gap')} - try_divide(sum(n_failed * gap), sum(n_failed))"
+    curvature = f"power(shape, -2) + {mean('gap * gap')} - power({mean('gap')}, 2)"
+    figures = named(
+        n_failed="sum(n_failed)",
+        n_censored="sum(n_censored)",
+        scale="max(oldest) * power(try_divide(sum(hazard), sum(n_failed)), 1 / shape)",
+        step=f"({slope}) / ({curvature})",
+    )
+    hazards = gaps.selectExpr("*", "n * exp(-shape * gap) AS hazard")
+    tried = hazards.groupBy("dataset", "shape").agg(*figures)
+    return tried.select("dataset", "n_failed", "n_censored", "shape", "scale", "step")

@@ -7,7 +7,6 @@ over all points until no centre moves, so the result is a fixed point of the who
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -22,7 +21,7 @@ from fleetlife.plans.batches import Columns, Model, Vectors, as_matrix, solve_gr
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup
 
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1000
 
 # Centres that move less than this have only been summed in another order.
 _SETTLED = 1e-12
@@ -63,8 +62,17 @@ class Clustering:
         return Clustering(Lookup(centres, keys))
 
 
-def kmeans(points: DataFrame, keys: Sequence[str], k: int, sample_size: int = 4000) -> Clustering:
-    """Cluster each group's ``vector`` column, counting each row ``weight`` times."""
+def kmeans(
+    points: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    sample_size: int = 4000,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Clustering:
+    """Cluster each group's ``vector`` column, counting each row ``weight`` times.
+
+    Centres that have not settled after ``max_iterations`` are an error, never a result.
+    """
     distinct = materialize(points.groupBy(*keys, "vector").agg(*named(weight="sum(weight)"))).rows
     seeds = solve_groups(
         _coreset(distinct, keys, sample_size),
@@ -73,12 +81,11 @@ def kmeans(points: DataFrame, keys: Sequence[str], k: int, sample_size: int = 40
         "centres array<double>",
     )
     clustering = Clustering(Lookup(seeds, keys))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         clustering = clustering.improve(distinct)
         if clustering.centres.table.where(f"shift > {number(_SETTLED)}").isEmpty():
             return clustering
-    warnings.warn(f"k-means was still moving after {MAX_ITERATIONS} iterations", stacklevel=2)
-    return clustering
+    raise ArithmeticError(f"k-means was still moving after {max_iterations} iterations")
 
 
 def _coreset(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:

@@ -5,7 +5,7 @@ per cell however large the group is. A cell that turns out crowded gets a finer
 A query searches its own cell first. That bounds the distance of its k-th neighbour, and it then
 searches every other cell that comes within ``reach`` times that bound. There is no limit on the
 number of cells: ``reach=1`` is an exact search, and smaller values skip the far corners, which
-seldom hold a neighbour.
+seldom hold a neighbour. :func:`approximate_neighbours` measures how far it has to reach.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.values import named, number
+from fleetlife.functions.values import named, number, uniform_hash
 from fleetlife.plans.batches import Columns, Model, Vectors, expand_rows, solve_groups
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup, attach
@@ -35,6 +35,13 @@ _MAX_DEPTH = 8
 # Whatever is still crowded is compared in blocks of about this many points, in separate tasks.
 _BLOCK_POINTS = 2048
 
+# The reaches that an approximate search tries before the exact one, each on this many queries.
+_SHORT_REACHES = (0.3, 0.5, 0.7)
+_TRIAL_QUERIES = 1000
+
+# A trial must beat its target by this many standard errors.
+_MARGIN = 4
+
 _GRID_SCHEMA = "mean array<double>, axes array<double>, stds array<double>, slices array<int>"
 
 
@@ -52,24 +59,71 @@ def nearest_neighbours(
     query's ``id``, ``neighbour_id``, ``distance`` and ``rank``; ties go to the smaller id. The
     library is shuffled by its vectors, so pass a stored one, in which they cannot change.
     """
-    cell, point = [*keys, "cell"], [*keys, "id", "vector", "0L AS cell"]
-    # Of many equal points only the first k can be anyone's neighbours.
-    distinct = _first(library.selectExpr(*point), [*keys, "vector"], "id", k).drop("rank")
-    grids, library = _build_index(distinct, cell, cell_points)
-    library_blocks = _blocks(library, cell)
-
-    queries = _descend(queries.selectExpr(*point), grids, "vector", _home_cells)
-    at_home = _closest(_search(_blocks(queries, cell), library_blocks, keys, k), keys, k)
-    if not grids:
-        return at_home
-
-    at_home = materialize(at_home).rows
-    bounds = at_home.where(f"rank = {k}").select(*keys, "id", "distance")
-    radius = f"coalesce(distance * {number(reach)}, double('inf')) AS radius"
-    at_root = queries.join(bounds, [*keys, "id"], "left").selectExpr(*point, radius, "cell AS home")
-    probes = _descend(at_root, grids, "array_append(vector, radius)", _cells_within_radius)
-    elsewhere = _search(_blocks(probes.where("cell != home"), cell), library_blocks, keys, k)
-    return _closest(at_home.drop("rank").unionByName(elsewhere), keys, k)
+    return _Index(library, keys, k, cell_points).search(queries, reach)
+
+
+def approximate_neighbours(
+    queries: DataFrame,
+    library: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    max_stretch: float,
+    min_share: float,
+    cell_points: int = CELL_POINTS,
+) -> DataFrame:
+    """Like :func:`nearest_neighbours`, with the shortest reach that proves good enough.
+
+    For ``min_share`` of the queries, the farthest neighbour found is at most ``max_stretch`` times
+    as far as the true one. Each reach is tried against the exact search on a hash sample of the
+    queries, and if none passes with a safe margin, the search is exact.
+    """
+    index, stored = _Index(library, keys, k, cell_points), materialize(queries)
+    if not index.grids or stored.n_rows <= _TRIAL_QUERIES:
+        return index.search(stored.rows, 1.0)
+    sample = stored.rows.where(f"{uniform_hash(*keys, 'id')} < {_TRIAL_QUERIES} / {stored.n_rows}")
+
+    def farthest(reach: float, name: str) -> DataFrame:
+        return index.search(sample, reach).groupBy(*keys, "id").agg(F.max("distance").alias(name))
+
+    exact = materialize(farthest(1.0, "exact"))
+    expected = min_share * exact.n_rows
+    needed = expected + _MARGIN * np.sqrt(expected * (1 - min_share))
+    for reach in _SHORT_REACHES:
+        compared = farthest(reach, "found").join(exact.rows, [*keys, "id"])
+        if compared.where(f"found <= {number(max_stretch)} * exact").count() > needed:
+            return index.search(stored.rows, reach)
+    return index.search(stored.rows, 1.0)
+
+
+class _Index:
+    """A library on its grids, ready for any number of searches."""
+
+    def __init__(self, library: DataFrame, keys: Sequence[str], k: int, cell_points: int) -> None:
+        self.keys, self.k = list(keys), k
+        self._cell, self._point = [*keys, "cell"], [*keys, "id", "vector", "0L AS cell"]
+        # Of many equal points only the first k can be anyone's neighbours.
+        distinct = _first(library.selectExpr(*self._point), [*keys, "vector"], "id", k).drop("rank")
+        self.grids, placed = _build_index(distinct, self._cell, cell_points)
+        self._blocks = _blocks(placed, self._cell)
+
+    def search(self, queries: DataFrame, reach: float) -> DataFrame:
+        keys, k, grids = self.keys, self.k, self.grids
+        queries = _descend(queries.selectExpr(*self._point), grids, "vector", _home_cells)
+        at_home = _closest(self._visit(queries), keys, k)
+        if not grids:
+            return at_home
+
+        at_home = materialize(at_home).rows
+        bounds = at_home.where(f"rank = {k}").select(*keys, "id", "distance")
+        radius = f"coalesce(distance * {number(reach)}, double('inf')) AS radius"
+        bounded = queries.join(bounds, [*keys, "id"], "left")
+        at_root = bounded.selectExpr(*self._point, radius, "cell AS home")
+        probes = _descend(at_root, grids, "array_append(vector, radius)", _cells_within_radius)
+        elsewhere = self._visit(probes.where("cell != home"))
+        return _closest(at_home.drop("rank").unionByName(elsewhere), keys, k)
+
+    def _visit(self, queries: DataFrame) -> DataFrame:
+        return _search(_blocks(queries, self._cell), self._blocks, self.keys, self.k)
 
 
 def _build_index(

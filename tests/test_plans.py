@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -15,17 +16,16 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from fleetlife.functions.moments import PEARSON
-from fleetlife.models.similarity import PROFILE_REACH
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import checkpoint_root, materialize, scratch_folder
-from fleetlife.plans.chunks import EARLIER_ROWS, gather_if_scattered, split_groups
+from fleetlife.plans.chunks import EARLIER_ROWS, split_groups
 from fleetlife.plans.kmeans import kmeans
-from fleetlife.plans.lookups import attach
-from fleetlife.plans.matrices import PAIR, pair_comoments
-from fleetlife.plans.neighbours import _build_index, nearest_neighbours
+from fleetlife.plans.lookups import Lookup, attach
+from fleetlife.plans.matrices import PAIR, pair_comoments, unit_comoments
+from fleetlife.plans.neighbours import _build_index, approximate_neighbours, nearest_neighbours
 from fleetlife.plans.quantiles import count_values, exact_quantiles
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, frame, physical_plan, settings
+from tests.helpers import assert_same_rows, by_key, frame, physical_plan, recorded_work, settings
 
 few_examples = hypothesis_settings(
     max_examples=12,
@@ -79,17 +79,25 @@ def test_only_large_groups_are_split_by_default(spark):
     assert sizes["count"].max() < 2 * sizing.MIN_CHUNK_ROWS
 
 
-def test_groups_are_gathered_only_where_they_are_scattered(spark):
-    rows = spark.range(900_000, numPartitions=8).withColumnRenamed("id", "row_id")
-    together = rows.selectExpr("*", "row_id DIV 100 AS key")
-    assert gather_if_scattered(together, ["key"]) is together
+def test_scattered_units_shuffle_at_most_one_row_per_reading(spark, tmp_path):
+    features = [f"x{index}" for index in range(21)]
+    unit = "if(id < 3000, -1, id % 15000) AS unit_id"
+    rows = spark.range(60_000).selectExpr("'d' AS dataset", unit, *[f"id AS {x}" for x in features])
+    with recorded_work(spark, tmp_path, tmp_path / "log") as work:
+        stats = unit_comoments(rows, features).select("unit_id", "feature", "mean_x").toArrow()
+    assert 15_001 <= work.rows_shuffled <= 60_000
+    expected = rows.groupBy("unit_id", F.lit("x7").alias("feature")).agg(F.avg("x7").alias("mean_x"))
+    assert_same_rows(stats.filter(pc.field("feature") == "x7"), expected)
 
-    key = "CASE row_id % 3 WHEN 0 THEN -1 WHEN 1 THEN row_id % 5000 END AS key"
-    gathered = gather_if_scattered(rows.selectExpr("*", key), ["key"])
-    tasks = gathered.groupBy("key", F.spark_partition_id().alias("task")).count().toPandas()
-    assert tasks["count"].sum() == 900_000
-    assert tasks.query("key >= 0")["key"].is_unique
-    assert tasks["count"].max() < 150_000, "neither the hot key nor the null key stays whole"
+
+def test_known_counts_salt_a_hot_key(spark):
+    rows = skewed(spark, "id").selectExpr("id AS row_id", "key", "'mine' AS _salt")
+    with settings(spark, {sizing.BROADCAST_BYTES: 100, "spark.sql.adaptive.enabled": "false"}):
+        counts = rows.groupBy("key").count().selectExpr("*", "count AS n")
+        joined = Lookup(counts, ["key"], matches="count").join(rows)
+        assert_same_rows(joined, rows.join(counts.drop("count"), "key"))
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("n").alias("n"))
+        assert per_task.agg(F.max("n")).first()[0] < rows.count() / 5
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -184,6 +192,12 @@ def test_kmeans_on_more_points_than_its_sample_finds_a_rare_remote_cluster(spark
     assert assigned["squared_distance"].sum() <= 1.01 * brute_force.best_kmeans_cost(vectors, 3, 10)
 
 
+def test_kmeans_never_returns_centres_that_are_still_moving(spark):
+    points = as_points(spark, np.random.default_rng(0).normal(size=(2000, 2)))
+    with pytest.raises(ArithmeticError, match="still moving"):
+        kmeans(points, ["key"], 3, sample_size=20, max_iterations=1)
+
+
 def test_neighbour_search_with_full_reach_is_exact(spark):
     rng = np.random.default_rng(0)
     # Two uneven clumps, many copies of one point, and queries far outside them all.
@@ -211,9 +225,20 @@ def test_neighbour_search_with_short_reach_stays_close(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(60_400, 14)) + rng.normal(size=(60_400, 1))
     queries, library = vectors[:400], vectors[400:]
-    found = nearest_neighbours(
-        as_points(spark, queries), as_points(spark, library), ["key"], 5, PROFILE_REACH
-    )
+    found = nearest_neighbours(as_points(spark, queries), as_points(spark, library), ["key"], 5, 0.3)
     fifth = found.where("rank = 5").toPandas().sort_values("id")["distance"]
     true_fifth = np.sort(brute_force.distances(queries, library), axis=1)[:, 4]
     assert (fifth <= 1.15 * true_fifth).mean() >= 0.99
+
+
+def test_approximate_search_reaches_further_where_its_bound_needs_it(spark):
+    queries, library = np.random.default_rng(0).normal(size=(2, 3000, 3))
+    true_fifth = np.sort(brute_force.distances(queries, library), axis=1)[:, 4]
+    arguments = as_points(spark, queries), as_points(spark, library), ["key"], 5
+
+    def share_within_bound(found) -> float:
+        fifth = found.where("rank = 5").toPandas().sort_values("id")["distance"]
+        return (fifth <= 1.02 * true_fifth).mean()
+
+    assert share_within_bound(nearest_neighbours(*arguments, 0.3, cell_points=16)) < 0.9
+    assert share_within_bound(approximate_neighbours(*arguments, 1.02, 0.9, cell_points=16)) >= 0.9

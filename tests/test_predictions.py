@@ -46,6 +46,22 @@ def test_remaining_life_beats_the_spread_of_the_labels(spark, splits, tmp_path):
     assert stored.to_dict() == pytest.approx(errors.groupby(units["dataset"]).agg(rms).to_dict())
 
 
+def test_remaining_life_of_a_fleet_that_lives_ten_times_longer(splits, tmp_path):
+    train, test, labels = splits
+    longer = [rows.withColumn("cycle", 10 * rows.cycle) for rows in (train, test)]
+    job = predicting.remaining_life_job(*longer, labels.withColumn("rul", 10 * labels.rul), tmp_path)
+    units = job.toPandas().dropna()
+    assert rms(units["predicted_rul"] - units["true_rul"]) <= 0.6 * units["true_rul"].std(ddof=0)
+
+
+def test_a_fleet_without_failed_units_gets_the_pooled_model(splits, tmp_path):
+    train, test, labels = splits
+    others, newcomer = train.where("dataset NOT IN ('fleet_a', 'bench')"), "dataset = 'fleet_a'"
+    units = predicting.remaining_life_job(others, test.where(newcomer), labels, tmp_path).toPandas()
+    errors = (units["predicted_rul"] - units["true_rul"]).dropna()
+    assert rms(errors) <= 0.8 * units["true_rul"].std(ddof=0)
+
+
 def test_failure_warnings_are_sharp_and_calibrated(spark, splits, fleet_dir, tmp_path):
     rows = predicting.failure_warning_job(*splits, str(tmp_path)).toPandas().dropna()
     truth = rows["fails_soon"].astype(bool)
@@ -55,7 +71,7 @@ def test_failure_warnings_are_sharp_and_calibrated(spark, splits, fleet_dir, tmp
     assert auc >= 0.97 and brier <= 0.4 * truth.var(ddof=0)
     overall = stored_quality(spark, tmp_path).query("dataset.isna()").iloc[0]
     expected = (auc, brier, truth.var(ddof=0))
-    assert (overall.auc, overall.brier, overall.truth_variance) == pytest.approx(expected, abs=1e-4)
+    assert (overall.auc, overall.brier, overall.truth_variance) == pytest.approx(expected, abs=1e-12)
 
 
 def test_every_life_stage_is_recognised(spark, splits, fleet_dir, tmp_path):
@@ -94,7 +110,7 @@ def test_predictions_ignore_later_cycles_and_unit_numbers(splits):
 def test_every_unit_gets_a_remaining_life(result, data_dir):
     units = result.to_pandas().set_index(UNIT, verify_integrity=True)
     assert units["last_cycle"].to_dict() == ages(data_dir)
-    assert units["predicted_rul"].between(0, prognosis.MAX_RUL).all()
+    assert units["predicted_rul"].between(0, np.inf, inclusive="left").all()
 
 
 @pytest.mark.query("trajectory_match_rul")
