@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import IN_HISTORY, cleaned
-from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import MEASUREMENTS, UNIT_CYCLE
-from fleetlife.sources.keyed import KeyedTables, latest_per_key
+from fleetlife.sources.keyed import BY_CYCLE, KeyedTables, latest_per_key
 
 VERSION = ("sent_at", "message_id")
 
@@ -30,8 +29,8 @@ _OUTCOME = """
 def newer_versions(messages: DataFrame, tables: KeyedTables, table: str) -> DataFrame:
     """Each cycle's newest message where it beats the stored row, with that row as ``stored``."""
     incoming = latest_per_key(messages, UNIT_CYCLE, VERSION)
-    touched = Lookup(messages.select(*UNIT_CYCLE).distinct(), UNIT_CYCLE)
-    stored = tables.read(table, touched).selectExpr(*UNIT_CYCLE, "struct(*) AS stored")
+    touched = tables.fetch(table, messages.select(*UNIT_CYCLE))
+    stored = touched.selectExpr(*UNIT_CYCLE, "struct(*) AS stored")
     is_newer = "(sent_at, message_id) > (stored.sent_at, stored.message_id)"
     return incoming.join(stored, list(UNIT_CYCLE), "left").where(is_newer)
 
@@ -43,7 +42,7 @@ class CurrentReadings:
         self, spark: SparkSession, path: str, measurements: Sequence[str] = MEASUREMENTS
     ) -> None:
         self.tables = KeyedTables(
-            spark, path, readings=UNIT_CYCLE, quarantine=["source", "dataset", "source_id"]
+            spark, path, readings=BY_CYCLE, quarantine=["source", "dataset", "source_id"]
         )
         self.measurements = list(measurements)
 

@@ -1,4 +1,4 @@
-"""How much one task or one broadcast may hold. Both limits are session settings."""
+"""How much one task, one broadcast or one stored bucket may hold. All are session settings."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.fleetlife.broadcastBytes"
 CHUNK_ROWS = "spark.fleetlife.chunkRows"
+BUCKETS = "spark.fleetlife.buckets"
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -33,6 +34,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """How many partitions a new keyed table gets. By default, two for each core."""
+    return int(spark.conf.get(BUCKETS, str(2 * spark.sparkContext.defaultParallelism)))
+
+
 def spread_if_few(rows: DataFrame, *by: str) -> DataFrame:
     """Repartition a scan that would leave cores idle, before costly work on each of its rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only affect speed and housekeeping.
@@ -37,6 +39,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            future.result()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Within the block, fill in those settings that the session has not chosen itself."""

@@ -15,16 +15,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlife.session import in_parallel
+
+# A table with a column of this name is partitioned by it, so that filters on it skip files.
+BUCKET = "_bucket"
+
 _MANIFEST = "_manifest.json"
-_CONCURRENT_WRITES = 8
 
 
 class Commit:
@@ -57,12 +59,15 @@ class Commit:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return the stored copy, for later steps to build on."""
-        rows.write.parquet(f"{self.path}/{table}")
+        writer = rows.write
+        if BUCKET in rows.columns:
+            writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        writer.parquet(f"{self.path}/{table}")
         self.manifest["schemas"][table] = rows.schema.jsonValue()
         return self.read(table)
 
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
-        """Write independent tables side by side, so small ones do not leave the cluster idle.
+        """Write independent tables side by side.
 
         Give a function in place of a table if building its plan already runs Spark jobs.
         """
@@ -71,10 +76,7 @@ class Commit:
             rows = tables[table]
             self.write(table, rows if isinstance(rows, DataFrame) else rows())
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            in_session = [inheritable_thread_target(self.spark)(write) for _ in tables]
-            for future in [pool.submit(task, table) for task, table in zip(in_session, tables)]:
-                future.result()
+        in_parallel(self.spark, *(partial(write, table) for table in tables))
 
     def n_bytes(self) -> int:
         """The size of this commit's files."""

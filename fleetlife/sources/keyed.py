@@ -1,21 +1,44 @@
-"""A Parquet table with one current row per key, which takes upserts without being rewritten."""
+"""Parquet tables with one current row per key, which take upserts without being rewritten."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import named
+from fleetlife.plans import sizing
 from fleetlife.plans.lookups import Lookup
-from fleetlife.sources.commits import Commit, OutputFolder
+from fleetlife.schema import UNIT, UNIT_CYCLE
+from fleetlife.sources.commits import BUCKET, Commit, OutputFolder
 
 # Up to this many commits are combined when the table is read; more are compacted first.
 _MAX_UNCOMPACTED = 8
 
 
+@dataclass(frozen=True)
+class Key:
+    """The ``columns`` that identify a row, which must not be null.
+
+    Rows that agree on the expressions ``together`` are stored in one bucket, a partition that a
+    fetch reads or skips whole. Without any, the table has no buckets.
+    """
+
+    columns: Sequence[str]
+    together: Sequence[str] = ()
+
+
+APPEND_ONLY = Key(())
+BY_UNIT = Key(UNIT, together=UNIT)
+
+# An ordinary unit lies in one bucket, and a very long history is spread over all of them.
+BY_CYCLE = Key(UNIT_CYCLE, together=(*UNIT, "shiftright(cycle, 10)"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` for each key; nulls are the oldest.
 
@@ -31,28 +54,56 @@ class KeyedTables:
     """Tables in one :class:`OutputFolder` whose commits hold only the rows that changed.
 
     For each key the newest commit wins. An upsert therefore costs as much as its changes, and
-    upserts to several of the tables become visible together.
+    upserts to several of the tables become visible together. Small commits are merged as they
+    pile up, so a read opens only a handful of folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **keys: Sequence[str]) -> None:
-        """``keys`` names each table and its key columns, which must not be null."""
+    def __init__(self, spark: SparkSession, path: str, **keys: Key | Sequence[str]) -> None:
+        """``keys`` names each table and its key."""
         self.folder = OutputFolder(spark, path)
-        self.keys = {table: list(columns) for table, columns in keys.items()}
+        self.keys = {name: key if isinstance(key, Key) else Key(key) for name, key in keys.items()}
+        self.n_buckets = sizing.bucket_count(spark)
+        if self.exists:
+            self.n_buckets = self.folder.latest().manifest.get("n_buckets", self.n_buckets)
 
     @property
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
         return bool(self.folder.commits)
 
-    def read(self, table: str, matching: Lookup | None = None) -> DataFrame:
-        """The current rows, or only those whose key starts with a key of ``matching``."""
+    def read(self, table: str) -> DataFrame:
+        """All current rows."""
+        return self._combine(table, self._live_commits())
+
+    def fetch(self, table: str, keys: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``keys``, read from their buckets alone.
+
+        ``keys`` has some of the key columns, at least those that decide the bucket.
+        """
+        distinct = keys.distinct().withColumn("_matches", F.lit(1))
+        wanted = Lookup(distinct, keys.columns, matches="_matches")
+        touched = wanted.table.select(self._bucket(table)).distinct()
+        is_touched = F.col(BUCKET).isin([bucket for (bucket,) in touched.collect()])
+
+        def matching(part: DataFrame) -> DataFrame:
+            pruned = part.where(is_touched) if BUCKET in part.columns else part
+            return wanted.join(pruned, "left_semi", self.keys[table].columns)
+
         return self._combine(table, self._live_commits(), matching)
 
     def upsert(self, batch_id: int | None = None, **changes: DataFrame) -> None:
         """Insert or replace rows, given at most once per key, in all of the tables."""
-        if self.exists:
-            self._compact_small_commits()
-        self._commit(changes, self._live_commits() if self.exists else [], batch_id)
+        if changes.keys() != self.keys.keys():
+            raise ValueError(f"expected rows for {sorted(self.keys)}, got {sorted(changes)}")
+        with self.new_commit(batch_id) as commit:
+            self._write(commit, changes)
+
+    def new_commit(self, batch_id: int | None = None) -> AbstractContextManager[Commit]:
+        """A commit on top of the current rows, for changes that are written one after another."""
+        if not self.exists:
+            return self._commit_on([], batch_id)
+        self._compact_small_commits()
+        return self._commit_on(self._live_commits(), batch_id)
 
     def compact(self) -> None:
         """Rewrite the tables as one commit, which other tools can read as plain Parquet."""
@@ -71,14 +122,17 @@ class KeyedTables:
             raise FileNotFoundError(f"{latest.path} builds on commits that are gone")
         return live
 
-    def _combine(self, table: str, commits: Sequence[Commit], matching: Lookup | None) -> DataFrame:
-        parts = [commit.read(table) for commit in commits]
-        keys, columns = self.keys[table], parts[0].columns
-        if matching is not None:
-            parts = [matching.join(part, "left_semi", keys) for part in parts]
-        oldest, *newer = parts
-        if not newer:
-            return oldest.select(*columns)
+    def _combine(
+        self,
+        table: str,
+        commits: Sequence[Commit],
+        narrow: Callable[[DataFrame], DataFrame] = lambda part: part,
+    ) -> DataFrame:
+        keys = list(self.keys[table].columns)
+        columns = [name for name in commits[0].schema(table).names if name != BUCKET]
+        oldest, *newer = (narrow(commit.read(table)).select(*columns) for commit in commits)
+        if not keys or not newer:
+            return reduce(DataFrame.union, newer, oldest)
 
         # Only the changes are deduplicated; the bulk of the table passes through an anti join.
         changes = newer[0]
@@ -102,14 +156,23 @@ class KeyedTables:
 
     def _compact_from(self, start: int) -> None:
         live = self._live_commits()
-        merged = {table: self._combine(table, live[start:], None) for table in self.keys}
-        self._commit(merged, live[:start], None)
-
-    def _commit(
-        self, tables: dict[str, DataFrame], builds_on: Sequence[Commit], batch_id: int | None
-    ) -> None:
-        if tables.keys() != self.keys.keys():
-            raise ValueError(f"expected rows for {sorted(self.keys)}, got {sorted(tables)}")
-        names = [commit.name for commit in builds_on]
-        with self.folder.new_commit(batch_id, builds_on=names) as commit:
-            commit.write_all(**tables)
+        with self._commit_on(live[:start], None) as commit:
+            self._write(commit, {table: self._combine(table, live[start:]) for table in self.keys})
+
+    def _commit_on(
+        self, base: Sequence[Commit], batch_id: int | None
+    ) -> AbstractContextManager[Commit]:
+        names = [commit.name for commit in base]
+        return self.folder.new_commit(batch_id, builds_on=names, n_buckets=self.n_buckets)
+
+    def _write(self, commit: Commit, tables: dict[str, DataFrame]) -> None:
+        bucketed = {
+            table: rows.withColumn(BUCKET, self._bucket(table))
+            for table, rows in tables.items()
+            if self.keys[table].together
+        }
+        commit.write_all(**tables | bucketed)
+
+    def _bucket(self, table: str) -> Column:
+        together = map(F.expr, self.keys[table].together)
+        return F.pmod(F.xxhash64(*together), F.lit(self.n_buckets)).cast("int")

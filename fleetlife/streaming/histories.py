@@ -1,7 +1,8 @@
 """Per-unit tables that late and corrected cycles can change after the fact.
 
 A unit's history has no size limit, so it is kept in a table, cycle by cycle, and not as one
-value in a state store. A micro-batch rewrites only the rows that it affects.
+value in a state store. A micro-batch reads only the buckets of the rows that it affects, and
+rewrites only those rows.
 """
 
 from __future__ import annotations
@@ -13,20 +14,20 @@ from fleetlife.jobs.merging import VERSION, newer_versions
 from fleetlife.operators import signals
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import split_groups
-from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.schema import UNIT, UNIT_CYCLE
-from fleetlife.sources.keyed import KeyedTables, latest_per_key
+from fleetlife.sources.keyed import BY_CYCLE, BY_UNIT, Key, KeyedTables, latest_per_key
 from fleetlife.streaming.runner import StreamJob
 
 # Stored neighbours are fetched in stretches of this many cycle numbers.
-_STRETCH = "cycle DIV 64 AS stretch"
+_STRETCH_CYCLES = 64
+_STRETCH = f"cycle - pmod(cycle, {_STRETCH_CYCLES}) AS stretch"
 
 
 class UnitStatus(StreamJob):
     """Keeps each unit's first and last cycle, its gaps, its revised cycles and its last contact."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.tables = KeyedTables(spark, path, status=UNIT, cycles=UNIT_CYCLE)
+        self.tables = KeyedTables(spark, path, status=BY_UNIT, cycles=BY_CYCLE)
         super().__init__(self.tables.folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ class UnitStatus(StreamJob):
             "last_received_at",
         )
         if self.tables.exists:
-            stored = self.tables.read("status", Lookup(cycles.select(*UNIT).distinct(), UNIT))
+            stored = self.tables.fetch("status", cycles.select(*UNIT))
             changes = changes.unionByName(stored.drop("n_missing"))
         status = changes.groupBy(*UNIT).agg(
             *named(
@@ -73,9 +74,9 @@ class UnitStatus(StreamJob):
         )
         if not self.tables.exists:
             return arrived.selectExpr("*", "boolean(NULL) AS was_revised")
-        touched = Lookup(arrived, UNIT_CYCLE)
-        stored = self.tables.read("cycles", touched).selectExpr(*UNIT_CYCLE, "struct(*) AS stored")
-        return touched.table.join(stored, list(UNIT_CYCLE), "left").selectExpr(
+        touched = self.tables.fetch("cycles", batch.select(*UNIT_CYCLE))
+        stored = touched.selectExpr(*UNIT_CYCLE, "struct(*) AS stored")
+        return arrived.join(stored, list(UNIT_CYCLE), "left").selectExpr(
             *UNIT_CYCLE,
             "least(first_id, stored.first_id) AS first_id",
             "greatest(last_id, stored.last_id) AS last_id",
@@ -85,7 +86,11 @@ class UnitStatus(StreamJob):
 
 
 class RollingTrace(StreamJob):
-    """Keeps a sensor's current ``value``, ``diff`` and centred ``rolling_mean`` per cycle."""
+    """Keeps a sensor's current ``value``, ``diff`` and centred ``rolling_mean`` per cycle.
+
+    A small second table lists the stretches of cycle numbers in which each unit has rows. It
+    tells where a row's neighbours are, however wide the gaps between them.
+    """
 
     def __init__(
         self,
@@ -94,7 +99,8 @@ class RollingTrace(StreamJob):
         sensor: str = signals.SMOOTHED_SENSOR,
         window: int = signals.SMOOTHING_WINDOW,
     ) -> None:
-        self.tables = KeyedTables(spark, path, trace=UNIT_CYCLE)
+        stretches = Key((*UNIT, "stretch"), together=UNIT)
+        self.tables = KeyedTables(spark, path, trace=BY_CYCLE, stretches=stretches)
         super().__init__(self.tables.folder)
         self.sensor = sensor
         self.frame = signals.window_reach(window)
@@ -121,7 +127,8 @@ class RollingTrace(StreamJob):
             affected=f"max(changed) {inputs}",
         )
         changes = revised.result().where("affected").drop("changed", "affected")
-        self.tables.upsert(batch_id, trace=changes)
+        stretches = batch.selectExpr(*UNIT, _STRETCH).distinct()
+        self.tables.upsert(batch_id, trace=changes, stretches=stretches)
 
     def read(self) -> DataFrame:
         return self.tables.read("trace").drop(*VERSION)
@@ -133,20 +140,20 @@ class RollingTrace(StreamJob):
         and on to the rest of their windows. That many non-empty stretches hold at least as
         many rows, however wide the gaps between them.
         """
-        trace = self.tables.read("trace")
-        stored = trace.selectExpr(*changed.columns, _STRETCH, "false AS changed")
-        arrived = changed.selectExpr("*", _STRETCH, "true AS changed")
-        stretch = [*UNIT, "stretch"]
-        of_touched_units = attach(stored, changed.select(*UNIT).distinct(), UNIT, "left_semi")
+        stored = self.tables.fetch("stretches", changed.select(*UNIT))
         stretches = (
-            of_touched_units.unionByName(arrived)
-            .groupBy(*stretch)
+            changed.selectExpr(*UNIT, _STRETCH, "true AS changed")
+            .unionByName(stored.selectExpr("*", "false AS changed"))
+            .groupBy(*UNIT, "stretch")
             .agg(*named(changed="max(changed)"))
         )
         reach = self.before + self.after
         chunks = split_groups(materialize(stretches), UNIT, ["stretch"], before=reach, after=reach)
         frame = chunks.over(f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
         nearby = chunks.with_columns(is_near=f"max(changed) {frame}").result().where("is_near")
-        neighbours = attach(of_touched_units, nearby.select(*stretch), stretch, "left_semi")
-        both = neighbours.unionByName(arrived).select(*changed.columns, "changed")
+        cycles = f"explode(sequence(stretch, stretch + {_STRETCH_CYCLES - 1})) AS cycle"
+        neighbours = self.tables.fetch("trace", nearby.selectExpr(*UNIT, cycles))
+        both = neighbours.selectExpr(*changed.columns, "false AS changed").unionByName(
+            changed.selectExpr("*", "true AS changed")
+        )
         return latest_per_key(both, UNIT_CYCLE, VERSION)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import named
-from fleetlife.jobs.loading import write_parsed
+from fleetlife.jobs.loading import PARSED, findings, read_loaded, write_parsed
 from fleetlife.jobs.merging import CurrentReadings
-from fleetlife.sources.commits import OutputFolder
+from fleetlife.sources.keyed import APPEND_ONLY, KeyedTables
 from fleetlife.sources.telemetry import DEFAULT_FORMAT, TelemetryFormat
-from fleetlife.sources.text import number_lines
 from fleetlife.streaming.runner import StreamJob
 
 
@@ -22,16 +21,18 @@ class TelemetryIngest(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, layout: TelemetryFormat = DEFAULT_FORMAT
     ) -> None:
-        super().__init__(OutputFolder(spark, path))
+        names = (PARSED, "quarantine", "line_counts")
+        self.tables = KeyedTables(spark, path, **dict.fromkeys(names, APPEND_ONLY))
+        super().__init__(self.tables.folder)
         self.layout = layout
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.folder.new_commit(batch_id=batch_id) as commit:
-            write_parsed(commit, number_lines(batch), self.layout)
+        with self.tables.new_commit(batch_id) as commit:
+            commit.write_all(**findings(write_parsed(commit, batch, self.layout), self.layout))
 
     def read_table(self, table: str) -> DataFrame:
         """All rows stored so far in ``readings``, ``quarantine`` or ``line_counts``."""
-        return self.folder.read_all(table).drop("commit")
+        return read_loaded(self.tables.read, table)
 
     def read(self) -> DataFrame:
         """Per file, its lines by outcome and the nulls, units and last cycle of its readings."""

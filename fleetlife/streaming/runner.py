@@ -15,6 +15,8 @@ from fleetlife.sources.commits import OutputFolder
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_BEFORE_FIRST_BATCH = -1
+
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = Lock()
 
@@ -62,8 +64,11 @@ class StreamJob(ABC):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived and return the result."""
+        """Process everything that has arrived, which may be nothing yet, and return the result."""
         self.start(stream).awaitTermination()
+        if not self.folder.commits:
+            nothing = stream.sparkSession.createDataFrame([], stream.schema).coalesce(1)
+            self.commit_batch(self.transform(nothing), _BEFORE_FIRST_BATCH)
         return self.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

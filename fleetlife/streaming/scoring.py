@@ -11,7 +11,7 @@ from fleetlife.operators.outliers import outlying_values
 from fleetlife.plans.features import feature_name
 from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import SENSORS, UNIT_CYCLE
-from fleetlife.sources.commits import OutputFolder
+from fleetlife.sources.keyed import APPEND_ONLY, KeyedTables
 from fleetlife.streaming.runner import StreamJob, unique_messages
 
 _MESSAGE = ("message_id", *UNIT_CYCLE)
@@ -23,7 +23,8 @@ class OutlierAlerts(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, fences: Lookup, sensors: Sequence[str] = SENSORS
     ) -> None:
-        super().__init__(OutputFolder(spark, path))
+        self.tables = KeyedTables(spark, path, alerts=APPEND_ONLY)
+        super().__init__(self.tables.folder)
         self.fences = fences
         self.sensors = sensors
 
@@ -34,18 +35,18 @@ class OutlierAlerts(StreamJob):
         alerts = outlying_values(batch, self.fences, _MESSAGE, self.sensors).selectExpr(
             *_MESSAGE, feature_name(self.sensors), "x AS value", "side", "fence"
         )
-        with self.folder.new_commit(batch_id=batch_id) as commit:
-            commit.write("alerts", alerts)
+        self.tables.upsert(batch_id, alerts=alerts)
 
     def read(self) -> DataFrame:
-        return self.folder.read_all("alerts").drop("commit")
+        return self.tables.read("alerts")
 
 
 class RulScores(StreamJob):
     """Appends each message's ``predicted_rul`` from the linear model saved in ``model_dir``."""
 
     def __init__(self, spark: SparkSession, path: str, model_dir: str) -> None:
-        super().__init__(OutputFolder(spark, path))
+        self.tables = KeyedTables(spark, path, scores=APPEND_ONLY)
+        super().__init__(self.tables.folder)
         self.model = LinearModel.load(spark, model_dir)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -56,8 +57,7 @@ class RulScores(StreamJob):
         scores = self.model.predict(batch, "rul", _MESSAGE).selectExpr(
             *_MESSAGE, "if(rul < 0, 0D, rul) AS predicted_rul"
         )
-        with self.folder.new_commit(batch_id=batch_id) as commit:
-            commit.write("scores", scores)
+        self.tables.upsert(batch_id, scores=scores)
 
     def read(self) -> DataFrame:
-        return self.folder.read_all("scores").drop("commit")
+        return self.tables.read("scores")

@@ -12,11 +12,10 @@ from fleetlife.operators.correlation import pair_names, sensor_pair_comoments
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import per_feature
-from fleetlife.plans.lookups import Lookup
 from fleetlife.plans.matrices import pool_pairs
 from fleetlife.schema import MEASUREMENTS, SENSORS, UNIT
 from fleetlife.sources.commits import OutputFolder
-from fleetlife.sources.keyed import KeyedTables
+from fleetlife.sources.keyed import Key, KeyedTables
 from fleetlife.streaming.runner import StreamJob, unique_messages
 
 _DAY = ("dataset", "day")
@@ -86,7 +85,9 @@ class DailyQuality(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, late_after: str = "1 HOUR") -> None:
-        self.tables = KeyedTables(spark, path, days=_DAY, reporting_units=_UNIT_DAY)
+        self.tables = KeyedTables(
+            spark, path, days=Key(_DAY, together=_DAY), reporting_units=Key(_UNIT_DAY, _UNIT_DAY)
+        )
         super().__init__(self.tables.folder)
         self.counters = {
             "n_messages": "1",
@@ -105,10 +106,10 @@ class DailyQuality(StreamJob):
         new_units = arrived.where("unit_id IS NOT NULL").select(*_UNIT_DAY)
         parts = arrived
         if self.tables.exists:
-            days = Lookup(arrived.select(*_DAY).distinct(), _DAY)
-            known_units = self.tables.read("reporting_units", days)
-            new_units = new_units.join(known_units, list(_UNIT_DAY), "left_anti")
-            parts = parts.unionByName(self.tables.read("days", days), allowMissingColumns=True)
+            known_units = self.tables.fetch("reporting_units", new_units)
+            new_units = materialize(new_units.join(known_units, list(_UNIT_DAY), "left_anti")).rows
+            known_days = self.tables.fetch("days", arrived.select(*_DAY))
+            parts = parts.unionByName(known_days, allowMissingColumns=True)
         unit_counts = new_units.selectExpr(*_DAY, "1L AS n_units")
         totals = (
             parts.unionByName(unit_counts, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from fleetlife.sources.commits import OutputFolder
-from fleetlife.sources.keyed import KeyedTables
+from fleetlife.sources.keyed import APPEND_ONLY, KeyedTables
 from tests.helpers import by_key
 
 
@@ -78,3 +78,11 @@ def test_upserts_and_compaction_keep_the_newest_row_of_each_key(spark, tmp_path)
 
     tables.compact()
     assert by_key(spark.read.parquet(f"{tables.folder.latest().path}/t"), "id", "v") == expected
+
+
+def test_appended_commits_are_merged_and_lose_no_row(spark, tmp_path):
+    tables = KeyedTables(spark, tmp_path, t=APPEND_ONLY)
+    for batch_id in range(12):
+        tables.upsert(batch_id, t=spark.range(0, 3, 1, 1))
+    assert by_key(tables.read("t").groupBy("id").count(), "id", "count") == {0: 12, 1: 12, 2: 12}
+    assert len(tables.folder.latest().manifest["builds_on"]) < 8

@@ -10,14 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetlife.models.linear import fit_rul_model
 from fleetlife.operators.outliers import fence_lookup
-from fleetlife.sources.tables import stream_table, train_readings
+from fleetlife.sources.tables import read_table, stream_table, train_readings
 from fleetlife.sources.text import stream_text
 from fleetlife.streaming.histories import RollingTrace, UnitStatus
 from fleetlife.streaming.ingest import ReadingUpsert, TelemetryIngest
-from fleetlife.streaming.scoring import OutlierAlerts
+from fleetlife.streaming.scoring import OutlierAlerts, RulScores
 from fleetlife.streaming.statistics import DailyQuality, SensorCorrelation, UnitSensorStats
-from tests.helpers import assert_same_rows, by_key, expected_by_sql
+from tests.helpers import assert_same_rows, by_key, expected_by_sql, recorded_work
 
 JOBS = {
     "stream_ingest_telemetry": TelemetryIngest,
@@ -28,6 +29,7 @@ JOBS = {
     "stream_daily_quality": DailyQuality,
     "stream_sensor_correlation": SensorCorrelation,
     "stream_outlier_alerts": OutlierAlerts,
+    "stream_rul_scores": RulScores,
 }
 
 
@@ -60,6 +62,16 @@ def test_shuffled_deliveries_with_failures_in_between(spark, awkward_dir, tmp_pa
     arguments = [spark, str(tmp_path / "output")]
     if JOBS[name] is OutlierAlerts:
         arguments.append(fence_lookup(train_readings(spark, str(awkward_dir))))
+    if JOBS[name] is RulScores:
+        model = fit_rul_model(train_readings(spark, str(awkward_dir)))
+        model.save(str(tmp_path / "model"))
+        arguments.append(str(tmp_path / "model"))
+        messages = read_table(spark, str(awkward_dir), table).distinct()
+        keys = ["message_id", "dataset", "unit_id", "cycle"]
+        scores = model.predict(messages, "rul", keys)
+        expected = scores.selectExpr(*keys, "rul * int(rul > 0) AS predicted_rul")
+    else:
+        expected = expected_by_sql(name, awkward_dir)
     inbox = tmp_path / f"{table}.parquet"
     inbox.mkdir()
     stream = stream_table(spark, str(tmp_path), table)
@@ -73,7 +85,7 @@ def test_shuffled_deliveries_with_failures_in_between(spark, awkward_dir, tmp_pa
                 failing(JOBS[name](*arguments), after_commit=number == 1).catch_up(stream)
         result = JOBS[name](*arguments).catch_up(stream)
 
-    assert_same_rows(result, expected_by_sql(name, awkward_dir))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("job", [ReadingUpsert, UnitStatus, RollingTrace, DailyQuality])
@@ -84,6 +96,34 @@ def test_an_empty_delivery_gives_an_empty_table(spark, awkward_dir, tmp_path, jo
     assert job(spark, str(tmp_path / "output")).catch_up(stream).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_ingest_telemetry", "stream_rolling_mean", "stream_sensor_correlation"]
+)
+def test_an_inbox_that_is_still_empty_gives_an_empty_table(spark, awkward_dir, tmp_path, name):
+    table = "telemetry_lines" if JOBS[name] is TelemetryIngest else "reading_feed"
+    inbox, expected = tmp_path / f"{table}.parquet", expected_by_sql(name, awkward_dir)
+    inbox.mkdir()
+    job, stream = JOBS[name](spark, tmp_path / "output"), stream_table(spark, str(tmp_path), table)
+    assert_same_rows(job.catch_up(stream), expected.slice(0, 0))
+    pq.write_table(pq.read_table(awkward_dir / f"{table}.parquet"), inbox / "first.parquet")
+    assert_same_rows(job.catch_up(stream), expected)
+
+
+@pytest.mark.parametrize("job", [ReadingUpsert, UnitStatus, RollingTrace, DailyQuality])
+def test_one_message_reads_a_small_share_of_the_stored_rows(spark, data_root, tmp_path, job):
+    feed = read_table(spark, str(data_root / "sf0.1"), "reading_feed").dropna(subset="cycle")
+    running = job(spark, tmp_path / "stored_tables")
+    running.commit_batch(running.transform(feed), 0)
+    tables = (running.readings if job is ReadingUpsert else running).tables
+    n_stored = max(tables.read(table).count() for table in tables.keys)
+
+    from_the_rig = feed.where("dataset = 'bench' AND unit_id = 88").orderBy("message_id").limit(1)
+    newer = from_the_rig.withColumn("message_id", from_the_rig.message_id + 10**12).toArrow()
+    with recorded_work(spark, tmp_path / "stored_tables", tmp_path / "log") as work:
+        running.commit_batch(running.transform(spark.createDataFrame(newer, feed.schema)), 1)
+    assert 0 < work.rows_scanned < n_stored / 4
+
+
 def test_without_any_history_nothing_raises_an_alert(spark, awkward_dir, tmp_path):
     fences = fence_lookup(train_readings(spark, str(awkward_dir)).where("row_id < 0"))
     stream = stream_table(spark, str(awkward_dir), "reading_feed")
