@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages, remaining_life
 from fleetlife.functions.values import IN_HISTORY, named
-from fleetlife.jobs.loading import as_lines
-from fleetlife.operators.lifecycle import with_life_labels
-from fleetlife.operators.units import unit_ages
+from fleetlife.jobs.loading import as_lines, label_lines, write_parsed
+from fleetlife.operators.lifecycle import with_life_labels, with_lifetime
+from fleetlife.operators.units import lifetime_lookup, unit_ages
+from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.schema import UNIT
 from fleetlife.sources import labels
 from fleetlife.sources.commits import OutputFolder
 from fleetlife.sources.keyed import KeyedTables
-from fleetlife.sources.telemetry import DEFAULT_FORMAT
+from fleetlife.sources.telemetry import DEFAULT_FORMAT, accepted
 from fleetlife.sources.text import dataset_in_file_name
 
 _STATUS = """
@@ -35,15 +36,15 @@ def label_test_files(
     """
     dataset = dataset_in_file_name("test")
     test_lines = as_lines(spark, telemetry, "test_*.txt").where(f"{dataset} IS NOT NULL")
-    label_lines = as_lines(spark, label_files, labels.FILE_PATTERN)
+    delivered_labels = label_lines(spark, label_files)
     with OutputFolder(spark, output_dir).new_commit() as output:
+        parsed = write_parsed(output, test_lines)
         output.write_all(
-            readings=DEFAULT_FORMAT.accepted(test_lines),
-            quarantine=DEFAULT_FORMAT.rejected(test_lines),
-            labels=labels.accepted_labels(label_lines),
-            label_quarantine=labels.rejected_labels(label_lines),
+            quarantine=DEFAULT_FORMAT.rejected(parsed),
+            labels=labels.accepted_labels(delivered_labels),
+            label_quarantine=labels.rejected_labels(delivered_labels),
         )
-        in_history = output.read("readings").where(IN_HISTORY)
+        in_history = accepted(parsed).where(IN_HISTORY)
         readings = in_history.selectExpr(f"{dataset} AS dataset", "*")
         report = output.write("match_report", _match_report(readings, output.read("labels")))
         labelled = attach(readings, report.select(*UNIT, "failure_cycle"), UNIT)
@@ -56,20 +57,26 @@ class LabelledReadings:
     """Stored run-to-failure readings with ``lifetime``, ``rul``, life progress and life stage.
 
     A small table of unit lifetimes is kept beside them, so finding the units to repair does
-    not read the readings.
+    not read the readings. Another holds each unit's last repair.
     """
 
     def __init__(self, spark: SparkSession, path: str, stages: LifeStages = DEFAULT_STAGES) -> None:
-        self.tables = KeyedTables(spark, path, readings=["dataset", "row_id"], lifetimes=UNIT)
+        self.tables = KeyedTables(
+            spark, path, readings=["dataset", "row_id"], lifetimes=UNIT, repairs=UNIT
+        )
         self.stages = stages
 
     def initialize(self, readings: DataFrame) -> None:
         """Label and store the readings, unless an earlier run already did."""
         if not self.tables.exists:
-            lifetimes = Lookup(unit_ages(readings).withColumnRenamed("age", "lifetime"), UNIT)
-            with_lifetime = lifetimes.join(readings).select(*readings.columns, "lifetime")
-            labelled = with_life_labels(with_lifetime, self.stages)
-            self.tables.upsert(readings=labelled, lifetimes=lifetimes.table)
+            lifetimes = lifetime_lookup(readings)
+            labelled = self._labelled(with_lifetime(readings, lifetimes))
+            unchanged = labelled.selectExpr("*", "lifetime AS new_lifetime").limit(0)
+            self.tables.upsert(
+                readings=labelled,
+                lifetimes=lifetimes.table.select(*UNIT, "lifetime"),
+                repairs=self._repairs(unchanged),
+            )
 
     def read(self) -> DataFrame:
         """The readings with their current labels."""
@@ -79,23 +86,28 @@ class LabelledReadings:
         """Relabel the stored units that ``later_readings`` show to have lived longer.
 
         Only those units' rows are written. The result has one row for each, with both
-        lifetimes and how many rows were relabelled and moved to another stage.
+        lifetimes and how many rows were relabelled and moved to another stage. It is committed
+        with the labels, so running the same refresh again returns it again.
         """
-        extended = Lookup(
-            self.tables.read("lifetimes")
-            .join(unit_ages(later_readings), list(UNIT))
-            .where("age > lifetime")
-            .selectExpr(*UNIT, "age AS new_lifetime"),
-            UNIT,
-        )
-        stored = self.read()
-        stale = extended.join(stored, "inner")
+        shown = unit_ages(later_readings).withColumnRenamed("age", "new_lifetime")
+        lifetimes = self.tables.read("lifetimes").join(shown, list(UNIT))
+        extended = Lookup(lifetimes.where("new_lifetime > lifetime").drop("lifetime"), UNIT)
         if extended.n_rows:
-            renewed = stale.withColumn("lifetime", stale.new_lifetime)
+            stored = self.read()
+            stale = materialize(extended.join(stored, "inner")).rows
+            renewed = self._labelled(stale.withColumn("lifetime", stale.new_lifetime))
             self.tables.upsert(
-                readings=with_life_labels(renewed, self.stages).select(*stored.columns),
+                readings=renewed.select(*stored.columns),
                 lifetimes=extended.table.withColumnRenamed("new_lifetime", "lifetime"),
+                repairs=self._repairs(stale),
             )
+        repairs = self.tables.read("repairs")
+        return repairs.join(shown, shown.columns, "left_semi").select(*repairs.columns)
+
+    def _labelled(self, readings: DataFrame) -> DataFrame:
+        return with_life_labels(readings, self.stages, stored_lifetime=True)
+
+    def _repairs(self, stale: DataFrame) -> DataFrame:
         restaged = f"NOT (stage_order <=> {self.stages.order('new_lifetime')})"
         return stale.groupBy(*UNIT, *named(old_lifetime="lifetime"), "new_lifetime").agg(
             *named(n_relabelled="count(cycle)", n_restaged=f"count_if({restaged})")

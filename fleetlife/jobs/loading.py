@@ -1,20 +1,25 @@
 """Load delivered text into typed tables, setting bad lines aside.
 
-A load commits only the files that it was given. Reading takes each file from the newest load
-that had it, so loading a file again replaces its rows, rejected lines included. A file
-without any line is not seen, and replaces nothing.
+A load commits only the files that it was given, and a list of them. Reading takes each file from
+the newest load that had it, so loading a file again replaces its rows, rejected lines included,
+and loading it empty clears them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import named
 from fleetlife.plans.lookups import attach
-from fleetlife.sources import labels
+from fleetlife.sources import labels, telemetry
 from fleetlife.sources.commits import Commit, OutputFolder
 from fleetlife.sources.telemetry import DEFAULT_FORMAT, TelemetryFormat
-from fleetlife.sources.text import read_lines
+from fleetlife.sources.text import list_files, number_lines, scan_text
+
+# Every delivered line with its outcome and typed fields. The accepted ones are the readings.
+PARSED = "parsed_lines"
 
 # To the operators, each file is a dataset and a line's number is its row id.
 _AS_READINGS = {"file_name": "dataset", "line_no": "row_id"}
@@ -22,27 +27,37 @@ _AS_FILES = {"dataset": "file_name", "row_id": "line_no", "first_row_id": "first
 
 
 def as_lines(spark: SparkSession, source: DataFrame | str, pattern: str = "*.txt") -> DataFrame:
-    """A table of lines as it is, or the lines of the matching text files in a folder."""
-    return source if isinstance(source, DataFrame) else read_lines(spark, str(source), pattern)
+    """A table of lines as it is, or a scan of the matching text files in a folder."""
+    return source if isinstance(source, DataFrame) else scan_text(spark, str(source), pattern)
 
 
 def telemetry_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """The lines of ``source``. A folder's label files are not telemetry and are left out."""
     if isinstance(source, DataFrame):
         return source
-    return read_lines(spark, str(source)).where("NOT startswith(file_name, 'RUL_')")
+    return scan_text(spark, str(source)).where("NOT startswith(file_name, 'RUL_')")
+
+
+def label_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """The numbered lines of the label files in ``source``."""
+    return number_lines(as_lines(spark, source, labels.FILE_PATTERN))
 
 
 def write_parsed(
     commit: Commit, lines: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """Write ``readings``, ``quarantine`` and ``line_counts``; return the readings to analyse."""
-    commit.write_all(
-        readings=layout.accepted(lines),
-        quarantine=layout.rejected(lines),
-        line_counts=layout.line_counts(lines),
-    )
-    return files_as_readings(commit.read("readings"))
+    """Parse the lines, in the one pass that reads their text, and return the stored result."""
+    return commit.write(PARSED, number_lines(layout.parse(lines)))
+
+
+def findings(parsed: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT) -> dict[str, DataFrame]:
+    """The tables ``quarantine`` and ``line_counts`` of some parsed lines."""
+    return {"quarantine": layout.rejected(parsed), "line_counts": telemetry.line_counts(parsed)}
+
+
+def read_loaded(read: Callable[[str], DataFrame], table: str) -> DataFrame:
+    """``readings``, ``quarantine`` or ``line_counts``, given a way to ``read`` stored tables."""
+    return telemetry.accepted(read(PARSED)) if table == "readings" else read(table)
 
 
 def validate_telemetry(
@@ -52,11 +67,10 @@ def validate_telemetry(
     layout: TelemetryFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Write ``quarantine`` and ``line_counts`` without loading anything; return the quarantine."""
-    lines = telemetry_lines(spark, source)
-    findings = OutputFolder(spark, output_dir).save(
-        quarantine=layout.rejected(lines), line_counts=layout.line_counts(lines)
-    )
-    return findings.read("quarantine")
+    outcomes = layout.parse(telemetry_lines(spark, source)).drop(*layout.fields)
+    with OutputFolder(spark, output_dir).new_commit() as commit:
+        commit.write_all(**findings(commit.write("outcomes", number_lines(outcomes)), layout))
+        return commit.read("quarantine")
 
 
 def files_as_readings(rows: DataFrame) -> DataFrame:
@@ -84,18 +98,21 @@ class TelemetryTables:
     ) -> DataFrame:
         """Load a table of lines or a folder of text files, and return all stored readings.
 
-        With ``strict``, a bad line raises ``BadLineError`` and nothing is stored.
+        With ``strict``, a bad line raises ``BadLineError`` and nothing is committed.
         """
-        lines = telemetry_lines(self.folder.spark, source)
-        if strict:
-            layout.require_valid(lines)
+        spark = self.folder.spark
         with self.folder.new_commit() as commit:
-            write_parsed(commit, lines, layout)
+            found = findings(write_parsed(commit, telemetry_lines(spark, source), layout), layout)
+            if strict:
+                telemetry.require_none(found["quarantine"])
+            commit.write_all(**found, files=_delivered_files(spark, source))
         return self.read("readings")
 
     def read(self, table: str) -> DataFrame:
         """The current rows of one of the three tables."""
-        return _from_newest_loads(self.folder, table, "line_counts", "file_name")
+        return read_loaded(
+            lambda stored: _from_newest_loads(self.folder, stored, "files", "file_name"), table
+        )
 
 
 class LabelTables:
@@ -106,11 +123,11 @@ class LabelTables:
 
     def load(self, source: DataFrame | str) -> DataFrame:
         """Load a table of lines or a folder of text files, and return all stored labels."""
-        lines = as_lines(self.folder.spark, source, labels.FILE_PATTERN)
+        lines = label_lines(self.folder.spark, source)
         self.folder.save(
             labels=labels.accepted_labels(lines),
             quarantine=labels.rejected_labels(lines),
-            datasets=labels.delivered_datasets(lines),
+            datasets=labels.delivered_datasets(_delivered_files(self.folder.spark, source)),
         )
         return self.read("labels")
 
@@ -119,6 +136,12 @@ class LabelTables:
         return _from_newest_loads(self.folder, table, "datasets", "dataset")
 
 
+def _delivered_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source.select("file_name").distinct()
+    return list_files(spark, str(source))
+
+
 def _from_newest_loads(folder: OutputFolder, table: str, listing: str, key: str) -> DataFrame:
     """The rows of ``table`` from the last commit whose table ``listing`` names their ``key``."""
     if len(folder.commits) <= 1:

@@ -1,7 +1,7 @@
 """The three fleet studies, each from delivered text files to one complete report folder.
 
 Every file is analysed on its own. A report holds the tables behind its charts, the typed
-``readings``, the ``quarantine`` of rejected lines, and the ``summary`` that the job returns.
+``parsed_lines``, the ``quarantine`` of rejected lines, and the ``summary`` that the job returns.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.functions.values import named, number
+from fleetlife.functions.values import IN_HISTORY, named, number
 from fleetlife.jobs.loading import (
     as_lines,
     by_file,
     files_as_readings,
+    findings,
     telemetry_lines,
     write_parsed,
 )
@@ -30,27 +31,32 @@ from fleetlife.operators import (
     units,
 )
 from fleetlife.plans.lookups import attach
-from fleetlife.schema import SENSORS
+from fleetlife.schema import SENSORS, SETTINGS
+from fleetlife.session import in_parallel
 from fleetlife.sources.commits import Commit, OutputFolder
+from fleetlife.sources.telemetry import accepted
 
 _FILE_FEATURE = ["file_name", "feature"]
 
+# A table, or a function for one whose plan already runs Spark jobs.
+_Analysis = DataFrame | Callable[[], DataFrame]
+
 
 def data_audit(spark: SparkSession, source: DataFrame | str, report_dir: str) -> DataFrame:
     """Audit train and test files: shape, nulls, duplicates, constants and cycles per unit."""
     with OutputFolder(spark, report_dir).new_commit() as report:
-        readings = write_parsed(report, telemetry_lines(spark, source))
-        _write_analyses(
+        parsed = write_parsed(report, telemetry_lines(spark, source))
+        readings = files_as_readings(accepted(parsed))
+        train = readings.where("startswith(dataset, 'train_')")
+        _write(
             report,
-            readings,
-            column_info=quality.column_info,
-            duplicate_rows=quality.duplicate_rows,
-            constant_columns=quality.constant_columns,
-            cycle_counts=units.cycle_counts,
-            cycle_count_summary=units.cycle_count_summary,
-            sensor_traces=lambda rows: charts.sensor_traces(
-                rows.where("startswith(dataset, 'train_')"), charts.COMPARED_TRACES
-            ),
+            duplicate_rows=partial(quality.duplicate_rows, readings),
+            cycle_count_summary=partial(units.cycle_count_summary, readings),
+            column_info=partial(quality.column_info, readings),
+            constant_columns=partial(quality.constant_columns, readings),
+            cycle_counts=partial(units.cycle_counts, readings),
+            sensor_traces=partial(charts.sensor_traces, train, charts.COMPARED_TRACES),
+            **findings(parsed),
         )
         return report.write("summary", _audit_summary(report))
 
@@ -60,61 +66,42 @@ def degradation_analysis(
 ) -> DataFrame:
     """Study train files: remaining life, correlations, redundant sensors and outliers."""
     with OutputFolder(spark, report_dir).new_commit() as report:
-        readings = write_parsed(report, _train_lines(spark, source))
-        _write_analyses(
-            report,
-            readings,
-            labelled_readings=lambda rows: lifecycle.with_rul(lifecycle.with_lifetime(rows)),
-            outliers=outliers.outlier_summary,
-            correlation_matrix=correlation.correlation_matrix,
-            rul_correlation=correlation.rul_correlation,
-            unit_sensor_means=units.unit_sensor_means,
-            unit_lifetimes=units.unit_lifetimes,
-            lifetime_histogram=distributions.lifetime_histogram,
-        )
-        labelled = files_as_readings(report.read("labelled_readings"))
-        matrix = files_as_readings(report.read("correlation_matrix"))
-        pairs = correlation.pairs_of_matrix(matrix)
-        top_sensor = files_as_readings(report.read("outliers")).where("rank = 1")
-        report.write_all(
-            density_curves=lambda: by_file(distributions.life_density_curves(labelled)),
-            rul_histogram=lambda: by_file(distributions.rul_histogram(labelled)),
-            sensor_correlation=by_file(correlation.submatrix(matrix, SENSORS)),
-            cycle_correlation=by_file(correlation.cycle_column_of_matrix(matrix)),
-            high_positive_pairs=by_file(pairs.where("high_positive")),
-            high_absolute_pairs=by_file(pairs.where("high_absolute")),
-            top_outlier_sensor=by_file(top_sensor.select("dataset", "feature", "n_outliers")),
-            top_outlier_trace=lambda: by_file(_detail_trace(readings, top_sensor)),
-            summary=_degradation_summary(report),
+        parsed = write_parsed(report, _train_lines(spark, source))
+        readings = files_as_readings(accepted(parsed))
+        in_parallel(
+            spark,
+            partial(_write_lifetimes, report, readings),
+            partial(_write_outliers, report, readings),
+            partial(_write_correlations, report, readings),
+            partial(
+                _write,
+                report,
+                rul_correlation=partial(correlation.rul_correlation, readings),
+                unit_sensor_means=partial(units.unit_sensor_means, readings),
+                **findings(parsed),
+            ),
         )
-        return report.read("summary")
+        return report.write("summary", _degradation_summary(report))
 
 
 def life_stage_analysis(spark: SparkSession, source: DataFrame | str, report_dir: str) -> DataFrame:
     """Study train files: sensor noise, operating settings, life stages and unit comparisons."""
     with OutputFolder(spark, report_dir).new_commit() as report:
         parsed = write_parsed(report, _train_lines(spark, source))
-        labelled = signals.sensor_diffs(lifecycle.with_life_labels(parsed))
-        _write_analyses(
-            report,
-            files_as_readings(report.write("labelled_readings", by_file(labelled))),
-            setting_density_curves=distributions.setting_density_curves,
-            setting_histograms=distributions.setting_histograms,
-            stage_histograms=distributions.stage_histograms,
-            setting_sensor_correlation=correlation.setting_sensor_correlation,
-            smoothed_trace=charts.smoothed_trace,
-            sensor_noise=signals.noise_of_diffs,
-            stage_counts=lifecycle.stage_counts,
-            stage_means=lifecycle.stage_means,
-            unit_sensor_stats=units.unit_sensor_stats,
-            initial_condition=units.initial_condition,
-            sensor_traces=partial(charts.sensor_traces, traces=charts.DETAIL_TRACES),
-            sensor_vs_rul=partial(charts.sensor_vs_rul, units=charts.SCATTER_UNITS),
-        )
-        means = files_as_readings(report.read("stage_means"))
-        report.write_all(
-            stage_zscores=by_file(lifecycle.zscores_of_means(means)),
-            summary=_life_stage_summary(report.read("sensor_noise"), means),
+        readings = files_as_readings(accepted(parsed)).where(IN_HISTORY)
+        in_parallel(
+            spark,
+            partial(_write_stages, report, readings),
+            partial(_write_settings, report, readings),
+            partial(
+                _write,
+                report,
+                smoothed_trace=partial(charts.smoothed_trace, readings),
+                unit_sensor_stats=partial(units.unit_sensor_stats, readings),
+                initial_condition=partial(units.initial_condition, readings),
+                sensor_traces=partial(charts.sensor_traces, readings, charts.DETAIL_TRACES),
+                **findings(parsed),
+            ),
         )
         return report.read("summary")
 
@@ -123,13 +110,97 @@ def _train_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return as_lines(spark, source, "train_*").where("startswith(file_name, 'train_')")
 
 
-def _write_analyses(
-    report: Commit, readings: DataFrame, **analyses: Callable[[DataFrame], DataFrame]
-) -> None:
-    def deferred(analysis: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: by_file(analysis(readings))
+def _write(report: Commit, **analyses: _Analysis) -> None:
+    """Write results of the operators side by side, under the names of files and lines."""
+
+    def result(analysis: _Analysis) -> DataFrame:
+        return by_file(analysis if isinstance(analysis, DataFrame) else analysis())
+
+    report.write_all(**{table: partial(result, analysis) for table, analysis in analyses.items()})
+
+
+def _stored(report: Commit, table: str, rows: DataFrame) -> DataFrame:
+    """Write one result, and return the stored copy for further operators."""
+    return files_as_readings(report.write(table, by_file(rows)))
+
+
+def _write_lifetimes(report: Commit, readings: DataFrame) -> None:
+    lifetimes = units.lifetime_lookup(readings)
+    with_lifetime = lifecycle.with_lifetime(readings, lifetimes)
+    labelled = lifecycle.with_rul(with_lifetime, stored_lifetime=True)
+
+    def write_distributions() -> None:
+        lives = distributions.life_distributions(labelled, lifetimes.table)
+        histograms = lives.histograms()
+        _write(
+            report,
+            density_curves=lives.density_curves,
+            lifetime_histogram=histograms.where("feature = 'lifetime'").drop("feature"),
+            rul_histogram=histograms.where("feature = 'rul'").drop("feature"),
+        )
+
+    tables = partial(_write, report, labelled_readings=labelled, unit_lifetimes=lifetimes.table)
+    in_parallel(report.spark, write_distributions, tables)
+
+
+def _write_outliers(report: Commit, readings: DataFrame) -> None:
+    top = _stored(report, "outliers", outliers.outlier_summary(readings)).where("rank = 1")
+    _write(
+        report,
+        top_outlier_trace=partial(_detail_trace, readings, top),
+        top_outlier_sensor=top.select("dataset", "feature", "n_outliers"),
+    )
+
+
+def _write_correlations(report: Commit, readings: DataFrame) -> None:
+    matrix = _stored(report, "correlation_matrix", correlation.correlation_matrix(readings))
+    pairs = correlation.pairs_of_matrix(matrix)
+    _write(
+        report,
+        sensor_correlation=correlation.submatrix(matrix, SENSORS),
+        cycle_correlation=correlation.cycle_column_of_matrix(matrix),
+        high_positive_pairs=pairs.where("high_positive"),
+        high_absolute_pairs=pairs.where("high_absolute"),
+    )
+
+
+def _write_settings(report: Commit, readings: DataFrame) -> None:
+    settings = distributions.Distributions(distributions.feature_values(readings, SETTINGS))
+    _write(
+        report,
+        setting_density_curves=settings.density_curves,
+        setting_histograms=settings.histograms,
+        setting_sensor_correlation=partial(correlation.setting_sensor_correlation, readings),
+    )
+
+
+def _write_stages(report: Commit, readings: DataFrame) -> None:
+    with_diffs = signals.sensor_diffs(readings)
+    with_lifetime = lifecycle.with_lifetime(with_diffs, units.lifetime_lookup(readings))
+    labels = lifecycle.with_life_labels(with_lifetime, stored_lifetime=True)
+    labelled = _stored(report, "labelled_readings", labels)
+
+    def by_stage(operator: Callable[..., DataFrame], **options: object) -> _Analysis:
+        return partial(operator, labelled, stored_lifetime=True, **options)
+
+    def write_profiles() -> None:
+        noise = partial(signals.noise_of_diffs, labelled)
+        _write(report, stage_means=by_stage(lifecycle.stage_means), sensor_noise=noise)
+        means = files_as_readings(report.read("stage_means"))
+        _write(
+            report,
+            summary=_life_stage_summary(report.read("sensor_noise"), means),
+            stage_zscores=partial(lifecycle.zscores_of_means, means),
+        )
 
-    report.write_all(**{table: deferred(analysis) for table, analysis in analyses.items()})
+    others = partial(
+        _write,
+        report,
+        stage_histograms=by_stage(distributions.stage_histograms),
+        stage_counts=by_stage(lifecycle.stage_counts),
+        sensor_vs_rul=by_stage(charts.sensor_vs_rul, units=charts.SCATTER_UNITS),
+    )
+    in_parallel(report.spark, write_profiles, others)
 
 
 def _detail_trace(readings: DataFrame, sensors: DataFrame) -> DataFrame:

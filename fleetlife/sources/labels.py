@@ -34,9 +34,9 @@ def rejected_labels(lines: DataFrame) -> DataFrame:
     return invalid.selectExpr("dataset", "file_name", "line_no", "line", reason)
 
 
-def delivered_datasets(lines: DataFrame) -> DataFrame:
-    """The datasets for which a label file is among ``lines``."""
-    return _parse(lines).select("dataset").distinct()
+def delivered_datasets(files: DataFrame) -> DataFrame:
+    """The datasets for which some ``file_name`` is that of a label file."""
+    return files.selectExpr(f"{dataset_in_file_name('RUL')} AS dataset").dropna().distinct()
 
 
 def _parse(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlife.functions.values import name_at, named, text
 from fleetlife.plans.sizing import spread_if_few
 from fleetlife.schema import COUNTERS, MEASUREMENTS, as_readings
-from fleetlife.sources.text import read_lines
+from fleetlife.sources.text import number_lines, scan_text
 
 MISSING_TOKENS = ("NA", "NaN")
 
@@ -40,7 +40,11 @@ class BadLineError(ValueError):
 
 @dataclass(frozen=True)
 class TelemetryFormat:
-    """Splits a table of lines into typed rows and rejects, for one list of measurements."""
+    """The format for one list of measurements.
+
+    :meth:`parse` is the only pass over the text. Store its result, and take the readings, the
+    rejects and the counts from that.
+    """
 
     measurements: tuple[str, ...] = MEASUREMENTS
 
@@ -49,30 +53,37 @@ class TelemetryFormat:
         """All field names in the order in which a line holds them."""
         return (*COUNTERS, *self.measurements)
 
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """``file_name``, ``line_no`` and the typed fields of every valid line."""
-        # Neighbouring lines stay together, so that per-unit aggregates still shrink in each task.
-        spread = spread_if_few(lines, "file_name", "line_no DIV 512")
-        valid = spread.where(f"{self._outcome()} = 'accepted'")
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Every line's ``outcome`` and typed fields. Only a faulty one keeps its ``line``.
+
+        The outcome is ``accepted``, ``blank`` or the reason for rejecting the line.
+        """
+        if "line_no" in lines.columns:
+            # Neighbouring lines stay together, so that per-unit aggregates shrink in each task.
+            lines = spread_if_few(lines, "file_name", "line_no DIV 512")
+        place = lines.drop("line").columns
         fields = [
-            f"bigint(nullif(get(tokens, {i}), 'NaN')) AS {name}"
+            f"try_cast(get(tokens, {i}) AS bigint) AS {name}"
             if name in COUNTERS
             else f"nanvl(get(numbers, {i}), NULL) AS {name}"
             for i, name in enumerate(self.fields)
         ]
+        texts = named(
+            faulty="if(outcome IN ('accepted', 'blank'), NULL, line)",
+            line="if(outcome = 'accepted', replace(line, 'NA', 'NaN'), NULL)",
+        )
         # One cast of the whole array keeps the generated code small enough for the JIT compiler.
         return (
-            valid.selectExpr("file_name", "line_no", "replace(line, 'NA', 'NaN') AS line")
+            lines.selectExpr("*", f"{self._outcome()} AS outcome")
+            .select(*place, "outcome", *texts)
             .selectExpr("*", f"{_TOKENS} AS tokens")
-            .selectExpr("*", "CAST(tokens AS array<double>) AS numbers")
-            .selectExpr("file_name", "line_no", *fields)
+            .selectExpr("*", "try_cast(tokens AS array<double>) AS numbers")
+            .selectExpr(*place, "outcome", "faulty AS line", *fields)
         )
 
-    def rejected(self, lines: DataFrame) -> DataFrame:
+    def rejected(self, parsed: DataFrame) -> DataFrame:
         """Every faulty line with its ``reason``, and the ``feature`` and ``token`` at fault."""
-        faulty = lines.selectExpr("*", f"{self._outcome()} AS reason").where(
-            "reason NOT IN ('accepted', 'blank')"
-        )
+        faulty = parsed.where("line IS NOT NULL").withColumnRenamed("outcome", "reason")
         culprit = f"if(reason = 'too_many_fields', NULL, int({self._first_invalid()}) - 1)"
         return faulty.selectExpr("*", f"{_TOKENS} AS tokens", f"{culprit} AS culprit").selectExpr(
             "file_name",
@@ -84,18 +95,6 @@ class TelemetryFormat:
             "get(tokens, culprit) AS token",
         )
 
-    def line_counts(self, lines: DataFrame) -> DataFrame:
-        """``n_lines`` per file and ``outcome``: accepted, blank or a reason for rejection."""
-        outcomes = lines.selectExpr("file_name", f"{self._outcome()} AS outcome")
-        return outcomes.groupBy("file_name", "outcome").agg(*named(n_lines="count(1)"))
-
-    def require_valid(self, lines: DataFrame) -> None:
-        """Raise :class:`BadLineError` for the first faulty line, if there is one."""
-        first = self.rejected(lines).orderBy("file_name", "line_no").first()
-        if first is not None:
-            detail = f"{first.token!r} in {first.feature}" if first.feature else first.n_fields
-            raise BadLineError(f"{first.file_name} line {first.line_no}: {first.reason} ({detail})")
-
     def _outcome(self) -> str:
         """Classify a line. One pattern passes ordinary lines; the rest go token by token."""
         bad_integers = " ".join(f"WHEN {i + 1} THEN 'bad_integer'" for i in range(len(COUNTERS)))
@@ -136,6 +135,24 @@ class TelemetryFormat:
 DEFAULT_FORMAT = TelemetryFormat()
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and the typed fields of every valid line."""
+    return parsed.where("outcome = 'accepted'").drop("outcome", "line")
+
+
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """``n_lines`` per file and ``outcome``."""
+    return parsed.groupBy("file_name", "outcome").agg(*named(n_lines="count(1)"))
+
+
+def require_none(rejected: DataFrame) -> None:
+    """Raise :class:`BadLineError` for the first of the rejected lines, if there is one."""
+    first = rejected.orderBy("file_name", "line_no").first()
+    if first is not None:
+        detail = f"{first.token!r} in {first.feature}" if first.feature else first.n_fields
+        raise BadLineError(f"{first.file_name} line {first.line_no}: {first.reason} ({detail})")
+
+
 def read_telemetry(
     spark: SparkSession,
     path: str,
@@ -149,8 +166,7 @@ def read_telemetry(
     Nothing is quarantined here, so a bad line raises :class:`BadLineError` unless ``strict`` is
     turned off. :mod:`fleetlife.jobs.loading` stores readings and rejected lines side by side.
     """
-    lines = read_lines(spark, path, pattern)
+    parsed = number_lines(layout.parse(scan_text(spark, path, pattern)))
     if strict:
-        layout.require_valid(lines)
-    rows = layout.accepted(lines)
-    return as_readings(rows, layout.measurements, row_id="line_no", dataset="file_name")
+        require_none(layout.rejected(parsed))
+    return as_readings(accepted(parsed), layout.measurements, row_id="line_no", dataset="file_name")

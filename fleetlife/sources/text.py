@@ -1,48 +1,68 @@
-"""Text files as tables of numbered lines: ``file_name``, ``line_no`` and ``line``."""
+"""Text files as tables of lines.
+
+A scan gives ``file_name``, ``line`` and the ``block`` of the file that a task read. Parse the
+lines first, and then let :func:`number_lines` turn the block into a ``line_no``.
+"""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlife.functions.values import named, text
-from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.lookups import attach
+from fleetlife.plans.checkpoints import store
+from fleetlife.plans.lookups import Lookup
 from fleetlife.sources.tables import MAX_BYTES_PER_BATCH
 
-_BLOCK = ("file_name", "block_start")
+_BLOCK = ("file_name", "block")
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The lines of the matching files in ``folder``, numbered from 1 within each file."""
-    return number_lines(_scan(spark.read, folder, pattern))
+def scan_text(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """The lines of the matching files in ``folder``, not yet numbered."""
+    return _scan(spark.read, folder, pattern)
 
 
 def stream_text(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The lines of files as they appear. Pass each micro-batch to :func:`number_lines`."""
+    """Like :func:`scan_text`, for files as they appear."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return _scan(reader, folder, pattern)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number freshly scanned lines; a table that has line numbers is returned as it is.
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """The numbered lines of the matching files. This copies them, so it suits short lines."""
+    return number_lines(scan_text(spark, folder, pattern))
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """The ``file_name`` of every file that a scan would read, empty ones included."""
+    paths = scan_text(spark, folder, pattern).inputFiles()
+    names = pa.array([unquote(path.rpartition("/")[2]) for path in paths], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Give scanned lines a ``line_no`` from 1 in each file; rows that have one stay as they are.
 
-    Many tasks read blocks of one large file at once. Each numbers its own lines, and the line
-    counts of the earlier blocks give the offset. The checkpoint fixes the tasks' numbering, so
-    that counting and joining see the same one even if an executor is lost in between.
+    ``rows`` has one row for each line, computed from the scan without a shuffle. Many tasks read
+    blocks of one large file at once. Each numbers its own rows, and the counts of the earlier
+    blocks give the offset. Storing the rows fixes the tasks' numbering, so that counting and
+    joining see the same one even if an executor is lost in between.
     """
-    if "line_no" in lines.columns:
-        return lines
-    tagged = materialize(lines.withColumn("_id", F.monotonically_increasing_id())).rows
-    earlier_lines = "sum(n) OVER (PARTITION BY file_name ORDER BY block_start) - n"
+    if "line_no" in rows.columns:
+        return rows
+    tagged = store(rows.withColumn("_id", F.monotonically_increasing_id()), "lines")
+    earlier_lines = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - n"
     offsets = (
         tagged.groupBy(*_BLOCK)
         .agg(*named(n="count(1)", first_id="min(_id)"))
-        .selectExpr(*_BLOCK, f"{earlier_lines} - first_id + 1 AS _offset")
+        .selectExpr(*_BLOCK, "n", f"{earlier_lines} - first_id + 1 AS _offset")
     )
-    numbered = attach(tagged, offsets, _BLOCK)
-    return numbered.selectExpr("file_name", "_id + _offset AS line_no", "line")
+    numbered = Lookup(offsets, _BLOCK, matches="n").join(tagged, identity=["_id"])
+    return numbered.selectExpr("file_name", "_id + _offset AS line_no", *rows.drop(*_BLOCK).columns)
 
 
 def dataset_in_file_name(prefix: str) -> str:
@@ -57,6 +77,6 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str)
     # Spark reports the name as in a URI, where a plus sign stands for itself.
     return files.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block_start",
+        "_metadata.file_block_start AS block",
         "value AS line",
     )
