@@ -10,10 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import predicting, reports
+from fleetlife.jobs.backtesting import maintenance_backtest
+from fleetlife.jobs.cleaning import clean_telemetry
+from fleetlife.jobs.exporting import export_fleet_files
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
 from fleetlife.jobs.loading import LabelTables, TelemetryTables, validate_telemetry
 from fleetlife.jobs.merging import CurrentReadings
-from fleetlife.models.linear import fit_rul_model
+from fleetlife.models.health import HealthyBaseline, fit_health_index
+from fleetlife.models.linear import LinearModel, fit_rul_model
 from fleetlife.operators.outliers import fence_lookup
 from fleetlife.queries.catalog import all_queries
 from fleetlife.session import build_session
@@ -42,6 +46,10 @@ _PREDICTIONS = {
     "life-stage": predicting.life_stage_job,
 }
 
+_MODELS = {"health": fit_health_index, "anomaly": HealthyBaseline.fit, "rul": fit_rul_model}
+
+_LABELLED_SPLITS = ("train_readings", "test_readings", "rul_labels")
+
 _FEED_JOBS = {
     "readings": ReadingUpsert,
     "status": UnitStatus,
@@ -55,6 +63,8 @@ _FOLDER_HELP = {
     "text_dir": "folder of train_*.txt, test_*.txt and RUL_*.txt files",
     "data_dir": "folder of Parquet tables such as train_readings.parquet",
     "output_dir": "folder that the job commits its tables to",
+    "model_dir": "folder of a saved model",
+    "readings": "Parquet table of readings",
 }
 
 
@@ -95,6 +105,11 @@ def _parser() -> argparse.ArgumentParser:
     add("label-tests", _label_tests, *from_text)
     add("merge", _merge, *from_tables)
     add("refresh-labels", _refresh_labels, *from_tables)
+    add("clean", _clean, *from_tables)
+    add("export", _export, *from_tables)
+    add("backtest", _backtest, *from_tables)
+    add("fit", _fit, "data_dir", "model_dir", kinds=list(_MODELS))
+    add("score", _score, "model_dir", "readings", "output_dir", kinds=list(_MODELS))
     add("predict", _predict, *from_tables, kinds=list(_PREDICTIONS))
     query = add("query", _query, "data_dir", kinds=sorted(all_queries()))
     query.add_argument("--output", help="new folder to write the whole result to as Parquet")
@@ -141,10 +156,42 @@ def _refresh_labels(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return labelled.refresh(tables.read_table(spark, options.data_dir, "reading_feed"))
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep one train reading per cycle and fill missing sensor values."""
+    return clean_telemetry(tables.train_readings(spark, options.data_dir), options.output_dir)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the stored fleets as verified text files."""
+    inputs = [tables.read_table(spark, options.data_dir, name) for name in _LABELLED_SPLITS]
+    return export_fleet_files(*inputs, options.output_dir)
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replay the failed units under sensor-driven withdrawal."""
+    return maintenance_backtest(tables.train_readings(spark, options.data_dir), options.output_dir)
+
+
+def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit a model to the train readings and save it for later ones."""
+    model = _MODELS[options.kind](tables.train_readings(spark, options.data_dir))
+    model.save(options.model_dir)
+    return model.parameters.table
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply a saved model to a table of readings."""
+    readings = spark.read.parquet(options.readings)
+    if options.kind == "anomaly":
+        scores = HealthyBaseline.load(spark, options.model_dir).score(readings)
+    else:
+        scores = LinearModel.load(spark, options.model_dir).predict(readings, options.kind)
+    return OutputFolder(spark, options.output_dir).save(scores=scores).read("scores")
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train a model on failed units and predict for the running ones."""
-    names = ("train_readings", "test_readings", "rul_labels")
-    inputs = [tables.read_table(spark, options.data_dir, name) for name in names]
+    inputs = [tables.read_table(spark, options.data_dir, name) for name in _LABELLED_SPLITS]
     return _PREDICTIONS[options.kind](*inputs, options.output_dir)
 
 

@@ -1,15 +1,17 @@
-"""Loading, reporting on and merging what was delivered."""
+"""Loading, reporting on, merging and cleaning what was delivered, and delivering it anew."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import reports
+from fleetlife.jobs.cleaning import clean_telemetry
+from fleetlife.jobs.exporting import export_fleet_files
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
 from fleetlife.jobs.loading import LabelTables, TelemetryTables, validate_telemetry
 from fleetlife.jobs.merging import CurrentReadings
 from fleetlife.plans.checkpoints import scratch_folder
-from fleetlife.sources.tables import read_table, train_readings
+from fleetlife.sources.tables import read_table, rul_labels, test_readings, train_readings
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,14 @@ def refresh_life_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = LabelledReadings(spark, scratch_folder(spark, "labelled"))
     labelled.initialize(train_readings(spark, data_dir))
     return labelled.refresh(read_table(spark, data_dir, "reading_feed"))
+
+
+def clean_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one reading per unit and cycle, and fill missing sensor values within their regime."""
+    return clean_telemetry(train_readings(spark, data_dir), scratch_folder(spark, "clean"))
+
+
+def export_fleet_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored fleets as train, test and label text files, and read them back."""
+    inputs = (read(spark, data_dir) for read in (train_readings, test_readings, rul_labels))
+    return export_fleet_files(*inputs, scratch_folder(spark, "export"))

@@ -1,11 +1,14 @@
-"""Lifetime distributions, learned descriptions of wear, and predictions for running units."""
+"""Lifetime distributions, learned descriptions of wear, and predictions for running units.
+
+A query that fits a model saves it to ``model_dir``, or else to a new scratch folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.jobs import predicting
-from fleetlife.models import clusters, curves, health, linear, similarity
+from fleetlife.jobs import backtesting, predicting
+from fleetlife.models import clusters, curves, hazard, health, linear, similarity
 from fleetlife.operators import survival
 from fleetlife.plans.checkpoints import scratch_folder
 from fleetlife.sources.commits import OutputFolder
@@ -60,32 +63,32 @@ def sensor_principal_components(spark: SparkSession, data_dir: str) -> DataFrame
     return health.principal_components(train_readings(spark, data_dir))
 
 
-def health_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_index(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Fuse all sensors into one value per reading that falls as a unit wears."""
     train = train_readings(spark, data_dir)
     model = health.fit_health_index(train)
-    model.save(scratch_folder(spark, "health-index"))
+    model.save(model_dir or scratch_folder(spark, "health-index"))
     return model.predict(train, "health")
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Score how far each test reading lies from the condition of new units."""
     baseline = health.HealthyBaseline.fit(train_readings(spark, data_dir))
-    baseline.save(scratch_folder(spark, "baseline"))
+    baseline.save(model_dir or scratch_folder(spark, "baseline"))
     return baseline.score(test_readings(spark, data_dir))
 
 
-def rul_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rul_linear_model(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Learn readable weights for how the sensors jointly explain remaining life."""
     model = linear.fit_rul_model(train_readings(spark, data_dir))
-    model.save(scratch_folder(spark, "rul-model"))
+    model.save(model_dir or scratch_folder(spark, "rul-model"))
     return model.coefficients()
 
 
-def rul_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rul_cross_validation(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Choose the linear model's penalty by cross-validation over whole units."""
     validation = linear.cross_validate_rul_model(*_labelled_splits(spark, data_dir))
-    validation.model.save(scratch_folder(spark, "rul-model"))
+    validation.model.save(model_dir or scratch_folder(spark, "rul-model"))
     return validation.scores
 
 
@@ -118,6 +121,17 @@ def trajectory_match_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.with_true_rul(matches, rul_labels(spark, data_dir))
 
 
+def sensor_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how each sensor raises the risk of failure among units of equal age."""
+    return hazard.sensor_hazards(*_train_and_test(spark, data_dir))
+
+
+def maintenance_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the failures that sensor-driven withdrawal prevents against the life it gives up."""
+    report_dir = scratch_folder(spark, "backtest")
+    return backtesting.maintenance_backtest(train_readings(spark, data_dir), report_dir)
+
+
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_readings(spark, data_dir), test_readings(spark, data_dir)
 

@@ -50,6 +50,7 @@ def test_commands_on_text_files(run, text_dir, command, expected):
     [
         ("merge", "outcome"),
         ("refresh-labels", "n_restaged"),
+        ("backtest", "cycles_lost"),
         ("predict life-stage", "predicted_stage"),
         ("stream status", "n_revised"),
         ("stream scores", "predicted_rul"),
@@ -59,6 +60,13 @@ def test_commands_on_tables(run, awkward_dir, tmp_path, command, expected):
     assert expected in run(*command.split(), awkward_dir, tmp_path)
 
 
+@pytest.mark.parametrize(("kind", "column"), [("health", "health"), ("anomaly", "score")])
+def test_a_saved_model_scores_later_readings(run, awkward_dir, tmp_path, kind, column):
+    run("fit", kind, awkward_dir, tmp_path / "model")
+    run("score", kind, tmp_path / "model", awkward_dir / "test_readings.parquet", tmp_path / "out")
+    assert column in run("show", tmp_path / "out", "scores")
+
+
 def test_a_report_can_be_shown_later(run, text_dir):
     assert "ERR" in run("report", "validation", text_dir, text_dir / "_out")
     assert "bad_number" in run("show", text_dir / "_out", "line_counts")

@@ -7,15 +7,17 @@ import gzip
 import pandas as pd
 import pytest
 
-from fleetlife.jobs import reports
+from fleetlife.jobs import exporting, reports
+from fleetlife.jobs.cleaning import clean_telemetry
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
 from fleetlife.jobs.loading import LabelTables, TelemetryTables, by_file, files_as_readings
 from fleetlife.jobs.merging import CurrentReadings
+from fleetlife.models.linear import fit_rul_model
 from fleetlife.operators import correlation, lifecycle, outliers, signals
 from fleetlife.sources.commits import OutputFolder
 from fleetlife.sources.labels import read_rul_labels
 from fleetlife.sources.tables import read_table, train_readings
-from fleetlife.sources.telemetry import BadLineError, TelemetryFormat, read_telemetry
+from fleetlife.sources.telemetry import BadLineError, TelemetryFormat, accepted, read_telemetry
 from fleetlife.sources.text import read_lines
 from tests.helpers import assert_same_rows, by_key, expected_by_sql, panel, settings
 
@@ -90,6 +92,25 @@ def test_loading_a_file_again_replaces_its_rows_and_its_rejects(spark, tmp_path)
     assert by_key(labels, "dataset", "rul") == {"y": 7}
 
 
+def test_delivering_a_file_again_empty_clears_it(spark, tmp_path):
+    first = {"a +%.txt": "1 1\nbad\n", "b.txt": "2 1\n", "RUL_x.txt": "5\nNA\n", "RUL_y.txt": "7"}
+    tables, labels = TelemetryTables(spark, tmp_path / "t"), LabelTables(spark, tmp_path / "l")
+    for number, files in enumerate([first, {"a +%.txt": "", "RUL_x.txt": ""}]):
+        folder = write_files(tmp_path / f"delivery{number}", files)
+        readings, ruls = tables.load(folder), labels.load(folder)
+    assert by_key(readings, "file_name", "unit_id") == {"b.txt": 2}
+    assert by_key(ruls, "dataset", "rul") == {"y": 7}
+    assert tables.read("quarantine").isEmpty() and labels.read("quarantine").isEmpty()
+
+
+def test_skipped_lines_never_reach_later_filters_or_models(spark, text_dir, awkward_dir):
+    readings = read_telemetry(spark, text_dir, strict=False)
+    stored = expected_by_sql("read_telemetry", awkward_dir).to_pandas()
+    both = "sensor_2 > 0 and sensor_3 > 0"
+    assert readings.where(both).count() == len(stored.query(both))
+    assert fit_rul_model(readings).parameters.n_rows > 0
+
+
 def test_a_strict_load_names_the_first_bad_line_and_stores_nothing(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": "1 1 0.5\n1 2 ERR\n1 3 0.5 0.5\n"})
     tables = TelemetryTables(spark, tmp_path / "out")
@@ -124,7 +145,7 @@ def test_degradation_report(spark, text_dir, awkward_dir, tmp_path):
     assert_same_rows(summary, expected_by_sql("degradation_analysis_job", awkward_dir))
 
     report = OutputFolder(spark, tmp_path).latest()
-    readings = files_as_readings(report.read("readings"))
+    readings = files_as_readings(accepted(report.read("parsed_lines")))
     for table in ("sensor_correlation", "cycle_correlation", "high_absolute_pairs"):
         expected = by_file(getattr(correlation, table)(readings))
         assert_same_rows(report.read(table).select(*expected.columns), expected)
@@ -140,7 +161,7 @@ def test_life_stage_report(spark, text_dir, awkward_dir, tmp_path):
     assert_same_rows(summary, expected_by_sql("life_stage_analysis_job", awkward_dir))
 
     report = OutputFolder(spark, tmp_path).latest()
-    readings = files_as_readings(report.read("readings"))
+    readings = files_as_readings(accepted(report.read("parsed_lines")))
     assert_same_rows(report.read("stage_zscores"), by_file(lifecycle.stage_zscores(readings)), 1e-6)
     assert_same_rows(report.read("sensor_noise"), by_file(signals.sensor_noise(readings)))
     labelled = report.read("labelled_readings")
@@ -186,7 +207,8 @@ def test_refreshing_labels_rewrites_only_units_that_lived_longer(spark, tmp_path
         labelled.initialize(stored)
         findings.append([tuple(row) for row in labelled.refresh(later).collect()])
 
-    assert findings == [[("d", 1, 2, 10, 2, 2)], []]
+    assert findings == [[("d", 1, 2, 10, 2, 2)]] * 2, "a rerun returns the same report"
+    assert len(labelled.tables.folder.commits) == 2, "and writes nothing"
     assert by_key(labelled.read(), "row_id", "rul", "life_stage") == {
         0: (9, "Early-life"),
         1: (8, "Early-life"),
@@ -194,3 +216,51 @@ def test_refreshing_labels_rewrites_only_units_that_lived_longer(spark, tmp_path
         3: (0, "Late-life"),
     }
     assert labelled.tables.folder.read("readings").where("unit_id = 2").isEmpty()
+
+
+def test_cleaning_bridges_gaps_between_residuals(spark, tmp_path):
+    rows = [(1, 1, 0, 9), (1, 2, 50, 777), (1, 2, 50, None), (1, 5, 0, 11), (1, 6, 0, None)]
+    rows += [(1, 7, None, None), (2, 1, 50, 100), (3, 1, 50, float("inf")), (None, 1, 0, 5)]
+    clean = clean_telemetry(panel(spark, rows, ["load", "a"]), tmp_path, ["a"], ["load"])
+    assert by_key(clean, ["unit_id", "cycle"], "a", "n_filled") == {
+        (1, 1): (9, 0),
+        (1, 2): (99.5, 1),
+        (1, 5): (11, 0),
+        (1, 6): (11, 1),
+        (1, 7): (None, 0),
+        (2, 1): (100, 0),
+        (3, 1): (None, 0),
+    }
+    output = OutputFolder(spark, tmp_path)
+    assert by_key(output.read("quarantine"), "row_id", "reason") == {1: "superseded", 8: "null_key"}
+    assert by_key(output.read("fill_counts"), "feature", "n_filled", "n_missing") == {"a": (2, 2)}
+
+
+@pytest.fixture
+def fleets(spark, awkward_dir):
+    names = ("train_readings", "test_readings", "rul_labels")
+    return [read_table(spark, str(awkward_dir), name) for name in names]
+
+
+def test_exported_pieces_join_to_ordered_files(spark, fleets, awkward_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = exporting.export_fleet_files(*fleets, tmp_path)
+    assert_same_rows(lines, expected_by_sql("export_fleet_files_job", awkward_dir), 0)
+
+    def pieces(name):
+        return sorted(tmp_path.glob(f"commit=*/files/file_name={name}/part-*"))
+
+    assert len(pieces("train_rig.txt")) > 1
+    assert "".join(piece.read_text() for piece in pieces("RUL_mixed.txt")) == "12\nNA\n0\nNA\n"
+    unused = OutputFolder(spark, tmp_path).read("label_quarantine")
+    assert by_key(unused, "source_unit_id", "rul") == {99: 5}
+
+
+def test_an_export_that_loses_a_line_is_not_committed(spark, fleets, tmp_path, monkeypatch):
+    write = exporting._write_pieces
+    monkeypatch.setattr(
+        exporting, "_write_pieces", lambda lines, folder: write(lines.where("line != '40'"), folder)
+    )
+    with pytest.raises(exporting.DeliveryError, match="RUL_unseen.txt"):
+        exporting.export_fleet_files(*fleets, tmp_path)
+    assert not OutputFolder(spark, tmp_path).commits

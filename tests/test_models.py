@@ -11,6 +11,7 @@ from fleetlife.models.clusters import discover_regimes
 from fleetlife.models.curves import fit_wear_curves
 from fleetlife.models.health import HealthyBaseline
 from fleetlife.operators.survival import weibull_fit
+from fleetlife.queries import modelling
 from fleetlife.sources import tables
 from tests import brute_force
 from tests.brute_force import REGIME, SENSORS, SETTINGS, UNIT, load, load_standardised, rms
@@ -273,3 +274,61 @@ def test_similar_units(result, data_dir):
             assert_allclose(actual[["lifetime", "distance"]], nearest[["lifetime", "distance"]])
             n_expected += len(nearest)
     assert len(result) == n_expected
+
+
+def test_similar_units_among_thousands_stay_within_their_bound(spark, tmp_path):
+    train, test = np.split(np.random.default_rng(0).normal(size=(7500, len(SENSORS))), [6000])
+    for table, values in (("train_readings", train), ("test_readings", test)):
+        units = range(len(values))
+        rows = pd.DataFrame(values, columns=SENSORS).assign(**dict.fromkeys(SETTINGS, 0.0))
+        rows = rows.assign(row_id=units, dataset="d", unit_id=units, cycle=1)
+        rows.to_parquet(tmp_path / f"{table}.parquet")
+    distances = brute_force.distances(test / train.std(axis=0), train / train.std(axis=0))
+
+    found = modelling.similar_units(spark, str(tmp_path)).toPandas()
+    assert_allclose(found["distance"], distances[found["unit_id"], found["neighbour_id"]])
+    fifth = found.query("rank == 5").sort_values("unit_id")["distance"]
+    assert (fifth <= 1.15 * np.sort(distances, axis=1)[:, 4]).mean() >= 0.9
+
+
+@pytest.mark.query("sensor_hazard_model")
+def test_hazard_coefficients_leave_no_gradient(result, data_dir):
+    result = indexed(result, "dataset", "feature")
+    train, test = (
+        load_standardised(data_dir, f"{split}_readings")
+        .dropna(subset=["unit_id", "cycle"])
+        .sort_values("row_id")
+        .drop_duplicates([*UNIT, "cycle"], keep="last")
+        for split in ("train", "test")
+    )
+    risk_sets = pd.concat([train, test]).groupby(["dataset", "cycle"])[SENSORS]
+    failures = train.query("rul == 0").groupby("dataset")
+    assert len(result) == len(SENSORS) * failures.ngroups
+    for dataset, failed in failures:
+        fit = result.loc[dataset].loc[SENSORS]
+        weights = fit["coefficient"].to_numpy()
+        peers = (risk_sets.get_group((dataset, cycle)).to_numpy() for cycle in failed["cycle"])
+        expected = [np.average(z, axis=0, weights=np.exp(z @ weights)) for z in peers]
+        gradient = np.mean(expected, axis=0) - failed[SENSORS].mean() + 0.02 * weights
+        assert_allclose(gradient, 0, atol=1e-7)
+        assert_allclose(fit["hazard_ratio"], np.exp(weights))
+        assert (fit["n_failed"] == len(failed)).all()
+
+
+@pytest.mark.query("maintenance_backtest_job")
+def test_backtest(result, data_dir):
+    expected = {}
+    train = load_standardised(data_dir, "train_readings").dropna(subset="rul")
+    for dataset, rows in train.groupby("dataset"):
+        folds = rows["unit_id"] % 5
+        for unit, history in rows.groupby("unit_id") if folds.nunique() > 1 else ():
+            fit = brute_force.ridge(rows[folds != unit % 5], 0.01)
+            predicted, rul = brute_force.predict(history, fit), history["rul"].to_numpy()
+            outlook = {r: predicted[(rul >= r) & (rul <= r + 9)].mean() for r in set(rul) - {0}}
+            for limit in (0, 10, 20, 30, 40):
+                lost = max((r for r, mean in outlook.items() if mean < limit), default=0)
+                totals = expected.setdefault((dataset, limit), np.zeros(3))
+                totals += lost > 0, lost == 0, lost
+    result = indexed(result, "dataset", "rul_limit")
+    assert list(result.index) == list(expected)
+    assert_allclose(result, list(expected.values()), rtol=0)
