@@ -87,7 +87,8 @@ class CharNgrams:
                     totals[label][buckets[start:end]] += 1 if once_per_text else counts[start:end]
             yield from _drain(totals)
 
-        partial = examples.select("label", "text").mapInArrow(tally, "label int, bucket int, n long")
+        schema = "label int, bucket int, n long"
+        partial = examples.select("label", "text").mapInArrow(tally, schema)
         return partial.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
 
     def _code_points(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,26 +13,26 @@ from fleetlife.plans.lookups import Lookup, attach
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that a row ``(a, b)`` links to another.
 
-    A component is named after one of its nodes. In each round every node merges into its
+    A component is named after one of its nodes. In each pass every node merges into its
     lowest-ranked neighbour. Ranking by id collapses dense groups at once, and ranking by a hash
-    in every other round shrinks any graph by a constant share, so long chains end in
-    logarithmically many rounds too.
+    in every other pass shrinks any graph by a constant share, so long chains end in
+    logarithmically many passes too.
     """
     edges = _simplified(links)
-    rounds: list[DataFrame] = []
+    merges: list[DataFrame] = []
     while edges.n_rows:
-        leaders = _leaders(edges.rows, len(rounds))
+        leaders = _leaders(edges.rows, len(merges))
         contracted = edges.rows
         for _ in ("a", "b"):
             ends = contracted.toDF("node", "other")
             contracted = leaders.join(ends, "inner").select("other", "leader")
         edges = _simplified(contracted.toDF("a", "b"))
-        rounds.append(leaders.table.select("node", "leader"))
+        merges.append(leaders.table.select("node", "leader"))
 
-    if not rounds:
+    if not merges:
         return edges.rows.toDF("node", "component")
-    components = rounds.pop().toDF("node", "component")
-    for merged in reversed(rounds):
+    components = merges.pop().toDF("node", "component")
+    for merged in reversed(merges):
         followed = attach(merged, components.toDF("leader", "component"), ["leader"])
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
@@ -43,9 +43,9 @@ def _simplified(links: DataFrame) -> Materialized:
     return materialize(ordered.where("a != b").distinct())
 
 
-def _leaders(edges: DataFrame, round_number: int) -> Lookup:
+def _leaders(edges: DataFrame, pass_number: int) -> Lookup:
     def rank(node: Column) -> Column:
-        return F.xxhash64(node, F.lit(round_number)) if round_number % 2 else node
+        return F.xxhash64(node, F.lit(pass_number)) if pass_number % 2 else node
 
     a, b = F.col("a"), F.col("b")
     offers = edges.select(

@@ -38,7 +38,7 @@ def with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> D
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.col("source_size") * float(max_epochs)
 
-    # The size for one unit of weight only rises, so each round fills up more sources or is the last.
+    # The size per unit of weight only rises, so each pass fills up more sources or is the last.
     per_weight, n_full = 0.0, None
     while True:
         is_full = weight * per_weight > limit

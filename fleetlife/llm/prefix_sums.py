@@ -51,4 +51,5 @@ def hash_range(hashed: Column, n_ranges: int) -> Column:
 
 def _sum_before(value: Column, partition: Column, order: Sequence[Column]) -> Column:
     window = Window.partitionBy(partition).orderBy(*order)
-    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))

@@ -205,7 +205,7 @@ def _certify(good: DataFrame, ladder: list[list[int]], risk: float, error: float
         while rung + 1 < n_rungs and binomial.cdf(rejected[rung + 1], n_good, risk) <= level:
             rung += 1
         bound = binomial.upper_limit(rejected[rung], n_good, level) if rung else 0.0
-        outcome = {"rung": rung, "n_good": n_good, "n_rejected": rejected[rung], "risk_bound": bound}
+        outcome = dict(rung=rung, n_good=n_good, n_rejected=rejected[rung], risk_bound=bound)
         return pa.Table.from_pylist([outcome]).add_column(0, "stratum", group["stratum"][:1])
 
     kind = counts.schema["stratum"].dataType.simpleString()

@@ -167,5 +167,6 @@ def _tiles(classes: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     )
     partner = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
     paired = strips.select(*bucket, "strip", partner, "members")
-    rows, columns = paired.toDF(*bucket, "i", "j", "rows"), paired.toDF(*bucket, "j", "i", "columns")
+    rows = paired.toDF(*bucket, "i", "j", "rows")
+    columns = paired.toDF(*bucket, "j", "i", "columns")
     return rows.join(columns, [*bucket, "i", "j"])

@@ -32,7 +32,9 @@ WINDOW = 20
 GROUP_BYTES = 16 * 1024 * 1024
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, window: int = WINDOW, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """The repeated passages, each at least ``window`` words long.
 
     The words ``start:end`` of ``doc_id`` also occur earlier, from ``source_start`` on in
@@ -83,7 +85,7 @@ def _repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
     groups = partition_suffixes(placed, window, group_bytes).groupBy("group")
     found = store(groups.applyInArrow(search, from_arrow_schema(suffix_tree.FINDING)), "repeats")
 
-    # Each part of a split subtree has reported the first of each of its windows. One is first of all.
+    # Each part of a split subtree has reported its first occurrences. Only one is first of all.
     same_words = Window.partitionBy("words").orderBy("doc_id", "version", "start")
     verdicts = {
         "source_doc_id": F.first("doc_id").over(same_words),

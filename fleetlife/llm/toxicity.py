@@ -76,7 +76,7 @@ def fit_toxicity_model(
     schema = T.StructType().add("label", "integer").add("features", VectorUDT())
     vectors = materialize(marked.mapInArrow(features.vectors, schema), n_toxic="sum(label)")
     n_toxic, n_clean = vectors.totals["n_toxic"], vectors.n_rows - vectors.totals["n_toxic"]
-    # Halfway to equal classes: the rare one is heard, yet a text without evidence is the common one.
+    # Halfway to equal classes: the rare one is heard, yet without evidence the common one wins.
     toxic_weight = math.sqrt(n_clean / n_toxic)
     weight = F.when(F.col("label") == 1, toxic_weight).otherwise(1.0)
     fitted = LogisticRegression(

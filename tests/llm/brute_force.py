@@ -96,7 +96,9 @@ def near_duplicates(texts, width=5, threshold=0.8):
         for shingle in shingles:
             holders[shingle].append(doc_id)
     sharing = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in sharing if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    links = [
+        (a, b) for a, b in sharing if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    ]
     degrees = Counter(doc_id for link in links for doc_id in link)
     return {doc_id: (root, degrees[doc_id]) for doc_id, root in components(sets, links).items()}
 

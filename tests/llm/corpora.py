@@ -10,7 +10,7 @@ import pyarrow as pa
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING = (
     *("_key", "_salt", "_n_salts", "_matches", "_cell", "_base", "_class", "_digest", "_source"),
-    *("_before", "_repeats", "_guess", "_grades", "_stratum", "_statistics", "_toxicity"),
+    *("_before", "_repeats", "_guess", "_grades", "_stratum", "_statistics", "_entry"),
     *("count", "label", "node", "digest", "version", "group", "words", "row", "rest", "a.b"),
 )
 
@@ -34,7 +34,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "1234 ... $$$",
-    "no break em \x1c\x85 é İ. \U0001f600 日本語 \x00",
+    "no\u00a0break\u2003em \x1c\x85 e\u0301 İ. \U0001f600 日本語 \x00",
     "same\nsame\n same\n\n \n \nsame",
     "a " * 300,
     "x" * 5000,

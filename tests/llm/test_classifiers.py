@@ -30,7 +30,7 @@ def toxicity_model(spark):
 
 @pytest.fixture(scope="module")
 def language_examples():
-    return [(name, prose(seed, 30, letters)) for name, letters in ALPHABETS.items() for seed in range(9)]
+    return [(name, prose(seed, 30, ALPHABETS[name])) for name in ALPHABETS for seed in range(9)]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,8 @@ def test_without_evidence_every_text_scores_the_toxic_share(spark, marks, share)
 
 
 def test_labels_that_are_null_repeated_or_unknown(spark):
-    labels = documents(spark, [(doc_id, "") for doc_id in (1, 1, 2, 3, None)], mark=[0, 1, 0, None, 1])
+    marked = [(doc_id, "") for doc_id in (1, 1, 2, 3, None)]
+    labels = documents(spark, marked, mark=[0, 1, 0, None, 1])
     docs = documents(spark, [(doc_id, "") for doc_id in (1, 2, 3, 4, None)], mark=[9] * 5)
     assert by_key(labelled(docs, labels, "mark"), "doc_id", "mark") == {1: 1, 2: 0}
 
@@ -81,7 +82,8 @@ def test_language_scores_are_those_of_dense_naive_bayes(spark, language_model, l
         return np.bincount(buckets, counts, ngrams.n_buckets)
 
     names = sorted(ALPHABETS)
-    counts = 0.1 + np.array([dense([t for n, t in language_examples if n == name]) for name in names])
+    texts_of = {name: [text for lang, text in language_examples if lang == name] for name in names}
+    counts = 0.1 + np.array([dense(texts_of[name]) for name in names])
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
     texts = ["e", "fg", "HEH!", "bad cab", "kill", "ΑΒ"]
     for row in with_language(documents(spark, enumerate(texts)), language_model).collect():

@@ -27,8 +27,9 @@ from tests.llm.corpora import ODD_TEXTS, prose
 
 many_examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,!?'aZs9éİΣ́", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,!?'aZs9éİΣ\u0301", "<|endoftext|>"]
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | st.text() | TRICKY_TEXT)
 
 
 def encoded(encoder, texts):
@@ -59,7 +60,8 @@ def test_words_are_those_of_the_pattern(texts):
 @many_examples
 @given(TEXTS)
 def test_encoding_in_pieces_gives_the_tokenizers_own_ids(encoder, vocabulary_name, texts):
-    assert encoded(encoder, texts) == [brute_force.token_ids(vocabulary_name, t, 0)[:-1] for t in texts]
+    expected = [brute_force.token_ids(vocabulary_name, text, 0)[:-1] for text in texts]
+    assert encoded(encoder, texts) == expected
 
 
 def test_plain_words_may_skip_the_tokenizers_own_splitting(encoder, vocabulary_name):

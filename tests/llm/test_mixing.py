@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +30,8 @@ def test_copies_are_the_expectation_rounded_either_way(as_if_huge):
     texts = ["word " * (7 if doc_id % 2 else 1 + doc_id % 97) for doc_id in range(3000)]
     docs = documents(as_if_huge, enumerate(texts), source=sources)
     sized = [(*row, row.source_size * rates[row.source]) for row in source_sizes(docs).collect()]
-    targets = frame(as_if_huge, sized, "source string, n_docs bigint, source_size bigint, target double")
+    schema = "source string, n_docs bigint, source_size bigint, target double"
+    targets = frame(as_if_huge, sized, schema)
 
     taken = with_copies(docs, targets).collect()
     for source, rate in rates.items():
@@ -53,7 +53,7 @@ def test_odd_rows_are_repeated_unchanged(spark):
 
 
 def test_sources_take_their_weights_in_code_point_order_with_null_last(spark):
-    sources = ["B", "a", "src10", "src2", "￿", "\U0001f600", None]
+    sources = ["B", "a", "src10", "src2", "\uffff", "\U0001f600", None]
     targets = mix_targets(documents(spark, enumerate(["word"] * 7), source=sources))
     assert by_key(targets, "source", "weight") == dict(zip(sources, [3, 1, 2, 3, 1, 2, 3]))
 

@@ -40,7 +40,8 @@ def test_every_link_counts_once_when_a_hot_group_is_split_into_tiles(as_if_huge)
     texts += [f"{prose('shared', 60)} {prose(seed, 30)}" for seed in range(100)] + [hot] * 60
     rng.shuffle(texts)
 
-    found = with_near_duplicates(documents(as_if_huge, enumerate(texts)), JaccardJoin(tile_texts=16))
+    docs = documents(as_if_huge, enumerate(texts))
+    found = with_near_duplicates(docs, JaccardJoin(tile_texts=16))
     expected = brute_force.near_duplicates(dict(enumerate(texts)))
     assert by_key(found, "doc_id", "class_id", "n_links") == expected
 
@@ -49,7 +50,7 @@ def test_classes_of_odd_rows(spark):
     rows = [*ODD_ROWS, (60, edited(ODD_ROWS[9][1], 7, -1)), (61, prose("nameless", 30))]
     found = with_near_duplicates(documents(spark, rows)).collect()
     assert_rows_kept(found, rows)
-    linked = {(row.doc_id, row.class_id, row.n_links, row.class_size) for row in found if row.n_links}
+    linked = {(r.doc_id, r.class_id, r.n_links, r.class_size) for r in found if r.n_links}
     assert linked == {
         *((doc_id, 0, 3, 4) for doc_id in (0, 1, 2, None)),
         *((doc_id, 9, 1, 2) for doc_id in (9, 60)),

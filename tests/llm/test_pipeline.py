@@ -21,9 +21,11 @@ QUOTING = [(doc_id, f"{prose(doc_id, 100)} {PASSAGE}") for doc_id in (500, 501)]
 
 def write_corpus(spark, folder, rows):
     sources = [(None, "a", "b")[index % 3] for index in range(len(rows))]
-    docs = documents(spark, rows, source=sources).withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long")
+    docs = documents(spark, rows, source=sources).withColumn("n_chars", n_chars)
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = docs.where("doc_id BETWEEN 100 AND 330").selectExpr("doc_id", "int(doc_id >= 300) toxic")
+    labelled = docs.where("doc_id BETWEEN 100 AND 330")
+    labels = labelled.selectExpr("doc_id", "int(doc_id >= 300) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 

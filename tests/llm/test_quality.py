@@ -54,7 +54,8 @@ def test_bounds_are_corrected_for_the_number_of_strata(rules):
 
 
 def test_copies_are_no_further_evidence(spark):
-    texts = [prose(seed % 20, 50) for seed in range(400)] + ["#" * 99 + prose(s, 50) for s in range(99)]
+    texts = [prose(seed % 20, 50) for seed in range(400)]
+    texts += ["#" * 99 + prose(seed, 50) for seed in range(99)]
     marks = [1] * 400 + [0] * 98 + [None]
     docs = documents(spark, enumerate(texts), lang=["x"] * len(texts), quality=marks)
     (stratum,) = calibrate_rules(docs).strata.collect()

@@ -29,7 +29,8 @@ def voted(text):
     balance = np.zeros(64, np.int64)
     for word, count in Counter(brute_force.words((text or "").lower())).items():
         # Spark seeds its xxHash with 42.
-        bits = np.uint64(xxhash.xxh64_intdigest(word.encode(), 42)) >> np.arange(64, dtype=np.uint64)
+        hashed = np.uint64(xxhash.xxh64_intdigest(word.encode(), 42))
+        bits = hashed >> np.arange(64, dtype=np.uint64)
         balance += np.where(bits & np.uint64(1), 1, -1) * min(len(word), 12) * count.bit_length()
     return signed(sum(1 << bit for bit in range(64) if balance[bit] > 0))
 
@@ -42,7 +43,8 @@ def test_fingerprints_are_the_weighted_vote_of_the_terms(spark):
 
 def test_a_lightly_edited_text_is_found_without_python(spark):
     text = prose(0, 3000)
-    prints = fingerprints(documents(spark, enumerate([text, text, edited(text, 5), prose(1, 3000)])))
+    texts = [text, text, edited(text, 5), prose(1, 3000)]
+    prints = fingerprints(documents(spark, enumerate(texts)))
     near = near_fingerprints(prints)
     assert sorted(row.n_near for row in near.collect() for _ in range(row.n_docs)) == [0, 2, 2, 2]
     assert not re.search("Python|InArrow|InPandas", physical_plan(prints) + physical_plan(near))
@@ -60,7 +62,8 @@ def test_search_finds_exactly_the_radius_in_crowded_buckets(as_if_huge):
     centres = [rng.getrandbits(64) for _ in range(30)]
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(600)]
     prints = [signed(centres[i % 30 if i % 3 else 0] ^ flip) for i, flip in enumerate(flips)]
-    table = frame(as_if_huge, [*enumerate(prints), (600, None)], "doc_id bigint, fingerprint bigint")
+    rows = [*enumerate(prints), (600, None)]
+    table = frame(as_if_huge, rows, "doc_id bigint, fingerprint bigint")
 
     expected = {}
     for own in prints:

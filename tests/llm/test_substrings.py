@@ -9,7 +9,6 @@ import zstandard
 
 from fleetlife.llm.substrings import find_repeats, with_repeats_removed
 from fleetlife.llm.suffixes import partition_suffixes
-from tests.helpers import by_key
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents, prose
 
@@ -21,7 +20,8 @@ def tangled_texts(n_texts):
     def stretch():
         start = rng.randrange(50)
         few_words = rng.choices(["a", "b", "ab"], [8, 2, 1], k=rng.randrange(60))
-        return rng.choice([few_words, passage[start : start + rng.randrange(45)], [str(rng.random())]])
+        excerpt = passage[start : start + rng.randrange(45)]
+        return rng.choice([few_words, excerpt, [str(rng.random())]])
 
     texts = [[word for _ in range(rng.randrange(6)) for word in stretch()] for _ in range(n_texts)]
     return ["".join(word + rng.choice([" ", " ", "\n", " \t"]) for word in text) for text in texts]
@@ -45,14 +45,15 @@ def test_repeats_name_an_earlier_occurrence(spark):
     for row in find_repeats(documents(spark, enumerate(texts)), group_bytes=20_000).collect():
         passage = texts[row.doc_id].split()[row.start : row.end]
         assert texts[row.source_doc_id].split()[row.source_start :][: len(passage)] == passage
-        assert len(passage) >= 20 and (row.source_doc_id, row.source_start) < (row.doc_id, row.start)
+        assert len(passage) >= 20
+        assert (row.source_doc_id, row.source_start) < (row.doc_id, row.start)
         removed[row.doc_id].update(range(row.start, row.end))
     n_kept = [len(text.split()) - len(places) for text, places in zip(texts, removed)]
     assert n_kept == list(map(len, brute_force.kept_words(texts, 20)))
 
 
 def test_a_long_passage_is_one_maximal_repeat(spark):
-    texts = [f"{prose(seed, 10 + seed)} {prose('passage', 300)} {prose(-seed - 5, 9)}" for seed in (1, 2)]
+    texts = [f"{prose(n, n)} {prose('passage', 300)} {prose(100 + n, 9)}" for n in (11, 12)]
     repeats = find_repeats(documents(spark, enumerate(texts)))
     assert list(map(tuple, repeats.collect())) == [(1, 12, 312, 0, 11)]
 

@@ -38,7 +38,8 @@ def test_odd_rows_make_the_round_trip_through_several_parts(spark, tmp_path, end
     assert [row.doc_id for row in rows] == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
     assert [row.start for row in rows] == list(edges_of([row.n_tokens for row in rows])[:-1])
     stored = Counter((row.doc_id, *np.frombuffer(row.ids, dtype)) for row in rows)
-    assert stored == Counter((i, *brute_force.token_ids(NAME, text, end_id)) for i, text in ODD_ROWS)
+    expected = [(doc_id, *brute_force.token_ids(NAME, text, end_id)) for doc_id, text in ODD_ROWS]
+    assert stored == Counter(expected)
 
     parts = read_manifest(spark, folder).collect()
     assert len(parts) > 1
