@@ -78,7 +78,8 @@ def _in_files(readings: DataFrame, split: str) -> DataFrame:
 def _unit_numbers(readings: DataFrame) -> DataFrame:
     """Each unit's new ``unit_id`` and its ``n_lines``, in every file that has it."""
     units = readings.groupBy("file_name", *UNIT).agg(*named(n_lines="count(1)"))
-    numbered = split_groups(materialize(units), ["file_name"], ["unit_id"]).with_row_index().result()
+    in_order = split_groups(materialize(units), ["file_name"], ["unit_id"])
+    numbered = in_order.with_row_index().result()
     numbers = ["dataset", "unit_id AS source_unit_id", "row_index + 1 AS unit_id"]
     labelled = numbered.where("startswith(file_name, 'test_')")
     return numbered.selectExpr("file_name", *numbers, "n_lines").union(

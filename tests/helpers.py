@@ -83,7 +83,8 @@ def recorded_work(spark: SparkSession, table: Path, log_dir: Path) -> Iterator[W
     for task in (event for event in events if event.get("Task Metrics")):
         updates = task["Task Info"]["Accumulables"]
         work.rows_scanned += sum(int(u["Update"]) for u in updates if u["ID"] in counters)
-        work.rows_shuffled += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+        shuffled = task["Task Metrics"]["Shuffle Write Metrics"]
+        work.rows_shuffled += shuffled["Shuffle Records Written"]
 
 
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:

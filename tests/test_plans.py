@@ -86,7 +86,8 @@ def test_scattered_units_shuffle_at_most_one_row_per_reading(spark, tmp_path):
     with recorded_work(spark, tmp_path, tmp_path / "log") as work:
         stats = unit_comoments(rows, features).select("unit_id", "feature", "mean_x").toArrow()
     assert 15_001 <= work.rows_shuffled <= 60_000
-    expected = rows.groupBy("unit_id", F.lit("x7").alias("feature")).agg(F.avg("x7").alias("mean_x"))
+    means = rows.groupBy("unit_id").agg(F.avg("x7").alias("mean_x"))
+    expected = means.selectExpr("unit_id", "'x7' AS feature", "mean_x")
     assert_same_rows(stats.filter(pc.field("feature") == "x7"), expected)
 
 
@@ -225,7 +226,8 @@ def test_neighbour_search_with_short_reach_stays_close(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(60_400, 14)) + rng.normal(size=(60_400, 1))
     queries, library = vectors[:400], vectors[400:]
-    found = nearest_neighbours(as_points(spark, queries), as_points(spark, library), ["key"], 5, 0.3)
+    points = as_points(spark, queries), as_points(spark, library)
+    found = nearest_neighbours(*points, ["key"], 5, reach=0.3)
     fifth = found.where("rank = 5").toPandas().sort_values("id")["distance"]
     true_fifth = np.sort(brute_force.distances(queries, library), axis=1)[:, 4]
     assert (fifth <= 1.15 * true_fifth).mean() >= 0.99

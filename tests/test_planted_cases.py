@@ -108,7 +108,7 @@ def test_outliers_by_episode_and_by_stage(spark):
 def test_rank_correlation_equals_pandas_on_ties_and_gaps(spark):
     rng = np.random.default_rng(0)
     values = [None, float("nan"), -0.0, 0.0, 1.0, 2.0, 3.5]
-    rows = [(unit, cycle, rng.choice(values), -cycle // 4) for unit in (1, 2) for cycle in range(40)]
+    rows = [(u, cycle, rng.choice(values), -cycle // 4) for u in (1, 2) for cycle in range(40)]
     rows = rows[:-15] + rows[:9]
     table = pd.DataFrame(rows, columns=["unit_id", "cycle", "a", "b"], dtype=float)
     table["rul"] = table.groupby("unit_id")["cycle"].transform("max") - table["cycle"]
@@ -127,7 +127,8 @@ def test_onset_is_the_first_cycle_beyond_the_noise(spark):
     # Of the 58 differences one is 10, so twice their spread is 2.6.
     readings = traces(spark, [0] * 20 + [10] * 10, [0] * 30)
     onsets = signals.degradation_onset(readings, "a")
-    assert by_key(onsets, "unit_id", "onset_cycle", "warning_cycles") == {0: (19, 11), 1: (None, None)}
+    expected = {0: (19, 11), 1: (None, None)}
+    assert by_key(onsets, "unit_id", "onset_cycle", "warning_cycles") == expected
 
 
 def test_shift_is_the_widest_gap_between_the_distributions(spark):

@@ -49,7 +49,8 @@ def test_remaining_life_beats_the_spread_of_the_labels(spark, splits, tmp_path):
 def test_remaining_life_of_a_fleet_that_lives_ten_times_longer(splits, tmp_path):
     train, test, labels = splits
     longer = [rows.withColumn("cycle", 10 * rows.cycle) for rows in (train, test)]
-    job = predicting.remaining_life_job(*longer, labels.withColumn("rul", 10 * labels.rul), tmp_path)
+    longer.append(labels.withColumn("rul", 10 * labels.rul))
+    job = predicting.remaining_life_job(*longer, tmp_path)
     units = job.toPandas().dropna()
     assert rms(units["predicted_rul"] - units["true_rul"]) <= 0.6 * units["true_rul"].std(ddof=0)
 
@@ -71,7 +72,8 @@ def test_failure_warnings_are_sharp_and_calibrated(spark, splits, fleet_dir, tmp
     assert auc >= 0.97 and brier <= 0.4 * truth.var(ddof=0)
     overall = stored_quality(spark, tmp_path).query("dataset.isna()").iloc[0]
     expected = (auc, brier, truth.var(ddof=0))
-    assert (overall.auc, overall.brier, overall.truth_variance) == pytest.approx(expected, abs=1e-12)
+    actual = (overall.auc, overall.brier, overall.truth_variance)
+    assert actual == pytest.approx(expected, abs=1e-12)
 
 
 def test_every_life_stage_is_recognised(spark, splits, fleet_dir, tmp_path):
