@@ -92,7 +92,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and the texts' edges.
 
-        No other special tokens are added, and nothing is truncated or padded.
+        No other special tokens are added, though one that a text spells out gets its id, as it
+        does in the tokenizer itself. Nothing is truncated or padded.
         """
         # A worker keeps a broadcast's value between tasks, and with it the words seen so far.
         state = self.shared.value
@@ -180,15 +181,16 @@ class Encoder:
 
 
 def _can_cut(definition: dict) -> bool:
-    def crosses_cuts(token: dict) -> bool:
+    def could_be_missed(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or not set(b" " + _MARKS).isdisjoint(token["content"].encode())
+        holds_cut = not set(b" " + _MARKS).isdisjoint(token["content"].encode())
+        return looks_around or holds_cut or token["content"].isalpha()
 
     settings = {step: definition[step] for step in ("normalizer", "pre_tokenizer")}
     return (
         settings in _CUTTABLE
         and not definition["model"].get("dropout")
-        and not any(map(crosses_cuts, definition["added_tokens"]))
+        and not any(map(could_be_missed, definition["added_tokens"]))
     )
 
 
@@ -201,6 +203,7 @@ def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     before, after = data[:-1], data[1:]
     # These lead bytes start all white space beyond ASCII.
     starts_word = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    starts_word[text_edges[(text_edges > 0) & (text_edges < len(data))] - 1] = False
     ends_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     # Of U+00C0 to U+00FF, only the signs for times and divide are no letters.
     ends_letter[1:] |= (data[:-2] == 0xC3) & ((before[1:] | 0x20) != 0xB7)

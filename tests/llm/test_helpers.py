@@ -76,12 +76,17 @@ def test_a_full_cache_changes_no_ids(encoder, vocabulary_name, monkeypatch):
         assert encoded(encoder, [text]) == [brute_force.token_ids(vocabulary_name, text, 0)[:-1]]
 
 
-def test_a_tokenizer_with_unknown_settings_gets_whole_texts():
+@pytest.mark.parametrize("change", ["merged spaces", "prefix space", "added word"])
+def test_other_tokenizers_keep_their_own_ids(change):
     definition = json.loads(Path(brute_force.vocabulary_file("byte_bpe_50k.json")).read_text())
-    definition["pre_tokenizer"]["add_prefix_space"] = True
+    definition["pre_tokenizer"]["add_prefix_space"] = change == "prefix space"
+    if change == "merged spaces":
+        definition["model"]["vocab"]["ĠĠ"] = 60_000
+        definition["model"]["merges"].append(["Ġ", "Ġ"])
     own = tokenizer.Tokenizer.from_str(json.dumps(definition))
-    texts = ["One, two.\nThree", "", "four"]
-    encoder = tokenizer.Encoder(json.dumps(definition), np.dtype("<u4"))
+    own.add_tokens(["hre"] if change == "added word" else [])
+    texts = ["One, two.\nThree  ", "", "four"]
+    encoder = tokenizer.Encoder(own.to_str(), np.dtype("<u4"))
     assert encoded(encoder, texts) == [own.encode(text).ids for text in texts]
 
 
