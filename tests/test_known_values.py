@@ -221,7 +221,7 @@ def test_histogram_equals_numpy_even_on_the_edges(spark, values, bins):
 
 def test_density(fleet):
     curve = by_key(
-        distributions.life_density_curves(fleet).where("feature = 'rul'"), "point", "density"
+        distributions.density_curve(fleet, []).where("feature = 'rul'"), "point", "density"
     )
     assert (curve[0], curve[100], curve[199]) == near((0.077139, 0.072342, 0.033359))
 
