@@ -8,11 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, size: str = "11m") -> None:
+    """Have the session hand Python smaller batches than Spark's 64 MB, unless it chose a size.
+
+    An executor holds each batch several times over, outside its heap. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, size)
+
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Runs of consecutive items. Apart from its first item, a run weighs less than ``limit``."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import jaccard, language, mixing, packing, quality, sharding, substrings
-from fleetlife.llm.batches import as_bytes
+from fleetlife.llm.batches import as_bytes, limit_batches
 from fleetlife.llm.documents import labelled, words
 from fleetlife.llm.token_files import read_token_files, write_token_files
 from fleetlife.llm.tokenizer import Vocabulary
@@ -33,7 +33,8 @@ MAX_EPOCHS = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, in a session set up for texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
