@@ -10,7 +10,7 @@ from fleetlife.jobs.loading import as_lines, label_lines, write_parsed
 from fleetlife.operators.lifecycle import with_life_labels, with_lifetime
 from fleetlife.operators.units import lifetime_lookup, unit_ages
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.lookups import Lookup, attach
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import UNIT
 from fleetlife.sources import labels
 from fleetlife.sources.commits import OutputFolder
@@ -47,7 +47,8 @@ def label_test_files(
         in_history = accepted(parsed).where(IN_HISTORY)
         readings = in_history.selectExpr(f"{dataset} AS dataset", "*")
         report = output.write("match_report", _match_report(readings, output.read("labels")))
-        labelled = attach(readings, report.select(*UNIT, "failure_cycle"), UNIT)
+        failures = Lookup(report.select(*UNIT, "failure_cycle", "n_rows"), UNIT, matches="n_rows")
+        labelled = failures.join(readings, identity=["line_no"])
         rul = f"{remaining_life('failure_cycle')} AS rul"
         output.write("labelled_readings", labelled.selectExpr(*readings.columns, rul))
         return report

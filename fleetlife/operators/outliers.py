@@ -198,7 +198,7 @@ def outlier_episodes(
             peak_excess="max(peak_excess)",
         )
     )
-    return attach(episodes, unit_ages(readings), UNIT).selectExpr(
+    return attach(materialize(episodes).rows, unit_ages(readings), UNIT).selectExpr(
         *UNIT,
         feature_name(sensors),
         "first_cycle",
