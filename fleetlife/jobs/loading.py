@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import named
+from fleetlife.plans.checkpoints import store
 from fleetlife.plans.lookups import attach
 from fleetlife.sources import labels, telemetry
 from fleetlife.sources.commits import Commit, OutputFolder
@@ -68,9 +69,8 @@ def validate_telemetry(
 ) -> DataFrame:
     """Write ``quarantine`` and ``line_counts`` without loading anything; return the quarantine."""
     outcomes = layout.parse(telemetry_lines(spark, source)).drop(*layout.fields)
-    with OutputFolder(spark, output_dir).new_commit() as commit:
-        commit.write_all(**findings(commit.write("outcomes", number_lines(outcomes)), layout))
-        return commit.read("quarantine")
+    found = findings(store(number_lines(outcomes), "outcomes"), layout)
+    return OutputFolder(spark, output_dir).save(**found).read("quarantine")
 
 
 def files_as_readings(rows: DataFrame) -> DataFrame:
