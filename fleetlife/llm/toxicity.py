@@ -27,6 +27,8 @@ from fleetlife.plans.checkpoints import materialize, store
 
 NGRAMS = CharNgrams(3, 6, bits=22)
 
+_CLASSES = ("clean", "toxic")
+
 # An n-gram is telling if a G-test at the 0.1% level finds it uneven, by a factor of e at least.
 _MIN_G = 10.83
 _MIN_LOG_RATIO = 1.0
@@ -119,15 +121,22 @@ class _Features:
     def choose(cls, examples: DataFrame, ngrams: CharNgrams, limit: int) -> _Features:
         per_class = [F.sum(F.when(F.col("label") == label, F.col("n"))) for label in (0, 1)]
         by_bucket = ngrams.count_by_label(examples, once_per_text=True).groupBy("bucket")
-        found = by_bucket.agg(*per_class).toDF("bucket", "clean", "toxic").fillna(0).toArrow()
-        buckets, *counts = (column.to_numpy() for column in found.sort_by("bucket").columns)
-        counts = np.array(counts)
-        totals, chosen = counts.sum(axis=1, keepdims=True), []
-        if totals.all():
-            ratios, g = _log_count_ratios(counts, totals)
-            telling = np.flatnonzero(ratios)
-            chosen = np.sort(telling[np.argsort(-g[telling], kind="stable")[:limit]])
-        return cls(ngrams, buckets[chosen], counts[:, chosen], totals)
+        counted = by_bucket.agg(*per_class).toDF("bucket", *_CLASSES).fillna(0)
+        stored = materialize(counted, **{name: f"coalesce(sum({name}), 0)" for name in _CLASSES})
+        totals = np.array([[stored.totals[name]] for name in _CLASSES])
+
+        def counts_in(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+            return np.array([table[name].to_numpy() for name in _CLASSES])
+
+        def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ratios, g = _log_count_ratios(counts_in(batch), totals)
+                yield batch.append_column("g", pa.array(g)).filter(ratios != 0)
+
+        comparable = stored.rows.where(F.lit(bool(totals.all())))
+        telling = comparable.mapInArrow(keep_telling, f"{counted.schema.toDDL()}, g double")
+        chosen = telling.orderBy(F.desc("g"), "bucket").limit(limit).toArrow().sort_by("bucket")
+        return cls(ngrams, chosen["bucket"].to_numpy(), counts_in(chosen), totals)
 
     def ratios(self) -> np.ndarray:
         return _log_count_ratios(self.counts, self.totals)[0]
