@@ -68,16 +68,23 @@ def with_fields(docs: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
     return docs.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled(
+    docs: DataFrame, labels: DataFrame, label: str, max_labels: int | None = None
+) -> DataFrame:
     """The documents that ``labels`` marks with 0 or 1 in its column ``label``, with that mark.
 
     Null ids and other marks are ignored. An id that has both marks counts as 1. Labels tend to
     be few beside the texts, so they are broadcast up to the library's limit on measured tables.
+
+    ``max_labels`` bounds a training set. Of more labels than that, a hash of the id picks about
+    as many, whatever their mark and the same ones on every run.
     """
-    marks = (
-        labels.select("doc_id", F.col(label).try_cast("int").alias(label))
-        .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(label).alias(label), F.lit(1).alias("_matches"))
+    if max_labels is not None and max_labels < 1:
+        raise ValueError("max_labels must be positive")
+    usable = labels.select("doc_id", F.col(label).try_cast("int").alias(label)).where(
+        F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)
     )
+    if max_labels is not None:
+        usable = usable.where(uniform(F.col("doc_id")) * usable.count() <= max_labels)
+    marks = usable.groupBy("doc_id").agg(F.max(label).alias(label), F.lit(1).alias("_matches"))
     return Lookup(marks, ["doc_id"], "_matches").join(docs.drop(label), "inner", ["doc_id"])

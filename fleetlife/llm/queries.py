@@ -26,6 +26,10 @@ from fleetlife.plans.chunks import split_groups
 TOXIC_FROM = 0.5
 N_SHARDS = 8
 
+# The toxicity classifier learns from about this many labels at most. They fit a broadcast, so
+# picking their texts out of a corpus of any size takes no shuffle of it.
+MAX_TOXICITY_LABELS = 1_000_000
+
 # The mix: sources weigh these in turn, and share one and a half times the corpus.
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
@@ -48,11 +52,16 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier that the folder's labelled documents teach, apart from those held out."""
+def toxicity_model(
+    spark: SparkSession, data_dir: str, max_labels: int | None = MAX_TOXICITY_LABELS
+) -> ToxicityModel:
+    """The classifier that the folder's labelled documents teach, apart from those held out.
+
+    Of more than ``max_labels`` labels it learns from a sample of that size. ``None`` takes all.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = read_labels(spark, data_dir).where(~held_out())
-    return fit_toxicity_model(labelled(docs, labels, "toxic"))
+    return fit_toxicity_model(labelled(docs, labels, "toxic", max_labels))
 
 
 def mix_targets(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,20 @@ def test_labels_that_are_null_repeated_or_unknown(spark):
     assert by_key(labelled(docs, labels, "mark"), "doc_id", "mark") == {1: 1, 2: 0}
 
 
+def test_a_bounded_training_set_is_a_fair_and_repeatable_sample(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 4000) AS mark")
+
+    def sample(labels, max_labels):
+        return by_key(labelled(docs, labels, "mark", max_labels), "doc_id", "mark")
+
+    marks = sample(labels, 2000)
+    assert len(marks) == pytest.approx(2000, abs=130)
+    assert np.mean(list(marks.values())) == pytest.approx(0.2, abs=0.03)
+    assert sample(labels.repartition(5), 2000) == marks
+    assert len(sample(labels, 20_000)) == 20_000
+
+
 def test_language_scores_are_those_of_dense_naive_bayes(spark, language_model, language_examples):
     ngrams = language_model.ngrams
 
