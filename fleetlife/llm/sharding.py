@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.documents import uniform
 from fleetlife.llm.prefix_sums import hash_range, with_prefix_sum
 from fleetlife.plans import sizing
+from fleetlife.plans.checkpoints import store
 
 # The weight of each shard by region, rack and shard number. A subtree weighs what its shards do.
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
@@ -74,6 +75,18 @@ def with_shards(docs: DataFrame, tree: Tree, seed: int = 0) -> DataFrame:
     return with_prefix_sum(placed, "slot", F.lit(1), F.col("shard"), [level], order)
 
 
+def write_shards(docs: DataFrame, tree: Tree, folder: str, seed: int = 0) -> None:
+    """Write the rows of :func:`with_shards` to a new folder, as Parquet in ``shard=<number>``.
+
+    Many tasks write a shard, each one range of its slots, so its files in the order of their
+    part numbers hold its rows in slot order. A shard without documents gets no subfolder.
+    """
+    # Stored first, as choosing the ranges takes a pass of its own.
+    placed = store(with_shards(docs, tree, seed), "slots")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _shard_weights(tree: Tree) -> list[float]:
     shards = [shard for racks in tree.values() for rack in racks.values() for shard in rack.items()]
     if len(dict(shards)) < len(shards):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.llm.sharding import regular_tree, shard_of, with_shards
+from fleetlife.llm.sharding import regular_tree, shard_of, with_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents
 
 TREE = {
@@ -56,6 +57,21 @@ def test_slots_of_odd_rows_are_gapless_however_they_are_partitioned(spark):
     assert with_shards(documents(spark, []), TREE).collect() == []
 
 
+def test_written_shards_are_in_slot_order_across_their_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = ODD_ROWS + [(doc_id, "the same") for doc_id in range(100, 900)]
+    write_shards(documents(session, rows), regular_tree(2), f"{tmp_path}/shards")
+    assert_rows_kept(session.read.parquet(f"{tmp_path}/shards").collect(), rows)
+    for shard in (0, 1):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(len(slots)))
+
+    write_shards(documents(session, []), TREE, f"{tmp_path}/empty")
+    assert not list(tmp_path.glob("empty/shard=*"))
+
+
 @pytest.mark.parametrize("racks", [{}, {"a": {0: 0}}, {"a": {0: -1}}, {"a": {0: 1}, "b": {0: 1}}])
 def test_unusable_trees_are_refused(spark, racks):
     with pytest.raises(ValueError, match="shard"):
