@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import spare_name
@@ -29,6 +29,25 @@ class LanguageModel:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as Parquet with a row for each language."""
+        columns = {
+            "language": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_likelihoods": pa.array(list(self.log_likelihoods), pa.list_(pa.float32())),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/languages")
+        spark.createDataFrame([asdict(self.ngrams)]).write.parquet(f"{folder}/ngrams")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :meth:`save` wrote."""
+        ngrams = CharNgrams(**spark.read.parquet(f"{folder}/ngrams").first().asDict())
+        saved = spark.read.parquet(f"{folder}/languages").toArrow().sort_by("language")
+        cells = saved["log_likelihoods"].combine_chunks().flatten().to_numpy()
+        languages, log_priors = saved["language"].to_pylist(), saved["log_prior"].to_numpy()
+        return cls(ngrams, tuple(languages), log_priors, cells.reshape(-1, ngrams.n_buckets))
+
 
 def fit_language_model(
     examples: DataFrame,

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import spare_name
@@ -72,6 +72,20 @@ class QualityRules:
             if grade < _TOP_GRADE
         }
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the rules to a new folder as Parquet, with each stratum's evidence for its rung."""
+        self.strata.write.parquet(f"{folder}/strata")
+        row = (list(self.signals.items()), self.stratum, self.ladder)
+        signals = "array<struct<name: string, expression: string>>"
+        schema = f"signals {signals}, stratum string, ladder array<array<int>>"
+        spark.createDataFrame([row], schema).write.parquet(f"{folder}/rules")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityRules:
+        """The rules that :meth:`save` wrote. Signals are SQL, so load only a folder you trust."""
+        signals, stratum, ladder = spark.read.parquet(f"{folder}/rules").first()
+        return cls(dict(signals), stratum, ladder, spark.read.parquet(f"{folder}/strata"))
+
 
 def calibrate_rules(
     examples: DataFrame,

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -49,6 +49,26 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as one Parquet row with the weights that are not 0."""
+        buckets = np.flatnonzero(self.weights)
+        columns = {
+            "ngrams": [asdict(self.ngrams)],
+            "buckets": [buckets],
+            "weights": [self.weights[buckets]],
+            "intercept": [self.intercept],
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` wrote."""
+        saved = spark.read.parquet(folder).first()
+        ngrams = CharNgrams(**saved.ngrams.asDict())
+        weights = np.zeros(ngrams.n_buckets, np.float32)
+        weights[saved.buckets] = saved.weights
+        return cls(ngrams, weights, saved.intercept)
+
 
 def fit_toxicity_model(
     examples: DataFrame,

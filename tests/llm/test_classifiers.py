@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetlife.llm.documents import labelled
-from fleetlife.llm.language import fit_language_model, with_language
-from fleetlife.llm.toxicity import fit_toxicity_model, with_toxicity
+from fleetlife.llm.language import LanguageModel, fit_language_model, with_language
+from fleetlife.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity
 from tests.helpers import by_key
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents, prose
 
@@ -130,3 +131,23 @@ def test_equally_likely_languages_and_too_many(spark):
     assert with_language(examples, fit_language_model(examples)).first()[-2:] == ("a", 0.5)
     with pytest.raises(ValueError, match="max_languages"):
         fit_language_model(examples, max_languages=1)
+
+
+def test_saved_models_score_as_before(spark, toxicity_model, language_model, tmp_path):
+    docs = documents(spark, [*ODD_ROWS, (70, insulting(1000)), (71, "αβγ")])
+    toxicity_model.save(spark, f"{tmp_path}/toxicity")
+    language_model.save(spark, f"{tmp_path}/language")
+    before = with_language(with_toxicity(docs, toxicity_model), language_model)
+    scored = with_toxicity(docs, ToxicityModel.load(spark, f"{tmp_path}/toxicity"))
+    after = with_language(scored, LanguageModel.load(spark, f"{tmp_path}/language"))
+    assert after.collect() == before.collect()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        toxicity_model.save(spark, f"{tmp_path}/toxicity")
+
+
+def test_saved_models_may_have_learned_nothing(spark, tmp_path):
+    examples = documents(spark, [], lang=[], toxic=[])
+    fit_toxicity_model(examples).save(spark, f"{tmp_path}/toxicity")
+    fit_language_model(examples).save(spark, f"{tmp_path}/language")
+    assert not ToxicityModel.load(spark, f"{tmp_path}/toxicity").weights.any()
+    assert LanguageModel.load(spark, f"{tmp_path}/language").languages == ()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fleetlife.llm import binomial
-from fleetlife.llm.quality import calibrate_rules, with_quality
+from fleetlife.llm.quality import QualityRules, calibrate_rules, with_quality
 from tests.helpers import by_key
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents, prose
@@ -53,6 +53,14 @@ def test_bounds_are_corrected_for_the_number_of_strata(rules):
         assert bound == binomial.upper_limit(n_rejected, n_good, (1 - 0.95) / 4) <= 0.05
 
 
+def test_saved_rules_judge_as_before(spark, rules, tmp_path):
+    rules.save(spark, str(tmp_path))
+    loaded, docs = QualityRules.load(spark, str(tmp_path)), examples(spark, seed=2)
+    before = by_key(with_quality(docs, rules), "doc_id", "kept", "failed_rules")
+    assert by_key(with_quality(docs, loaded), "doc_id", "kept", "failed_rules") == before
+    assert set(loaded.strata.collect()) == set(rules.strata.collect())
+
+
 def test_copies_are_no_further_evidence(spark):
     texts = [prose(seed % 20, 50) for seed in range(400)]
     texts += ["#" * 99 + prose(seed, 50) for seed in range(99)]
