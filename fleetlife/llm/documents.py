@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import spare_name
@@ -68,6 +68,18 @@ def with_fields(docs: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
     return docs.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the spans ``start:end`` of each text that overlap or touch. ``keys`` name the text."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*keys, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def labelled(
     docs: DataFrame, labels: DataFrame, label: str, max_labels: int | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ judged on the input, not on what is left of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetlife.functions.values import spare_name
 from fleetlife.llm import suffix_tree
 from fleetlife.llm.batches import as_binary, edges_of, map_texts, ranges, release_memory
-from fleetlife.llm.documents import with_fields, with_match
+from fleetlife.llm.documents import merged_spans, with_fields, with_match
 from fleetlife.llm.suffixes import open_parcels, partition_suffixes
 from fleetlife.llm.words import Words
 from fleetlife.plans.checkpoints import store
@@ -42,7 +42,7 @@ def find_repeats(
     passages cover exactly the repeated windows. See :func:`with_repeats_removed` for odd rows.
     """
     repeats = _repeats(docs, window, group_bytes).withColumn("lag", F.expr("start - source_start"))
-    passages = _merged(repeats, ["doc_id", "version", "source_doc_id", "lag"])
+    passages = merged_spans(repeats, ["doc_id", "version", "source_doc_id", "lag"])
     return passages.selectExpr(
         "doc_id", "start", "end", "source_doc_id", "start - lag AS source_start"
     )
@@ -59,7 +59,7 @@ def with_repeats_removed(
     same result. Different texts under one id are ordered by a hash.
     """
     name = spare_name(docs, "_repeats")
-    merged = _merged(_repeats(docs, window, group_bytes), ["doc_id", "version"])
+    merged = merged_spans(_repeats(docs, window, group_bytes), ["doc_id", "version"])
     spans = merged.groupBy("doc_id", "version").agg(
         F.flatten(F.collect_list(F.array("start", "end"))).alias("edges")
     )
@@ -96,18 +96,6 @@ def _repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
     return found.where("words IS NULL").unionByName(across.drop("is_repeat")).drop("words")
 
 
-def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the spans of each key that overlap or touch. A key has at most one for each word."""
-    in_order = Window.partitionBy(*keys).orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("start") > reach)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(*keys, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    )
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """``spans`` lists for each text the start and end of disjoint ranges of its words."""
     words = Words.of(texts)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import text_slices
-from fleetlife.llm.words import Words, extend_hashes, prefix_hashes, windows
+from fleetlife.llm.words import Words, extend_hashes, leftmost_minima, prefix_hashes, windows
 from fleetlife.plans import sizing
 
 # Where a suffix starts, how many words of its excerpt lie before that and how many from there
@@ -80,7 +80,7 @@ class Suffixes:
         heads = np.zeros(max(len(hashes) - head + 1, 0), np.uint64)
         for step in range(head):
             heads = extend_hashes(heads, hashes[step : step + len(heads)])
-        named = _leftmost_minima(heads, window - head + 1)[starts]
+        named = leftmost_minima(heads, window - head + 1)[starts]
         opens = np.flatnonzero(np.diff(named, prepend=-1))
         closes = np.flatnonzero(np.diff(named, append=-1))
         anchors = named[opens]
@@ -133,18 +133,6 @@ def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.Arra
     return np.frombuffer(places, PLACE), Words.of(text).as_array()
 
 
-def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` hashes, the index of the first with the smallest upper half."""
-    index_bits = np.uint64(0xFFFFFFFF)
-    ranked = (hashes & ~index_bits) | np.arange(len(hashes), dtype=np.uint64)
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        ranked = np.minimum(ranked[:-step], ranked[step:])
-        reach += step
-    return (ranked & index_bits).astype(np.int64)
-
-
 def _weigh_prefixes(
     docs: DataFrame, window: int, subtree_bytes: int
 ) -> tuple[int, np.ndarray, np.ndarray]:

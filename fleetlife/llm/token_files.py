@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import as_binary, slices, text_slices
+from fleetlife.llm.shared_files import file_system, qualified
 from fleetlife.llm.tokenizer import SLICE_BYTES, Vocabulary
 from fleetlife.plans import sizing
 
@@ -45,7 +46,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
     A null or empty text is just the end id. Rows that share an id are all written, next to each
     other, and rows without one come last. An empty table gives a manifest without parts.
     """
-    folder = _qualified(docs.sparkSession, folder)
+    folder = qualified(docs.sparkSession, folder)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -71,7 +72,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier documents, and ``ids`` holds the stored bytes.
     """
-    folder = _qualified(spark, folder)
+    folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -88,7 +89,7 @@ class TokenPart:
     """
 
     def __init__(self, folder: str, name: str, dtype: str) -> None:
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         self.dtype = np.dtype(dtype)
         self.offsets = _array(system, f"{root}/{name}.idx", "<u8").view(np.int64)
         self.doc_ids = _array(system, f"{root}/{name}.docs", "<i8")
@@ -132,7 +133,7 @@ def _write_part(
         return
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid.uuid4().hex}"
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     system.create_dir(root)
     n_docs = n_tokens = 0
     with ExitStack() as files:
@@ -151,18 +152,6 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([{**entry, "n_docs": n_docs, "n_tokens": n_tokens}])
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme that Spark would assume, so that PyArrow finds the same one."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:").removeprefix("//")
-    return fs.FileSystem.from_uri(folder)
-
-
 def _array(system: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
     with system.open_input_file(path) as file:
         return np.frombuffer(file.read_buffer(), dtype)

@@ -79,6 +79,18 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np
     return hashes
 
 
+def leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` hashes, the index of the first with the smallest upper half."""
+    index_bits = np.uint64(0xFFFFFFFF)
+    ranked = (hashes & ~index_bits) | np.arange(len(hashes), dtype=np.uint64)
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        ranked = np.minimum(ranked[:-step], ranked[step:])
+        reach += step
+    return (ranked & index_bits).astype(np.int64)
+
+
 def windows(edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the text of every run of ``width`` words that lies within one text."""
     counts = np.maximum(np.diff(edges) - width + 1, 0)
