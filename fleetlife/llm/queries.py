@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from fleetlife.llm import jaccard, language, mixing, packing, quality, sharding, substrings
 from fleetlife.llm.batches import as_bytes, limit_batches
 from fleetlife.llm.documents import labelled, words
+from fleetlife.llm.suffix_array import kept_bytes, with_duplicate_spans
 from fleetlife.llm.token_files import read_token_files, write_token_files
 from fleetlife.llm.tokenizer import Vocabulary
 from fleetlife.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity
+from fleetlife.llm.trie import build_trie
 from fleetlife.plans.checkpoints import materialize, scratch_folder
 from fleetlife.plans.chunks import split_groups
 
@@ -47,6 +49,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text``, one row for each turn."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def held_out() -> Column:
     """True for the fifth of the documents from which the classifiers do not learn."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
@@ -163,6 +175,26 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def duplicate_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in duplicate strings, and a digest of the others."""
+    return with_duplicate_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of those that end in it."""
+    trie = build_trie(turns, conversations)
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    described = trie.nodes.join(trie.end_digests(), "node", "left")
+    return described.select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     docs = read_documents(spark, data_dir)

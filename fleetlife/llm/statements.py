@@ -48,3 +48,29 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+DUPLICATE_REMOVALS = """
+WITH placed AS (
+    SELECT doc_id, place, bytes[place:place] AS byte, bytes[place:place + 199] AS string
+    FROM (
+        SELECT doc_id, encode(text) AS bytes, unnest(generate_series(1, strlen(text))) AS place
+        FROM documents)
+), judged AS (
+    SELECT doc_id, place, byte,
+           octet_length(string) = 200 AND count(*) OVER (PARTITION BY string) > 1 AS is_duplicate
+    FROM placed
+), covered AS (
+    SELECT *,
+           bool_or(is_duplicate) OVER (in_text ROWS 199 PRECEDING) AS removed,
+           bool_or(is_duplicate) OVER (in_text ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING)
+               AS follows_removed
+    FROM judged
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(string_agg(hex(byte), '' ORDER BY place) FILTER (NOT removed), '')))
+           AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
 import re
 import zlib
@@ -115,3 +117,73 @@ def mix_targets(sizes, weights, share, max_epochs):
             return full | shares
         full |= over
     return full
+
+
+def duplicate_spans(texts, window):
+    """For each text, the maximal runs of its bytes that lie in a window which occurs twice."""
+    encoded = [(text or "").encode() for text in texts]
+    strings = [[data[at : at + window] for at in range(len(data) - window + 1)] for data in encoded]
+    counts = Counter(string for own in strings for string in own)
+    results = []
+    for own in strings:
+        spans = []
+        for start in (at for at, string in enumerate(own) if counts[string] > 1):
+            first = spans.pop()[0] if spans and start <= spans[-1][1] else start
+            spans.append((first, start + window))
+        results.append(spans)
+    return results
+
+
+def without_spans(text, spans):
+    data = bytearray((text or "").encode())
+    for start, end in reversed(spans):
+        del data[start:end]
+    return bytes(data)
+
+
+def conversations(rows):
+    """The ``(role, text)`` turns of each id, from rows of id, turn, role and text."""
+    plain = [(c, turn is not None, turn, role or "", text or "") for c, turn, role, text in rows]
+    turns = defaultdict(list)
+    for conv_id, _, _, role, text in sorted(row for row in plain if row[0] is not None):
+        turns[conv_id].append((role, text))
+    return dict(turns)
+
+
+def trie_report(turns):
+    """The rows of the trie's report, in order, from the turns of each conversation."""
+    rows = []
+
+    def visit(members, depth, size, parent_id):
+        children = defaultdict(list)
+        for conv_id in members:
+            children[tuple(turns[conv_id][depth : depth + 1])].append(conv_id)
+        digest = hashlib.sha256(",".join(map(str, children.pop((), []))).encode()).hexdigest()
+        n_leaves, saved = int(not children), (len(members) - 1) * size
+        for ((_, text),), below in children.items():
+            more_leaves, more_saved = visit(below, depth + 1, len(text), members[0])
+            n_leaves, saved = n_leaves + more_leaves, saved + more_saved
+        counts = len(members), len(children), n_leaves, saved
+        rows.append((members[0], depth, parent_id, *counts, digest))
+        return n_leaves, saved
+
+    if turns:
+        visit(sorted(turns), 0, 0, None)
+    return sorted(rows)
+
+
+def hard_negatives(rows, anchor_ids, n_positives=5, n_negatives=10, percent=(30, 90)):
+    """The mined rows, in order, from usable rows of id, label and vector."""
+    labels = {vec_id: label for vec_id, label, _ in rows}
+    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, _, vector in rows}
+    mined = []
+    for anchor in anchor_ids:
+        scores = {i: sum(x * y for x, y in zip(vectors[anchor], vectors[i])) for i in vectors}
+        ranked = sorted(scores.keys() - {anchor}, key=lambda i: (-scores[i], i))
+        others = [i for i in ranked if labels[i] != labels[anchor]]
+        for positive in [i for i in ranked if labels[i] == labels[anchor]][:n_positives]:
+            low, high = (share * scores[positive] for share in percent)
+            admitted = [i for i in others if low <= 100 * scores[i] <= high]
+            for rank, negative in enumerate(admitted[:n_negatives], 1):
+                mined.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
+    return sorted(mined)
