@@ -15,7 +15,7 @@ from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import to_arrays
 from fleetlife.plans.lookups import attach
 from fleetlife.plans.matrices import unit_vector_comoments
-from fleetlife.plans.neighbours import approximate_neighbours, nearest_neighbours
+from fleetlife.plans.neighbours import Accuracy, approximate_neighbours, nearest_neighbours
 from fleetlife.schema import UNIT
 
 # Ages are compared in bands that widen by 5% each, so a unit has 900 bands at the very most.
@@ -34,15 +34,13 @@ def similar_units(
     scaler: RegimeScaler | None = None,
     k: int = 5,
     cycles: int = INITIAL_CYCLES,
-    max_stretch: float = 1.15,
-    min_share: float = 0.9,
+    accuracy: Accuracy | None = Accuracy(),
 ) -> DataFrame:
     """For each test unit, the ``k`` train units of its dataset with the nearest initial profile.
 
     A profile is the mean z-score of every sensor over the first ``cycles`` cycles. In so many
-    noisy dimensions an exact search visits most units, so a measured error is allowed: for at
-    least ``min_share`` of the test units, the farthest match is at most ``max_stretch`` times as
-    far as the true one. Pass ``min_share=1`` for an exact search.
+    noisy dimensions an exact search visits most units, so by default the search is approximate,
+    with a measured ``accuracy``. Pass ``None`` for an exact one.
     """
     scaler = scaler or RegimeScaler.fit(train)
 
@@ -53,9 +51,11 @@ def similar_units(
         return to_arrays(means, UNIT, "vector").withColumnRenamed("unit_id", "id")
 
     library = materialize(profiles(train)).rows
-    neighbours = approximate_neighbours(
-        profiles(test), library, ["dataset"], k, max_stretch, min_share
-    )
+    search = profiles(test), library, ["dataset"], k
+    if accuracy is None:
+        neighbours = nearest_neighbours(*search)
+    else:
+        neighbours = approximate_neighbours(*search, accuracy)
     return _with_neighbour_lifetime(neighbours, train).selectExpr(
         "dataset", "id AS unit_id", "rank", "neighbour_id", "lifetime", "distance"
     )

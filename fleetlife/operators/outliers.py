@@ -1,7 +1,8 @@
 """Outliers by the interquartile rule, and where in a unit's life they fall.
 
 The fences lie ``k`` interquartile ranges outside the exact quartiles of all the dataset's
-rows. Where the quartiles coincide, every other value is an outlier.
+rows. Where the quartiles coincide, every other value is an outlier. Quartiles are
+found by selection, in two scans, so unrounded sensors cost no more than quantised ones.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from fleetlife.functions.values import array, named, number
 from fleetlife.operators.lifecycle import STAGE, with_life_stage
 from fleetlife.operators.regimes import regime_columns, with_regime
 from fleetlife.operators.units import unit_ages
-from fleetlife.plans.checkpoints import Materialized, materialize
+from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import split_groups
 from fleetlife.plans.features import feature_name, per_feature, to_arrays, to_long
 from fleetlife.plans.lookups import Lookup, attach
-from fleetlife.plans.quantiles import count_values, exact_quantiles
+from fleetlife.plans.selection import select_quantiles
 from fleetlife.schema import SENSORS, SETTINGS, UNIT, UNIT_CYCLE
 
 IQR_MULTIPLE = 1.5
@@ -29,7 +30,7 @@ IQR_MULTIPLE = 1.5
 # than the fence's own floating-point error.
 TOLERANCE = 1e-9
 
-_FEATURE = ("dataset", "position")
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def is_below(fence: str) -> str:
@@ -48,7 +49,7 @@ def sensor_quantiles(
     """The exact, linearly interpolated ``value`` per dataset, sensor and ``prob``."""
     columns = {f"q{i}": prob for i, prob in enumerate(probs)}
     entries = array(f"struct({number(p)} AS prob, {name} AS value)" for name, p in columns.items())
-    wide = exact_quantiles(_value_counts(readings, sensors), _FEATURE, columns)
+    wide = select_quantiles(readings, ["dataset"], sensors, columns).quantiles.table
     return wide.selectExpr("dataset", feature_name(sensors), f"inline({entries})")
 
 
@@ -56,24 +57,22 @@ def iqr_fences(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, k: float = IQR_MULTIPLE
 ) -> DataFrame:
     """``q1``, ``q3``, ``iqr``, ``lower_bound`` and ``upper_bound`` per dataset and sensor."""
-    return _fences(_value_counts(readings, sensors), k).selectExpr(
+    return _fences(readings, sensors, k).selectExpr(
         "dataset", feature_name(sensors), "q1", "q3", "iqr", "lower_bound", "upper_bound"
     )
 
 
 def with_bounds(quartiles: DataFrame, k: float = IQR_MULTIPLE) -> DataFrame:
     """Add ``iqr`` and the two fences to a table with ``q1`` and ``q3``."""
-    margin = f"{number(k)} * (q3 - q1)"
-    return quartiles.select(
-        "*", *named(iqr="q3 - q1", lower_bound=f"q1 - {margin}", upper_bound=f"q3 + {margin}")
-    )
+    lower, upper = (fence.format(q1="q1", q3="q3") for fence in _fence_formulas(k))
+    return quartiles.select("*", *named(iqr="q3 - q1", lower_bound=lower, upper_bound=upper))
 
 
 def fence_lookup(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, k: float = IQR_MULTIPLE
 ) -> Lookup:
     """Each dataset's fences as arrays in sensor order, ready for :func:`outlying_values`."""
-    fences = _fences(_value_counts(readings, sensors), k)
+    fences = _fences(readings, sensors, k)
     return Lookup(to_arrays(fences, ["dataset"], "lower_bound", "upper_bound"), ["dataset"])
 
 
@@ -209,28 +208,30 @@ def outlier_episodes(
     )
 
 
-def _value_counts(
-    readings: DataFrame, sensors: Sequence[str], by: Sequence[str] = ("dataset",)
-) -> Materialized:
-    return count_values(to_long(readings, sensors, by), [*by, "position"])
+def _fence_formulas(k: float) -> tuple[str, str]:
+    margin = number(k) + " * ({q3} - {q1})"
+    return "{q1} - " + margin, "{q3} + " + margin
 
 
-def _fences(counts: Materialized, k: float, keys: Sequence[str] = _FEATURE) -> DataFrame:
-    return with_bounds(exact_quantiles(counts, keys, {"q1": 0.25, "q3": 0.75}), k)
+def _fences(readings: DataFrame, sensors: Sequence[str], k: float) -> DataFrame:
+    selection = select_quantiles(readings, ["dataset"], sensors, _QUARTILES)
+    return with_bounds(selection.quantiles.table, k)
 
 
 def _count_outliers(
     readings: DataFrame, by: Sequence[str], sensors: Sequence[str], k: float
 ) -> DataFrame:
-    """The value counts that give the quartiles also give the outliers, so one scan is enough."""
-    keys, counts = [*by, "position"], _value_counts(readings, sensors, by)
-    outside = f"{is_below('lower_bound')} OR {is_above('upper_bound')}"
+    """The counts that give the quartiles also give the outliers, which saves a third scan."""
+    lower, upper = _fence_formulas(k)
+    limits = [f"{lower} - {number(TOLERANCE)}", f"{upper} + {number(TOLERANCE)}"]
+    selection = select_quantiles(readings, by, sensors, _QUARTILES, limits)
+    outside = f"{is_below(lower)} OR {is_above(upper)}".format(q1="q1", q3="q3")
     totals = named(
         q1="max(q1)", q3="max(q3)", n_outliers=f"sum(if({outside}, n, 0))", n_rows="sum(n_rows)"
     )
     return (
-        attach(counts.rows, _fences(counts, k, keys), keys)
-        .groupBy(*keys)
+        selection.quantiles.join(selection.counts, identity=["x"])
+        .groupBy(*by, "position")
         .agg(*totals)
         .selectExpr("*", feature_name(sensors), "100D * n_outliers / n_rows AS pct")
     )

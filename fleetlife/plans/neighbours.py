@@ -11,6 +11,7 @@ seldom hold a neighbour. :func:`approximate_neighbours` measures how far it has
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
 
@@ -36,7 +37,7 @@ _MAX_DEPTH = 8
 _BLOCK_POINTS = 2048
 
 # The reaches that an approximate search tries before the exact one, each on this many queries.
-_SHORT_REACHES = (0.3, 0.5, 0.7)
+_SHORT_REACHES = (0.3, 0.4, 0.5, 0.7)
 _TRIAL_QUERIES = 1000
 
 # A trial must beat its target by this many standard errors.
@@ -62,35 +63,53 @@ def nearest_neighbours(
     return _Index(library, keys, k, cell_points).search(queries, reach)
 
 
+@dataclass(frozen=True)
+class Accuracy:
+    """What an approximate search must achieve.
+
+    It finds the share ``min_recall`` of the true neighbours. And for ``min_share`` of the queries,
+    the farthest one found is at most ``max_stretch`` times as far as the true one.
+    """
+
+    min_recall: float = 0.9
+    max_stretch: float = 1.15
+    min_share: float = 0.9
+
+
 def approximate_neighbours(
     queries: DataFrame,
     library: DataFrame,
     keys: Sequence[str],
     k: int,
-    max_stretch: float,
-    min_share: float,
+    accuracy: Accuracy = Accuracy(),
     cell_points: int = CELL_POINTS,
 ) -> DataFrame:
-    """Like :func:`nearest_neighbours`, with the shortest reach that proves good enough.
+    """Like :func:`nearest_neighbours`, with the shortest reach that proves accurate enough.
 
-    For ``min_share`` of the queries, the farthest neighbour found is at most ``max_stretch`` times
-    as far as the true one. Each reach is tried against the exact search on a hash sample of the
-    queries, and if none passes with a safe margin, the search is exact.
+    Each reach is tried against the exact search on a hash sample of the queries. If none passes
+    with a safe margin, the search is exact.
     """
     index, stored = _Index(library, keys, k, cell_points), materialize(queries)
-    if not index.grids or stored.n_rows <= _TRIAL_QUERIES:
+    if not index.grids:
+        # With one cell for each group, every reach gives the same result.
         return index.search(stored.rows, 1.0)
-    sample = stored.rows.where(f"{uniform_hash(*keys, 'id')} < {_TRIAL_QUERIES} / {stored.n_rows}")
+    sample = stored.rows.where(f"{uniform_hash(*keys, 'id')} * {stored.n_rows} < {_TRIAL_QUERIES}")
+
+    def found(reach: float, name: str) -> DataFrame:
+        summary = "struct(max(distance) AS farthest, collect_list(neighbour_id) AS ids)"
+        return index.search(sample, reach).groupBy(*keys, "id").agg(F.expr(summary).alias(name))
 
-    def farthest(reach: float, name: str) -> DataFrame:
-        return index.search(sample, reach).groupBy(*keys, "id").agg(F.max("distance").alias(name))
+    def is_safely_above(outcome: str, target: float) -> str:
+        standard_error = f"sqrt(try_divide({number(target * (1 - target))}, count(1)))"
+        return f"avg({outcome}) > {number(target)} + {_MARGIN} * {standard_error}"
 
-    exact = materialize(farthest(1.0, "exact"))
-    expected = min_share * exact.n_rows
-    needed = expected + _MARGIN * np.sqrt(expected * (1 - min_share))
+    exact = materialize(found(1.0, "exact")).rows
+    recall = "size(array_intersect(tried.ids, exact.ids)) / size(exact.ids)"
+    is_close = f"int(tried.farthest <= {number(accuracy.max_stretch)} * exact.farthest)"
+    targets = {recall: accuracy.min_recall, is_close: accuracy.min_share}
+    passes = " AND ".join(is_safely_above(*target) for target in targets.items())
     for reach in _SHORT_REACHES:
-        compared = farthest(reach, "found").join(exact.rows, [*keys, "id"])
-        if compared.where(f"found <= {number(max_stretch)} * exact").count() > needed:
+        if found(reach, "tried").join(exact, [*keys, "id"]).selectExpr(passes).first()[0]:
             return index.search(stored.rows, reach)
     return index.search(stored.rows, 1.0)
 

@@ -2,11 +2,12 @@
 
 Spark's ``percentile`` keeps all distinct values of a group in one buffer. Here equal values
 are counted first, and a distributed running total gives each its place in the sorted group.
+Where only a few places are wanted, :mod:`.selection` first narrows down the values to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,19 +30,16 @@ def with_places(counts: Materialized, keys: Sequence[str]) -> DataFrame:
     return split_groups(counts, keys, ["x"]).with_running_sums("n").result()
 
 
-def quantile(prob: float) -> str:
-    """The aggregate over :func:`with_places` for a linearly interpolated quantile."""
+def place_of(prob: float) -> str:
+    """SQL over :func:`with_places` for the fractional number of values below a quantile."""
     if not 0 <= prob <= 1:
         raise ValueError(f"a quantile needs a probability between 0 and 1, not {prob}")
-    place = f"{number(prob)} * (n_total - 1)"
+    return f"{number(prob)} * (n_total - 1)"
+
+
+def quantile(prob: float) -> str:
+    """The aggregate over :func:`with_places` for a linearly interpolated quantile."""
+    place = place_of(prob)
     lower = f"max(if(n_before <= floor({place}), x, NULL))"
     upper = f"max(if(n_before <= ceil({place}), x, NULL))"
     return f"{lower} + ({upper} - {lower}) * max({place} - floor({place}))"
-
-
-def exact_quantiles(
-    counts: Materialized, keys: Sequence[str], probs: Mapping[str, float]
-) -> DataFrame:
-    """One row per group, with one column for each named probability."""
-    aggregates = {name: quantile(prob) for name, prob in probs.items()}
-    return with_places(counts, keys).groupBy(*keys).agg(*named(**aggregates))

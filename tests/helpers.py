@@ -45,11 +45,13 @@ class Work:
 
     rows_scanned: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    rows_written: int = 0
 
 
 @contextmanager
 def recorded_work(spark: SparkSession, table: Path, log_dir: Path) -> Iterator[Work]:
-    """From an event log of the block: the rows scanned from files under ``table``, and shuffled."""
+    """From an event log of the block: its work, counting only scans of files under ``table``."""
     context, jvm = spark._jsc.sc(), spark._jvm
     log_dir.mkdir()
     conf = context.conf().clone().set("spark.eventLog.compress", "false")
@@ -85,6 +87,8 @@ def recorded_work(spark: SparkSession, table: Path, log_dir: Path) -> Iterator[W
         work.rows_scanned += sum(int(u["Update"]) for u in updates if u["ID"] in counters)
         shuffled = task["Task Metrics"]["Shuffle Write Metrics"]
         work.rows_shuffled += shuffled["Shuffle Records Written"]
+        work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
+        work.rows_written += task["Task Metrics"]["Output Metrics"]["Records Written"]
 
 
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:

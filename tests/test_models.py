@@ -289,6 +289,8 @@ def test_similar_units_among_thousands_stay_within_their_bound(spark, tmp_path):
     assert_allclose(found["distance"], distances[found["unit_id"], found["neighbour_id"]])
     fifth = found.query("rank == 5").sort_values("unit_id")["distance"]
     assert (fifth <= 1.15 * np.sort(distances, axis=1)[:, 4]).mean() >= 0.9
+    true_ranks = distances.argsort(axis=1).argsort(axis=1)
+    assert (true_ranks[found["unit_id"], found["neighbour_id"]] < 5).mean() >= 0.92
 
 
 @pytest.mark.query("sensor_hazard_model")

@@ -22,8 +22,13 @@ from fleetlife.plans.chunks import EARLIER_ROWS, split_groups
 from fleetlife.plans.kmeans import kmeans
 from fleetlife.plans.lookups import Lookup, attach
 from fleetlife.plans.matrices import PAIR, pair_comoments, unit_comoments
-from fleetlife.plans.neighbours import _build_index, approximate_neighbours, nearest_neighbours
-from fleetlife.plans.quantiles import count_values, exact_quantiles
+from fleetlife.plans.neighbours import (
+    Accuracy,
+    _build_index,
+    approximate_neighbours,
+    nearest_neighbours,
+)
+from fleetlife.plans.selection import select_quantiles
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, frame, physical_plan, recorded_work, settings
 
@@ -149,9 +154,10 @@ VALUES = st.sampled_from([None, 0.0, -0.0, 2715.2, 2715.21]) | EIGHTHS
 @given(st.lists(st.lists(VALUES, min_size=1, max_size=40), min_size=1, max_size=8), st.floats(0, 1))
 def test_exact_quantiles_equal_numpy(spark, groups, prob):
     rows = [(key, x) for key, values in enumerate(groups) for x in values]
-    counts = count_values(frame(spark, rows, "key bigint, x double"), ["key"])
+    values = frame(spark, rows, "key bigint, x double").coalesce(2)
     with settings(spark, {sizing.CHUNK_ROWS: 4}):
-        actual = by_key(exact_quantiles(counts, ["key"], {"q": prob}), "key", "q")
+        selection = select_quantiles(values, ["key"], ["x"], {"q": prob})
+    actual = by_key(selection.quantiles.table, "key", "q")
     expected = [pd.Series(values, dtype=float).quantile(prob) for values in groups]
     assert_allclose(pd.Series(actual, dtype=float).sort_index(), expected, atol=1e-9)
 
@@ -243,4 +249,17 @@ def test_approximate_search_reaches_further_where_its_bound_needs_it(spark):
         return (fifth <= 1.02 * true_fifth).mean()
 
     assert share_within_bound(nearest_neighbours(*arguments, 0.3, cell_points=16)) < 0.9
-    assert share_within_bound(approximate_neighbours(*arguments, 1.02, 0.9, cell_points=16)) >= 0.9
+    strict = Accuracy(min_recall=0.5, max_stretch=1.02)
+    assert share_within_bound(approximate_neighbours(*arguments, strict, cell_points=16)) >= 0.9
+
+
+def test_approximate_search_reaches_further_where_its_recall_needs_it(spark):
+    queries, library = np.random.default_rng(0).normal(size=(2, 3000, 8))
+    true_ids = np.argsort(brute_force.distances(queries[:800], library), axis=1)[:, :5]
+    arguments = as_points(spark, queries[:800]), as_points(spark, library), ["key"], 5
+
+    def recall(found) -> float:
+        return np.mean([row.neighbour_id in true_ids[row.id] for row in found.collect()])
+
+    assert recall(nearest_neighbours(*arguments, 0.3, cell_points=16)) < 0.9
+    assert recall(approximate_neighbours(*arguments, Accuracy(0.9, 9.0), cell_points=16)) >= 0.92
