@@ -36,7 +36,8 @@ _FLAT = 1e-9
 def with_lifetime(readings: DataFrame, lifetimes: Lookup | None = None) -> DataFrame:
     """Add ``lifetime``: the largest cycle of the reading's unit, or its entry in ``lifetimes``.
 
-    An aggregate and a join do this without sorting any unit's rows in one task.
+    An aggregate and a join do this without sorting any unit's rows in one task. The readings
+    are shuffled only if the lifetimes are too many to broadcast and the table has no buckets.
     """
     joined = (lifetimes or lifetime_lookup(readings)).join(readings.drop("lifetime"))
     return joined.select(*dict.fromkeys([*readings.columns, "lifetime"]))
@@ -83,16 +84,17 @@ def staged_for_rereading(
     lifetimes = lifetime_lookup(readings)
     labelled = with_life_labels(with_lifetime(readings, lifetimes), stages, stored_lifetime=True)
     staged = labelled.where("stage_order IS NOT NULL").select(*columns)
-    return staged if lifetimes.is_small else store(staged, "staged")
+    return staged if lifetimes.joins_in_place(readings) else store(staged, "staged")
 
 
 def labelled_lifetimes(readings: DataFrame, labels: DataFrame) -> Lookup:
     """The ``lifetime`` of each cut-off history: its largest cycle plus its label ``rul``."""
-    units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT)
-    recorded = units.agg(*named(age="max(cycle)", n_rows="count(1)"))
-    labelled = recorded.join(labels, list(UNIT), "left")
-    lifetimes = labelled.selectExpr(*UNIT, "try_add(age, rul) AS lifetime", "n_rows")
-    return Lookup(lifetimes, UNIT, matches="n_rows")
+
+    def add_labels(units: DataFrame) -> DataFrame:
+        labelled = units.join(labels.select(*UNIT, "rul"), list(UNIT), "left")
+        return labelled.withColumn("lifetime", F.try_add("lifetime", "rul")).drop("n_cycles", "rul")
+
+    return lifetime_lookup(readings, add_labels)
 
 
 def with_labelled_rul(readings: DataFrame, labels: DataFrame) -> DataFrame:

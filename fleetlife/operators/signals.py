@@ -6,7 +6,7 @@ not filled, and rows without a unit or cycle are left out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,11 @@ from fleetlife.functions.ranking import rank_in_dataset
 from fleetlife.functions.values import IN_HISTORY, array, finite, named, number
 from fleetlife.operators.units import INITIAL_CYCLES
 from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import EARLIER_ROWS, Chunks, split_groups
+from fleetlife.plans.chunks import EARLIER_ROWS, Chunks, split_groups, whole_groups
 from fleetlife.plans.features import feature_name, per_feature
 from fleetlife.plans.lookups import Lookup
-from fleetlife.schema import HISTORY_ORDER, IDENTITY, SENSORS, UNIT
+from fleetlife.plans.segments import BUCKET_KEYS
+from fleetlife.schema import HISTORY_ORDER, IDENTITY, SEGMENT, SENSORS, UNIT
 
 SMOOTHED_SENSOR = "sensor_15"
 SMOOTHING_WINDOW = 10
@@ -32,6 +33,22 @@ def histories(readings: DataFrame, before: int = 0, after: int = 0) -> Chunks:
     return split_groups(readings.where(IN_HISTORY), UNIT, HISTORY_ORDER, before=before, after=after)
 
 
+def with_windows(
+    readings: DataFrame, columns: Callable[[Chunks], dict[str, str]], before: int, after: int = 0
+) -> DataFrame:
+    """Add ``columns`` that look at so many neighbours in each unit's history.
+
+    In a bucketed table the whole histories are already together, so only the long ones move.
+    """
+    if SEGMENT in readings.columns:
+        short = readings.where(f"{SEGMENT} = 0 AND {IN_HISTORY}")
+        long = histories(readings.where(f"{SEGMENT} > 0"), before, after)
+        parts = [whole_groups(short, BUCKET_KEYS, HISTORY_ORDER), long]
+    else:
+        parts = [histories(readings, before, after)]
+    return reduce(DataFrame.union, (part.with_columns(**columns(part)).result() for part in parts))
+
+
 def window_reach(window: int, center: bool = True) -> tuple[int, int]:
     """The rows before and after the current one. An even centred window leans backwards."""
     if window < 1:
@@ -52,9 +69,10 @@ def full_window_mean(chunks: Chunks, x: str, before: int, after: int) -> str:
 
 def sensor_diffs(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Add ``<sensor>_diff``: the change since the unit's previous row, if both hold a value."""
-    chunks = histories(readings, before=1)
-    diffs = {f"{sensor}_diff": difference(chunks, sensor) for sensor in sensors}
-    raw = chunks.with_columns(**diffs).result()
+    diffs = {f"{sensor}_diff": sensor for sensor in sensors}
+    raw = with_windows(
+        readings, lambda chunks: {name: difference(chunks, x) for name, x in diffs.items()}, 1
+    )
     return raw.selectExpr(*readings.columns, *[f"{finite(name)} AS {name}" for name in diffs])
 
 
@@ -83,8 +101,10 @@ def rolling_mean(
 ) -> DataFrame:
     """Add the sensor's finite ``value`` and its ``rolling_mean`` over ``window`` complete rows."""
     reach = window_reach(window, center)
-    chunks = histories(readings.selectExpr("*", f"{finite(sensor)} AS value"), *reach)
-    return chunks.with_columns(rolling_mean=full_window_mean(chunks, "value", *reach)).result()
+    values = readings.selectExpr("*", f"{finite(sensor)} AS value")
+    return with_windows(
+        values, lambda chunks: {"rolling_mean": full_window_mean(chunks, "value", *reach)}, *reach
+    )
 
 
 def degradation_onset(

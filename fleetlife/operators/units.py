@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from fleetlife.plans.features import every_feature, feature_name
 from fleetlife.plans.lookups import Lookup
 from fleetlife.plans.matrices import unit_comoments
 from fleetlife.plans.quantiles import count_values, quantile, with_places
-from fleetlife.schema import SENSORS, UNIT
+from fleetlife.schema import SEGMENT, SENSORS, UNIT
 
 # A unit's initial condition is its state at cycles up to this one.
 INITIAL_CYCLES = 10
@@ -32,10 +32,18 @@ def unit_lifetimes(readings: DataFrame) -> DataFrame:
     return units.agg(*named(**_LIFETIME))
 
 
-def lifetime_lookup(readings: DataFrame) -> Lookup:
-    """:func:`unit_lifetimes`, stored and ready to be joined back onto the same readings."""
-    units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT)
-    return Lookup(units.agg(*named(**_LIFETIME, n_rows="count(1)")), UNIT, matches="n_rows")
+def lifetime_lookup(
+    readings: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda units: units
+) -> Lookup:
+    """:func:`unit_lifetimes`, stored and ready to be joined back onto the same readings.
+
+    ``extend`` may add, change or drop columns first, apart from those with a leading underscore.
+    These tell the join where a unit's rows are: how many there are, and in which segments.
+    """
+    last_segment = "_last_segment" if SEGMENT in readings.columns else None
+    places = {"_n_rows": "count(1)"} | ({last_segment: f"max({SEGMENT})"} if last_segment else {})
+    units = readings.where("unit_id IS NOT NULL").groupBy(*UNIT).agg(*named(**_LIFETIME, **places))
+    return Lookup(extend(units), UNIT, matches="_n_rows", last_segment=last_segment)
 
 
 def unit_ages(readings: DataFrame) -> DataFrame:

@@ -150,6 +150,12 @@ class Chunks:
         return replace(self, rows=self.with_columns(**outputs).rows.drop(*partial))
 
 
+def whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Chunks:
+    """Each group as one chunk, for groups that are known to be small."""
+    marked = rows.selectExpr("*", "bigint(NULL) AS _chunk", "true AS _own")
+    return Chunks(marked, tuple(keys), tuple(order), is_split=False)
+
+
 def split_groups(
     table: DataFrame | Materialized,
     keys: Sequence[str],
@@ -157,23 +163,20 @@ def split_groups(
     *,
     before: int = 0,
     after: int = 0,
+    max_rows: int | None = None,
 ) -> Chunks:
     """Cut large groups so that every row still sees ``before`` and ``after`` neighbours.
 
     ``order`` must be unique within a group, and groups with a null key are never cut. The table
-    is read more than once, so materialize it first unless it is a plain scan.
+    is read more than once, so materialize it first unless it is a plain scan. A chunk has about
+    ``max_rows`` rows, by default as many as the session's settings say.
     """
     if isinstance(table, Materialized):
         rows, n_rows = table.rows, table.n_rows
     else:
         rows, n_rows = table, table.count()
-    whole = Chunks(
-        rows.selectExpr("*", "bigint(NULL) AS _chunk", "true AS _own"),
-        tuple(keys),
-        tuple(order),
-        is_split=False,
-    )
-    per_chunk = sizing.chunk_rows(rows.sparkSession, n_rows)
+    whole = whole_groups(rows, keys, order)
+    per_chunk = max_rows or sizing.chunk_rows(rows.sparkSession, n_rows)
     if n_rows <= per_chunk:
         return whole
 

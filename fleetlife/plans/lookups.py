@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.values import named, spare_name, uniform_hash
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import materialize
+from fleetlife.schema import SEGMENT
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -27,6 +28,9 @@ class Lookup:
     ``matches`` names a column that says how many rows of the larger table have each key, as an
     aggregate of that table can. The column is not joined on. Without it, finding the frequent
     keys takes two more passes over the larger table.
+
+    ``last_segment`` names a column with each key's last segment, if the larger table is stored in
+    buckets. Each row is then sent to its key's segments, and the larger table stays where it is.
     """
 
     def __init__(
@@ -35,11 +39,12 @@ class Lookup:
         keys: Sequence[str],
         matches: str | None = None,
         max_bytes: float = float("inf"),
+        last_segment: str | None = None,
     ) -> None:
         totals = {"all": f"sum({matches})", "most": f"max({matches})"} if matches else {}
         self._stored = materialize(table, **totals)
-        self._matches = matches
-        self.table = self._stored.rows.drop(matches) if matches else self._stored.rows
+        self._matches, self._last_segment = matches, last_segment
+        self.table = self._stored.rows.drop(*filter(None, [matches, last_segment]))
         self.keys = list(keys)
         self.n_rows = self._stored.n_rows
         limit = min(max_bytes, sizing.broadcast_limit(table.sparkSession))
@@ -55,10 +60,23 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if self.joins_in_place(rows):
+            return self._bucketed_join(rows, how)
         if identity is None:
             identity = ["row_id"] if "row_id" in rows.columns else rows.columns
         return self._salted_join(rows, how, identity)
 
+    def joins_in_place(self, rows: DataFrame) -> bool:
+        """Whether :meth:`join` leaves ``rows`` unshuffled."""
+        return self.is_small or (self._last_segment is not None and SEGMENT in rows.columns)
+
+    def _bucketed_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
+        every_segment = F.expr(f"explode(sequence(0, {self._last_segment})) AS {SEGMENT}")
+        right = self._stored.rows.select(*self.table.columns, every_segment)
+        # A hash table of one bucket's keys is smaller than the bucket, and spares sorting it.
+        joined = rows.join(right.hint("shuffle_hash"), [*self.keys, SEGMENT], how)
+        return joined.select(*joined.drop(SEGMENT).columns, SEGMENT)
+
     def _salted_join(self, rows: DataFrame, how: JoinType, identity: Sequence[str]) -> DataFrame:
         salt, n_salts = spare_name(rows, "_salt"), spare_name(rows, "_n_salts")
         frequent = self._counted_keys() if self._matches else self._sampled_keys(rows, identity)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import cleaned
 from fleetlife.operators import charts, lifecycle, signals, trends
-from fleetlife.schema import IDENTITY, MEASUREMENTS
-from fleetlife.sources.tables import rul_labels, test_readings, train_readings
+from fleetlife.schema import MEASUREMENTS, SEGMENT
+from fleetlife.sources.tables import as_stored, rul_labels, train_readings
 
 
 def sensor_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,83 +17,83 @@ def sensor_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sensor's change from one reading to the next."""
-    return signals.sensor_diffs(train_readings(spark, data_dir)).drop(*MEASUREMENTS)
+    return signals.sensor_diffs(as_stored(spark, data_dir)).drop(*MEASUREMENTS, SEGMENT)
 
 
 def sensor_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank sensors by the spread of their cycle-to-cycle changes."""
-    return signals.sensor_noise(train_readings(spark, data_dir))
+    return signals.sensor_noise(as_stored(spark, data_dir))
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put sensor_15 beside its centred ten-row mean."""
-    return signals.rolling_mean(train_readings(spark, data_dir)).drop(*MEASUREMENTS)
+    return signals.rolling_mean(as_stored(spark, data_dir)).drop(*MEASUREMENTS, SEGMENT)
 
 
 def smoothed_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sensor_15 into its smoothed form and the residual noise."""
-    return charts.smoothed_trace(train_readings(spark, data_dir))
+    return charts.smoothed_trace(as_stored(spark, data_dir))
 
 
 def with_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every run-to-failure reading with its remaining useful life."""
-    return cleaned(lifecycle.with_rul(train_readings(spark, data_dir)), MEASUREMENTS)
+    return cleaned(lifecycle.with_rul(as_stored(spark, data_dir)).drop(SEGMENT), MEASUREMENTS)
 
 
 def labelled_test_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the cut-off test histories with their true remaining life."""
-    readings = test_readings(spark, data_dir).select(*IDENTITY)
-    return lifecycle.with_labelled_rul(readings, rul_labels(spark, data_dir))
+    readings = _identities(spark, data_dir, "test_readings")
+    return lifecycle.with_labelled_rul(readings, rul_labels(spark, data_dir)).drop(SEGMENT)
 
 
 def with_life_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with the share of its unit's life that has passed."""
-    return lifecycle.with_life_progress(train_readings(spark, data_dir).select(*IDENTITY))
+    return lifecycle.with_life_progress(_identities(spark, data_dir)).drop(SEGMENT)
 
 
 def with_life_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with its life progress and life stage."""
-    return lifecycle.with_life_stage(train_readings(spark, data_dir).select(*IDENTITY))
+    return lifecycle.with_life_stage(_identities(spark, data_dir)).drop(SEGMENT)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings in each life stage."""
-    return lifecycle.stage_counts(train_readings(spark, data_dir))
+    return lifecycle.stage_counts(as_stored(spark, data_dir))
 
 
 def stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sensor's mean in early, middle and late life."""
-    return lifecycle.stage_means(train_readings(spark, data_dir))
+    return lifecycle.stage_means(as_stored(spark, data_dir))
 
 
 def stage_means_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stage means with one row per sensor and one column per stage."""
-    return lifecycle.stage_means_wide(train_readings(spark, data_dir))
+    return lifecycle.stage_means_wide(as_stored(spark, data_dir))
 
 
 def stage_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the stage means, so that sensors of any scale fit on one chart."""
-    return lifecycle.stage_zscores(train_readings(spark, data_dir))
+    return lifecycle.stage_zscores(as_stored(spark, data_dir))
 
 
 def relative_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank sensors by how far they drift from early to late life."""
-    return lifecycle.relative_change(train_readings(spark, data_dir))
+    return lifecycle.relative_change(as_stored(spark, data_dir))
 
 
 def sensor_vs_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align every unit's sensor_9 and sensor_21 on time to failure."""
-    return charts.sensor_vs_rul(train_readings(spark, data_dir))
+    return charts.sensor_vs_rul(as_stored(spark, data_dir))
 
 
 def sensor_vs_rul_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a fair, plottable sample of readings from each life stage."""
-    return charts.sensor_vs_rul_sample(train_readings(spark, data_dir))
+    return charts.sensor_vs_rul_sample(as_stored(spark, data_dir))
 
 
 def sensor_rul_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fleet-wide band of sensor_9 and sensor_21 at each cycle before failure."""
-    return charts.sensor_rul_profile(train_readings(spark, data_dir))
+    return charts.sensor_rul_profile(as_stored(spark, data_dir))
 
 
 def unit_sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def unit_sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each unit's last cycles with its own first ones."""
-    return trends.unit_drift(train_readings(spark, data_dir))
+    return trends.unit_drift(as_stored(spark, data_dir))
 
 
 def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +114,7 @@ def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sensor as a wear indicator."""
     return trends.sensor_scorecard(train_readings(spark, data_dir))
+
+
+def _identities(spark: SparkSession, data_dir: str, table: str = "train_readings") -> DataFrame:
+    return as_stored(spark, data_dir, table).drop(*MEASUREMENTS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import bootstrap, correlation, regimes, units
-from fleetlife.sources.tables import train_readings
+from fleetlife.sources.tables import as_stored, train_readings
 
 
 def rul_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def rul_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rul_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sensors that follow remaining life steadily, though not in a straight line."""
-    return correlation.rul_rank_correlation(train_readings(spark, data_dir))
+    return correlation.rul_rank_correlation(as_stored(spark, data_dir))
 
 
 def rul_correlation_interval(spark: SparkSession, data_dir: str) -> DataFrame:

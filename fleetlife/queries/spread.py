@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.models import spikes
 from fleetlife.operators import distributions, outliers, sketches
-from fleetlife.sources.tables import test_readings, train_readings
+from fleetlife.sources.tables import as_stored, test_readings, train_readings
 
 
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which life stage, and on which side, each sensor's outliers fall."""
-    return outliers.outliers_by_stage(train_readings(spark, data_dir))
+    return outliers.outliers_by_stage(as_stored(spark, data_dir))
 
 
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def lifetime_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rul_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of remaining life over all readings."""
-    return distributions.rul_histogram(train_readings(spark, data_dir))
+    return distributions.rul_histogram(as_stored(spark, data_dir))
 
 
 def setting_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +81,17 @@ def setting_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the distribution of sensor_11 shifts from early to late life."""
-    return distributions.stage_histograms(train_readings(spark, data_dir))
+    return distributions.stage_histograms(as_stored(spark, data_dir))
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the density curves over the lifetime, remaining-life and setting histograms."""
-    return distributions.density_curve(train_readings(spark, data_dir))
+    return distributions.density_curve(as_stored(spark, data_dir))
 
 
 def approx_stage_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate density curves for all sensors in all life stages."""
-    return sketches.approx_stage_densities(train_readings(spark, data_dir))
+    return sketches.approx_stage_densities(as_stored(spark, data_dir))
 
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ UNIT_CYCLE = (*UNIT, "cycle")
 HISTORY_ORDER = ("cycle", "row_id")
 IDENTITY = ("row_id", *UNIT_CYCLE)
 
+# Which part of its unit's history a reading is stored with. See :mod:`fleetlife.plans.segments`.
+SEGMENT = "_segment"
+
 FIELD_TYPES = {name: "bigint" if name in COUNTERS else "double" for name in FIELDS}
 
 _FIELDS_DDL = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())

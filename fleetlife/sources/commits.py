@@ -14,20 +14,37 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlife.functions.values import text
 from fleetlife.session import in_parallel
 
-# A table with a column of this name is partitioned by it, so that filters on it skip files.
-BUCKET = "_bucket"
-
 _MANIFEST = "_manifest.json"
 
+# Parquet keeps the extremes of each page, and a filter skips the pages that cannot match.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 256, "parquet.page.size.row.check.min": 64}
+
+
+class Buckets(NamedTuple):
+    """A table's rows are hashed by ``keys`` into ``count`` files, each sorted by ``order``."""
+
+    count: int
+    keys: Sequence[str]
+    order: Sequence[str]
+
+
+class SortedPages(NamedTuple):
+    """A table has a folder for each ``partition``, with files of small pages in ``order``."""
+
+    partition: str
+    order: Sequence[str]
+
 
 class Commit:
     """The tables that one run wrote, and the notes that it left with them."""
@@ -53,16 +70,39 @@ class Commit:
             )
         return T.StructType.fromJson(schemas[table])
 
+    def has(self, table: str) -> bool:
+        """Whether this commit wrote a table of that name."""
+        return table in self.manifest["schemas"]
+
     def read(self, table: str) -> DataFrame:
         """One table of this commit."""
-        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        schema, path = self.schema(table), f"{self.path}/{table}"
+        if table not in self.manifest.get("buckets", {}):
+            return self.spark.read.schema(schema).parquet(path)
+        # Only through the catalog does Spark learn of buckets, and this session's may be new.
+        count, keys, _ = self.manifest["buckets"][table]
+        name, location = self._catalog_entry(table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION {text(location)}"
+        )
+        return self.spark.table(name)
+
+    def write(
+        self, table: str, rows: DataFrame, layout: Buckets | SortedPages | None = None
+    ) -> DataFrame:
         """Write a table and return the stored copy, for later steps to build on."""
-        writer = rows.write
-        if BUCKET in rows.columns:
-            writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
-        writer.parquet(f"{self.path}/{table}")
+        match layout:
+            case Buckets(count, keys, order):
+                name, location = self._catalog_entry(table)
+                writer = rows.repartition(count, *keys).write.bucketBy(count, *keys)
+                writer.sortBy(*order).saveAsTable(name, "parquet", path=location)
+                self.manifest.setdefault("buckets", {})[table] = layout
+            case SortedPages(partition, order):
+                writer = rows.orderBy(partition, *order).write.partitionBy(partition)
+                writer.options(**_SMALL_PAGES).parquet(f"{self.path}/{table}")
+            case None:
+                rows.write.parquet(f"{self.path}/{table}")
         self.manifest["schemas"][table] = rows.schema.jsonValue()
         return self.read(table)
 
@@ -82,6 +122,10 @@ class Commit:
         """The size of this commit's files."""
         return _Files(self.spark).size(self.path)
 
+    def _catalog_entry(self, table: str) -> tuple[str, str]:
+        location = _Files(self.spark).qualified(f"{self.path}/{table}")
+        return f"fleetlife_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}", location
+
 
 class OutputFolder:
     """The complete commits in a folder, oldest first, as of the time it is opened."""
@@ -121,9 +165,10 @@ class OutputFolder:
         return self.latest().read(table)
 
     def read_all(self, table: str) -> DataFrame:
-        """A table that every commit adds to: all its rows, each with the name of its ``commit``."""
-        schema = self.latest().schema(table).add("commit", T.StringType())
-        parts = [f"{commit.path}/{table}" for commit in self.commits]
+        """A table that commits add to: all its rows, each with the name of its ``commit``."""
+        adding = [commit for commit in self.commits if commit.has(table)] or [self.latest()]
+        schema = adding[-1].schema(table).add("commit", T.StringType())
+        parts = [f"{commit.path}/{table}" for commit in adding]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*parts)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -145,6 +190,10 @@ class _Files:
         path = self._hadoop.Path(location)
         return path.getFileSystem(self._conf), path
 
+    def qualified(self, location: str) -> str:
+        fs, path = self._open(location)
+        return fs.makeQualified(path).toString()
+
     def parents_of(self, pattern: str) -> list[str]:
         fs, path = self._open(pattern)
         return [match.getPath().getParent().getName() for match in fs.globStatus(path) or []]

@@ -1,31 +1,43 @@
-"""Parquet tables with one current row per key, which take upserts without being rewritten."""
+"""Parquet tables with one current row per key, which take upserts without being rewritten.
+
+A micro-batch concerns the units that are running, at their latest cycles, on the last few days.
+Tables are therefore partitioned by wide ranges of their keys and sorted by key in small pages, and
+a fetch pushes the ranges that it needs into the scan. Idle units and past days are not read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.values import named
+from fleetlife.functions.values import named, text
 from fleetlife.plans import sizing
 from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import UNIT, UNIT_CYCLE
-from fleetlife.sources.commits import BUCKET, Commit, OutputFolder
+from fleetlife.session import in_parallel
+from fleetlife.sources.commits import Commit, OutputFolder, SortedPages
+
+BUCKET = "_bucket"
 
 # Up to this many commits are combined when the table is read; more are compacted first.
 _MAX_UNCOMPACTED = 8
 
+# A fetch describes its keys to the scan as at most this many ranges, widening them as needed.
+_MAX_RANGES = 256
+
 
 @dataclass(frozen=True)
 class Key:
     """The ``columns`` that identify a row, which must not be null.
 
     Rows that agree on the expressions ``together`` are stored in one bucket, a partition that a
-    fetch reads or skips whole. Without any, the table has no buckets.
+    fetch can skip without opening its files. Without any, the table cannot be fetched from.
     """
 
     columns: Sequence[str]
@@ -33,10 +45,10 @@ class Key:
 
 
 APPEND_ONLY = Key(())
-BY_UNIT = Key(UNIT, together=UNIT)
 
-# An ordinary unit lies in one bucket, and a very long history is spread over all of them.
-BY_CYCLE = Key(UNIT_CYCLE, together=(*UNIT, "shiftright(cycle, 10)"))
+# Units are numbered as they enter service, so those that are running lie in few of these ranges.
+BY_UNIT = Key(UNIT, together=("dataset", "shiftright(unit_id, 16)"))
+BY_CYCLE = Key(UNIT_CYCLE, together=(*BY_UNIT.together, "shiftright(cycle, 24)"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -76,18 +88,16 @@ class KeyedTables:
         return self._combine(table, self._live_commits())
 
     def fetch(self, table: str, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, read from their buckets alone.
+        """The current rows that match a row of ``keys``, read from the pages around them alone.
 
-        ``keys`` has some of the key columns, at least those that decide the bucket.
+        ``keys`` has the first few key columns, at least those that decide the bucket.
         """
         distinct = keys.distinct().withColumn("_matches", F.lit(1))
         wanted = Lookup(distinct, keys.columns, matches="_matches")
-        touched = wanted.table.select(self._bucket(table)).distinct()
-        is_touched = F.col(BUCKET).isin([bucket for (bucket,) in touched.collect()])
+        is_near = _covering_ranges(wanted.table, self._bucket(table))
 
         def matching(part: DataFrame) -> DataFrame:
-            pruned = part.where(is_touched) if BUCKET in part.columns else part
-            return wanted.join(pruned, "left_semi", self.keys[table].columns)
+            return wanted.join(part.where(is_near), "left_semi", self.keys[table].columns)
 
         return self._combine(table, self._live_commits(), matching)
 
@@ -166,13 +176,47 @@ class KeyedTables:
         return self.folder.new_commit(batch_id, builds_on=names, n_buckets=self.n_buckets)
 
     def _write(self, commit: Commit, tables: dict[str, DataFrame]) -> None:
-        bucketed = {
-            table: rows.withColumn(BUCKET, self._bucket(table))
-            for table, rows in tables.items()
-            if self.keys[table].together
-        }
-        commit.write_all(**tables | bucketed)
+        def write(table: str) -> None:
+            if self.keys[table].together:
+                rows = tables[table].withColumn(BUCKET, self._bucket(table))
+                commit.write(table, rows, SortedPages(BUCKET, self.keys[table].columns))
+            else:
+                commit.write(table, tables[table])
+
+        in_parallel(commit.spark, *(partial(write, table) for table in tables))
 
     def _bucket(self, table: str) -> Column:
         together = map(F.expr, self.keys[table].together)
         return F.pmod(F.xxhash64(*together), F.lit(self.n_buckets)).cast("int")
+
+
+def _covering_ranges(keys: DataFrame, bucket: Column) -> str:
+    """SQL that holds for all of ``keys``: their buckets, and a bounded number of ranges.
+
+    Integers share a range if they agree but for their last bits. The last of several goes first,
+    as it varies fastest in the files.
+    """
+    integers = [name for name, kind in keys.dtypes if kind in ("int", "bigint")]
+    others = [name for name in keys.columns if name not in integers]
+    extents = [F.array(F.min(name), F.max(name)) for name in keys.columns]
+    for n_bits in (0, 4, 8, 12, 16, 24, 32, 48, 63):
+        cells = [F.shiftright(x, min(n_bits + 10 * i, 63)) for i, x in enumerate(integers)]
+        grouped = keys.groupBy(F.struct(*others, *cells)).agg(F.collect_set(bucket), *extents)
+        ranges = grouped.limit(_MAX_RANGES + 1).collect()
+        if len(ranges) <= _MAX_RANGES:
+            break
+    else:
+        return "true"
+
+    def within(name: str, low: object, high: object) -> str:
+        return f"{name} >= {_literal(low)} AND {name} <= {_literal(high)}"
+
+    buckets = ", ".join(map(str, sorted({bucket for _, own, *_ in ranges for bucket in own})))
+    each = [" AND ".join(map(within, keys.columns, *zip(*bounds))) for _, _, *bounds in ranges]
+    return f"{BUCKET} IN ({buckets}) AND ({' OR '.join(each)})" if ranges else "false"
+
+
+def _literal(value: str | date | int) -> str:
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    return text(value) if isinstance(value, str) else str(value)

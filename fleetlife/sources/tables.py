@@ -1,10 +1,14 @@
-"""The Parquet tables of a fleet data folder, each at ``<folder>/<name>.parquet``."""
+"""The Parquet tables of a fleet data folder, each at ``<folder>/<name>.parquet``.
+
+The output folder of :func:`fleetlife.jobs.bucketing.bucket_fleet` is a data folder too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife import schema
+from fleetlife.sources.commits import OutputFolder
 
 SCHEMAS = {
     "train_readings": schema.READINGS_SCHEMA,
@@ -21,6 +25,14 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, read with its declared schema."""
+    return as_stored(spark, data_dir, name).drop(schema.SEGMENT)
+
+
+def as_stored(spark: SparkSession, data_dir: str, name: str = "train_readings") -> DataFrame:
+    """Like :func:`read_table`, but bucketed readings keep the column that saves their shuffles."""
+    folder = OutputFolder(spark, data_dir)
+    if folder.commits and folder.latest().has(name):
+        return folder.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

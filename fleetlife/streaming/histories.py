@@ -1,7 +1,7 @@
 """Per-unit tables that late and corrected cycles can change after the fact.
 
 A unit's history has no size limit, so it is kept in a table, cycle by cycle, and not as one
-value in a state store. A micro-batch reads only the buckets of the rows that it affects, and
+value in a state store. A micro-batch reads only the pages around the rows that it affects, and
 rewrites only those rows.
 """
 
@@ -99,7 +99,7 @@ class RollingTrace(StreamJob):
         sensor: str = signals.SMOOTHED_SENSOR,
         window: int = signals.SMOOTHING_WINDOW,
     ) -> None:
-        stretches = Key((*UNIT, "stretch"), together=UNIT)
+        stretches = Key((*UNIT, "stretch"), BY_UNIT.together)
         self.tables = KeyedTables(spark, path, trace=BY_CYCLE, stretches=stretches)
         super().__init__(self.tables.folder)
         self.sensor = sensor

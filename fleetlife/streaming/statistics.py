@@ -86,7 +86,7 @@ class DailyQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, late_after: str = "1 HOUR") -> None:
         self.tables = KeyedTables(
-            spark, path, days=Key(_DAY, together=_DAY), reporting_units=Key(_UNIT_DAY, _UNIT_DAY)
+            spark, path, days=Key(_DAY, together=_DAY), reporting_units=Key(_UNIT_DAY, _DAY)
         )
         super().__init__(self.tables.folder)
         self.counters = {

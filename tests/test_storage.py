@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from fleetlife.sources.commits import OutputFolder
-from fleetlife.sources.keyed import APPEND_ONLY, KeyedTables
-from tests.helpers import by_key
+from fleetlife.sources.keyed import APPEND_ONLY, BY_CYCLE, KeyedTables
+from tests.helpers import assert_same_rows, by_key
 
 
 def files_in(folder):
@@ -86,3 +86,16 @@ def test_appended_commits_are_merged_and_lose_no_row(spark, tmp_path):
         tables.upsert(batch_id, t=spark.range(0, 3, 1, 1))
     assert by_key(tables.read("t").groupBy("id").count(), "id", "count") == {0: 12, 1: 12, 2: 12}
     assert len(tables.folder.latest().manifest["builds_on"]) < 8
+
+
+@pytest.mark.parametrize(
+    ("dataset", "unit_id"),
+    [("'it\\'s'", "id DIV 3"), ("'d'", "xxhash64(id)"), ("string(id)", "1L")],
+)
+def test_a_fetch_finds_keys_too_scattered_to_list(spark, tmp_path, dataset, unit_id):
+    keys = [f"{dataset} AS dataset", f"{unit_id} AS unit_id", "(id - 9) * 777 AS cycle"]
+    rows = spark.range(5000).selectExpr(*keys, "id")
+    tables = KeyedTables(spark, tmp_path, t=BY_CYCLE)
+    tables.upsert(t=rows)
+    for wanted in (rows.where("id % 7 = 0"), rows.where("id < 0")):
+        assert_same_rows(tables.fetch("t", wanted.drop("id")), wanted)

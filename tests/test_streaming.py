@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetlife.models.linear import fit_rul_model
 from fleetlife.operators.outliers import fence_lookup
+from fleetlife.schema import MEASUREMENTS
 from fleetlife.sources.tables import read_table, stream_table, train_readings
 from fleetlife.sources.text import stream_text
 from fleetlife.streaming.histories import RollingTrace, UnitStatus
@@ -124,6 +125,33 @@ def test_one_message_reads_a_small_share_of_the_stored_rows(spark, data_root, tm
     assert 0 < work.rows_scanned < n_stored / 4
 
 
+@pytest.mark.parametrize("job", [ReadingUpsert, UnitStatus, RollingTrace, DailyQuality])
+def test_a_batch_costs_the_same_beside_ten_times_the_idle_units_and_days(spark, tmp_path, job):
+    def messages(units, first_cycle, n_cycles, day):
+        cycles = f"explode(sequence({first_cycle}L, {first_cycle + n_cycles - 1})) AS cycle"
+        time = f"TIMESTAMP_NTZ '2025-01-01' + make_dt_interval({day})"
+        return units.selectExpr("id AS unit_id", cycles).selectExpr(
+            "unit_id * 1000 + cycle AS message_id",
+            *[f"{time} AS sent_at", f"{time} AS received_at", "'d' AS dataset", "unit_id", "cycle"],
+            *[f"double(cycle) AS {name}" for name in MEASUREMENTS],
+        )
+
+    def rows_read(n_units):
+        # Fifty running units are spread evenly among the idle ones, the worst case for skipping.
+        folder = tmp_path / f"stored_{n_units}"
+        running = job(spark, folder)
+        past = messages(spark.range(n_units), 1, 30, "-int(unit_id DIV 10 + cycle)")
+        running.commit_batch(running.transform(past), 0)
+        batch = messages(spark.range(0, n_units, n_units // 50), 29, 10, "-2")
+        with recorded_work(spark, folder, tmp_path / f"log_{n_units}") as work:
+            running.commit_batch(running.transform(batch), 1)
+        return work.rows_scanned
+
+    few, many = rows_read(2500), rows_read(25_000)
+    one_page = 256
+    assert 0 < many < 2 * few + one_page and many < 25_000 * 30 / 10
+
+
 def test_without_any_history_nothing_raises_an_alert(spark, awkward_dir, tmp_path):
     fences = fence_lookup(train_readings(spark, str(awkward_dir)).where("row_id < 0"))
     stream = stream_table(spark, str(awkward_dir), "reading_feed")
