@@ -7,8 +7,6 @@ and loading it empty clears them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import named
@@ -17,11 +15,21 @@ from fleetlife.plans.lookups import attach
 from fleetlife.sources import labels, telemetry
 from fleetlife.sources.commits import Commit, OutputFolder
 from fleetlife.sources.telemetry import DEFAULT_FORMAT, TelemetryFormat
-from fleetlife.sources.text import list_files, number_lines, scan_text
+from fleetlife.sources.text import (
+    block_offsets,
+    list_files,
+    mark_lines,
+    number_lines,
+    scan_text,
+    with_line_numbers,
+)
 
 # Every delivered line with its outcome and typed fields. The accepted ones are the readings.
 PARSED = "parsed_lines"
 
+# Where each block of a text file starts. Lines that were delivered with their numbers need none.
+OFFSETS = "block_offsets"
+
 # To the operators, each file is a dataset and a line's number is its row id.
 _AS_READINGS = {"file_name": "dataset", "line_no": "row_id"}
 _AS_FILES = {"dataset": "file_name", "row_id": "line_no", "first_row_id": "first_line_no"}
@@ -47,8 +55,17 @@ def label_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 def write_parsed(
     commit: Commit, lines: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """Parse the lines, in the one pass that reads their text, and return the stored result."""
-    return commit.write(PARSED, number_lines(layout.parse(lines)))
+    """Parse the lines and store them, in one pass over their text, and return them numbered."""
+    marked = commit.write(PARSED, mark_lines(layout.parse(lines)))
+    if "line_no" not in lines.columns:
+        commit.write(OFFSETS, block_offsets(marked))
+    return read_parsed(commit)
+
+
+def read_parsed(commit: Commit) -> DataFrame:
+    """The numbered lines that :func:`write_parsed` stored in a commit."""
+    offsets = commit.read(OFFSETS) if commit.has(OFFSETS) else None
+    return with_line_numbers(commit.read(PARSED), offsets)
 
 
 def findings(parsed: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT) -> dict[str, DataFrame]:
@@ -56,11 +73,6 @@ def findings(parsed: DataFrame, layout: TelemetryFormat = DEFAULT_FORMAT) -> dic
     return {"quarantine": layout.rejected(parsed), "line_counts": telemetry.line_counts(parsed)}
 
 
-def read_loaded(read: Callable[[str], DataFrame], table: str) -> DataFrame:
-    """``readings``, ``quarantine`` or ``line_counts``, given a way to ``read`` stored tables."""
-    return telemetry.accepted(read(PARSED)) if table == "readings" else read(table)
-
-
 def validate_telemetry(
     spark: SparkSession,
     source: DataFrame | str,
@@ -69,7 +81,8 @@ def validate_telemetry(
 ) -> DataFrame:
     """Write ``quarantine`` and ``line_counts`` without loading anything; return the quarantine."""
     outcomes = layout.parse(telemetry_lines(spark, source)).drop(*layout.fields)
-    found = findings(store(number_lines(outcomes), "outcomes"), layout)
+    is_numbered = "line_no" in outcomes.columns
+    found = findings(store(outcomes, "outcomes") if is_numbered else number_lines(outcomes), layout)
     return OutputFolder(spark, output_dir).save(**found).read("quarantine")
 
 
@@ -110,9 +123,14 @@ class TelemetryTables:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of one of the three tables."""
-        return read_loaded(
-            lambda stored: _from_newest_loads(self.folder, stored, "files", "file_name"), table
-        )
+        if table != "readings":
+            return self._current(table)
+        has_offsets = any(commit.has(OFFSETS) for commit in self.folder.commits)
+        offsets = self._current(OFFSETS) if has_offsets else None
+        return telemetry.accepted(with_line_numbers(self._current(PARSED), offsets))
+
+    def _current(self, table: str) -> DataFrame:
+        return _from_newest_loads(self.folder, table, "files", "file_name")
 
 
 class LabelTables:

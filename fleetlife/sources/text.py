@@ -1,7 +1,12 @@
 """Text files as tables of lines.
 
 A scan gives ``file_name``, ``line`` and the ``block`` of the file that a task read. Parse the
-lines first, and then let :func:`number_lines` turn the block into a ``line_no``.
+lines first, and number them afterwards.
+
+Many tasks read blocks of one large file at once, and none knows how many lines came before its
+own. So each only *marks* its lines with consecutive ids, and they are stored like that. The stored
+counts then give every block's offset, and a reader adds the two. The lines are thus written once,
+and their numbers stay right even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -10,7 +15,6 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlife.functions.values import named, text
@@ -47,22 +51,45 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> Data
 def number_lines(rows: DataFrame) -> DataFrame:
     """Give scanned lines a ``line_no`` from 1 in each file; rows that have one stay as they are.
 
-    ``rows`` has one row for each line, computed from the scan without a shuffle. Many tasks read
-    blocks of one large file at once. Each numbers its own rows, and the counts of the earlier
-    blocks give the offset. Storing the rows fixes the tasks' numbering, so that counting and
-    joining see the same one even if an executor is lost in between.
+    This stores a working copy. A job that stores the lines anyway takes the three steps itself.
     """
     if "line_no" in rows.columns:
         return rows
-    tagged = store(rows.withColumn("_id", F.monotonically_increasing_id()), "lines")
-    earlier_lines = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - n"
-    offsets = (
-        tagged.groupBy(*_BLOCK)
-        .agg(*named(n="count(1)", first_id="min(_id)"))
-        .selectExpr(*_BLOCK, "n", f"{earlier_lines} - first_id + 1 AS _offset")
+    marked = store(mark_lines(rows), "lines")
+    return with_line_numbers(marked, block_offsets(marked))
+
+
+def mark_lines(rows: DataFrame) -> DataFrame:
+    """Lines ready to be stored: with their ``line_no``, or else their ``block`` and a ``line_id``.
+
+    ``rows`` has one row for each line, computed from the scan without a shuffle.
+    """
+    others = rows.drop(*_BLOCK, "line_no").columns
+    if "line_no" in rows.columns:
+        place = ["line_no", "bigint(NULL) AS block", "bigint(NULL) AS line_id"]
+    else:
+        place = ["bigint(NULL) AS line_no", "block", "monotonically_increasing_id() AS line_id"]
+    return rows.selectExpr("file_name", *place, *others)
+
+
+def block_offsets(marked: DataFrame) -> DataFrame:
+    """The ``n_lines`` of each block of stored lines, and the ``offset`` from id to number."""
+    earlier_lines = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block) - n_lines"
+    return (
+        marked.where("line_id IS NOT NULL")
+        .groupBy(*_BLOCK)
+        .agg(*named(n_lines="count(1)", first_id="min(line_id)"))
+        .selectExpr(*_BLOCK, "n_lines", f"{earlier_lines} - first_id + 1 AS offset")
     )
-    numbered = Lookup(offsets, _BLOCK, matches="n").join(tagged, identity=["_id"])
-    return numbered.selectExpr("file_name", "_id + _offset AS line_no", *rows.drop(*_BLOCK).columns)
+
+
+def with_line_numbers(marked: DataFrame, offsets: DataFrame | None) -> DataFrame:
+    """Stored lines, each with its ``line_no``. Those that came with one need no ``offsets``."""
+    others = marked.drop(*_BLOCK, "line_no", "line_id").columns
+    if offsets is None:
+        return marked.select("file_name", "line_no", *others)
+    joined = Lookup(offsets, _BLOCK, "n_lines").join(marked, identity=["line_no", "line_id"])
+    return joined.selectExpr("file_name", "coalesce(line_no, line_id + offset) AS line_no", *others)
 
 
 def dataset_in_file_name(prefix: str) -> str:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import named
-from fleetlife.jobs.loading import PARSED, findings, read_loaded, write_parsed
+from fleetlife.jobs.loading import OFFSETS, PARSED, findings
 from fleetlife.jobs.merging import CurrentReadings
 from fleetlife.sources.keyed import APPEND_ONLY, KeyedTables
-from fleetlife.sources.telemetry import DEFAULT_FORMAT, TelemetryFormat
+from fleetlife.sources.telemetry import DEFAULT_FORMAT, TelemetryFormat, accepted
+from fleetlife.sources.text import block_offsets, mark_lines, with_line_numbers
 from fleetlife.streaming.runner import StreamJob
 
 
@@ -21,24 +22,28 @@ class TelemetryIngest(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, layout: TelemetryFormat = DEFAULT_FORMAT
     ) -> None:
-        names = (PARSED, "quarantine", "line_counts")
+        names = (PARSED, OFFSETS, "quarantine", "line_counts")
         self.tables = KeyedTables(spark, path, **dict.fromkeys(names, APPEND_ONLY))
         super().__init__(self.tables.folder)
         self.layout = layout
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self.tables.new_commit(batch_id) as commit:
-            commit.write_all(**findings(write_parsed(commit, batch, self.layout), self.layout))
+            marked = commit.write(PARSED, mark_lines(self.layout.parse(batch)))
+            parsed = with_line_numbers(marked, commit.write(OFFSETS, block_offsets(marked)))
+            commit.write_all(**findings(parsed, self.layout))
 
     def read_table(self, table: str) -> DataFrame:
         """All rows stored so far in ``readings``, ``quarantine`` or ``line_counts``."""
-        return read_loaded(self.tables.read, table)
+        if table != "readings":
+            return self.tables.read(table)
+        return accepted(with_line_numbers(self.tables.read(PARSED), self.tables.read(OFFSETS)))
 
     def read(self) -> DataFrame:
         """Per file, its lines by outcome and the nulls, units and last cycle of its readings."""
         n_null = " + ".join(f"int({field} IS NULL)" for field in self.layout.fields)
         units = (
-            self.read_table("readings")
+            accepted(self.tables.read(PARSED))
             .groupBy("file_name", "unit_id")
             .agg(*named(n_rows="count(1)", n_null=f"sum({n_null})", max_cycle="max(cycle)"))
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 
 import pandas as pd
 import pytest
@@ -10,16 +11,31 @@ import pytest
 from fleetlife.jobs import exporting, reports
 from fleetlife.jobs.cleaning import clean_telemetry
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
-from fleetlife.jobs.loading import LabelTables, TelemetryTables, by_file, files_as_readings
+from fleetlife.jobs.loading import (
+    LabelTables,
+    TelemetryTables,
+    by_file,
+    files_as_readings,
+    read_parsed,
+)
 from fleetlife.jobs.merging import CurrentReadings
 from fleetlife.models.linear import fit_rul_model
 from fleetlife.operators import correlation, lifecycle, outliers, signals
+from fleetlife.schema import LABELS_SCHEMA, LINES_SCHEMA, MEASUREMENTS
 from fleetlife.sources.commits import OutputFolder
 from fleetlife.sources.labels import read_rul_labels
 from fleetlife.sources.tables import read_table, train_readings
 from fleetlife.sources.telemetry import BadLineError, TelemetryFormat, accepted, read_telemetry
 from fleetlife.sources.text import read_lines
-from tests.helpers import assert_same_rows, by_key, expected_by_sql, panel, settings
+from tests.helpers import (
+    assert_same_rows,
+    by_key,
+    expected_by_sql,
+    frame,
+    panel,
+    recorded_work,
+    settings,
+)
 
 
 def write_files(folder, files):
@@ -56,6 +72,32 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert numbered == expected | {("packed.txt.gz", 1): "first", ("packed.txt.gz", 2): "second"}
 
 
+def test_a_delivery_is_written_once_and_numbered_across_blocks(spark, tmp_path):
+    n_lines = 20_000
+    lines = [f"1 {n} 0.5" if n % 1000 > 1 else "bad" * (n % 1000) for n in range(1, n_lines + 1)]
+    folder = write_files(tmp_path / "incoming", {"a.txt": "\n".join([*lines, ""]), "b.txt": "1 1"})
+    tables = TelemetryTables(spark, tmp_path / "out")
+    small_blocks = {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 0}
+    log = recorded_work(spark, tmp_path / "incoming", tmp_path / "log")
+    with settings(spark, small_blocks), log as work:
+        readings = tables.load(folder)
+    assert work.rows_scanned == n_lines + 1 and n_lines < work.rows_written < 1.01 * n_lines
+    assert tables.folder.read("block_offsets").count() > 20
+
+    assert (readings.count(), readings.where("line_no <=> cycle").count()) == (n_lines - 39,) * 2
+    rejected = by_key(tables.read("quarantine"), "line_no", "line")
+    assert rejected == dict.fromkeys(range(1, n_lines, 1000), "bad")
+
+
+def test_folders_and_tables_of_lines_load_into_the_same_tables(as_if_huge, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.txt": "\n1 2\n", "b.txt": "1 1\n1 2\n"})
+    lines = frame(as_if_huge, [("b.txt", 7, "1 7"), ("c.txt", 9, "1 9")], LINES_SCHEMA)
+    for source in (lines, folder, lines):
+        readings = TelemetryTables(as_if_huge, tmp_path / "out").load(source)
+    found = by_key(readings, "file_name", "line_no", "cycle")
+    assert found == {"a.txt": (2, 2), "b.txt": (7, 7), "c.txt": (9, 9)}
+
+
 def test_a_text_folder_loads_like_its_table_of_lines(
     spark, text_dir, label_dir, awkward_dir, tmp_path
 ):
@@ -145,7 +187,7 @@ def test_degradation_report(spark, text_dir, awkward_dir, tmp_path):
     assert_same_rows(summary, expected_by_sql("degradation_analysis_job", awkward_dir))
 
     report = OutputFolder(spark, tmp_path).latest()
-    readings = files_as_readings(accepted(report.read("parsed_lines")))
+    readings = files_as_readings(accepted(read_parsed(report)))
     for table in ("sensor_correlation", "cycle_correlation", "high_absolute_pairs"):
         expected = by_file(getattr(correlation, table)(readings))
         assert_same_rows(report.read(table).select(*expected.columns), expected)
@@ -161,7 +203,7 @@ def test_life_stage_report(spark, text_dir, awkward_dir, tmp_path):
     assert_same_rows(summary, expected_by_sql("life_stage_analysis_job", awkward_dir))
 
     report = OutputFolder(spark, tmp_path).latest()
-    readings = files_as_readings(accepted(report.read("parsed_lines")))
+    readings = files_as_readings(accepted(read_parsed(report)))
     assert_same_rows(report.read("stage_zscores"), by_file(lifecycle.stage_zscores(readings)), 1e-6)
     assert_same_rows(report.read("sensor_noise"), by_file(signals.sensor_noise(readings)))
     labelled = report.read("labelled_readings")
@@ -256,6 +298,24 @@ def test_exported_pieces_join_to_ordered_files(spark, fleets, awkward_dir, tmp_p
     assert by_key(unused, "source_unit_id", "rul") == {99: 5}
 
 
+def test_an_export_worked_by_hand(spark, tmp_path):
+    def readings(*rows):
+        return panel(spark, [(*row, *[None] * 22) for row in rows], MEASUREMENTS)
+
+    train = readings((30, 2, 0.1, 1e-7), (30, 1, -0.5, math.nan), (4, 9, 100, 0), (None, 1, 0, 0))
+    test = readings((8, 5, 2.5, 3), (6, 1, 1, 1), (6, 1, 0, 1))
+    labels = frame(spark, [("d", 8, 41), ("d", 7, 3)], LABELS_SCHEMA)
+    exporting.export_fleet_files(train, test, labels, tmp_path)
+
+    def content(name):
+        pieces = sorted(tmp_path.glob(f"commit=*/files/file_name={name}/part-*"))
+        return "".join(piece.read_text() for piece in pieces).replace(" NA" * 22 + "\n", "|")
+
+    assert content("train_d.txt") == "1 9 100.0 0.0|2 1 -0.5 NA|2 2 0.1 1.0E-7|"
+    assert content("test_d.txt") == "1 1 1.0 1.0|1 1 0.0 1.0|2 5 2.5 3.0|"
+    assert content("RUL_d.txt") == "NA\n41\n"
+
+
 def test_an_export_that_loses_a_line_is_not_committed(spark, fleets, tmp_path, monkeypatch):
     write = exporting._write_pieces
     monkeypatch.setattr(
