@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import clip, vector_of
+from fleetlife.functions.values import clip, finite, named, vector_of
 from fleetlife.operators.regimes import regime_columns, with_regime
 from fleetlife.plans.batches import Model, Vectors
 from fleetlife.plans.features import per_feature, to_arrays, to_long
@@ -52,17 +52,22 @@ class RegimeScaler:
         regimes = to_arrays(stats.dropna(subset=keys), keys, "means", "inverse_stds")
         return cls(Lookup(regimes, keys), tuple(sensors), tuple(settings), limit)
 
-    def z_vectors(self, readings: DataFrame, *extra: str, missing: float = 0.0) -> Vectors:
+    def z_vectors(
+        self, readings: DataFrame, *extra: str, missing: float = 0.0, unknown: float | None = None
+    ) -> Vectors:
         """Each reading's z-scores, followed by the values of some ``extra`` SQL expressions.
 
-        ``missing`` stands in where there is no value or no known regime.
+        ``missing`` stands in where there is no value. For a value in a regime that was never seen,
+        so does ``unknown`` if it is given, and else ``missing`` too.
         """
         n_sensors, limit = len(self.sensors), self.limit or np.inf
 
         def standardise(regime: Model | None, values: np.ndarray) -> np.ndarray:
-            x = values[:, :n_sensors]
-            means, factors = (regime["means"], regime["inverse_stds"]) if regime else (np.nan, 0.0)
-            z = np.clip(np.where(np.isfinite(x), x - means, np.nan) * factors, -limit, limit)
+            x = np.where(np.isfinite(values[:, :n_sensors]), values[:, :n_sensors], np.nan)
+            if regime:
+                z = np.clip((x - regime["means"]) * regime["inverse_stds"], -limit, limit)
+            else:
+                z = 0 * x + (missing if unknown is None else unknown)
             return np.hstack([np.where(np.isnan(z), missing, z), values[:, n_sensors:]])
 
         raw = Vectors.of(with_regime(readings, self.settings), vector_of([*self.sensors, *extra]))
@@ -71,11 +76,18 @@ class RegimeScaler:
     def z_values(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``position`` and ``z`` for every reading and sensor."""
         joined = self.regimes.join(with_regime(readings, self.settings))
-        z = "coalesce((x - get(means, position)) * get(inverse_stds, position), 0D)"
-        if self.limit is not None:
-            z = clip(z, -self.limit, self.limit)
         values = to_long(joined, self.sensors, [*keep, "means", "inverse_stds"])
-        return values.selectExpr(*keep, "position", f"{z} AS z")
+        return values.selectExpr(*keep, "position", f"{self._z('x', 'position')} AS z")
+
+    def z_columns(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, and every sensor's z-score under the sensor's name."""
+        joined = self.regimes.join(with_regime(readings, self.settings))
+        z = {x: self._z(finite(x), str(position)) for position, x in enumerate(self.sensors)}
+        return joined.select(*keep, *named(**z))
+
+    def _z(self, x: str, position: str) -> str:
+        z = f"coalesce(({x} - get(means, {position})) * get(inverse_stds, {position}), 0D)"
+        return z if self.limit is None else clip(z, -self.limit, self.limit)
 
 
 @dataclass(frozen=True)
