@@ -73,7 +73,7 @@ def fit_ridge(
     def solve(group: pa.Table) -> Columns:
         gram = gram_matrix(group)
         fit = solve_ridge(gram, penalty)
-        return _fit_columns([fit], gram[0, 0], [_squared_error(gram, fit)])
+        return _fit_columns([fit], gram[0, 0], [squared_error(gram, fit)])
 
     fits = solve_groups(entries, ["dataset"], solve, _FIT_SCHEMA)
     return LinearModel(scaler, Lookup(fits, ["dataset"]))
@@ -150,7 +150,8 @@ def solve_ridge(gram: np.ndarray, penalty: float) -> np.ndarray:
     return np.concatenate([[mean[-1] - mean[:-1] @ weights], weights])
 
 
-def _squared_error(gram: np.ndarray, fit: np.ndarray) -> float:
+def squared_error(gram: np.ndarray, fit: np.ndarray) -> float:
+    """The summed squared residuals of a fit, over the rows behind such a Gram matrix."""
     residual = np.append(fit, -1.0)
     return max(residual @ gram @ residual, 0.0)
 
@@ -172,7 +173,7 @@ def _cross_validate(entries: pa.Table, penalties: Sequence[float]) -> Columns:
         if len(folds) < 2:
             return np.nan
         fits = [solve_ridge(sum(folds[:i] + folds[i + 1 :]), penalty) for i in range(len(folds))]
-        return sum(map(_squared_error, folds, fits))
+        return sum(map(squared_error, folds, fits))
 
     errors = [held_out_error(penalty) for penalty in penalties]
     final_fits = [solve_ridge(everything, penalty) for penalty in penalties]
