@@ -17,6 +17,7 @@ from fleetlife.schema import MEASUREMENTS, UNIT_CYCLE
 from fleetlife.sources.keyed import BY_CYCLE, KeyedTables, latest_per_key
 
 VERSION = ("sent_at", "message_id")
+QUARANTINE_KEY = ("source", "dataset", "source_id")
 
 _OUTCOME = """
     CASE
@@ -35,15 +36,22 @@ def newer_versions(messages: DataFrame, tables: KeyedTables, table: str) -> Data
     return incoming.join(stored, list(UNIT_CYCLE), "left").where(is_newer)
 
 
+def without_key(
+    rows: DataFrame, source: str, source_id: str, measurements: Sequence[str]
+) -> DataFrame:
+    """The rows that lack a unit or cycle, as a quarantine stores them."""
+    return rows.where(f"NOT ({IN_HISTORY})").selectExpr(
+        f"'{source}' AS source", f"{source_id} AS source_id", *UNIT_CYCLE, *measurements
+    )
+
+
 class CurrentReadings:
     """One row per dataset, unit and cycle, and a quarantine for rows that lack such a key."""
 
     def __init__(
         self, spark: SparkSession, path: str, measurements: Sequence[str] = MEASUREMENTS
     ) -> None:
-        self.tables = KeyedTables(
-            spark, path, readings=BY_CYCLE, quarantine=["source", "dataset", "source_id"]
-        )
+        self.tables = KeyedTables(spark, path, readings=BY_CYCLE, quarantine=QUARANTINE_KEY)
         self.measurements = list(measurements)
 
     def initialize(self, readings: DataFrame) -> None:
@@ -55,7 +63,7 @@ class CurrentReadings:
         )
         self.tables.upsert(
             readings=self._as_stored(last, "true"),
-            quarantine=self._without_key(readings, "loaded", "row_id"),
+            quarantine=without_key(readings, "loaded", "row_id", self.measurements),
         )
 
     def merge(self, messages: DataFrame, batch_id: int | None = None) -> None:
@@ -66,7 +74,7 @@ class CurrentReadings:
             changes = self._as_stored(winners, "coalesce(stored.was_loaded, false)")
         else:
             changes = self._as_stored(latest_per_key(keyed, UNIT_CYCLE, VERSION), "false")
-        rejects = self._without_key(messages, "feed", "message_id").distinct()
+        rejects = without_key(messages, "feed", "message_id", self.measurements).distinct()
         self.tables.upsert(batch_id, readings=changes, quarantine=rejects)
 
     def read(self) -> DataFrame:
@@ -86,8 +94,3 @@ class CurrentReadings:
     def _as_stored(self, rows: DataFrame, was_loaded: str) -> DataFrame:
         columns = [*UNIT_CYCLE, "message_id", "sent_at", *self.measurements]
         return cleaned(rows.selectExpr(*columns, f"{was_loaded} AS was_loaded"), self.measurements)
-
-    def _without_key(self, rows: DataFrame, source: str, source_id: str) -> DataFrame:
-        return rows.where(f"NOT ({IN_HISTORY})").selectExpr(
-            f"'{source}' AS source", f"{source_id} AS source_id", *UNIT_CYCLE, *self.measurements
-        )
