@@ -5,17 +5,22 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import predicting, reports
 from fleetlife.jobs.backtesting import maintenance_backtest
+from fleetlife.jobs.bucketing import bucket_fleet
 from fleetlife.jobs.cleaning import clean_telemetry
 from fleetlife.jobs.exporting import export_fleet_files
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
 from fleetlife.jobs.loading import LabelTables, TelemetryTables, validate_telemetry
 from fleetlife.jobs.merging import CurrentReadings
+from fleetlife.jobs.phasing import life_phase_report
+from fleetlife.jobs.validating import validate_sensors
+from fleetlife.jobs.versioning import ReadingHistory
 from fleetlife.models.health import HealthyBaseline, fit_health_index
 from fleetlife.models.linear import LinearModel, fit_rul_model
 from fleetlife.operators.outliers import fence_lookup
@@ -104,10 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     add("load-labels", _load_labels, *from_text)
     add("label-tests", _label_tests, *from_text)
     add("merge", _merge, *from_tables)
+    history = add("history", _history, *from_tables)
+    history.add_argument("--at", type=datetime.fromisoformat, help="show what was known then (UTC)")
     add("refresh-labels", _refresh_labels, *from_tables)
+    bucket = add("bucket", _bucket, *from_tables)
+    bucket.add_argument("--buckets", type=int, help="by default, one per shuffle partition")
     add("clean", _clean, *from_tables)
     add("export", _export, *from_tables)
     add("backtest", _backtest, *from_tables)
+    add("phases", _phases, *from_tables)
+    add("validate-sensors", _validate_sensors, *from_tables)
     add("fit", _fit, "data_dir", "model_dir", kinds=list(_MODELS))
     add("score", _score, "model_dir", "readings", "output_dir", kinds=list(_MODELS))
     add("predict", _predict, *from_tables, kinds=list(_PREDICTIONS))
@@ -149,6 +160,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return current.read_outcomes()
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the feed to the stored history of every reading's versions."""
+    history = ReadingHistory(spark, options.output_dir)
+    history.initialize(tables.train_readings(spark, options.data_dir))
+    history.add(tables.read_table(spark, options.data_dir, "reading_feed"))
+    return history.read() if options.at is None else history.as_known_at(options.at)
+
+
 def _refresh_labels(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Repair stored life labels where the feed shows that a unit lived longer."""
     labelled = LabelledReadings(spark, options.output_dir)
@@ -156,6 +175,12 @@ def _refresh_labels(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return labelled.refresh(tables.read_table(spark, options.data_dir, "reading_feed"))
 
 
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the fleets in buckets, as a data folder whose studies need no shuffle."""
+    inputs = [tables.read_table(spark, options.data_dir, name) for name in _LABELLED_SPLITS]
+    return bucket_fleet(*inputs, options.output_dir, options.buckets)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep one train reading per cycle and fill missing sensor values."""
     return clean_telemetry(tables.train_readings(spark, options.data_dir), options.output_dir)
@@ -172,6 +197,17 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance_backtest(tables.train_readings(spark, options.data_dir), options.output_dir)
 
 
+def _phases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find each failed unit's life phases and compare them with the life stages."""
+    return life_phase_report(tables.as_stored(spark, options.data_dir), options.output_dir)
+
+
+def _validate_sensors(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report the sensors of running units that look faulty."""
+    inputs = [tables.read_table(spark, options.data_dir, name) for name in _LABELLED_SPLITS[:2]]
+    return validate_sensors(*inputs, options.output_dir)
+
+
 def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit a model to the train readings and save it for later ones."""
     model = _MODELS[options.kind](tables.train_readings(spark, options.data_dir))

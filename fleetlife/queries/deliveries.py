@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import reports
+from fleetlife.jobs.bucketing import bucket_fleet
 from fleetlife.jobs.cleaning import clean_telemetry
 from fleetlife.jobs.exporting import export_fleet_files
 from fleetlife.jobs.labelling import LabelledReadings, label_test_files
 from fleetlife.jobs.loading import LabelTables, TelemetryTables, validate_telemetry
 from fleetlife.jobs.merging import CurrentReadings
+from fleetlife.jobs.versioning import ReadingHistory
+from fleetlife.operators.lifecycle import with_life_labels
 from fleetlife.plans.checkpoints import scratch_folder
-from fleetlife.sources.tables import read_table, rul_labels, test_readings, train_readings
+from fleetlife.schema import MEASUREMENTS, SEGMENT
+from fleetlife.sources.tables import (
+    as_stored,
+    read_table,
+    rul_labels,
+    test_readings,
+    train_readings,
+)
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +78,14 @@ def merge_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read_outcomes()
 
 
+def reading_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record from when until when each version of every reading was the current one."""
+    history = ReadingHistory(spark, scratch_folder(spark, "history"))
+    history.initialize(train_readings(spark, data_dir))
+    history.add(read_table(spark, data_dir, "reading_feed"))
+    return history.read()
+
+
 def refresh_life_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store labelled train readings and repair the units that the feed shows lived longer."""
     labelled = LabelledReadings(spark, scratch_folder(spark, "labelled"))
@@ -75,6 +93,13 @@ def refresh_life_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.refresh(read_table(spark, data_dir, "reading_feed"))
 
 
+def bucket_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fleets in buckets, and label the stored train readings without a shuffle."""
+    folder = scratch_folder(spark, "buckets")
+    bucket_fleet(*_fleets(spark, data_dir), folder)
+    return with_life_labels(as_stored(spark, folder)).drop(*MEASUREMENTS, SEGMENT)
+
+
 def clean_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one reading per unit and cycle, and fill missing sensor values within their regime."""
     return clean_telemetry(train_readings(spark, data_dir), scratch_folder(spark, "clean"))
@@ -82,5 +107,8 @@ def clean_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_fleet_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored fleets as train, test and label text files, and read them back."""
-    inputs = (read(spark, data_dir) for read in (train_readings, test_readings, rul_labels))
-    return export_fleet_files(*inputs, scratch_folder(spark, "export"))
+    return export_fleet_files(*_fleets(spark, data_dir), scratch_folder(spark, "export"))
+
+
+def _fleets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read(spark, data_dir) for read in (train_readings, test_readings, rul_labels)]

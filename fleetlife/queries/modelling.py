@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.jobs import backtesting, predicting
+from fleetlife.jobs import backtesting, phasing, predicting, validating
 from fleetlife.models import clusters, curves, hazard, health, linear, similarity
 from fleetlife.operators import survival
 from fleetlife.plans.checkpoints import scratch_folder
 from fleetlife.sources.commits import OutputFolder
-from fleetlife.sources.tables import rul_labels, test_readings, train_readings
+from fleetlife.sources.tables import as_stored, rul_labels, test_readings, train_readings
 
 
 def lifetime_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +132,17 @@ def maintenance_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtesting.maintenance_backtest(train_readings(spark, data_dir), report_dir)
 
 
+def life_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every history where its sensors change, and compare that with the fixed life stages."""
+    return phasing.life_phase_report(as_stored(spark, data_dir), scratch_folder(spark, "phases"))
+
+
+def sensor_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the sensors of running units that disagree with the others or report nothing."""
+    report_dir = scratch_folder(spark, "sensor-validation")
+    return validating.validate_sensors(*_train_and_test(spark, data_dir), report_dir)
+
+
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_readings(spark, data_dir), test_readings(spark, data_dir)
 
