@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
@@ -55,15 +56,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for large tables of which readers need few columns.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a write releases its shuffle files at once, not with the next garbage."""
+    return default_settings(spark, _RELEASE_SHUFFLES)
 
-    The shuffles behind them are of no further use, so Spark is asked to release their files at
-    once rather than whenever garbage is next collected.
-    """
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, for large tables of which readers need few columns."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with releasing_shuffles(spark):
         rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

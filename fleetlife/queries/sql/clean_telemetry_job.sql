@@ -5,7 +5,8 @@ WITH kept AS (
 ), residuals AS (
     SELECT *,
            CASE WHEN has_regime THEN
-               avg(x) OVER (PARTITION BY dataset, regime_1, regime_2, regime_3, feature) END AS level,
+               avg(x) OVER (PARTITION BY dataset, regime_1, regime_2, regime_3, feature)
+           END AS level,
            CASE WHEN x - level IS NOT NULL THEN [cycle, x - level] END AS point
     FROM kept
 ), filled AS (
