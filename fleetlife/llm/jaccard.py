@@ -5,27 +5,29 @@
    after its first text, its *anchor*.
 3. Buckets with the same anchor form one group. Near copies share most of their buckets, so each
    text travels to a few groups rather than to one bucket per band.
-4. A group is verified in tiles of bounded size, on the full shingle sets. A pair is checked only
-   in the group of the first band in which it meets, so each link counts once.
-5. A tile reports each text's number of links and a spanning forest, never the pairs. The classes
+4. In a crowded group, :mod:`.cliques` settles all links among the near copies of one template at
+   once, in linear time.
+5. The other pairs are verified in tiles of bounded size, on the full shingle sets. A pair is
+   checked only in the group of the first band in which it meets, so each link counts once.
+6. A tile reports each text's number of links and a spanning forest, never the pairs. The classes
    are the connected components of these forests.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.values import spare_name
+from fleetlife.functions.values import named, spare_name
 from fleetlife.llm.batches import map_texts
+from fleetlife.llm.cliques import find_cliques
 from fleetlife.llm.components import connected_components
 from fleetlife.llm.documents import lookup, text_digest, with_match
-from fleetlife.llm.minhash import Banding, shingles
+from fleetlife.llm.minhash import Banding, shingle_sets, shingles
 from fleetlife.plans.checkpoints import materialize, store
 
 # Shared shingles are counted by matrix products over this many shingles at a time.
@@ -72,7 +74,7 @@ def with_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
         "class_size": F.coalesce(found["class_size"], F.lit(1)),
         "n_links": F.coalesce(found["n_links"], F.lit(0)),
     }
-    return _with_class(docs, match, join).withColumns(added).drop(match)
+    return _with_class(docs, match, join, count_links=True).withColumns(added).drop(match)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -80,21 +82,23 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     match, digest = spare_name(docs, "_class"), spare_name(docs, "_digest")
     first = F.col(match)["first"]
     is_first = first["doc_id"].eqNullSafe(F.col("doc_id")) & (first["node"] == F.col(match)["node"])
-    kept = _with_class(docs, match, join).where(F.col(match).isNull() | is_first).drop(match)
+    classed = _with_class(docs, match, join, count_links=False)
+    kept = classed.where(F.col(match).isNull() | is_first).drop(match)
     # Only a repeated row can be first twice, and ruling that out takes no more than the ids.
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.withColumn(digest, text_digest()).dropDuplicates([digest]).drop(digest)
 
 
-def _with_class(docs: DataFrame, name: str, join: JaccardJoin) -> DataFrame:
+def _with_class(docs: DataFrame, name: str, join: JaccardJoin, count_links: bool) -> DataFrame:
     """Add a struct that describes the document's class; null for a document without links."""
     texts = _distinct_texts(docs, join)
-    tiles = _tiles(docs, _candidates(texts), join)
-    verified = tiles.groupBy("anchor", "low", "high").applyInArrow(
+    members = _with_texts(_candidates(texts), docs)
+    cliques = _cliques(members, join, count_links)
+    verified = _tiles(members, cliques, join).groupBy("anchor", "low", "high").applyInArrow(
         lambda tile: _verify(tile, join), "node long, root long, n_links long"
     )
-    classes = _classes(texts, materialize(verified).rows)
+    classes = _classes(texts, materialize(verified).rows.union(cliques))
     return with_match(docs, name, classes, {"digest": text_digest()}, matches=F.col("copies"))
 
 
@@ -121,44 +125,88 @@ def _distinct_texts(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """The texts that share a bucket, with the band and anchor of each such bucket."""
+    """The texts that share a bucket, with each such bucket's band and anchor, and their sizes."""
     entries = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
     shared = lookup(buckets.where("n > 1"), ["bucket"], F.col("n"))
     anchored = (
         shared.join(entries, "inner")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("band", "anchor")).alias("anchors"))
+        .agg(*named(anchors="collect_list(struct(band, anchor))", typicality="sum(n)"))
     )
     return materialize(anchored.join(texts.drop("bands"), "node")).rows
 
 
-def _tiles(docs: DataFrame, candidates: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each candidate with its ``text``, once for each tile of each of its groups.
-
-    A group is dealt into strips, and the tile ``(low, high)`` compares two of them.
-    """
+def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = candidates.select("doc_id", "digest", "node")
     on = {"doc_id": F.col("doc_id"), "digest": text_digest()}
     fetched = with_match(docs.select("doc_id", "text"), "match", wanted, on, "inner")
-    members = candidates.join(fetched.select("match.node", "text").dropDuplicates(["node"]), "node")
+    texts = fetched.select("match.node", "text").dropDuplicates(["node"])
+    return store(candidates.drop("doc_id", "digest").join(texts, "node"), "candidates")
+
+
+def _in_each_group(members: DataFrame) -> DataFrame:
+    return members.withColumn("anchor", F.explode(F.array_distinct("anchors.anchor")))
+
+
+def _n_strips(n_texts: Column, n_bytes: Column, join: JaccardJoin) -> Column:
+    needed = F.greatest(n_texts / join.tile_texts, n_bytes / join.tile_bytes)
+    return F.least(F.ceil(needed), n_texts)
+
 
-    each_group = F.explode(F.array_distinct("anchors.anchor"))
-    n_strips = F.greatest(F.count("*") / join.tile_texts, F.sum("n_bytes") / join.tile_bytes)
+def _cliques(members: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Each text is tried against the centre of its largest group, if that exceeds a tile."""
+    groups = _in_each_group(members.drop("text"))
+    n_strips = _n_strips(F.count("*"), F.sum("n_bytes"), join).alias("n_strips")
+    sizes = groups.groupBy("anchor").agg(F.count("*").alias("n"), n_strips)
+    crowded = lookup(sizes.where("n_strips > 1"), ["anchor"], F.col("n"))
+    if not crowded.n_rows:
+        return members.selectExpr("node", "node AS root", "copies AS n_links").limit(0)
+    homes = (
+        crowded.join(groups, "inner", ["node"])
+        .groupBy("node", "typicality")
+        .agg(F.max(F.struct("n", "anchor", "n_strips")).alias("home"))
+        .select("node", "typicality", "home.*")
+    )
+    stored = materialize(homes).rows
+    return find_cliques(stored, members, join.width, join.threshold, with_fringe=not count_links)
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each candidate with its ``text``, once for each tile of each of its groups.
+
+    A group is dealt into strips, and the tile ``(low, high)`` compares two of them. In a crowded
+    group the largest clique is *settled*. It has the last strips, which never meet each other.
+    """
+    marked = members.join(cliques.select("node", "root"), "node", "left")
+    groups = _in_each_group(marked.withColumn("clique", F.coalesce("root", "node")))
     sizes = (
-        candidates.withColumn("anchor", each_group)
+        groups.groupBy("anchor", "clique")
+        .agg(*named(n="count(1)", n_bytes="sum(n_bytes)"))
         .groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.least(F.ceil(n_strips), F.count("*")).alias("n_strips"))
+        .agg(*named(n="sum(n)", n_bytes="sum(n_bytes)", top="max(struct(n, n_bytes, clique))"))
+    )
+    n, n_bytes, top = F.col("n"), F.col("n_bytes"), F.col("top")
+    layouts = sizes.where((_n_strips(n, n_bytes, join) > 1) | (top["n"] == n)).select(
+        "anchor",
+        "n",
+        top["clique"].alias("settled"),
+        _n_strips(top["n"], top["n_bytes"], join).alias("n_settled"),
+        _n_strips(n - top["n"], n_bytes - top["n_bytes"], join).alias("n_open"),
     )
-    large = lookup(sizes.where("n_strips > 1"), ["anchor"], F.col("n"))
+    draw = "xxhash64(node)"
+    strip = f"if(clique = settled, n_open + pmod({draw}, n_settled), pmod({draw}, n_open))"
+    n_partners = "n_open + if(strip < n_open, n_settled, 0)"
     dealt = (
-        large.join(members.withColumn("anchor", each_group), identity=["node"])
-        .fillna({"n_strips": 1})
-        .withColumn("strip", F.pmod(F.xxhash64("node"), "n_strips"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
+        lookup(layouts, ["anchor"], n)
+        .join(groups, identity=["node"])
+        .fillna({"n_open": 1, "n_settled": 0})
+        .where("n_open > 0")
+        .selectExpr("*", f"{strip} AS strip")
+        .selectExpr("*", f"explode(sequence(0, {n_partners} - 1)) AS other")
     )
     tile = F.least("strip", "other").alias("low"), F.greatest("strip", "other").alias("high")
-    return dealt.select("anchor", *tile, "strip", "node", "copies", "anchors", "text")
+    return dealt.select("anchor", *tile, "strip", "node", "clique", "copies", "anchors", "text")
 
 
 def _classes(texts: DataFrame, verified: DataFrame) -> DataFrame:
@@ -204,7 +252,7 @@ def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _candidate_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose first shared bucket belongs to this tile's group."""
+    """The pairs of rows, not of one clique, whose first shared bucket is in this tile's group."""
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
     listed = tile["anchors"].combine_chunks()
     bands, values = (field.to_numpy() for field in listed.flatten().flatten())
@@ -212,19 +260,18 @@ def _candidate_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     anchors = np.repeat(-1 - np.arange(len(tile))[:, None], bands.max() + 1, axis=1)
     anchors[listed.value_parent_indices().to_numpy(), bands] = values
 
-    strips = tile["strip"].to_numpy()
+    strips, cliques = tile["strip"].to_numpy(), tile["clique"].to_numpy()
     left, right = np.flatnonzero(strips == low), np.flatnonzero(strips == high)
     meets = anchors[left, None, :] == anchors[None, right, :]
     first_anchor = np.take_along_axis(anchors[left], meets.argmax(axis=2), axis=1)
-    owned = meets.any(axis=2) & (first_anchor == anchor)
+    owned = meets.any(axis=2) & (first_anchor == anchor) & (cliques[left, None] != cliques[right])
     i, j = np.nonzero(np.triu(owned, 1) if low == high else owned)
     return left[i], right[j]
 
 
 def _similarities(texts: pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """The Jaccard similarity of the whole shingle sets of each pair of texts."""
-    hashes, edges = shingles(texts, width)
-    sets = [np.unique_counts(hashes[start:end]).values for start, end in pairwise(edges)]
+    sets = shingle_sets(texts, width)
     sizes = np.array([len(shingle_set) for shingle_set in sets])
     _, kinds, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
 

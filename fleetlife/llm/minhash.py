@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(padded, starts, width), edges_of(words.counts + missing - width + 1)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct :func:`shingles` of each text."""
+    hashes, edges = shingles(texts, width)
+    return [np.unique_counts(hashes[start:end]).values for start, end in pairwise(edges)]
+
+
 @dataclass(frozen=True)
 class Banding:
     """Texts are candidates if all ``n_rows`` minimum hashes agree in one of ``n_bands`` bands."""

@@ -10,7 +10,7 @@ import pytest
 
 from fleetlife.llm.jaccard import JaccardJoin, drop_near_duplicates, with_near_duplicates
 from fleetlife.llm.minhash import Banding, shingles
-from tests.helpers import by_key
+from tests.helpers import by_key, recorded_work
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents, edited, prose
 
@@ -44,6 +44,22 @@ def test_every_link_counts_once_when_a_hot_group_is_split_into_tiles(as_if_huge)
     found = with_near_duplicates(docs, JaccardJoin(tile_texts=16))
     expected = brute_force.near_duplicates(dict(enumerate(texts)))
     assert by_key(found, "doc_id", "class_id", "n_links") == expected
+    kept = drop_near_duplicates(docs, JaccardJoin(tile_texts=16)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({first for first, _ in expected.values()})
+
+
+def test_four_times_the_near_copies_of_a_template_shuffle_four_times_as_much(spark, tmp_path):
+    words = prose("template", 150).split()
+
+    def shuffled_bytes(n):
+        texts = [" ".join([*words[: i % 150], f"own{i}", *words[i % 150 + 1 :]]) for i in range(n)]
+        docs = documents(spark, enumerate(texts))
+        with recorded_work(spark, tmp_path, tmp_path / f"log_{n}") as work:
+            found = by_key(with_near_duplicates(docs), "doc_id", "class_id", "n_links")
+        assert found == dict.fromkeys(range(n), (0, n - 1))
+        return work.bytes_shuffled
+
+    assert shuffled_bytes(8000) < 5 * shuffled_bytes(2000)
 
 
 def test_classes_of_odd_rows(spark):
