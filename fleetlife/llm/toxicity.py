@@ -40,6 +40,12 @@ _SMOOTHING = 2.0
 # characters, as long texts have more chance hits.
 _TYPICAL_CHARS = 2000
 
+# The passages of a longer text overlap by this much, so that each sentence is whole in one.
+_OVERLAP_CHARS = 200
+
+# The worst of many passages is worse by chance, so its odds are divided by this power of how many.
+_MANY_PASSAGES = 0.2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -74,21 +80,22 @@ def fit_toxicity_model(
     examples: DataFrame,
     label: str = "toxic",
     ngrams: CharNgrams = NGRAMS,
-    max_features: int = 32_768,
     penalty: float = 5.0,
-    max_iterations: int = 50,
+    max_iterations: int = 2000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of all examples whose ``label`` is 0 or 1. Nothing is sampled.
 
     One pass counts the texts of each class that have each n-gram. A second turns the examples
-    into sparse vectors over the ``max_features`` most telling n-grams, on which Spark fits a
-    logistic regression with the L2 ``penalty``. Copies of an example count once. If nothing
-    tells the classes apart, or one is missing, every text scores the share of toxic examples,
-    which is 0 without any.
+    into sparse vectors over all telling n-grams, of which there are at most as many as buckets.
+    Spark fits a logistic regression with the L2 ``penalty`` to them, and a fit that has not
+    converged after ``max_iterations`` raises ``ArithmeticError``.
+
+    Copies of an example count once. If nothing tells the classes apart, or one is missing, every
+    text scores the share of toxic examples, which is 0 without any.
     """
     marked = examples.select(F.col(label).try_cast("int").alias("label"), "text")
     marked = store(marked.where(F.col("label").isin(0, 1)).distinct(), "examples")
-    features = _Features.choose(marked, ngrams, max_features)
+    features = _Features.choose(marked, ngrams)
 
     weights = np.zeros(ngrams.n_buckets, np.float32)
     if not len(features.buckets):
@@ -108,6 +115,8 @@ def fit_toxicity_model(
         maxIter=max_iterations,
         tol=1e-4,
     ).fit(vectors.rows.withColumn("weight", weight))
+    if fitted.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"the regression has not converged in {max_iterations} iterations")
     weights[features.buckets] = fitted.coefficients.toArray() * features.ratios()
     return ToxicityModel(ngrams, weights, fitted.intercept)
 
@@ -115,15 +124,19 @@ def fit_toxicity_model(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add ``name``, a score from 0 to 1 for the whole ``text``; at 0.5 toxic is as likely as not.
 
-    A null or empty text has the score of a text without any evidence.
+    A long text is read in overlapping passages and judged by the worst of them, so clean text does
+    not hide an insult. A null or empty text has the score of one without any evidence.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     ngrams, intercept = model.ngrams, model.intercept
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, buckets, strengths = _strengths(ngrams, texts, weights.value)
-        margins = intercept + np.bincount(rows, strengths * weights.value[buckets], len(texts))
-        return pa.array(np.exp(-np.logaddexp(0, -margins)))
+        passages, firsts = _passages(texts)
+        rows, buckets, strengths = _strengths(ngrams, passages, weights.value)
+        margins = intercept + np.bincount(rows, strengths * weights.value[buckets], len(passages))
+        n_passages = np.diff(firsts, append=len(passages))
+        worst = np.maximum.reduceat(margins, firsts) - _MANY_PASSAGES * np.log(n_passages)
+        return pa.array(np.exp(-np.logaddexp(0, -worst)))
 
     return docs.withColumn(name, map_texts(score, "double", limit=SLICE_BYTES))
 
@@ -138,7 +151,7 @@ class _Features:
     totals: np.ndarray
 
     @classmethod
-    def choose(cls, examples: DataFrame, ngrams: CharNgrams, limit: int) -> _Features:
+    def choose(cls, examples: DataFrame, ngrams: CharNgrams) -> _Features:
         per_class = [F.sum(F.when(F.col("label") == label, F.col("n"))) for label in (0, 1)]
         by_bucket = ngrams.count_by_label(examples, once_per_text=True).groupBy("bucket")
         counted = by_bucket.agg(*per_class).toDF("bucket", *_CLASSES).fillna(0)
@@ -150,16 +163,14 @@ class _Features:
 
         def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ratios, g = _log_count_ratios(counts_in(batch), totals)
-                yield batch.append_column("g", pa.array(g)).filter(ratios != 0)
+                yield batch.filter(_log_count_ratios(counts_in(batch), totals) != 0)
 
         comparable = stored.rows.where(F.lit(bool(totals.all())))
-        telling = comparable.mapInArrow(keep_telling, f"{counted.schema.toDDL()}, g double")
-        chosen = telling.orderBy(F.desc("g"), "bucket").limit(limit).toArrow().sort_by("bucket")
+        chosen = comparable.mapInArrow(keep_telling, counted.schema).toArrow().sort_by("bucket")
         return cls(ngrams, chosen["bucket"].to_numpy(), counts_in(chosen), totals)
 
     def ratios(self) -> np.ndarray:
-        return _log_count_ratios(self.counts, self.totals)[0]
+        return _log_count_ratios(self.counts, self.totals)
 
     def vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The examples as Spark's sparse vectors.
@@ -173,20 +184,31 @@ class _Features:
             rows, buckets, strengths = _strengths(self.ngrams, batch["text"], wanted)
             columns = np.searchsorted(self.buckets, buckets)
             own = np.array([[0], [1]]) == batch["label"].to_numpy()[rows]
-            ratios, _ = _log_count_ratios(self.counts[:, columns] - own, self.totals)
+            ratios = _log_count_ratios(self.counts[:, columns] - own, self.totals)
             edges = np.searchsorted(rows, np.arange(len(batch) + 1))
             vectors = _sparse_vectors(len(self.buckets), edges, columns, strengths * ratios)
             yield pa.record_batch({"label": batch["label"], "features": vectors})
 
 
-def _log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's log-count ratio, or 0 if it is not telling, and its G statistic."""
+def _log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each column's log-count ratio, or 0 if it is not telling."""
     shares = totals / totals.sum()
     clean, toxic = np.log((counts + _SMOOTHING * shares) / totals)
     expected = np.maximum(counts.sum(axis=0), 1) * shares
     g = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     ratios = toxic - clean
-    return np.where((g >= _MIN_G) & (np.abs(ratios) >= _MIN_LOG_RATIO), ratios, 0.0), g
+    return np.where((g >= _MIN_G) & (np.abs(ratios) >= _MIN_LOG_RATIO), ratios, 0.0)
+
+
+def _passages(texts: pa.Array) -> tuple[pa.Array, list[int]]:
+    """Equal, overlapping parts of each text, none above the typical length, and its first part."""
+    passages, firsts = [], []
+    for text in texts.fill_null("").to_pylist():
+        firsts.append(len(passages))
+        reach = max(len(text) - _OVERLAP_CHARS, 1)
+        step = math.ceil(reach / math.ceil(reach / (_TYPICAL_CHARS - _OVERLAP_CHARS)))
+        passages += [text[start : start + step + _OVERLAP_CHARS] for start in range(0, reach, step)]
+    return pa.array(passages, pa.large_string()), firsts
 
 
 def _strengths(

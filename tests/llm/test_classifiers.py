@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
+from fleetlife.llm.char_ngrams import CharNgrams
 from fleetlife.llm.documents import labelled
 from fleetlife.llm.language import LanguageModel, fit_language_model, with_language
 from fleetlife.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity
@@ -46,11 +47,50 @@ def test_new_texts_are_toxic_if_they_hold_an_insult(spark, toxicity_model):
     assert all((row.toxicity >= 0.5) == row.doc_id % 2 for row in scored.collect())
 
 
-def test_insults_at_the_very_end_of_a_long_text_count(spark, toxicity_model):
+def test_one_insult_anywhere_in_a_long_text_counts(spark, toxicity_model):
     clean = prose("long", 120_000)
-    docs = documents(spark, enumerate([clean, " ".join([clean, *INSULTS * 20]).upper()]))
-    scores = by_key(with_toxicity(docs, toxicity_model), "doc_id", "toxicity")
-    assert scores[0] < 0.5 < scores[1]
+    places = [0, *range(1780, 2020, 40), 300_000, len(clean)]
+    texts = [clean, *(f"{clean[:place]} ZORBLAT {clean[place:]}" for place in places)]
+    scored = with_toxicity(documents(spark, enumerate(texts)), toxicity_model).drop("text")
+    assert all((row.toxicity > 0.5) == (row.doc_id > 0) for row in scored.collect())
+
+
+def test_the_fit_is_that_of_a_dense_regression(spark):
+    ngrams, marks = CharNgrams(3, 4, bits=12), np.arange(240) % 4 == 0
+    # Every ninth label is wrong, so that the classes overlap.
+    texts = [(insulting if marks[n] != (n % 9 == 0) else prose)(n, 9) for n in range(len(marks))]
+    docs = documents(spark, enumerate(texts), toxic=marks.astype(int).tolist())
+    counts = np.zeros((len(texts), ngrams.n_buckets))
+    rows, buckets, found = ngrams.count(pa.array(texts))
+    counts[rows, buckets] = found
+    classes = np.array([~marks, marks], float)
+    sightings = classes @ (counts > 0)
+    totals = sightings.sum(axis=1, keepdims=True)
+
+    def ratios(seen):
+        clean, toxic = np.log((seen + 2 * totals / totals.sum()) / totals)
+        expected = np.maximum(seen.sum(axis=0), 1) * totals / totals.sum()
+        g = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+        return (toxic - clean) * (g >= 10.83) * (abs(toxic - clean) >= 1)
+
+    scales = np.sqrt(2 / (1 + np.array([[len(text)] for text in texts]) / 2000))
+    strengths = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * scales
+    others = [ratios(sightings - np.outer(own, row > 0)) for own, row in zip(classes.T, counts)]
+    telling = ratios(sightings) != 0
+    design = np.column_stack([np.ones(len(texts)), (strengths * others)[:, telling]])
+    weights, fit = np.where(marks, np.sqrt(3), 1), np.zeros(design.shape[1])
+    penalty = np.diag([0, *[5.0] * telling.sum()])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-design @ fit))
+        curvature = design.T * (weights * p * (1 - p)) @ design + penalty
+        fit -= np.linalg.solve(curvature, design.T @ (weights * (p - marks)) + penalty @ fit)
+
+    margins = fit[0] + (strengths * ratios(sightings))[:, telling] @ fit[1:]
+    scored = with_toxicity(docs, fit_toxicity_model(docs, ngrams=ngrams)).orderBy("doc_id")
+    scores = [row.toxicity for row in scored.collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(-margins)), abs=0.01)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_toxicity_model(docs, ngrams=ngrams, max_iterations=2)
 
 
 def test_odd_rows_are_not_toxic(spark, toxicity_model):

@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlife.llm import queries, statements
+from fleetlife.llm.toxicity import with_toxicity
 from tests.llm import brute_force
+from tests.llm.corpora import documents
 
 QUERIES = [
     queries.near_duplicate_classes,
@@ -182,3 +184,23 @@ def test_query_matches_its_statement(rows_of, folder, query):
         db.read_parquet(str(folder / "documents.parquet")).create_view("documents")
         expected = db.sql(getattr(statements, query.__name__.upper())).to_arrow_table()
     assert rows_of(query) == expected.sort_by("doc_id").to_pylist()
+
+
+def test_clean_text_neither_hides_toxic_documents_nor_condemns_clean_ones(spark, data_root):
+    folder = data_root / "sf0.1"
+    docs, labels = (by_id(folder / f"{table}.parquet") for table in ("documents", "labels"))
+    held_out = [doc_id for doc_id in labels if brute_force.is_held_out(doc_id)]
+    clean = " ".join(docs[doc_id]["text"] for doc_id in held_out if not labels[doc_id]["toxic"])
+    model, rng = queries.toxicity_model(spark, str(folder)), np.random.default_rng(0)
+
+    def flagged(n_appended):
+        starts = rng.integers(len(clean) - n_appended, size=len(held_out))
+        tails = (clean[start : start + n_appended] for start in starts)
+        texts = [f"{docs[doc_id]['text']} {tail}" for doc_id, tail in zip(held_out, tails)]
+        scored = with_toxicity(documents(spark, zip(held_out, texts)), model)
+        return {doc_id for (doc_id,) in scored.where("toxicity >= 0.5").select("doc_id").collect()}
+
+    toxic = {doc_id for doc_id in held_out if labels[doc_id]["toxic"]}
+    short, long = flagged(0), flagged(50_000)
+    assert len(long & short & toxic) >= 0.9 * len(short & toxic)
+    assert len(long - toxic) <= 0.01 * (len(held_out) - len(toxic))
