@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlife.functions.values import named
 from fleetlife.llm.batches import text_slices
 from fleetlife.llm.words import Words, extend_hashes, leftmost_minima, prefix_hashes, windows
 from fleetlife.plans import sizing
@@ -52,8 +53,9 @@ _SUBTREES_PER_GROUP = 8
 # Prefixes are weighed in this fraction of the largest subtree, so rare ones need no shuffle.
 _UNITS_PER_SUBTREE = 32
 
-# Bounds the broadcast at 16 MB. Were more prefixes too heavy, subtrees would grow accordingly.
-_MAX_HEAVY_PREFIXES = 1 << 20
+# Heavy prefixes whose keys agree in this many leading bits are broadcast as one range of keys,
+# which bounds the broadcast at 48 MB. A light prefix inside a range is only split needlessly.
+_RANGE_BITS = 21
 
 
 def head_words(window: int) -> int:
@@ -91,6 +93,11 @@ class Suffixes:
         """Where each excerpt starts and ends in ``words.data``, with one separator after it."""
         return self.words.starts[self.firsts], self.words.ends[self.ends - 1] + 1
 
+    def prefix_keys(self) -> list[np.ndarray]:
+        """The hashes of the prefixes of each length. Only those of whole heads are negative."""
+        *shorter, heads = ((hashes >> np.uint64(1)).view(np.int64) for hashes in self.prefixes)
+        return [*shorter, ~heads]
+
     def weights(self) -> np.ndarray:
         starts, ends = self.excerpt_bytes()
         return ends - starts + _SUFFIX_BYTES
@@ -105,15 +112,15 @@ def partition_suffixes(docs: DataFrame, window: int, group_bytes: int) -> DataFr
     documents. Its suffixes are marked and split over as many groups as they need.
     """
     spark = docs.sparkSession
-    total, heavy, n_parts = _weigh_prefixes(docs, window, group_bytes // _SUBTREES_PER_GROUP)
+    total, heavy = _weigh_prefixes(docs, window, group_bytes // _SUBTREES_PER_GROUP)
     n_groups = max(math.ceil(total / group_bytes), sizing.parallelism(spark))
-    shared = spark.sparkContext.broadcast((heavy, n_parts))
+    shared = spark.sparkContext.broadcast(heavy)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             suffixes = Suffixes.of(batch["text"], window)
             places = _places(batch, suffixes)
-            subtrees, places["is_split"] = _subtrees(suffixes, places, *shared.value)
+            subtrees, places["is_split"] = _subtrees(suffixes, places, shared.value)
             yield _parcels(suffixes, places, (subtrees % np.uint64(n_groups)).astype(np.int32))
 
     parcels = docs.mapInArrow(deal, "group int, places binary, excerpts binary")
@@ -133,11 +140,10 @@ def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.Arra
     return np.frombuffer(places, PLACE), Words.of(text).as_array()
 
 
-def _weigh_prefixes(
-    docs: DataFrame, window: int, subtree_bytes: int
-) -> tuple[int, np.ndarray, np.ndarray]:
-    """The weight of all suffixes, the sorted heavy prefixes, and how many subtrees each fills.
+def _weigh_prefixes(docs: DataFrame, window: int, subtree_bytes: int) -> tuple[int, np.ndarray]:
+    """The weight of all suffixes, and sorted ranges of keys that hold all heavy prefixes.
 
+    A range has its lowest and highest key, and the most subtrees that one of its prefixes fills.
     One pass weighs the prefixes of all lengths. The weights decide only where suffixes go.
     """
     unit = max(subtree_bytes // _UNITS_PER_SUBTREE, 1)
@@ -148,8 +154,8 @@ def _weigh_prefixes(
             weights = suffixes.weights()
             root = {"prefix": pa.nulls(1, pa.int64()), "units": [-(-weights.sum() // unit)]}
             yield pa.record_batch(root)
-            for hashes in suffixes.prefixes:
-                prefixes, kinds = np.unique(hashes.view(np.int64), return_inverse=True)
+            for keys in suffixes.prefix_keys():
+                prefixes, kinds = np.unique(keys, return_inverse=True)
                 # What one prefix loses by rounding is carried over to the next.
                 rounded = np.cumsum(np.bincount(kinds, weights)).astype(np.int64) // unit
                 units = np.diff(rounded, prepend=0)
@@ -161,14 +167,14 @@ def _weigh_prefixes(
         .groupBy("prefix")
         .agg(F.sum("units").alias("units"))
         .where(F.col("prefix").isNull() | (F.col("units") > _UNITS_PER_SUBTREE))
-        .orderBy(F.desc("units"), "prefix")
-        .limit(_MAX_HEAVY_PREFIXES + 1)
+        .groupBy(F.shiftright("prefix", 64 - _RANGE_BITS))
+        .agg(*named(lowest="min(prefix)", highest="max(prefix)", units="max(units)"))
         .toArrow()
     )
     total = heaviest["units"].to_numpy().max(initial=0) * unit
-    heavy = heaviest.drop_null().sort_by("prefix")
+    heavy = heaviest.drop_null().sort_by("lowest")
     n_parts = -(-heavy["units"].to_numpy() // _UNITS_PER_SUBTREE)
-    return int(total), heavy["prefix"].to_numpy(), n_parts.astype(np.uint64)
+    return int(total), np.array([heavy["lowest"], heavy["highest"], n_parts], np.int64)
 
 
 def _places(batch: pa.RecordBatch, suffixes: Suffixes) -> np.ndarray:
@@ -182,7 +188,7 @@ def _places(batch: pa.RecordBatch, suffixes: Suffixes) -> np.ndarray:
 
 
 def _subtrees(
-    suffixes: Suffixes, places: np.ndarray, heavy: np.ndarray, n_parts: np.ndarray
+    suffixes: Suffixes, places: np.ndarray, heavy: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each suffix's shortest prefix that is not heavy, and whether there is none.
 
@@ -190,17 +196,17 @@ def _subtrees(
     """
     subtrees = np.empty(len(places), np.uint64)
     pending = np.arange(len(places))
-    for hashes in suffixes.prefixes:
+    lowest, highest, n_parts = heavy
+    for hashes, keys in zip(suffixes.prefixes, suffixes.prefix_keys()):
         subtrees[pending] = hashes[pending]
-        sought = hashes[pending].view(np.int64)
-        found = np.searchsorted(heavy, sought)
-        is_heavy = found < np.searchsorted(heavy, sought, side="right")
+        found = np.searchsorted(highest, keys[pending])
+        is_heavy = found < np.searchsorted(lowest, keys[pending], side="right")
         pending, found = pending[is_heavy], found[is_heavy]
 
     salts = np.zeros(len(pending), np.uint64)
     for field in ("doc_id", "anchor"):
         salts = extend_hashes(salts, places[field][pending].astype(np.uint64))
-    subtrees[pending] += salts % n_parts[found]
+    subtrees[pending] += salts % n_parts[found].astype(np.uint64)
     return subtrees, np.bincount(pending, minlength=len(places)) > 0
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 import zstandard
 
+from fleetlife.llm import suffixes
 from fleetlife.llm.substrings import find_repeats, with_repeats_removed
 from fleetlife.llm.suffixes import partition_suffixes
 from tests.llm import brute_force
@@ -66,6 +67,18 @@ def test_groups_stay_small_with_a_passage_in_a_third_of_the_documents(spark):
     assert sizes.sum() > 1_000_000 and sizes.max() < 100_000
 
 
+def test_more_heavy_prefixes_than_one_broadcast_holds(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "_RANGE_BITS", 3)
+    texts = [f"{prose(seed % 30, 22)} {seed}" for seed in range(9000)] + tangled_texts(100)
+    docs = documents(spark, enumerate(texts)).selectExpr("doc_id", "0 AS version", "text")
+    parcels = partition_suffixes(docs, 20, group_bytes=20_000).toPandas()
+    sizes = parcels["excerpts"].map(zstandard.decompress).map(len).groupby(parcels["group"]).sum()
+    assert sizes.max() < 30_000
+
+    cleaned = with_repeats_removed(docs, 20, 20_000).orderBy("doc_id").collect()
+    assert [brute_force.words(row.text) for row in cleaned] == brute_force.kept_words(texts, 20)
+
+
 def test_odd_rows_keep_their_white_space_and_their_nulls(as_if_huge):
     tail = " ".join(ODD_ROWS[9][1].split()[-25:])
     added = [(60, f" kept\t{tail}\n\nalso  kept "), (61, tail), (None, tail), (62, ODD_ROWS[14][1])]
