@@ -95,7 +95,6 @@ def calibrate_rules(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
     holdout_share: float = 0.7,
-    max_rungs: int = 16,
 ) -> QualityRules:
     """Choose cutoffs from all examples whose ``label`` is 1 (good) or 0 (bad).
 
@@ -120,7 +119,7 @@ def calibrate_rules(
     graded = materialize(distinct).rows.where("NOT base_failed")
 
     held_out = uniform(F.col("digest")) < holdout_share
-    ladder = _propose_ladder(graded.where(~held_out), len(signals), max_rungs)
+    ladder = _propose_ladder(graded.where(~held_out), len(signals))
     good_holdout = graded.where(held_out & F.col("good"))
     strata = _certify(good_holdout, ladder, max_false_rejection, 1 - confidence)
     return QualityRules(dict(signals), stratum, ladder, strata)
@@ -166,10 +165,13 @@ def _passes(cutoffs: Column) -> Column:
     return ~F.array_contains(within, False)
 
 
-def _propose_ladder(graded: DataFrame, n_signals: int, max_rungs: int) -> list[list[int]]:
-    """Each rung tightens the one cutoff that does most for the texts that still pass."""
+def _propose_ladder(graded: DataFrame, n_signals: int) -> list[list[int]]:
+    """Each rung tightens the one cutoff that does most for the texts that still pass.
+
+    The ladder ends when no step gains. It must, as there are only so many grades to tighten.
+    """
     ladder = [[_TOP_GRADE] * n_signals]
-    while len(ladder) <= max_rungs:
+    while True:
         histogram = (
             graded.where(_passes(F.lit(ladder[-1])))
             .select("good", F.posexplode("grades").alias("signal", "grade"))
