@@ -3,7 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER WORK_FOLDER
+
+Every stage commits its result to the work folder. After a stop, the same command goes on from the
+first stage that did not finish.
 """
 
 from __future__ import annotations
@@ -15,24 +18,40 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.values import spare_name
 from fleetlife.llm import jaccard, mixing, packing, queries, substrings, toxicity
-from fleetlife.plans.checkpoints import store
+from fleetlife.plans.checkpoints import releasing_shuffles, scratch_folder
 from fleetlife.session import build_session
+from fleetlife.sources.commits import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labelled documents, finds toxic."""
+    """Drop what a classifier, trained on the folder's labelled documents, finds toxic.
+
+    One toxic passage is enough, however long the text. Null and empty texts hold no evidence and
+    stay, unless most labels are toxic. Repeated rows share their verdict, and ids play no part in
+    it. Further columns pass through whatever their names, and an empty table stays empty.
+    """
     score = spare_name(docs, "_toxicity")
     scored = toxicity.with_toxicity(docs, queries.toxicity_model(spark, sf_dir), score)
     return scored.where(F.col(score) < queries.TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Texts are compared whole. All those without words, null too, are one class. Of repeated rows one
+    stays, and a null id comes last. Further columns pass through whatever their names, and an empty
+    table stays empty.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred before, and drop the documents that were nothing else."""
+    """Cut out passages that occurred before, and drop the documents that were nothing else.
+
+    Texts are searched whole, and ``n_chars`` follows a cut. Null and empty texts and rows without
+    an id stay as they are. A repeated row is one document, and each of its copies is cut alike.
+    Further columns pass through whatever their names, and an empty table stays empty.
+    """
     rest = F.struct("*").withField("text", F.lit(None).cast("string")).alias("rest")
     cleaned = substrings.with_repeats_removed(docs.select("doc_id", "text", rest))
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
@@ -44,12 +63,22 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources reach their targets."""
+    """Take each document not at all, once or twice, so that the sources reach their targets.
+
+    A text is taken whole or not at all, and one without words, null too, never. Null is a source,
+    and repeated rows and null ids count one by one. Further columns pass through whatever their
+    names, and an empty table stays empty.
+    """
     return mixing.mix_sources(docs, queries.mix_targets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with ids and checksum, in sequences."""
+    """Tokenize the documents and place their pieces, with ids and checksum, in sequences.
+
+    A long text is cut into as many pieces as it needs, and a null or empty one is just the end id.
+    Every row is packed, also with a null or repeated id. Further columns are ignored, and an empty
+    table gives no pieces.
+    """
     vocabulary = queries.packing_vocabulary(spark)
     return packing.pack_documents(docs, vocabulary).select("*", queries.ids_checksum(vocabulary))
 
@@ -63,21 +92,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with Parquet in the shared folder between."""
-    docs = queries.read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, with Parquet in ``work_dir`` between them.
+
+    A stage that has already committed there, from the same input, is not run again. So take a new
+    folder when the documents change. By default it is a new one in the shared checkpoint folder.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
+    docs, source = queries.read_documents(spark, sf_dir), sf_dir
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = OutputFolder(spark, f"{work_dir}/{name}")
+        if not folder.commits or folder.latest().manifest["source"] != source:
+            rows = stage(spark, docs, sf_dir)
+            with folder.new_commit(source=source) as commit, releasing_shuffles(spark):
+                commit.write("rows", rows)
+        docs, source = folder.read("rows"), folder.latest().name
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
-    parser.add_argument("output_folder", help="a new folder for the packed pieces")
+    parser.add_argument("work_folder", help="receives the result of every stage")
     arguments = parser.parse_args()
-    pieces = run(build_session("corpus-pipeline"), arguments.data_folder)
-    pieces.write.parquet(arguments.output_folder)
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.data_folder, arguments.work_folder)
+    last = OutputFolder(spark, f"{arguments.work_folder}/{STAGES[-1][0]}").latest()
+    print(f"The packed pieces are in {last.path}/rows")
 
 
 if __name__ == "__main__":
