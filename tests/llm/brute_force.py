@@ -12,6 +12,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import xxhash
 from tokenizers import Tokenizer
 
 
@@ -27,6 +28,15 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of strings and NumPy integers. It skips nulls."""
+    hashed = 42
+    for value in (value for value in values if value is not None):
+        data = value.encode() if isinstance(value, str) else value.tobytes()
+        hashed = xxhash.xxh64_intdigest(data, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
 def vocabulary_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,23 @@ def test_copies_are_the_expectation_rounded_either_way(as_if_huge):
     assert set(with_copies(docs, targets, seed=1).collect()) != set(taken)
 
 
+def test_the_same_documents_are_drawn_as_in_one_sequential_pass(spark):
+    texts = ["word " * (1 + doc_id % 13) for doc_id in range(900)]
+    docs = documents(spark, enumerate(texts), source=["a", "b", None] * 300)
+    target = F.expr("source_size * if(source = 'a', 0.375D, 1.25D)")
+    targets = source_sizes(docs).withColumn("target", target)
+
+    expected, seed = {}, np.int32(3)
+    for first_id, (source, rate) in enumerate({"a": 0.375, "b": 1.25, None: 1.25}.items()):
+        ids = range(first_id, len(texts), 3)
+        draws = {i: brute_force.spark_hash(seed, np.int64(i), texts[i]) for i in ids}
+        reached = brute_force.spark_hash(seed, source) % 10**12 / 10**12
+        for doc_id in sorted(ids, key=lambda i: (len(texts[i]), draws[i])):
+            expected[doc_id] = math.floor(reached + rate) - math.floor(reached)
+            reached += rate
+    assert by_key(with_copies(docs, targets, seed=3), "doc_id", "copies") == expected
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     sources = [None, "known"] * (len(ODD_ROWS) // 2)
     docs = documents(spark, [*ODD_ROWS, (70, "word")], source=[*sources, "unknown"])

@@ -81,3 +81,16 @@ def test_every_copy_is_packed(after):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path, monkeypatch, after):
+    write_corpus(spark, tmp_path, ODD_ROWS + CLEAN + TOXIC + COPIES + QUOTING)
+    working = corpus_pipeline.STAGES
+    broken = [(name, lambda *_: 1 / 0) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:3] + broken[3:])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:3] + working[3:])
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert Counter(pieces.collect()) == Counter(after["packing"])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.llm.sharding import regular_tree, shard_of, with_shards, write_shards
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents
 
 TREE = {
@@ -25,6 +28,22 @@ def moves(spark, before, after):
     return {(a, b): n / 60_000 for a, b, n in counts.collect()}
 
 
+def test_each_key_takes_the_shortest_wait_at_every_level(spark):
+    def weight(node):
+        return sum(map(weight, node.values())) if isinstance(node, dict) else node
+
+    def descend(key, node=TREE, path=""):
+        def wait(child):
+            hashed = brute_force.spark_hash(np.int32(5), f"{path}/{child}", np.int64(key))
+            return -math.log((hashed % 2**64 // 2**12 + 0.5) / 2**52) / weight(node[child])
+
+        child = min((child for child in node if weight(node[child])), key=wait)
+        return child if isinstance(child, int) else descend(key, node[child], f"{path}/{child}")
+
+    placed = spark.range(-1000, 1000).select("id", shard_of(F.col("id"), TREE, seed=5))
+    assert dict(placed.collect()) == {key: descend(key) for key in range(-1000, 1000)}
+
+
 def test_shares_follow_the_weights(spark):
     expected = {0: 0.1, 1: 0.2, 2: 0.1, 4: 0.3, 5: 0.1, 6: 0.2}
     shares = {shard: share for (shard, _), share in moves(spark, TREE, TREE).items()}
