@@ -11,14 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.stages import DEFAULT_STAGES, LifeStages
-from fleetlife.functions.values import array, named, nan_to_null, number
+from fleetlife.functions.values import array, finite, named, nan_to_null, number
 from fleetlife.operators import outliers
 from fleetlife.operators.distributions import CURVE_POINTS, bandwidth, sum_kernels
 from fleetlife.operators.lifecycle import STAGE, staged_for_rereading
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.features import feature_name, per_feature, to_arrays, to_long
 from fleetlife.plans.lookups import Lookup, attach
-from fleetlife.plans.selection import quantile_sketches
 from fleetlife.schema import FIELDS, SENSORS
 
 TAIL_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -26,6 +25,9 @@ TAIL_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # A KLL sketch of this size has a standard rank error of about 0.00014.
 _KLL_SIZE = 8192
 
+# The sketches of this many tasks are merged first, so that no task merges those of all.
+_TASKS_PER_MERGE = 1024
+
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of about 0.8%.
 _HLL_BITS = 14
 
@@ -39,7 +41,7 @@ def approx_sensor_quantiles(
 ) -> DataFrame:
     """A ``value`` within 0.001 in rank of each quantile, and the exact count ``n``."""
     entries = array(f"struct({number(p)} AS prob, n, {_quantile(p)} AS value)" for p in probs)
-    sketches = quantile_sketches(readings, ["dataset"], sensors, _KLL_SIZE)
+    sketches = _quantile_sketches(readings, sensors)
     return sketches.selectExpr("dataset", feature_name(sensors), f"inline({entries})")
 
 
@@ -47,7 +49,7 @@ def approx_outlier_counts(
     readings: DataFrame, sensors: Sequence[str] = SENSORS, k: float = outliers.IQR_MULTIPLE
 ) -> DataFrame:
     """Estimated quartiles, and the exact number of values outside the fences that they give."""
-    quartiles = quantile_sketches(readings, ["dataset"], sensors, _KLL_SIZE).select(
+    quartiles = _quantile_sketches(readings, sensors).select(
         "dataset", "position", *named(q1=_quantile(0.25), q3=_quantile(0.75))
     )
     bounds = outliers.with_bounds(quartiles, k)
@@ -120,5 +122,22 @@ def approx_stage_densities(
     )
 
 
+def _quantile_sketches(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    # Wide on purpose: Spark sorts its input once a task holds more than 128 groups of sketches.
+    summaries = array(
+        f"struct(count({x}) AS n, kll_sketch_agg_double({x}, {_KLL_SIZE}) AS sketch)"
+        for x in (finite(f"double({sensor})") for sensor in sensors)
+    )
+    merged = f"kll_merge_agg_double(summary.sketch, {_KLL_SIZE})"
+    return (
+        readings.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS _part")
+        .groupBy("dataset", "_part")
+        .agg(*named(summaries=summaries))
+        .selectExpr("dataset", "posexplode(summaries) AS (position, summary)")
+        .groupBy("dataset", "position")
+        .agg(*named(n="sum(summary.n)", sketch=merged))
+    )
+
+
 def _quantile(prob: float) -> str:
     return f"if(n > 0, kll_sketch_get_quantile_double(sketch, {number(prob)}), NULL)"

@@ -53,7 +53,7 @@ class Vectors:
 
         def read(batch: pa.RecordBatch) -> np.ndarray:
             matrix = read_original(batch).copy()
-            for members in _groups(batch, keys):
+            for members in groups_of(batch, keys):
                 matrix[members] = convert(model_of(batch, members[0]), matrix[members])
             return matrix
 
@@ -72,7 +72,7 @@ class Vectors:
 
         def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
             matrix = read(batch)
-            for members in _groups(batch, keys):
+            for members in groups_of(batch, keys):
                 yield members[0], summarize(matrix[members])
 
         return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
@@ -114,7 +114,7 @@ class Vectors:
 
         def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
             matrix = read(batch)
-            for members in _groups(batch, keys):
+            for members in groups_of(batch, keys):
                 model = model_of(batch, members[0])
                 columns = {} if model is None else apply(model, matrix[members])
                 yield members[columns.get("source", slice(None))], columns
@@ -162,7 +162,7 @@ def solve_groups(
     rows: DataFrame, keys: Sequence[str], solve: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Call ``solve`` on each whole group. Only for summaries whose size per group is bounded."""
-    output = _output_schema(rows, keys, schema)
+    output = output_schema(rows, keys, schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(group):
@@ -179,7 +179,7 @@ def _map(
     schema: str,
 ) -> DataFrame:
     """``results`` yields new columns, each time with the input rows that they belong to."""
-    output = _output_schema(rows, keep, schema)
+    output = output_schema(rows, keep, schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +224,13 @@ def _group_lists(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.ListArray:
     return grouped["_row_list"].combine_chunks()
 
 
-def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
+def groups_of(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
+    """The positions of the batch's rows, as one array per key."""
     return [members.values.to_numpy() for members in _group_lists(batch, keys)]
 
 
-def _output_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
+def output_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
+    """Some columns of ``rows``, followed by those that ``added`` declares."""
     fields = [T.StructField(name, rows.schema[name].dataType) for name in kept]
     return T.StructType([*fields, *T.DataType.fromDDL(added)])
 

@@ -5,37 +5,37 @@ quantile (Floyd and Rivest, 1975). A second scan counts the values inside the br
 and lumps together all that lie between two brackets. So under 1% of the values are shuffled and
 sorted, and yet the counts give every one of them its exact rank.
 
-The sketches are random, and a quantile could lie outside its bracket. The exact ranks show that,
+The sketches can err, and a quantile could lie outside its bracket. The exact ranks show that,
 and the search is then repeated with wider brackets. Results never depend on the sketches.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.values import array, finite, named, number
+from fleetlife.functions.values import array, named, number, vector_of
+from fleetlife.plans.batches import Columns, Model, Vectors
 from fleetlife.plans.checkpoints import Materialized, materialize
-from fleetlife.plans.features import to_long
 from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.marks import rank_marks, sorted_columns
 from fleetlife.plans.quantiles import place_of, quantile, with_places
 
-# A KLL sketch of this size has a standard rank error of about 0.0003. Brackets reach five of those.
-_SKETCH_SIZE = 4096
-_MARGIN = 0.0015
+# A bracket reaches this share of all values to either side, which is one mark of the sketch.
+_N_MARKS = 1000
+_MARGIN = 0.001
 _WIDENING = 4
 
-# A group whose margin holds no more values than this is not worth a third scan.
-_FEW_VALUES = 8
-
-# The sketches of this many tasks are merged first, so that no task merges those of all.
-_TASKS_PER_MERGE = 1024
+# A group with no more values than this is not worth a third scan.
+_FEW_VALUES = 5000
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,16 @@ def select_quantiles(
 
     ``limits`` are SQL expressions such as ``"{q3} + 1"`` that rise or fall with each quantile. No
     row of the counts has values on both sides of one. ``rows`` is read twice, and a third time if
-    a quantile lies at so wide a gap that a limit could fall anywhere among many values.
+    a quantile lies at so wide a gap that a limit could fall anywhere among many values. Rows with a
+    null key belong to no group.
     """
     feature, margin = [*keys, "position"], _MARGIN
-    count = partial(_counts, rows, keys, features)
+    keyed = rows.dropna(subset=list(keys))
+    sketches = rank_marks(keyed, keys, features, _N_MARKS)
+    count = partial(_counts, keyed, keys, features)
     exact_limits = [limit.format(**{name: name for name in probs}) for limit in limits]
     while True:
-        sketches = quantile_sketches(rows, keys, features, _SKETCH_SIZE)
-        counts = count(_with_brackets(sketches, probs, limits, margin), len(probs) + len(limits))
+        counts = count(_with_brackets(sketches, probs, limits, margin))
         quantiles = Lookup(_checked(counts, feature, probs, exact_limits), feature, "n_counts")
         faults = quantiles.table.selectExpr("bool_or(is_missed)", "bool_or(is_straddled)")
         is_missed, is_straddled = faults.first()
@@ -76,79 +78,75 @@ def select_quantiles(
         margin *= _WIDENING
     if is_straddled:
         points = F.expr(array(f"{limit}, {limit}" for limit in exact_limits))
-        counts = count(quantiles.table.withColumn("edges", points), len(limits))
+        counts = count(quantiles.table.withColumn("edges", points))
     return Selection(quantiles, counts.rows)
 
 
-def quantile_sketches(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: int
-) -> DataFrame:
-    """Per group and ``position``, ``n_group_rows``, ``n`` finite values and their ``sketch``."""
-    # Wide on purpose: Spark sorts its input once a task holds more than 128 groups of sketches.
-    summaries = array(
-        f"struct(count({x}) AS n, kll_sketch_agg_double({x}, {size}) AS sketch)"
-        for x in (finite(f"double({name})") for name in features)
-    )
-    merged = f"kll_merge_agg_double(summary.sketch, {size})"
-    return (
-        rows.select(*keys, *features, F.spark_partition_id().alias("_task"))
-        .groupBy(*keys, F.expr(f"_task DIV {_TASKS_PER_MERGE}"))
-        .agg(*named(n_rows="count(1)", summaries=summaries))
-        .selectExpr(*keys, "n_rows", "posexplode(summaries) AS (position, summary)")
-        .groupBy(*keys, "position")
-        .agg(*named(n_group_rows="sum(n_rows)", n="sum(summary.n)", sketch=merged))
-    )
-
-
 def _with_brackets(
     sketches: DataFrame, probs: Mapping[str, float], limits: Sequence[str], margin: float
 ) -> DataFrame:
     """Add ``edges``, the lowest and the highest value that each quantile and limit may have."""
-    wanted = [prob + side * margin for prob in probs.values() for side in (-1, 1)]
-    percents = [n / 100 for n in range(1, 100)] if limits else []
-    ranks = array(number(min(max(rank, 0), 1)) for rank in [*wanted, *percents])
-    marks = f"if(n > 0, kll_sketch_get_quantile_double(sketch, {ranks}), NULL)"
 
-    def edge(index: int) -> str:
-        widest = number(sys.float_info.max * (1 if index % 2 else -1))
+    def mark(index: int) -> str:
+        if 0 <= index < _N_MARKS:
+            return f"marks[{index}]"
+        return number(math.copysign(sys.float_info.max, index))
+
+    def edge(prob: float, side: int) -> str:
         # Among few values, the two beside a quantile can lie further off than the margin.
-        is_useful = f"n * {number(margin)} >= 2 AND {0 < wanted[index] < 1}"
-        return f"if({is_useful}, marks[{index}], {widest})"
+        index = side * math.ceil(side * ((prob + side * margin) * _N_MARKS - 0.5))
+        return f"if(n * {number(margin)} >= 4, {mark(index)}, {mark(side * _N_MARKS)})"
 
-    edges = [edge(index) for index in range(len(wanted))]
+    edges = [edge(prob, side) for prob in probs.values() for side in (-1, 1)]
     corners = list(product(*zip(edges[::2], edges[1::2]))) if limits else []
     for limit in limits:
         values = ", ".join(limit.format(**dict(zip(probs, corner))) for corner in corners)
         low, high = f"least({values})", f"greatest({values})"
-        held = f"filter(marks, (x, i) -> i >= {len(wanted)} AND x >= {low} AND x <= {high})"
-        is_crowded = f"size(array_distinct({held})) > 2 AND n * {number(margin)} > {_FEW_VALUES}"
-        edges += [low, f"if({is_crowded}, {low}, {high})"]
-    return sketches.withColumn("marks", F.expr(marks)).withColumn("edges", F.expr(array(edges)))
+        n_held = f"size(array_distinct(filter(marks, x -> x >= {low} AND x <= {high})))"
+        edges += [low, f"if({n_held} > {_N_MARKS // 50} AND n > {_FEW_VALUES}, {low}, {high})"]
+    return sketches.withColumn("edges", F.expr(array(edges)))
 
 
 def _counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    brackets: DataFrame,
-    n_brackets: int,
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], brackets: DataFrame
 ) -> Materialized:
     """Count each value inside a bracket, and each stretch between brackets as one lump."""
     by_position = "sort_array(collect_list(struct(position, edges))).edges"
     edges = brackets.groupBy(*keys).agg(*named(edges=by_position, n="max(n_group_rows)"))
-    n_begun = " + ".join(f"int(x >= edges[{2 * i}])" for i in range(n_brackets))
-    n_passed = " + ".join(f"int(x > edges[{2 * i + 1}])" for i in range(n_brackets))
+    schema = "position int, stretch int, own double, x double, last_x double, n_rows bigint"
+    totals = named(x="min(x)", last_x="max(last_x)", n_rows="sum(n_rows)")
     counts = (
-        to_long(Lookup(edges, keys, matches="n").join(rows), features, [*keys, "edges"])
-        .withColumn("edges", F.expr("edges[position]"))
-        .selectExpr("*", f"{n_passed} AS stretch")
-        .groupBy(*keys, "position", "stretch", *named(own=f"if({n_begun} = stretch, NULL, x)"))
-        .agg(*named(x="min(x)", last_x="max(x)", n_rows="count(1)"))
+        Vectors.of(rows, vector_of(features))
+        .apply(Lookup(edges, keys, matches="n"), keys, _count_batch, schema)
+        .groupBy(*keys, "position", "stretch", "own")
+        .agg(*totals)
     )
     summary = ["if(x IS NULL, 0, n_rows) AS n", "x", "last_x", "n_rows"]
     return materialize(counts.selectExpr(*keys, "position", *summary))
 
 
+def _count_batch(brackets: Model, values: np.ndarray) -> Columns:
+    """The runs of each sorted column that count as one. The last is that of the missing values."""
+    columns = []
+    for position, (x, edges) in enumerate(zip(sorted_columns(values), brackets["edges"])):
+        lows, highs = np.array(edges, float).reshape(-1, 2).T
+        is_start = np.zeros(len(x) + 1, bool)
+        for first, after in zip(np.searchsorted(x, lows), np.searchsorted(x, highs, side="right")):
+            is_start[first : after + 1] = True
+        is_start[1:-1] &= x[1:] != x[:-1]
+        is_start[[0, -1]] = True
+
+        starts = np.flatnonzero(is_start)
+        firsts, lasts = np.append(x[starts[:-1]], np.nan), np.append(x[starts[1:] - 1], np.nan)
+        n_begun, n_passed = (firsts[:, None] >= lows).sum(1), (firsts[:, None] > highs).sum(1)
+        own = np.where(n_begun > n_passed, firsts, np.nan)
+        stretches, sizes = np.append(n_passed[:-1], -1), np.diff(starts, append=len(values))
+        columns.append((np.full(len(starts), position), stretches, own, firsts, lasts, sizes))
+    names = ("position", "stretch", "own", "x", "last_x", "n_rows")
+    runs = dict(zip(names, map(np.concatenate, zip(*columns))))
+    return {**runs, "source": np.zeros_like(runs["position"])}
+
+
 def _checked(
     counts: Materialized, keys: Sequence[str], probs: Mapping[str, float], limits: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fleetlife.operators import outliers
-from fleetlife.plans import selection
+from fleetlife.plans import marks, selection
 from tests.helpers import panel, recorded_work
 
 N_ROWS = 300_000
@@ -70,7 +70,10 @@ def test_any_quantile_equals_pandas(spark, values, table):
 
 
 def test_brackets_that_miss_are_widened(spark, values, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(selection, "_SKETCH_SIZE", 16)
+    def too_high(rows, *arguments):
+        return marks.rank_marks(rows.withColumn("heavy", rows.heavy + 0.05), *arguments)
+
+    monkeypatch.setattr(selection, "rank_marks", too_high)
     with recorded_work(spark, table, tmp_path / "log") as work:
         summary = outliers.outlier_summary(spark.read.parquet(str(table)), ["heavy"])
     assert work.rows_scanned >= 4 * N_ROWS
@@ -85,5 +88,14 @@ def test_a_quartile_between_two_levels_puts_a_fence_among_many_values(spark):
     assert 500 < found.n_outliers == (x < q1 - 3.5 * (q3 - q1)).sum() < 2500
 
 
+def test_marks_stay_near_their_ranks_through_many_merges(spark, monkeypatch):
+    monkeypatch.setattr(marks, "_FAN_IN", 3)
+    monkeypatch.setattr(marks, "_BUFFER_ROWS", 5000)
+    rows = spark.range(N_ROWS, numPartitions=7).selectExpr("1 AS key", f"id * 7 % {N_ROWS} AS x")
+    (sketch,) = marks.rank_marks(rows, ["key"], ["x"], 1000).collect()
+    assert sketch.n == N_ROWS
+    assert_allclose(np.array(sketch.marks) / N_ROWS, np.arange(0.5, 1000) / 1000, atol=0.001)
+
+
 def test_no_readings_have_no_quartiles(spark):
     assert outliers.outlier_summary(panel(spark, []), ["a"]).collect() == []
