@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import named, spare_name
@@ -28,6 +28,7 @@ from fleetlife.llm.cliques import find_cliques
 from fleetlife.llm.components import connected_components
 from fleetlife.llm.documents import lookup, text_digest, with_match
 from fleetlife.llm.minhash import Banding, shingle_sets, shingles
+from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import materialize, store
 
 # Shared shingles are counted by matrix products over this many shingles at a time.
@@ -95,7 +96,7 @@ def _with_class(docs: DataFrame, name: str, join: JaccardJoin, count_links: bool
     texts = _distinct_texts(docs, join)
     members = _with_texts(_candidates(texts), docs)
     cliques = _cliques(members, join, count_links)
-    verified = _tiles(members, cliques, join).groupBy("anchor", "low", "high").applyInArrow(
+    verified = _tiles(members, cliques, join).applyInArrow(
         lambda tile: _verify(tile, join), "node long, root long, n_links long"
     )
     classes = _classes(texts, materialize(verified).rows.union(cliques))
@@ -172,7 +173,7 @@ def _cliques(members: DataFrame, join: JaccardJoin, count_links: bool) -> DataFr
     return find_cliques(stored, members, join.width, join.threshold, with_fringe=not count_links)
 
 
-def _tiles(members: DataFrame, cliques: DataFrame, join: JaccardJoin) -> DataFrame:
+def _tiles(members: DataFrame, cliques: DataFrame, join: JaccardJoin) -> GroupedData:
     """Each candidate with its ``text``, once for each tile of each of its groups.
 
     A group is dealt into strips, and the tile ``(low, high)`` compares two of them. In a crowded
@@ -206,7 +207,16 @@ def _tiles(members: DataFrame, cliques: DataFrame, join: JaccardJoin) -> DataFra
         .selectExpr("*", f"explode(sequence(0, {n_partners} - 1)) AS other")
     )
     tile = F.least("strip", "other").alias("low"), F.greatest("strip", "other").alias("high")
-    return dealt.select("anchor", *tile, "strip", "node", "clique", "copies", "anchors", "text")
+    # A group's tiles go to consecutive tasks, where a hash would put several into the same one.
+    n_tasks = sizing.parallelism(members.sparkSession)
+    task = f"int(pmod(hash(anchor) + low * n_strips - low * (low + 1) DIV 2 + high, {n_tasks}))"
+    carried = ["strip", "node", "clique", "copies", "anchors", "text"]
+    return (
+        dealt.select("anchor", *tile, F.expr("n_open + n_settled AS n_strips"), *carried)
+        .withColumn("task", F.expr(task))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "anchor", "low", "high")
+    )
 
 
 def _classes(texts: DataFrame, verified: DataFrame) -> DataFrame:
