@@ -5,6 +5,8 @@ Sizes are numbers of words. All documents with a null ``source`` form one source
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,55 @@ from fleetlife.functions.values import spare_name
 from fleetlife.llm.documents import with_fields, with_match, words
 from fleetlife.llm.prefix_sums import hash_range, with_prefix_sum
 from fleetlife.plans import sizing
-from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.checkpoints import materialize, store
 
 # Expected copies are counted in whole parts of a copy, so their sums are exact in any order.
 _PARTS = 10**12
 
 
+@dataclass(frozen=True)
+class SizedDocuments:
+    """Documents with all that a mix needs of their texts: ``size``, and a hash named ``draw``."""
+
+    rows: DataFrame
+    draw: str
+    seed: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, seed: int = 0) -> SizedDocuments:
+        draw, hashed = spare_name(docs, "_draw"), F.xxhash64(F.lit(seed), "doc_id", "text")
+        return cls(_with_size(docs).withColumn(draw, hashed), draw, seed)
+
+    def without_texts(self) -> SizedDocuments:
+        """Read the texts once and store the rest, from which any number of mixes can be drawn."""
+        return replace(self, rows=store(self.rows.drop("text"), "sizes"))
+
+    def source_sizes(self) -> DataFrame:
+        """See :func:`source_sizes`."""
+        return _per_source(self.rows)
+
+    def with_copies(self, targets: DataFrame) -> DataFrame:
+        """See :func:`with_copies`."""
+        match, before = spare_name(self.rows, "_source"), spare_name(self.rows, "_before")
+        source, draw = F.col("source"), F.col(self.draw)
+        known = targets.select("source", "n_docs", "source_size", "target")
+        matched = with_match(self.rows, match, known, {"source": source}, "left", F.col("n_docs"))
+        rated = with_fields(matched, match, ["source_size", "target"])
+
+        rate = F.when(F.col("size") > 0, F.try_divide("target", "source_size"))
+        expected = F.coalesce(rate * _PARTS, F.lit(0)).cast("decimal(20, 0)")
+        levels = [F.col("size"), hash_range(draw, sizing.parallelism(self.rows.sparkSession))]
+        summed = with_prefix_sum(rated, before, expected, source, levels, [draw])
+
+        offset = F.pmod(F.xxhash64(F.lit(self.seed), source), F.lit(_PARTS))
+        past_integer = (F.col(before) + offset) % _PARTS
+        crossed = F.call_function("div", past_integer + expected, F.lit(_PARTS))
+        return summed.withColumn("copies", crossed).drop(before, self.draw)
+
+
 def source_sizes(docs: DataFrame) -> DataFrame:
     """``source``, ``n_docs`` and ``source_size``."""
-    sizes = F.count("*").alias("n_docs"), F.sum(F.size(words())).alias("source_size")
-    return docs.groupBy("source").agg(*sizes)
+    return _per_source(_with_size(docs))
 
 
 def with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
@@ -64,22 +105,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     The same ``seed`` gives the same result, however ``docs`` is partitioned. A document without
     words, or from a source that ``targets`` lacks, is not taken. Repeated rows count one by one.
     """
-    match, before = spare_name(docs, "_source"), spare_name(docs, "_before")
-    sized = docs.withColumn("size", F.size(words()).cast("long"))
-    known = targets.select("source", "n_docs", "source_size", "target")
-    matched = with_match(sized, match, known, {"source": F.col("source")}, "left", F.col("n_docs"))
-    rated = with_fields(matched, match, ["source_size", "target"])
-
-    rate = F.when(F.col("size") > 0, F.try_divide("target", "source_size"))
-    expected = F.coalesce(rate * _PARTS, F.lit(0)).cast("decimal(20, 0)")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    levels = [F.col("size"), hash_range(draw, sizing.parallelism(docs.sparkSession))]
-    summed = with_prefix_sum(rated, before, expected, F.col("source"), levels, [draw])
-
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_PARTS))
-    past_integer = (F.col(before) + offset) % _PARTS
-    crossed = F.call_function("div", past_integer + expected, F.lit(_PARTS))
-    return summed.withColumn("copies", crossed).drop(before)
+    return SizedDocuments.of(docs, seed).with_copies(targets)
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -87,3 +113,12 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     taken = with_copies(packed, targets, seed).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _with_size(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("size", F.size(words()).cast("long"))
+
+
+def _per_source(sized: DataFrame) -> DataFrame:
+    totals = F.count("*").alias("n_docs"), F.sum("size").alias("source_size")
+    return sized.groupBy("source").agg(*totals)

@@ -77,10 +77,13 @@ def toxicity_model(
 
 
 def mix_targets(docs: DataFrame) -> DataFrame:
+    """The :func:`source_targets` of the documents' sources."""
+    return source_targets(mixing.source_sizes(docs))
+
+
+def source_targets(sizes: DataFrame) -> DataFrame:
     """The targets of the sources, which take their weights in code point order, null last."""
-    sources = mixing.source_sizes(docs).withColumns(
-        {"corpus": F.lit(0), "is_unnamed": F.col("source").isNull()}
-    )
+    sources = sizes.withColumns({"corpus": F.lit(0), "is_unnamed": F.col("source").isNull()})
     numbered = split_groups(materialize(sources), ["corpus"], ["is_unnamed", "source"])
     weight = F.lit(SOURCE_WEIGHTS)[F.col("row_index") % len(SOURCE_WEIGHTS)]
     weighted = numbered.with_row_index().result().withColumn("weight", weight)
@@ -197,9 +200,10 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
-    docs = read_documents(spark, data_dir)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    sized = mixing.SizedDocuments.of(docs).without_texts()
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    mixed = mixing.with_copies(docs, mix_targets(docs))
+    mixed = sized.with_copies(source_targets(sized.source_sizes()))
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 

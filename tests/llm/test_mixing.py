@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.llm.mixing import mix_sources, source_sizes, with_copies, with_targets
-from fleetlife.llm.queries import mix_targets
-from tests.helpers import by_key, frame
+from fleetlife.llm.queries import mix_targets, source_mix
+from tests.helpers import assert_same_rows, by_key, frame, recorded_work
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents
 
@@ -76,6 +76,17 @@ def test_sources_take_their_weights_in_code_point_order_with_null_last(spark):
     assert by_key(targets, "source", "weight") == dict(zip(sources, [3, 1, 2, 3, 1, 2, 3]))
 
 
+def test_the_report_reads_each_text_once_and_draws_the_same_mix(spark, tmp_path):
+    rows = [*ODD_ROWS, *((doc_id, "word " * (doc_id % 13)) for doc_id in range(100, 400))]
+    docs = documents(spark, rows, source=[["a", "b", None][n % 3] for n in range(len(rows))])
+    table = tmp_path / "documents.parquet"
+    docs.select("doc_id", "text", "source").write.parquet(str(table))
+    with recorded_work(spark, table, tmp_path / "log") as work:
+        report = source_mix(spark, str(tmp_path)).drop("taken").toArrow()
+    assert work.rows_scanned == len(rows)
+    assert_same_rows(report, with_copies(docs, mix_targets(docs)).select(*report.column_names))
+
+
 def test_empty_table(spark):
     docs = documents(spark, [], source=[])
     assert mix_sources(docs, mix_targets(docs)).collect() == []
