@@ -7,7 +7,7 @@ lengths or at each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +64,10 @@ class HarmonicClasses:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, classes: HarmonicClasses = HarmonicClasses()
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    classes: HarmonicClasses = HarmonicClasses(),
+    digest: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """Tokenize ``docs``, cut them into pieces and give each piece its place in a sequence.
 
@@ -74,14 +77,21 @@ def pack_documents(
 
     A null or empty text is one piece with just the end id. Every row is packed, also with a
     null or repeated id; ``copy`` numbers the equal pieces of repeated rows from 0.
+
+    To plan or audit a packing, pass ``digest``, which makes one 64-bit integer of each piece's
+    ``ids``. The column ``digest`` then takes their place, and no id is stored or shuffled.
     """
+    content, schema = ("digest", f"{_PIECE}, digest long") if digest else ("ids", _PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, vocabulary, classes) for batch in text_slices(batches, SLICE_BYTES))
+        for batch in text_slices(batches, SLICE_BYTES):
+            some = _pieces(batch, vocabulary, classes)
+            yield some.append_column("digest", digest(some["ids"])) if digest else some
 
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
-    drawn = store(pieces.withColumn("draw", F.xxhash64("doc_id", "start", "ids")), "pieces")
-    dealt = _with_lanes(drawn)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    draw = F.xxhash64("doc_id", "start", "ids").alias("draw")
+    drawn = pieces.select("doc_id", "start", "length", "doc_tokens", "size_class", content, draw)
+    dealt = _with_lanes(store(drawn, "pieces"))
 
     lane = ["size_class", "lane"]
     in_lane = Window.partitionBy(*lane).orderBy("draw", "doc_id", "start")
@@ -92,7 +102,7 @@ def pack_documents(
         .withColumn("copy", F.row_number().over(in_lane) - F.rank().over(in_lane))
         .withColumn("sequence_id", F.expr("first_sequence + place DIV size_class"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .select("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
+        .select("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset", content)
     )
 
 

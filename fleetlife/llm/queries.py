@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +102,7 @@ def ids_checksum(vocabulary: Vocabulary) -> Column:
     dtype = vocabulary.dtype
 
     def checksums(ids: pa.Array) -> pa.Array:
-        data, edges = as_bytes(ids)
-        rows = (data[start:end].view(dtype) for start, end in pairwise(edges.tolist()))
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
+        return _checksums(dtype, ids)
 
     return F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
 
@@ -145,8 +145,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens."""
     vocabulary = packing_vocabulary(spark)
-    return packing.pack_documents(read_documents(spark, data_dir), vocabulary).select(
-        "doc_id", "start", "length", ids_checksum(vocabulary), "doc_tokens", "sequence_id", "offset"
+    checksums = partial(_checksums, vocabulary.dtype)
+    pieces = packing.pack_documents(read_documents(spark, data_dir), vocabulary, digest=checksums)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "digest AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -207,5 +209,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def _checksums(dtype: np.dtype, ids: pa.Array) -> pa.Array:
+    data, edges = as_bytes(ids)
+    wide = memoryview(data.view(dtype).astype("<u4"))
+    bounds = pairwise((edges // dtype.itemsize).tolist())
+    return pa.array([zlib.crc32(wide[start:end]) for start, end in bounds], pa.int64())
+
+
 def _vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

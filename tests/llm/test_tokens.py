@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import edges_of
 from fleetlife.llm.packing import HarmonicClasses, assemble_sequences, pack_documents
@@ -96,6 +99,18 @@ def test_every_id_of_the_odd_rows_lies_in_one_sequence(spark, vocabulary):
     assert (padded != 60_000).sum() == sum(map(len, rebuilt.values()))
 
 
+def test_digests_give_the_same_packing_without_moving_ids(spark, vocabulary, tmp_path):
+    def checksums(ids):
+        return pa.array(map(zlib.crc32, ids.to_pylist()), pa.int64())
+
+    docs = documents(spark, [*ODD_ROWS, *((100 + n, prose(n, 3000)) for n in range(60))])
+    with helpers.recorded_work(spark, tmp_path, tmp_path / "log") as work:
+        digested = pack_documents(docs, vocabulary, digest=checksums).toArrow()
+    whole = pack_documents(docs, vocabulary).withColumn("digest", F.crc32("ids")).drop("ids")
+    helpers.assert_same_rows(digested, whole)
+    assert work.bytes_shuffled < 0.2 * vocabulary.dtype.itemsize * np.sum(digested["length"])
+
+
 def test_a_sequence_holds_as_many_pieces_as_their_class_says(spark, vocabulary):
     classes = HarmonicClasses(capacity=64, n_classes=6, max_slack=64)
     texts = ["the same text" if seed % 3 == 0 else prose(seed, seed % 17) for seed in range(3000)]
