@@ -4,6 +4,9 @@ A *sketch* is a count and up to a thousand sorted *marks* of equal weight. Tasks
 buffer at a time, and the sketches are merged in a tree. Each level moves a mark by at most half
 the distance to the next. Sorting in NumPy is several times faster than Spark's own sketches, which
 take one value at a time.
+
+Most sensors report few decimals, so the same values recur. The sketch of such a feature also has
+a *tally*, the exact count of each value, which spares its reader a second scan.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,43 +25,72 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlife.functions.values import vector_of
 from fleetlife.plans.batches import Columns, as_matrix, groups_of, output_schema, solve_groups
+from fleetlife.plans.checkpoints import materialize
 
 _BUFFER_ROWS = 1 << 17
 
 # So many sketches of each feature are held by a task, or merged at a time.
 _FAN_IN = 256
 
+# A task tallies a feature while it has at most so many distinct values, and this share of them
+# recurs. The bound holds for all of the task's groups together.
+_MAX_TALLY = 1 << 17
+_MIN_RECURRING = 0.02
+
 _SCHEMA = "position int, n_group_rows bigint, n bigint, marks array<double>"
+_TALLY_SCHEMA = "x array<double>, n_rows array<bigint>"
 
 # A feature's rows, its finite values, and their marks.
 _Sketch = tuple[int, int, np.ndarray]
 
-
-def rank_marks(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_marks: int
-) -> DataFrame:
-    """Per group and ``position``: ``n_group_rows``, its ``n`` finite values, and their ``marks``.
-
-    Mark ``i`` lies near the quantile ``(i + 0.5) / n_marks``. Without values the marks are NaN.
-    """
+# Distinct values in order, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Sketches:
+    """What the tasks of one scan saw of each group and feature, stored and not yet merged."""
+
+    parts: DataFrame
+    keys: Sequence[str]
+    n_marks: int
+    n_tasks: int
+    is_tallied: bool
+
+    def marks(self) -> DataFrame:
+        """Per group and ``position``: ``n_group_rows``, its ``n`` finite values, their ``marks``.
+
+        Mark ``i`` lies near the quantile ``(i + 0.5) / n_marks``. Without values they are NaN.
+        """
+        sketches, merge = self.parts.drop("x", "n_rows"), partial(_merge_group, self.n_marks)
+        for _ in range(math.ceil(math.log(max(self.n_tasks, 2), _FAN_IN))):
+            coarser = sketches.withColumn("_part", F.expr(f"_part DIV {_FAN_IN}"))
+            sketches = solve_groups(coarser, [*self.keys, "_part"], merge, _SCHEMA)
+        return sketches.drop("_part")
+
+    def value_counts(self) -> DataFrame:
+        """If ``is_tallied``: the ``n_rows`` per group, ``position`` and ``x``, null for missing."""
+        missing = "struct(double(NULL) AS x, n_group_rows - n AS n_rows)"
+        entries = f"inline(array_append(arrays_zip(x, n_rows), {missing}))"
+        return (
+            self.parts.selectExpr(*self.keys, "position", entries)
+            .where("n_rows > 0")
+            .groupBy(*self.keys, "position", "x")
+            .agg(F.sum("n_rows").alias("n_rows"))
+        )
+
+
+def sketch(rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_marks: int) -> Sketches:
+    """Scan ``rows`` once, without a shuffle."""
     vectors = rows.selectExpr(*keys, f"{vector_of(features)} AS _vector")
-    schema = output_schema(rows, keys, _SCHEMA)
+    schema = output_schema(rows, keys, f"{_SCHEMA}, {_TALLY_SCHEMA}")
     in_task = partial(_sketch_task, keys=keys, n_marks=n_marks, schema=to_arrow_schema(schema))
-    sketches = vectors.mapInArrow(in_task, schema).withColumn("_part", F.spark_partition_id())
-
-    def merge(group: pa.Table) -> Columns:
-        by_position = defaultdict(list)
-        columns = (group[name].to_numpy() for name in ("position", "n_group_rows", "n", "marks"))
-        for position, *sketch in zip(*columns):
-            by_position[position].append(sketch)
-        n_rows, n, marks = zip(*(_merged(each, n_marks) for each in by_position.values()))
-        full = [_thinned(own, n_marks) if len(own) else np.full(n_marks, np.nan) for own in marks]
-        return {"position": list(by_position), "n_group_rows": n_rows, "n": n, "marks": full}
-
-    for _ in range(math.ceil(math.log(max(vectors.rdd.getNumPartitions(), 2), _FAN_IN))):
-        coarser = sketches.withColumn("_part", F.expr(f"_part DIV {_FAN_IN}"))
-        sketches = solve_groups(coarser, [*keys, "_part"], merge, _SCHEMA)
-    return sketches.drop("_part")
+    stored = materialize(
+        vectors.mapInArrow(in_task, schema).withColumn("_part", F.spark_partition_id()),
+        n_tasks="coalesce(max(_part), 0) + 1",
+        is_tallied="count(x) = count(1)",
+    )
+    return Sketches(stored.rows, keys, n_marks, **stored.totals)
 
 
 def sorted_columns(values: np.ndarray) -> list[np.ndarray]:
@@ -65,23 +98,67 @@ def sorted_columns(values: np.ndarray) -> list[np.ndarray]:
     return [np.sort(column[np.isfinite(column)]) for column in np.ascontiguousarray(values.T)]
 
 
+class _Tallies:
+    """A task's tallies by group and position. One feature that is not worth it ends them all."""
+
+    def __init__(self, n_marks: int) -> None:
+        self._n_marks = n_marks
+        self._held: dict[tuple, _Tally] | None = {}
+        self._n_distinct: dict[int, int] = defaultdict(int)
+
+    def add(self, key: tuple, position: int, in_order: np.ndarray) -> None:
+        if self._held is None:
+            return
+        starts = _run_starts(in_order)
+        old_x, old_n = self._held.get((*key, position), (in_order[:0], starts[:0]))
+        x = np.append(old_x, in_order[starts])
+        n = np.append(old_n, np.diff(starts, append=len(in_order)))
+        order = np.argsort(x, kind="stable")
+        starts = _run_starts(x[order])
+        x, n = x[order[starts]], np.add.reduceat(n[order], starts)
+
+        self._held[*key, position] = x, n
+        self._n_distinct[position] += len(x) - len(old_x)
+        is_continuous = len(x) > self._n_marks and (n > 1).mean() < _MIN_RECURRING
+        if is_continuous or self._n_distinct[position] > _MAX_TALLY:
+            self._held = None
+
+    def pop(self, key: tuple) -> _Tally | tuple[None, None]:
+        return (None, None) if self._held is None else self._held.pop(key)
+
+
+def _run_starts(in_order: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(in_order != np.append(np.nan, in_order)[:-1])
+
+
 def _sketch_task(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], n_marks: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    held = defaultdict(list)
+    held, tallies = defaultdict(list), _Tallies(n_marks)
 
     def hand_on() -> pa.RecordBatch:
-        merged = [(*key, *_merged(held.pop(key), n_marks)) for key in list(held)]
+        merged = [(*key, *_merged(held.pop(key), n_marks), *tallies.pop(key)) for key in list(held)]
         return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in merged], schema)
 
     for n_held, (key, values) in enumerate(_buffered_groups(batches, keys), 1):
         for position, x in enumerate(sorted_columns(values)):
             held[*key, position].append((len(values), len(x), _thinned(x, min(n_marks, len(x)))))
+            tallies.add(key, position, x)
         if n_held % _FAN_IN == 0:
             yield hand_on()
     yield hand_on()
 
 
+def _merge_group(n_marks: int, group: pa.Table) -> Columns:
+    by_position = defaultdict(list)
+    columns = (group[name].to_numpy() for name in ("position", "n_group_rows", "n", "marks"))
+    for position, *part in zip(*columns):
+        by_position[position].append(part)
+    n_rows, n, marks = zip(*(_merged(each, n_marks) for each in by_position.values()))
+    full = [_thinned(own, n_marks) if len(own) else np.full(n_marks, np.nan) for own in marks]
+    return {"position": list(by_position), "n_group_rows": n_rows, "n": n, "marks": full}
+
+
 def _buffered_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple, np.ndarray]]:

@@ -7,6 +7,8 @@ sorted, and yet the counts give every one of them its exact rank.
 
 The sketches can err, and a quantile could lie outside its bracket. The exact ranks show that,
 and the search is then repeated with wider brackets. Results never depend on the sketches.
+
+Where every feature is quantised, the first scan counts each value and is the only one.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from fleetlife.functions.values import array, named, number, vector_of
 from fleetlife.plans.batches import Columns, Model, Vectors
 from fleetlife.plans.checkpoints import Materialized, materialize
 from fleetlife.plans.lookups import Lookup
-from fleetlife.plans.marks import rank_marks, sorted_columns
+from fleetlife.plans.marks import sketch, sorted_columns
 from fleetlife.plans.quantiles import place_of, quantile, with_places
 
 # A bracket reaches this share of all values to either side, which is one mark of the sketch.
@@ -59,17 +61,22 @@ def select_quantiles(
     """The linearly interpolated quantiles of each feature's finite values, one column per name.
 
     ``limits`` are SQL expressions such as ``"{q3} + 1"`` that rise or fall with each quantile. No
-    row of the counts has values on both sides of one. ``rows`` is read twice, and a third time if
-    a quantile lies at so wide a gap that a limit could fall anywhere among many values. Rows with a
-    null key belong to no group.
+    row of the counts has values on both sides of one. ``rows`` is read once if all features are
+    quantised. Otherwise it is read twice, and a third time if a quantile lies at so wide a gap that
+    a limit could fall anywhere among many values. Rows with a null key belong to no group.
     """
     feature, margin = [*keys, "position"], _MARGIN
     keyed = rows.dropna(subset=list(keys))
-    sketches = rank_marks(keyed, keys, features, _N_MARKS)
-    count = partial(_counts, keyed, keys, features)
+    sketches = sketch(keyed, keys, features, _N_MARKS)
+    if sketches.is_tallied:
+        counts = _stored(sketches.value_counts().withColumn("last_x", F.col("x")), keys)
+        quantiles = Lookup(_checked(counts, feature, probs, ()), feature, "n_counts")
+        return Selection(quantiles, counts.rows)
+
+    marks, count = sketches.marks(), partial(_counts, keyed, keys, features)
     exact_limits = [limit.format(**{name: name for name in probs}) for limit in limits]
     while True:
-        counts = count(_with_brackets(sketches, probs, limits, margin))
+        counts = count(_with_brackets(marks, probs, limits, margin))
         quantiles = Lookup(_checked(counts, feature, probs, exact_limits), feature, "n_counts")
         faults = quantiles.table.selectExpr("bool_or(is_missed)", "bool_or(is_straddled)")
         is_missed, is_straddled = faults.first()
@@ -121,6 +128,10 @@ def _counts(
         .groupBy(*keys, "position", "stretch", "own")
         .agg(*totals)
     )
+    return _stored(counts, keys)
+
+
+def _stored(counts: DataFrame, keys: Sequence[str]) -> Materialized:
     summary = ["if(x IS NULL, 0, n_rows) AS n", "x", "last_x", "n_rows"]
     return materialize(counts.selectExpr(*keys, "position", *summary))
 

@@ -9,7 +9,8 @@ from numpy.testing import assert_allclose
 
 from fleetlife.operators import outliers
 from fleetlife.plans import marks, selection
-from tests.helpers import panel, recorded_work
+from fleetlife.queries import spread
+from tests.helpers import assert_same_rows, expected_by_sql, panel, recorded_work
 
 N_ROWS = 300_000
 SENSORS = ["heavy", "drifting", "gappy", "mostly_flat", "two_levels"]
@@ -61,6 +62,26 @@ def test_outliers_shuffle_few_values(spark, values, table, tmp_path, sensors, k,
     assert work.rows_shuffled < 0.03 * N_ROWS * len(sensors)
 
 
+@pytest.mark.parametrize(("max_tally", "n_scans"), [(marks._MAX_TALLY, 1), (500, 2)])
+def test_quantised_sensors_are_read_once(spark, values, tmp_path, monkeypatch, max_tally, n_scans):
+    monkeypatch.setattr(marks, "_MAX_TALLY", max_tally)
+    monkeypatch.setattr(marks, "_BUFFER_ROWS", 20_000)
+    monkeypatch.setattr(marks, "_FAN_IN", 16)
+    sensors, rounded = ["heavy", "gappy", "mostly_flat"], values.round(2)
+    rounded.to_parquet(table := tmp_path / "rounded.parquet", row_group_size=50_000)
+    with recorded_work(spark, table, tmp_path / "log") as work:
+        summary = outliers.outlier_summary(spark.read.parquet(str(table)), sensors)
+        assert_outliers_equal_pandas(summary, rounded, sensors)
+    assert work.rows_scanned == n_scans * N_ROWS
+    assert work.rows_shuffled < 0.05 * N_ROWS * len(sensors)
+
+
+def test_odd_rows_give_the_same_outliers_without_tallies(as_if_huge, awkward_dir, monkeypatch):
+    monkeypatch.setattr(marks, "_MAX_TALLY", 0)
+    found = spread.outlier_counts(as_if_huge, str(awkward_dir))
+    assert_same_rows(found, expected_by_sql("outlier_counts", awkward_dir))
+
+
 def test_any_quantile_equals_pandas(spark, values, table):
     probs = [0, 1e-5, 0.001, 0.5, 0.75, 0.9999, 1]
     found = outliers.sensor_quantiles(spark.read.parquet(str(table)), SENSORS, probs).toPandas()
@@ -71,9 +92,9 @@ def test_any_quantile_equals_pandas(spark, values, table):
 
 def test_brackets_that_miss_are_widened(spark, values, table, tmp_path, monkeypatch):
     def too_high(rows, *arguments):
-        return marks.rank_marks(rows.withColumn("heavy", rows.heavy + 0.05), *arguments)
+        return marks.sketch(rows.withColumn("heavy", rows.heavy + 0.05), *arguments)
 
-    monkeypatch.setattr(selection, "rank_marks", too_high)
+    monkeypatch.setattr(selection, "sketch", too_high)
     with recorded_work(spark, table, tmp_path / "log") as work:
         summary = outliers.outlier_summary(spark.read.parquet(str(table)), ["heavy"])
     assert work.rows_scanned >= 4 * N_ROWS
@@ -92,7 +113,7 @@ def test_marks_stay_near_their_ranks_through_many_merges(spark, monkeypatch):
     monkeypatch.setattr(marks, "_FAN_IN", 3)
     monkeypatch.setattr(marks, "_BUFFER_ROWS", 5000)
     rows = spark.range(N_ROWS, numPartitions=7).selectExpr("1 AS key", f"id * 7 % {N_ROWS} AS x")
-    (sketch,) = marks.rank_marks(rows, ["key"], ["x"], 1000).collect()
+    (sketch,) = marks.sketch(rows, ["key"], ["x"], 1000).marks().collect()
     assert sketch.n == N_ROWS
     assert_allclose(np.array(sketch.marks) / N_ROWS, np.arange(0.5, 1000) / 1000, atol=0.001)
 
