@@ -22,7 +22,7 @@ from fleetlife.functions.values import spare_name
 from fleetlife.llm import suffix_tree
 from fleetlife.llm.batches import as_binary, edges_of, map_texts, ranges, release_memory
 from fleetlife.llm.documents import merged_spans, with_fields, with_match
-from fleetlife.llm.suffixes import open_parcels, partition_suffixes
+from fleetlife.llm.suffixes import group_parcels, open_parcels, partition_suffixes
 from fleetlife.llm.words import Words
 from fleetlife.plans.checkpoints import store
 
@@ -78,12 +78,13 @@ def _repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
         raise ValueError("need a window of 1 to 10,000 words and a positive group size")
     placed = docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumns(_identity())
 
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from suffix_tree.findings(*open_parcels(parcels), window)
-        release_memory()
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in group_parcels(batches):
+            yield from suffix_tree.findings(*open_parcels(group), window)
+            release_memory()
 
-    groups = partition_suffixes(placed, window, group_bytes).groupBy("group")
-    found = store(groups.applyInArrow(search, from_arrow_schema(suffix_tree.FINDING)), "repeats")
+    parcels = partition_suffixes(placed, window, group_bytes)
+    found = store(parcels.mapInArrow(search, from_arrow_schema(suffix_tree.FINDING)), "repeats")
 
     # Each part of a split subtree has reported its first occurrences. Only one is first of all.
     same_words = Window.partitionBy("words").orderBy("doc_id", "version", "start")

@@ -14,9 +14,10 @@ agree, so only about one suffix in eight is needed, with an *excerpt* that spans
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.values import named
-from fleetlife.llm.batches import text_slices
+from fleetlife.llm.batches import edges_of, text_slices
 from fleetlife.llm.words import Words, extend_hashes, leftmost_minima, prefix_hashes, windows
 from fleetlife.plans import sizing
 
@@ -42,8 +43,17 @@ PLACE = np.dtype(
     ]
 )
 
+# Where several groups share a parcel, each suffix also says which is its own, and how many bytes
+# its excerpt has.
+_ROUTED = np.dtype([("place", PLACE), ("group", "<i4"), ("n_bytes", "<i4")])
+
+_PARCEL = "group int, places binary, excerpts binary"
+
 _SLICE_BYTES = 1 << 22
 
+# A slice that is cut into more parcels than this leaves each too few suffixes to compress.
+_MAX_OWN_PARCELS = 1024
+
 # What a suffix weighs in a group, besides the bytes of its excerpt.
 _SUFFIX_BYTES = 64
 
@@ -110,10 +120,15 @@ def partition_suffixes(docs: DataFrame, window: int, group_bytes: int) -> DataFr
     with the same head are in the same group, and a group holds about ``group_bytes``. The
     exception is a head too frequent for that, such as that of a passage in a third of all
     documents. Its suffixes are marked and split over as many groups as they need.
+
+    A group's parcels follow each other in one partition. Where groups are many, all those of a
+    partition travel in shared parcels and are told apart on arrival. So there is one shuffle, and
+    the number of its parcels does not grow with the number of groups.
     """
-    spark = docs.sparkSession
+    spark, n_tasks = docs.sparkSession, sizing.parallelism(docs.sparkSession)
     total, heavy = _weigh_prefixes(docs, window, group_bytes // _SUBTREES_PER_GROUP)
-    n_groups = max(math.ceil(total / group_bytes), sizing.parallelism(spark))
+    n_groups = max(math.ceil(total / group_bytes), n_tasks)
+    is_routed = n_groups > max(n_tasks, _MAX_OWN_PARCELS)
     shared = spark.sparkContext.broadcast(heavy)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,25 +136,56 @@ def partition_suffixes(docs: DataFrame, window: int, group_bytes: int) -> DataFr
             suffixes = Suffixes.of(batch["text"], window)
             places = _places(batch, suffixes)
             subtrees, places["is_split"] = _subtrees(suffixes, places, shared.value)
-            yield _parcels(suffixes, places, (subtrees % np.uint64(n_groups)).astype(np.int32))
+            groups = (subtrees % np.uint64(n_groups)).astype(np.int32)
+            starts, ends = suffixes.excerpt_bytes()
+            if is_routed:
+                places, groups = _routed(places, groups, ends - starts), groups % n_tasks
+            yield _parcels(suffixes.words.data.tobytes(), starts, ends, places, groups)
+
+    def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = _rows(batches)
+        while True:
+            entries, excerpts = _unpacked(arrivals, max(group_bytes, _SLICE_BYTES))
+            if not entries:
+                return
+            routed = np.frombuffer(entries, _ROUTED)
+            edges = edges_of(routed["n_bytes"])
+            yield _parcels(bytes(excerpts), edges[:-1], edges[1:], routed["place"], routed["group"])
 
-    parcels = docs.mapInArrow(deal, "group int, places binary, excerpts binary")
-    return parcels.repartitionById(sizing.parallelism(spark), "group")
+    parcels = docs.mapInArrow(deal, _PARCEL).repartitionById(n_tasks, "group")
+    by_group = parcels.mapInArrow(tell_apart, _PARCEL) if is_routed else parcels
+    return by_group.sortWithinPartitions("group")
 
 
-def open_parcels(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.Array]:
+def group_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
+    """The parcels of one group after another, from a partition of :func:`partition_suffixes`."""
+    return (parcels for _, parcels in groupby(_rows(batches), itemgetter("group")))
+
+
+def open_parcels(parcels: Iterable[dict]) -> tuple[np.ndarray, pa.Array]:
     """The places of a group's suffixes, and the words of their excerpts in the same order."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    places, excerpts = bytearray(), bytearray()
-    for batch in parcels:
-        for parcel in batch.to_pylist():
-            places += unpack(parcel["places"])
-            excerpts += unpack(parcel["excerpts"])
+    places, excerpts = _unpacked(parcels)
     text = pa.array([excerpts], pa.large_binary())
     excerpts.clear()
     return np.frombuffer(places, PLACE), Words.of(text).as_array()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (parcel for batch in batches for parcel in batch.to_pylist())
+
+
+def _unpacked(parcels: Iterable[dict], enough: float = math.inf) -> tuple[bytearray, bytearray]:
+    """The places and excerpts of the next parcels, until the excerpts have ``enough`` bytes."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    places, excerpts = bytearray(), bytearray()
+    for parcel in parcels:
+        places += unpack(parcel["places"])
+        excerpts += unpack(parcel["excerpts"])
+        if len(excerpts) >= enough:
+            break
+    return places, excerpts
+
+
 def _weigh_prefixes(docs: DataFrame, window: int, subtree_bytes: int) -> tuple[int, np.ndarray]:
     """The weight of all suffixes, and sorted ranges of keys that hold all heavy prefixes.
 
@@ -210,9 +256,17 @@ def _subtrees(
     return subtrees, np.bincount(pending, minlength=len(places)) > 0
 
 
-def _parcels(suffixes: Suffixes, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+def _routed(places: np.ndarray, groups: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    routed = np.empty(len(places), _ROUTED)
+    routed["place"], routed["group"], routed["n_bytes"] = places, groups, n_bytes
+    return routed
+
+
+def _parcels(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, places: np.ndarray, groups: np.ndarray
+) -> pa.RecordBatch:
+    """A parcel for each of the ``groups``, with its suffixes' places and ranges of ``data``."""
     pack = zstandard.ZstdCompressor(level=1).compress
-    data, (starts, ends) = suffixes.words.data.tobytes(), suffixes.excerpt_bytes()
     order = np.argsort(groups, kind="stable")
     present, edges = np.unique(groups[order], return_index=True)
     members = [order[start:end] for start, end in pairwise([*edges, len(order)])]

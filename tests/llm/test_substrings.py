@@ -10,6 +10,7 @@ import zstandard
 from fleetlife.llm import suffixes
 from fleetlife.llm.substrings import find_repeats, with_repeats_removed
 from fleetlife.llm.suffixes import partition_suffixes
+from tests.helpers import recorded_work
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_rows_kept, documents, prose
 
@@ -79,6 +80,25 @@ def test_more_heavy_prefixes_than_one_broadcast_holds(spark, monkeypatch):
     assert [brute_force.words(row.text) for row in cleaned] == brute_force.kept_words(texts, 20)
 
 
+def test_ten_times_the_groups_travel_in_as_many_parcels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffixes, "_MAX_OWN_PARCELS", 1)
+    monkeypatch.setattr(suffixes, "_SLICE_BYTES", 100_000)
+    texts = [prose("hot" if seed % 3 == 0 else seed, 60) for seed in range(3000)]
+    texts += tangled_texts(100)
+    docs = documents(spark, enumerate(texts)).selectExpr("doc_id", "0 AS version", "text")
+
+    n_groups, n_parcels = [], []
+    for group_bytes in (200_000, 20_000):
+        parcels = partition_suffixes(docs, 20, group_bytes)
+        with recorded_work(spark, tmp_path, tmp_path / f"log{group_bytes}") as work:
+            n_groups.append(parcels.toPandas()["group"].nunique())
+        n_parcels.append(work.rows_shuffled)
+    assert n_groups[1] > 8 * n_groups[0] and n_parcels[1] < 1.1 * n_parcels[0]
+
+    cleaned = with_repeats_removed(docs, 20, 20_000).orderBy("doc_id").collect()
+    assert [brute_force.words(row.text) for row in cleaned] == brute_force.kept_words(texts, 20)
+
+
 def test_odd_rows_keep_their_white_space_and_their_nulls(as_if_huge):
     tail = " ".join(ODD_ROWS[9][1].split()[-25:])
     added = [(60, f" kept\t{tail}\n\nalso  kept "), (61, tail), (None, tail), (62, ODD_ROWS[14][1])]
