@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -150,12 +151,14 @@ EIGHTHS = st.integers(-999, 999).map(lambda i: i / 8)
 VALUES = st.sampled_from([None, 0.0, -0.0, 2715.2, 2715.21]) | EIGHTHS
 
 
+@pytest.mark.parametrize("max_tally", [0, 1000], ids=["bracketed", "tallied"])
 @few_examples
 @given(st.lists(st.lists(VALUES, min_size=1, max_size=40), min_size=1, max_size=8), st.floats(0, 1))
-def test_exact_quantiles_equal_numpy(spark, groups, prob):
+def test_exact_quantiles_equal_numpy(spark, max_tally, groups, prob):
     rows = [(key, x) for key, values in enumerate(groups) for x in values]
     values = frame(spark, rows, "key bigint, x double").coalesce(2)
-    with settings(spark, {sizing.CHUNK_ROWS: 4}):
+    tally_limit = patch("fleetlife.plans.marks._MAX_TALLY", max_tally)
+    with settings(spark, {sizing.CHUNK_ROWS: 4}), tally_limit:
         selection = select_quantiles(values, ["key"], ["x"], {"q": prob})
     actual = by_key(selection.quantiles.table, "key", "q")
     expected = [pd.Series(values, dtype=float).quantile(prob) for values in groups]
