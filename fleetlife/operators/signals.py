@@ -33,19 +33,23 @@ def histories(readings: DataFrame, before: int = 0, after: int = 0) -> Chunks:
     return split_groups(readings.where(IN_HISTORY), UNIT, HISTORY_ORDER, before=before, after=after)
 
 
-def with_windows(
-    readings: DataFrame, columns: Callable[[Chunks], dict[str, str]], before: int, after: int = 0
-) -> DataFrame:
-    """Add ``columns`` that look at so many neighbours in each unit's history.
+def history_parts(readings: DataFrame, before: int = 0, after: int = 0) -> list[Chunks]:
+    """The :func:`histories` in parts that share no unit, each to be worked through on its own.
 
     In a bucketed table the whole histories are already together, so only the long ones move.
     """
-    if SEGMENT in readings.columns:
-        short = readings.where(f"{SEGMENT} = 0 AND {IN_HISTORY}")
-        long = histories(readings.where(f"{SEGMENT} > 0"), before, after)
-        parts = [whole_groups(short, BUCKET_KEYS, HISTORY_ORDER), long]
-    else:
-        parts = [histories(readings, before, after)]
+    if SEGMENT not in readings.columns:
+        return [histories(readings, before, after)]
+    short = readings.where(f"{SEGMENT} = 0 AND {IN_HISTORY}")
+    long = histories(readings.where(f"{SEGMENT} > 0"), before, after)
+    return [whole_groups(short, BUCKET_KEYS, HISTORY_ORDER), long]
+
+
+def with_windows(
+    readings: DataFrame, columns: Callable[[Chunks], dict[str, str]], before: int, after: int = 0
+) -> DataFrame:
+    """Add ``columns`` that look at so many neighbours in each unit's history."""
+    parts = history_parts(readings, before, after)
     return reduce(DataFrame.union, (part.with_columns(**columns(part)).result() for part in parts))
 
 
@@ -120,16 +124,19 @@ def degradation_onset(
     more than ``noise_multiple`` times the dataset's noise from ``initial_mean``.
     ``warning_cycles`` is how long the unit ran after that.
     """
-    pieces = materialize(_trace_summaries(readings, sensor, window, cycles)).rows
+    before, after = window_reach(window)
+    parts = history_parts(_narrowed(readings, f"{finite(sensor)} AS value"), max(before, 1), after)
+    summaries = (_trace_summaries(part, before, after, cycles) for part in parts)
+    pieces = materialize(reduce(DataFrame.union, summaries)).rows
     scatter = f"sum(diff_scatter) + {moments.weighted_scatter('mean_diff', 'mean_diff', 'n_diffs')}"
     noise = pieces.groupBy("dataset").agg(
         *named(noise=f"sqrt(try_divide({scatter}, sum(n_diffs) - 1))", n_pieces="count(1)")
     )
-    levels = pieces.groupBy(*UNIT).agg(
-        *named(
-            initial_mean=moments.weighted_mean("level", "n_initial"),
-            varies="min(lowest) < max(highest)",
-        )
+    unit = f"OVER (PARTITION BY {', '.join(UNIT)})"
+    pooled = f"try_divide(sum(level * n_initial) {unit}, sum(n_initial) {unit})"
+    levels = named(
+        initial_mean=f"if(min(level) {unit} = max(level) {unit}, max(level) {unit}, {pooled})",
+        varies=f"min(lowest) {unit} < max(highest) {unit}",
     )
     # Without the test for variation, the summation error of a constant would beat its zero noise.
     has_left = f"varies AND abs(r.smoothed - initial_mean) > {number(noise_multiple)} * noise"
@@ -137,7 +144,7 @@ def degradation_onset(
     return (
         Lookup(noise, ["dataset"], matches="n_pieces")
         .join(pieces, identity=UNIT)
-        .join(levels, list(UNIT))
+        .select("*", *levels)
         .groupBy(*UNIT)
         .agg(
             *named(
@@ -160,8 +167,7 @@ def stuck_sensor_runs(
     if min_rows < 2:
         raise ValueError("a run needs at least two rows")
     batches = [sensors[start : start + _MASK_BITS] for start in range(0, len(sensors), _MASK_BITS)]
-    rows = readings.where(IN_HISTORY)
-    runs = [_pair_run_ends(_run_ends(rows, batch, min_rows), batch) for batch in batches]
+    runs = [_pair_run_ends(_run_ends(readings, batch, min_rows), batch) for batch in batches]
     return reduce(DataFrame.unionByName, runs)
 
 
@@ -175,15 +181,18 @@ def varying_sensors(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Lo
     return Lookup(by_dataset, ["dataset"])
 
 
-def _trace_summaries(readings: DataFrame, sensor: str, window: int, cycles: int) -> DataFrame:
+def _narrowed(readings: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and what places a reading in its history and its bucket."""
+    segment = [SEGMENT] if SEGMENT in readings.columns else []
+    return readings.selectExpr(*IDENTITY, *segment, *columns)
+
+
+def _trace_summaries(chunks: Chunks, before: int, after: int, cycles: int) -> DataFrame:
     """All that :func:`degradation_onset` needs to know of each chunk of a history.
 
     The first smoothed value to leave any band around the initial level is higher or lower than
     all before it, so only those ``records`` are kept.
     """
-    before, after = window_reach(window)
-    values = readings.where(IN_HISTORY).selectExpr(*IDENTITY, f"{finite(sensor)} AS value")
-    chunks = histories(values, max(before, 1), after)
     smoothed = full_window_mean(chunks, "value", before, after)
     earlier = chunks.over(EARLIER_ROWS)
     trace = chunks.with_columns(
@@ -202,28 +211,14 @@ def _trace_summaries(readings: DataFrame, sensor: str, window: int, cycles: int)
         last_cycle="max(cycle)",
         records=f"collect_list(if({is_record}, struct(cycle, smoothed), NULL))",
     )
-    return trace.rows.where("_own").groupBy(*UNIT, "_chunk").agg(*summary)
+    return trace.rows.where("_own").groupBy(*chunks.keys, "_chunk").agg(*summary).drop(SEGMENT)
 
 
 def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
-    """The first and last row of every long run, with its ``row_index`` in the unit.
-
-    One bit per sensor says whether a row repeats the row before, so a handful of window
-    functions on that mask find the runs of all sensors at once.
-    """
+    """The first and last row of every long run, with its ``row_index`` in the unit."""
     span = min_rows - 1
-    chunks = histories(rows.select(*IDENTITY, *sensors), span, span)
-    # The difference between infinities or NaNs is NaN, so they repeat nothing.
-    bits = [f"if({difference(chunks, x)} = 0, {1 << bit}L, 0L)" for bit, x in enumerate(sensors)]
-    marked = chunks.with_columns(repeats=" | ".join(bits))
-    ahead = chunks.over(f"ROWS BETWEEN 1 FOLLOWING AND {span} FOLLOWING")
-    behind = chunks.over(f"ROWS BETWEEN {span - 1} PRECEDING AND CURRENT ROW")
-    last_ahead = f"lead(repeats, {span}) {chunks.over()}"
-    ends = marked.with_columns(
-        starts=f"coalesce(~repeats & bit_and(repeats) {ahead} & {last_ahead}, 0)",
-        stops=f"bit_and(repeats) {behind} & ~lead(repeats, 1, 0) {chunks.over()}",
-    )
-    placed = ends.with_row_index().result()
+    parts = history_parts(_narrowed(rows, *sensors), span, span)
+    placed = reduce(DataFrame.unionByName, (_with_run_masks(part, sensors, span) for part in parts))
     return (
         varying_sensors(rows, sensors)
         .join(placed.where("starts | stops != 0"))
@@ -239,6 +234,25 @@ def _run_ends(rows: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFra
     )
 
 
+def _with_run_masks(chunks: Chunks, sensors: Sequence[str], span: int) -> DataFrame:
+    """Add ``row_index``, and masks of the sensors whose run ``starts`` or ``stops`` on the row.
+
+    One bit per sensor says whether a row repeats the row before, so a handful of window
+    functions on that mask find the runs of all sensors at once.
+    """
+    # The difference between infinities or NaNs is NaN, so they repeat nothing.
+    bits = [f"if({difference(chunks, x)} = 0, {1 << bit}L, 0L)" for bit, x in enumerate(sensors)]
+    marked = chunks.with_columns(repeats=" | ".join(bits))
+    ahead = chunks.over(f"ROWS BETWEEN 1 FOLLOWING AND {span} FOLLOWING")
+    behind = chunks.over(f"ROWS BETWEEN {span - 1} PRECEDING AND CURRENT ROW")
+    last_ahead = f"lead(repeats, {span}) {chunks.over()}"
+    ends = marked.with_columns(
+        starts=f"coalesce(~repeats & bit_and(repeats) {ahead} & {last_ahead}, 0)",
+        stops=f"bit_and(repeats) {behind} & ~lead(repeats, 1, 0) {chunks.over()}",
+    )
+    return ends.with_row_index().result()
+
+
 def _pair_run_ends(ends: DataFrame, sensors: Sequence[str]) -> DataFrame:
     chunks = split_groups(materialize(ends), [*UNIT, "position"], ["row_index"], after=1)
     paired = chunks.with_columns(

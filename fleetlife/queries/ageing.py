@@ -108,7 +108,7 @@ def unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each unit's smoothed sensor_15 first leaves its initial level."""
-    return signals.degradation_onset(train_readings(spark, data_dir))
+    return signals.degradation_onset(as_stored(spark, data_dir))
 
 
 def sensor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

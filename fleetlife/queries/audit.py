@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlife.jobs.cardinality import DistinctValueSketches
 from fleetlife.operators import quality, signals, units
 from fleetlife.plans.checkpoints import scratch_folder
-from fleetlife.sources.tables import both_splits, train_readings
+from fleetlife.sources.tables import as_stored, both_splits, train_readings
 
 _SPLIT = ("split", "dataset")
 
@@ -56,7 +56,7 @@ def cycle_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches where a normally varying sensor stays constant on one unit."""
-    return signals.stuck_sensor_runs(train_readings(spark, data_dir))
+    return signals.stuck_sensor_runs(as_stored(spark, data_dir))
 
 
 def cycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.jobs.bucketing import bucket_fleet
 from fleetlife.plans import sizing
-from fleetlife.queries import ageing, spread
+from fleetlife.queries import ageing, audit, spread
 from fleetlife.schema import MEASUREMENTS, SEGMENT
 from fleetlife.sources.tables import as_stored, read_table
 from tests.helpers import assert_same_rows, expected_by_sql, recorded_work, settings
@@ -30,6 +30,13 @@ LABELLING = [
     ageing.sensor_vs_rul,
 ]
 
+WINDOWS = [
+    ageing.sensor_diffs,
+    ageing.rolling_mean,
+    ageing.degradation_onset,
+    audit.stuck_sensor_runs,
+]
+
 
 def fleet(spark, rig_id="88", rig_cycle="id"):
     """Units of about 130 readings, and a third of all readings on one rig."""
@@ -55,7 +62,7 @@ def test_without_broadcasts_no_reading_is_shuffled(spark, bucketed, tmp_path, qu
     assert work.rows_scanned // N_ROWS == 2 and work.rows_shuffled < 0.03 * N_ROWS
 
 
-@pytest.mark.parametrize("query", [ageing.sensor_diffs, ageing.rolling_mean])
+@pytest.mark.parametrize("query", WINDOWS)
 def test_windows_move_only_the_long_history(spark, bucketed, tmp_path, query):
     with recorded_work(spark, bucketed, tmp_path / "log") as work:
         query(spark, str(bucketed)).write.format("noop").mode("append").save()
@@ -90,7 +97,7 @@ def test_odd_rows_give_the_same_results_in_a_new_catalog(spark, awkward_dir, tmp
         expected = expected_by_sql(query.__name__, awkward_dir)
         assert_same_rows(query(spark, folder), expected, 1e-6)
 
-    others = [ageing.sensor_diffs, ageing.sensor_noise, ageing.rolling_mean, ageing.smoothed_trace]
+    others = [*WINDOWS, ageing.sensor_noise, ageing.smoothed_trace]
     others += [ageing.unit_drift, ageing.sensor_rul_profile, ageing.sensor_traces]
     others += [spread.outliers_by_stage, spread.stage_histograms, spread.density_curve]
     with settings(spark, NO_BROADCASTS), ThreadPoolExecutor(4) as pool:
