@@ -37,10 +37,10 @@ def with_lifetime(readings: DataFrame, lifetimes: Lookup | None = None) -> DataF
     """Add ``lifetime``: the largest cycle of the reading's unit, or its entry in ``lifetimes``.
 
     An aggregate and a join do this without sorting any unit's rows in one task. The readings
-    are shuffled only if the lifetimes are too many to broadcast and the table has no buckets.
+    are shuffled only if the table has no buckets and even the packed lifetimes, at about three
+    bytes each, are too many to broadcast.
     """
-    joined = (lifetimes or lifetime_lookup(readings)).join(readings.drop("lifetime"))
-    return joined.select(*dict.fromkeys([*readings.columns, "lifetime"]))
+    return (lifetimes or lifetime_lookup(readings)).add_column(readings, "lifetime")
 
 
 def with_rul(readings: DataFrame, *, stored_lifetime: bool = False) -> DataFrame:
@@ -84,7 +84,7 @@ def staged_for_rereading(
     lifetimes = lifetime_lookup(readings)
     labelled = with_life_labels(with_lifetime(readings, lifetimes), stages, stored_lifetime=True)
     staged = labelled.where("stage_order IS NOT NULL").select(*columns)
-    return staged if lifetimes.joins_in_place(readings) else store(staged, "staged")
+    return staged if lifetimes.adds_in_place(readings, "lifetime") else store(staged, "staged")
 
 
 def labelled_lifetimes(readings: DataFrame, labels: DataFrame) -> Lookup:

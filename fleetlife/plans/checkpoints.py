@@ -92,7 +92,8 @@ def _bytes(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"24 + 8 * coalesce(array_size({value}), 0)"
+        item_bytes = 2 if isinstance(kind.elementType, T.ShortType) else 8
+        return f"24 + {item_bytes} * coalesce(array_size({value}), 0)"
     if isinstance(kind, T.ArrayType):
         add_item = f"(total, item) -> total + {_bytes('item', kind.elementType)}"
         return f"24 + coalesce(aggregate({value}, 0L, {add_item}), 0)"

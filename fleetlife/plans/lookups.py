@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.values import named, spare_name, uniform_hash
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import materialize
+from fleetlife.plans.packed import PackedColumn
 from fleetlife.schema import SEGMENT
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
@@ -47,8 +48,9 @@ class Lookup:
         self.table = self._stored.rows.drop(*filter(None, [matches, last_segment]))
         self.keys = list(keys)
         self.n_rows = self._stored.n_rows
-        limit = min(max_bytes, sizing.broadcast_limit(table.sparkSession))
-        self.is_small = self._stored.n_bytes <= limit
+        self._limit = min(max_bytes, sizing.broadcast_limit(table.sparkSession))
+        self._packed: dict[str, PackedColumn | None] = {}
+        self.is_small = self._stored.n_bytes <= self._limit
 
     def join(
         self, rows: DataFrame, how: JoinType = "left", identity: Sequence[str] | None = None
@@ -70,6 +72,25 @@ class Lookup:
         """Whether :meth:`join` leaves ``rows`` unshuffled."""
         return self.is_small or (self._last_segment is not None and SEGMENT in rows.columns)
 
+    def add_column(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with one column of this table, which replaces any of that name.
+
+        Where the table is too large to broadcast, that column alone may fit once it is packed.
+        """
+        joined = (self._packed_for(rows, column) or self).join(rows.drop(column))
+        return joined.select(*dict.fromkeys([*rows.columns, column]))
+
+    def adds_in_place(self, rows: DataFrame, column: str) -> bool:
+        """Whether :meth:`add_column` leaves ``rows`` unshuffled."""
+        return self.joins_in_place(rows) or self._packed_for(rows, column) is not None
+
+    def _packed_for(self, rows: DataFrame, column: str) -> PackedColumn | None:
+        if self.joins_in_place(rows):
+            return None
+        if column not in self._packed:
+            self._packed[column] = PackedColumn.within(self._limit, self._stored, self.keys, column)
+        return self._packed[column]
+
     def _bucketed_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
         every_segment = F.expr(f"explode(sequence(0, {self._last_segment})) AS {SEGMENT}")
         right = self._stored.rows.select(*self.table.columns, every_segment)
