@@ -114,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh-labels", _refresh_labels, *from_tables)
     bucket = add("bucket", _bucket, *from_tables)
     bucket.add_argument("--buckets", type=int, help="by default, one per shuffle partition")
+    bucket.add_argument("--extend", action="store_true", help="add only the readings loaded since")
     add("clean", _clean, *from_tables)
     add("export", _export, *from_tables)
     add("backtest", _backtest, *from_tables)
@@ -178,7 +179,7 @@ def _refresh_labels(spark: SparkSession, options: argparse.Namespace) -> DataFra
 def _bucket(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the fleets in buckets, as a data folder whose studies need no shuffle."""
     inputs = [tables.read_table(spark, options.data_dir, name) for name in _LABELLED_SPLITS]
-    return bucket_fleet(*inputs, options.output_dir, options.buckets)
+    return bucket_fleet(*inputs, options.output_dir, options.buckets, extend=options.extend)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,9 +1,11 @@
 """Store a fleet in buckets once, so that later studies label and smooth it without a shuffle.
 
 Remaining life and life stages need each unit's lifetime beside each of its readings. While the
-lifetimes fit a broadcast that is cheap on any table. Beyond about a million units every study of a
-plain table shuffles all readings, and none of a bucketed one does. See
-:mod:`fleetlife.plans.segments`.
+lifetimes fit a broadcast that is cheap on any table. Beyond that every study of a plain table
+shuffles all readings, and none of a bucketed one does. See :mod:`fleetlife.plans.segments`.
+
+A fleet that keeps growing need not be stored anew each time. ``row_id`` is the order of loading, so
+the readings beyond the last stored one are the new ones, and they become a further *part*.
 """
 
 from __future__ import annotations
@@ -12,12 +14,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetlife.functions.values import named
+from fleetlife.functions.values import array, named
 from fleetlife.plans import sizing
-from fleetlife.plans.segments import BUCKET_KEYS, BUCKET_ORDER, with_segments
+from fleetlife.plans.segments import BUCKET_KEYS, BUCKET_ORDER, with_later_segments, with_segments
 from fleetlife.schema import SEGMENT
 from fleetlife.session import in_parallel
-from fleetlife.sources.commits import Buckets, OutputFolder
+from fleetlife.sources.commits import Buckets, Commit, OutputFolder
+from fleetlife.sources.tables import Part, as_stored, parts_of, read_parts
 
 
 def bucket_fleet(
@@ -26,20 +29,30 @@ def bucket_fleet(
     labels: DataFrame,
     output_dir: str,
     n_buckets: int | None = None,
+    *,
+    extend: bool = False,
 ) -> DataFrame:
     """Commit the three tables to ``output_dir``, which the queries then take as a data folder.
 
     A bucket is read by one task, so by default there is one for each shuffle partition. The result
     says how full they are: ``n_rows`` and ``n_long_rows``, those of cut histories, for each
     ``table`` and ``bucket``.
+
+    With ``extend``, pass the whole tables again; the readings that the folder already has stay
+    where they are. Those are recognised by their ``row_id`` and their number alone, so do not use
+    it after correcting values. Other columns or another ``n_buckets`` store everything anew.
     """
     spark = train.sparkSession
-    buckets = Buckets(n_buckets or sizing.parallelism(spark), BUCKET_KEYS, BUCKET_ORDER)
-    tables = {"train_readings": train, "test_readings": test}
-    with OutputFolder(spark, output_dir).new_commit() as commit:
+    folder = OutputFolder(spark, output_dir)
+    n_stored = folder.latest().manifest.get("n_buckets") if extend and folder.commits else None
+    buckets = Buckets(n_buckets or n_stored or sizing.parallelism(spark), BUCKET_KEYS, BUCKET_ORDER)
+    tables = {"train_readings": train.drop(SEGMENT), "test_readings": test.drop(SEGMENT)}
+    with folder.new_commit(n_buckets=buckets.count, parts={}) as commit:
 
         def write(table: str) -> None:
-            commit.write(table, with_segments(tables[table], buckets.count), buckets)
+            earlier = parts_of(folder, table) if buckets.count == n_stored else []
+            parts = _store(folder, commit, table, tables[table], buckets, earlier)
+            commit.manifest["parts"][table] = parts
 
         steps = [partial(write, table) for table in tables]
         in_parallel(spark, *steps, partial(commit.write, "rul_labels", labels))
@@ -47,7 +60,56 @@ def bucket_fleet(
     bucket = f"pmod(hash({', '.join(buckets.keys)}), {buckets.count})"
     sizes = named(n_rows="count(1)", n_long_rows=f"count_if({SEGMENT} > 0 AND unit_id IS NOT NULL)")
     first, second = (
-        commit.read(table).groupBy(*named(table=f"'{table}'", bucket=bucket)).agg(*sizes)
+        as_stored(spark, output_dir, table)
+        .groupBy(*named(table=f"'{table}'", bucket=bucket))
+        .agg(*sizes)
         for table in tables
     )
     return first.union(second)
+
+
+def _store(
+    folder: OutputFolder,
+    commit: Commit,
+    table: str,
+    readings: DataFrame,
+    buckets: Buckets,
+    earlier: list[Part],
+) -> list[Part]:
+    """Write what the ``earlier`` parts lack, and return the parts that then make up the table."""
+    if earlier and read_parts(folder, table, earlier[:1]).drop(SEGMENT).dtypes != readings.dtypes:
+        earlier = []
+    counts = array(f"count_if(row_id <= {part.last_row_id})" for part in earlier)
+    n_rows, last_row_id, n_up_to = readings.selectExpr("count(1)", "max(row_id)", counts).first()
+
+    kept, segmented = _reusable(earlier, n_up_to, n_rows), None
+    if kept:
+        if _n_rows(kept) == n_rows:
+            return kept
+        later = readings.where(f"row_id > {kept[-1].last_row_id} OR row_id IS NULL")
+        stored = read_parts(folder, table, kept)
+        segmented = with_later_segments(later, stored, buckets.count, n_rows)
+    if segmented is None:
+        kept, segmented = [], with_segments(readings, buckets.count, n_rows)
+    commit.write(table, segmented, buckets)
+    if last_row_id is None:
+        return []
+    return [*kept, Part(commit.name, last_row_id, n_rows - _n_rows(kept))]
+
+
+def _reusable(parts: list[Part], n_up_to: list[int], n_rows: int) -> list[Part]:
+    """The oldest parts, as far as the table still has just as many rows up to the end of each.
+
+    A part is also written again once half as many rows follow it. So each part is over twice the
+    size of the next, and a trillion readings lie in 40 parts at most.
+    """
+    kept: list[Part] = []
+    for part, n_found in zip(parts, n_up_to):
+        if n_found != _n_rows(kept) + part.n_rows or part.n_rows <= 2 * (n_rows - n_found):
+            break
+        kept.append(part)
+    return kept
+
+
+def _n_rows(parts: list[Part]) -> int:
+    return sum(part.n_rows for part in parts)

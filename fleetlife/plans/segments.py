@@ -3,7 +3,8 @@
 Bucketing by unit alone would put an endurance rig into one bucket. So histories are first cut into
 *segments*, and the buckets go by dataset, unit and segment. Segment 0 is a whole history. A long
 one is cut into segments from 1 on, each a range of cycles. The cuts follow the data, so sparse
-cycle numbers and a million copies of one cycle are split evenly too.
+cycle numbers and a million copies of one cycle are split evenly too. Readings that are stored later
+join segment 0 of a whole history, and form further segments of a long one.
 
 Operators take the column ``_segment`` as the sign of such a table. They aggregate and join on all
 three keys, which Spark does bucket by bucket. Results do not depend on it, but do drop the column
@@ -16,8 +17,10 @@ import math
 
 from pyspark.sql import DataFrame
 
+from fleetlife.functions.values import named
 from fleetlife.plans import sizing
 from fleetlife.plans.chunks import split_groups
+from fleetlife.plans.lookups import Lookup
 from fleetlife.schema import HISTORY_ORDER, SEGMENT, UNIT
 
 BUCKET_KEYS = (*UNIT, SEGMENT)
@@ -25,15 +28,49 @@ BUCKET_KEYS = (*UNIT, SEGMENT)
 # Within a bucket, filters can then skip to one unit, or past all whole histories.
 BUCKET_ORDER = (SEGMENT, *UNIT, *HISTORY_ORDER)
 
+# A history that was stored whole may grow to the size of this many segments.
+_MAX_GROWTH = 2
 
-def with_segments(readings: DataFrame, n_buckets: int) -> DataFrame:
+
+def with_segments(readings: DataFrame, n_buckets: int, n_rows: int | None = None) -> DataFrame:
     """Add each reading's segment, none of which fills more than a small part of a bucket.
 
-    Readings without a unit have no history, and are dealt over the buckets by their ``row_id``.
+    The buckets hold ``n_rows`` in all, by default just these readings. Those without a unit have no
+    history, and are dealt over the buckets by their ``row_id``.
     """
-    n_segments = min(sizing.CHUNKS_PER_PARTITION * n_buckets, sizing.MAX_CUTS)
-    max_rows = max(math.ceil(readings.count() / n_segments), sizing.MIN_EVEN_CHUNK_ROWS)
+    n_segments, max_rows = _segment_sizes(n_buckets, readings.count() if n_rows is None else n_rows)
     plain = readings.drop(SEGMENT)
     chunks = split_groups(plain, UNIT, HISTORY_ORDER, max_rows=max_rows)
     segment = f"if(unit_id IS NULL, pmod(hash(row_id), {n_segments}), coalesce(_chunk + 1, 0))"
     return chunks.rows.selectExpr(*plain.columns, f"int({segment}) AS {SEGMENT}")
+
+
+def with_later_segments(
+    later: DataFrame, stored: DataFrame, n_buckets: int, n_rows: int
+) -> DataFrame | None:
+    """Like :func:`with_segments`, for readings that will lie beside the ``stored`` ones.
+
+    ``None`` if a history that is stored whole has grown so long that it must be cut.
+    """
+    known = stored.groupBy(*UNIT).agg(*named(n_stored="count(1)", _last=f"max({SEGMENT})"))
+    arriving = later.dropna(subset=list(UNIT)).groupBy(*UNIT).agg(*named(n_later="count(1)"))
+    _, max_rows = _segment_sizes(n_buckets, n_rows)
+    is_outgrown = f"_last = 0 AND n_stored + n_later > {_MAX_GROWTH * max_rows} AS _is_outgrown"
+    touched = arriving.join(known, list(UNIT), "left")
+    units = Lookup(touched.selectExpr(*UNIT, "n_later", "_last", is_outgrown), UNIT, "n_later")
+    if not units.table.where("_is_outgrown").isEmpty():
+        return None
+    segment = f"""
+        CASE
+            WHEN _last IS NULL THEN {SEGMENT}
+            WHEN _last = 0 THEN 0
+            ELSE _last + greatest({SEGMENT}, 1)
+        END"""
+    placed = units.join(with_segments(later, n_buckets, n_rows))
+    return placed.selectExpr(*later.drop(SEGMENT).columns, f"{segment} AS {SEGMENT}")
+
+
+def _segment_sizes(n_buckets: int, n_rows: int) -> tuple[int, int]:
+    """How many full segments the buckets hold, and the rows of each."""
+    n_segments = min(sizing.CHUNKS_PER_PARTITION * n_buckets, sizing.MAX_CUTS)
+    return n_segments, max(math.ceil(n_rows / n_segments), sizing.MIN_EVEN_CHUNK_ROWS)

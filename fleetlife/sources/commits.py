@@ -79,14 +79,20 @@ class Commit:
         schema, path = self.schema(table), f"{self.path}/{table}"
         if table not in self.manifest.get("buckets", {}):
             return self.spark.read.schema(schema).parquet(path)
-        # Only through the catalog does Spark learn of buckets, and this session's may be new.
-        count, keys, _ = self.manifest["buckets"][table]
-        name, location = self._catalog_entry(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION {text(location)}"
+        return self.spark.table(self._register(table))
+
+    def read_with(self, table: str, earlier: Sequence[Commit]) -> DataFrame:
+        """A bucketed table, and the rows that ``earlier`` commits wrote into the same buckets."""
+        if not earlier:
+            return self.read(table)
+        # In Spark 4.1 a union of bucketed scans claims to keep their buckets, but does not.
+        name = self._register(table, "_parts", "PARTITIONED BY (_part int)")
+        parts = " ".join(
+            f"PARTITION (_part = {number}) LOCATION {text(commit._catalog_entry(table)[1])}"
+            for number, commit in enumerate([*earlier, self])
         )
-        return self.spark.table(name)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+        return self.spark.table(name).drop("_part")
 
     def write(
         self, table: str, rows: DataFrame, layout: Buckets | SortedPages | None = None
@@ -122,6 +128,17 @@ class Commit:
         """The size of this commit's files."""
         return _Files(self.spark).size(self.path)
 
+    def _register(self, table: str, suffix: str = "", partitioning: str = "") -> str:
+        """Only through the catalog does Spark learn of buckets, and this session's may be new."""
+        count, keys, _ = self.manifest["buckets"][table]
+        name, location = self._catalog_entry(table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name}{suffix} ({self.schema(table).toDDL()}) "
+            f"USING parquet {partitioning} "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION {text(location)}"
+        )
+        return name + suffix
+
     def _catalog_entry(self, table: str) -> tuple[str, str]:
         location = _Files(self.spark).qualified(f"{self.path}/{table}")
         return f"fleetlife_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}", location

@@ -5,10 +5,13 @@ The output folder of :func:`fleetlife.jobs.bucketing.bucket_fleet` is a data fol
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife import schema
-from fleetlife.sources.commits import OutputFolder
+from fleetlife.sources.commits import Commit, OutputFolder
 
 SCHEMAS = {
     "train_readings": schema.READINGS_SCHEMA,
@@ -23,6 +26,26 @@ SCHEMAS = {
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
+class Part(NamedTuple):
+    """The ``n_rows`` bucketed readings after those of the part before, up to ``last_row_id``."""
+
+    commit: str
+    last_row_id: int
+    n_rows: int
+
+
+def parts_of(folder: OutputFolder, name: str) -> list[Part]:
+    """The parts that make up a table of a bucketed folder, oldest first."""
+    listed = folder.latest().manifest.get("parts", {}) if folder.commits else {}
+    return [Part(*part) for part in listed.get(name, [])]
+
+
+def read_parts(folder: OutputFolder, name: str, parts: Sequence[Part]) -> DataFrame:
+    """Some parts as one table. Their buckets agree, so Spark reads them bucket by bucket."""
+    *earlier, last = (Commit(folder.spark, f"{folder.path}/{part.commit}") for part in parts)
+    return last.read_with(name, earlier)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, read with its declared schema."""
     return as_stored(spark, data_dir, name).drop(schema.SEGMENT)
@@ -31,6 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def as_stored(spark: SparkSession, data_dir: str, name: str = "train_readings") -> DataFrame:
     """Like :func:`read_table`, but bucketed readings keep the column that saves their shuffles."""
     folder = OutputFolder(spark, data_dir)
+    if parts := parts_of(folder, name):
+        return read_parts(folder, name, parts)
     if folder.commits and folder.latest().has(name):
         return folder.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -51,6 +51,7 @@ def test_commands_on_text_files(run, text_dir, command, expected):
         ("merge", "outcome"),
         ("refresh-labels", "n_restaged"),
         ("bucket --buckets 2", "n_long_rows"),
+        ("bucket --extend", "n_long_rows"),
         ("history --at 2025-03-09T12:00", "valid_to"),
         ("phases", "end_progress"),
         ("validate-sensors", "train_rmse"),
