@@ -8,6 +8,9 @@ into more than ``fan_out`` pieces, and a large sort takes several levels (Kurpic
 the first sends a piece to any one *slot* of the right span of ranges, the merged slot is cut
 again, and so on until each span is one range. Equal strings are folded at every level, so one
 that fills a third of the input reaches its range only a few times.
+
+Every level shuffles all its strings once more. So a sort of several levels goes in as many waves,
+each over its own share of the ranges, and needs about the disk of a sort of one level.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlife.llm.batches import release_memory
 from fleetlife.llm.sorted_runs import Run
+from fleetlife.llm.waves import in_waves
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.chunks import split_groups
@@ -34,7 +39,8 @@ from fleetlife.plans.chunks import split_groups
 SAMPLES_PER_RANGE = 32
 
 # Turns a task's batches into strings and their values, a few megabytes at a time.
-Extract = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[list[bytes], np.ndarray]]]
+Strings = Iterator[tuple[list[bytes], np.ndarray]]
+Extract = Callable[[Iterator[pa.RecordBatch]], Strings]
 
 _PIECE = pa.schema(
     {
@@ -75,29 +81,43 @@ class StringSort:
         """What ``visit`` returns for each range of the sorted strings of ``rows``.
 
         ``splitters`` come from :func:`choose_splitters`. A retried task must meet its rows in the
-        same order, so that it sends the same pieces.
+        same order, so that it sends the same pieces. ``rows`` is read once for each wave.
         """
         n_ranges = splitters.count() + 1
         spans = self._spans(n_ranges)
         coarsest = splitters.where(f"range % {spans[0]} = 0").select("key").collect()
-        cuts = sorted(bytes(key) for (key,) in coarsest)
-
-        def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            task = TaskContext.get().partitionId()
-            for number, run in enumerate(self._runs(extract(batches))):
-                origin = xxhash.xxh3_64_intdigest(f"{task} {number}".encode()) >> 1
-                yield _pieces(Range(run), origin, cuts, range(0, n_ranges, spans[0]))
-            release_memory()
+        bounds = [None, *sorted(bytes(key) for (key,) in coarsest), None]
 
         def finish(pieces: pa.Table) -> pa.Table:
             result = visit(self._merged(pieces))
             release_memory()
             return result
 
-        pieces = rows.mapInArrow(send_runs, from_arrow_schema(_PIECE))
-        for span, finer in zip(spans, spans[1:]):
-            pieces = self._cut_again(pieces, splitters, n_ranges, span, finer)
-        return _by_slot(pieces).applyInArrow(finish, from_arrow_schema(schema))
+        def sort(wave: range) -> DataFrame:
+            firsts = range(wave.start * spans[0], min(wave.stop * spans[0], n_ranges), spans[0])
+            pieces = self._cut_runs(rows, extract, bounds[wave.start : wave.stop + 1], firsts)
+            own = splitters.where(F.col("range").between(firsts.start, firsts.stop - 1))
+            for span, finer in zip(spans, spans[1:]):
+                pieces = self._cut_again(pieces, own, n_ranges, span, finer)
+            return _by_slot(pieces).applyInArrow(finish, from_arrow_schema(schema))
+
+        n_spans = len(bounds) - 1
+        return in_waves(n_spans, math.ceil(n_spans / len(spans)), sort)
+
+    def _cut_runs(
+        self, rows: DataFrame, extract: Extract, bounds: Sequence[bytes | None], firsts: range
+    ) -> DataFrame:
+        """Sort the strings within the outer ``bounds`` into runs, and cut those at the inner."""
+        lower, *cuts, upper = bounds
+
+        def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get().partitionId()
+            for number, run in enumerate(self._runs(_within(extract(batches), lower, upper))):
+                origin = xxhash.xxh3_64_intdigest(f"{task} {number}".encode()) >> 1
+                yield _pieces(Range(run, lower, upper), origin, cuts, firsts)
+            release_memory()
+
+        return rows.mapInArrow(send_runs, from_arrow_schema(_PIECE))
 
     def _spans(self, n_ranges: int) -> list[int]:
         """How many ranges a piece spans at each level, on as few levels as the fan-out allows."""
@@ -107,7 +127,7 @@ class StringSort:
         fan_out = next(n for n in range(1, self.fan_out + 1) if n**n_levels >= n_ranges)
         return [fan_out**level for level in reversed(range(n_levels))]
 
-    def _runs(self, strings: Iterator[tuple[list[bytes], np.ndarray]]) -> Iterator[Run]:
+    def _runs(self, strings: Strings) -> Iterator[Run]:
         keys, values, n_bytes = [], [], 0
         for more_keys, more_values in strings:
             keys += more_keys
@@ -175,6 +195,15 @@ def sample_stride(rows: DataFrame, n_bytes: float, range_bytes: int) -> int:
     return max(min(range_bytes, per_task) // SAMPLES_PER_RANGE, 1)
 
 
+def _within(strings: Strings, lower: bytes | None, upper: bytes | None) -> Strings:
+    lowest = lower or b""
+    for keys, values in strings:
+        if lowest or upper is not None:
+            inside = [lowest <= key and (upper is None or key < upper) for key in keys]
+            keys, values = list(compress(keys, inside)), values[np.array(inside, bool)]
+        yield keys, values
+
+
 def _pieces(whole: Range, origin: int, cuts: Sequence[bytes], firsts: range) -> pa.RecordBatch:
     """The pieces of a run, for spans that start at the ranges ``firsts``."""
     bounds = [whole.lower, *cuts, whole.upper]

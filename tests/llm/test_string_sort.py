@@ -60,7 +60,7 @@ def test_a_shared_prefix_travels_once():
     assert zstandard.decompress(run.encode()).count(b"shared ") == 50
 
 
-@pytest.mark.parametrize("fan_out", [1024, 4])
+@pytest.mark.parametrize("fan_out", [1024, 7, 4])
 def test_ranges_are_ordered_and_even_with_a_third_of_the_keys_on_one_head(spark, fan_out):
     key = "binary(concat(if(id % 3 = 0, 'crowded', ''), md5(string(id)))) AS key"
     rows = spark.range(12_000, numPartitions=5).selectExpr("id", key)
