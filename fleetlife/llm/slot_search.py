@@ -3,6 +3,9 @@
 Anchors and rows are both dealt into blocks, and a *tile* scores one block against another, so
 neither side has to fit a task or a broadcast. A tile combines as it goes and reports only its best
 few for each slot. Those are merged in a tree, and no pair of anchor and row ever becomes a row.
+
+Every block of anchors needs its own copy of the rows. Only as many go at a time as keep the cluster
+busy, so the disks hold about twice the rows, however many anchors there are.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlife.llm.batches import release_memory
+from fleetlife.llm.waves import in_waves
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import Materialized
 
@@ -31,6 +35,9 @@ _ROWS_PER_PRODUCT = (128, 4096)
 # Smaller blocks than this would report more than they read.
 _MIN_BLOCK_ROWS = 1024
 
+# A wave gives every task at least this many tiles, so that few cores idle at its end.
+_TILES_PER_TASK = 4
+
 # The reports of this many tiles are merged at a time.
 _FAN_IN = 256
 
@@ -75,19 +82,29 @@ class SlotSearch:
         to_keep_busy = min(math.ceil(n_tasks / n_groups), rows.n_rows // _MIN_BLOCK_ROWS)
         n_parts = max(math.ceil(rows.n_bytes / self.block_bytes), to_keep_busy, 1)
 
-        def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            every = f"explode(sequence(0L, {n_other - 1})) AS {other}"
+        def dealt(side: DataFrame, own: str, n_own: int, other: str, others: range) -> DataFrame:
+            every = f"explode(sequence({others[0]}L, {others[-1]})) AS {other}"
             return side.selectExpr("*", f"pmod(xxhash64(vec_id), {n_own}) AS {own}", every)
 
+        def search(groups: range) -> DataFrame:
+            asking = dealt(anchors.rows, "group", n_groups, "part", range(n_parts))
+            offered = dealt(rows.rows, "part", n_parts, "group", groups)
+            in_wave = F.col("group").between(groups[0], groups[-1])
+            return self._best_in_tiles(asking.where(in_wave).unionByName(offered, True), n_parts)
+
+        return in_waves(n_groups, math.ceil(_TILES_PER_TASK * n_tasks / n_parts), search)
+
+    def _best_in_tiles(self, tiles: DataFrame, n_parts: int) -> DataFrame:
+        """Search each ``group`` of anchors in each ``part`` of the rows, and merge the parts."""
+        n_tasks = sizing.parallelism(tiles.sparkSession)
+
         def search(tile: pa.Table) -> pa.Table:
             reports = pa.Table.from_batches(self._reports(tile), _REPORT)
             release_memory()
             return reports
 
         reports = (
-            dealt(anchors.rows, "group", n_groups, "part", n_parts)
-            .unionByName(dealt(rows.rows, "part", n_parts, "group", n_groups), True)
-            .withColumn("task", F.expr(f"int((group * {n_parts} + part) % {n_tasks})"))
+            tiles.withColumn("task", F.expr(f"int((group * {n_parts} + part) % {n_tasks})"))
             .repartitionById(n_tasks, "task")
             .groupBy("task", "group", "part")
             .applyInArrow(search, from_arrow_schema(_REPORT))
