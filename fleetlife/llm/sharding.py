@@ -19,6 +19,7 @@ from fleetlife.llm.documents import uniform
 from fleetlife.llm.prefix_sums import hash_range, with_prefix_sum
 from fleetlife.plans import sizing
 from fleetlife.plans.checkpoints import store
+from fleetlife.plans.chunks import split_groups
 
 # The weight of each shard by region, rack and shard number. A subtree weighs what its shards do.
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
@@ -64,7 +65,7 @@ def with_shards(docs: DataFrame, tree: Tree, seed: int = 0) -> DataFrame:
 
     Slots follow a hash of the id, so reading a shard in slot order reads it shuffled. Equal texts
     are placed independently. Rows that share an id, or have none, share a shard and get
-    consecutive slots.
+    consecutive slots, even if they are too many for one task to sort.
     """
     key = F.col("doc_id").cast("long")
     placed = docs.withColumn("shard", shard_of(key, tree, seed))
@@ -72,6 +73,8 @@ def with_shards(docs: DataFrame, tree: Tree, seed: int = 0) -> DataFrame:
     n_cells = sizing.CHUNKS_PER_PARTITION * sizing.parallelism(docs.sparkSession)
     level = hash_range(draw, math.ceil(n_cells / len(_shard_weights(tree))))
     order = [draw, key, F.xxhash64("text")]
+    if _has_crowded_id(docs, draw, n_cells):
+        return _with_slots_in_chunks(placed, order)
     return with_prefix_sum(placed, "slot", F.lit(1), F.col("shard"), [level], order)
 
 
@@ -87,6 +90,25 @@ def write_shards(docs: DataFrame, tree: Tree, folder: str, seed: int = 0) -> Non
     in_order.write.partitionBy("shard").parquet(folder)
 
 
+def _has_crowded_id(docs: DataFrame, draw: Column, n_cells: int) -> bool:
+    """Whether a range of the draws is overfull, which distinct ids cannot bring about."""
+    cells = docs.groupBy(hash_range(draw, n_cells)).count()
+    n_rows, most = cells.agg(F.sum("count"), F.max("count")).first()
+    return bool(n_rows) and most > 2 * sizing.even_chunk_rows(docs.sparkSession, n_rows)
+
+
+def _with_slots_in_chunks(placed: DataFrame, order: list[Column]) -> DataFrame:
+    """The same slots, from chunks that are cut at sampled rows and so can divide one id."""
+    places = F.struct(*(key.alias(f"key_{index}") for index, key in enumerate(order)))
+    packed = placed.select("shard", places.alias("place"), F.struct("*").alias("row"))
+    # Repeated rows are interchangeable, so any numbers will do to tell them apart, once stored.
+    stored = store(packed.withColumn("number", F.monotonically_increasing_id()), "crowded")
+    max_rows = sizing.even_chunk_rows(stored.sparkSession, stored.count())
+    chunks = split_groups(stored, ["shard"], ["place", "number"], max_rows=max_rows)
+    slotted = F.col("row").withField("slot", F.col("row_index"))
+    return chunks.with_row_index().result().select(slotted.alias("row")).select("row.*")
+
+
 def _shard_weights(tree: Tree) -> list[float]:
     shards = [shard for racks in tree.values() for rack in racks.values() for shard in rack.items()]
     if len(dict(shards)) < len(shards):

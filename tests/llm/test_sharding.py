@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -76,6 +76,22 @@ def test_slots_of_odd_rows_are_gapless_however_they_are_partitioned(spark):
     assert with_shards(documents(spark, []), TREE).collect() == []
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_third_of_the_rows_on_one_id_is_sorted_by_many_tasks(spark, doc_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = ODD_ROWS + [(number, "its own id") for number in range(100, 4100)]
+    rows += [(doc_id, f"text {number % 2}") for number in range(2000)]
+    docs = documents(session, rows, slot=["stale"] * len(rows), place=["mine"] * len(rows))
+    draw, task = F.xxhash64(F.lit(0), "doc_id"), F.spark_partition_id()
+    placed = with_shards(docs, TREE).withColumns({"draw": draw, "task": task}).collect()
+    assert_rows_kept(placed, rows)
+    assert max(Counter(row.task for row in placed if row.doc_id == doc_id).values()) < 1000
+    for shard in {row.shard for row in placed}:
+        slots, draws = zip(*sorted((row.slot, row.draw) for row in placed if row.shard == shard))
+        assert list(slots) == list(range(len(slots))) and list(draws) == sorted(draws)
+
+
 def test_written_shards_are_in_slot_order_across_their_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
