@@ -71,11 +71,11 @@ def fit_language_model(
         raise ValueError(f"{label} has more than max_languages={max_languages} values")
 
     languages = sorted(n_texts)
-    counts = np.full((len(languages), ngrams.n_buckets), smoothing, np.float32)
+    counts = np.empty((0, ngrams.n_buckets), np.float32)
     if languages:
         index = F.array_position(F.lit(languages), F.col("language")).cast("int") - 1
-        found = ngrams.count_by_label(usable.withColumn("label", index)).toArrow()
-        counts[found["label"].to_numpy(), found["bucket"].to_numpy()] += found["n"].to_numpy()
+        found = ngrams.count_by_label(usable.withColumn("label", index))
+        counts = _smoothed_matrix(found, len(languages), ngrams.n_buckets, smoothing)
     priors = np.array([n_texts[language] for language in languages], float)
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
     return LanguageModel(ngrams, tuple(languages), np.log(priors / priors.sum()), log_likelihoods)
@@ -108,5 +108,22 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.withColumns(added).drop(name)
 
 
+def _smoothed_matrix(
+    counts: DataFrame, n_labels: int, n_buckets: int, smoothing: float
+) -> np.ndarray:
+    """The executors fill the rows, so no more is collected than the model takes."""
+
+    def fill(cells: pa.Table) -> pa.Table:
+        row = np.full(n_buckets, smoothing, np.float32)
+        row[cells["bucket"].to_numpy()] += cells["n"].to_numpy()
+        return pa.table({"label": cells["label"][:1], "row": [row.tobytes()]})
+
+    rows = counts.groupBy("label").applyInArrow(fill, "label int, row binary")
+    matrix = np.full((n_labels, n_buckets), smoothing, np.float32)
+    for label, row in rows.collect():
+        matrix[label] = np.frombuffer(row, np.float32)
+    return matrix
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
