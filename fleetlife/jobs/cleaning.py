@@ -9,18 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlife.functions import moments
-from fleetlife.functions.values import IN_HISTORY, cleaned, named
+from fleetlife.functions.values import IN_HISTORY, array, cleaned, finite, named
 from fleetlife.operators.regimes import regime_columns, with_regime
-from fleetlife.operators.signals import histories
+from fleetlife.plans import sizing
+from fleetlife.plans.batches import Columns, Vectors, map_sorted_groups
 from fleetlife.plans.checkpoints import store
-from fleetlife.plans.features import per_feature, to_arrays
+from fleetlife.plans.chunks import split_groups, whole_groups
+from fleetlife.plans.features import feature_name, per_feature, to_arrays, to_long
 from fleetlife.plans.lookups import Lookup
-from fleetlife.schema import SENSORS, SETTINGS, UNIT_CYCLE
+from fleetlife.schema import HISTORY_ORDER, SENSORS, SETTINGS, UNIT, UNIT_CYCLE
 from fleetlife.sources.commits import OutputFolder
 
+_CHUNK = (*UNIT, "_chunk")
+
+# A task holds one chunk of a history in memory at a time, of at most about this many rows.
+_MAX_CHUNK_ROWS = 50_000
+
 
 def clean_telemetry(
     readings: DataFrame,
@@ -59,24 +68,63 @@ def fill_gaps(
     stats = per_feature(in_regimes, regime, sensors, means=moments.mean("x"), n_rows="count(1)")
     means = Lookup(to_arrays(stats, [*regime, "n_rows"], "means"), regime, matches="n_rows")
 
-    def point(position: int) -> str:
-        residual = f"{sensors[position]} - get(means, {position})"
-        return f"if({residual} IS NULL, NULL, struct(double(cycle) AS at, {residual} AS residual))"
-
-    def filled(position: int) -> str:
-        a, b = f"point_{position}_before", f"point_{position}_after"
-        share = f"(cycle - {a}.at) / ({b}.at - {a}.at)"
-        between = f"{a}.residual + ({b}.residual - {a}.residual) * {share}"
-        residual = f"coalesce({between}, {a}.residual, {b}.residual)"
-        return f"coalesce({sensors[position]}, get(means, {position}) + {residual})"
-
-    points = {f"point_{position}": point(position) for position in range(len(sensors))}
-    chunks = histories(means.join(in_regimes)).with_columns(**points).with_nearest(*points)
-    values = {name: name for name in readings.columns}
-    values |= {sensor: filled(position) for position, sensor in enumerate(sensors)}
-    n_missing = " + ".join(f"int({sensor} IS NULL)" for sensor in sensors)
-    completed = chunks.result().select(*named(**values, n_missing=n_missing))
-    return completed.selectExpr(*readings.columns, f"n_missing - ({n_missing}) AS n_filled")
+    placed = in_regimes.where(IN_HISTORY)
+    max_rows = min(sizing.chunk_rows(readings.sparkSession, readings.count()), _MAX_CHUNK_ROWS)
+    chunks = split_groups(placed, UNIT, HISTORY_ORDER, max_rows=max_rows)
+    values = Vectors.of_columns(chunks.rows, sensors)
+    levels = values.converted(means, lambda own, _: np.array(own and own["means"], float))
+    read_values, read_levels = values.read, levels.read
+
+    def fill(batch: pa.RecordBatch, groups: np.ndarray) -> Columns:
+        x, level = read_values(batch).T, read_levels(batch).T
+        residuals = x - level
+        lent = np.flatnonzero(batch["_position"].is_valid())
+        residuals[batch["_position"].drop_null().to_numpy(), lent] = batch["_residual"].drop_null()
+        cycles, n_missing = batch["cycle"].to_numpy().astype(float), np.isnan(x).sum(axis=0)
+        for signal, mean, residual in zip(x, level, residuals):
+            gaps = np.flatnonzero(np.isnan(signal))
+            signal[gaps] = mean[gaps] + _interpolate(gaps, groups, cycles, residual)
+        return {**dict(zip(sensors, x)), "n_filled": n_missing - np.isnan(x).sum(axis=0)}
+
+    borrowed = _nearest_in_other_chunks(chunks.rows, means, sensors)
+    rows = levels.rows.unionByName(borrowed, allowMissingColumns=True)
+    keep = [name for name in [*readings.columns, "_own"] if name not in sensors]
+    schema = ", ".join([*(f"{sensor} double" for sensor in sensors), "n_filled int"])
+    filled = map_sorted_groups(rows, _CHUNK, HISTORY_ORDER, keep, fill, schema)
+    return filled.where("_own").select(*readings.columns, "n_filled")
+
+
+def _nearest_in_other_chunks(rows: DataFrame, means: Lookup, sensors: Sequence[str]) -> DataFrame:
+    """For each chunk of a long history and each sensor, the nearest residual on either side."""
+    in_chunks = means.join(rows.where("_chunk IS NOT NULL"))
+    values = to_long(in_chunks, sensors, [*_CHUNK, "cycle", "means"])
+    residuals = values.selectExpr("*", f"{finite('x - get(means, position)')} AS residual")
+
+    def end(extreme: str) -> str:
+        at = "if(residual IS NULL, NULL, cycle)"
+        point = f"struct({extreme}({at}) AS cycle, {extreme}_by(residual, {at}) AS _residual)"
+        return f"if({extreme}({at}) IS NULL, NULL, {point})"
+
+    ends = residuals.groupBy(*_CHUNK, "position").agg(*named(head=end("min"), tail=end("max")))
+    in_order = whole_groups(ends.withColumnRenamed("_chunk", "part"), [*UNIT, "position"], ["part"])
+    nearest = in_order.with_nearest("head", "tail").result()
+    points = "inline(array(tail_before, head_after))"
+    borrowed = nearest.selectExpr(*UNIT, "part AS _chunk", "position AS _position", points)
+    return borrowed.where("cycle IS NOT NULL")
+
+
+def _interpolate(gaps: np.ndarray, groups: np.ndarray, at: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``y`` in the rows ``gaps``, from the nearest finite values of their groups; else NaN."""
+    known = np.flatnonzero(np.isfinite(y))
+    if not len(known):
+        return np.full(len(gaps), np.nan)
+    following = np.searchsorted(known, gaps)
+    a, b = known.take(following - 1, mode="clip"), known.take(following, mode="clip")
+    before = np.where((a < gaps) & (groups[a] == groups[gaps]), y[a], np.nan)
+    after = np.where((b > gaps) & (groups[b] == groups[gaps]), y[b], np.nan)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        between = before + (after - before) * ((at[gaps] - at[a]) / (at[b] - at[a]))
+    return np.where(np.isnan(between), np.where(np.isnan(before), after, before), between)
 
 
 def _with_reason(readings: DataFrame) -> DataFrame:
@@ -90,7 +138,10 @@ def _with_reason(readings: DataFrame) -> DataFrame:
 
 def _fill_counts(before: DataFrame, after: DataFrame, sensors: Sequence[str]) -> DataFrame:
     def gaps(rows: DataFrame, name: str) -> DataFrame:
-        return per_feature(rows, ["dataset"], sensors, **{name: "count_if(x IS NULL)"})
+        counts = array(f"count(1) - count({sensor})" for sensor in sensors)
+        per_dataset = rows.groupBy("dataset").agg(*named(counts=counts))
+        per_sensor = per_dataset.selectExpr("dataset", f"posexplode(counts) AS (position, {name})")
+        return per_sensor.selectExpr("dataset", feature_name(sensors), name)
 
     both = gaps(before, "n_gaps").join(gaps(after, "n_missing"), ["dataset", "feature"])
     return both.selectExpr("dataset", "feature", "n_gaps - n_missing AS n_filled", "n_missing")

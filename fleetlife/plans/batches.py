@@ -1,7 +1,7 @@
 """NumPy on Arrow batches, for matrix work that SQL expressions do slowly or not at all.
 
-Apart from :func:`solve_groups`, nothing here shuffles. Each task works on the batches that it
-already holds, so a group of any size is spread over as many tasks as read it.
+Only :func:`solve_groups` and :func:`map_sorted_groups` shuffle. Otherwise each task works on the
+batches that it already holds, so a group of any size is spread over as many tasks as read it.
 """
 
 from __future__ import annotations
@@ -44,6 +44,15 @@ class Vectors:
         with_vector = rows.selectExpr("*", f"{vector} AS _vector")
         return cls(with_vector, ("_vector",), lambda batch: as_matrix(batch["_vector"]))
 
+    @classmethod
+    def of_columns(cls, rows: DataFrame, columns: Sequence[str]) -> Vectors:
+        """The vectors that some numeric columns form, with NaN for null."""
+
+        def read(batch: pa.RecordBatch) -> np.ndarray:
+            return np.array([batch[x].to_numpy(zero_copy_only=False) for x in columns], float).T
+
+        return cls(rows, tuple(columns), read)
+
     def converted(
         self, models: Lookup, convert: Callable[[Model | None, np.ndarray], np.ndarray]
     ) -> Vectors:
@@ -172,6 +181,54 @@ def solve_groups(
     return rows.groupBy(*keys).applyInArrow(run, output)
 
 
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_batches`, on batches of whole groups. Only for groups of bounded size.
+
+    ``compute(batch, groups)`` gets one group's rows after another's, each in ``order``, and the
+    number of every row's group.
+    """
+    output = output_schema(rows, keep, schema)
+    arrow_schema = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _cut_between_groups(batches, list(keys)):
+            columns = compute(batch, _group_numbers(batch, keys))
+            kept = batch.select(list(keep))
+            yield _output_batch(kept, np.arange(len(batch)), columns, arrow_schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, output)
+
+
+def _cut_between_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``keys``, cut anew so that no group is in two of them."""
+    held, held_key = [], None
+    for batch in filter(len, batches):
+        groups = _group_numbers(batch, keys)
+        last_start = int(np.argmax(groups == groups[-1]))
+        last_key = batch.select(keys).slice(last_start, 1).to_pylist()
+        if last_start or (held and last_key != held_key):
+            yield _concatenated([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+        held_key = last_key
+    if held:
+        yield _concatenated(held)
+
+
+def _concatenated(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    columns = [pa.concat_arrays(parts) for parts in zip(*(batch.columns for batch in batches))]
+    return pa.record_batch(columns, schema=batches[0].schema)
+
+
 def _map(
     rows: DataFrame,
     keep: Sequence[str],
@@ -224,6 +281,13 @@ def _group_lists(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.ListArray:
     return grouped["_row_list"].combine_chunks()
 
 
+def _group_numbers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """A number for each row, which it shares with the rows of the same key."""
+    groups, numbers = _group_lists(batch, keys), np.empty(len(batch), np.int64)
+    numbers[groups.values.to_numpy()] = groups.value_parent_indices().to_numpy()
+    return numbers
+
+
 def groups_of(batch: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
     """The positions of the batch's rows, as one array per key."""
     return [members.values.to_numpy() for members in _group_lists(batch, keys)]
