@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import IN_HISTORY, cleaned, named
 from fleetlife.jobs.merging import QUARANTINE_KEY, VERSION, without_key
-from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.chunks import split_groups
+from fleetlife.plans.checkpoints import store
+from fleetlife.plans.chunks import split_groups, whole_groups
 from fleetlife.schema import MEASUREMENTS, UNIT_CYCLE
-from fleetlife.sources.keyed import BY_CYCLE, Key, KeyedTables, latest_per_key
+from fleetlife.sources.keyed import BY_CYCLE, Key, KeyedTables, latest_per_key, without_superseded
 
 _VERSION_KEY = [*UNIT_CYCLE, "version"]
 _HAS_SOURCE = "row_id IS NOT NULL OR message_id IS NOT NULL"
@@ -38,7 +38,7 @@ class ReadingHistory:
         """Store the last loaded row of each cycle as its first version, unless already done."""
         if self.tables.exists:
             return
-        last = latest_per_key(readings.where(IN_HISTORY), UNIT_CYCLE, ["row_id"])
+        last = without_superseded(readings.where(IN_HISTORY), UNIT_CYCLE, ["row_id"])
         times = dict.fromkeys(["sent_at", "valid_from", "valid_to"], "CAST(NULL AS timestamp_ntz)")
         first = last.select("*", *named(version="1", message_id="bigint(NULL)", **times))
         self.tables.upsert(
@@ -54,7 +54,7 @@ class ReadingHistory:
         """
         keyed = messages.where(IN_HISTORY).withColumnRenamed("received_at", "valid_from")
         touched = self.tables.fetch("versions", keyed.select(*UNIT_CYCLE))
-        stored = materialize(touched.where(_HAS_SOURCE)).rows
+        stored = store(touched.where(_HAS_SOURCE), "touched")
         arrived = keyed.select(*UNIT_CYCLE, "valid_from", *VERSION, *self.measurements)
         known = stored.drop("version", "valid_to")
         revised = _versions(known.unionByName(arrived, allowMissingColumns=True))
@@ -90,14 +90,17 @@ class ReadingHistory:
 def _versions(candidates: DataFrame) -> DataFrame:
     """The candidates that are newer than all received up to then, numbered and with their end."""
     arrivals = latest_per_key(candidates, [*UNIT_CYCLE, "valid_from"], VERSION)
+    arrived = split_groups(store(arrivals, "arrivals"), UNIT_CYCLE, ["valid_from"])
     holding = (
-        split_groups(materialize(arrivals), UNIT_CYCLE, ["valid_from"])
-        .with_columns(newness=f"struct({', '.join(VERSION)})")
+        arrived.with_columns(newness=f"struct({', '.join(VERSION)})")
         .with_running_max("newness")
         .result()
         .where("(newness > newness_before) IS NOT FALSE")
         .select(*candidates.columns)
     )
-    in_order = split_groups(materialize(holding), UNIT_CYCLE, ["valid_from"], after=1)
+    if arrived.is_split:
+        in_order = split_groups(store(holding, "holding"), UNIT_CYCLE, ["valid_from"], after=1)
+    else:
+        in_order = whole_groups(holding, UNIT_CYCLE, ["valid_from"])
     ended = in_order.with_columns(valid_to=f"lead(valid_from) {in_order.over()}")
     return ended.with_row_index().with_columns(version="int(row_index + 1)").result()

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.values import named, text
 from fleetlife.plans import sizing
+from fleetlife.plans.checkpoints import materialize
 from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.sieves import Sieve
 from fleetlife.schema import UNIT, UNIT_CYCLE
 from fleetlife.session import in_parallel
 from fleetlife.sources.commits import Commit, OutputFolder, SortedPages
@@ -31,6 +33,9 @@ _MAX_UNCOMPACTED = 8
 # A fetch describes its keys to the scan as at most this many ranges, widening them as needed.
 _MAX_RANGES = 256
 
+# Keys too many to broadcast leave few pages to skip, and every row pays for every range.
+_MAX_BULK_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Key:
@@ -62,6 +67,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def without_superseded(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """:func:`latest_per_key` for a wide table in which most keys come once.
+
+    The keys alone are shuffled to find the repeated ones, and the rows of nearly all others stay
+    where they are. That takes three passes, so ``rows`` should be a plain scan.
+    """
+    counts = rows.groupBy(*keys).agg(*named(_n_rows="count(1)"))
+    repeated = materialize(counts.where("_n_rows > 1").select(*keys))
+    candidates, single = Sieve(repeated.rows, repeated.n_rows).split(rows)
+    return single.unionByName(latest_per_key(candidates, keys, version))
+
+
 class KeyedTables:
     """Tables in one :class:`OutputFolder` whose commits hold only the rows that changed.
 
@@ -94,10 +111,14 @@ class KeyedTables:
         """
         distinct = keys.distinct().withColumn("_matches", F.lit(1))
         wanted = Lookup(distinct, keys.columns, matches="_matches")
-        is_near = _covering_ranges(wanted.table, self._bucket(table))
+        max_ranges = _MAX_RANGES if wanted.is_small else _MAX_BULK_RANGES
+        is_near = _covering_ranges(wanted.table, self._bucket(table), max_ranges)
+        sieve = None if wanted.is_small else Sieve(wanted.table, wanted.n_rows)
 
         def matching(part: DataFrame) -> DataFrame:
-            return wanted.join(part.where(is_near), "left_semi", self.keys[table].columns)
+            near = part.where(is_near)
+            candidates = sieve.split(near)[0] if sieve else near
+            return wanted.join(candidates, "left_semi", self.keys[table].columns)
 
         return self._combine(table, self._live_commits(), matching)
 
@@ -136,21 +157,26 @@ class KeyedTables:
         self,
         table: str,
         commits: Sequence[Commit],
-        narrow: Callable[[DataFrame], DataFrame] = lambda part: part,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         keys = list(self.keys[table].columns)
         columns = [name for name in commits[0].schema(table).names if name != BUCKET]
-        oldest, *newer = (narrow(commit.read(table)).select(*columns) for commit in commits)
+        parts = (commit.read(table) for commit in commits)
+        oldest, *newer = ((narrow(part) if narrow else part).select(*columns) for part in parts)
         if not keys or not newer:
             return reduce(DataFrame.union, newer, oldest)
 
-        # Only the changes are deduplicated; the bulk of the table passes through an anti join.
+        # Only the changes are deduplicated, and of a large bulk only the rows they may hit move.
         changes = newer[0]
         if len(newer) > 1:
             numbered = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(newer)]
             changes = latest_per_key(reduce(DataFrame.unionByName, numbered), keys, ["_age"])
         changed_keys = reduce(DataFrame.unionByName, newer).select(*keys)
-        unchanged = oldest.join(changed_keys, keys, "left_anti")
+        if narrow or commits[0].n_bytes() <= sizing.broadcast_limit(self.folder.spark):
+            unchanged = oldest.join(changed_keys, keys, "left_anti")
+        else:
+            candidates, untouched = Sieve(changed_keys, changed_keys.count()).split(oldest)
+            unchanged = untouched.unionByName(candidates.join(changed_keys, keys, "left_anti"))
         return unchanged.select(*columns).unionByName(changes.select(*columns))
 
     def _compact_small_commits(self) -> None:
@@ -190,7 +216,7 @@ class KeyedTables:
         return F.pmod(F.xxhash64(*together), F.lit(self.n_buckets)).cast("int")
 
 
-def _covering_ranges(keys: DataFrame, bucket: Column) -> str:
+def _covering_ranges(keys: DataFrame, bucket: Column, max_ranges: int) -> str:
     """SQL that holds for all of ``keys``: their buckets, and a bounded number of ranges.
 
     Integers share a range if they agree but for their last bits. The last of several goes first,
@@ -202,8 +228,8 @@ def _covering_ranges(keys: DataFrame, bucket: Column) -> str:
     for n_bits in (0, 4, 8, 12, 16, 24, 32, 48, 63):
         cells = [F.shiftright(x, min(n_bits + 10 * i, 63)) for i, x in enumerate(integers)]
         grouped = keys.groupBy(F.struct(*others, *cells)).agg(F.collect_set(bucket), *extents)
-        ranges = grouped.limit(_MAX_RANGES + 1).collect()
-        if len(ranges) <= _MAX_RANGES:
+        ranges = grouped.limit(max_ranges + 1).collect()
+        if len(ranges) <= max_ranges:
             break
     else:
         return "true"
