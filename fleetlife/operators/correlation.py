@@ -20,11 +20,9 @@ from fleetlife.functions.ranking import rank_in_dataset
 from fleetlife.functions.values import index_of, named, number
 from fleetlife.operators.lifecycle import with_rul
 from fleetlife.plans.batches import Columns, solve_groups
-from fleetlife.plans.checkpoints import materialize
-from fleetlife.plans.features import feature_name, to_long
-from fleetlife.plans.lookups import Lookup
+from fleetlife.plans.features import feature_name
 from fleetlife.plans.matrices import PAIR, pair_comoments, unit_comoments
-from fleetlife.plans.quantiles import count_values, with_places
+from fleetlife.plans.ranks import rank_comoments
 from fleetlife.schema import FIELDS, SENSORS, SETTINGS, UNIT
 
 # Sensors that correlate above this magnitude carry the same information.
@@ -191,38 +189,10 @@ def rul_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Da
 def rul_rank_correlation(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Spearman's ``rho`` of each sensor with remaining life, over the ``n`` rows holding both.
 
-    Equal values share their average rank, so the readings are first counted by value and
-    remaining life, and both rankings come from those counts. Ranks are centred on zero, which
-    makes rho a ratio of plain sums.
+    Equal values share their average rank.
     """
-    centred_rank = "n_before + (n - n_total) / 2"
-    values = to_long(with_rul(readings), sensors, ["dataset", "rul"]).selectExpr(
-        *_FEATURE, "rul", "if(rul IS NULL, NULL, x) AS x"
-    )
-    cells, value = count_values(values, [*_FEATURE, "rul"]).rows, [*_FEATURE, "x"]
-    by_value = cells.groupBy(*value).agg(*named(n="sum(n)", n_cells="count(1)"))
-    sensor_ranks = with_places(materialize(by_value), _FEATURE).selectExpr(
-        *value, "n_cells", f"{centred_rank} AS rank"
-    )
-    by_rul = (
-        Lookup(sensor_ranks, value, matches="n_cells")
-        .join(cells, identity=["rul"])
-        .groupBy(*_FEATURE, "rul")
-        .agg(*named(n="sum(n)", ranks="sum(n * rank)", squares="sum(n * rank * rank)"))
-        .withColumnRenamed("rul", "x")
-    )
-    sums = named(
-        n="sum(n)",
-        sxx="sum(squares)",
-        syy=f"sum(n * power({centred_rank}, 2))",
-        sxy=f"sum(ranks * ({centred_rank}))",
-    )
-    return (
-        with_places(materialize(by_rul), _FEATURE)
-        .groupBy(*_FEATURE)
-        .agg(*sums)
-        .selectExpr("dataset", feature_name(sensors), "n", f"{PEARSON} AS rho")
-    )
+    comoments = rank_comoments(with_rul(readings), sensors, "rul")
+    return comoments.selectExpr("dataset", feature_name(sensors), "n", f"{PEARSON} AS rho")
 
 
 def _ranked(comoments: DataFrame, features: Sequence[str]) -> DataFrame:

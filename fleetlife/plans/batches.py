@@ -74,9 +74,16 @@ class Vectors:
         return map_batches(narrow, keep, lambda batch: {name: read(batch)}, f"{name} array<double>")
 
     def summarize(
-        self, keys: Sequence[str], summarize: Callable[[np.ndarray], Columns], schema: str
+        self,
+        keys: Sequence[str],
+        summarize: Callable[[np.ndarray], Columns],
+        schema: str,
+        min_rows: int = 1,
     ) -> DataFrame:
-        """Summarise each key's vectors within each batch; the caller combines the summaries."""
+        """Summarise each key's vectors within each batch; the caller combines the summaries.
+
+        A task first joins its batches until they have ``min_rows`` rows.
+        """
         read = self.read
 
         def results(batch: pa.RecordBatch) -> Iterator[tuple[ArrayLike, Columns]]:
@@ -84,13 +91,15 @@ class Vectors:
             for members in groups_of(batch, keys):
                 yield members[0], summarize(matrix[members])
 
-        return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
+        narrow = self.rows.select(*dict.fromkeys([*keys, *self.inputs]))
+        return _map(narrow, keys, results, schema, min_rows)
 
     def summarize_many(
         self,
         keys: Sequence[str],
         summarize: Callable[[np.ndarray, np.ndarray], Columns],
         schema: str,
+        min_rows: int = 1,
     ) -> DataFrame:
         """Like :meth:`summarize` in one call per batch, for keys with only a few rows each.
 
@@ -104,7 +113,8 @@ class Vectors:
             order, sizes = groups.values.to_numpy(), groups.value_lengths().to_numpy()
             yield order[sizes.cumsum() - 1], summarize(read(batch)[order], sizes)
 
-        return _map(self.rows.select(*dict.fromkeys([*keys, *self.inputs])), keys, results, schema)
+        narrow = self.rows.select(*dict.fromkeys([*keys, *self.inputs]))
+        return _map(narrow, keys, results, schema, min_rows)
 
     def apply(
         self,
@@ -224,7 +234,22 @@ def _cut_between_groups(
         yield _concatenated(held)
 
 
+def _at_least(min_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``min_rows`` or more, apart from the last. None is empty."""
+    held, n_held = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= min_rows:
+            yield _concatenated(held)
+            held, n_held = [], 0
+    if held:
+        yield _concatenated(held)
+
+
 def _concatenated(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    if len(batches) == 1:
+        return batches[0]
     columns = [pa.concat_arrays(parts) for parts in zip(*(batch.columns for batch in batches))]
     return pa.record_batch(columns, schema=batches[0].schema)
 
@@ -234,13 +259,14 @@ def _map(
     keep: Sequence[str],
     results: Callable[[pa.RecordBatch], Iterable[tuple[ArrayLike, Columns]]],
     schema: str,
+    min_rows: int = 1,
 ) -> DataFrame:
     """``results`` yields new columns, each time with the input rows that they belong to."""
     output = output_schema(rows, keep, schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in _at_least(min_rows, batches):
             for sources, columns in results(batch):
                 yield _output_batch(batch.select(list(keep)), sources, columns, arrow_schema)
 

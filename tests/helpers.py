@@ -47,6 +47,7 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     rows_written: int = 0
+    rows_exploded: int = 0
 
 
 @contextmanager
@@ -79,12 +80,20 @@ def recorded_work(spark: SparkSession, table: Path, log_dir: Path) -> Iterator[W
         for child in node["children"]:
             yield from row_counters(child)
 
+    def explode_counters(node: dict) -> Iterator[int]:
+        if node["nodeName"] == "Generate":
+            yield from (metric["accumulatorId"] for metric in node["metrics"])
+        for child in node["children"]:
+            yield from explode_counters(child)
+
     events = [json.loads(line) for line in (log_dir / "work").read_text().splitlines()]
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     counters = {counter for plan in plans for counter in row_counters(plan)}
+    explodes = {counter for plan in plans for counter in explode_counters(plan)}
     for task in (event for event in events if event.get("Task Metrics")):
         updates = task["Task Info"]["Accumulables"]
         work.rows_scanned += sum(int(u["Update"]) for u in updates if u["ID"] in counters)
+        work.rows_exploded += sum(int(u["Update"]) for u in updates if u["ID"] in explodes)
         shuffled = task["Task Metrics"]["Shuffle Write Metrics"]
         work.rows_shuffled += shuffled["Shuffle Records Written"]
         work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
