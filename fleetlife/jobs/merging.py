@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.values import IN_HISTORY, cleaned
 from fleetlife.schema import MEASUREMENTS, UNIT_CYCLE
-from fleetlife.sources.keyed import BY_CYCLE, KeyedTables, latest_per_key
+from fleetlife.sources.keyed import BY_CYCLE, KeyedTables, latest_per_key, without_superseded
 
 VERSION = ("sent_at", "message_id")
 QUARANTINE_KEY = ("source", "dataset", "source_id")
@@ -58,7 +58,7 @@ class CurrentReadings:
         """Store loaded readings, the last of each cycle, unless an earlier run already did."""
         if self.tables.exists:
             return
-        last = latest_per_key(readings.where(IN_HISTORY), UNIT_CYCLE, ["row_id"]).selectExpr(
+        last = without_superseded(readings.where(IN_HISTORY), UNIT_CYCLE, ["row_id"]).selectExpr(
             "*", "bigint(NULL) AS message_id", "CAST(NULL AS timestamp_ntz) AS sent_at"
         )
         self.tables.upsert(

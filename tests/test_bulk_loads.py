@@ -21,7 +21,7 @@ def test_a_sieve_loses_no_key(spark, limit, most_candidates):
     assert all(key % 10 for key in others) and len(candidates) <= most_candidates
 
 
-@pytest.mark.parametrize("query", [deliveries.reading_history_job])
+@pytest.mark.parametrize("query", [deliveries.reading_history_job, deliveries.merge_reading_feed])
 def test_loaded_readings_are_shuffled_once(spark, tmp_path, query):
     def rows(n_rows, place, *identity):
         keys = ["'d' AS dataset", f"({place}) DIV 100 AS unit_id", f"({place}) % 100 AS cycle"]
