@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
@@ -21,6 +22,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _MIN_TASK_BYTES = 4 * 1024 * 1024
 
+# Observed metrics normally follow their action within milliseconds.
+_REPORT_SECONDS = 5
+_POLL_SECONDS = 0.002
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -73,20 +78,33 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize(rows: DataFrame, **totals: str) -> Materialized:
     """Compute ``rows`` once into a reliable checkpoint, measuring them on the way.
 
-    ``totals`` are SQL aggregates over all rows, which come at no extra pass. A table that proves
-    small is read back by few tasks, however many wrote it.
+    ``totals`` are SQL aggregates over all rows, which come at no extra pass. Only if Spark fails
+    to report them are they computed from the checkpoint. A table that proves small is read back
+    by few tasks, however many wrote it.
     """
     checkpoint_root(rows.sparkSession)
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = Observation()
     metrics = named(n_rows="count(1)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **totals)
     stored = rows.observe(size, *metrics).checkpoint()
-    measured = size.get
+    measured = size.get if _is_reported(size) else stored.agg(*metrics).first().asDict()
     n_rows, n_bytes = measured.pop("n_rows"), measured.pop("n_bytes")
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
     return Materialized(stored.coalesce(n_tasks), n_rows, n_bytes, measured)
 
 
+def _is_reported(observation: Observation) -> bool:
+    """Whether the metrics of a finished action arrive in time.
+
+    They pass through Spark's listener queue, which drops events when it is full and stands still
+    behind a blocked listener. ``Observation.get`` has no timeout, and would then never return.
+    """
+    report, deadline = observation._jo.future(), time.monotonic() + _REPORT_SECONDS
+    while not report.isCompleted() and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    return report.isCompleted()
+
+
 def _bytes(value: str, kind: T.DataType) -> str:
     """The space that a value takes in a row."""
     if isinstance(kind, T.StringType | T.BinaryType):
